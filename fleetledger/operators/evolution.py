@@ -1,0 +1,169 @@
+"""Archived clusters: loading their text dumps, and bringing old layouts up to the current schema version."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetledger.functions.documents import has_value, json_field, json_flag, to_document, with_document
+from fleetledger.functions.fields import version_number
+from fleetledger.functions.predicates import one_of
+from fleetledger.functions.times import from_epoch_millis
+from fleetledger.model import CLUSTER, SCHEMA_VERSION, SETTING, VERSION_SETTING
+from fleetledger.operators import mutations, validation
+from fleetledger.scale.keyed import lookup, stack, summarize
+from fleetledger.sources.folders import materialize
+from fleetledger.sources.schemas import DATA_TABLES, SCHEMAS
+
+# The fields that every layout of a table has had and that may not be null.
+REQUIRED_FIELDS = {
+    "workers": ("id", "name", "status", "lstatus", "last_ping"),
+    "jobs": ("id", "uuid", "config", "status", "weight", "last_ping"),
+    "messages": ("id", "worker", "cmd", "content"),
+    "worker_history": ("id", "name", "status", "lstatus", "ts"),
+    "job_history": ("id", "uuid", "status", "weight", "ts"),
+}
+
+# Every field that a dumped row can have in the current layout, with the type that it is read as.
+DUMP_FIELDS = {
+    name: "bigint" if kind == "timestamp_ntz" else kind
+    for table in DATA_TABLES
+    for name, kind in SCHEMAS[table].items()
+    if name != "cluster_id"
+}
+
+
+class Upgrade(NamedTuple):
+    """Decoded lines in the current layout, the lines that could not be read, and the clusters left alone."""
+
+    lines: DataFrame
+    unreadable: DataFrame
+    skipped: DataFrame
+    settings: DataFrame
+
+
+def decode(dump_lines: DataFrame) -> DataFrame:
+    """Each distinct line with its parsed ``doc`` and a column per field, null if absent or mistyped."""
+    fields = {name: json_field("doc", name, kind) for name, kind in DUMP_FIELDS.items()}
+    # Early layouts wrote enabled as a boolean.
+    fields["enabled"] = F.coalesce(fields["enabled"], json_flag("doc", "enabled").cast("int"))
+    return with_document(dump_lines.distinct(), "body").withColumns(fields)
+
+
+def typed_table(lines: DataFrame, table: str, *notes: str) -> DataFrame:
+    """The decoded lines of one table in its declared layout, followed by the columns ``notes``."""
+    times = {name: from_epoch_millis(name) for name, kind in SCHEMAS[table].items() if kind == "timestamp_ntz"}
+    return lines.where(F.expr("table_name") == table).withColumns(times).selectExpr(*SCHEMAS[table], *notes)
+
+
+def check_lines(dump_lines: DataFrame) -> DataFrame:
+    """Decode the lines and give each an ``outcome``: ``loaded``, or the first constraint that it breaks."""
+    required = sorted({name for names in REQUIRED_FIELDS.values() for name in names})
+    lines = decode(dump_lines).withColumns({f"has_{name}": has_value("doc", name) for name in required})
+
+    def any_required(test: str) -> Column:
+        cases = (f"WHEN '{table}' THEN {' OR '.join(map(test.format, names))}" for table, names in REQUIRED_FIELDS.items())
+        return F.expr(f"CASE table_name {' '.join(cases)} END")
+
+    fault = (
+        _unreadable()
+        .when(any_required("NOT has_{}"), "missing")
+        .when(any_required("{} IS NULL"), "bad_type")
+        .when(validation.too_long(DUMP_FIELDS), "too_long")
+    )
+    checked = materialize(lines.withColumn("fault", fault).selectExpr(*dump_lines.columns, *DUMP_FIELDS, "fault"))
+    row = ["cluster_id", "table_name", "id"]
+    firsts = summarize(checked.where("fault IS NULL"), row, first_line="min(line_id)", n="count(*)").where("n > 1")
+    outcome = "coalesce(fault, IF(line_id > first_line, 'duplicate_id', 'loaded')) AS outcome"
+    return materialize(lookup(checked, firsts, row).selectExpr("* EXCEPT (fault, first_line, n)", outcome))
+
+
+def _unreadable() -> Column:
+    return F.when(~one_of("table_name", DATA_TABLES), "unknown_table").when(F.isnull("doc"), "bad_json")
+
+
+def audit_versions(settings: DataFrame, *tables: DataFrame, expected: int = SCHEMA_VERSION) -> DataFrame:
+    """Compare the stored version of every cluster found in ``settings`` or ``tables`` with the expected one."""
+    version = F.when(F.expr("name") == VERSION_SETTING, F.expr("value"))
+    mentions = stack(settings.withColumn("value", version), *(table.selectExpr(*CLUSTER).distinct() for table in tables))
+    clusters = summarize(mentions, CLUSTER, stored_value="max(value)")
+    numbered = clusters.withColumn("db_version", F.nvl2("stored_value", version_number("stored_value"), F.lit(-1)))
+    return numbered.selectExpr(
+        "*",
+        f"""CASE WHEN stored_value IS NULL THEN 'missing'
+                 WHEN db_version IS NULL THEN 'unreadable'
+                 WHEN db_version < {expected:d} THEN 'behind'
+                 WHEN db_version > {expected:d} THEN 'ahead'
+                 ELSE 'current' END AS verdict""",
+        f"IF(db_version < {expected:d}, {expected:d} - greatest(db_version, 0), 0) AS pending_steps",
+        "verdict = 'current' AS may_start",
+    )
+
+
+def _default_enabled(lines: DataFrame, due: str) -> DataFrame:
+    has_flag = "table_name IN ('jobs', 'job_history')"
+    return lines.withColumn("enabled", F.expr(f"IF({due} AND {has_flag}, zeroifnull(enabled), enabled)"))
+
+
+def _discard_messages(lines: DataFrame, due: str) -> DataFrame:
+    return lines.where(f"NOT ({due} AND table_name = 'messages')")
+
+
+def _add_pid(lines: DataFrame, due: str) -> DataFrame:
+    return lines.withColumn("pid", F.expr(f"IF({due}, NULL, pid)"))
+
+
+# The versions that changed rows. 11 and 14 each gave messages a required time that old ones cannot have. 14 also
+# dropped the workers' lstatus_ts, which is simply never read.
+UPGRADE_STEPS: dict[int, Callable[[DataFrame, str], DataFrame]] = {
+    4: _default_enabled,
+    11: _discard_messages,
+    14: _discard_messages,
+    15: _add_pid,
+}
+
+
+def upgrade(dump_lines: DataFrame, settings: DataFrame) -> Upgrade:
+    """Apply to each cluster's lines the steps above its stored version, which is 0 if it has none.
+
+    Clusters whose version is unreadable or ahead are skipped. All steps are row by row and run in one pass.
+    """
+    clusters = dump_lines.selectExpr(*CLUSTER).distinct()
+    audit = materialize(audit_versions(lookup(settings, clusters, CLUSTER, "left_semi"), clusters))
+    out_of_reach = "verdict IN ('unreadable', 'ahead')"
+    versions = audit.where(f"NOT {out_of_reach}").selectExpr(*CLUSTER, "greatest(db_version, 0) AS from_version")
+    decoded = decode(lookup(dump_lines, versions, CLUSTER, "inner"))
+    decoded = materialize(decoded.withColumn("reason", _unreadable()).drop("doc"))
+
+    lines = decoded.where("reason IS NULL").drop("reason", "body")
+    for version, step in sorted(UPGRADE_STEPS.items()):
+        lines = step(lines, f"from_version < {version}")
+    recorded = versions.selectExpr(*CLUSTER, f"'{VERSION_SETTING}' AS name", f"'{SCHEMA_VERSION}' AS value", "0 AS seq")
+    return Upgrade(
+        lines,
+        unreadable=decoded.where("reason IS NOT NULL").selectExpr(*dump_lines.columns, "reason"),
+        skipped=audit.where(out_of_reach).selectExpr(*CLUSTER, "stored_value", "verdict"),
+        settings=mutations.upsert(settings, recorded, SETTING).drop("effect"),
+    )
+
+
+def encode(lines: DataFrame) -> DataFrame:
+    """Write decoded lines back as dump lines in the current layout."""
+
+    def body(table: str) -> Column:
+        fields = ", ".join(name for name in SCHEMAS[table] if name in DUMP_FIELDS)
+        return F.when(F.expr("table_name") == table, to_document(f"struct({fields})", keep_nulls=True))
+
+    return lines.withColumn("body", F.coalesce(*map(body, DATA_TABLES))).selectExpr(*SCHEMAS["dump_lines"])
+
+
+def outline(lines: DataFrame) -> DataFrame:
+    """Upgraded lines of all tables in one shape: whom a row is about, its time, and the fields that upgrades touch."""
+    of_job = "table_name IN ('jobs', 'job_history')"
+    millis = "CASE WHEN table_name IN ('workers', 'jobs') THEN last_ping WHEN table_name = 'messages' THEN created ELSE ts END"
+    return lines.withColumn("ts", from_epoch_millis(millis)).selectExpr(
+        *("line_id", "cluster_id", "table_name", "from_version", "id AS row_id"),
+        f"CASE WHEN {of_job} THEN uuid WHEN table_name = 'messages' THEN worker ELSE name END AS subject",
+        *("ts", f"IF({of_job}, enabled <> 0, NULL) AS enabled", f"IF({of_job}, pid, NULL) AS pid"),
+    )

@@ -1,0 +1 @@
+SELECT * FROM workers WHERE status = 'alive' AND lstatus = 'leader'
