@@ -41,6 +41,8 @@ def frequent_texts(job_history: DataFrame, share: float) -> DataFrame:
     tracked = int(16 / share)
     errors = job_history.where("error IS NOT NULL").selectExpr("error", f"spark_partition_id() % {SKETCH_GROUPS} AS part")
     partial = summarize(errors, ["part"], n="count(*)", sketch=f"approx_top_k_accumulate(error, {tracked})")
-    merged = summarize(partial, [], n_total="sum(n)", sketch=f"approx_top_k_combine(sketch, {tracked})").where("n_total > 0")
+    # Spark cannot merge zero sketches, which an aggregate without a key would try on an empty partition.
+    fleet = partial.selectExpr("*", "true AS fleet")
+    merged = summarize(fleet, ["fleet"], n_total="sum(n)", sketch=f"approx_top_k_combine(sketch, {tracked})")
     counted = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {int(2 / share)})) AS (error, est_rows)", "n_total")
     return counted.where(F.expr("est_rows") >= F.expr("n_total") * (0.75 * share))

@@ -14,6 +14,9 @@ DEFAULT_GROUP_ROWS = 250_000
 # A key of the largest allowed size shows up this often in the probe, which measures it to within about a tenth.
 PROBE_HITS = 100
 
+# An input that is stored in fewer bytes than this per allowed row is not worth a probe: one task could take it all.
+SMALL_INPUT_BYTES_PER_ROW = 32
+
 # The bound on what is collected and broadcast. A key beyond it holds less than 1 / MAX_HOT_KEYS of all rows, and is
 # processed like any ordinary key.
 MAX_HOT_KEYS = 10_000
@@ -30,6 +33,8 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    if _stored_bytes(rows) <= limit * SMALL_INPUT_BYTES_PER_ROW:
+        return None
     rate = min(1.0, PROBE_HITS / limit)
     keys = rows.selectExpr(*key)
     sizes = keys.sample(rate, seed=0).groupBy(*key).count().where(f"count > {limit * rate}")
@@ -40,6 +45,12 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     return F.broadcast(spark.createDataFrame(found, keys.schema))
 
 
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size that Spark reports for all the tables behind ``rows``, which is huge if it knows none. Runs no job."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(tables.apply(place).computeStats().sizeInBytes() for place in range(tables.size()))
+
+
 def slice_hot_keys(
     rows: DataFrame, hot: DataFrame, key: Sequence[str], order: Sequence[str], distinct: bool = False
 ) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +59,7 @@ def slice_hot_keys(
     Ordinary keys get the slice ``WHOLE``. Hot keys are range-partitioned along ``order`` into consecutive slices, at
     most one per shuffle partition, and pinned so that every later read and every retried task sees the same cuts.
     """
-    whole, large = rows.join(hot, list(key), "left_anti"), rows.join(hot, list(key), "left_semi")
+    whole, large = (rows.join(hot, list(key), how).selectExpr(*rows.columns) for how in ("left_anti", "left_semi"))
     if distinct:
         # No range can part the copies of one row, so they are combined before they are shuffled.
         whole, large = whole.distinct(), large.distinct()

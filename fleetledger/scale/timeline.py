@@ -129,8 +129,8 @@ class Timeline:
             return self.derive(**{name: scan.over(self.key, self.order) for name, scan in scans.items()})
         part = [*self.key, SLICE]
         columns = {name: F.expr(scan.over(part, self.order, f"_carry.{name}")) for name, scan in scans.items()}
-        frame = self.frame.join(F.broadcast(self._carries(scans)), part, "left").withColumns(columns)
-        return replace(self, frame=frame.drop("_carry"))
+        carried = self.frame.join(F.broadcast(self._carries(scans)), part, "left")
+        return replace(self, frame=carried.selectExpr(*self.frame.columns, "_carry").withColumns(columns).drop("_carry"))
 
     def run_starts(self, *values: str) -> "Timeline":
         """Keep the first row of every run of rows with equal values. Null equals null."""

@@ -88,4 +88,6 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that they can be read repeatedly and outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint remembers what the optimizer knew about its columns, and Spark 4.1 trips over that when the bare
+    # checkpoint appears twice under a union. Dropping a spare column keeps a projection in between.
+    return rows.selectExpr("*", "NULL AS _spare").checkpoint().drop("_spare")

@@ -68,6 +68,14 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def without(rows: Iterable[dict], *columns: str) -> list[dict]:
+    return [{name: value for name, value in row.items() if name not in columns} for row in rows]
+
+
 def pick(rows: Iterable[dict], *columns: str) -> list[tuple]:
     """The given columns of each row, sorted."""
     return sorted((tuple(row[column] for column in columns) for row in rows), key=_sort_key)
