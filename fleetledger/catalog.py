@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from fleetledger.plans import (
     conversions,
     coordination,
+    databases,
     datasets,
     edits,
     fleet,
@@ -16,6 +17,7 @@ from fleetledger.plans import (
     history,
     jobs,
     queue,
+    rebuild,
     reliability,
     search,
     workers,
@@ -24,12 +26,14 @@ from fleetledger.streaming import counters, deadlines, liveness, registries
 
 Job = Callable[..., DataFrame]
 
-BATCH_MODULES = (workers, jobs, queue, coordination, history, search, edits, conversions, datasets, fleet, reliability, forecasts)
-STREAM_MODULES = (liveness, deadlines, counters, registries)
+STORE_JOBS = (workers, jobs, queue, coordination, history, rebuild)
+TABLE_JOBS = (search, edits, conversions, datasets, databases)
+REPORTS = (fleet, reliability, forecasts)
+STREAMS = (liveness, deadlines, counters, registries)
 
 JOBS: dict[str, Job] = {
     name: member
-    for module in (*BATCH_MODULES, *STREAM_MODULES)
+    for module in (*STORE_JOBS, *TABLE_JOBS, *REPORTS, *STREAMS)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -32,16 +32,24 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("source", help="folder that holds the input tables")
-        command.add_argument("--report", metavar="PATH", help="write the job's report here instead of showing its first rows")
-        for argument in list(inspect.signature(job).parameters.values())[2:]:
-            shape, read = _format_of(argument.annotation)
-            default = f"default: {argument.default}".replace("%", "%%")
-            option = f"--{argument.name.replace('_', '-')}"
-            command.add_argument(option, type=read, metavar=shape, default=argparse.SUPPRESS, help=default)
+        _, *arguments = inspect.signature(job).parameters.values()
+        for argument in arguments:
+            _add_argument(command, argument)
+        command.add_argument("--report", metavar="PATH", help="write the report here instead of showing its first rows")
     return parser
 
 
+def _add_argument(command: argparse.ArgumentParser, argument: inspect.Parameter) -> None:
+    shape, read = _format_of(argument.annotation)
+    if argument.name == "source":
+        command.add_argument("source", nargs="+", help="folders of input tables; the first to have a table supplies it")
+    elif argument.default is argument.empty:
+        command.add_argument(argument.name, type=read)
+    else:
+        option, default = f"--{argument.name.replace('_', '-')}", f"default: {argument.default}".replace("%", "%%")
+        command.add_argument(option, type=read, metavar=shape, default=argparse.SUPPRESS, help=default)
+
+
 def _format_of(annotation: Any) -> tuple[str, Callable[[str], Any]]:
     choices = get_args(annotation) if isinstance(annotation, UnionType) else (annotation,)
     return next(FORMATS[kind] for choice in choices if (kind := get_origin(choice) or choice) in FORMATS)

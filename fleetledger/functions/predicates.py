@@ -38,7 +38,8 @@ def not_all(*conditions: Expression) -> Column:
 
 def equals(**values: object) -> Column:
     """Each named column has the given value; ``None`` asks for null."""
-    return all_of(*(F.isnull(name) if value is None else F.col(name) == literal(value) for name, value in values.items()))
+    tests = (F.isnull(name) if value is None else F.col(name) == literal(value) for name, value in values.items())
+    return all_of(*tests)
 
 
 def one_of(value: Expression, choices: Collection[object]) -> Column:

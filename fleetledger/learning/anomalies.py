@@ -1,7 +1,8 @@
 """Ranking workers by how far they depart from the fleet's normal behaviour.
 
 Normal is learned per trait as a median and a spread, both from quantiles, so that the abnormal workers themselves
-cannot shift it. Each trait is then measured in spreads from the median, and a worker's score is the length of that vector.
+cannot shift it. Each trait is then measured in spreads from the median, and a worker's score is the length of the
+vector of those distances.
 """
 
 from pyspark.sql import DataFrame
@@ -50,7 +51,7 @@ def worker_profiles(heartbeats: DataFrame, worker_history: DataFrame, job_histor
 
 
 def rank_workers(profiles: DataFrame, threshold: float) -> DataFrame:
-    """Add ``score``, the ``main_trait`` behind it, ``abnormal`` for a score above ``threshold``, and ``place`` from 1."""
+    """Add ``score``, the ``main_trait`` behind it, ``abnormal`` if it exceeds ``threshold``, and ``place`` from 1."""
     measured = materialize(profiles.withColumns({trait: F.expr(measure) for trait, (measure, _) in TRAITS.items()}))
     deviations = {}
     for trait, deciles in zip(TRAITS, measured.approxQuantile(list(TRAITS), [0.1, 0.5, 0.9], QUANTILE_ERROR)):
@@ -63,4 +64,4 @@ def rank_workers(profiles: DataFrame, threshold: float) -> DataFrame:
         f"round(sqrt({' + '.join(f'{trait} * {trait}' for trait in TRAITS)}), 4) AS score",
         f"greatest({strongest}).trait AS main_trait",
     )
-    return number_rows(scored.withColumn("abnormal", F.expr("score") > threshold), [F.expr("-score"), *HOST], "place")
+    return number_rows(scored.withColumn("abnormal", F.col("score") > threshold), [F.expr("-score"), *HOST], "place")

@@ -26,7 +26,7 @@ Words = Sequence[str]
 
 
 def group_errors(job_history: DataFrame, max_families: int) -> DataFrame:
-    """Each distinct error text that has words, with its ``family``, that family's ``exemplar`` and their ``similarity``."""
+    """Each distinct error text that has words, with its ``family``, an ``exemplar`` of it and their ``similarity``."""
     counted = summarize(job_history.where("error IS NOT NULL"), ["error"], n_rows="count(*)")
     texts = materialize(counted.withColumn("words", error_words("error"))).where("size(words) > 0")
     centres = _learn_centres(summarize(texts, ["words"], weight="sum(n_rows)"), max_families)

@@ -30,7 +30,7 @@ WORKER_FEATURES = ("log1p(past_timeouts / (age + 1))", "zeroifnull(jitter)")
 
 def job_examples(job_history: DataFrame, cut: datetime, horizon: timedelta) -> DataFrame:
     """Each job's error record and latest state, and whether it ``failed`` within the horizon."""
-    logged = job_history.where(F.expr("ts") < moment(cut + horizon))
+    logged = job_history.where(F.col("ts") < moment(cut + horizon))
     described = summarize(
         _at_both_cuts(logged, cut, horizon),
         [*JOB, "training"],
@@ -46,9 +46,9 @@ def worker_examples(
     heartbeats: DataFrame, cut: datetime, horizon: timedelta, timeout: timedelta = WORKER_TIMEOUT
 ) -> DataFrame:
     """Each live worker's timeouts and unevenness of rhythm, and whether it ``timed_out`` within the horizon."""
-    beats = _at_both_cuts(gaps(heartbeats.where(F.expr("ts") < moment(cut + horizon))), cut, horizon)
+    beats = _at_both_cuts(gaps(heartbeats.where(F.col("ts") < moment(cut + horizon))), cut, horizon)
     flags = {
-        "ends_silence": F.expr("gap_s") > timeout.total_seconds(),
+        "ends_silence": F.col("gap_s") > timeout.total_seconds(),
         "near_cut": F.expr("cut - ts") <= interval(timeout),
         "near_end": F.expr("ts - cut") >= interval(horizon - timeout),
     }
@@ -67,9 +67,9 @@ def worker_examples(
 def _at_both_cuts(rows: DataFrame, cut: datetime, horizon: timedelta) -> DataFrame:
     """Each row once per cut whose horizon it precedes, with whether it is ``past`` and its ``age`` in horizons."""
     both = rows.selectExpr("*", "explode(array(true, false)) AS training")
-    both = both.withColumn("cut", F.when(F.expr("training"), moment(cut - horizon)).otherwise(moment(cut)))
-    placed = both.withColumns({"past": F.expr("ts < cut"), "age": seconds_between("ts", "cut") / horizon.total_seconds()})
-    return placed.where(F.expr("ts - cut") < interval(horizon))
+    both = both.withColumn("cut", F.when(F.col("training"), moment(cut - horizon)).otherwise(moment(cut)))
+    placed = {"past": F.expr("ts < cut"), "age": seconds_between("ts", "cut") / horizon.total_seconds()}
+    return both.where(F.expr("ts - cut") < interval(horizon)).withColumns(placed)
 
 
 def _with_features(described: DataFrame, features: tuple[str, ...]) -> DataFrame:
@@ -81,7 +81,8 @@ def fit(examples: DataFrame, outcome: str, n_features: int) -> GeneralizedLinear
     """Fit a logistic model to the training rows."""
     known = examples.where("training").selectExpr("features", f"CAST({outcome} AS double) AS label")
     # One blank example of either outcome keeps the fit finite where the past is empty or all alike.
-    prior = examples.sparkSession.sql(f"SELECT array_repeat(0D, {n_features:d}) AS features, explode(array(0D, 1D)) AS label")
+    outcomes = examples.sparkSession.range(2, numPartitions=1)
+    prior = outcomes.selectExpr(f"array_repeat(0D, {n_features:d}) AS features", "CAST(id AS double) AS label")
     learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, predictionCol="risk")
     return learner.fit(known.unionByName(prior).withColumn("features", array_to_vector("features")))
 
@@ -94,7 +95,7 @@ def score(model: GeneralizedLinearRegressionModel, examples: DataFrame) -> DataF
 
 def quality(scored: DataFrame, outcome: str, baseline: str) -> DataFrame:
     """One row on how the risks held up: calibration, and the area under the ROC curve beside that of a plain count."""
-    labelled = scored.selectExpr(f"CAST({outcome} AS double) AS label", "risk", f"CAST({baseline} AS double) AS baseline")
+    labelled = scored.selectExpr(f"double({outcome}) AS label", "risk", f"double({baseline}) AS baseline")
 
     def area(column: str) -> float:
         return BinaryClassificationEvaluator(rawPredictionCol=column, numBins=0).evaluate(labelled)
@@ -103,4 +104,5 @@ def quality(scored: DataFrame, outcome: str, baseline: str) -> DataFrame:
     areas = [None, None]
     if 0 < (totals.first().share or 0) < 1:
         areas = in_parallel(scored.sparkSession, partial(area, "risk"), partial(area, "baseline"))
-    return totals.withColumns({name: F.lit(value).cast("double") for name, value in zip(("auc", "baseline_auc"), areas)})
+    auc, baseline_auc = (F.lit(value).cast("double") for value in areas)
+    return totals.withColumns({"auc": auc, "baseline_auc": baseline_auc})

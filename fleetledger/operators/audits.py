@@ -87,12 +87,12 @@ def overview(workers: DataFrame, jobs: DataFrame, messages: DataFrame, as_of: da
         n_failed="count_if(status = 'error')",
         running_weight="sum(IF(status = 'running', weight, 0))",
     )
-    live = F.expr("valid_until") >= moment(as_of)
+    live = F.col("valid_until") >= moment(as_of)
     of_messages = summarize(messages, CLUSTER, n_queued=F.count_if(live), n_expired=F.count_if(~live))
     return of_workers.join(of_jobs, "cluster_id", "full").join(of_messages, "cluster_id", "full").fillna(0)
 
 
 def with_stored_version(clusters: DataFrame, settings: DataFrame) -> DataFrame:
     """Add each cluster's version setting, as raw text, as ``db_version``."""
-    versions = settings.where(F.expr("name") == VERSION_SETTING).selectExpr("cluster_id", "value AS db_version")
+    versions = settings.where(F.col("name") == VERSION_SETTING).selectExpr("cluster_id", "value AS db_version")
     return clusters.join(versions, "cluster_id", "left")

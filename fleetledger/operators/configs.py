@@ -1,38 +1,45 @@
 """Job configs: JSON documents, comments allowed, that describe a graph of sources (spouts) and stages (bolts)."""
 
-from collections import deque
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.documents import is_object, json_array, json_integer, json_number, json_string, with_document
+from fleetledger.functions.documents import (
+    is_object,
+    json_array,
+    json_integer,
+    json_number,
+    json_string,
+    with_document,
+)
 from fleetledger.functions.fields import affinity_text, effective_weight
 from fleetledger.model import JOB
-from fleetledger.scale.folds import ship
 from fleetledger.scale.keyed import lookup, stack, summarize
 from fleetledger.scale.timeline import Timeline, previous
 
-COMPONENT_KIND = ("kind", "comp_type", "cmd")
+IMPLEMENTATION = ("kind", "comp_type", "cmd")
+
 
+def with_config(rows: DataFrame, text: str = "config") -> DataFrame:
+    """Add ``doc``, the parsed config in the column ``text``; null unless that is a JSON object."""
+    return with_document(rows, text, comments=True)
 
-def with_config(rows: DataFrame) -> DataFrame:
-    """Add ``doc``, the parsed ``config``; null unless that is a JSON object."""
-    return with_document(rows, "config", comments=True)
 
+def can_register(doc: str) -> Column:
+    """Whether a parsed config is one that the registry takes: it must have an object ``general``."""
+    return is_object(doc, "general")
 
-def with_placement(rows: DataFrame) -> DataFrame:
-    """Add ``placement``: the ``weight`` and ``worker_affinity`` that a config sets, or null if it cannot be registered."""
+
+def with_placement(rows: DataFrame, text: str = "config") -> DataFrame:
+    """Add ``placement``: the ``weight`` and ``worker_affinity`` that a config sets; null if it cannot be registered."""
     names = F.transform(json_array("doc", "general.worker_affinity"), lambda name: json_string(name))
     weight = effective_weight(json_number("doc", "general.weight"))
     placement = F.struct(weight.alias("weight"), affinity_text(names).alias("worker_affinity"))
-    return with_config(rows).withColumn("placement", F.when(is_object("doc", "general"), placement)).drop("doc")
+    return with_config(rows, text).withColumn("placement", F.when(can_register("doc"), placement)).drop("doc")
 
 
 def main_facts(doc: str) -> dict[str, Column]:
-    """A parsed config's heartbeat period, numbers of sources and stages, and first source's URL; null if it is null."""
-    sizes = {f"n_{part}": F.zeroifnull(F.array_size(json_array(doc, part))) for part in ("spouts", "bolts")}
+    """A parsed config's heartbeat period, its numbers of sources and stages, and its first source's URL."""
+    sizes = {f"n_{array}": F.zeroifnull(F.array_size(json_array(doc, array))) for array in ("spouts", "bolts")}
     return {
         "heartbeat": json_integer(doc, "general.heartbeat"),
         **{name: F.when(F.isnotnull(doc), size) for name, size in sizes.items()},
@@ -40,8 +47,8 @@ def main_facts(doc: str) -> dict[str, Column]:
     }
 
 
-def _parts(doc: str) -> Column:
-    """Every item of a config's two arrays, as its ``kind`` and the variant ``part``."""
+def parts(doc: str) -> Column:
+    """Every item of a parsed config's two arrays, as its ``kind`` and the variant ``part``."""
     arrays = (
         f"transform(coalesce(try_variant_get({doc}, '$.{kind}s', 'array<variant>'), array()),"
         f" part -> named_struct('kind', '{kind}', 'part', part))"
@@ -50,18 +57,14 @@ def _parts(doc: str) -> Column:
     return F.expr(f"concat({', '.join(arrays)})")
 
 
-def _text(part: Column | str, field: str) -> Column:
-    return F.coalesce(json_string(part, field), F.lit(""))
-
-
 def component_usage(jobs: DataFrame) -> DataFrame:
     """How many components, jobs, running jobs and clusters use each implementation of a source or stage."""
-    parts = with_config(jobs).select("id", "cluster_id", "status", F.inline(_parts("doc"))).where(is_object("part"))
-    components = parts.withColumns({"comp_type": _text("part", "type"), "cmd": _text("part", "cmd")})
-    by_job = summarize(components, [*COMPONENT_KIND, "cluster_id", "id", "status"], n="count(*)")
+    found = with_config(jobs).select("id", "cluster_id", "status", F.inline(parts("doc"))).where(is_object("part"))
+    components = found.withColumns({"comp_type": _text("part", "type"), "cmd": _text("part", "cmd")})
+    by_job = summarize(components, [*IMPLEMENTATION, "cluster_id", "id", "status"], n="count(*)")
     return summarize(
         by_job,
-        COMPONENT_KIND,
+        IMPLEMENTATION,
         n_components="sum(n)",
         n_jobs="count(*)",
         n_running="count_if(status = 'running')",
@@ -74,95 +77,25 @@ def component_changes(jobs: DataFrame, requests: DataFrame) -> DataFrame:
     registrations = requests.where("op = 'register'").selectExpr(*JOB, "seq", "config")
     affected = lookup(jobs, registrations.selectExpr(*JOB).distinct(), JOB, "left_semi")
     versions = stack(summarize(affected, JOB, config="min_by(config, id)"), registrations)
+    line = Timeline.of(versions, JOB, ["seq"], distinct=True).transform(with_config).where(can_register("doc"))
+    line = line.derive(new=F.transform(parts("doc"), _outline)).scan(old=previous("new")).where("old <> new")
 
-    def outline(item: Column) -> Column:
-        part = item["part"]
-        return F.struct(item["kind"].alias("kind"), json_string(part, "name").alias("component"), _text(part, "cmd").alias("cmd"))
-
-    line = Timeline.of(versions, JOB, ["seq"], distinct=True).transform(with_config).where(is_object("doc", "general"))
-    line = line.derive(new=F.transform(_parts("doc"), outline)).scan(old=previous("new")).where("old <> new")
     both = line.rows.selectExpr(*JOB, "seq", "size(old) AS n_old", "posexplode(concat(old, new)) AS (place, item)")
-    named = both.selectExpr("*", "item.*").where("component IS NOT NULL")
     compared = summarize(
-        named,
+        both.selectExpr("*", "item.*").where("component IS NOT NULL"),
         ["seq", "kind", "component", *JOB],
         old_cmd="min_by(cmd, place) FILTER (WHERE place < n_old)",
         new_cmd="min_by(cmd, place) FILTER (WHERE place >= n_old)",
     )
     effect = "CASE WHEN old_cmd IS NULL THEN 'added' WHEN new_cmd IS NULL THEN 'removed' ELSE 'replaced' END AS effect"
-    return compared.where("NOT (old_cmd <=> new_cmd)").selectExpr("* EXCEPT (old_cmd, new_cmd)", effect, "old_cmd", "new_cmd")
-
-
-def graph_depths(jobs: DataFrame) -> DataFrame:
-    """Each component's distance from a source, null if no data reaches it, and whether it lies on a loop.
-
-    A graph never extends beyond its own config, so every task walks the graphs that it has read, with no shuffle.
-    """
-
-    def node(item: Column) -> Column:
-        sources = F.transform(json_array(item["part"], "inputs"), lambda link: json_string(link, "source"))
-        return F.struct(item["kind"].alias("kind"), json_string(item["part"], "name").alias("name"), sources.alias("sources"))
-
-    ship(_walk_graphs)
-    walk = F.arrow_udf(_walk_graphs, "array<struct<component:string, kind:string, depth:int, on_cycle:boolean>>")
-    graphs = with_config(jobs).withColumn("walked", walk(F.transform(_parts("doc"), node)))
-    walked = graphs.selectExpr("id AS job_id", "cluster_id", "inline_outer(walked)").where("component IS NOT NULL")
-    return walked.selectExpr("job_id", "component", "cluster_id", "kind", "depth", "on_cycle")
-
-
-def _walk_graphs(graphs: pa.Array) -> pa.Array:
-    fields = {"component": pa.string(), "kind": pa.string(), "depth": pa.int32(), "on_cycle": pa.bool_()}
-    return pa.array([_walk(nodes) for nodes in graphs.to_pylist()], pa.list_(pa.struct(fields)))
-
-
-def _walk(nodes: list[dict]) -> list[tuple]:
-    nodes = [node for node in nodes if node["name"] is not None]
-    feeds: dict[str, list[str]] = {node["name"]: [] for node in nodes}
-    fed_by: dict[str, list[str]] = {name: [] for name in feeds}
-    for node in nodes:
-        for source in node["sources"] or ():
-            if node["kind"] == "bolt" and source in feeds:
-                feeds[source].append(node["name"])
-                fed_by[node["name"]].append(source)
-    spouts = {node["name"] for node in nodes if node["kind"] == "spout"}
-    depths = _distances(spouts, feeds, set())
-
-    # Kosaraju's method: against the arrows, in reverse finishing order, each search covers one strong component.
-    looped, placed = set(), set()
-    for name in reversed(list(_finishing_order(feeds))):
-        if name not in placed:
-            members = _distances([name], fed_by, placed)
-            if len(members) > 1 or name in feeds[name]:
-                looped.update(members)
-    return [(name, "spout" if name in spouts else "bolt", depths.get(name), name in looped) for name in feeds]
-
-
-def _distances(starts: Iterable[str], links: dict[str, list[str]], seen: set[str]) -> dict[str, int]:
-    """Breadth-first search that avoids, and adds to, the names in ``seen``."""
-    distances = dict.fromkeys(starts, 0)
-    seen.update(distances)
-    frontier = deque(distances)
-    while frontier:
-        name = frontier.popleft()
-        for neighbour in links[name]:
-            if neighbour not in seen:
-                seen.add(neighbour)
-                distances[neighbour] = distances[name] + 1
-                frontier.append(neighbour)
-    return distances
-
-
-def _finishing_order(links: dict[str, list[str]]) -> Iterator[str]:
-    """Names in the order in which a depth-first search is done with them; a long chain needs no recursion."""
-    seen: set[str] = set()
-    path = [(None, iter(links))]
-    while path:
-        name, neighbours = path[-1]
-        unseen = next((neighbour for neighbour in neighbours if neighbour not in seen), None)
-        if unseen is not None:
-            seen.add(unseen)
-            path.append((unseen, iter(links[unseen])))
-            continue
-        path.pop()
-        if path:
-            yield name
+    changed = compared.where("NOT (old_cmd <=> new_cmd)")
+    return changed.selectExpr("seq", "kind", "component", *JOB, effect, "old_cmd", "new_cmd")
+
+
+def _outline(item: Column) -> Column:
+    name, cmd = json_string(item["part"], "name"), _text(item["part"], "cmd")
+    return F.struct(item["kind"].alias("kind"), name.alias("component"), cmd.alias("cmd"))
+
+
+def _text(part: Column | str, field: str) -> Column:
+    return F.coalesce(json_string(part, field), F.lit(""))

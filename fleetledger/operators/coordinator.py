@@ -4,8 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from fleetledger.functions.predicates import one_of
 from fleetledger.model import WORKER
-from fleetledger.operators import elections, journals
+from fleetledger.operators import election_replay, journals
 from fleetledger.operators.results import Change
 from fleetledger.operators.workers import apply_heartbeats
 from fleetledger.scale.keyed import stack
@@ -26,9 +27,9 @@ def in_time_order(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def calls_of(calls: DataFrame, feed: str) -> DataFrame:
-    """One feed's share of calls in time order, with their ``turn`` as ``seq``, so operators apply them in that order."""
+    """One feed's share of the numbered calls. Their ``turn`` becomes ``seq``, so operators apply them in time order."""
     own = calls.where(f"{feed}.seq IS NOT NULL").selectExpr("turn", f"{feed}.*")
-    return own.selectExpr("turn AS seq", "* EXCEPT (turn, seq)")
+    return own.drop("seq").withColumnRenamed("turn", "seq")
 
 
 def run_workers(workers: DataFrame, requests: DataFrame, heartbeats: DataFrame) -> Change:
@@ -40,8 +41,9 @@ def run_workers(workers: DataFrame, requests: DataFrame, heartbeats: DataFrame)
     journal = journals.worker_journal(workers, requests)
     deletions = journal.where("op = 'delete' AND reason IS NULL").selectExpr("seq", *WORKER, "ts", "op")
     calls = stack(requests.where("op <> 'delete'"), materialize(deletions))
-    effects = elections.as_registry_requests(elections.replay(workers, calls, [*elections.ELECTION_OPS, "delete"]))
-    everything = stack(requests.where(f"op IN {journals.WORKER_OPS}"), effects)
+    replayed = election_replay.replay(workers, calls, [*election_replay.ELECTION_OPS, "delete"])
+    direct = requests.where(one_of("op", journals.WORKER_OPS))
+    everything = stack(direct, election_replay.as_registry_requests(replayed))
     change = journals.replay_workers(workers, everything, [*journals.WORKER_OPS, journals.OUTVOTED])
     table = apply_heartbeats(change.table, heartbeats).drop("pinged", "moved")
     return Change(table, history=change.history, rejected=change.rejected)

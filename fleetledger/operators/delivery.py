@@ -1,22 +1,18 @@
-"""The command queue over time: which poll gets which message, and what piles up in between."""
+"""The command queue over time, for workers that take all their messages at every poll."""
 
-import heapq
-from collections.abc import Iterator
 from datetime import datetime, timedelta
-from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.times import MICROSECOND, epoch_micros, from_epoch_micros, interval, moment, seconds_between
+from fleetledger.functions.times import MICROSECOND, interval, moment, seconds_between
 from fleetledger.model import HOST
 from fleetledger.operators import periods
 from fleetledger.operators.feeds import polls
 from fleetledger.operators.results import Change
-from fleetledger.scale.folds import replay
 from fleetledger.scale.keyed import first_signal, flag_members, stack, summarize
-from fleetledger.scale.numbering import greatest_id, number_rows
-from fleetledger.scale.timeline import Timeline, latest, running_count, running_max, running_min, running_sum
+from fleetledger.scale.numbering import continue_ids
+from fleetledger.scale.timeline import Timeline, running_count
 from fleetledger.sources.folders import materialize
 
 
@@ -25,12 +21,6 @@ def with_delivery(messages: DataFrame, heartbeats: DataFrame) -> DataFrame:
     return first_signal(messages, polls(heartbeats), HOST, "created", "valid_until", "delivered_at")
 
 
-def outcome(as_of: datetime | None) -> Column:
-    """What has become of a message by ``as_of``: ``delivered``, ``expired`` or still ``queued``."""
-    overdue = F.expr("valid_until") < moment(as_of)
-    return F.when(F.isnotnull("delivered_at"), "delivered").when(overdue, "expired").otherwise("queued")
-
-
 def in_flight(queue: DataFrame, outgoing: DataFrame) -> DataFrame:
     """Stored and newly sent messages together, each known by its ``origin`` and ``ref_id``."""
     return stack(
@@ -42,76 +32,42 @@ def in_flight(queue: DataFrame, outgoing: DataFrame) -> DataFrame:
 def deliver(queue: DataFrame, outgoing: DataFrame, heartbeats: DataFrame, as_of: datetime) -> Change:
     """Hand every message to its worker's first poll in time. The next table holds those still waiting at ``as_of``.
 
-    ``queue_pos`` orders the messages that one poll gets: stored ones first, then by ``ref_id``.
+    ``outcome`` is ``delivered``, ``expired`` or ``queued``. ``queue_pos`` orders the messages that one poll gets:
+    stored ones first, then by ``ref_id``.
     """
-    timed = materialize(with_delivery(in_flight(queue, outgoing), heartbeats).withColumn("outcome", outcome(as_of)))
+    overdue = F.col("valid_until") < moment(as_of)
+    outcome = F.when(F.isnotnull("delivered_at"), "delivered").when(overdue, "expired").otherwise("queued")
+    timed = materialize(with_delivery(in_flight(queue, outgoing), heartbeats).withColumn("outcome", outcome))
+
     delivered = timed.where("outcome = 'delivered'").selectExpr("*", "origin = 'sent' AS sent")
     handed = Timeline.of(delivered, [*HOST, "delivered_at"], ["sent", "ref_id"]).scan(queue_pos=running_count())
+    outcomes = stack(handed.rows.drop("sent"), timed.where("outcome <> 'delivered'"))
+
     waiting = timed.where("outcome = 'queued'")
     remaining = stack(
         waiting.where("origin = 'stored'").selectExpr("*", "ref_id AS id"),
-        number_rows(waiting.where("origin = 'sent'"), ["ref_id"], after=greatest_id(queue)),
+        continue_ids(waiting.where("origin = 'sent'"), "ref_id", queue),
     )
-    outcomes = stack(handed.rows.drop("sent"), timed.where("outcome <> 'delivered'"))
     return Change(remaining.selectExpr(*queue.columns), outcomes=outcomes)
 
 
-def deliver_one_per_poll(outgoing: DataFrame, heartbeats: DataFrame) -> DataFrame:
-    """Let each poll take only the available message with the lowest ``seq``. Adds ``poll_seq`` and ``delivered_at``."""
-    events = stack(
-        outgoing.where("valid_until >= created").selectExpr(*HOST, "seq", "created AS ts", "valid_until", "false AS is_poll"),
-        polls(heartbeats).selectExpr(*HOST, "seq", "ts", "true AS is_poll"),
-    )
-    busy = _busy_spells(Timeline.of(events, HOST, ["ts", "is_poll", "seq"], distinct=True))
-    times = epoch_micros("ts").alias("at"), epoch_micros("valid_until").alias("until")
-    steps = materialize(busy.select("spell", "is_poll", "seq", *times))
-    takes = replay(steps, ["spell"], ["at", "is_poll", "seq"], _take_one_each)
-    taken = takes.withColumn("delivered_at", from_epoch_micros("at"))
-    return outgoing.join(taken.selectExpr("answer AS seq", "seq AS poll_seq", "delivered_at"), "seq", "left")
-
-
-def _busy_spells(line: Timeline) -> DataFrame:
-    """Cut each worker's sends and polls into spells that cannot affect each other, and drop the polls between them.
-
-    If nothing expired, the queue length would be the running balance of sends and polls less its lowest point so far.
-    Expiry only shortens a queue, so wherever that length is zero the real queue is empty too.
-    """
-    line = line.derive(step="IF(is_poll, -1, 1)").scan(balance=running_sum("step"), horizon=running_max("valid_until"))
-    line = line.scan(lowest=running_min("balance", include_current=False))
-    line = line.derive(was_empty="balance - step = least(lowest, 0)")
-    line = line.where("NOT is_poll OR NOT was_empty AND ts <= horizon")
-    return line.scan(spell=latest("IF(was_empty, seq, NULL)")).rows
-
-
-def _take_one_each(events: Iterator[Any]) -> Iterator[tuple[Any, int | None]]:
-    """Answer each poll with the ``seq`` of the message that it takes."""
-    waiting: list[tuple[int, Any]] = []
-    for event in events:
-        if not event.is_poll:
-            heapq.heappush(waiting, (event.seq, event))
-            continue
-        while waiting:
-            seq, message = heapq.heappop(waiting)
-            if message.until >= event.at:
-                yield event, seq
-                break
-    yield from ((message, None) for _, message in waiting if message.until >= event.at)
-
-
 def follow_shutdowns(commands: DataFrame, workers: DataFrame, requests: DataFrame, heartbeats: DataFrame) -> DataFrame:
     """Trace shutdown commands to their delivery and on to the worker's report that it has unloaded."""
-    reports = requests.where("op = 'set_status' AND arg = 'unloaded'").selectExpr("cluster_id", "name AS worker", "ts")
+    reports = requests.where("op = 'set_status' AND arg = 'unloaded'").withColumnRenamed("name", "worker")
     delivered = materialize(with_delivery(commands, heartbeats))
     traced = first_signal(delivered, reports, HOST, "delivered_at", None, "unloaded_at")
-    result = "CASE WHEN delivered_at IS NULL THEN 'undelivered' WHEN unloaded_at IS NULL THEN 'delivered' ELSE 'unloaded' END"
-    known = workers.selectExpr("cluster_id", "name AS worker")
-    return flag_members(traced, known, HOST, "registered").selectExpr("*", f"{result} AS outcome")
+    outcome = """
+        CASE WHEN delivered_at IS NULL THEN 'undelivered'
+             WHEN unloaded_at IS NULL THEN 'delivered'
+             ELSE 'unloaded' END AS outcome"""
+    known = workers.withColumnRenamed("name", "worker")
+    return flag_members(traced, known, HOST, "registered").selectExpr("*", outcome)
 
 
 def backlog(messages: DataFrame, heartbeats: DataFrame, first: datetime, last: datetime, step: timedelta) -> DataFrame:
     """Depth, recipients and age of each cluster's queue at every step from ``first`` to ``last``."""
     timed = with_delivery(messages.drop("cmd", "content"), heartbeats)
-    gone = F.least("delivered_at", F.expr("valid_until") + interval(MICROSECOND))
+    gone = F.least("delivered_at", F.col("valid_until") + interval(MICROSECOND))
     pending = periods.at_instants(timed, "created", gone, first, last, step)
     by_worker = summarize(pending, [*HOST, "as_of"], n="count(*)", oldest="min(created)")
     oldest_s = seconds_between("min(oldest)", "as_of")

@@ -1,4 +1,4 @@
-"""Operators' direct edits, which arrive as JSON objects of only the fields given, turned into typed rows."""
+"""Direct edits by an administrator. They arrive as JSON objects of only the fields given and become typed rows."""
 
 from collections.abc import Sequence
 
@@ -18,16 +18,17 @@ def read_records(
     edits: DataFrame, table: str, op: str, required: Sequence[str], optional: Sequence[str] = ()
 ) -> Checked:
     """Whole records for ``table``. A required field must have its column's type; a mistyped optional one is null."""
-    reasons = " ".join(f"WHEN {name} IS NULL THEN 'bad_{name}'" for name in required)
-    typed = _typed(edits, table, op, [*required, *optional])
-    checked = materialize(typed.selectExpr("* EXCEPT (doc)", f"CASE WHEN doc IS NULL THEN 'bad_json' {reasons} END AS reason"))
-    return Checked(checked.where("reason IS NULL").selectExpr("seq", "cluster_id", *required, *optional), _rejected(checked))
+    reason = F.when(F.isnull("doc"), "bad_json")
+    for name in required:
+        reason = reason.when(F.isnull(name), f"bad_{name}")
+    parsed = _typed(edits, table, op, [*required, *optional]).withColumn("reason", reason)
+    return _sort_out(parsed.drop("doc"), ["cluster_id", *required, *optional])
 
 
 def read_patches(
     edits: DataFrame, table: str, rows: DataFrame, fields: Sequence[str], nullable: Sequence[str] = ()
 ) -> Checked:
-    """Updates by id of the given ``rows``, in the form that :func:`~fleetledger.operators.mutations.patch_fields` takes.
+    """Updates by id of the given ``rows``, ready for :func:`~fleetledger.operators.mutations.patch_fields`.
 
     An edit is rejected whole if a field that it gives has the wrong type, or is null without being ``nullable``.
     """
@@ -38,14 +39,19 @@ def read_patches(
     given = {name: F.when(has_field("doc", name), F.array(name)) for name in fields}
     parsed = _typed(edits, table, "update", fields).withColumns({**given, "reason": reason, "id": F.col("row_id")})
     located = flag_members(parsed.drop("doc"), rows, ROW, "found")
-    checked = materialize(located.withColumn("reason", F.expr("coalesce(reason, IF(found, NULL, 'unknown_row'))")))
-    return Checked(checked.where("reason IS NULL").selectExpr("seq", *ROW, *fields), _rejected(checked))
+    judged = located.withColumn("reason", F.expr("coalesce(reason, IF(found, NULL, 'unknown_row'))"))
+    return _sort_out(judged, [*ROW, *fields])
 
 
 def _typed(edits: DataFrame, table: str, op: str, fields: Sequence[str]) -> DataFrame:
     chosen = edits.where((F.col("table_name") == table) & (F.col("op") == op)).distinct()
-    return with_document(chosen, "body").withColumns({name: json_field("doc", name, SCHEMAS[table][name]) for name in fields})
+    values = {name: json_field("doc", name, SCHEMAS[table][name]) for name in fields}
+    return with_document(chosen, "body").withColumns(values)
 
 
-def _rejected(checked: DataFrame) -> DataFrame:
-    return checked.where("reason IS NOT NULL").selectExpr(*SCHEMAS["row_edits"], "reason")
+def _sort_out(judged: DataFrame, columns: Sequence[str]) -> Checked:
+    judged = materialize(judged)
+    return Checked(
+        judged.where("reason IS NULL").selectExpr("seq", *columns),
+        judged.where("reason IS NOT NULL").selectExpr(*SCHEMAS["row_edits"], "reason"),
+    )

@@ -4,28 +4,18 @@ A worker announces itself, which makes it a candidate unless the cluster has a l
 is still no leader and no candidate has a greater name, and otherwise it loses whatever standing it had.
 """
 
-from bisect import insort
-from collections.abc import Collection, Iterator
 from datetime import datetime
-from operator import attrgetter
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.predicates import one_of
 from fleetledger.functions.times import moment
 from fleetledger.model import CLUSTER, WORKER
 from fleetledger.operators import history
-from fleetledger.operators.journals import OUTVOTED
 from fleetledger.operators.results import Change
-from fleetledger.scale import folds
-from fleetledger.scale.keyed import flag_members, lookup, stack, summarize
-from fleetledger.scale.timeline import Timeline, latest, previous, running_sum, upcoming
+from fleetledger.scale.keyed import flag_members, lookup, summarize
 from fleetledger.sources.folders import materialize
 
-ELECTION_OPS = ("register", "set_lstatus", "announce", "check")
-
 
 def mark_candidates(workers: DataFrame, requests: DataFrame, as_of: datetime) -> Change:
     """Make every announcing worker of a leaderless cluster a candidate, and flag those rows as ``announced``."""
@@ -33,7 +23,7 @@ def mark_candidates(workers: DataFrame, requests: DataFrame, as_of: datetime) ->
     heard = lookup(requests.where("op = 'announce'"), led, CLUSTER, "left_anti")
     updates = {
         "lstatus": F.expr("IF(announced, 'candidate', lstatus)"),
-        "last_ping": F.when(F.expr("announced"), moment(as_of)).otherwise(F.expr("last_ping")),
+        "last_ping": F.when(F.col("announced"), moment(as_of)).otherwise(F.col("last_ping")),
     }
     table = flag_members(workers, heard, WORKER, "announced").withColumns(updates)
     return Change(table, history=_candidacies(table))
@@ -52,7 +42,7 @@ def resolve_leaders(workers: DataFrame, as_of: datetime) -> Change:
                          WHEN 'leader' THEN 'incumbent'
                          ELSE 'none' END"""),
         "lstatus": F.expr("IF(lstatus = 'candidate', IF(name = _winner, 'leader', ''), lstatus)"),
-        "last_ping": F.when(F.expr("lstatus = 'candidate'"), moment(as_of)).otherwise(F.expr("last_ping")),
+        "last_ping": F.when(F.expr("lstatus = 'candidate'"), moment(as_of)).otherwise(F.col("last_ping")),
     }
     table = lookup(workers, winners, CLUSTER).withColumns(updates).drop("_winner")
     return Change(table, history=_results(table))
@@ -72,80 +62,3 @@ def _candidacies(table: DataFrame) -> DataFrame:
 def _results(table: DataFrame) -> DataFrame:
     checked = table.where("outcome IN ('elected', 'lost')")
     return history.entries(checked.selectExpr("*", "2L AS seq", "last_ping AS ts"), "worker_history")
-
-
-def replay(workers: DataFrame, requests: DataFrame, ops: Collection[str] = ELECTION_OPS) -> Timeline:
-    """Replay the calls of each cluster in order, giving each whether it ``won`` and the ``n_leaders`` just after it.
-
-    Who is registered, and who leads by appointment (as stored, or by ``set_lstatus``), does not depend on any election
-    and comes from scans. Only the calls that can still matter then go through the sequential rule. If ``ops`` includes
-    ``delete``, every such request is taken to succeed.
-    """
-    stored = summarize(workers, WORKER, arg="min_by(lstatus, id)").selectExpr("*", "'stored' AS op")
-    calls = materialize(_standings(stack(stored, requests.where(one_of("op", ops)))))
-    by_cluster = Timeline.of(calls, CLUSTER, ["seq", "name"]).scan(appointed=running_sum("appointments"))
-    move = """
-        CASE WHEN sets = 'candidate' THEN 'nominate'
-             WHEN appointed <> appointments OR NOT known THEN NULL
-             WHEN op = 'announce' OR op = 'check' AND was_standing THEN op END"""
-    moves = by_cluster.rows.selectExpr(*WORKER, "seq", "until", f"{move} AS move").where("move IS NOT NULL")
-    wins = materialize(folds.replay(materialize(moves), CLUSTER, ["seq", "name"], _find_winners).select("seq", "answer"))
-    line = Timeline.of(calls, CLUSTER, ["seq", "name"]).transform(lambda rows: lookup(rows, wins, ["seq"]))
-    line = line.scan(appointed=running_sum("appointments"), term=latest("nvl2(answer, struct(until), NULL)"))
-    in_office = "term IS NOT NULL AND (term.until IS NULL OR seq < term.until)"
-    return line.derive(won="answer IS NOT NULL", n_leaders=f"appointed + IF({in_office}, 1, 0)")
-
-
-def as_registry_requests(replayed: Timeline) -> DataFrame:
-    """What replayed announcements and checks did to the workers, as requests for the worker journal."""
-    rows = replayed.scan(next_win=upcoming("IF(won, seq, NULL)", include_current=False)).rows
-    rows = materialize(rows.where("known").selectExpr("*", "op = 'announce' AND n_leaders = 0 AS stands"))
-    lstatus = "CASE WHEN stands THEN 'candidate' WHEN won THEN 'leader' ELSE '' END"
-    own = rows.where("stands OR op = 'check'").selectExpr("seq", *WORKER, "ts", "'set_lstatus' AS op", f"{lstatus} AS arg")
-    beaten = rows.where("(stands OR sets <> '') AND next_win IS NOT NULL AND (until IS NULL OR next_win < until)")
-    return stack(own, beaten.selectExpr("next_win AS seq", *WORKER, f"'{OUTVOTED}' AS op"))
-
-
-def _standings(events: DataFrame) -> DataFrame:
-    """What each call means for its own worker, whatever the others do.
-
-    ``sets`` is the lstatus that the call gives short of a win, and ``until`` the ``seq`` of the next call that sets one.
-    ``appointments`` is its effect on the number of appointed leaders, and ``was_standing`` whether the worker can have
-    been a candidate just before.
-    """
-    line = Timeline.of(events, WORKER, ["seq"], distinct=True)
-    line = line.scan(known=latest("CASE WHEN op IN ('stored', 'register') THEN true WHEN op = 'delete' THEN false END"))
-    line = line.derive(
-        known="known IS TRUE",
-        sets="""
-            CASE WHEN op IN ('register', 'check', 'delete') THEN ''
-                 WHEN op IN ('stored', 'set_lstatus') AND known THEN arg END""",
-    )
-    line = line.where("sets IS NOT NULL OR op = 'announce'").scan(
-        held=latest("sets", include_current=False),
-        was_standing=previous("op = 'announce' OR sets = 'candidate'"),
-        until=upcoming("nvl2(sets, seq, NULL)", include_current=False),
-    )
-    appointments = "nvl2(sets, IF(sets = 'leader', 1, 0) - IF(held = 'leader', 1, 0), 0)"
-    return line.derive(appointments=appointments).rows.drop("arg", "held")
-
-
-def _find_winners(moves: Iterator[Any]) -> Iterator[tuple[Any, int | None]]:
-    """Answer 1 to each winning check. A candidacy or a term of office lasts up to and including the call ``until``."""
-
-    def holds(claim: Any) -> bool:
-        return claim is not None and (claim.until is None or move.seq is None or move.seq <= claim.until)
-
-    winner, candidates = None, []
-    for move in moves:
-        if move.move == "nominate" or move.move == "announce" and not holds(winner):
-            insort(candidates, move, key=attrgetter("name"))
-        elif move.move == "keep_office":
-            winner = move
-        elif move.move == "check" and not holds(winner):
-            while candidates and not holds(candidates[-1]):
-                candidates.pop()
-            if candidates and candidates[-1].name == move.name:
-                winner, candidates = move._replace(move="keep_office"), []
-                yield move, 1
-    yield from ((claim, None) for claim in [winner, *candidates] if holds(claim))

@@ -39,10 +39,11 @@ def frequent_texts(job_history: DataFrame, share: float) -> DataFrame:
     depends on ``share`` alone, however many different texts there are.
     """
     tracked = int(16 / share)
-    errors = job_history.where("error IS NOT NULL").selectExpr("error", f"spark_partition_id() % {SKETCH_GROUPS} AS part")
+    errors = job_history.where("error IS NOT NULL").withColumn("part", F.spark_partition_id() % SKETCH_GROUPS)
     partial = summarize(errors, ["part"], n="count(*)", sketch=f"approx_top_k_accumulate(error, {tracked})")
     # Spark cannot merge zero sketches, which an aggregate without a key would try on an empty partition.
     fleet = partial.selectExpr("*", "true AS fleet")
     merged = summarize(fleet, ["fleet"], n_total="sum(n)", sketch=f"approx_top_k_combine(sketch, {tracked})")
-    counted = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {int(2 / share)})) AS (error, est_rows)", "n_total")
-    return counted.where(F.expr("est_rows") >= F.expr("n_total") * (0.75 * share))
+    leading = f"approx_top_k_estimate(sketch, {int(2 / share)})"
+    counted = merged.selectExpr(f"inline({leading}) AS (error, est_rows)", "n_total")
+    return counted.where(F.col("est_rows") >= F.col("n_total") * (0.75 * share))

@@ -42,7 +42,8 @@ def short_spans(heartbeats: DataFrame, timeout: timedelta = WORKER_TIMEOUT) -> D
 
 def merge_spans(spans: DataFrame, timeout: timedelta = WORKER_TIMEOUT) -> DataFrame:
     """Join each worker's spans of liveness that overlap or lie at most ``timeout`` apart."""
-    line = Timeline.of(spans, HOST, ["started_at", "last_seen"]).scan(reach=running_max("last_seen", include_current=False))
+    line = Timeline.of(spans, HOST, ["started_at", "last_seen"])
+    line = line.scan(reach=running_max("last_seen", include_current=False))
     line = line.derive(continues=F.expr("started_at - reach") <= interval(timeout))
     line = line.scan(started_at=latest("IF(continues, NULL, started_at)"))
     return summarize(line.rows, [*HOST, "started_at"], last_seen="max(last_seen)")
@@ -86,8 +87,13 @@ def zombies(heartbeats: DataFrame, workers: DataFrame, requests: DataFrame) -> D
         # Stored rows have no time and come first, the lowest id last.
         workers.selectExpr("cluster_id", "name AS worker", "~id AS seq", "status", "true AS known", "false AS is_beat"),
         reports.selectExpr(
-            *("cluster_id", "name AS worker", "seq", "ts", "false AS is_beat"),
-            *("IF(op = 'register', 'alive', arg) AS status", "IF(op = 'register', true, NULL) AS known"),
+            "cluster_id",
+            "name AS worker",
+            "seq",
+            "ts",
+            "IF(op = 'register', 'alive', arg) AS status",
+            "IF(op = 'register', true, NULL) AS known",
+            "false AS is_beat",
         ),
         heartbeats.selectExpr(*HOST, "seq", "ts", "true AS is_beat"),
     )

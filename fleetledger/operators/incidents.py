@@ -32,7 +32,7 @@ def mass_outages(worker_history: DataFrame, gap: timedelta, min_workers: int) ->
     incidents = periods.sessions(
         counted, gap, ended_at="max(ts)", n_deaths="count(*)", n_workers="count(DISTINCT name)", n_known="max(known)"
     )
-    return incidents.where(F.expr("n_workers") >= min_workers).selectExpr("*", "n_workers / n_known AS share")
+    return incidents.where(F.col("n_workers") >= min_workers).selectExpr("*", "n_workers / n_known AS share")
 
 
 def _deaths_by_host(worker_history: DataFrame) -> DataFrame:
@@ -55,7 +55,8 @@ def failover_times(worker_history: DataFrame, job_history: DataFrame) -> DataFra
     )
     numbered = counted.where("is_death").selectExpr(*HOST, "death_no", "id AS death_id", "ts AS died_at")
     hits = lookup(expand_range(covered, "first", "last", "death_no"), numbered, [*HOST, "death_no"], "inner")
-    listed = hits.selectExpr("death_id", "uuid", *HOST, "died_at", "resumed.ts AS resumed_at", "resumed.worker AS resumed_on")
+    resumption = ("resumed.ts AS resumed_at", "resumed.worker AS resumed_on")
+    listed = hits.selectExpr("death_id", "uuid", *HOST, "died_at", *resumption)
     return listed.withColumn("failover_s", seconds_between("died_at", "resumed_at"))
 
 
@@ -63,7 +64,8 @@ def _running_spells(job_history: DataFrame) -> DataFrame:
     """Each running row, with the time of the job's next row (``ends``) and its next running row (``resumed``)."""
     next_run = upcoming("IF(status = 'running', struct(ts, worker), NULL)", include_current=False)
     line = job_timeline(job_history, "status", "worker").scan(ends=following("ts"), resumed=next_run)
-    return materialize(line.where("status = 'running' AND worker IS NOT NULL AND NOT (ends <=> ts)").rows.drop("status"))
+    spells = line.where("status = 'running' AND worker IS NOT NULL AND NOT (ends <=> ts)").rows
+    return materialize(spells.drop("status"))
 
 
 def failure_cascades(worker_history: DataFrame, job_history: DataFrame, within: timedelta) -> DataFrame:
@@ -71,12 +73,14 @@ def failure_cascades(worker_history: DataFrame, job_history: DataFrame, within:
 
     The links form trees. Every death gets its ``parent_id``, ``root_id``, ``depth`` and the size of its tree.
     """
-    died, moves = in_parallel(job_history.sparkSession, lambda: _deaths_by_host(worker_history), lambda: _moves(job_history))
+    died, moves = in_parallel(
+        job_history.sparkSession, lambda: _deaths_by_host(worker_history), lambda: _moves(job_history)
+    )
 
     # Each move takes along the latest death of the worker that it leaves, a death at the same instant included.
     leaving = stack(died.selectExpr("*", "false AS is_move"), moves.selectExpr("*", "true AS is_move"))
     line = Timeline.of(leaving, HOST, ["ts", "is_move", "id"]).scan(cause=latest("IF(is_move, NULL, struct(ts, id))"))
-    handed = line.where(F.expr("is_move") & (F.expr("ts - cause.ts") < interval(within))).rows
+    handed = line.where(F.col("is_move") & (F.expr("ts - cause.ts") < interval(within))).rows
     handed = handed.selectExpr("cluster_id", "receiver AS worker", "ts", "id", "is_move", "cause")
 
     # Each death looks back at what earlier moves brought to its worker.
@@ -86,8 +90,12 @@ def failure_cascades(worker_history: DataFrame, job_history: DataFrame, within:
     linked = materialize(line.rows.selectExpr("id AS node", "cluster_id", "worker AS name", "ts AS died_at", "parent"))
 
     rooted = linked.join(find_roots(linked.where("parent IS NOT NULL")), "node", "left").selectExpr(
-        *("node AS death_id", *WORKER, "died_at", "parent AS parent_id"),
-        *("coalesce(root, node) AS root_id", "zeroifnull(depth) AS depth"),
+        "node AS death_id",
+        *WORKER,
+        "died_at",
+        "parent AS parent_id",
+        "coalesce(root, node) AS root_id",
+        "zeroifnull(depth) AS depth",
     )
     sizes = summarize(rooted, ["root_id"], cascade_size="count(*)")
     return lookup(rooted, sizes, ["root_id"]).selectExpr(*rooted.columns, "cascade_size")

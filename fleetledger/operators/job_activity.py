@@ -20,7 +20,7 @@ def job_timeline(history: DataFrame, *columns: str) -> Timeline:
 
 def states_as_of(history: DataFrame, first: datetime, last: datetime, step: timedelta = DAY) -> DataFrame:
     """Each job's latest logged row at every step from ``first`` to ``last``."""
-    line = job_timeline(history.where(F.expr("ts") <= moment(last)), "status", "worker", "weight", "error", "enabled")
+    line = job_timeline(history.where(F.col("ts") <= moment(last)), "status", "worker", "weight", "error", "enabled")
     states = periods.at_instants(line.scan(next_ts=following("ts")).rows, "ts", "next_ts", first, last, step)
     return states.selectExpr(
         "as_of", *JOB, "id AS history_id", "status", "worker", "weight", "error", "enabled <> 0 AS enabled"
@@ -92,7 +92,7 @@ def outages(history: DataFrame) -> DataFrame:
 
 
 def crash_loops(history: DataFrame, gap: timedelta, min_failures: int) -> DataFrame:
-    """Spells of at least ``min_failures`` failures, each at most ``gap`` after the last. A repeated report is one failure."""
+    """Spells of at least ``min_failures`` failures at most ``gap`` apart. A repeated report is no new failure."""
     failures = job_timeline(history, "status", "worker", "error").run_starts("status").where("status = 'error'")
     spells = periods.sessions(
         failures,
@@ -103,12 +103,12 @@ def crash_loops(history: DataFrame, gap: timedelta, min_failures: int) -> DataFr
         n_workers="count(DISTINCT worker)",
         last_error="max_by(error, struct(ts, id))",
     )
-    return spells.where(F.expr("n_failures") >= min_failures).selectExpr("first_id", "* EXCEPT (first_id)")
+    return spells.where(F.col("n_failures") >= min_failures).selectExpr("first_id", "* EXCEPT (first_id)")
 
 
 def peak_load(history: DataFrame, until: datetime) -> DataFrame:
     """The most jobs that each worker ran at once before ``until``, when it first did, and the work that it carried."""
-    line = job_timeline(history.where(F.expr("ts") < moment(until)), "status", "worker", "weight")
+    line = job_timeline(history.where(F.col("ts") < moment(until)), "status", "worker", "weight")
     line = line.scan(ends=following("ts")).derive(ends=F.coalesce("ends", moment(until)))
     line = line.where("status = 'running' AND worker <> '' AND ends > ts").derive(seconds=seconds_between("ts", "ends"))
     spells = materialize(line.rows.drop("status"))

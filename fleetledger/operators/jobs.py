@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 from fleetledger.functions.documents import with_document
 from fleetledger.functions.fields import affinity_names, is_set
 from fleetledger.model import HOST, JOB, START_VALIDITY
-from fleetledger.operators import configs, history, journals, messages, mutations
+from fleetledger.operators import configs, history, messages, mutations
 from fleetledger.operators.feeds import calls
 from fleetledger.operators.results import Change
 from fleetledger.scale.keyed import first_per_key, lookup, summarize
+from fleetledger.scale.timeline import Timeline, latest
 from fleetledger.sources.folders import materialize
 
+# The fields of a status report, in the order by which reports compare: the highest seq wins.
+REPORTED = ("status_seq", "status", "error", "last_ping")
+
 
 def register(jobs: DataFrame, requests: DataFrame) -> Change:
-    """Store each readable config with the weight and affinity that it sets. A new job starts unassigned and disabled."""
+    """Store each readable config with the weight and affinity that it sets. New jobs start unassigned and disabled."""
     parsed = materialize(configs.with_placement(calls(requests, ["register"], "uuid", "config")))
     accepted = parsed.where("placement IS NOT NULL").selectExpr("* EXCEPT (placement)", "placement.*")
     wanted = accepted.selectExpr("* EXCEPT (ts)", "ts AS last_ping", "'unassigned' AS status", "0Y AS enabled")
@@ -66,9 +70,25 @@ def _store(jobs: DataFrame, changes: DataFrame) -> Change:
 
 
 def status_reports(requests: DataFrame) -> DataFrame:
-    """The usable status reports. ``claimed`` is the worker that the sender takes for the owner, or empty for anyone."""
-    usable = requests.where("status IS NOT NULL")
-    return calls(usable, ["set_status"], "uuid", "coalesce(worker, '') AS claimed", "status", "error")
+    """The usable status reports, each with the values that it would set as ``report``.
+
+    ``claimed`` is the worker that the sender takes for the job's owner, or empty if any will do.
+    """
+    claimed = "coalesce(worker, '') AS claimed"
+    reports = calls(requests.where("status IS NOT NULL"), ["set_status"], "uuid", claimed, "status", "error")
+    report = "struct(seq AS status_seq, status, error, ts AS last_ping) AS report"
+    return reports.selectExpr("seq", "ts", *JOB, "claimed", report)
+
+
+def states_after_reports(jobs: DataFrame, reports: DataFrame) -> DataFrame:
+    """One row per report and row of its job, with that row's state just after it. A refused report changes nothing.
+
+    ``jobs`` has a ``status_seq``: the ``seq`` that its status came from, if known. An older report does not undo it.
+    """
+    line = Timeline.of(materialize(lookup(reports, jobs.drop("config"), JOB, "inner")), ["id"], ["seq"])
+    line = line.scan(report=latest("IF(claimed IN ('', worker), report, NULL)"))
+    states = line.derive(report=f"greatest(report, struct({', '.join(REPORTED)}))").rows
+    return states.drop(*REPORTED).selectExpr("* EXCEPT (report)", "report.*")
 
 
 def set_status(jobs: DataFrame, requests: DataFrame) -> Change:
@@ -76,20 +96,21 @@ def set_status(jobs: DataFrame, requests: DataFrame) -> Change:
 
     A refused report is logged too, with the state that it left unchanged.
     """
-    reports = status_reports(requests)
-    by_claim = summarize(reports, [*JOB, "claimed"], n="count(*)", last="max(struct(seq, status, error, ts))")
-    by_job = summarize(by_claim, JOB, _total="sum(n)", _open="any_value(IF(claimed = '', struct(n, last), NULL), true)")
-    by_owner = by_claim.where("claimed <> ''").selectExpr(*JOB, "claimed AS worker", "struct(n, last) AS _own")
+    reports = materialize(status_reports(requests))
+    # Rows that share a uuid can have different owners. Reducing the reports per claimed owner first keeps the work
+    # from growing with rows times reports.
+    claims = summarize(reports, [*JOB, "claimed"], claim="struct(count(*) AS n, max(report) AS last)")
+    by_job = summarize(claims, JOB, _total="sum(claim.n)", _open="max(IF(claimed = '', claim, NULL))")
+    by_owner = claims.where("claimed <> ''").selectExpr(*JOB, "claimed AS worker", "claim AS _own")
     matched = lookup(lookup(jobs, by_job, JOB), by_owner, [*JOB, "worker"])
     updates = {
-        "status": F.expr("nvl2(_last, _last.status, status)"),
-        "error": F.expr("nvl2(_last, _last.error, error)"),
-        "last_ping": F.expr("nvl2(_last, _last.ts, last_ping)"),
+        **{name: F.expr(f"nvl2(_last, _last.{name}, {name})") for name in ("status", "error", "last_ping")},
         "n_accepted": F.expr("zeroifnull(_open.n) + zeroifnull(_own.n)"),
         "n_refused": F.expr("zeroifnull(_total) - zeroifnull(_open.n) - zeroifnull(_own.n)"),
     }
     table = matched.selectExpr("*", "greatest(_open.last, _own.last) AS _last").withColumns(updates)
-    log = journals.job_entries(journals.job_journal(jobs, requests, ["set_status"]))
+    deciding = first_per_key(jobs.drop("config"), JOB).selectExpr("*", "CAST(NULL AS bigint) AS status_seq")
+    log = history.entries(states_after_reports(deciding, reports), "job_history")
     return Change(table.drop("_total", "_open", "_own", "_last"), history=log)
 
 

@@ -5,52 +5,70 @@ who owns it, whether it has failed. Each fact is "the last value set so far" giv
 scans over one sorted timeline yield the state after every request, without stepping through any key row by row.
 
 A journal has one row per stored row and per request, with the subject's state just after it and these columns:
-``reason`` (why a request had no effect), ``present`` (the subject exists), ``created_by`` (the ``seq`` that created it,
-unless it was stored all along) and ``is_last``. Stored rows have no ``seq`` and come first, the lowest id last.
+
+``reason``
+    why the request had no effect, or null.
+``present``
+    whether the subject exists.
+``created_by``
+    the ``seq`` of the request that created the subject, or null if it was stored all along.
+``is_last``
+    whether this is the subject's final state.
+
+Stored rows have the op ``stored`` and no ``seq``. They come first, the lowest id last, so that is the one that counts.
 """
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetledger.functions.predicates import one_of
 from fleetledger.model import JOB, JOB_OPS, WORKER
 from fleetledger.operators import configs, history, messages
 from fleetledger.operators.results import Change
 from fleetledger.scale.keyed import stack
-from fleetledger.scale.numbering import greatest_id, number_rows
+from fleetledger.scale.numbering import continue_ids
 from fleetledger.scale.timeline import Timeline, following, latest
 from fleetledger.sources.folders import materialize
 from fleetledger.sources.schemas import SCHEMAS
 
 LOGGED_WORKER_OPS = ("register", "set_status", "set_lstatus")
 WORKER_OPS = (*LOGGED_WORKER_OPS, "delete")
-# Not a call but its side effect: someone else won an election, which clears lstatus without a ping or a log entry.
+
+# Not a call but the side effect of someone else's: winning an election clears every other worker's lstatus, without a
+# ping or a log entry.
 OUTVOTED = "outvoted"
 
+JOURNAL_ORDER = ("seq", "falling_id")
+
 
 def worker_journal(workers: DataFrame, requests: DataFrame, ops: Collection[str] = WORKER_OPS) -> DataFrame:
     """The journal of the worker registry under the requests with the given ops."""
-    stored = workers.selectExpr(*WORKER, "id", "~id AS tie", "'stored' AS op", "last_ping AS ts", "status", "lstatus")
-    events = stack(stored, requests.where(one_of("op", ops)))
+    line = Timeline.of(_events(workers, "workers", requests, ops), WORKER, JOURNAL_ORDER, distinct=True)
     # What is set on an absent worker never shows, because registering it again overwrites all three values.
-    line = Timeline.of(events, WORKER, ["seq", "tie"], distinct=True).scan(
+    line = line.scan(
         status=latest("CASE op WHEN 'register' THEN 'alive' WHEN 'set_status' THEN arg ELSE status END"),
-        lstatus=latest(f"CASE WHEN op IN ('register', '{OUTVOTED}') THEN '' WHEN op = 'set_lstatus' THEN arg ELSE lstatus END"),
-        last_ping=latest("IF(op IN ('stored', 'register') OR op LIKE 'set%' AND arg IS NOT NULL, ts, NULL)"),
+        lstatus=latest(f"""
+            CASE WHEN op IN ('register', '{OUTVOTED}') THEN ''
+                 WHEN op = 'set_lstatus' THEN arg
+                 ELSE lstatus END"""),
+        last_ping=latest("""
+            CASE WHEN op = 'register' OR op IN ('set_status', 'set_lstatus') AND arg IS NOT NULL THEN ts
+                 ELSE last_ping END"""),
         id=latest("id"),
         continues=following("true"),
     )
-    existence = "CASE WHEN op IN ('stored', 'register') THEN true WHEN op = 'delete' AND status = 'unloaded' THEN false END"
+    existence = """
+        CASE WHEN op IN ('stored', 'register') THEN true
+             WHEN op = 'delete' AND status = 'unloaded' THEN false END"""
     line = line.scan(existed=latest(existence, include_current=False), present=latest(existence))
     line = line.scan(created_by=latest("IF(op = 'register' AND existed IS NOT TRUE, seq, NULL)"))
     reason = """
         CASE WHEN op IN ('stored', 'register') THEN NULL
              WHEN existed IS NOT TRUE THEN 'missing'
              WHEN op = 'delete' AND present THEN 'not_unloaded'
-             WHEN op LIKE 'set%' AND arg IS NULL THEN 'null_argument' END"""
-    return line.derive(reason=reason, is_last="continues IS NULL").rows.drop("tie", "continues", "existed")
+             WHEN op IN ('set_status', 'set_lstatus') AND arg IS NULL THEN 'null_argument' END"""
+    return line.derive(reason=reason, is_last="continues IS NULL").rows.drop("falling_id", "continues", "existed")
 
 
 def worker_entries(journal: DataFrame) -> DataFrame:
@@ -69,16 +87,19 @@ def replay_workers(workers: DataFrame, requests: DataFrame, ops: Collection[str]
 
 
 def job_journal(jobs: DataFrame, requests: DataFrame, ops: Collection[str] = JOB_OPS) -> DataFrame:
-    """The journal of the job registry under the requests with the given ops."""
-    stored = jobs.selectExpr(*SCHEMAS["jobs"], "~id AS tie", "'stored' AS op").withColumnRenamed("last_ping", "ts")
-    events = stack(stored, requests.where(one_of("op", ops)))
-    if "register" not in ops:
-        # Configs are by far the widest column, and only registrations look at them.
-        events = events.withColumn("config", F.expr("CAST(NULL AS string)"))
-    line = Timeline.of(events, JOB, ["seq", "tie"], distinct=True).transform(configs.with_placement)
-    line = _judge_job_requests(line)
+    """The journal of the job registry under the requests with the given ops.
+
+    Configs are by far the widest column, so only last rows have theirs, and only if registrations are among the ops.
+    """
+    events = _events(jobs, "jobs", requests, ops)
+    if "register" in ops:
+        line = Timeline.of(events, JOB, JOURNAL_ORDER, distinct=True).derive(sent="IF(op = 'register', config, NULL)")
+        line = line.transform(lambda rows: configs.with_placement(rows, "sent").drop("sent"))
+    else:
+        line = Timeline.of(events.drop("config"), JOB, JOURNAL_ORDER, distinct=True)
+        line = line.derive(config="CAST(NULL AS string)", placement="NULL")
     # A value that may be set to null travels in a one-item array, which tells it apart from "not set".
-    line = line.scan(
+    line = _judge_job_requests(line).scan(
         status=latest("""
             CASE WHEN done IN ('stored', 'set_status') THEN status
                  WHEN done = 'assign' THEN 'waiting'
@@ -86,36 +107,35 @@ def job_journal(jobs: DataFrame, requests: DataFrame, ops: Collection[str] = JOB
         error=latest("""
             CASE WHEN done IN ('stored', 'set_status') THEN array(error)
                  WHEN done IN ('create', 'clear_error') THEN array(NULL) END"""),
-        pid=latest("CASE WHEN done IN ('stored', 'set_pid') THEN array(pid) WHEN done = 'create' THEN array(NULL) END"),
+        pid=latest("""
+            CASE WHEN done IN ('stored', 'set_pid') THEN array(pid)
+                 WHEN done = 'create' THEN array(NULL) END"""),
         enabled=latest("""
-            CASE WHEN done = 'stored' THEN enabled
-                 WHEN done = 'enable' THEN 1Y
-                 WHEN done IN ('create', 'disable', 'stop', 'kill') THEN 0Y END"""),
-        last_ping=latest("IF(done IN ('stored', 'create', 'assign', 'set_status', 'set_pid', 'clear_error'), ts, NULL)"),
-        config=latest("IF(done IN ('stored', 'create', 'register'), config, NULL)"),
+            CASE WHEN done = 'enable' THEN 1Y
+                 WHEN done IN ('create', 'disable', 'stop', 'kill') THEN 0Y
+                 ELSE enabled END"""),
         placement=latest("""
             CASE WHEN done = 'stored' THEN struct(weight, worker_affinity)
-                 WHEN done IN ('create', 'register') THEN placement END"""),
+                 ELSE placement END"""),
+        last_ping=latest("IF(done IN ('create', 'assign', 'set_status', 'set_pid', 'clear_error'), ts, last_ping)"),
+        config=latest("IF(done IN ('stored', 'create', 'register'), config, NULL)"),
         id=latest("id"),
         created_by=latest("IF(done = 'create', seq, NULL)"),
         continues=following("true"),
     )
-    return line.rows.selectExpr(
-        *("seq", "ts", "op", "reason", "present", "created_by", "continues IS NULL AS is_last"),
-        *("id", *JOB, "status", "owner[0] AS worker", "placement.*", "last_ping", "enabled"),
-        *("error[0] AS error", "pid[0] AS pid", "IF(continues, NULL, config) AS config"),
-    )
+    unboxed = {"worker": "owner[0]", "error": "error[0]", "pid": "pid[0]"}
+    placed = {"weight": "placement.weight", "worker_affinity": "placement.worker_affinity"}
+    line = line.derive(**unboxed, **placed, config="IF(continues, NULL, config)", is_last="continues IS NULL")
+    return line.rows.selectExpr("seq", "ts", "op", "reason", "present", "created_by", "is_last", *SCHEMAS["jobs"])
 
 
 def _judge_job_requests(line: Timeline) -> Timeline:
-    """Add ``present``, ``owner`` and ``reason``, and as ``done`` the op that took effect or ``create``."""
-    existence = """
-        CASE WHEN op = 'stored' OR op = 'register' AND placement IS NOT NULL THEN true
-             WHEN op = 'delete' THEN false END"""
+    """Add ``present``, ``owner`` and ``reason``, and as ``done`` the op that took effect, or ``create``."""
+    existence = "CASE WHEN op = 'stored' OR placement IS NOT NULL THEN true WHEN op = 'delete' THEN false END"
     line = line.scan(existed=latest(existence, include_current=False), present=latest(existence))
-    line = line.derive(creates="op = 'register' AND placement IS NOT NULL AND existed IS NOT TRUE")
-    line = line.scan(owner=latest("CASE WHEN op IN ('stored', 'assign') THEN array(worker) WHEN creates THEN array(NULL) END"))
-    line = line.derive(may_report="coalesce(worker, '') = '' OR worker <=> owner[0]")
+    line = line.derive(creates="placement IS NOT NULL AND existed IS NOT TRUE")
+    ownership = "CASE WHEN op IN ('stored', 'assign') THEN array(worker) WHEN creates THEN array(NULL) END"
+    line = line.scan(owner=latest(ownership)).derive(may_report="coalesce(worker, '') = '' OR worker <=> owner[0]")
     failure = """
         CASE WHEN op = 'stored' OR op = 'set_status' AND may_report THEN status = 'error'
              WHEN creates OR op IN ('assign', 'clear_error') THEN false END"""
@@ -150,9 +170,14 @@ def replay_jobs(jobs: DataFrame, requests: DataFrame) -> Change:
     )
 
 
+def _events(stored: DataFrame, table: str, requests: DataFrame, ops: Collection[str]) -> DataFrame:
+    starts = stored.selectExpr(*SCHEMAS[table], "~id AS falling_id", "'stored' AS op")
+    return stack(starts, requests.where(one_of("op", ops)))
+
+
 def _final_table(journal: DataFrame, stored: DataFrame, table: str) -> DataFrame:
     """Subjects that exist at the end. Those that a request created (``is_new``) get ids above every stored one."""
     columns = (*SCHEMAS[table], "created_by IS NOT NULL AS is_new", "created_by")
     final = journal.where("is_last AND present").selectExpr(*columns)
-    created = number_rows(final.where("is_new"), ["created_by"], after=greatest_id(stored))
+    created = continue_ids(final.where("is_new"), "created_by", stored)
     return final.where("NOT is_new").unionByName(created).drop("created_by")

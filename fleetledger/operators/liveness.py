@@ -1,4 +1,4 @@
-"""The liveness sweep, and moving jobs off the workers that it finds dead. All time limits are strict."""
+"""The liveness sweep: what follows from workers falling silent. All time limits are strict."""
 
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -6,14 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.fields import affinity_names
 from fleetledger.functions.times import moment
-from fleetledger.model import CLUSTER, HOST, JOB, LEADER_LEASE, WAITING_TIMEOUT, WORKER_TIMEOUT
-from fleetledger.operators import history
-from fleetledger.operators.results import Change
-from fleetledger.scale.keyed import flag_members, lookup, stack, summarize
-from fleetledger.scale.timeline import Timeline, running_count
-from fleetledger.sources.folders import materialize
+from fleetledger.model import HOST, LEADER_LEASE, WAITING_TIMEOUT, WORKER_TIMEOUT
+from fleetledger.scale.keyed import flag_members, stack
 
 
 class Sweep(NamedTuple):
@@ -26,7 +21,8 @@ class Sweep(NamedTuple):
 
 def mark_dead_workers(workers: DataFrame, as_of: datetime, timeout: timedelta = WORKER_TIMEOUT) -> DataFrame:
     """Rule 1: a worker that is alive or closing but has been silent for longer than ``timeout`` is dead."""
-    return _set(workers, "status", "dead", F.expr("status IN ('alive', 'closing')") & _older("last_ping", as_of, timeout))
+    silent = F.expr("status IN ('alive', 'closing')") & _older("last_ping", as_of, timeout)
+    return _set(workers, "status", "dead", silent)
 
 
 def demote_stale_leaders(
@@ -81,56 +77,3 @@ def sweep(
         changed(jobs, "IF(old.status = 'waiting', 3, 4)", "uuid", "status"),
     )
     return Sweep(workers.drop("old"), jobs.drop("old"), changes)
-
-
-def fail_over(workers: DataFrame, jobs: DataFrame, as_of: datetime, timeout: timedelta = WORKER_TIMEOUT) -> Change:
-    """Assign the enabled jobs that a sweep would leave unassigned to live workers of their cluster.
-
-    Jobs without affinity are dealt out in turn, the heaviest to the least loaded worker. A job with affinity goes to
-    the allowed worker that hashes lowest with it, which is repeatable and spreads jobs with equal lists.
-    """
-    swept = mark_dead_workers(workers, as_of, timeout)
-    jobs_before = jobs.selectExpr("id", *JOB, "status", "worker", "weight", "worker_affinity", "last_ping", "enabled")
-    jobs_after = unassign_stale_jobs(jobs_before.selectExpr("*", "status AS old_status"), as_of, timeout)
-    homeless = unassign_orphaned_jobs(jobs_after.where("enabled <> 0"), swept).where("status = 'unassigned'")
-    reason = "CASE old_status WHEN 'running' THEN 'orphaned' WHEN 'waiting' THEN 'stale' ELSE 'unassigned' END AS reason"
-    homeless = homeless.withColumn("allowed", F.array_distinct(affinity_names("worker_affinity")))
-    homeless = materialize(homeless.selectExpr("id", *JOB, reason, "worker AS old_worker", "weight", "allowed"))
-    live = materialize(_live_workers(swept, jobs_after))
-
-    placed = stack(_deal_out(homeless.where("size(allowed) = 0"), live), _place_by_affinity(homeless, live))
-    outcome = ("zeroifnull(n_eligible) AS n_eligible", "new_worker", "nvl2(new_worker, 'waiting', 'unassigned') AS status")
-    outcomes = materialize(homeless.join(placed, "id", "left").selectExpr("id", *JOB, "reason", "old_worker", *outcome))
-
-    moves = jobs.join(outcomes.selectExpr("id", "new_worker", "status AS new_status"), "id", "left")
-    updates = {
-        "status": F.expr("coalesce(new_status, status)"),
-        "worker": F.expr("coalesce(new_worker, worker)"),
-        "last_ping": F.nvl2("new_worker", moment(as_of), "last_ping"),
-    }
-    table = moves.withColumns(updates)
-    assigned = table.where("new_worker IS NOT NULL").selectExpr("*", "id AS seq", "last_ping AS ts")
-    return Change(table.drop("new_worker", "new_status"), history.entries(assigned, "job_history"), outcomes=outcomes)
-
-
-def _live_workers(swept: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Workers with a row that is alive and none that is dead, with the ``load`` that they already carry."""
-    # Decimal sums do not depend on the order of their terms, which keeps the ranking repeatable.
-    carried = jobs.where("status IN ('waiting', 'running')").selectExpr(*HOST, "try_cast(weight AS decimal(24, 6)) AS load")
-    both = stack(swept.selectExpr("cluster_id", "name AS worker", "status"), carried)
-    health = summarize(both, HOST, live="bool_or(status = 'alive') AND bool_and(status <> 'dead')", load="sum(load)")
-    return health.where("live").drop("live")
-
-
-def _deal_out(jobs: DataFrame, live: DataFrame) -> DataFrame:
-    seats = Timeline.of(live, CLUSTER, ["load", "worker"]).scan(seat=running_count()).rows
-    queue = jobs.selectExpr("id", "cluster_id", "-weight AS lightness")
-    turns = Timeline.of(queue, CLUSTER, ["lightness", "id"]).scan(turn=running_count()).rows
-    counted = lookup(turns, summarize(live, CLUSTER, n_eligible="count(*)"), CLUSTER, "inner")
-    seated = lookup(counted.selectExpr("*", "(turn - 1) % n_eligible + 1 AS seat"), seats, [*CLUSTER, "seat"], "inner")
-    return seated.selectExpr("id", "n_eligible", "worker AS new_worker")
-
-
-def _place_by_affinity(jobs: DataFrame, live: DataFrame) -> DataFrame:
-    eligible = lookup(jobs.selectExpr("id", "cluster_id", "explode(allowed) AS worker"), live, HOST, "left_semi")
-    return summarize(eligible, ["id"], n_eligible="count(*)", new_worker="min_by(worker, xxhash64(id, worker))")

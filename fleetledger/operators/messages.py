@@ -19,16 +19,16 @@ from fleetledger.scale.timeline import Timeline, running_count
 from fleetledger.sources.folders import materialize
 
 OUTGOING = ("seq", *HOST, "cmd", "content", "created", "valid_until")
+COMPLETE_SEND = "cmd IS NOT NULL AND valid_msec IS NOT NULL"
 ABOUT_JOB = "to_json(struct(uuid))"
 
 
 def compose(sends: DataFrame) -> Checked:
     """Turn sends into outgoing messages with JSON content and a deadline. The recipient is not checked."""
-    complete = "cmd IS NOT NULL AND valid_msec IS NOT NULL"
-    fields = {"content": to_document("payload"), "created": F.expr("ts"), "valid_until": plus_millis("ts", "valid_msec")}
-    incomplete = sends.where(f"NOT ({complete})").distinct()
+    complete, incomplete = sends.where(COMPLETE_SEND), sends.where(f"NOT ({COMPLETE_SEND})").distinct()
+    fields = {"content": to_document("payload"), "created": F.col("ts"), "valid_until": plus_millis("ts", "valid_msec")}
     return Checked(
-        sends.where(complete).withColumns(fields).selectExpr(*OUTGOING).dropDuplicates(["seq"]),
+        complete.withColumns(fields).selectExpr(*OUTGOING).dropDuplicates(["seq"]),
         incomplete.selectExpr("*", "nvl2(cmd, 'no_validity', 'no_cmd') AS reason"),
     )
 
@@ -50,17 +50,17 @@ def shutdowns(requests: DataFrame) -> DataFrame:
 
 def _commands(causes: DataFrame, cmd: str, content: str, validity: timedelta) -> DataFrame:
     drafted = causes.selectExpr("seq", *HOST, f"{cmd} AS cmd", f"{content} AS content", "ts AS created")
-    return drafted.withColumn("valid_until", F.expr("created") + interval(validity))
+    return drafted.withColumn("valid_until", F.col("created") + interval(validity))
 
 
 def expire(queue: DataFrame, as_of: datetime) -> DataFrame:
     """The queue without the messages whose time has passed. One that is valid until exactly ``as_of`` stays."""
-    return queue.where(F.expr("valid_until") >= moment(as_of))
+    return queue.where(F.col("valid_until") >= moment(as_of))
 
 
 def drain(queue: DataFrame, pollers: DataFrame, as_of: datetime) -> Change:
     """Purge expired messages and hand each polling worker all of its own, with ``queue_pos`` in id order."""
-    line = Timeline.of(queue, HOST, ["id"]).derive(live=F.expr("valid_until") >= moment(as_of))
+    line = Timeline.of(queue, HOST, ["id"]).derive(live=F.col("valid_until") >= moment(as_of))
     placed = flag_members(line.scan(place=running_count("live")).rows, pollers, HOST, "polled")
     judged = placed.selectExpr(
         *queue.columns,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions import Expression, as_column
 from fleetledger.functions.predicates import literal
 from fleetledger.scale.keyed import lookup, stack, summarize
-from fleetledger.scale.numbering import greatest_id, number_rows
+from fleetledger.scale.numbering import continue_ids
 
 
 def insert_rows(table: DataFrame, records: DataFrame, last_id: int | None = None) -> DataFrame:
@@ -16,8 +16,7 @@ def insert_rows(table: DataFrame, records: DataFrame, last_id: int | None = None
 
     Pass ``last_id`` if rows have been removed, so that their ids are not handed out again.
     """
-    after = greatest_id(table) if last_id is None else max(last_id, greatest_id(table))
-    return stack(table, number_rows(records, ["seq"], after=after).drop("seq"))
+    return stack(table, continue_ids(records, "seq", table, last_id).drop("seq"))
 
 
 def update_where(table: DataFrame, condition: Expression, values: Mapping[str, object]) -> DataFrame:
@@ -81,7 +80,7 @@ def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str], insert_only
     absent = wanted.join(table.selectExpr(*key).distinct(), list(key), "left_anti")
     inserted = absent.selectExpr(*key, "_new.*", "_first.*", "'inserted' AS effect")
     if "id" in table.columns and "id" not in changes.columns:
-        inserted = number_rows(inserted, ["seq"], after=greatest_id(table))
+        inserted = continue_ids(inserted, "seq", table)
     return stack(stored.drop("_new", "_first"), inserted.drop("seq"))
 
 

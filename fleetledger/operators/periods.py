@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions import Expression, as_column
@@ -18,7 +18,7 @@ def sessions(line: Timeline, gap: timedelta, **aggregates: Expression) -> DataFr
     The aggregates can use ``previous_ts``, which is null in a session's first row.
     """
     line = line.scan(previous_ts=previous("ts"))
-    line = line.derive(previous_ts=F.when(F.expr("ts - previous_ts") <= interval(gap), F.expr("previous_ts")))
+    line = line.derive(previous_ts=F.when(F.expr("ts - previous_ts") <= interval(gap), F.col("previous_ts")))
     line = line.scan(started_at=latest("nvl2(previous_ts, NULL, ts)"))
     return summarize(line.rows, [*line.key, "started_at"], **aggregates)
 
@@ -42,6 +42,10 @@ def at_instants(
 
     A null ``end`` means that the row holds for good.
     """
-    before_start, before_end = (steps_since(first, as_column(edge) - interval(MICROSECOND), step) for edge in (start, end))
-    lowest, highest = F.greatest(before_start + 1, F.lit(0)), F.least(before_end, F.lit((last - first) // step))
+
+    def last_step_before(edge: Expression) -> Column:
+        return steps_since(first, as_column(edge) - interval(MICROSECOND), step)
+
+    lowest = F.greatest(last_step_before(start) + 1, F.lit(0))
+    highest = F.least(last_step_before(end), F.lit((last - first) // step))
     return expand_range(rows, lowest, highest, "as_of").withColumn("as_of", step_start(first, "as_of", step))

@@ -30,7 +30,8 @@ def affinity_violations(jobs: DataFrame, workers: DataFrame) -> DataFrame:
     """Jobs placed on a worker that they do not allow (``misplaced``), or enabled with none alive (``stranded``)."""
     outside = "status IN ('waiting', 'running') AND worker <> '' AND NOT array_contains(allowed, worker)"
     job = ("id", *JOB, "worker")
-    wishes = _restricted(jobs).selectExpr(*job, "enabled", f"({outside}) IS TRUE AS misplaced", "explode(allowed) AS name")
+    wishes = _restricted(jobs).selectExpr("*", f"({outside}) IS TRUE AS misplaced")
+    wishes = wishes.selectExpr(*job, "enabled", "misplaced", "explode(allowed) AS name")
     checked = flag_members(wishes, workers.where("status = 'alive'"), WORKER, "alive")
     counts = {"n_allowed": "CAST(count(*) AS int)", "n_alive": "CAST(count_if(alive) AS int)"}
     counted = summarize(checked, [*job, "enabled", "misplaced"], **counts)

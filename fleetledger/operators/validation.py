@@ -5,9 +5,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.documents import is_object
 from fleetledger.model import JOB_OPS, MAX_LENGTHS
-from fleetledger.operators.configs import with_config
+from fleetledger.operators.configs import can_register, with_config
 from fleetledger.operators.results import Checked
 from fleetledger.scale.keyed import lookup, summarize
 from fleetledger.sources.folders import materialize
@@ -34,7 +33,7 @@ def violations(rows: DataFrame, required: Collection[str], key: Sequence[str]) -
     """Every broken constraint of every row: ``<column>_missing``, ``<column>_too_long`` or ``duplicate_key``."""
     missing = {f"{column}_missing": f"{column} IS NULL" for column in required}
     checks = {**missing, **_length_checks(rows.columns), "duplicate_key": "_repeated"}
-    return list_problems(flag_repeats(rows, key, "_repeated"), **checks).drop("_repeated")
+    return list_problems(flag_repeats(materialize(rows), key, "_repeated"), **checks).drop("_repeated")
 
 
 def check_job_requests(requests: DataFrame) -> Checked:
@@ -47,7 +46,7 @@ def check_job_requests(requests: DataFrame) -> Checked:
         F.when(F.expr(f"op NOT IN {JOB_OPS}"), "unknown_op")
         .when(F.expr(incomplete), "missing_argument")
         .when(too_long(requests.columns), "too_long")
-        .when(F.expr("op = 'register'") & ~is_object("doc", "general"), "bad_config")
+        .when(F.expr("op = 'register'") & ~can_register("doc"), "bad_config")
     )
     checked = materialize(with_config(requests.distinct()).withColumn("reason", reason).drop("doc"))
     return Checked(checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL"))

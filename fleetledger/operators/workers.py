@@ -66,7 +66,7 @@ def revive(workers: DataFrame, heartbeats: DataFrame) -> DataFrame:
 
 def describe(workers: DataFrame) -> DataFrame:
     """The status listing: ``last_ping`` in epoch milliseconds and ``last_ping_d`` as a timestamp."""
-    listed = workers.withColumns({"last_ping": epoch_millis("last_ping"), "last_ping_d": F.expr("last_ping")})
+    listed = workers.withColumns({"last_ping": epoch_millis("last_ping"), "last_ping_d": F.col("last_ping")})
     return listed.selectExpr("id", *WORKER, "status", "lstatus", "last_ping", "last_ping_d")
 
 
@@ -89,8 +89,8 @@ def delete(workers: DataFrame, requests: DataFrame) -> Change:
         CASE WHEN removable AND seq = first_seq THEN 'deleted'
              WHEN n_rows IS NULL OR n_rows = n_unloaded THEN 'missing'
              ELSE 'not_unloaded' END AS outcome"""
-    judged = lookup(deletes, targets, WORKER)
-    outcomes = materialize(judged.selectExpr("seq", *WORKER, outcome, "IF(outcome = 'deleted', n_unloaded, 0) AS rows_removed"))
+    rows_removed = "IF(outcome = 'deleted', n_unloaded, 0) AS rows_removed"
+    outcomes = materialize(lookup(deletes, targets, WORKER).selectExpr("seq", *WORKER, outcome, rows_removed))
     removed = outcomes.where("outcome = 'deleted'").selectExpr(*WORKER, "'unloaded' AS status")
     return Change(
         lookup(workers, removed, [*WORKER, "status"], "left_anti"),

@@ -10,11 +10,11 @@ from fleetledger.functions.fields import affinity_names, affinity_text, effectiv
 from fleetledger.functions.times import epoch_millis, from_epoch_millis, interval, moment, seconds_between
 from fleetledger.model import HOST, JOB, LEADER_LEASE, SNAPSHOT_AT, WORKER, WORKER_TIMEOUT
 from fleetledger.operators import configs
-from fleetledger.sources.store import Store
+from fleetledger.sources.store import Source, Store
 
 
-def epoch_conversions(spark: SparkSession, source: str) -> DataFrame:
-    """Give each worker request's time in epoch milliseconds, the timestamp which that stands for, and its day of month."""
+def epoch_conversions(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each worker request's time in epoch milliseconds, converted back again, and as a day of the month."""
     requests = Store(spark, source).read("worker_requests").selectExpr("seq", "cluster_id", "ts").distinct()
     in_millis = requests.withColumn("millis", epoch_millis("ts"))
     return in_millis.withColumns({"stored_as": from_epoch_millis("millis"), "day_of_month": F.dayofmonth("ts")})
@@ -22,32 +22,34 @@ def epoch_conversions(spark: SparkSession, source: str) -> DataFrame:
 
 def time_offsets(
     spark: SparkSession,
-    source: str,
+    source: Source,
     as_of: datetime = SNAPSHOT_AT,
     timeout: timedelta = WORKER_TIMEOUT,
     lease: timedelta = LEADER_LEASE,
 ) -> DataFrame:
     """Give the instants at which each worker times out and loses its lease unless it pings, and the seconds left."""
     workers = Store(spark, source).read("workers").selectExpr("id", *WORKER, "last_ping")
-    deadlines = {"dead_after": F.col("last_ping") + interval(timeout), "lease_until": F.col("last_ping") + interval(lease)}
+    last_ping = F.col("last_ping")
+    deadlines = {"dead_after": last_ping + interval(timeout), "lease_until": last_ping + interval(lease)}
     return workers.withColumns(deadlines).withColumn("left_s", seconds_between(moment(as_of), "dead_after"))
 
 
-def affinity_lists(spark: SparkSession, source: str) -> DataFrame:
+def affinity_lists(spark: SparkSession, source: Source) -> DataFrame:
     """Give one row per job and worker in its affinity list, with that worker's place and the cleaned list."""
     jobs = Store(spark, source).read("jobs").withColumn("names", affinity_names("worker_affinity"))
-    listed = jobs.withColumn("affinity", affinity_text("names")).selectExpr("id", *JOB, "affinity", "posexplode(names) AS (place, name)")
+    cleaned = jobs.withColumn("affinity", affinity_text("names"))
+    listed = cleaned.selectExpr("id", *JOB, "affinity", "posexplode(names) AS (place, name)")
     return listed.withColumn("place", F.expr("place + 1"))
 
 
-def json_encode(spark: SparkSession, source: str) -> DataFrame:
+def json_encode(spark: SparkSession, source: Source) -> DataFrame:
     """Give each sent payload as the compact JSON that the queue stores, and with its null fields spelled out."""
     sends = Store(spark, source).read("message_sends").selectExpr("seq", *HOST, "payload").distinct()
     forms = {"content": to_document("payload"), "with_nulls": to_document("payload", keep_nulls=True)}
     return sends.withColumns(forms).drop("payload")
 
 
-def json_decode(spark: SparkSession, source: str) -> DataFrame:
+def json_decode(spark: SparkSession, source: Source) -> DataFrame:
     """Give one row per queued message and job that its content names, as its uuid or among its targets."""
     queue = with_document(Store(spark, source).read("messages"), "content")
     targets = F.transform(json_array("doc", "targets"), lambda target: json_string(target))
@@ -55,14 +57,14 @@ def json_decode(spark: SparkSession, source: str) -> DataFrame:
     return queue.select("id", *HOST, "cmd", F.explode(F.array_distinct(F.array_compact(named))).alias("uuid"))
 
 
-def json_decode_commented(spark: SparkSession, source: str) -> DataFrame:
+def json_decode_commented(spark: SparkSession, source: Source) -> DataFrame:
     """Give the main facts of every registered config, which may hold comments."""
     parsed = configs.with_config(Store(spark, source).read("jobs"))
     facts = configs.main_facts("doc")
     return parsed.withColumns(facts).selectExpr("id", *JOB, "doc IS NOT NULL AS readable", *facts)
 
 
-def defaults_and_flags(spark: SparkSession, source: str) -> DataFrame:
+def defaults_and_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Give each job's settings as placement sees them: default weight filled in, and flags as truth values."""
     settings = {
         "weight": effective_weight("weight"),

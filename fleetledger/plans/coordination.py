@@ -1,34 +1,32 @@
-"""Jobs that keep clusters running: elections, the liveness sweep, failover and the replay of everything at once."""
+"""Jobs that keep clusters running: elections, the liveness sweep and failover."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetledger.model import CLUSTER, FEED_END, JOB, LEADER_LEASE, SNAPSHOT_AT, WAITING_TIMEOUT, WORKER, WORKER_TIMEOUT
-from fleetledger.operators import audits, coordinator, delivery, elections, journals, liveness, messages, mutations
-from fleetledger.scale.keyed import stack, summarize
-from fleetledger.session import in_parallel
-from fleetledger.sources.schemas import DATA_TABLES
-from fleetledger.sources.store import Store
+from fleetledger.model import FEED_END, JOB, LEADER_LEASE, SNAPSHOT_AT, WAITING_TIMEOUT, WORKER, WORKER_TIMEOUT
+from fleetledger.operators import election_replay, elections, failover, liveness
+from fleetledger.sources.store import Source, Store
 
-CALL_FEEDS = ("worker_requests", "job_requests", "message_sends")
+STATUS_BEFORE_AND_AFTER = ("status AS old_status", "status")
 
 
-def mark_candidates(spark: SparkSession, source: str, as_of: datetime = FEED_END) -> DataFrame:
+def mark_candidates(spark: SparkSession, source: Source, as_of: datetime = FEED_END) -> DataFrame:
     """Give the registry after the announcements alone: who stands for leader where there is none."""
     store = Store(spark, source)
     marked = elections.mark_candidates(store.read("workers"), store.read("worker_requests"), as_of).table
     return marked.selectExpr("id", *WORKER, "lstatus", "last_ping", "announced")
 
 
-def resolve_leaders(spark: SparkSession, source: str, as_of: datetime = FEED_END) -> DataFrame:
+def resolve_leaders(spark: SparkSession, source: Source, as_of: datetime = FEED_END) -> DataFrame:
     """Give the registry after the stored candidates have checked, without hearing new announcements."""
     resolved = elections.resolve_leaders(Store(spark, source).read("workers"), as_of).table
     return resolved.selectExpr("id", *WORKER, "lstatus", "last_ping", "outcome")
 
 
-def elect_leaders(spark: SparkSession, source: str, target: str | None = None, as_of: datetime = FEED_END) -> DataFrame:
+def elect_leaders(
+    spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = FEED_END
+) -> DataFrame:
     """Hold one election in every cluster: mark the candidates, then pick the one with the greatest name."""
     store = Store(spark, source)
     change = elections.elect(store.read("workers"), store.read("worker_requests"), as_of)
@@ -37,23 +35,23 @@ def elect_leaders(spark: SparkSession, source: str, target: str | None = None, a
     return results.read("workers").selectExpr("id", *WORKER, "lstatus", "last_ping", "outcome")
 
 
-def replay_elections(spark: SparkSession, source: str) -> DataFrame:
-    """Audit elections by replaying each cluster's calls in order, giving the answer that every check should have got."""
+def replay_elections(spark: SparkSession, source: Source) -> DataFrame:
+    """Audit elections by replaying each cluster's calls in order, giving the answer that each check should have got."""
     store = Store(spark, source)
-    replayed = elections.replay(store.read("workers"), store.read("worker_requests")).rows
+    replayed = election_replay.replay(store.read("workers"), store.read("worker_requests")).rows
     return replayed.where("op = 'check'").selectExpr("seq", *WORKER, "won", "n_leaders")
 
 
 def mark_dead_workers(
-    spark: SparkSession, source: str, as_of: datetime = SNAPSHOT_AT, timeout: timedelta = WORKER_TIMEOUT
+    spark: SparkSession, source: Source, as_of: datetime = SNAPSHOT_AT, timeout: timedelta = WORKER_TIMEOUT
 ) -> DataFrame:
     """Show each worker's status before and after those silent for longer than ``timeout`` are marked dead."""
-    workers = Store(spark, source).read("workers").selectExpr("id", *WORKER, "last_ping", "status AS old_status", "status")
+    workers = Store(spark, source).read("workers").selectExpr("id", *WORKER, "last_ping", *STATUS_BEFORE_AND_AFTER)
     return liveness.mark_dead_workers(workers, as_of, timeout)
 
 
 def demote_stale_leaders(
-    spark: SparkSession, source: str, as_of: datetime = SNAPSHOT_AT, lease: timedelta = LEADER_LEASE
+    spark: SparkSession, source: Source, as_of: datetime = SNAPSHOT_AT, lease: timedelta = LEADER_LEASE
 ) -> DataFrame:
     """Show each worker's leadership before and after lapsed leases are cleared."""
     workers = Store(spark, source).read("workers").selectExpr("* EXCEPT (lstatus)", "lstatus AS old_lstatus", "lstatus")
@@ -61,23 +59,23 @@ def demote_stale_leaders(
 
 
 def unassign_stale_jobs(
-    spark: SparkSession, source: str, as_of: datetime = SNAPSHOT_AT, timeout: timedelta = WAITING_TIMEOUT
+    spark: SparkSession, source: Source, as_of: datetime = SNAPSHOT_AT, timeout: timedelta = WAITING_TIMEOUT
 ) -> DataFrame:
     """Show each job's status before and after those waiting for longer than ``timeout`` are unassigned."""
-    jobs = Store(spark, source).read("jobs").selectExpr("id", *JOB, "worker", "last_ping", "status AS old_status", "status")
+    jobs = Store(spark, source).read("jobs").selectExpr("id", *JOB, "worker", "last_ping", *STATUS_BEFORE_AND_AFTER)
     return liveness.unassign_stale_jobs(jobs, as_of, timeout)
 
 
-def unassign_orphaned_jobs(spark: SparkSession, source: str) -> DataFrame:
+def unassign_orphaned_jobs(spark: SparkSession, source: Source) -> DataFrame:
     """Show each job's status before and after those running on workers already marked dead are unassigned."""
     store = Store(spark, source)
-    jobs = store.read("jobs").selectExpr("id", *JOB, "worker", "status AS old_status", "status")
+    jobs = store.read("jobs").selectExpr("id", *JOB, "worker", *STATUS_BEFORE_AND_AFTER)
     return liveness.unassign_orphaned_jobs(jobs, store.read("workers")).selectExpr(*jobs.columns)
 
 
 def refresh_statuses(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     as_of: datetime = SNAPSHOT_AT,
     worker_timeout: timedelta = WORKER_TIMEOUT,
@@ -94,55 +92,14 @@ def refresh_statuses(
 
 def fail_over_jobs(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     as_of: datetime = SNAPSHOT_AT,
     timeout: timedelta = WORKER_TIMEOUT,
 ) -> DataFrame:
     """Spread the enabled jobs that have lost or lack a worker evenly over live workers, respecting affinity."""
     store = Store(spark, source)
-    change = liveness.fail_over(store.read("workers"), store.read("jobs"), as_of, timeout)
-    store.output(target, "fail_over_jobs", as_of=as_of, timeout=timeout).write(jobs=change.table, job_log=change.history)
+    change = failover.fail_over(store.read("workers"), store.read("jobs"), as_of, timeout)
+    results = store.output(target, "fail_over_jobs", as_of=as_of, timeout=timeout)
+    results.write(jobs=change.table, job_log=change.history)
     return change.outcomes
-
-
-def replay_coordinator(spark: SparkSession, source: str, target: str | None = None, as_of: datetime = FEED_END) -> DataFrame:
-    """Rebuild the whole store from its snapshot and all four feeds in time order, and sum up each cluster.
-
-    The target gets the next version of all five data tables, so it can be the snapshot for the next stretch of feeds.
-    Messages that no poll took are purged if they have expired at ``as_of``. The work runs in stages that each end in
-    written tables, and a stopped run resumes at the first stage that is incomplete.
-    """
-    store = Store(spark, source)
-    inputs = {table: store.read(table) for table in (*DATA_TABLES, *CALL_FEEDS, "heartbeats")}
-    results = store.output(target, "replay_coordinator", as_of=as_of)
-
-    if not results.has("calls"):
-        results.write(calls=coordinator.in_time_order({feed: inputs[feed] for feed in CALL_FEEDS}))
-    calls = {feed: coordinator.calls_of(results.read("calls"), feed) for feed in CALL_FEEDS}
-    in_parallel(spark, partial(_rebuild_workers, inputs, calls, results), partial(_rebuild_jobs_and_queue, inputs, calls, results, as_of))
-
-    state = audits.overview(results.read("workers"), results.read("jobs"), results.read("messages"), as_of)
-    counted = {"n_worker_entries": "worker_history", "n_job_entries": "job_history", "n_delivered": "deliveries"}
-    rows = stack(*(results.read(table).selectExpr(*CLUSTER, f"true AS {name}") for name, table in counted.items()))
-    activity = summarize(rows, CLUSTER, **{name: f"count({name})" for name in counted})
-    return state.drop("n_expired").join(activity, "cluster_id", "full").fillna(0)
-
-
-def _rebuild_workers(inputs: dict[str, DataFrame], calls: dict[str, DataFrame], results: Store) -> None:
-    if not results.has("workers", "worker_history", "rejected_worker_requests"):
-        change = coordinator.run_workers(inputs["workers"], calls["worker_requests"], inputs["heartbeats"])
-        history = mutations.insert_rows(inputs["worker_history"], change.history)
-        results.write(workers=change.table, worker_history=history, rejected_worker_requests=change.rejected)
-
-
-def _rebuild_jobs_and_queue(inputs: dict[str, DataFrame], calls: dict[str, DataFrame], results: Store, as_of: datetime) -> None:
-    if not results.has("jobs", "job_history", "rejected_job_requests", "stop_commands"):
-        change = journals.replay_jobs(inputs["jobs"], calls["job_requests"])
-        history = mutations.insert_rows(inputs["job_history"], change.history)
-        results.write(jobs=change.table, job_history=history, rejected_job_requests=change.rejected, stop_commands=change.messages)
-    if not results.has("messages", "deliveries", "rejected_sends"):
-        sent, rejected = messages.compose(calls["message_sends"])
-        outgoing = stack(sent, results.read("stop_commands"), messages.shutdowns(calls["worker_requests"]))
-        change = delivery.deliver(inputs["messages"], outgoing, inputs["heartbeats"], as_of)
-        results.write(messages=change.table, deliveries=change.outcomes.where("outcome = 'delivered'"), rejected_sends=rejected)

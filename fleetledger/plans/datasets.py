@@ -1,21 +1,17 @@
-"""Jobs that move whole datasets: dumps, schema upgrades, archives, databases and the clearing of retired clusters."""
+"""Jobs on whole datasets: dumps, schema upgrades, archives and the clearing of retired clusters."""
 
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.functions.times import epoch_micros, from_epoch_micros
 from fleetledger.model import CLUSTER, SCHEMA_VERSION
-from fleetledger.operators import evolution, validation
-from fleetledger.operators.selection import select_rows
+from fleetledger.operators import dumps, upgrades, validation
 from fleetledger.scale.keyed import lookup, stack, summarize
 from fleetledger.sources.archive import HistoryArchive
-from fleetledger.sources.database import Database
 from fleetledger.sources.folders import Folder, scratch_folder
 from fleetledger.sources.schemas import DATA_TABLES
-from fleetledger.sources.store import Store
+from fleetledger.sources.store import Source, Store
 
 # Two loads that overlap by a day and a half, as consecutive incremental exports do.
 ARCHIVE_LOADS = ("ts < TIMESTAMP_NTZ '2025-02-15 12:00:00'", "ts >= TIMESTAMP_NTZ '2025-02-14 00:00:00'")
@@ -29,57 +25,64 @@ class VersionMismatch(RuntimeError):
         self.mismatches = mismatches
 
 
-def load_dumps(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_dumps(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the dump lines of archived clusters into typed tables, quarantining those that break a constraint."""
     store = Store(spark, source)
     dump_lines = store.read("dump_lines")
-    lines = evolution.check_lines(dump_lines)
-    tables = {table: evolution.typed_table(lines.where("outcome = 'loaded'"), table) for table in DATA_TABLES}
+    lines = dumps.check_lines(dump_lines)
+    loaded = lines.where("outcome = 'loaded'")
+    tables = {table: dumps.typed_table(loaded, table) for table in DATA_TABLES}
     rejected = lines.where("outcome <> 'loaded'").selectExpr(*dump_lines.columns, "outcome AS reason")
     store.output(target, "load_dumps").write(**tables, rejected=rejected)
     row_id = "IF(outcome IN ('loaded', 'duplicate_id'), id, NULL) AS row_id"
     return lines.selectExpr("line_id", "cluster_id", "table_name", "outcome", row_id)
 
 
-def validate_rows(spark: SparkSession, source: str, table: str = "jobs") -> DataFrame:
-    """List every constraint, not just the first, that each dumped row of ``table`` breaks, so that it can be repaired."""
-    dump_lines = Store(spark, source).read("dump_lines").where(F.expr("table_name") == table)
-    rows = evolution.typed_table(evolution.decode(dump_lines).where("doc IS NOT NULL"), table, "line_id")
-    broken = validation.violations(rows, evolution.REQUIRED_FIELDS[table], ["cluster_id", "id"])
+def validate_rows(spark: SparkSession, source: Source, table: str = "jobs") -> DataFrame:
+    """List every constraint, not just the first, that each dumped row of ``table`` breaks, so it can be repaired."""
+    dump_lines = Store(spark, source).read("dump_lines").where(F.col("table_name") == table)
+    rows = dumps.typed_table(dumps.decode(dump_lines).where("doc IS NOT NULL"), table, "line_id")
+    broken = validation.violations(rows, dumps.REQUIRED_FIELDS[table], ["cluster_id", "id"])
     return broken.selectExpr("line_id", "cluster_id", "id AS row_id", "problem")
 
 
-def audit_versions(spark: SparkSession, source: str, expected: int = SCHEMA_VERSION, strict: bool = False) -> DataFrame:
+def audit_versions(
+    spark: SparkSession, source: Source, expected: int = SCHEMA_VERSION, strict: bool = False
+) -> DataFrame:
     """Compare every cluster's stored schema version with the expected one, and change nothing.
 
     With ``strict``, any cluster that may not start raises :class:`VersionMismatch`.
     """
     store = Store(spark, source)
     tables = map(store.read, ("workers", "jobs", "dump_lines"))
-    audit = evolution.audit_versions(store.read("cluster_settings"), *tables, expected=expected)
+    audit = upgrades.audit_versions(store.read("cluster_settings"), *tables, expected=expected)
     if strict and not (mismatches := audit.where("NOT may_start")).isEmpty():
         raise VersionMismatch(mismatches)
     return audit
 
 
-def upgrade_dataset(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def upgrade_dataset(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Bring every archived cluster's rows to the current schema version, and record that version.
 
     Besides the five typed tables the target gets the rows as dump lines, so it is itself an archive that can be
     upgraded again. Clusters that are ahead or unreadable are listed in ``skipped_clusters`` and stay in the source.
     """
     store = Store(spark, source)
-    upgraded = evolution.upgrade(store.read("dump_lines"), store.read("cluster_settings"))
+    upgraded = upgrades.upgrade(store.read("dump_lines"), store.read("cluster_settings"))
     results = store.output(target, "upgrade_dataset")
-    tables = {table: evolution.typed_table(upgraded.lines, table) for table in DATA_TABLES}
-    results.write(**tables, dump_lines=evolution.encode(upgraded.lines), rejected=upgraded.unreadable, skipped_clusters=upgraded.skipped)
+    results.write(
+        **{table: dumps.typed_table(upgraded.lines, table) for table in DATA_TABLES},
+        dump_lines=dumps.encode(upgraded.lines),
+        rejected=upgraded.unreadable,
+        skipped_clusters=upgraded.skipped,
+    )
     # The versions go last: no cluster may be marked current before its rows are in place.
     results.write(cluster_settings=upgraded.settings)
-    return evolution.outline(upgraded.lines)
+    return upgrades.outline(upgraded.lines)
 
 
 def archive_job_history(
-    spark: SparkSession, source: str, archive: str | None = None, loads: Sequence[str] = ARCHIVE_LOADS
+    spark: SparkSession, source: Source, archive: str | None = None, loads: Sequence[str] = ARCHIVE_LOADS
 ) -> DataFrame:
     """Add job history to a day-partitioned archive, one load per condition, and report what the archive then holds."""
     history = Store(spark, source).read("job_history")
@@ -97,70 +100,25 @@ def archive_job_history(
     )
 
 
-def clear_clusters(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def clear_clusters(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Erase all coordination data of retired clusters but keep their settings, and count the rows before and after."""
     store = Store(spark, source)
     settings, before = store.read("cluster_settings"), {table: store.read(table) for table in DATA_TABLES}
     retired = settings.where("name = 'retired' AND value = '1'").selectExpr(*CLUSTER)
-    results = store.output(target, "clear_clusters")
     cleared = {table: lookup(rows, retired, CLUSTER, "left_anti") for table, rows in before.items()}
+    results = store.output(target, "clear_clusters")
     results.write(**cleared, cluster_settings=settings)
-    rows = (
-        version.selectExpr(f"'{table}' AS table_name", *CLUSTER, f"{written} AS written")
-        for table in DATA_TABLES
-        for written, version in ((False, before[table]), (True, results.read(table)))
+    rows = stack(
+        *(before[table].selectExpr(f"'{table}' AS table_name", *CLUSTER, "1 AS before") for table in DATA_TABLES),
+        *(results.read(table).selectExpr(f"'{table}' AS table_name", *CLUSTER, "1 AS after") for table in DATA_TABLES),
     )
-    return summarize(stack(*rows), ["table_name", *CLUSTER], rows_before="count_if(NOT written)", rows_after="count_if(written)")
+    return summarize(rows, ["table_name", *CLUSTER], rows_before="count(before)", rows_after="count(after)")
 
 
-def table_sink(spark: SparkSession, source: str, target: str | None = None, table: str = "messages") -> DataFrame:
+def table_sink(spark: SparkSession, source: Source, target: str | None = None, table: str = "messages") -> DataFrame:
     """Copy a table to another store in its declared layout, and read it back from there."""
     store = Store(spark, source)
     rows = store.read(table)
     results = store.output(target, "table_sink")
     results.write(**{table: rows})
     return results.read(table)
-
-
-def database_round_trip(
-    spark: SparkSession,
-    source: str,
-    url: str | None = None,
-    options: Mapping[str, str] | None = None,
-    connections: int = 4,
-    where: str = "enabled <> 0 AND weight >= 1",
-) -> DataFrame:
-    """Store the job registry in a relational database and read back the rows that the database finds for ``where``.
-
-    Without a JDBC ``url`` the database is an embedded one, which works in local mode only.
-    """
-    jobs = Store(spark, source).read("jobs")
-    return _through_database(jobs, "jobs", _connect(spark, url, options, connections), where).drop("enabled")
-
-
-def jdbc_source(
-    spark: SparkSession,
-    source: str,
-    url: str | None = None,
-    options: Mapping[str, str] | None = None,
-    connections: int = 4,
-    where: str = "status = 'alive' AND lstatus = 'leader'",
-) -> DataFrame:
-    """Mirror the worker registry into a relational database and let the database select from it: the live leaders."""
-    workers = Store(spark, source).read("workers")
-    widths = workers.selectExpr(*(f"greatest(max(octet_length({name})), 1)" for name in ("status", "lstatus"))).first()
-    # Databases cannot always compare unbounded text, so the two status columns get a width.
-    column_types = {"createTableColumnTypes": "status VARCHAR({}), lstatus VARCHAR({})".format(*widths)}
-    return _through_database(workers, "workers", _connect(spark, url, {**column_types, **(options or {})}, connections), where)
-
-
-def _connect(spark: SparkSession, url: str | None, options: Mapping[str, str] | None, connections: int) -> Database:
-    return Database(url or Database.embedded_url(spark), options or {}, connections)
-
-
-def _through_database(rows: DataFrame, table: str, database: Database, where: str) -> DataFrame:
-    # JDBC passes timestamps through the JVM's time zone, which loses an hour once a year. Numbers arrive unchanged.
-    database.append_missing(rows.withColumn("last_ping", epoch_micros("last_ping")), table)
-    found = select_rows(database.read(rows.sparkSession, table), where=where)
-    # A task that is lost between its commit and its report is run again, and so inserts its rows twice.
-    return found.distinct().withColumn("last_ping", from_epoch_micros("last_ping"))

@@ -1,4 +1,4 @@
-"""Jobs that apply operators' direct edits to the tables."""
+"""Jobs that apply an administrator's direct edits to the tables."""
 
 from collections.abc import Mapping
 from datetime import timedelta
@@ -10,14 +10,17 @@ from fleetledger.functions import Expression
 from fleetledger.model import JOB, SETTING, SNAPSHOT_AT, VERSION_SETTING, WORKER
 from fleetledger.operators import edits, mutations
 from fleetledger.scale.numbering import number_rows
-from fleetledger.sources.store import Store
+from fleetledger.sources.store import Source, Store
 
-LONG_FAILING = f"status = 'error' AND last_ping < TIMESTAMP_NTZ '{SNAPSHOT_AT - timedelta(days=1)}' AND pid > 0"
+A_DAY_AGO = f"TIMESTAMP_NTZ '{SNAPSHOT_AT - timedelta(days=1)}'"
+TWO_WEEKS_AGO = f"TIMESTAMP_NTZ '{SNAPSHOT_AT - timedelta(days=14)}'"
+LONG_FAILING = f"status = 'error' AND last_ping < {A_DAY_AGO} AND pid > 0"
+OLD_ROUTINE = f"ts < {TWO_WEEKS_AGO} AND status <> 'error' AND worker <> 'node-default'"
 PARKED = MappingProxyType({"status": "unassigned", "enabled": 0, "worker": None, "pid": None})
-OLD_ROUTINE = f"ts < TIMESTAMP_NTZ '{SNAPSHOT_AT - timedelta(days=14)}' AND status <> 'error' AND worker <> 'node-default'"
+SETTING_FIELDS = ("name", "value")
 
 
-def insert_rows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def insert_rows(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Backfill the job log with records given by field name, under new ids in order of arrival."""
     store = Store(spark, source)
     required, optional = ("ts", "uuid", "status", "weight", "enabled"), ("worker", "worker_affinity", "error", "pid")
@@ -29,7 +32,7 @@ def insert_rows(spark: SparkSession, source: str, target: str | None = None) ->
 
 def update_where(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     where: Expression = LONG_FAILING,
     values: Mapping[str, object] = PARKED,
@@ -43,7 +46,7 @@ def update_where(
     return results.read("jobs").selectExpr("id", *JOB, *state, "matched")
 
 
-def update_by_id(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def update_by_id(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Patch job rows by id from partial records, telling a field set to null from a field left out."""
     store = Store(spark, source)
     jobs, fields = store.read("jobs"), ("weight", "enabled", "error", "pid")
@@ -53,7 +56,9 @@ def update_by_id(spark: SparkSession, source: str, target: str | None = None) ->
     return patched.selectExpr("id", *JOB, *fields, "n_applied")
 
 
-def delete_where(spark: SparkSession, source: str, target: str | None = None, where: Expression = OLD_ROUTINE) -> DataFrame:
+def delete_where(
+    spark: SparkSession, source: Source, target: str | None = None, where: Expression = OLD_ROUTINE
+) -> DataFrame:
     """Delete the job log rows that meet a condition: by default, routine rows older than two weeks."""
     store = Store(spark, source)
     surviving = mutations.delete_where(store.read("job_history"), where)
@@ -62,27 +67,27 @@ def delete_where(spark: SparkSession, source: str, target: str | None = None, wh
     return results.read("job_history").selectExpr("id", "cluster_id", "ts", "uuid", "status", "worker", "error")
 
 
-def upsert_settings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def upsert_settings(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Insert the cluster settings that are absent and overwrite the values of the others."""
     store = Store(spark, source)
-    records, rejected = edits.read_records(store.read("row_edits"), "cluster_settings", "upsert", ("name", "value"))
+    records, rejected = edits.read_records(store.read("row_edits"), "cluster_settings", "upsert", SETTING_FIELDS)
     merged = mutations.upsert(store.read("cluster_settings"), records, SETTING)
     results = store.output(target, "upsert_settings")
     results.write(cluster_settings=merged, rejected=rejected)
     return results.read("cluster_settings")
 
 
-def insert_settings_if_absent(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def insert_settings_if_absent(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Seed default settings without overwriting any that exist."""
     store = Store(spark, source)
-    records, rejected = edits.read_records(store.read("row_edits"), "cluster_settings", "insert_ignore", ("name", "value"))
+    records, rejected = edits.read_records(store.read("row_edits"), "cluster_settings", "insert_ignore", SETTING_FIELDS)
     merged = mutations.insert_if_absent(store.read("cluster_settings"), records, SETTING)
     results = store.output(target, "insert_settings_if_absent")
     results.write(cluster_settings=merged, rejected=rejected)
     return results.read("cluster_settings")
 
 
-def seed_versions(spark: SparkSession, source: str) -> DataFrame:
+def seed_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Give the settings after first start-up: every cluster with workers has a schema version, 0 if it had none."""
     store = Store(spark, source)
     clusters = store.read("workers").selectExpr("cluster_id").distinct()
@@ -90,15 +95,15 @@ def seed_versions(spark: SparkSession, source: str) -> DataFrame:
     return mutations.insert_if_absent(store.read("cluster_settings"), defaults, SETTING)
 
 
-def restore_workers(spark: SparkSession, source: str) -> DataFrame:
-    """Give the worker registry as its log has it: stored workers take their last logged state and deleted ones return."""
+def restore_workers(spark: SparkSession, source: Source) -> DataFrame:
+    """Upsert the worker log into the registry: stored workers take their last logged state and deleted ones return."""
     store = Store(spark, source)
     logged = store.read("worker_history").selectExpr("id AS seq", *WORKER, "status", "lstatus", "ts AS last_ping")
     restored = mutations.upsert(store.read("workers"), logged, WORKER, insert_only=["last_ping"])
     return restored.selectExpr("id", *WORKER, "status", "lstatus", "last_ping", "effect")
 
 
-def assign_ids(spark: SparkSession, source: str, feed: str = "job_requests", last_id: int = 0) -> DataFrame:
+def assign_ids(spark: SparkSession, source: Source, feed: str = "job_requests", last_id: int = 0) -> DataFrame:
     """Give a feed's distinct calls gapless ids after ``last_id``, in order of arrival."""
     calls = Store(spark, source).read(feed).selectExpr("seq", "cluster_id", "ts").distinct()
     return number_rows(calls, ["seq"], after=last_id)

@@ -6,40 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.model import SNAPSHOT_AT
 from fleetledger.operators import audits, placement
-from fleetledger.sources.store import Store
+from fleetledger.sources.store import Source, Store
 
 
-def fleet_overview(spark: SparkSession, source: str, as_of: datetime = SNAPSHOT_AT) -> DataFrame:
+def fleet_overview(spark: SparkSession, source: Source, as_of: datetime = SNAPSHOT_AT) -> DataFrame:
     """Sum up every cluster's workers, leader, jobs, queue and schema version for the dashboard."""
     store = Store(spark, source)
     clusters = audits.overview(store.read("workers"), store.read("jobs"), store.read("messages"), as_of)
     return audits.with_stored_version(clusters, store.read("cluster_settings"))
 
 
-def audit_registries(spark: SparkSession, source: str) -> DataFrame:
+def audit_registries(spark: SparkSession, source: Source) -> DataFrame:
     """Find repeated names, unknown statuses, mentions of missing workers and clusters with several leaders."""
     store = Store(spark, source)
     return audits.registry_problems(store.read("workers"), store.read("jobs"), store.read("messages"))
 
 
-def reconcile_jobs_with_history(spark: SparkSession, source: str) -> DataFrame:
-    """Compare the job registry with the end of its log, to find unlogged changes, deleted jobs and jobs never logged."""
+def reconcile_jobs_with_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare the job registry with the end of its log, to find unlogged changes and deleted or unlogged jobs."""
     store = Store(spark, source)
     return audits.reconcile_jobs(store.read("jobs"), store.read("job_history"))
 
 
-def worker_load(spark: SparkSession, source: str) -> DataFrame:
+def worker_load(spark: SparkSession, source: Source) -> DataFrame:
     """Show each live worker's job load against its cluster's average."""
     store = Store(spark, source)
     return placement.worker_load(store.read("workers"), store.read("jobs"))
 
 
-def affinity_violations(spark: SparkSession, source: str) -> DataFrame:
+def affinity_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Find the jobs placed outside their affinity, and those whose affinity names no live worker."""
     store = Store(spark, source)
     return placement.affinity_violations(store.read("jobs"), store.read("workers"))
 
 
-def affinity_pools(spark: SparkSession, source: str) -> DataFrame:
+def affinity_pools(spark: SparkSession, source: Source) -> DataFrame:
     """Group workers into the pools that job affinities tie together, for planning maintenance and capacity."""
     return placement.affinity_pools(Store(spark, source).read("jobs"))

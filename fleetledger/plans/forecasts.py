@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetledger.learning import anomalies, error_families, risk
 from fleetledger.model import FEED_END, SNAPSHOT_AT
 from fleetledger.sources.folders import materialize
-from fleetledger.sources.store import Store
+from fleetledger.sources.store import Source, Store
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +19,7 @@ WORKER_HORIZON = timedelta(minutes=10)
 
 def predict_job_failures(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     cut: datetime = SNAPSHOT_AT - JOB_HORIZON,
     horizon: timedelta = JOB_HORIZON,
@@ -33,7 +33,7 @@ def predict_job_failures(
 
 def predict_worker_timeouts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     cut: datetime = FEED_END - WORKER_HORIZON,
     horizon: timedelta = WORKER_HORIZON,
@@ -56,13 +56,13 @@ def _forecast(results: Store, examples: DataFrame, n_features: int, outcome: str
     return results.read("risks")
 
 
-def group_error_texts(spark: SparkSession, source: str, max_families: int = 30) -> DataFrame:
+def group_error_texts(spark: SparkSession, source: Source, max_families: int = 30) -> DataFrame:
     """Learn the families of error messages that differ only in names, paths and numbers."""
     return error_families.group_errors(Store(spark, source).read("job_history"), max_families)
 
 
-def flag_abnormal_workers(spark: SparkSession, source: str, threshold: float = 5.0) -> DataFrame:
+def flag_abnormal_workers(spark: SparkSession, source: Source, threshold: float = 5.0) -> DataFrame:
     """Learn normal heartbeat rhythm, deaths and job errors, and rank all workers by how far they depart from it."""
     store = Store(spark, source)
-    profiles = anomalies.worker_profiles(store.read("heartbeats"), store.read("worker_history"), store.read("job_history"))
+    profiles = anomalies.worker_profiles(*map(store.read, ("heartbeats", "worker_history", "job_history")))
     return anomalies.rank_workers(profiles, threshold)

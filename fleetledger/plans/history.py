@@ -1,61 +1,79 @@
 """Jobs that write and read the audit logs."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from fleetledger.functions.fields import is_set
 from fleetledger.functions.times import DAY
 from fleetledger.model import HISTORY_START, JOB, RECENT_HISTORY_ROWS, SNAPSHOT_AT, WORKER
-from fleetledger.operators import history, job_activity, journals
+from fleetledger.operators import history, job_activity, journals, mutations
 from fleetledger.scale.keyed import stack
-from fleetledger.scale.numbering import greatest_id, number_rows
-from fleetledger.sources.store import Store
+from fleetledger.scale.numbering import continue_ids
+from fleetledger.sources.folders import materialize
+from fleetledger.sources.store import Source, Store
 
+BY_PRODUCTS = {"worker_log": "worker_history", "job_log": "job_history", "outbox": "messages"}
 ROUTINE_JOB_OPS = ("assign", "set_status", "set_pid", "enable", "disable")
 
 
-def log_worker_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def log_worker_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Append to the worker log the state just after every registration and status call, and return the new rows."""
     store = Store(spark, source)
     journal = journals.worker_journal(store.read("workers"), store.read("worker_requests"), journals.LOGGED_WORKER_OPS)
     return _append(store, target, "worker_history", journals.worker_entries(journal))
 
 
-def log_job_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Append to the job log the state just after every assignment, status, pid and enable call, and return the new rows."""
+def log_job_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Append to the job log the state just after every assign, status, pid and enable call, and return the new rows."""
     store = Store(spark, source)
     journal = journals.job_journal(store.read("jobs"), store.read("job_requests"), ROUTINE_JOB_OPS)
-    return _append(store, target, "job_history", journals.job_entries(journal)).withColumn("enabled", F.expr("enabled <> 0"))
+    return _append(store, target, "job_history", journals.job_entries(journal)).withColumn("enabled", is_set("enabled"))
 
 
 def _append(store: Store, target: str | None, table: str, entries: DataFrame) -> DataFrame:
     stored = store.read(table)
-    added = number_rows(entries, ["seq"], after=greatest_id(stored)).selectExpr("seq", *stored.columns)
+    added = continue_ids(materialize(entries), "seq", stored).selectExpr("seq", *stored.columns)
     store.output(target, f"log_{table}").write(**{table: stored.unionByName(added.drop("seq"))})
     return added
 
 
-def recent_worker_history(spark: SparkSession, source: str, rows: int = RECENT_HISTORY_ROWS) -> DataFrame:
+def append_by_products(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Append another job's audit entries to the histories and its outbox to the queue, and count the rows added.
+
+    ``source`` lists that job's target first, then the store that it ran on.
+    """
+    store = Store(spark, source)
+    added = {table: store.read(by_product) for by_product, table in BY_PRODUCTS.items() if store.has(by_product)}
+    if not added:
+        raise ValueError(f"the source has none of {', '.join(BY_PRODUCTS)}")
+    extended = {table: mutations.insert_rows(store.read(table), rows) for table, rows in added.items()}
+    store.output(target, "append_by_products").write(**extended)
+    return stack(*(rows.selectExpr(f"'{table}' AS table_name", "count(*) AS n_added") for table, rows in added.items()))
+
+
+def recent_worker_history(spark: SparkSession, source: Source, rows: int = RECENT_HISTORY_ROWS) -> DataFrame:
     """Give the newest ``rows`` log rows of every worker."""
     newest = history.recent(Store(spark, source).read("worker_history"), WORKER, rows)
     return newest.selectExpr("id", *WORKER, "ts", "status", "lstatus", "recency")
 
 
-def recent_job_history(spark: SparkSession, source: str, rows: int = RECENT_HISTORY_ROWS) -> DataFrame:
+def recent_job_history(spark: SparkSession, source: Source, rows: int = RECENT_HISTORY_ROWS) -> DataFrame:
     """Give the newest ``rows`` log rows of every job."""
     newest = history.recent(Store(spark, source).read("job_history"), JOB, rows)
     state = ("status", "worker", "weight", "worker_affinity", "error", "CAST(enabled AS int) AS enabled", "pid")
     return newest.selectExpr("id", *JOB, "ts", *state, "recency")
 
 
-def worker_history_changes(spark: SparkSession, source: str) -> DataFrame:
+def worker_history_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce the worker log to real changes, with the values before and after."""
     kept = history.changes(Store(spark, source).read("worker_history"), WORKER, history.TRACKED_WORKER_COLUMNS)
-    return kept.selectExpr("id", *WORKER, "ts", "status", "lstatus", "old.status AS old_status", "old.lstatus AS old_lstatus")
+    before = ("old.status AS old_status", "old.lstatus AS old_lstatus")
+    return kept.selectExpr("id", *WORKER, "ts", "status", "lstatus", *before)
 
 
-def job_history_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def job_history_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Compact the job log to the rows that change a tracked column, and say which columns each changed."""
     store = Store(spark, source)
     kept = history.changes(store.read("job_history"), JOB, history.TRACKED_JOB_COLUMNS)
@@ -64,27 +82,29 @@ def job_history_changes(spark: SparkSession, source: str, target: str | None = N
     return results.read("job_history").selectExpr("id", *JOB, "ts", "status", "changed")
 
 
-def history_changes(spark: SparkSession, source: str) -> DataFrame:
+def history_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Give one change feed for workers and jobs alike: who changed, when, and in which columns."""
     store = Store(spark, source)
-    logs = {"worker_history": (WORKER, history.TRACKED_WORKER_COLUMNS), "job_history": (JOB, history.TRACKED_JOB_COLUMNS)}
-    return stack(
-        *(
-            history.changes(store.read(table), key, tracked).selectExpr(
-                f"'{table}' AS table_name", "id", "cluster_id", f"{key[-1]} AS subject", "ts", "changed"
-            )
-            for table, (key, tracked) in logs.items()
-        )
-    )
+
+    def feed(table: str, key: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+        kept = history.changes(store.read(table), key, tracked)
+        return kept.selectExpr(f"'{table}' AS table_name", "id", "cluster_id", f"{key[-1]} AS subject", "ts", "changed")
+
+    of_workers = feed("worker_history", WORKER, history.TRACKED_WORKER_COLUMNS)
+    return of_workers.unionByName(feed("job_history", JOB, history.TRACKED_JOB_COLUMNS))
 
 
 def jobs_as_of(
-    spark: SparkSession, source: str, first: datetime = HISTORY_START + DAY, last: datetime = SNAPSHOT_AT, step: timedelta = DAY
+    spark: SparkSession,
+    source: Source,
+    first: datetime = HISTORY_START + DAY,
+    last: datetime = SNAPSHOT_AT,
+    step: timedelta = DAY,
 ) -> DataFrame:
     """Rebuild the job registry as it stood at every step from ``first`` to ``last``, from the log alone."""
     return job_activity.states_as_of(Store(spark, source).read("job_history"), first, last, step)
 
 
-def job_status_intervals(spark: SparkSession, source: str) -> DataFrame:
+def job_status_intervals(spark: SparkSession, source: Source) -> DataFrame:
     """Turn the job log into intervals of constant status and worker."""
     return job_activity.status_intervals(Store(spark, source).read("job_history"))

@@ -5,65 +5,68 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.functions.fields import affinity_text
+from fleetledger.functions.fields import affinity_text, is_set
 from fleetledger.functions.times import epoch_millis
 from fleetledger.model import HOST, JOB, START_VALIDITY
-from fleetledger.operators import configs, delivery, jobs, journals
-from fleetledger.sources.store import Store
+from fleetledger.operators import config_graphs, configs, delivery, jobs, journals
+from fleetledger.sources.store import Source, Store
 
+JOB_ROW = ("id", *JOB, "status", "worker")
 
-def list_jobs(spark: SparkSession, source: str) -> DataFrame:
+
+def list_jobs(spark: SparkSession, source: Source) -> DataFrame:
     """List every job's status, with its affinity cleaned of empty items and counted."""
     listed = jobs.describe(Store(spark, source).read("jobs"))
     return listed.withColumns({"affinity": affinity_text("affinity"), "n_affinity": F.size("affinity")})
 
 
-def jobs_for_workers(spark: SparkSession, source: str) -> DataFrame:
+def jobs_for_workers(spark: SparkSession, source: Source) -> DataFrame:
     """List the jobs assigned to each worker that asked for its own."""
     store = Store(spark, source)
     listed = jobs.for_workers(store.read("jobs"), store.read("worker_requests"))
-    return listed.withColumn("affinity", affinity_text("affinity")).selectExpr("id", *HOST, "* EXCEPT (id, cluster_id, worker)")
+    by_worker = listed.selectExpr("id", *HOST, "* EXCEPT (id, cluster_id, worker)")
+    return by_worker.withColumn("affinity", affinity_text("affinity"))
 
 
-def job_info(spark: SparkSession, source: str) -> DataFrame:
+def job_info(spark: SparkSession, source: Source) -> DataFrame:
     """Answer lookups by uuid with the job's state and the main facts of its config."""
     store = Store(spark, source)
     answers = jobs.info(store.read("jobs"), store.read("job_requests"))
-    facts = configs.main_facts("config")
-    state = ("outcome", "status", "worker", "weight", "error", "pid", "enabled", "last_ping")
-    return answers.withColumns({"last_ping": epoch_millis("last_ping"), **facts}).selectExpr("seq", *JOB, *state, *facts)
+    state = ("outcome", "status", "worker", "weight", "error", "pid", "enabled")
+    derived = {"last_ping": epoch_millis("last_ping"), **configs.main_facts("config")}
+    return answers.withColumns(derived).selectExpr("seq", *JOB, *state, *derived)
 
 
-def register_jobs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def register_jobs(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Register a batch of job configs, quarantining the unreadable ones."""
     store = Store(spark, source)
     change = jobs.register(store.read("jobs"), store.read("job_requests"))
     results = store.output(target, "register_jobs")
     results.write(jobs=change.table, job_log=change.history, rejected=change.rejected)
-    return results.read("jobs").drop("error", "pid").withColumn("enabled", F.expr("enabled <> 0"))
+    return results.read("jobs").drop("error", "pid").withColumn("enabled", is_set("enabled"))
 
 
 def assign_jobs(
-    spark: SparkSession, source: str, target: str | None = None, validity: timedelta = START_VALIDITY
+    spark: SparkSession, source: Source, target: str | None = None, validity: timedelta = START_VALIDITY
 ) -> DataFrame:
     """Assign jobs to workers, and send each worker a start message that is good for ``validity``."""
     store = Store(spark, source)
     change = jobs.assign(store.read("jobs"), store.read("job_requests"), validity)
     results = store.output(target, "assign_jobs", validity=validity)
     results.write(jobs=change.table, job_log=change.history, outbox=change.messages)
-    return results.read("jobs").selectExpr("id", *JOB, "status", "worker", "last_ping", "error", "n_requests", "n_starts")
+    return results.read("jobs").selectExpr(*JOB_ROW, "last_ping", "error", "n_requests", "n_starts")
 
 
-def set_job_status(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def set_job_status(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Apply status reports, refusing those from a worker that does not own the job."""
     store = Store(spark, source)
     change = jobs.set_status(store.read("jobs"), store.read("job_requests"))
     results = store.output(target, "set_job_status")
     results.write(jobs=change.table, job_log=change.history)
-    return results.read("jobs").selectExpr("id", *JOB, "status", "worker", "error", "last_ping", "n_accepted", "n_refused")
+    return results.read("jobs").selectExpr(*JOB_ROW, "error", "last_ping", "n_accepted", "n_refused")
 
 
-def set_job_pid(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def set_job_pid(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Record the process that runs each job."""
     store = Store(spark, source)
     change = jobs.set_pid(store.read("jobs"), store.read("job_requests"))
@@ -72,17 +75,18 @@ def set_job_pid(spark: SparkSession, source: str, target: str | None = None) ->
     return results.read("jobs").selectExpr("id", *JOB, "pid", "last_ping", "n_requests")
 
 
-def set_job_enabled(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def set_job_enabled(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Enable and disable jobs without touching their status."""
     store = Store(spark, source)
-    change = jobs.set_enabled(store.read("jobs").selectExpr("*", "enabled <> 0 AS was_enabled"), store.read("job_requests"))
+    registry = store.read("jobs").withColumn("was_enabled", is_set("enabled"))
+    change = jobs.set_enabled(registry, store.read("job_requests"))
     results = store.output(target, "set_job_enabled")
     results.write(jobs=change.table, job_log=change.history)
     flags = ("enabled <> 0 AS enabled", "(enabled <> 0) <> was_enabled AS changed")
     return results.read("jobs").selectExpr("id", *JOB, *flags, "n_requests", "status", "last_ping")
 
 
-def delete_jobs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def delete_jobs(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Delete the requested jobs in any status, and list those that remain."""
     store = Store(spark, source)
     remaining = jobs.delete(store.read("jobs"), store.read("job_requests"))
@@ -91,7 +95,7 @@ def delete_jobs(spark: SparkSession, source: str, target: str | None = None) ->
     return results.read("jobs").drop("config")
 
 
-def clear_job_errors(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def clear_job_errors(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Clear the errors of failed jobs so that they can be assigned again, and tell how each request went."""
     store = Store(spark, source)
     change = jobs.clear_errors(store.read("jobs"), store.read("job_requests"))
@@ -99,7 +103,7 @@ def clear_job_errors(spark: SparkSession, source: str, target: str | None = None
     return change.outcomes
 
 
-def stop_jobs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stop_jobs(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Disable jobs, tell their workers to stop or kill them, and see whether each command arrived in time."""
     store = Store(spark, source)
     change = jobs.stop(store.read("jobs"), store.read("job_requests"))
@@ -109,26 +113,26 @@ def stop_jobs(spark: SparkSession, source: str, target: str | None = None) -> Da
     return change.outcomes.selectExpr("seq", *JOB, "outcome").join(sent, "seq", "left")
 
 
-def replay_job_requests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def replay_job_requests(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Apply every kind of job request in order, giving the next registry."""
     store = Store(spark, source)
     change = journals.replay_jobs(store.read("jobs"), store.read("job_requests"))
     results = store.output(target, "replay_job_requests")
     results.write(jobs=change.table, job_log=change.history, outbox=change.messages, rejected=change.rejected)
-    return results.read("jobs").drop("id", "config", "is_new").withColumn("enabled", F.expr("enabled <> 0"))
+    return results.read("jobs").drop("id", "config", "is_new").withColumn("enabled", is_set("enabled"))
 
 
-def config_components(spark: SparkSession, source: str) -> DataFrame:
+def config_components(spark: SparkSession, source: Source) -> DataFrame:
     """Take stock of the source and stage implementations that registered jobs use."""
     return configs.component_usage(Store(spark, source).read("jobs"))
 
 
-def config_changes(spark: SparkSession, source: str) -> DataFrame:
+def config_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Show which sources and stages each re-registration adds, removes or replaces."""
     store = Store(spark, source)
     return configs.component_changes(store.read("jobs"), store.read("job_requests"))
 
 
-def config_graph_depths(spark: SparkSession, source: str) -> DataFrame:
+def config_graph_depths(spark: SparkSession, source: Source) -> DataFrame:
     """Find each stage's distance from a source, the stages that no data reaches, and loops."""
-    return configs.graph_depths(Store(spark, source).read("jobs"))
+    return config_graphs.depths(Store(spark, source).read("jobs"))

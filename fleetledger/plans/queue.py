@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.functions.times import MINUTE, moment
 from fleetledger.model import FEED_END, HOST, SNAPSHOT_AT, START_VALIDITY
-from fleetledger.operators import delivery, feeds, jobs, messages, mutations, workers
+from fleetledger.operators import delivery, feeds, jobs, messages, mutations, single_delivery, workers
 from fleetledger.sources.folders import materialize
-from fleetledger.sources.store import Store
+from fleetledger.sources.store import Source, Store
 
 
-def list_messages(spark: SparkSession, source: str) -> DataFrame:
+def list_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Show the whole queue with decoded content, expired messages included, and consume nothing."""
     queue = messages.decode(Store(spark, source).read("messages"))
     return queue.withColumnsRenamed({"worker": "name", "content": "data"})
 
 
-def enqueue_messages(spark: SparkSession, source: str, target: str | None = None, last_id: int | None = None) -> DataFrame:
+def enqueue_messages(
+    spark: SparkSession, source: Source, target: str | None = None, last_id: int | None = None
+) -> DataFrame:
     """Append sent commands to the queue in order of arrival. ``last_id`` keeps drained ids from being used again."""
     store = Store(spark, source)
     outgoing, rejected = messages.compose(store.read("message_sends"))
@@ -27,7 +29,9 @@ def enqueue_messages(spark: SparkSession, source: str, target: str | None = None
     return results.read("messages")
 
 
-def enqueue_shutdowns(spark: SparkSession, source: str, target: str | None = None, last_id: int | None = None) -> DataFrame:
+def enqueue_shutdowns(
+    spark: SparkSession, source: Source, target: str | None = None, last_id: int | None = None
+) -> DataFrame:
     """Append a shutdown command to the queue for every such worker request."""
     store = Store(spark, source)
     queue = mutations.insert_rows(store.read("messages"), messages.shutdowns(store.read("worker_requests")), last_id)
@@ -38,7 +42,7 @@ def enqueue_shutdowns(spark: SparkSession, source: str, target: str | None = Non
 
 def enqueue_starts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     last_id: int | None = None,
     validity: timedelta = START_VALIDITY,
@@ -52,7 +56,9 @@ def enqueue_starts(
     return results.read("messages")
 
 
-def expire_messages(spark: SparkSession, source: str, target: str | None = None, as_of: datetime = SNAPSHOT_AT) -> DataFrame:
+def expire_messages(
+    spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = SNAPSHOT_AT
+) -> DataFrame:
     """Purge the messages of all workers whose time has passed at ``as_of``."""
     store = Store(spark, source)
     queue = messages.expire(store.read("messages"), as_of)
@@ -61,7 +67,9 @@ def expire_messages(spark: SparkSession, source: str, target: str | None = None,
     return results.read("messages")
 
 
-def next_message(spark: SparkSession, source: str, target: str | None = None, as_of: datetime = SNAPSHOT_AT) -> DataFrame:
+def next_message(
+    spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = SNAPSHOT_AT
+) -> DataFrame:
     """Take every worker's next unexpired command out of the queue."""
     store = Store(spark, source)
     change = messages.take_next(store.read("messages"), as_of)
@@ -69,7 +77,9 @@ def next_message(spark: SparkSession, source: str, target: str | None = None, as
     return messages.decode(change.outcomes).selectExpr(*HOST, "id", "cmd", "content", "created", "job_uuid", "n_behind")
 
 
-def drain_messages(spark: SparkSession, source: str, target: str | None = None, as_of: datetime = SNAPSHOT_AT) -> DataFrame:
+def drain_messages(
+    spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = SNAPSHOT_AT
+) -> DataFrame:
     """Purge expired messages and hand every polling worker all of its own, in order. Polling counts as a ping."""
     store = Store(spark, source)
     pollers = materialize(feeds.polls(store.read("heartbeats")).selectExpr(*HOST).distinct())
@@ -79,25 +89,28 @@ def drain_messages(spark: SparkSession, source: str, target: str | None = None,
     return change.outcomes.drop("valid_until")
 
 
-def deliver_messages(spark: SparkSession, source: str, target: str | None = None, as_of: datetime = FEED_END) -> DataFrame:
-    """Run the queue up to ``as_of``: hand each stored or sent message to the first poll in time, and expire the rest."""
+def deliver_messages(
+    spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = FEED_END
+) -> DataFrame:
+    """Run the queue up to ``as_of``: each stored or sent message goes to the first poll in time, or expires."""
     store = Store(spark, source)
     outgoing, rejected = messages.compose(store.read("message_sends"))
     change = delivery.deliver(store.read("messages"), outgoing, store.read("heartbeats"), as_of)
     results = store.output(target, "deliver_messages", as_of=as_of)
     results.write(messages=change.table, deliveries=change.outcomes.where("outcome = 'delivered'"), rejected=rejected)
     outcomes = results.read("deliveries").unionByName(change.outcomes.where("outcome <> 'delivered'"))
-    return outcomes.drop("content", "created").selectExpr("* EXCEPT (delivered_at, queue_pos)", "delivered_at", "queue_pos")
+    return outcomes.selectExpr("origin", "ref_id", *HOST, "cmd", "valid_until", "outcome", "delivered_at", "queue_pos")
 
 
-def deliver_one_per_poll(spark: SparkSession, source: str) -> DataFrame:
+def deliver_one_per_poll(spark: SparkSession, source: Source) -> DataFrame:
     """Run the queue for workers that fetch one message per poll, so that messages wait and may expire."""
     store = Store(spark, source)
     outgoing = messages.compose(store.read("message_sends")).accepted.drop("content")
-    return delivery.deliver_one_per_poll(materialize(outgoing), store.read("heartbeats")).drop("created", "valid_until")
+    delivered = single_delivery.deliver_one_per_poll(materialize(outgoing), store.read("heartbeats"))
+    return delivered.drop("created", "valid_until")
 
 
-def shut_down_workers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def shut_down_workers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Send shutdown commands, and follow each to its delivery and to the worker's report that it has unloaded."""
     store = Store(spark, source)
     requests = store.read("worker_requests")
@@ -109,7 +122,11 @@ def shut_down_workers(spark: SparkSession, source: str, target: str | None = Non
 
 
 def queue_backlog(
-    spark: SparkSession, source: str, first: datetime = SNAPSHOT_AT, last: datetime = FEED_END, step: timedelta = MINUTE
+    spark: SparkSession,
+    source: Source,
+    first: datetime = SNAPSHOT_AT,
+    last: datetime = FEED_END,
+    step: timedelta = MINUTE,
 ) -> DataFrame:
     """Track the depth and age of every cluster's queue from ``first`` to ``last``."""
     store = Store(spark, source)

@@ -7,97 +7,101 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetledger.functions.times import DAY
 from fleetledger.model import HISTORY_START, SNAPSHOT_AT, WAITING_TIMEOUT, WORKER_TIMEOUT
 from fleetledger.operators import errors, heartbeats, incidents, job_activity, worker_activity
-from fleetledger.sources.store import Store
+from fleetledger.sources.store import Source, Store
 
 FIRST_LOGGED_DAY = HISTORY_START.date()
 LAST_LOGGED_DAY = (SNAPSHOT_AT - DAY).date()
 
 
-def job_transition_counts(spark: SparkSession, source: str) -> DataFrame:
+def job_transition_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count each cluster's job status transitions, with the mean time spent before each."""
     return job_activity.transition_counts(Store(spark, source).read("job_history"))
 
 
-def job_start_latency(spark: SparkSession, source: str, slow: timedelta = WAITING_TIMEOUT) -> DataFrame:
+def job_start_latency(spark: SparkSession, source: Source, slow: timedelta = WAITING_TIMEOUT) -> DataFrame:
     """Measure per cluster how many assignments lead to a running job, and how long that takes."""
     return job_activity.start_latency(Store(spark, source).read("job_history"), slow)
 
 
-def job_recovery_times(spark: SparkSession, source: str) -> DataFrame:
+def job_recovery_times(spark: SparkSession, source: Source) -> DataFrame:
     """List every job outage, from its first error until it runs again."""
     return job_activity.outages(Store(spark, source).read("job_history"))
 
 
-def crash_loops(spark: SparkSession, source: str, gap: timedelta = timedelta(minutes=5), min_failures: int = 3) -> DataFrame:
+def crash_loops(
+    spark: SparkSession, source: Source, gap: timedelta = timedelta(minutes=5), min_failures: int = 3
+) -> DataFrame:
     """Find the spells in which a job fails again and again."""
     return job_activity.crash_loops(Store(spark, source).read("job_history"), gap, min_failures)
 
 
-def error_signatures(spark: SparkSession, source: str) -> DataFrame:
+def error_signatures(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the fleet's errors after masking their numbers, to see which faults are widespread."""
     return errors.signatures(Store(spark, source).read("job_history"))
 
 
-def approx_frequent_errors(spark: SparkSession, source: str, share: float = 0.002) -> DataFrame:
+def approx_frequent_errors(spark: SparkSession, source: Source, share: float = 0.002) -> DataFrame:
     """Find the error texts that make up at least ``share`` of all logged errors, with estimated counts."""
     return errors.frequent_texts(Store(spark, source).read("job_history"), share)
 
 
 def worker_availability(
-    spark: SparkSession, source: str, first_day: date = FIRST_LOGGED_DAY, last_day: date = LAST_LOGGED_DAY
+    spark: SparkSession, source: Source, first_day: date = FIRST_LOGGED_DAY, last_day: date = LAST_LOGGED_DAY
 ) -> DataFrame:
     """Report every worker's daily uptime and deaths."""
     return worker_activity.availability(Store(spark, source).read("worker_history"), first_day, last_day)
 
 
-def worker_peak_load(spark: SparkSession, source: str, until: datetime = SNAPSHOT_AT) -> DataFrame:
+def worker_peak_load(spark: SparkSession, source: Source, until: datetime = SNAPSHOT_AT) -> DataFrame:
     """Find for every worker the most jobs that it ever ran at once, and the work that it carried."""
     return job_activity.peak_load(Store(spark, source).read("job_history"), until)
 
 
-def leader_terms(spark: SparkSession, source: str) -> DataFrame:
+def leader_terms(spark: SparkSession, source: Source) -> DataFrame:
     """List each cluster's terms of leadership, with how each ended and who led before."""
     return worker_activity.leader_terms(Store(spark, source).read("worker_history"))
 
 
-def leadership_faults(spark: SparkSession, source: str) -> DataFrame:
+def leadership_faults(spark: SparkSession, source: Source) -> DataFrame:
     """Find the periods in which a cluster had no live leader, or more than one."""
     return worker_activity.leadership_faults(Store(spark, source).read("worker_history"))
 
 
-def failover_times(spark: SparkSession, source: str) -> DataFrame:
+def failover_times(spark: SparkSession, source: Source) -> DataFrame:
     """List for every worker death the jobs that it hit, and how soon they ran again."""
     store = Store(spark, source)
     return incidents.failover_times(store.read("worker_history"), store.read("job_history"))
 
 
-def mass_outages(spark: SparkSession, source: str, gap: timedelta = timedelta(minutes=2), min_workers: int = 3) -> DataFrame:
+def mass_outages(
+    spark: SparkSession, source: Source, gap: timedelta = timedelta(minutes=2), min_workers: int = 3
+) -> DataFrame:
     """Find the incidents in which several workers of one cluster died close together."""
     return incidents.mass_outages(Store(spark, source).read("worker_history"), gap, min_workers)
 
 
-def failure_cascades(spark: SparkSession, source: str, within: timedelta = timedelta(minutes=10)) -> DataFrame:
+def failure_cascades(spark: SparkSession, source: Source, within: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Trace the chains in which a dead worker's jobs move to another worker that then dies too."""
     store = Store(spark, source)
     return incidents.failure_cascades(store.read("worker_history"), store.read("job_history"), within)
 
 
-def heartbeat_sessions(spark: SparkSession, source: str, timeout: timedelta = WORKER_TIMEOUT) -> DataFrame:
+def heartbeat_sessions(spark: SparkSession, source: Source, timeout: timedelta = WORKER_TIMEOUT) -> DataFrame:
     """Cut every worker's heartbeats into sessions of unbroken liveness."""
     return heartbeats.sessions(Store(spark, source).read("heartbeats"), timeout)
 
 
-def zombie_heartbeats(spark: SparkSession, source: str) -> DataFrame:
+def zombie_heartbeats(spark: SparkSession, source: Source) -> DataFrame:
     """Find the workers that keep sending heartbeats while the registry holds them dead, unloaded or unknown."""
     store = Store(spark, source)
     return heartbeats.zombies(store.read("heartbeats"), store.read("workers"), store.read("worker_requests"))
 
 
-def approx_active_workers(spark: SparkSession, source: str) -> DataFrame:
+def approx_active_workers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many workers were active across the fleet, per minute and over the trailing ten minutes."""
     return heartbeats.active_workers(Store(spark, source).read("heartbeats"))
 
 
-def approx_ping_gap_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_ping_gap_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each cluster's percentiles of the time between heartbeats, for tuning the worker timeout."""
     return heartbeats.gap_quantiles(Store(spark, source).read("heartbeats"))

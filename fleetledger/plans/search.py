@@ -11,7 +11,7 @@ from fleetledger.functions import Expression
 from fleetledger.functions.predicates import all_of, any_of, equals, literal, matches, not_all, one_of, within
 from fleetledger.model import HOST, JOB, SNAPSHOT_AT
 from fleetledger.operators.selection import rank_rows, select_rows
-from fleetledger.sources.store import Store
+from fleetledger.sources.store import Source, Store
 
 JOB_SUMMARY = ("id", *JOB, "status", "worker", "weight")
 
@@ -24,14 +24,14 @@ MESSAGE_AGES = MappingProxyType(
 )
 
 
-def scan_table(spark: SparkSession, source: str, table: str = "jobs") -> DataFrame:
+def scan_table(spark: SparkSession, source: Source, table: str = "jobs") -> DataFrame:
     """Read all rows and columns of a table."""
     return select_rows(Store(spark, source).read(table))
 
 
 def project(
     spark: SparkSession,
-    source: str,
+    source: Source,
     table: str = "jobs",
     fields: Sequence[Expression] = ("id", "uuid AS job", "enabled <> 0 AS enabled", "length(config) AS config_length"),
 ) -> DataFrame:
@@ -41,7 +41,7 @@ def project(
 
 def filter_eq(
     spark: SparkSession,
-    source: str,
+    source: Source,
     table: str = "worker_history",
     values: Mapping[str, object] = MappingProxyType({"status": "alive", "lstatus": "leader"}),
 ) -> DataFrame:
@@ -50,51 +50,57 @@ def filter_eq(
 
 
 def filter_compare(
-    spark: SparkSession, source: str, min_weight: float = 2, unchanged_since: datetime = SNAPSHOT_AT - timedelta(days=1)
+    spark: SparkSession,
+    source: Source,
+    min_weight: float = 2,
+    unchanged_since: datetime = SNAPSHOT_AT - timedelta(days=1),
 ) -> DataFrame:
     """Find the heavy jobs that are not running and have not changed for a while."""
     idle = all_of(F.col("weight") >= min_weight, F.col("last_ping") < literal(unchanged_since), "status <> 'running'")
     return select_rows(Store(spark, source).read("jobs"), [*JOB_SUMMARY, "last_ping"], idle)
 
 
-def filter_null(spark: SparkSession, source: str, absent: str = "pid", present: str = "worker") -> DataFrame:
+def filter_null(spark: SparkSession, source: Source, absent: str = "pid", present: str = "worker") -> DataFrame:
     """Find the jobs that lack one value but have another: by default, a worker but no process."""
     return select_rows(Store(spark, source).read("jobs"), JOB_SUMMARY, all_of(F.isnull(absent), F.isnotnull(present)))
 
 
-def filter_like(spark: SparkSession, source: str, pattern: str = "%.ingest._%", but_not: str = "billing%") -> DataFrame:
+def filter_like(
+    spark: SparkSession, source: Source, pattern: str = "%.ingest._%", but_not: str = "billing%"
+) -> DataFrame:
     """Find the jobs whose uuid fits one wildcard pattern but not another."""
     wanted = all_of(matches("uuid", pattern), ~matches("uuid", but_not))
     return select_rows(Store(spark, source).read("jobs"), JOB_SUMMARY, wanted)
 
 
 def filter_in(
-    spark: SparkSession, source: str, commands: Sequence[str] = ("stop_topology", "kill_topology", "shutdown")
+    spark: SparkSession, source: Source, commands: Sequence[str] = ("stop_topology", "kill_topology", "shutdown")
 ) -> DataFrame:
     """Find the queued messages with one of the given commands: by default, those that end something."""
     return select_rows(Store(spark, source).read("messages"), where=one_of("cmd", commands))
 
 
 def filter_between(
-    spark: SparkSession, source: str, first: datetime = SNAPSHOT_AT - timedelta(days=7), last: datetime = SNAPSHOT_AT
+    spark: SparkSession, source: Source, first: datetime = SNAPSHOT_AT - timedelta(days=7), last: datetime = SNAPSHOT_AT
 ) -> DataFrame:
     """Read the worker log between two instants, both included."""
     return select_rows(Store(spark, source).read("worker_history"), where=within("ts", first, last))
 
 
-def filter_and_or(spark: SparkSession, source: str) -> DataFrame:
+def filter_and_or(spark: SparkSession, source: Source) -> DataFrame:
     """Find the workers in transition: closing, standing for leader, or dead while still leading."""
     unsettled = any_of(equals(status="closing"), equals(lstatus="candidate"), equals(status="dead", lstatus="leader"))
     return select_rows(Store(spark, source).read("workers"), where=unsettled)
 
 
-def filter_not(spark: SparkSession, source: str) -> DataFrame:
+def filter_not(spark: SparkSession, source: Source) -> DataFrame:
     """Find the jobs that are not both enabled and running."""
-    return select_rows(Store(spark, source).read("jobs"), JOB_SUMMARY, not_all("enabled <> 0", equals(status="running")))
+    idle = not_all("enabled <> 0", equals(status="running"))
+    return select_rows(Store(spark, source).read("jobs"), JOB_SUMMARY, idle)
 
 
 def filter_expr(
-    spark: SparkSession, source: str, table: str = "messages", where: str = "valid_until > created + INTERVAL 1 HOUR"
+    spark: SparkSession, source: Source, table: str = "messages", where: str = "valid_until > created + INTERVAL 1 HOUR"
 ) -> DataFrame:
     """Read the rows that meet a condition in Spark SQL: by default, the long-lived messages."""
     return select_rows(Store(spark, source).read(table), where=where)
@@ -102,7 +108,7 @@ def filter_expr(
 
 def search_job_errors(
     spark: SparkSession,
-    source: str,
+    source: Source,
     fields: Sequence[Expression] = ("id", "cluster_id", "uuid AS job", "worker", "ts AS failed_at", "error AS message"),
     values: Mapping[str, object] = MappingProxyType({"status": "error", "enabled": 1}),
     patterns: Sequence[str] = ("%timeout%", "%status 50_"),
@@ -120,7 +126,7 @@ def search_job_errors(
 
 def filter_history_ranges(
     spark: SparkSession,
-    source: str,
+    source: Source,
     first: datetime = datetime(2025, 2, 8),
     last: datetime = datetime(2025, 2, 22),
     usual_weights: Sequence[float] = (1, 2),
@@ -143,8 +149,8 @@ def filter_history_ranges(
     return select_rows(Store(spark, source).read("job_history"), fields, wanted)
 
 
-def filter_jobs_nested(spark: SparkSession, source: str, where: Expression | None = None) -> DataFrame:
-    """Select jobs by a condition of any depth. The default finds those that need attention, unless light and unbound."""
+def filter_jobs_nested(spark: SparkSession, source: Source, where: Expression | None = None) -> DataFrame:
+    """Select jobs by a condition of any depth: by default, those that need attention, unless light and unbound."""
     if where is None:
         unplaced = any_of(equals(worker=None), equals(worker=""), "status <> 'running'")
         troubled = any_of(equals(status="error"), all_of("enabled <> 0", unplaced))
@@ -155,7 +161,7 @@ def filter_jobs_nested(spark: SparkSession, source: str, where: Expression | Non
 
 def filter_by_expression(
     spark: SparkSession,
-    source: str,
+    source: Source,
     computed: Mapping[str, str] = MESSAGE_AGES,
     where: str = "left_s >= 0 AND left_s * 4 < lifetime_s AND cmd <> 'report'",
 ) -> DataFrame:
@@ -165,7 +171,10 @@ def filter_by_expression(
 
 
 def order_by(
-    spark: SparkSession, source: str, table: str = "workers", keys: Sequence[Expression] = ("status", "last_ping desc", "id")
+    spark: SparkSession,
+    source: Source,
+    table: str = "workers",
+    keys: Sequence[Expression] = ("status", "last_ping desc", "id"),
 ) -> DataFrame:
     """Read a table sorted by several keys, each with its own direction."""
     return select_rows(Store(spark, source).read(table), order_by=keys)
@@ -173,7 +182,7 @@ def order_by(
 
 def top_k(
     spark: SparkSession,
-    source: str,
+    source: Source,
     table: str = "worker_history",
     keys: Sequence[Expression] = ("ts desc", "id desc"),
     limit: int = 100,
@@ -183,7 +192,10 @@ def top_k(
 
 
 def top_heaviest_jobs(
-    spark: SparkSession, source: str, keys: Sequence[Expression] = ("weight desc", "last_ping desc", "id"), limit: int = 100
+    spark: SparkSession,
+    source: Source,
+    keys: Sequence[Expression] = ("weight desc", "last_ping desc", "id"),
+    limit: int = 100,
 ) -> DataFrame:
     """Rank the fleet's enabled jobs, by default the heaviest first. A ``limit`` of 0 ranks them all."""
     ranked = rank_rows(Store(spark, source).read("jobs").drop("config").where("enabled <> 0"), keys, "place", limit)
@@ -192,7 +204,7 @@ def top_heaviest_jobs(
 
 def export_sorted_history(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     keys: Sequence[Expression] = ("cluster_id", "worker", "ts desc", "id desc"),
 ) -> DataFrame:

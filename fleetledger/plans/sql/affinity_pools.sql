@@ -1,5 +1,6 @@
 WITH RECURSIVE mentions AS MATERIALIZED (
-    SELECT DISTINCT id, cluster_id, unnest(list_filter(string_split(coalesce(worker_affinity, ''), ','), lambda item: item <> '')) AS name
+    SELECT DISTINCT id, cluster_id,
+           unnest(list_filter(string_split(coalesce(worker_affinity, ''), ','), lambda item: item <> '')) AS name
     FROM jobs
 ), links AS MATERIALIZED (
     SELECT DISTINCT a.cluster_id, a.name, b.name AS other FROM mentions a JOIN mentions b USING (id)

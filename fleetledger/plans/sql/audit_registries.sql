@@ -4,7 +4,8 @@ WITH checked AS (
         CASE WHEN status NOT IN ('alive', 'closing', 'dead', 'unloaded') THEN 'bad_status' END,
         CASE WHEN lstatus NOT IN ('', 'candidate', 'leader') THEN 'bad_lstatus' END,
         CASE WHEN lstatus = 'leader'
-              AND EXISTS (FROM workers o WHERE o.cluster_id = w.cluster_id AND o.name <> w.name AND o.lstatus = 'leader')
+              AND EXISTS (FROM workers o
+                      WHERE o.cluster_id = w.cluster_id AND o.name <> w.name AND o.lstatus = 'leader')
              THEN 'many_leaders' END] AS problems
     FROM workers w
     UNION ALL

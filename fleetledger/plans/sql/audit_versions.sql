@@ -3,7 +3,8 @@ WITH clusters AS (
     UNION SELECT cluster_id FROM jobs UNION SELECT cluster_id FROM dump_lines
 ), versions AS (
     SELECT cluster_id, value AS stored_value,
-           CASE WHEN value IS NULL THEN -1 WHEN regexp_full_match(value, '[0-9]{1,9}') THEN value::INTEGER END AS db_version
+           CASE WHEN value IS NULL THEN -1 WHEN regexp_full_match(value, '[0-9]{1,9}')
+                THEN value::INTEGER END AS db_version
     FROM clusters LEFT JOIN (FROM cluster_settings WHERE name = 'db_version') USING (cluster_id)
 )
 SELECT *,

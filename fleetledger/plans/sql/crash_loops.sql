@@ -1,6 +1,7 @@
 WITH failures AS (
     FROM job_history
-    QUALIFY status = 'error' AND lag(status) OVER (PARTITION BY cluster_id, uuid ORDER BY ts, id) IS DISTINCT FROM 'error'
+    QUALIFY status = 'error' AND lag(status) OVER (PARTITION BY cluster_id, uuid ORDER BY ts, id)
+            IS DISTINCT FROM 'error'
 ), flagged AS (
     SELECT *, ts > lag(ts) OVER (PARTITION BY cluster_id, uuid ORDER BY ts, id) + INTERVAL 300 SECOND AS after_pause
     FROM failures

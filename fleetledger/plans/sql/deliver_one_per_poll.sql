@@ -16,7 +16,8 @@ WITH RECURSIVE sent AS MATERIALIZED (
     FROM polls
     UNION ALL
     SELECT p.cluster_id, p.worker, p.turn, list_append(s.gone, s.taken),
-           list_min(list_filter(on_offer, lambda seq: NOT list_contains(list_append(s.gone, s.taken), seq))), p.seq, p.ts
+           list_min(list_filter(on_offer, lambda seq: NOT list_contains(list_append(s.gone, s.taken), seq))),
+           p.seq, p.ts
     FROM states s JOIN polls p ON p.cluster_id = s.cluster_id AND p.worker = s.worker AND p.turn = s.turn + 1
 )
 SELECT seq, m.cluster_id, m.worker, cmd, poll_seq, delivered_at

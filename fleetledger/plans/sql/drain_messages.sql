@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT *,
            CASE WHEN valid_until < TIMESTAMP '2025-03-01' THEN 'expired'
-                WHEN EXISTS (FROM heartbeats h WHERE kind = 'poll' AND h.cluster_id = m.cluster_id AND h.worker = m.worker)
+                WHEN EXISTS (FROM heartbeats h
+                        WHERE kind = 'poll' AND h.cluster_id = m.cluster_id AND h.worker = m.worker)
                 THEN 'delivered'
                 ELSE 'remaining' END AS outcome
     FROM messages m

@@ -8,8 +8,10 @@ WITH RECURSIVE deaths AS MATERIALIZED (
 ), links AS MATERIALIZED (
     SELECT b.id, first(a.id ORDER BY a.ts DESC, a.id DESC) AS parent_id
     FROM moves m
-    JOIN deaths a ON a.cluster_id = m.cluster_id AND a.name = giver AND a.ts <= m.ts AND m.ts < a.ts + INTERVAL 600 SECOND
-    JOIN deaths b ON b.cluster_id = m.cluster_id AND b.name = taker AND m.ts < b.ts AND b.ts <= a.ts + INTERVAL 600 SECOND
+    JOIN deaths a ON a.cluster_id = m.cluster_id AND a.name = giver AND a.ts <= m.ts
+      AND m.ts < a.ts + INTERVAL 600 SECOND
+    JOIN deaths b ON b.cluster_id = m.cluster_id AND b.name = taker AND m.ts < b.ts
+      AND b.ts <= a.ts + INTERVAL 600 SECOND
     GROUP BY b.id
 ), trees AS (
     SELECT id, id AS root_id, 0 AS depth FROM deaths ANTI JOIN links USING (id)

@@ -13,6 +13,7 @@ SELECT seq, cluster_id, uuid,
             THEN try_cast(doc ->> '$.general.heartbeat' AS BIGINT) END AS heartbeat,
        CASE WHEN doc IS NOT NULL THEN coalesce(json_array_length(doc, '$.spouts'), 0)::INTEGER END AS n_spouts,
        CASE WHEN doc IS NOT NULL THEN coalesce(json_array_length(doc, '$.bolts'), 0)::INTEGER END AS n_bolts,
-       CASE WHEN json_type(doc, '$.spouts[0].init.url') = 'VARCHAR' THEN doc ->> '$.spouts[0].init.url' END AS source_url
+       CASE WHEN json_type(doc, '$.spouts[0].init.url') = 'VARCHAR'
+            THEN doc ->> '$.spouts[0].init.url' END AS source_url
 FROM (SELECT DISTINCT seq, cluster_id, uuid FROM job_requests WHERE op = 'info')
 LEFT JOIN parsed USING (cluster_id, uuid)

@@ -8,7 +8,8 @@ WITH leading_spells AS (
             WHERE s.cluster_id = i.cluster_id AND s.ts <= i.ts AND (s.ends IS NULL OR i.ts < s.ends)) AS leaders
     FROM (SELECT DISTINCT cluster_id, ts FROM worker_history) i
 ), starts AS (
-    FROM counted QUALIFY least(leaders, 2) IS DISTINCT FROM lag(least(leaders, 2)) OVER (PARTITION BY cluster_id ORDER BY ts)
+    FROM counted QUALIFY least(leaders, 2)
+            IS DISTINCT FROM lag(least(leaders, 2)) OVER (PARTITION BY cluster_id ORDER BY ts)
 ), faults AS (
     SELECT *, lead(ts) OVER (PARTITION BY cluster_id ORDER BY ts) AS ended_at FROM starts QUALIFY leaders <> 1
 )

@@ -2,7 +2,8 @@ WITH edits AS (
     SELECT seq, cluster_id, row_id AS id, doc,
            CASE WHEN json_type(doc, '$.weight') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                 THEN (doc ->> '$.weight')::DOUBLE END AS weight,
-           CASE WHEN json_type(doc, '$.enabled') LIKE '%BIGINT' THEN try_cast(doc ->> '$.enabled' AS INTEGER) END AS enabled,
+           CASE WHEN json_type(doc, '$.enabled') LIKE '%BIGINT'
+                THEN try_cast(doc ->> '$.enabled' AS INTEGER) END AS enabled,
            CASE WHEN json_type(doc, '$.error') = 'VARCHAR' THEN doc ->> '$.error' END AS error,
            CASE WHEN json_type(doc, '$.pid') LIKE '%BIGINT' THEN try_cast(doc ->> '$.pid' AS INTEGER) END AS pid
     FROM (SELECT DISTINCT *, CASE WHEN json_type(try_cast(body AS JSON)) = 'OBJECT' THEN body END AS doc FROM row_edits)

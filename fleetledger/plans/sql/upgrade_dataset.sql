@@ -1,7 +1,10 @@
 WITH lines AS (
-    SELECT DISTINCT line_id, cluster_id, table_name, CASE WHEN json_type(try_cast(body AS JSON)) = 'OBJECT' THEN body END AS doc,
-           CASE WHEN value IS NULL THEN 0 WHEN regexp_full_match(value, '[0-9]{1,9}') THEN value::INTEGER END AS from_version,
-           CASE WHEN table_name LIKE 'worker%' THEN '/name' WHEN table_name LIKE 'job%' THEN '/uuid' ELSE '/worker' END AS who,
+    SELECT DISTINCT line_id, cluster_id, table_name,
+           CASE WHEN json_type(try_cast(body AS JSON)) = 'OBJECT' THEN body END AS doc,
+           CASE WHEN value IS NULL THEN 0 WHEN regexp_full_match(value, '[0-9]{1,9}')
+                THEN value::INTEGER END AS from_version,
+           CASE WHEN table_name LIKE 'worker%' THEN '/name' WHEN table_name LIKE 'job%'
+                THEN '/uuid' ELSE '/worker' END AS who,
            CASE WHEN table_name LIKE '%history' THEN '/ts' WHEN table_name = 'messages' THEN '/created'
                 ELSE '/last_ping' END AS moment
     FROM dump_lines LEFT JOIN (FROM cluster_settings WHERE name = 'db_version') USING (cluster_id)

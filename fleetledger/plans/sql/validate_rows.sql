@@ -5,12 +5,15 @@ WITH typed AS (
            CASE WHEN json_type(doc, '$.config') = 'VARCHAR' THEN doc ->> '$.config' END AS config,
            CASE WHEN json_type(doc, '$.status') = 'VARCHAR' THEN doc ->> '$.status' END AS status,
            CASE WHEN json_type(doc, '$.worker') = 'VARCHAR' THEN doc ->> '$.worker' END AS worker,
-           CASE WHEN json_type(doc, '$.worker_affinity') = 'VARCHAR' THEN doc ->> '$.worker_affinity' END AS worker_affinity,
+           CASE WHEN json_type(doc, '$.worker_affinity') = 'VARCHAR'
+                THEN doc ->> '$.worker_affinity' END AS worker_affinity,
            CASE WHEN json_type(doc, '$.error') = 'VARCHAR' THEN doc ->> '$.error' END AS error,
            CASE WHEN json_type(doc, '$.weight') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                 THEN (doc ->> '$.weight')::DOUBLE END AS weight,
-           CASE WHEN json_type(doc, '$.last_ping') LIKE '%BIGINT' THEN try_cast(doc ->> '$.last_ping' AS BIGINT) END AS last_ping
-    FROM (SELECT DISTINCT *, CASE WHEN json_type(try_cast(body AS JSON)) = 'OBJECT' THEN body END AS doc FROM dump_lines)
+           CASE WHEN json_type(doc, '$.last_ping') LIKE '%BIGINT'
+                THEN try_cast(doc ->> '$.last_ping' AS BIGINT) END AS last_ping
+    FROM (SELECT DISTINCT *,
+           CASE WHEN json_type(try_cast(body AS JSON)) = 'OBJECT' THEN body END AS doc FROM dump_lines)
     WHERE table_name = 'jobs' AND doc IS NOT NULL
 ), checked AS (
     SELECT line_id, cluster_id, row_id, [

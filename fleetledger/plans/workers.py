@@ -5,22 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetledger.model import WORKER
 from fleetledger.operators import journals, workers
 from fleetledger.scale.keyed import summarize
-from fleetledger.sources.store import Store
+from fleetledger.sources.store import Source, Store
 
 WORKER_ROW = ("id", *WORKER, "status", "lstatus", "last_ping")
 
 
-def list_workers(spark: SparkSession, source: str) -> DataFrame:
+def list_workers(spark: SparkSession, source: Source) -> DataFrame:
     """List every worker's status, with its last ping both in epoch milliseconds and as a timestamp."""
     return workers.describe(Store(spark, source).read("workers"))
 
 
-def count_by_lstatus(spark: SparkSession, source: str) -> DataFrame:
+def count_by_lstatus(spark: SparkSession, source: Source) -> DataFrame:
     """Count each cluster's workers per leadership status."""
     return summarize(Store(spark, source).read("workers"), ["cluster_id", "lstatus"], cnt="count(*)")
 
 
-def register_workers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def register_workers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Merge a batch of registrations into the registry, numbering new workers in order of arrival."""
     store = Store(spark, source)
     change = workers.register(store.read("workers"), store.read("worker_requests"))
@@ -29,7 +29,7 @@ def register_workers(spark: SparkSession, source: str, target: str | None = None
     return results.read("workers").selectExpr(*WORKER_ROW, "effect")
 
 
-def set_worker_status(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def set_worker_status(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store the statuses that workers report about themselves."""
     store = Store(spark, source)
     change = workers.set_status(store.read("workers"), store.read("worker_requests"))
@@ -38,7 +38,7 @@ def set_worker_status(spark: SparkSession, source: str, target: str | None = Non
     return results.read("workers").selectExpr(*WORKER_ROW, "n_requests")
 
 
-def set_worker_lstatus(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def set_worker_lstatus(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store leadership statuses directly, bypassing elections."""
     store = Store(spark, source)
     change = workers.set_lstatus(store.read("workers"), store.read("worker_requests"))
@@ -47,19 +47,20 @@ def set_worker_lstatus(spark: SparkSession, source: str, target: str | None = No
     return results.read("workers").selectExpr(*WORKER_ROW, "n_requests")
 
 
-def apply_heartbeats(spark: SparkSession, source: str) -> DataFrame:
+def apply_heartbeats(spark: SparkSession, source: Source) -> DataFrame:
     """Give the registry with the heartbeat log folded into each worker's last ping. A dead worker stays dead."""
     store = Store(spark, source)
     return workers.apply_heartbeats(store.read("workers"), store.read("heartbeats")).selectExpr(*WORKER_ROW, "moved")
 
 
-def revive_on_ping(spark: SparkSession, source: str) -> DataFrame:
+def revive_on_ping(spark: SparkSession, source: Source) -> DataFrame:
     """Give the registry as it is if any heartbeat makes its worker alive again and renews a leader's lease."""
     store = Store(spark, source)
-    return workers.revive(store.read("workers"), store.read("heartbeats")).selectExpr(*WORKER_ROW, "lease_ts", "revived")
+    revived = workers.revive(store.read("workers"), store.read("heartbeats"))
+    return revived.selectExpr(*WORKER_ROW, "lease_ts", "revived")
 
 
-def delete_workers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def delete_workers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Delete unloaded workers, and tell for each request whether it succeeded or why not."""
     store = Store(spark, source)
     change = workers.delete(store.read("workers"), store.read("worker_requests"))
@@ -67,7 +68,7 @@ def delete_workers(spark: SparkSession, source: str, target: str | None = None)
     return change.outcomes
 
 
-def replay_worker_requests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def replay_worker_requests(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Apply registrations, status calls and deletions in order, then the heartbeats, giving the next registry."""
     store = Store(spark, source)
     change = journals.replay_workers(store.read("workers"), store.read("worker_requests"))

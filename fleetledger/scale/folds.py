@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fleetledger.scale.hot_keys import SLICE, find_hot_keys, slice_hot_keys
+from fleetledger.scale.hot_keys import SLICE, find_hot_keys
 from fleetledger.sources.folders import materialize
 
 ROWS_PER_BATCH = 10_000
@@ -68,20 +68,20 @@ def replay(events: DataFrame, key: Sequence[str], order: Sequence[str], rule: Ru
     if hot is None:
         return _apply(events, key, order, rule).where("answer IS NOT NULL")
 
-    whole, sliced = (rows.withColumnRenamed(SLICE, "leg") for rows in slice_hot_keys(events, hot, key, order))
-    leg = [*key, "leg"]
-    legs = materialize(sliced.select(*leg).distinct())
-    inherited, outdated = sliced.limit(0), legs
-    # Both lists of legs are bounded by MAX_HOT_KEYS plus the number of shuffle partitions.
+    whole, sliced = hot.cut(events, order)
+    part = [*key, SLICE]
+    # The lists of slices that are broadcast here have at most MAX_HOT_KEYS rows plus one per shuffle partition.
+    slices = materialize(sliced.select(part).distinct())
+    inherited, outdated = sliced.limit(0), slices
     while not outdated.isEmpty():
-        rerun = _apply(sliced.unionByName(inherited).join(F.broadcast(outdated), leg, "left_semi"), leg, order, rule)
-        left_over = _to_next_leg(rerun.where("answer IS NULL")).join(F.broadcast(legs), leg, "left_semi")
-        unaffected = inherited.join(F.broadcast(_to_next_leg(outdated)), leg, "left_anti")
-        revised = materialize(unaffected.unionByName(left_over.drop("answer")).select(*sliced.columns))
+        rerun = _apply(sliced.unionByName(inherited).join(F.broadcast(outdated), part, "left_semi"), part, order, rule)
+        left_over = _to_next_slice(rerun.where("answer IS NULL")).join(F.broadcast(slices), part, "left_semi")
+        unaffected = inherited.join(F.broadcast(_to_next_slice(outdated)), part, "left_anti")
+        revised = materialize(unaffected.unionByName(left_over.drop("answer")).select(sliced.columns))
         changes = revised.exceptAll(inherited).union(inherited.exceptAll(revised))
-        inherited, outdated = revised, materialize(changes.select(*leg).distinct())
+        inherited, outdated = revised, materialize(changes.select(part).distinct())
     everything = whole.unionByName(sliced).unionByName(inherited)
-    return _apply(everything, leg, order, rule).where("answer IS NOT NULL").drop("leg")
+    return _apply(everything, part, order, rule).where("answer IS NOT NULL").drop(SLICE)
 
 
 def _apply(events: DataFrame, key: Sequence[str], order: Sequence[str], rule: Rule) -> DataFrame:
@@ -89,5 +89,5 @@ def _apply(events: DataFrame, key: Sequence[str], order: Sequence[str], rule: Ru
     return fold_groups(events, key, order, lambda group: ((*event, answer) for event, answer in rule(group)), schema)
 
 
-def _to_next_leg(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("leg", F.expr("leg + 1"))
+def _to_next_slice(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SLICE, F.col(SLICE) + 1)

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetledger.scale.folds import fold_groups
 from fleetledger.scale.hot_keys import find_hot_keys
@@ -41,8 +42,8 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     hot = find_hot_keys(edges, scope)
     if hot is None:
         return fold_groups(edges, scope, [], _unite, layout)
-    small = fold_groups(edges.join(hot, list(scope), "left_anti"), scope, [], _unite, layout)
-    return small.unionByName(_contract(edges.join(hot, list(scope), "left_semi"), scope))
+    small, large = hot.separate(edges)
+    return fold_groups(small, scope, [], _unite, layout).unionByName(_contract(large, scope))
 
 
 def _unite(edges: Iterator[Any]) -> Iterator[tuple]:
@@ -76,4 +77,4 @@ def _contract(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _rename(rows: DataFrame, column: str, merges: DataFrame, scope: Sequence[str]) -> DataFrame:
     joined = lookup(rows, merges.selectExpr(*scope, f"node AS {column}", "root AS merged"), [*scope, column])
-    return joined.selectExpr(*(f"coalesce(merged, {name}) AS {name}" if name == column else name for name in rows.columns))
+    return joined.withColumn(column, F.coalesce("merged", column)).select(rows.columns)

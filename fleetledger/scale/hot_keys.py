@@ -1,6 +1,8 @@
 """Finding the keys that are too large for one task, and cutting them into ordered slices."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetledger.sources.folders import materialize
 
 GROUP_ROWS_SETTING = "spark.fleetledger.maxGroupRows"
-DEFAULT_GROUP_ROWS = 250_000
+DEFAULT_GROUP_ROWS = 200_000
 
 # A key of the largest allowed size shows up this often in the probe, which measures it to within about a tenth.
 PROBE_HITS = 100
@@ -21,12 +23,36 @@ SMALL_INPUT_BYTES_PER_ROW = 32
 # processed like any ordinary key.
 MAX_HOT_KEYS = 10_000
 
-SLICE = "_slice"
+SLICE = "key_slice"
 WHOLE = -1
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than ``spark.fleetledger.maxGroupRows``, ready to broadcast; ``None`` if there are none.
+@dataclass(frozen=True)
+class HotKeys:
+    """At most ``MAX_HOT_KEYS`` key values, and the number of slices that their rows call for."""
+
+    values: DataFrame
+    slices: int
+
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys and the rows of hot keys."""
+        hot, key, columns = F.broadcast(self.values), self.values.columns, rows.columns
+        return rows.join(hot, key, "left_anti").select(columns), rows.join(hot, key, "left_semi").select(columns)
+
+    def cut(self, rows: DataFrame, order: Sequence[str], distinct: bool = False) -> tuple[DataFrame, DataFrame]:
+        """Like :meth:`separate`, with the column ``SLICE``, which is ``WHOLE`` for ordinary keys.
+
+        Hot keys are range-partitioned along ``order`` into consecutive slices, and pinned so that every later read and
+        every retried task sees the same cuts. No range can part the copies of one row; ``distinct`` combines those of
+        hot keys before they are shuffled.
+        """
+        ordinary, hot = self.separate(rows)
+        ranged = (hot.distinct() if distinct else hot).repartitionByRange(self.slices, *self.values.columns, *order)
+        return ordinary.withColumn(SLICE, F.lit(WHOLE)), materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+
+
+def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
+    """The keys with more rows than ``spark.fleetledger.maxGroupRows``, or ``None`` if there are none.
 
     Sizes are estimated from a thin sample of the key columns. The answer only decides how rows are spread over tasks,
     never what is computed from them.
@@ -38,31 +64,16 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     rate = min(1.0, PROBE_HITS / limit)
     keys = rows.selectExpr(*key)
     sizes = keys.sample(rate, seed=0).groupBy(*key).count().where(f"count > {limit * rate}")
-    hot = sizes.orderBy(F.expr("-count")).limit(MAX_HOT_KEYS).collect()
-    if not hot:
+    found = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    if not found:
         return None
-    found = pa.table({column: [row[column] for row in hot] for column in key})
-    return F.broadcast(spark.createDataFrame(found, keys.schema))
+    values = spark.createDataFrame(pa.table({name: [row[name] for row in found] for name in key}), keys.schema)
+    # Slices are hashed to tasks and may meet there, so they are cut to half the allowed size.
+    slices = math.ceil(2 * sum(row["count"] for row in found) / (rate * limit))
+    return HotKeys(values, min(slices, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def _stored_bytes(rows: DataFrame) -> int:
     """The size that Spark reports for all the tables behind ``rows``, which is huge if it knows none. Runs no job."""
-    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(tables.apply(place).computeStats().sizeInBytes() for place in range(tables.size()))
-
-
-def slice_hot_keys(
-    rows: DataFrame, hot: DataFrame, key: Sequence[str], order: Sequence[str], distinct: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Return the rows of ordinary keys and of hot keys, both with the column ``SLICE``.
-
-    Ordinary keys get the slice ``WHOLE``. Hot keys are range-partitioned along ``order`` into consecutive slices, at
-    most one per shuffle partition, and pinned so that every later read and every retried task sees the same cuts.
-    """
-    whole, large = (rows.join(hot, list(key), how).selectExpr(*rows.columns) for how in ("left_anti", "left_semi"))
-    if distinct:
-        # No range can part the copies of one row, so they are combined before they are shuffled.
-        whole, large = whole.distinct(), large.distinct()
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = large.repartitionByRange(slices, *key, *order).withColumn(SLICE, F.spark_partition_id())
-    return whole.withColumn(SLICE, F.lit(WHOLE)), materialize(sliced)

@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions import Expression, as_column
 from fleetledger.scale.keyed import summarize
+from fleetledger.session import in_parallel
 from fleetledger.sources.folders import materialize
 
 RANGE_BLOCK = 65_536
 
 
-def greatest_id(table: DataFrame) -> int:
-    """The greatest ``id`` in a table, or 0 if it is empty."""
-    return table.selectExpr("coalesce(max(id), 0)").first()[0]
-
-
 def number_rows(rows: DataFrame, order: Sequence[Expression], name: str = "id", after: int = 0) -> DataFrame:
     """Number all rows ``after + 1``, ``after + 2`` and so on along ``order``, which should leave no ties.
 
@@ -35,6 +31,16 @@ def number_rows(rows: DataFrame, order: Sequence[Expression], name: str = "id",
     return pinned.withColumn(name, F.expr(f"_tick + array({by_part})[_part]")).drop("_part", "_tick")
 
 
+def continue_ids(rows: DataFrame, order: str, table: DataFrame, last_id: int | None = None) -> DataFrame:
+    """Give new rows for ``table`` the ids that follow its greatest, in ``order``. An empty table starts at 1.
+
+    Pass ``last_id`` if rows have been removed from the table, so that their ids are not handed out again.
+    """
+    greatest = table.select(F.zeroifnull(F.greatest(F.max("id"), F.lit(last_id))))
+    numbered, (after,) = in_parallel(rows.sparkSession, lambda: number_rows(rows, [order]), greatest.first)
+    return numbered.withColumn("id", F.expr(f"id + {after}L"))
+
+
 def expand_range(rows: DataFrame, first: Expression, last: Expression, name: str) -> DataFrame:
     """Repeat each row for every integer ``name`` from ``first`` to ``last``; an empty range drops the row.
 

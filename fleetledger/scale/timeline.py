@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions import Expression, as_column
-from fleetledger.scale.hot_keys import SLICE, WHOLE, find_hot_keys, slice_hot_keys
+from fleetledger.scale.hot_keys import SLICE, WHOLE, find_hot_keys
 from fleetledger.sources.folders import materialize
 
 
@@ -102,10 +102,13 @@ class Timeline:
         This looks for hot keys straight away, so rows that are costly to compute should be materialized first.
         """
         hot = find_hot_keys(rows, key)
-        if hot is None:
-            return cls(rows.repartition(*key).distinct() if distinct else rows, key, order)
-        whole, sliced = slice_hot_keys(rows, hot, key, order, distinct)
-        return cls(whole.unionByName(sliced), key, order, sliced=True)
+        if hot:
+            whole, sliced = hot.cut(rows, order, distinct)
+            rows = whole.unionByName(sliced)
+        if distinct:
+            # Copies share a partition, so removing them needs no shuffle besides the one that the scans need.
+            rows = rows.repartition(*key, *([SLICE] if hot else [])).distinct()
+        return cls(rows, key, order, sliced=hot is not None)
 
     @property
     def rows(self) -> DataFrame:
@@ -120,7 +123,7 @@ class Timeline:
         return replace(self, frame=self.frame.withColumns({name: as_column(value) for name, value in columns.items()}))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
-        """Apply a function that adds columns row by row."""
+        """Apply a function that adds columns and leaves the rows as they are."""
         return replace(self, frame=step(self.frame))
 
     def scan(self, **scans: Scan) -> "Timeline":
@@ -129,8 +132,8 @@ class Timeline:
             return self.derive(**{name: scan.over(self.key, self.order) for name, scan in scans.items()})
         part = [*self.key, SLICE]
         columns = {name: F.expr(scan.over(part, self.order, f"_carry.{name}")) for name, scan in scans.items()}
-        carried = self.frame.join(F.broadcast(self._carries(scans)), part, "left")
-        return replace(self, frame=carried.selectExpr(*self.frame.columns, "_carry").withColumns(columns).drop("_carry"))
+        carried = self.frame.join(F.broadcast(self._carries(scans)), part, "left").select(*self.frame.columns, "_carry")
+        return replace(self, frame=carried.withColumns(columns).drop("_carry"))
 
     def run_starts(self, *values: str) -> "Timeline":
         """Keep the first row of every run of rows with equal values. Null equals null."""

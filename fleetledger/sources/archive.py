@@ -32,7 +32,7 @@ class HistoryArchive:
         (
             rows.hint("rebalance", "log_day")
             .write.partitionBy("log_day")
-            # Under the default attempt id the commit would also sweep in the task files that a stopped load left behind.
+            # Under the default attempt id the commit would also take in the task files that a stopped load left.
             .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
             .parquet(self.folder.path, mode="append")
         )

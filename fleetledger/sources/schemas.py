@@ -108,3 +108,8 @@ DATA_TABLES = ("workers", "jobs", "messages", "worker_history", "job_history")
 def ddl(table: str) -> str:
     """The schema of a declared table, as Spark's readers take it."""
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[table].items())
+
+
+def entry_ddl(history: str) -> str:
+    """The schema of audit entries for a history table: they have their request's ``seq`` in place of an id."""
+    return ", ".join(f"{'seq' if column == 'id' else column} {kind}" for column, kind in SCHEMAS[history].items())

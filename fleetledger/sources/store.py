@@ -1,8 +1,10 @@
-"""A folder of Parquet tables, which is what every job reads from and writes to."""
+"""Folders of Parquet tables, which is what every job reads from and writes to."""
 
 import hashlib
 import logging
+from collections.abc import Sequence
 from functools import partial
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +15,10 @@ from fleetledger.sources.schemas import SCHEMAS, ddl
 
 log = logging.getLogger(__name__)
 
+# One folder, or several of which the first that has a table supplies it. Listing a job's target before its source
+# gives the next job the changed tables without copying the unchanged ones.
+Source = str | Sequence[str]
+
 
 class TargetInUse(RuntimeError):
     """The target folder holds something other than an earlier attempt at the same run."""
@@ -32,16 +38,23 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 
 
 class Store:
-    """Tables named ``<table>.parquet`` under one path; each is a single file or a folder of files."""
+    """Tables named ``<table>.parquet``, each a single file or a folder of files."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, source: Source):
+        paths = [source] if isinstance(source, str | PathLike) else source
         self.spark = spark
-        self.folder = Folder(spark, str(path))
+        self.folders = [Folder(spark, str(path)) for path in paths]
         self._inputs: set[str] = set()
         self._written: dict[str, StructType] = {}
 
+    @property
+    def folder(self) -> Folder:
+        """The folder that is written to."""
+        return self.folders[0]
+
     def locate(self, table: str) -> Folder:
-        return self.folder / f"{table}.parquet"
+        *preferred, fallback = (folder / f"{table}.parquet" for folder in self.folders)
+        return next((place for place in preferred if place.exists()), fallback)
 
     def has(self, *tables: str) -> bool:
         return all(self.locate(table).exists() for table in tables)
@@ -58,11 +71,10 @@ class Store:
         reader = self.spark.readStream.schema(ddl(table))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        location = self.locate(table)
-        if location.is_file():
-            # The file source takes a folder or a pattern, but not the plain name of a file.
-            location = self.folder / f"{{{table}.parquet}}"
-        return reader.parquet(location.path)
+        place = self.locate(table)
+        parent, _, name = place.path.rpartition("/")
+        # The file source takes a folder or a pattern, but not the plain name of a file.
+        return reader.parquet(f"{parent}/{{{name}}}" if place.is_file() else place.path)
 
     def output(self, target: str | None, job: str, **settings: object) -> "Store":
         """The store for the results of ``job``: ``target``, or else a fresh place in the shared folder.
@@ -70,12 +82,10 @@ class Store:
         A target is marked with the job, its settings and the tables read from this store so far. The same run may come
         back to finish it. Any other run is refused, since it would take the tables found there for its own.
         """
-        if target is None:
-            results = Store(self.spark, scratch_folder(self.spark, job).path)
-        else:
-            results = Store(self.spark, target)
+        results = Store(self.spark, target or scratch_folder(self.spark, job).path)
+        if target:
             inputs = [(table, self.locate(table).stamp()) for table in sorted(self._inputs)]
-            run = repr((self.folder.path.rstrip("/"), inputs, sorted(settings.items())))
+            run = repr(([folder.path.rstrip("/") for folder in self.folders], inputs, sorted(settings.items())))
             mark = f"_{job}-{hashlib.sha256(run.encode()).hexdigest()[:16]}"
             present = results.folder.names()
             if present and mark not in present:

@@ -7,32 +7,34 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.times import MINUTE, floor_to, interval
 from fleetledger.scale.keyed import lookup, summarize
-from fleetledger.sources.store import Store
+from fleetledger.sources.store import Source, Store
 from fleetledger.streaming.tables import BatchLog, KeyedTable, catch_up
 
 WINDOW = ("cluster_id", "window_start")
-WINDOW_COLUMNS = "cluster_id bigint, window_start timestamp_ntz"
+RATE_COLUMNS = "cluster_id bigint, window_start timestamp_ntz, n_beats bigint, n_polls bigint, n_workers bigint"
+BURST_COLUMNS = "cluster_id bigint, window_start timestamp_ntz, n_jobs bigint, n_reports bigint"
 
 
 def stream_heartbeat_rates(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each cluster's heartbeats, polls and active workers per minute."""
     store = Store(spark, source)
     results = store.output(target, "stream_heartbeat_rates")
-    rates = KeyedTable(results, "rates", f"{WINDOW_COLUMNS}, n_beats bigint, n_polls bigint, n_workers bigint", WINDOW)
+    rates = KeyedTable(results, "rates", RATE_COLUMNS, WINDOW)
 
     def count(beats: DataFrame) -> DataFrame:
-        return summarize(beats, WINDOW, n_beats="count(*)", n_polls="count_if(is_poll)", n_workers="count(DISTINCT worker)")
+        by_worker = summarize(beats, [*WINDOW, "worker"], beats="count(*)", polls="count_if(is_poll)")
+        return summarize(by_worker, WINDOW, n_beats="sum(beats)", n_polls="sum(polls)", n_workers="count(*)")
 
-    beats = store.stream("heartbeats", files_per_batch).selectExpr("* EXCEPT (kind)", "kind = 'poll' AS is_poll")
-    _keep_counts(beats, results, rates, count, minutes=1)
+    heartbeats = store.stream("heartbeats", files_per_batch)
+    _keep_counts(heartbeats.selectExpr("* EXCEPT (kind)", "kind = 'poll' AS is_poll"), results, rates, count, minutes=1)
     return rates.read()
 
 
 def stream_error_bursts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     files_per_batch: int | None = None,
     minutes: int = 5,
@@ -41,14 +43,14 @@ def stream_error_bursts(
     """Keep a table of the sliding windows in which at least ``min_jobs`` jobs of one cluster reported errors."""
     store = Store(spark, source)
     results = store.output(target, "stream_error_bursts", minutes=minutes, min_jobs=min_jobs)
-    bursts = KeyedTable(results, "bursts", f"{WINDOW_COLUMNS}, n_jobs bigint, n_reports bigint", WINDOW)
+    bursts = KeyedTable(results, "bursts", BURST_COLUMNS, WINDOW)
 
     def count(reports: DataFrame) -> DataFrame:
         totals = summarize(reports, WINDOW, n_jobs="count(DISTINCT uuid)", n_reports="count(*)")
-        return totals.where(F.expr("n_jobs") >= min_jobs)
+        return totals.where(F.col("n_jobs") >= min_jobs)
 
-    reports = store.stream("job_requests", files_per_batch).where("op = 'set_status' AND status = 'error'")
-    _keep_counts(reports.selectExpr("seq", "cluster_id", "ts", "uuid"), results, bursts, count, minutes)
+    failures = store.stream("job_requests", files_per_batch).where("op = 'set_status' AND status = 'error'")
+    _keep_counts(failures.selectExpr("seq", "cluster_id", "ts", "uuid"), results, bursts, count, minutes)
     return bursts.read()
 
 
@@ -60,11 +62,12 @@ def _keep_counts(
 
     def in_windows(rows: DataFrame) -> DataFrame:
         copies = rows.selectExpr("*", f"explode(sequence(0, {minutes - 1:d})) AS minutes_back")
-        return copies.withColumn("window_start", floor_to("ts", MINUTE) - interval(MINUTE) * F.expr("minutes_back"))
+        return copies.withColumn("window_start", floor_to("ts", MINUTE) - interval(MINUTE) * F.col("minutes_back"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         nearby = counted.near(batch_id, batch, minutes * MINUTE)
-        fresh = in_windows(counted.append(batch_id, batch.distinct().join(nearby.selectExpr("seq"), "seq", "left_anti")))
+        unseen = batch.distinct().join(nearby.selectExpr("seq"), "seq", "left_anti")
+        fresh = in_windows(counted.append(batch_id, unseen))
         earlier = lookup(in_windows(nearby), fresh.selectExpr(*WINDOW).distinct(), WINDOW, "left_semi")
         table.merge(batch_id, count(fresh.unionByName(earlier)))
 

@@ -1,76 +1,44 @@
 """Things that must be answered in time: messages by a poll, and assignments by a report that the job runs."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.functions.times import interval, moment, plus_millis
+from fleetledger.functions.times import interval, plus_millis
 from fleetledger.model import HOST, JOB, WAITING_TIMEOUT
-from fleetledger.scale.keyed import first_signal, stack
-from fleetledger.session import in_parallel
-from fleetledger.sources.folders import materialize
-from fleetledger.sources.store import Store
-from fleetledger.streaming.tables import BatchLog, KeyedTable, catch_up
+from fleetledger.operators.messages import COMPLETE_SEND
+from fleetledger.scale.keyed import stack
+from fleetledger.sources.store import Source, Store
+from fleetledger.streaming.tables import KeyedTable, catch_up
+from fleetledger.streaming.waits import Waits
 
-
-class _Waits:
-    """Matches waits with the first signal that falls into their time, whichever of the two arrives first.
-
-    In a batch, a row with ``opens`` and ``closes`` is a wait, one with ``is_signal`` is a signal, and every ``ts`` moves
-    the clock. A wait is ``missed`` once the clock has passed its end without a match; a late signal can still match it.
-    """
-
-    def __init__(self, results: Store, key: Sequence[str], key_columns: str, other_columns: Sequence[str] = ()):
-        times = "opens timestamp_ntz, closes timestamp_ntz, matched_at timestamp_ntz, missed boolean"
-        self.key = key
-        self.table = KeyedTable(results, "waits", ", ".join(["seq bigint", key_columns, *other_columns, times]), ["seq"])
-        self.signals = BatchLog(results, "signals", f"{key_columns}, ts timestamp_ntz")
-        self.clocks = BatchLog(results, "clock", "ts timestamp_ntz")
-
-    def advance(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Take in a batch. Returns the waits that it could affect, as they were and as they are now."""
-        stored = self.table.read(batch_id)
-        waits = batch.where("opens IS NOT NULL").selectExpr(*(name for name in stored.columns if name in batch.columns))
-        extent = stack(batch, self.clocks.read(batch_id, newest_only=True)).selectExpr(
-            "max(ts)", "min(IF(is_signal, ts, NULL))", "min(opens)", "max(opens)", "max(closes)"
-        )
-        times, new_signals = in_parallel(
-            batch.sparkSession, extent.first, lambda: self.signals.append(batch_id, batch.where("is_signal"))
-        )
-        clock, first_signal_at, first_opens, last_opens, last_closes = map(moment, times)
-
-        known = stored.where(F.expr("opens").between(first_opens, last_opens))
-        fresh = waits.distinct().join(known.selectExpr("seq"), "seq", "left_anti")
-        undecided = F.expr("matched_at IS NULL AND NOT missed")
-        old = stored.where(undecided | (F.expr("least(matched_at, closes)") >= first_signal_at))
-        old_signals = self.signals.read(batch_id).where(F.expr("ts").between(first_opens, last_closes))
-        found = first_signal(stack(fresh, old), stack(new_signals, old_signals), self.key, "opens", "closes", "found")
-        matched = found.withColumn("matched_at", F.expr("least(matched_at, found)"))
-        return old, materialize(matched.withColumn("missed", F.isnull("matched_at") & F.coalesce(F.expr("closes") < clock, F.lit(False))))
+STALE_COLUMNS = """
+    seq bigint, cluster_id bigint, uuid string, worker string, assigned_at timestamp_ntz, deadline timestamp_ntz"""
 
 
 def stream_message_delivery(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Match the stream of sent commands with the stream of polls, keeping one row per message with its outcome."""
     store = Store(spark, source)
     results = store.output(target, "stream_message_delivery")
-    waits = _Waits(results, HOST, "cluster_id bigint, worker string", ["cmd string"])
-    sends = store.stream("message_sends", files_per_batch).where("cmd IS NOT NULL AND valid_msec IS NOT NULL")
+    sends = store.stream("message_sends", files_per_batch).where(COMPLETE_SEND)
+    sends = sends.withColumns({"opens": F.col("ts"), "closes": plus_millis("ts", "valid_msec")})
     events = stack(
-        sends.withColumn("closes", plus_millis("ts", "valid_msec")).selectExpr("seq", *HOST, "cmd", "ts AS opens", "closes"),
+        sends.selectExpr("seq", *HOST, "cmd", "opens", "closes"),
         store.stream("heartbeats", files_per_batch).selectExpr(*HOST, "ts", "kind = 'poll' AS is_signal"),
     )
-    catch_up(events, results, lambda batch, batch_id: waits.table.revise(batch_id, *waits.advance(batch, batch_id)))
-    outcome = "CASE WHEN matched_at IS NOT NULL THEN 'delivered' WHEN missed THEN 'expired' ELSE 'queued' END AS outcome"
-    return waits.table.read().selectExpr("seq", *HOST, "cmd", "closes AS valid_until", outcome, "matched_at AS delivered_at")
+    waits = Waits(results, events, HOST)
+    catch_up(events, results, waits.advance)
+    outcome = "CASE state WHEN 'matched' THEN 'delivered' WHEN 'missed' THEN 'expired' ELSE 'queued' END AS outcome"
+    messages = waits.table.read()
+    return messages.selectExpr("seq", *HOST, "cmd", "closes AS valid_until", outcome, "matched_at AS delivered_at")
 
 
 def stream_stale_assignments(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     files_per_batch: int | None = None,
     timeout: timedelta = WAITING_TIMEOUT,
@@ -78,23 +46,19 @@ def stream_stale_assignments(
     """Keep a table of the assignments whose worker did not report the job running within ``timeout``."""
     store = Store(spark, source)
     results = store.output(target, "stream_stale_assignments", timeout=timeout)
-    key, key_columns = [*JOB, "worker"], "cluster_id bigint, uuid string, worker string"
-    waits = _Waits(results, key, key_columns)
-    columns = f"seq bigint, {key_columns}, assigned_at timestamp_ntz, deadline timestamp_ntz"
-    alerts = KeyedTable(results, "stale_assignments", columns, ["seq"])
+    opens = "IF(op = 'assign' AND worker <> '', ts, NULL) AS opens"
+    confirms = "op = 'set_status' AND status = 'running' AS is_signal"
+    events = store.stream("job_requests", files_per_batch).selectExpr("seq", *JOB, "worker", "ts", opens, confirms)
+    events = events.withColumn("closes", F.col("opens") + interval(timeout))
+    waits = Waits(results, events, [*JOB, "worker"])
+    alerts = KeyedTable(results, "stale_assignments", STALE_COLUMNS, ["seq"])
 
     def as_alerts(rows: DataFrame) -> DataFrame:
-        return rows.where("missed").selectExpr("*", "opens AS assigned_at", "closes AS deadline")
+        return rows.where("state = 'missed'").withColumnsRenamed({"opens": "assigned_at", "closes": "deadline"})
 
     def update(batch: DataFrame, batch_id: int) -> None:
         old, new = waits.advance(batch, batch_id)
-        in_parallel(
-            spark,
-            lambda: waits.table.revise(batch_id, old, new),
-            lambda: alerts.revise(batch_id, as_alerts(old), as_alerts(new)),
-        )
+        alerts.revise(batch_id, as_alerts(old), as_alerts(new))
 
-    roles = ("IF(op = 'assign' AND worker <> '', ts, NULL) AS opens", "op = 'set_status' AND status = 'running' AS is_signal")
-    events = store.stream("job_requests", files_per_batch).selectExpr("seq", *key, "ts", *roles)
-    catch_up(events.withColumn("closes", F.expr("opens") + interval(timeout)), results, update)
+    catch_up(events, results, update)
     return alerts.read()

@@ -12,73 +12,61 @@ from fleetledger.operators.heartbeats import merge_spans, short_spans
 from fleetledger.scale.keyed import lookup, stack, summarize
 from fleetledger.session import in_parallel, temporary_setting
 from fleetledger.sources.folders import materialize
-from fleetledger.sources.store import Store
-from fleetledger.streaming.tables import KeyedTable, catch_up
+from fleetledger.sources.store import Source, Store
+from fleetledger.streaming.tables import KeyedTable, catch_up, progress_path
 
-HOST_COLUMNS = "cluster_id bigint, worker string"
-ALERT_COLUMNS = f"{HOST_COLUMNS}, last_seen timestamp_ntz, dead_at timestamp_ntz"
+PING_COLUMNS = "cluster_id bigint, worker string, last_ping timestamp_ntz, last_poll timestamp_ntz"
+SPAN_COLUMNS = "cluster_id bigint, worker string, started_at timestamp_ntz, last_seen timestamp_ntz, timed_out boolean"
+ALERT_COLUMNS = "cluster_id bigint, worker string, last_seen timestamp_ntz, dead_at timestamp_ntz"
+ORPHAN_COLUMNS = "id bigint, cluster_id bigint, uuid string, worker string, orphaned_at timestamp_ntz"
+SPAN = (*HOST, "started_at")
+
+
+class _Revision(NamedTuple):
+    """The spans that a batch could affect, before and after it, and the latest heartbeat time so far."""
+
+    old: DataFrame
+    new: DataFrame
+    clock: datetime | None
 
 
 def stream_last_ping(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each worker's latest heartbeat and latest poll; a late row never moves either back."""
     store = Store(spark, source)
     results = store.output(target, "stream_last_ping")
-    table = KeyedTable(results, "last_pings", f"{HOST_COLUMNS}, last_ping timestamp_ntz, last_poll timestamp_ntz", HOST)
+    table = KeyedTable(results, "last_pings", PING_COLUMNS, HOST)
+    heartbeats = store.stream("heartbeats", files_per_batch)
     # The state is one row per worker, so it stays bounded without a watermark.
-    newest = summarize(
-        store.stream("heartbeats", files_per_batch), HOST, last_ping="max(ts)", last_poll="max(IF(kind = 'poll', ts, NULL))"
-    )
+    newest = summarize(heartbeats, HOST, last_ping="max(ts)", last_poll="max(IF(kind = 'poll', ts, NULL))")
     # A replayed batch must be computed even if its folder exists, or Spark would not save the batch's state.
     catch_up(newest, results, lambda batch, batch_id: table.merge(batch_id, materialize(batch)), mode="update")
     return table.read()
 
 
-class _Revision(NamedTuple):
-    """The spans that a batch could affect, before and after it, and the latest heartbeat time so far."""
-
-    old: DataFrame
-    new: DataFrame
-    clock: datetime | None
-
-
-def _span_table(results: Store) -> KeyedTable:
-    columns = f"{HOST_COLUMNS}, started_at timestamp_ntz, last_seen timestamp_ntz, timed_out boolean"
-    return KeyedTable(results, "spans", columns, [*HOST, "started_at"])
-
-
-def _revise_spans(stored: DataFrame, heartbeats: DataFrame, timeout: timedelta) -> _Revision:
-    """Merge heartbeats into the spans of unbroken liveness. A late one can bridge a gap and so undo a timeout."""
-    fresh = materialize(short_spans(heartbeats, timeout))
-    current = stack(fresh, stored.where("NOT timed_out").selectExpr("last_seen"))
-    earliest, clock = current.selectExpr("min(started_at)", "max(last_seen)").first()
-    deadline = F.expr("last_seen") + interval(timeout)
-    old = stored.where(F.expr("NOT timed_out") | (deadline >= moment(earliest)))
-    merged = merge_spans(fresh.unionByName(old.drop("timed_out")), timeout)
-    return _Revision(old, merged.withColumn("timed_out", deadline < moment(clock)), clock)
-
-
 def stream_worker_timeouts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     files_per_batch: int | None = None,
     timeout: timedelta = WORKER_TIMEOUT,
 ) -> DataFrame:
-    """Keep a table of alerts, one per silence longer than ``timeout``. One that a late heartbeat disproves is withdrawn."""
+    """Keep one alert per silence longer than ``timeout``, and withdraw any that a late heartbeat disproves."""
     store = Store(spark, source)
     results = store.output(target, "stream_worker_timeouts", timeout=timeout)
-    spans, alerts = _span_table(results), KeyedTable(results, "timeouts", ALERT_COLUMNS, [*HOST, "last_seen"])
+    spans = KeyedTable(results, "spans", SPAN_COLUMNS, SPAN)
+    alerts = KeyedTable(results, "timeouts", ALERT_COLUMNS, [*HOST, "last_seen"])
 
     def as_alerts(rows: DataFrame) -> DataFrame:
-        return rows.where("timed_out").withColumn("dead_at", F.expr("last_seen") + interval(timeout))
+        return rows.where("timed_out").withColumn("dead_at", F.col("last_seen") + interval(timeout))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         old, new, _ = _revise_spans(spans.read(batch_id), batch, timeout)
-        new = materialize(new)
         in_parallel(
-            spark, lambda: spans.revise(batch_id, old, new), lambda: alerts.revise(batch_id, as_alerts(old), as_alerts(new))
+            spark,
+            lambda: spans.revise(batch_id, old, new),
+            lambda: alerts.revise(batch_id, as_alerts(old), as_alerts(new)),
         )
 
     catch_up(store.stream("heartbeats", files_per_batch).selectExpr(*HOST, "ts"), results, update)
@@ -87,38 +75,49 @@ def stream_worker_timeouts(
 
 def stream_orphaned_jobs(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     files_per_batch: int | None = None,
     timeout: timedelta = WORKER_TIMEOUT,
 ) -> DataFrame:
-    """Keep a table of the running jobs whose worker has timed out since its stored last ping, with when it first did."""
+    """Keep a table of the running jobs whose worker has timed out since its stored last ping, and when it first did."""
     store = Store(spark, source)
-    workers = store.read("workers").selectExpr("id", "cluster_id", "name AS worker", "last_ping")
+    workers = store.read("workers").withColumnRenamed("name", "worker")
+    stored_pings = summarize(workers, HOST, last_ping="min_by(last_ping, id)")
     running = store.read("jobs").where("status = 'running'").selectExpr("id", *JOB, "worker")
     results = store.output(target, "stream_orphaned_jobs", timeout=timeout)
-    columns = "id bigint, cluster_id bigint, uuid string, worker string, orphaned_at timestamp_ntz"
-    spans, orphans = _span_table(results), KeyedTable(results, "orphaned_jobs", columns, ["id"])
-    stored_pings = summarize(workers, HOST, last_ping="min_by(last_ping, id)")
+    spans = KeyedTable(results, "spans", SPAN_COLUMNS, SPAN)
+    orphans = KeyedTable(results, "orphaned_jobs", ORPHAN_COLUMNS, ["id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         old, new, clock = _revise_spans(spans.read(batch_id), batch, timeout)
         spans.revise(batch_id, old, new)
-        # The worker lives on through its first span that ends after the stored ping, if that span starts in time.
-        later = lookup(spans.read(batch_id + 1), stored_pings, HOST, "inner").where("last_seen > last_ping")
-        carried_on = later.where(F.expr("started_at - last_ping") <= interval(timeout))
-        signs = stack(stored_pings.selectExpr(*HOST, "last_ping AS last_seen"), carried_on.selectExpr(*HOST, "last_seen"))
-        deadlines = summarize(signs, HOST, orphaned_at=F.max("last_seen") + interval(timeout))
-        lost = lookup(running, deadlines.where(F.expr("orphaned_at") < moment(clock)), HOST, "inner")
+        # The stored ping carries on into any span that starts before it would have timed out.
+        known = lookup(spans.read(batch_id + 1), stored_pings, HOST, "inner")
+        in_time = known.where(F.expr("started_at - last_ping") <= interval(timeout))
+        signs = stack(stored_pings, in_time.selectExpr(*HOST, "last_seen AS last_ping"))
+        deadlines = summarize(signs, HOST, orphaned_at=F.max("last_ping") + interval(timeout))
+        lost = lookup(running, deadlines.where(F.col("orphaned_at") < moment(clock)), HOST, "inner")
         orphans.revise(batch_id, orphans.read(batch_id), lost)
 
     catch_up(store.stream("heartbeats", files_per_batch).selectExpr(*HOST, "ts"), results, update)
     return orphans.read()
 
 
+def _revise_spans(stored: DataFrame, heartbeats: DataFrame, timeout: timedelta) -> _Revision:
+    """Merge heartbeats into the spans of unbroken liveness. A late one can bridge a gap and so undo a timeout."""
+    fresh = materialize(short_spans(heartbeats, timeout))
+    current = stack(fresh, stored.where("NOT timed_out").selectExpr("last_seen"))
+    earliest, clock = current.selectExpr("min(started_at)", "max(last_seen)").first()
+    deadline = F.col("last_seen") + interval(timeout)
+    old = stored.where(F.expr("NOT timed_out") | (deadline >= moment(earliest)))
+    merged = merge_spans(fresh.unionByName(old.drop("timed_out")), timeout)
+    return _Revision(old, materialize(merged.withColumn("timed_out", deadline < moment(clock))), clock)
+
+
 def stream_final_timeouts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     files_per_batch: int | None = None,
     timeout: timedelta = WORKER_TIMEOUT,
@@ -131,11 +130,10 @@ def stream_final_timeouts(
     store = Store(spark, source)
     results = store.output(target, "stream_final_timeouts", timeout=timeout, max_lateness=max_lateness)
     timed = store.stream("heartbeats", files_per_batch).withColumn("event_time", F.timestamp_micros(epoch_micros("ts")))
-    sessions = timed.withWatermark("event_time", f"{max_lateness // MICROSECOND} microseconds").groupBy(
-        *HOST, F.session_window("event_time", f"{timeout // MICROSECOND} microseconds")
-    )
+    watermarked = timed.withWatermark("event_time", f"{max_lateness // MICROSECOND} microseconds")
+    sessions = watermarked.groupBy(*HOST, F.session_window("event_time", f"{timeout // MICROSECOND} microseconds"))
     alerts = sessions.agg(F.max("ts").alias("last_seen"), (F.max("ts") + interval(timeout)).alias("dead_at"))
-    writer = alerts.drop("session_window").writeStream.option("checkpointLocation", (results.folder / "_progress").path)
+    writer = alerts.drop("session_window").writeStream.option("checkpointLocation", progress_path(results))
     # Each task merges its own heartbeats into sessions first, so the busiest worker does not reach one task whole.
     with temporary_setting(spark, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"):
         query = writer.trigger(availableNow=True).start(results.locate("timeouts").path, "parquet")

@@ -1,27 +1,29 @@
 """Landing the request streams and keeping the registries and their audit logs current."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.model import JOB, WORKER
 from fleetledger.operators import jobs, validation
-from fleetledger.operators.journals import LOGGED_WORKER_OPS
 from fleetledger.scale.keyed import first_per_key, lookup, stack, summarize
-from fleetledger.scale.numbering import greatest_id, number_rows
-from fleetledger.scale.timeline import Timeline, following, latest, running_max, running_min, running_sum
+from fleetledger.scale.numbering import continue_ids
+from fleetledger.scale.timeline import Scan, Timeline, following, latest, running_max, running_min, running_sum
 from fleetledger.session import in_parallel
 from fleetledger.sources.folders import materialize
-from fleetledger.sources.schemas import ddl
-from fleetledger.sources.store import Store
+from fleetledger.sources.schemas import ddl, entry_ddl
+from fleetledger.sources.store import Source, Store
 from fleetledger.streaming.tables import BatchLog, KeyedTable, catch_up
 
+# A registry row remembers the seq that each value came from, so a call that arrives out of turn cannot undo a newer
+# one. since_seq is the call from which on a worker exists.
+JOB_COLUMNS = f"{ddl('jobs')}, status_seq bigint, n_logged bigint"
+JOB_LOG_COLUMNS = f"{entry_ddl('job_history')}, job_id bigint, last_ping timestamp_ntz, status_seq bigint"
+WORKER_COLUMNS = f"{ddl('workers')}, since_seq bigint, status_seq bigint, lstatus_seq bigint, n_logged bigint"
 BEFORE_ANY_SEQ = -(2**63)
 
 
 def stream_ingest_requests(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Land each job request once, in ``accepted`` or, with the reason, in ``quarantine``."""
     store = Store(spark, source)
@@ -43,94 +45,80 @@ def stream_ingest_requests(
 
 
 def stream_registry_changes(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Merge status reports into the job registry, and log every report for every row of its job.
-
-    A row remembers the ``seq`` that its status came from, so a report that arrives out of turn cannot undo a newer one.
-    """
+    """Merge status reports into the job registry, and log every report for every row of its job."""
     store = Store(spark, source)
-    snapshot = store.read("jobs").selectExpr("*", "0L AS n_logged")
+    snapshot = store.read("jobs").withColumn("n_logged", F.lit(0))
     results = store.output(target, "stream_registry_changes")
-    registry = KeyedTable(results, "jobs", f"{ddl('jobs')}, status_seq bigint, n_logged bigint", ["id"], snapshot)
-    entry = ddl("job_history").replace("id bigint", "seq bigint, job_id bigint", 1)
-    log = BatchLog(results, "job_history", f"{entry}, last_ping timestamp_ntz, status_seq bigint")
+    registry = KeyedTable(results, "jobs", JOB_COLUMNS, ["id"], snapshot)
+    log = BatchLog(results, "job_history", JOB_LOG_COLUMNS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = registry.read(batch_id)
-        logged = log.append(batch_id, _states_after_reports(current, log.unseen(batch_id, jobs.status_reports(batch))))
-        final = summarize(logged, ["job_id"], n="count(*)", state="max(struct(status_seq, status, error, last_ping))")
-        values = {name: F.expr(f"state.{name}") for name in ("status_seq", "status", "error", "last_ping")}
-        changed = current.join(final, F.expr("id = job_id")).withColumns({**values, "n_logged": F.expr("n_logged + n")})
-        registry.merge(batch_id, changed)
+        states = jobs.states_after_reports(current, log.unseen(batch_id, jobs.status_reports(batch)))
+        logged = log.append(batch_id, states.withColumnRenamed("id", "job_id"))
+        final = summarize(logged, ["job_id"], n="count(*)", state=f"max(struct({', '.join(jobs.REPORTED)}))")
+        updates = {name: F.col(f"state.{name}") for name in jobs.REPORTED} | {"n_logged": F.expr("n_logged + n")}
+        registry.merge(batch_id, current.join(final, F.expr("id = job_id")).withColumns(updates))
 
     catch_up(store.stream("job_requests", files_per_batch).where("op = 'set_status'").drop("config"), results, apply)
     return registry.read().selectExpr("id", *JOB, "status", "worker", "error", "last_ping", "n_logged")
 
 
-def _states_after_reports(registry: DataFrame, reports: DataFrame) -> DataFrame:
-    offers = reports.selectExpr("seq", "ts", *JOB, "claimed", "struct(seq AS status_seq, status, error, ts AS last_ping) AS offer")
-    pairs = materialize(lookup(offers, registry.drop("config").withColumnRenamed("id", "job_id"), JOB, "inner"))
-    line = Timeline.of(pairs, ["job_id"], ["seq"]).scan(offer=running_max("IF(claimed IN ('', worker), offer, NULL)"))
-    states = line.derive(state="greatest(offer, struct(status_seq, status, error, last_ping))").rows
-    return states.selectExpr("* EXCEPT (status_seq, status, error, last_ping)", "state.*")
-
-
 def stream_worker_registry(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Merge registrations and status calls into the worker registry, and log every one that applies.
 
     A call for a worker that does not exist yet is parked, in case a registration with a lower ``seq`` is still to come.
     """
     store = Store(spark, source)
-    snapshot = first_per_key(store.read("workers"), WORKER).selectExpr("*", f"{BEFORE_ANY_SEQ}L AS since_seq", "0L AS n_logged")
+    snapshot = first_per_key(store.read("workers"), WORKER)
+    snapshot = snapshot.withColumns({"since_seq": F.lit(BEFORE_ANY_SEQ), "n_logged": F.lit(0)})
     results = store.output(target, "stream_worker_registry")
-    bookkeeping = "since_seq bigint, status_seq bigint, lstatus_seq bigint, n_logged bigint"
-    registry = KeyedTable(results, "workers", f"{ddl('workers')}, {bookkeeping}", WORKER, snapshot)
+    registry = KeyedTable(results, "workers", WORKER_COLUMNS, WORKER, snapshot)
     parked = KeyedTable(results, "parked_requests", ddl("worker_requests"), ["seq"])
-    log = BatchLog(results, "worker_history", ddl("worker_history").replace("id bigint", "seq bigint", 1))
+    log = BatchLog(results, "worker_history", entry_ddl("worker_history"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current, fresh = registry.read(batch_id), log.unseen(batch_id, batch)
         touched = fresh.selectExpr(*WORKER).distinct()
         recalled = lookup(parked.read(batch_id), touched, WORKER, "left_semi")
-        states = materialize(_states_after_calls(stack(lookup(current, touched, WORKER, "left_semi"), fresh, recalled)))
-
-        def save_registry() -> None:
-            final = states.where("is_last AND since_seq IS NOT NULL")
-            created = number_rows(final.where("id IS NULL"), ["since_seq"], after=greatest_id(current))
-            registry.merge(batch_id, final.where("id IS NOT NULL").unionByName(created))
-
+        states = _states_after_calls(stack(lookup(current, touched, WORKER, "left_semi"), fresh, recalled))
+        final = states.where("is_last AND since_seq IS NOT NULL")
+        known, created = final.where("id IS NOT NULL"), final.where("id IS NULL")
         in_parallel(
             spark,
-            save_registry,
-            partial(log.append, batch_id, states.where("applies")),
-            partial(parked.revise, batch_id, recalled, states.where("seq IS NOT NULL AND NOT applies")),
+            lambda: registry.merge(batch_id, known.unionByName(continue_ids(created, "since_seq", current))),
+            lambda: log.append(batch_id, states.where("applies")),
+            lambda: parked.revise(batch_id, recalled, states.where("seq IS NOT NULL AND NOT applies")),
         )
 
-    usable = f"op IN {LOGGED_WORKER_OPS} AND (op = 'register' OR arg IS NOT NULL)"
+    usable = "op = 'register' OR op IN ('set_status', 'set_lstatus') AND arg IS NOT NULL"
     catch_up(store.stream("worker_requests", files_per_batch).where(usable), results, apply)
     return registry.read().selectExpr(*WORKER, "status", "lstatus", "last_ping", "n_logged")
 
 
 def _states_after_calls(events: DataFrame) -> DataFrame:
-    """Each worker's state after its current row, which has no ``seq``, and after each call. The highest ``seq`` wins."""
-    line = Timeline.of(materialize(events), WORKER, ["seq"], distinct=True)
-    line = line.scan(since_seq=running_min("IF(op = 'register', seq, since_seq)")).derive(applies="(seq >= since_seq) IS TRUE")
-
-    def newest(stored_seq: str, stored: str, sets: str, value: str):
-        return running_max(f"""
-            CASE WHEN seq IS NULL THEN named_struct('seq', {stored_seq}, 'value', {stored})
-                 WHEN applies AND {sets} THEN named_struct('seq', seq, 'value', {value}) END""")
-
-    line = line.scan(
-        status=newest("status_seq", "status", "op <> 'set_lstatus'", "IF(op = 'register', 'alive', arg)"),
-        lstatus=newest("lstatus_seq", "lstatus", "op <> 'set_status'", "IF(op = 'register', '', arg)"),
-        last_ping=newest("greatest(status_seq, lstatus_seq)", "last_ping", "true", "ts"),
+    """Each worker's state after its current row, which has no ``seq``, and after each of its calls."""
+    line = Timeline.of(events, WORKER, ["seq"], distinct=True)
+    line = line.scan(since_seq=running_min("IF(op = 'register', seq, since_seq)"))
+    line = line.derive(applies="(seq >= since_seq) IS TRUE").scan(
+        status=_newest("status", "status_seq", "op <> 'set_lstatus'", "IF(op = 'register', 'alive', arg)"),
+        lstatus=_newest("lstatus", "lstatus_seq", "op <> 'set_status'", "IF(op = 'register', '', arg)"),
+        last_ping=_newest("last_ping", "greatest(status_seq, lstatus_seq)", "true", "ts"),
         n_logged=running_sum("IF(applies, 1, n_logged)"),
         id=latest("id"),
         continues=following("true"),
     )
     values = {name: f"{name}.value" for name in ("status", "lstatus", "last_ping")}
-    return line.derive(**values, status_seq="status.seq", lstatus_seq="lstatus.seq", is_last="continues IS NULL").rows
+    line = line.derive(**values, status_seq="status.seq", lstatus_seq="lstatus.seq", is_last="continues IS NULL")
+    return materialize(line.rows)
+
+
+def _newest(column: str, column_seq: str, call_sets_it: str, value: str) -> Scan:
+    """A column's value with the highest ``seq`` so far, whether that is the stored one or a call's."""
+    return running_max(f"""
+        CASE WHEN seq IS NULL THEN named_struct('seq', {column_seq}, 'value', {column})
+             WHEN applies AND {call_sets_it} THEN named_struct('seq', seq, 'value', {value}) END""")

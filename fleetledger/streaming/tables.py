@@ -17,9 +17,14 @@ from fleetledger.sources.store import Store
 BATCHES_PER_SNAPSHOT = 16
 
 
+def progress_path(results: Store) -> str:
+    """Where Spark keeps a stream's offsets and state."""
+    return (results.folder / "_progress").path
+
+
 def catch_up(stream: DataFrame, results: Store, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Pass every new micro-batch of ``stream`` to ``handle``, keeping the progress made in ``results``."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", (results.folder / "_progress").path)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress_path(results))
     writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
 
 
@@ -35,7 +40,8 @@ class _Batches:
 
     def _scan(self, batches: Sequence[int], *more_columns: str) -> DataFrame:
         reader = self.folder.spark.read.schema(", ".join([self.schema, *more_columns, "batch bigint"]))
-        return reader.option("basePath", self.folder.path).parquet(*((self.folder / f"batch={n}").path for n in batches))
+        paths = [(self.folder / f"batch={batch}").path for batch in batches]
+        return reader.option("basePath", self.folder.path).parquet(*paths)
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.empty.dtypes))
@@ -66,7 +72,7 @@ class BatchLog(_Batches):
 
 
 class KeyedTable(_Batches):
-    """A table with one current row per key. A batch writes only the rows that it changes or removes."""
+    """A table with one current row per key. Between snapshots a batch writes only what it changes or removes."""
 
     def __init__(self, results: Store, name: str, schema: str, key: Sequence[str], initial: DataFrame | None = None):
         super().__init__(results, name, schema)
@@ -77,20 +83,17 @@ class KeyedTable(_Batches):
         batches = self._batches(before)
         if not batches:
             return self.initial
-        snapshot = max(batch for batch in batches if self._is_snapshot(batch))
-        versions = self._scan([batch for batch in batches if batch >= snapshot], "removed boolean")
-        if batches[-1] > snapshot:
-            versions = last_per_key(versions, self.key, "batch").where("removed IS NULL")
-        return versions.selectExpr(*self.empty.columns)
+        newest = max(filter(self._is_snapshot, batches))
+        snapshot, later = self._scan([newest]).drop("batch"), [batch for batch in batches if batch > newest]
+        if not later:
+            return snapshot
+        return self._overlay(snapshot, last_per_key(self._scan(later, "removed boolean"), self.key, "batch"))
 
     def merge(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and take out the keys of ``removed``."""
-        rows, removed = self._shaped(rows), (self.empty if removed is None else removed).selectExpr(*self.key)
-        if self._is_snapshot(batch_id):
-            replaced = removed.unionByName(rows.selectExpr(*self.key))
-            content = self.read(batch_id).join(replaced, self.key, "left_anti").unionByName(rows)
-        else:
-            content = stack(rows, removed.selectExpr("*", "true AS removed"))
+        removals = (self.empty if removed is None else removed).selectExpr(*self.key, "true AS removed")
+        changes = stack(self._shaped(rows), removals)
+        content = self._overlay(self.read(batch_id), changes) if self._is_snapshot(batch_id) else changes
         self.folder.publish(f"batch={batch_id}", content.write.parquet)
 
     def revise(self, batch_id: int, old: DataFrame, new: DataFrame) -> None:
@@ -99,6 +102,10 @@ class KeyedTable(_Batches):
         changed = new.selectExpr("struct(*) AS row").join(old.selectExpr("struct(*) AS row"), "row", "left_anti")
         self.merge(batch_id, changed.selectExpr("row.*"), old.join(new, self.key, "left_anti"))
 
+    def _overlay(self, table: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = table.join(changes.selectExpr(*self.key), self.key, "left_anti")
+        return changes.where("removed IS NULL").selectExpr(*self.empty.columns).unionByName(untouched)
+
     @staticmethod
     def _is_snapshot(batch_id: int) -> bool:
         return batch_id % BATCHES_PER_SNAPSHOT == 0

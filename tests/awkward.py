@@ -33,7 +33,18 @@ ERRORS = [
     "É 12 ٣",
     "e" * 1001,
 ]
-NOT_OBJECTS = ["", "null", "7", '"text"', '[{"uuid":"a"}]', '{"uuid":', '{"uuid":"a"} junk', '{"a":1}{"b":2}', "{'a':1}", "{}]"]
+NOT_OBJECTS = [
+    "",
+    "null",
+    "7",
+    '"text"',
+    '[{"uuid":"a"}]',
+    '{"uuid":',
+    '{"uuid":"a"} junk',
+    '{"a":1}{"b":2}',
+    "{'a':1}",
+    "{}]",
+]
 ANY_VALUE = [None, 0, 7, -3, 2.5, 1.0, True, "7", "", "text", [], ["a", 1], {"k": 1}]
 
 
@@ -90,23 +101,36 @@ class AwkwardTables:
         if self.random.random() < noise:
             return self.choice(NOT_OBJECTS)
         kept = {name: value for name, value in fields.items() if self.random.random() > noise / 2}
-        garbled = {name: self.choice(ANY_VALUE) if self.random.random() < noise else value for name, value in kept.items()}
+        garbled = {
+            name: self.choice(ANY_VALUE) if self.random.random() < noise else value for name, value in kept.items()
+        }
         return json.dumps(garbled, ensure_ascii=self.choice([True, False]))
 
     def _config(self) -> str:
         def part() -> object:
             inputs = [self.choice([{"source": name}] * 6 + [name]) for name in self.random.sample([*"abcdefz", 1], 2)]
-            fields = {"name": self.choice([*"abcdef", 1]), "type": self.choice(["x", 1]), "cmd": self.choice(["p", "P", None])}
+            fields = {
+                "name": self.choice([*"abcdef", 1]),
+                "type": self.choice(["x", 1]),
+                "cmd": self.choice(["p", "P", None]),
+            }
             return self.choice([{**fields, "inputs": inputs, "init": {"url": "http://host/*x*/"}}] * 8 + ["a", None])
 
         affinity = self.choice([["hot", 3, None, "", " b"], [], "hot", None])
         general = {"heartbeat": self.choice(ANY_VALUE), "weight": self.choice(ANY_VALUE), "worker_affinity": affinity}
-        arrays = {"spouts": [part() for _ in range(self.choice([0, 1, 2]))], "bolts": [part() for _ in range(self.choice([0, 3, 7]))]}
+        arrays = {
+            "spouts": [part() for _ in range(self.choice([0, 1, 2]))],
+            "bolts": [part() for _ in range(self.choice([0, 3, 7]))],
+        }
         text = self._document({"general": self.choice([general, general, {}]), **arrays})
         return self.choice([text, f'// "note\n{text} /* "weight": 9 */ // end'])
 
     def _worker(self) -> dict:
-        state = {"status": self.choice(WORKER_STATUSES), "lstatus": self.choice(LSTATUSES), "last_ping": self._ping_time()}
+        state = {
+            "status": self.choice(WORKER_STATUSES),
+            "lstatus": self.choice(LSTATUSES),
+            "last_ping": self._ping_time(),
+        }
         return {**self._keyed("name", NAMES), **state}
 
     def _job_fields(self) -> dict:
@@ -140,26 +164,42 @@ class AwkwardTables:
         }
 
     def _message(self) -> dict:
-        times = {"created": at(-self.choice([0, 60, 7200, -90])), "valid_until": at(self.choice([-60, 0, 20, 120, 1800]) + self._nudge())}
+        times = {
+            "created": at(-self.choice([0, 60, 7200, -90])),
+            "valid_until": at(self.choice([-60, 0, 20, 120, 1800]) + self._nudge()),
+        }
         command = {"cmd": self.choice(["start", "report", "shutdown"]), "content": self._document(self._payload(), 0.2)}
         return {**self._keyed("worker", NAMES), **times, **command}
 
     def _settings(self) -> list[dict]:
         versions = ["17", "3", "017", " 17", "17\n", "", "18", "0", "4", "13", "14", "15", "1234567890", "+4", "١٧"]
         rows = [{"cluster_id": 2 + n, "name": "db_version", "value": value} for n, value in enumerate(versions)]
-        others = [(1, "DB_VERSION", "17"), (2, "retired", "1"), (3, "retired", "1 "), (1, "Retired", "1"), (1, "tier", "")]
+        others = [
+            (1, "DB_VERSION", "17"),
+            (2, "retired", "1"),
+            (3, "retired", "1 "),
+            (1, "Retired", "1"),
+            (1, "tier", ""),
+        ]
         return rows + [dict(zip(("cluster_id", "name", "value"), row)) for row in others]
 
     def _heartbeat(self) -> dict:
-        return {**self._keyed("worker", NAMES[:-1]), "ts": self._feed_time(), "kind": self.choice(["ping", "poll", "poll", "POLL"])}
+        return {
+            **self._keyed("worker", NAMES[:-1]),
+            "ts": self._feed_time(),
+            "kind": self.choice(["ping", "poll", "poll", "POLL"]),
+        }
 
     def _worker_request(self) -> dict:
-        op = self.choice(["register", "set_status", "set_status", "set_lstatus", "delete", "shutdown", "list_jobs", "stored"] + ["announce", "check"] * 4)
+        others = ["register", "set_status", "set_status", "set_lstatus", "delete", "shutdown", "list_jobs", "stored"]
+        op = self.choice(others + ["announce", "check"] * 4)
         arg = self.choice([None, "unloaded", *(LSTATUSES if op == "set_lstatus" else WORKER_STATUSES)])
         return {**self._keyed("name", NAMES), "ts": self._feed_time(), "op": op, "arg": arg}
 
     def _job_request(self) -> dict:
-        op = self.choice([*JOB_OPS, "register", "register", "assign", "set_status", "set_status", "set_status", "stored", "STOP"])
+        op = self.choice(
+            [*JOB_OPS, "register", "register", "assign", "set_status", "set_status", "set_status", "stored", "STOP"]
+        )
         arguments = {"status": self.choice([None, *JOB_STATUSES]), "config": self.choice([None, *[self._config()] * 5])}
         return {**self._job_fields(), **arguments, "ts": self._feed_time(), "op": op}
 
@@ -174,12 +214,30 @@ class AwkwardTables:
 
     def _record(self, table: str) -> dict:
         millis = 1_700_000_000_000 + self.random.randint(0, 999)
-        values = {**self._worker(), **self._job_fields(), "cmd": "start", "content": "{}", "config": "", "id": self.random.randint(1, 4)}
+        values = {
+            **self._worker(),
+            **self._job_fields(),
+            "cmd": "start",
+            "content": "{}",
+            "config": "",
+            "id": self.random.randint(1, 4),
+        }
         kinds = SCHEMAS[table]
-        return {name: millis if kind == "timestamp_ntz" else values[name] for name, kind in kinds.items() if name != "cluster_id"}
+        return {
+            name: millis if kind == "timestamp_ntz" else values[name]
+            for name, kind in kinds.items()
+            if name != "cluster_id"
+        }
 
     def _edit(self) -> dict:
-        table, op = self.choice([("jobs", "update"), ("job_history", "insert"), ("cluster_settings", "upsert"), ("cluster_settings", "insert_ignore")])
+        table, op = self.choice(
+            [
+                ("jobs", "update"),
+                ("job_history", "insert"),
+                ("cluster_settings", "upsert"),
+                ("cluster_settings", "insert_ignore"),
+            ]
+        )
         if table == "cluster_settings":
             fields = {"name": self.choice(["tier", "Tier", "", "db_version"]), "value": self.choice(["", "a", "b"])}
         else:
@@ -192,4 +250,8 @@ class AwkwardTables:
     def _dump_line(self) -> dict:
         table = self.choice(DATA_TABLES)
         body = self.choice([None, *[self._document(self._record(table), 0.06)] * 20])
-        return {"cluster_id": self.random.randint(1, 17), "table_name": self.choice([table] * 15 + ["Jobs"]), "body": body}
+        return {
+            "cluster_id": self.random.randint(1, 17),
+            "table_name": self.choice([table] * 15 + ["Jobs"]),
+            "body": body,
+        }

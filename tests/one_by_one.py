@@ -30,7 +30,9 @@ def placement_of(config: str | None) -> dict | None:
 
 class OneByOne:
     def __init__(self, workers: Iterable[dict] = (), jobs: Iterable[dict] = ()):
-        self.workers = {(row["cluster_id"], row["name"]): dict(row) for row in sorted(workers, key=lambda row: -row["id"])}
+        self.workers = {
+            (row["cluster_id"], row["name"]): dict(row) for row in sorted(workers, key=lambda row: -row["id"])
+        }
         self.jobs = {(row["cluster_id"], row["uuid"]): dict(row) for row in sorted(jobs, key=lambda row: -row["id"])}
         self.worker_log, self.job_log, self.outbox, self.rejected = [], [], [], []
 
@@ -47,7 +49,8 @@ class OneByOne:
         elif op == "announce" and worker and not led:
             self._change_worker(worker, call, lstatus="candidate")
         elif op == "check" and worker:
-            wins = not led and max((peer["name"] for peer in peers if peer["lstatus"] == "candidate"), default=None) == key[1]
+            candidates = [peer["name"] for peer in peers if peer["lstatus"] == "candidate"]
+            wins = not led and max(candidates, default=None) == call["name"]
             for peer in peers if wins else ():
                 peer["lstatus"] = ""
             self._change_worker(worker, call, lstatus="leader" if wins else "")

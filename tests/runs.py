@@ -62,7 +62,10 @@ class Runner:
     def __init__(self, spark: SparkSession, slicing_spark: SparkSession, data_folder: Path, scratch: Path):
         self.spark, self.slicing_spark, self.data_folder, self.scratch = spark, slicing_spark, data_folder, scratch
         self.awkward = AwkwardTables(seed=1).build()
-        self.made = {"awkward": write_store(scratch / "awkward", self.awkward), "empty": write_store(scratch / "empty", {})}
+        self.made = {
+            "awkward": write_store(scratch / "awkward", self.awkward),
+            "empty": write_store(scratch / "empty", {}),
+        }
 
     def run(self, job: str, tables: str) -> Run:
         target = self.scratch / f"{job}-{tables}"
@@ -75,7 +78,7 @@ class Runner:
         return Run(job, source, target, report.toArrow(), physical_plan(report))
 
     def _interrupted_start(self, job: str, target: Path) -> str:
-        """Stream all files but the last, leave things as a stop just before the last commit would, and add that file."""
+        """Stream all files but one, leave things as a stop just before the last commit would, and add that file."""
         source = self.scratch / f"{job}-arrivals"
         source.mkdir()
         for table in SCHEMAS.keys() - STREAMED_FEEDS:
@@ -92,4 +95,6 @@ class Runner:
         for feed in STREAMED_FEEDS:
             rows = random.Random(0).sample(self.awkward[feed], len(self.awkward[feed]))
             (source / f"{feed}.parquet").mkdir(exist_ok=True)
-            pq.write_table(arrow_table(feed, rows[part::FILES_PER_FEED]), source / f"{feed}.parquet" / f"{part}.parquet")
+            pq.write_table(
+                arrow_table(feed, rows[part::FILES_PER_FEED]), source / f"{feed}.parquet" / f"{part}.parquet"
+            )

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetledger.model import SNAPSHOT_AT
 from fleetledger.sources.schemas import SCHEMAS
 
-PAYLOAD = pa.struct({"uuid": pa.string(), "reason": pa.string(), "grace_sec": pa.int32(), "targets": pa.list_(pa.string())})
+PAYLOAD = pa.struct(
+    {"uuid": pa.string(), "reason": pa.string(), "grace_sec": pa.int32(), "targets": pa.list_(pa.string())}
+)
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -92,7 +94,8 @@ def assert_same_rows(actual: Sequence[dict], expected: Sequence[dict]) -> None:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Compare column names, types and rows."""
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema], (actual.schema, expected.schema)
+    got, wanted = ([f"{field.name} {field.type}" for field in table.schema] for table in (actual, expected))
+    assert got == wanted, f"\n     got {got}\nexpected {wanted}"
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 

@@ -27,5 +27,6 @@ def test_options_are_read_by_their_type():
 
 def test_a_job_runs_and_writes_its_report(spark, sample, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "open_session", lambda: spark)
-    cli.main(["top_k", sample, "--table", "workers", "--keys", '["id desc"]', "--limit", "2", "--report", f"{tmp_path}/top.parquet"])
+    options = ["--table", "workers", "--keys", '["id desc"]', "--limit", "2"]
+    cli.main(["top_k", sample, *options, "--report", f"{tmp_path}/top.parquet"])
     assert read_rows(tmp_path, "top") == sorted(read_rows(sample, "workers"), key=lambda row: -row["id"])[:2]

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 from fleetledger.model import FEED_END, SNAPSHOT_AT
-from fleetledger.plans import coordination
+from fleetledger.plans import coordination, rebuild
 from tests.one_by_one import OneByOne, in_order
 from tests.runs import Run, ran
 from tests.support import assert_same_rows, at, pick, rows_of, without
@@ -44,7 +44,8 @@ def test_failover_spreads_homeless_jobs_over_eligible_workers(run: Run):
         move, allowed = moves[job["id"]], set(filter(None, (job["worker_affinity"] or "").split(",")))
         live = {name for cluster, name in alive - dead if cluster == job["cluster_id"]}
         eligible = live & allowed if allowed else live
-        assert (move["reason"], move["old_worker"], move["n_eligible"]) == (reasons[job["status"]], job["worker"], len(eligible))
+        assert (move["reason"], move["old_worker"]) == (reasons[job["status"]], job["worker"])
+        assert move["n_eligible"] == len(eligible)
         assert move["new_worker"] in (eligible or {None})
         assert move["status"] == written[job["id"]]["status"] == ("waiting" if eligible else "unassigned")
         assert written[job["id"]]["worker"] == (move["new_worker"] if eligible else job["worker"])
@@ -69,7 +70,8 @@ def test_replaying_all_feeds_equals_taking_the_calls_one_by_one(run: Run):
 
     def send(call: dict) -> None:
         if call["cmd"] is not None and call["valid_msec"] is not None:
-            store.outbox.append({**call, "created": call["ts"], "valid_until": call["ts"] + timedelta(milliseconds=call["valid_msec"])})
+            valid_until = call["ts"] + timedelta(milliseconds=call["valid_msec"])
+            store.outbox.append({**call, "created": call["ts"], "valid_until": valid_until})
 
     handlers = {"worker_requests": store.worker_call, "job_requests": store.job_call, "message_sends": send}
     calls = [(call, handle) for feed, handle in handlers.items() for call in in_order(run.input(feed))]
@@ -91,18 +93,23 @@ def test_replaying_all_feeds_equals_taking_the_calls_one_by_one(run: Run):
     delivered, waiting = [], []
     for message in sorted(run.input("messages"), key=lambda row: row["id"]) + store.outbox:
         facts = {name: message[name] for name in ("cluster_id", "worker", "cmd", "created", "valid_until")}
-        in_time = [ts for ts in polls[message["cluster_id"], message["worker"]] if message["created"] <= ts <= message["valid_until"]]
+        in_time = [
+            ts
+            for ts in polls[message["cluster_id"], message["worker"]]
+            if message["created"] <= ts <= message["valid_until"]
+        ]
         if in_time:
             delivered.append({**facts, "delivered_at": min(in_time)})
         elif message["valid_until"] >= FEED_END:
             waiting.append(facts)
     assert_same_rows(run.output("deliveries"), delivered)
     assert without(sorted(run.output("messages"), key=lambda row: row["id"]), "id", "content") == waiting
-    assert [sum(row[name] for row in run.report) for name in ("n_delivered", "n_queued")] == [len(delivered), len(waiting)]
+    assert sum(row["n_delivered"] for row in run.report) == len(delivered)
+    assert sum(row["n_queued"] for row in run.report) == len(waiting)
 
 
 @ran("replay_coordinator", on="sf0.001")
 def test_a_finished_replay_is_not_done_again(run: Run, spark):
     before = {path: path.stat().st_mtime_ns for path in run.target.rglob("*.parquet")}
-    assert_same_rows(rows_of(coordination.replay_coordinator(spark, run.source, str(run.target))), run.report)
+    assert_same_rows(rows_of(rebuild.replay_coordinator(spark, run.source, str(run.target))), run.report)
     assert {path: path.stat().st_mtime_ns for path in run.target.rglob("*.parquet")} == before

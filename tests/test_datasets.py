@@ -6,7 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from fleetledger.operators import evolution
+from fleetledger.operators import dumps, upgrades
 from fleetledger.plans import datasets
 from fleetledger.sources.schemas import DATA_TABLES, SCHEMAS
 from tests.one_by_one import in_order
@@ -17,11 +17,17 @@ from tests.support import arrow_table, assert_same_rows, frame, pick, read_rows,
 @ran("load_dumps")
 def test_every_dump_line_is_loaded_or_quarantined(run: Run):
     bodies = {line["line_id"]: line["body"] for line in run.input("dump_lines")}
-    refused = [{"line_id": row["line_id"], "body": bodies[row["line_id"]], "reason": row["outcome"]} for row in run.report]
+    refused = [
+        {"line_id": row["line_id"], "body": bodies[row["line_id"]], "reason": row["outcome"]} for row in run.report
+    ]
     assert_same_rows(run.output("rejected"), [row for row in refused if row["reason"] != "loaded"])
     for table in DATA_TABLES:
-        fields = [name for name in evolution.REQUIRED_FIELDS[table] if SCHEMAS[table][name] in ("bigint", "string")]
-        loaded = [json.loads(bodies[row["line_id"]]) for row in run.report if (row["table_name"], row["outcome"]) == (table, "loaded")]
+        fields = [name for name in dumps.REQUIRED_FIELDS[table] if SCHEMAS[table][name] in ("bigint", "string")]
+        loaded = [
+            json.loads(bodies[row["line_id"]])
+            for row in run.report
+            if (row["table_name"], row["outcome"]) == (table, "loaded")
+        ]
         assert loaded and pick(run.output(table), *fields) == pick(loaded, *fields)
 
 
@@ -30,7 +36,9 @@ def test_an_upgrade_records_the_version_of_upgraded_clusters_only(run: Run):
     skipped = {row["cluster_id"] for row in run.output("skipped_clusters")}
     upgraded = {line["cluster_id"] for line in run.input("dump_lines")} - skipped
     settings = {(row["cluster_id"], row["name"]): row["value"] for row in run.input("cluster_settings")}
-    assert {settings[cluster, "db_version"] for cluster in skipped} == {" 17", "17\n", "", "18", "1234567890", "+4", "١٧"}
+    assert {
+        settings[cluster, "db_version"] for cluster in skipped
+    } == {" 17", "17\n", "", "18", "1234567890", "+4", "١٧"}
     settings.update({(cluster, "db_version"): "17" for cluster in upgraded})
     assert {(row["cluster_id"], row["name"]): row["value"] for row in run.output("cluster_settings")} == settings
     assert {table: len(run.output(table)) for table in DATA_TABLES} == Counter(row["table_name"] for row in run.report)
@@ -47,7 +55,9 @@ def test_upgrading_upgraded_data_changes_nothing(run: Run, spark, tmp_path):
 
 def test_versions_are_judged_against_the_expected_one(spark):
     stored = [{"cluster_id": n, "name": "db_version", "value": str(n)} for n in (1, 2, 3)]
-    audit = evolution.audit_versions(frame(spark, "cluster_settings", *stored), frame(spark, "workers", {"cluster_id": 0}), expected=2)
+    audit = upgrades.audit_versions(
+        frame(spark, "cluster_settings", *stored), frame(spark, "workers", {"cluster_id": 0}), expected=2
+    )
     expected = [(-1, "missing", 2), (1, "behind", 1), (2, "current", 0), (3, "ahead", 0)]
     assert pick(rows_of(audit), "db_version", "verdict", "pending_steps") == expected
 

@@ -20,7 +20,9 @@ def test_active_workers_are_within_five_percent(run: Run):
     assert sorted(row["window_start"] for row in run.report) == sorted(active)
     for row in run.report:
         for minutes in (1, 10):
-            exact = len(set().union(*(active[row["window_start"] - timedelta(minutes=back)] for back in range(minutes))))
+            exact = len(
+                set().union(*(active[row["window_start"] - timedelta(minutes=back)] for back in range(minutes)))
+            )
             assert abs(row[f"workers_{minutes}m"] - exact) <= max(2, 0.05 * exact)
 
 
@@ -39,7 +41,8 @@ def test_gap_quantiles_are_real_gaps_of_nearly_the_right_rank(run: Run):
         for percent in (50, 90, 99):
             value, slack = row[f"p{percent}_s"], 0.005 * len(exact) + 1
             assert value in exact
-            assert bisect_left(exact, value) + 1 - slack <= percent / 100 * len(exact) <= bisect_right(exact, value) + slack
+            first, last = bisect_left(exact, value) + 1, bisect_right(exact, value)
+            assert first - slack <= percent / 100 * len(exact) <= last + slack
 
 
 @ran("approx_frequent_errors", on=TABLES)

@@ -33,7 +33,12 @@ def test_epoch_millis_count_downwards_and_come_back(spark):
 
 def test_time_arithmetic_ignores_daylight_saving(spark):
     start, end = times.moment(SKIPPED_HOUR - timedelta(hours=1)), times.moment(SKIPPED_HOUR)
-    results = evaluate(spark, times.seconds_between(start, end), times.floor_to(end, times.MINUTE), times.plus_millis(start, F.lit(3_600_000)))
+    results = evaluate(
+        spark,
+        times.seconds_between(start, end),
+        times.floor_to(end, times.MINUTE),
+        times.plus_millis(start, F.lit(3_600_000)),
+    )
     assert results == [3600.0, datetime(2025, 3, 9, 2, 30), SKIPPED_HOUR]
 
 
@@ -44,7 +49,8 @@ def test_a_zoned_instant_is_converted_to_utc(spark):
 
 def test_an_endless_validity_does_not_overflow(spark):
     now = times.moment(SKIPPED_HOUR)
-    assert evaluate(spark, times.plus_millis(now, F.lit(2**63 - 1)) > now, times.plus_millis(now, F.lit(-(2**63))) < now) == [True, True]
+    never, long_ago = times.plus_millis(now, F.lit(2**63 - 1)), times.plus_millis(now, F.lit(-(2**63)))
+    assert evaluate(spark, never > now, long_ago < now) == [True, True]
 
 
 def test_affinity_lists_drop_empty_items_and_trim_nothing(spark):
@@ -68,18 +74,38 @@ def test_only_ascii_letters_lose_their_case(spark):
 
 def test_only_a_whole_json_object_is_a_document(spark):
     # Broken on purpose for this test.
-    broken = ["", "null", "[{}]", '{"a":1} x', "{}{}", "{},{}", "{},1]", '{"a":1,}', "{'a':1}", '{"a":NaN}', "{} // note"]
+    broken = [
+        "",
+        "null",
+        "[{}]",
+        '{"a":1} x',
+        "{}{}",
+        "{},{}",
+        "{},1]",
+        '{"a":1,}',
+        "{'a':1}",
+        '{"a":NaN}',
+        "{} // note",
+    ]
     readable = dict(parse(spark, [" {} ", '{"a":1,"a":2}', *broken]).select("text", F.isnotnull("doc")).collect())
     assert {text for text, is_document in readable.items() if is_document} == {" {} ", '{"a":1,"a":2}'}
 
 
 def test_comments_are_skipped_outside_strings_only(spark):
     cases = ['/* "a": "no" */ {"a": "http://x/*y*/"} // end', '{"a": "x"} /* never closed']
-    assert [row[0] for row in parse(spark, cases, comments=True).select(documents.json_string("doc", "a")).collect()] == ["http://x/*y*/", None]
+    values = parse(spark, cases, comments=True).select(documents.json_string("doc", "a"))
+    assert [value for (value,) in values.collect()] == ["http://x/*y*/", None]
 
 
 def test_getters_do_not_convert_between_json_types(spark):
-    getters = (documents.json_string, documents.json_integer, documents.json_number, documents.json_flag, documents.has_value, documents.has_field)
+    getters = (
+        documents.json_string,
+        documents.json_integer,
+        documents.json_number,
+        documents.json_flag,
+        documents.has_value,
+        documents.has_field,
+    )
     cases = {
         '{"a": "7"}': ("7", None, None, None, True, True),
         '{"a": 7}': (None, 7, 7.0, True, True, True),

@@ -23,7 +23,9 @@ FORECASTS = {
 
 def area_under_curve(rows: list[dict], score: str, outcome: str) -> float:
     negatives = sorted(row[score] for row in rows if not row[outcome])
-    ranks = ((bisect_left(negatives, row[score]) + bisect_right(negatives, row[score])) / 2 for row in rows if row[outcome])
+    ranks = (
+        (bisect_left(negatives, row[score]) + bisect_right(negatives, row[score])) / 2 for row in rows if row[outcome]
+    )
     return mean(ranks) / len(negatives)
 
 
@@ -51,7 +53,8 @@ def test_worker_outcomes(run: Run):
         beats[beat["cluster_id"], beat["worker"]].add(beat["ts"])
     expected = []
     for worker, times in beats.items():
-        past, coming = sorted(ts for ts in times if ts < at(1200)), sorted(ts for ts in times if at(1200) <= ts < at(1800))
+        past = sorted(ts for ts in times if ts < at(1200))
+        coming = sorted(ts for ts in times if at(1200) <= ts < at(1800))
         if past and past[-1] >= at(1170):
             expected.append((*worker, silences(past), silences([past[-1], *coming, at(1800)]) > 0))
     assert pick(run.report, "cluster_id", "worker", "past_timeouts", "timed_out") == sorted(expected)
@@ -116,6 +119,11 @@ def test_planted_oddities_are_found_and_explained(spark):
     beats = [{"worker": name, "ts": at(second)} for name, period in periods.items() for second in range(0, 300, period)]
     states = [{"id": n, "name": "flapping", "ts": at(-n), "status": "dead" if n % 2 else "alive"} for n in range(60)]
     failures = [{"worker": "failing", "status": "error"}] * 50
-    tables = frame(spark, "heartbeats", *beats), frame(spark, "worker_history", *states), frame(spark, "job_history", *failures)
+    given = {"heartbeats": beats, "worker_history": states, "job_history": failures}
+    tables = [frame(spark, table, *rows) for table, rows in given.items()]
     flagged = rows_of(anomalies.rank_workers(anomalies.worker_profiles(*tables), threshold=5).where("abnormal"))
-    assert pick(flagged, "worker", "main_trait") == [("failing", "job_errors"), ("flapping", "deaths"), ("frantic", "ping_interval")]
+    assert pick(flagged, "worker", "main_trait") == [
+        ("failing", "job_errors"),
+        ("flapping", "deaths"),
+        ("frantic", "ping_interval"),
+    ]

@@ -23,7 +23,8 @@ def test_taking_the_next_message_leaves_the_other_live_ones(run: Run):
 
 @ran("drain_messages")
 def test_draining_leaves_the_unpolled_messages_and_counts_as_a_ping(run: Run):
-    assert pick(run.output("messages"), "id") == pick((row for row in run.report if row["outcome"] == "remaining"), "id")
+    remaining = [row for row in run.report if row["outcome"] == "remaining"]
+    assert pick(run.output("messages"), "id") == pick(remaining, "id")
     pollers = set(pick((beat for beat in run.input("heartbeats") if beat["kind"] == "poll"), "cluster_id", "worker"))
     expected = [
         {**row, "last_ping": max(row["last_ping"], SNAPSHOT_AT)} if (row["cluster_id"], row["name"]) in pollers else row
@@ -34,7 +35,9 @@ def test_draining_leaves_the_unpolled_messages_and_counts_as_a_ping(run: Run):
 
 @ran("deliver_messages")
 def test_delivery_writes_each_message_to_at_most_one_place(run: Run):
-    delivered, queued = ([row for row in run.report if row["outcome"] == outcome] for outcome in ("delivered", "queued"))
+    delivered, queued = (
+        [row for row in run.report if row["outcome"] == outcome] for outcome in ("delivered", "queued")
+    )
     assert_same_rows(run.output("deliveries"), delivered)
     assert all(row["content"] is not None for row in run.output("deliveries"))
     facts = ("cluster_id", "worker", "cmd", "valid_until")
@@ -43,6 +46,10 @@ def test_delivery_writes_each_message_to_at_most_one_place(run: Run):
 
 
 def test_drained_ids_are_not_used_again(spark):
-    sends = frame(spark, "message_sends", *({"seq": n, "ts": at(0), "worker": "w", "cmd": f"c{n}", "valid_msec": 1} for n in (9, 4)))
+    sends = frame(
+        spark,
+        "message_sends",
+        *({"seq": n, "ts": at(0), "worker": "w", "cmd": f"c{n}", "valid_msec": 1} for n in (9, 4)),
+    )
     queue = mutations.insert_rows(frame(spark, "messages"), messages.compose(sends).accepted, last_id=41)
     assert pick(rows_of(queue), "id", "cmd", "content") == [(42, "c4", "null"), (43, "c9", "null")]

@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from fleetledger.model import FEED_END
+from fleetledger.model import FEED_END, WORKER
 from fleetledger.operators import elections, jobs, journals, workers
 from tests.one_by_one import OneByOne, in_order
 from tests.runs import Run, ran
@@ -73,7 +73,9 @@ def test_replays_keep_stored_ids_and_give_new_rows_higher_ones(run: Run):
 def test_assignments_that_name_a_worker_send_it_a_start_command(run: Run):
     named = [entry for entry in one_by_one(run).job_log if entry["worker"]]
     assert pick(run.output("outbox"), "seq", "worker", "created") == pick(named, "seq", "worker", "ts")
-    assert {(row["cmd"], (row["valid_until"] - row["created"]).seconds) for row in run.output("outbox")} == {("start", 30)}
+    assert {
+        (row["cmd"], (row["valid_until"] - row["created"]).seconds) for row in run.output("outbox")
+    } == {("start", 30)}
 
 
 @ran("stop_jobs")
@@ -115,13 +117,15 @@ def test_logging_appends_to_the_stored_history(run: Run):
 def test_an_election_logs_every_resolved_candidate(run: Run):
     results = [entry for entry in run.output("worker_log") if entry["lstatus"] != "candidate"]
     resolved = [row for row in run.report if row["outcome"] in ("elected", "lost")]
-    assert pick(results, "cluster_id", "name", "lstatus", "ts") == pick(resolved, "cluster_id", "name", "lstatus", "last_ping")
+    assert pick(results, *WORKER, "lstatus", "ts") == pick(resolved, *WORKER, "lstatus", "last_ping")
 
 
 def test_names_compare_as_text_in_an_election(spark):
     stored = [{"id": n, "name": f"node{n}", "status": "alive", "lstatus": "", "last_ping": at(0)} for n in (9, 10)]
     announcements = [{"seq": n, "name": f"node{n}", "op": "announce", "ts": at(n)} for n in (9, 10, 99)]
-    change = elections.elect(frame(spark, "workers", *stored), frame(spark, "worker_requests", *announcements), FEED_END)
+    change = elections.elect(
+        frame(spark, "workers", *stored), frame(spark, "worker_requests", *announcements), FEED_END
+    )
     assert pick(rows_of(change.table), "name", "lstatus") == [("node10", ""), ("node9", "leader")]
     assert Counter(entry["lstatus"] for entry in rows_of(change.history)) == {"candidate": 2, "leader": 1, "": 1}
 
@@ -142,7 +146,8 @@ def test_operators_chain_from_empty_tables_to_a_running_job(spark):
     table = jobs.assign(table, job_call("assign", worker="w")).table
     table = jobs.set_status(table, job_call("set_status", worker="w", status="running")).table
     listed = rows_of(jobs.describe(table))
-    assert pick(listed, "id", "status", "worker", "weight", "enabled", "affinity") == [(1, "running", "w", 1.0, False, [])]
+    expected = {"id": 1, "status": "running", "worker": "w", "weight": 1.0, "enabled": False, "affinity": []}
+    assert_same_rows(listed, [expected])
 
 
 def test_a_lookup_offers_the_whole_parsed_config(spark):

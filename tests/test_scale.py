@@ -44,11 +44,16 @@ def test_scans_equal_a_walk_through_each_key(either_spark):
         group = list(group)
         values = [row["value"] for row in group]
         for place, row in enumerate(group):
-            before, so_far, after = ([v for v in part if v is not None] for part in (values[:place], values[: place + 1], values[place + 1 :]))
+            before, so_far, after = (
+                [v for v in part if v is not None]
+                for part in (values[:place], values[: place + 1], values[place + 1 :])
+            )
             neighbours = {"previous": [None, *values][place], "following": [*values, None][place + 1]}
             carried = {"latest": [None, *so_far][-1], "earlier": [None, *before][-1], "later": [*after, None][0]}
             totals = {"total": sum(so_far), "high": max(so_far, default=None), "low": min(before, default=None)}
-            expected.append({**row, **neighbours, **carried, **totals, "place": place + 1, "from_end": len(group) - place})
+            expected.append(
+                {**row, **neighbours, **carried, **totals, "place": place + 1, "from_end": len(group) - place}
+            )
     assert scanned.rows.columns == list(expected[0])
     assert_same_rows(rows_of(scanned.rows), expected)
 
@@ -64,7 +69,7 @@ def test_a_thin_sample_finds_the_hot_key(spark):
     session = spark.newSession()
     session.conf.set(GROUP_ROWS_SETTING, "20000")
     rows = session.range(300_000).selectExpr("IF(id % 3 = 0, -1, id % 50) AS key")
-    assert rows_of(find_hot_keys(rows, ["key"])) == [{"key": -1}]
+    assert rows_of(find_hot_keys(rows, ["key"]).values) == [{"key": -1}]
     assert find_hot_keys(rows.where("key >= 0"), ["key"]) is None
 
 
@@ -74,7 +79,8 @@ def test_a_lookup_lets_spark_split_a_skewed_join(spark):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     rows = session.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 10 = 0, id, -1) AS key", "id")
-    joined = summarize(lookup(rows, summarize(rows, ["key"], first="min(id)"), ["key"]), ["key"], span="max(id - first)")
+    firsts = summarize(rows, ["key"], first="min(id)")
+    joined = summarize(lookup(rows, firsts, ["key"]), ["key"], span="max(id - first)")
     assert len(joined.collect()) == 6001
     assert "skew=true" in physical_plan(joined)
 
@@ -106,7 +112,11 @@ def test_replay_hands_state_through_every_slice(either_spark):
         if record:
             yield record, None
 
-    rows = [{"key": key, "n": n, "value": {0: 50, 70: 51}.get(n, n % 50)} for key, size in (("hot", 80), ("cold", 3)) for n in range(size)]
+    rows = [
+        {"key": key, "n": n, "value": {0: 50, 70: 51}.get(n, n % 50)}
+        for key, size in (("hot", 80), ("cold", 3))
+        for n in range(size)
+    ]
     answers = replay(either_spark.createDataFrame(pa.Table.from_pylist(rows)), ["key"], ["n"], beats_record)
     assert pick(rows_of(answers), "key", "n", "answer") == [("hot", 70, 0)]
 

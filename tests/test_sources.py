@@ -7,12 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fleetledger.plans import datasets, queue, search
+from fleetledger.plans import databases, history, jobs, queue, search
 from fleetledger.sources.archive import HistoryArchive
 from fleetledger.sources.database import Database
 from fleetledger.sources.folders import Folder, shared_folder
 from fleetledger.sources.store import Store, TargetInUse
-from tests.support import arrow_table, at, frame, physical_plan, pick, read_rows, rows_of, write_store
+from tests.support import arrow_table, assert_same_rows, at, frame, physical_plan, pick, read_rows, rows_of, write_store
 
 
 def test_a_stopped_run_leaves_no_partial_table_and_resumes(spark, sample, tmp_path):
@@ -20,7 +20,9 @@ def test_a_stopped_run_leaves_no_partial_table_and_resumes(spark, sample, tmp_pa
         Store(spark, sample).output(str(tmp_path), "job").write(**tables)
 
     with pytest.raises(Exception, match="made-up failure"):
-        attempt(done=spark.range(2), interrupted=spark.range(9).where("id < 8 OR raise_error('made-up failure') IS NULL"))
+        attempt(
+            done=spark.range(2), interrupted=spark.range(9).where("id < 8 OR raise_error('made-up failure') IS NULL")
+        )
     assert not (tmp_path / "interrupted.parquet").exists()
     attempt(done=spark.range(100), interrupted=spark.range(3))
     assert [len(read_rows(tmp_path, table)) for table in ("done", "interrupted")] == [2, 3]
@@ -29,7 +31,8 @@ def test_a_stopped_run_leaves_no_partial_table_and_resumes(spark, sample, tmp_pa
 def test_a_target_belongs_to_one_run(spark, tmp_path):
     message = {"id": 1, "valid_until": at(5)}
     source, target = write_store(tmp_path / "source", {"messages": [message]}), str(tmp_path / "target")
-    assert queue.expire_messages(spark, source, target).count() == queue.expire_messages(spark, source, target).count() == 1
+    for _ in range(2):
+        assert queue.expire_messages(spark, source, target).count() == 1
     with pytest.raises(TargetInUse):
         queue.expire_messages(spark, source, target, as_of=at(10))
     with pytest.raises(TargetInUse):
@@ -69,11 +72,33 @@ def test_a_second_database_load_adds_only_what_is_missing(spark):
     assert found.select(F.spark_partition_id()).distinct().count() == 3
 
 
-def test_the_database_evaluates_text_filters(spark, sample):
-    assert "*EqualTo(status,alive)" in physical_plan(datasets.jdbc_source(spark, sample, connections=1, where="status = 'alive'"))
+def test_one_clusters_database_is_imported_with_its_times_intact(spark):
+    url, worker = Database.embedded_url(spark), {"name": "é ", "status": "alive", "lstatus": ""}
+    rows = [{"id": n, **worker, "last_ping": datetime(2025, 3, 9, n, 30, 0, 1)} for n in (1, 2, 3)]
+    Database(url).append(frame(spark, "workers", *rows).drop("cluster_id"), "members")
+    imported = databases.import_table(spark, url, "workers", database_table="members", where="id > 1", cluster_id=7)
+    assert_same_rows(rows_of(imported), [{**row, "cluster_id": 7} for row in rows[1:]])
+
+
+def test_jobs_chain_by_listing_a_target_before_its_source(spark, tmp_path):
+    tables = {
+        "jobs": [{"id": 1, "uuid": "j", "status": "unassigned"}],
+        "job_history": [{"id": 40, "uuid": "j", "status": "unassigned"}],
+        "job_requests": [{"seq": 9, "ts": at(1), "uuid": "j", "op": "assign", "worker": "w"}],
+    }
+    base, assigned, appended = write_store(tmp_path / "base", tables), str(tmp_path / "one"), str(tmp_path / "two")
+    jobs.assign_jobs(spark, base, assigned)
+    added = history.append_by_products(spark, [assigned, base], appended)
+    assert pick(rows_of(added), "table_name", "n_added") == [("job_history", 1), ("messages", 1)]
+    store = Store(spark, [appended, assigned, base])
+    assert pick(rows_of(store.read("jobs")), "id", "status") == [(1, "waiting")]
+    assert pick(rows_of(store.read("job_history")), "id", "status") == [(40, "unassigned"), (41, "waiting")]
+    assert pick(rows_of(store.read("messages")), "id", "worker", "content") == [(1, "w", '{"uuid":"j"}')]
 
 
 def test_filters_and_column_lists_reach_the_parquet_scan(spark, sample):
     assert "EqualTo(lstatus,leader)" in physical_plan(search.filter_eq(spark, sample))
-    assert "ReadSchema: struct<id:bigint,uuid:string>" in physical_plan(search.project(spark, sample, fields=["id", "uuid"]))
+    assert "ReadSchema: struct<id:bigint,uuid:string>" in physical_plan(
+        search.project(spark, sample, fields=["id", "uuid"])
+    )
     assert "TakeOrderedAndProject" in physical_plan(search.top_k(spark, sample))

@@ -20,6 +20,13 @@ def test_report_equals_its_sql(run: Run):
         assert operator not in run.plan
 
 
-@ran("register_workers", "archive_job_history", "database_round_trip", "affinity_pools", "stream_worker_timeouts", on="empty")
+@ran(
+    "register_workers",
+    "archive_job_history",
+    "database_round_trip",
+    "affinity_pools",
+    "stream_worker_timeouts",
+    on="empty",
+)
 def test_jobs_that_look_at_their_input_first_cope_with_empty_tables(run: Run):
     assert_same_table(run.table, run_sql(run.source, defining_sql(JOBS[run.job])))

@@ -17,7 +17,9 @@ def test_a_keyed_table_merges_changes_snapshots_and_ignores_a_replay(spark, tmp_
     def content(before: int | None = None) -> list[tuple]:
         return pick(rows_of(table.read(before)), "id", "value")
 
-    table = tables.KeyedTable(Store(spark, str(tmp_path)), "table", "id int, value string", ["id"], rows((1, "a"), (2, "b")))
+    table = tables.KeyedTable(
+        Store(spark, str(tmp_path)), "table", "id int, value string", ["id"], rows((1, "a"), (2, "b"))
+    )
     table.merge(0, rows((3, "c")))
     table.revise(1, old=rows((1, "a"), (2, "b")), new=rows((2, "B")))
     table.merge(1, rows((2, "replayed")))
@@ -35,7 +37,9 @@ def test_a_late_heartbeat_withdraws_an_alert(spark, tmp_path):
     def alerts_after(*seconds: int) -> list[tuple]:
         beats = [{"seq": second, "worker": "w", "ts": at(second), "kind": "ping"} for second in seconds]
         pq.write_table(arrow_table("heartbeats", beats), feed / f"{seconds[0]}.parquet")
-        return pick(rows_of(liveness.stream_worker_timeouts(spark, str(feed.parent), str(tmp_path / "target"))), "dead_at")
+        return pick(
+            rows_of(liveness.stream_worker_timeouts(spark, str(feed.parent), str(tmp_path / "target"))), "dead_at"
+        )
 
     assert alerts_after(0, 60, 500) == [(at(30),), (at(90),)]
     assert alerts_after(30) == [(at(90),)]
@@ -52,4 +56,5 @@ def test_every_report_is_logged_once_per_job_row(run: Run):
 def test_every_applied_call_is_logged_once(run: Run):
     log = pq.read_table(run.target / "worker_history").to_pylist()
     assert len(set(pick(log, "seq"))) == len(log)
-    assert Counter(pick(log, "cluster_id", "name")) == Counter({(row["cluster_id"], row["name"]): row["n_logged"] for row in run.report})
+    counted = Counter({(row["cluster_id"], row["name"]): row["n_logged"] for row in run.report})
+    assert Counter(pick(log, "cluster_id", "name")) == counted

@@ -58,12 +58,14 @@ def test_fields_can_be_expressions_with_names(table):
 @pytest.mark.parametrize(("limit", "expected"), [(12, [2, 1, 3, 5, 4, 6]), (0, [2, 1, 3, 5, 4, 6]), (2, [2, 1])])
 def test_order_and_limit(table, limit, expected):
     assert ids(select_rows(table, order_by=["a", "b desc"], limit=limit)) == expected
-    assert pick(rows_of(rank_rows(table, ["a", "b desc"], "place", limit)), "place", "id") == list(enumerate(expected, 1))
+    ranked = rows_of(rank_rows(table, ["a", "b desc"], "place", limit))
+    assert pick(ranked, "place", "id") == list(enumerate(expected, 1))
 
 
 def test_insert_fills_omitted_fields_with_null_and_keeps_quotes(spark, table):
     record = spark.range(1).select(F.col("id").alias("seq"), F.lit("\"'").alias("b"))
-    assert rows_of(mutations.insert_rows(table, record).where("id > 6")) == [{"id": 7, "a": None, "b": "\"'", "c": None, "n": None}]
+    inserted = rows_of(mutations.insert_rows(table, record).where("id > 6"))
+    assert inserted == [{"id": 7, "a": None, "b": "\"'", "c": None, "n": None}]
 
 
 def test_update_sees_old_values_and_may_set_the_id(table):
@@ -72,7 +74,9 @@ def test_update_sees_old_values_and_may_set_the_id(table):
 
 
 def test_patch_takes_the_last_change_and_writes_nulls(spark, table):
-    changes = spark.sql("SELECT * FROM VALUES (2, 2L, NULL), (1, 2L, 'early'), (3, 99L, 'stray') AS changes(seq, id, b)")
+    changes = spark.sql(
+        "SELECT * FROM VALUES (2, 2L, NULL), (1, 2L, 'early'), (3, 99L, 'stray') AS changes(seq, id, b)"
+    )
     patched = rows_of(mutations.patch(table, changes, ["id"]))
     assert pick(patched, "id", "b", "n_requests")[:3] == [(1, "x", 0), (2, None, 2), (3, "baaab", 0)]
     assert len(patched) == 6
