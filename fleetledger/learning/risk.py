@@ -6,9 +6,7 @@ Counts enter as rates, because the second description rests on a longer past tha
 """
 
 from datetime import datetime, timedelta
-from functools import partial
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
@@ -18,7 +16,7 @@ from fleetledger.functions.times import interval, moment, seconds_between
 from fleetledger.model import HOST, JOB, WORKER_TIMEOUT
 from fleetledger.operators.heartbeats import gaps
 from fleetledger.scale.keyed import summarize
-from fleetledger.session import in_parallel
+from fleetledger.scale.timeline import Timeline, running_sum
 
 REGULARIZATION = 1e-3
 # Sums over partitions differ in their last bits from run to run; risks are cut short well above that noise.
@@ -95,14 +93,20 @@ def score(model: GeneralizedLinearRegressionModel, examples: DataFrame) -> DataF
 
 def quality(scored: DataFrame, outcome: str, baseline: str) -> DataFrame:
     """One row on how the risks held up: calibration, and the area under the ROC curve beside that of a plain count."""
-    labelled = scored.selectExpr(f"double({outcome}) AS label", "risk", f"double({baseline}) AS baseline")
-
-    def area(column: str) -> float:
-        return BinaryClassificationEvaluator(rawPredictionCol=column, numBins=0).evaluate(labelled)
-
-    totals = summarize(labelled, [], n_scored="count(*)", share="avg(label)", mean_risk="avg(risk)")
-    areas = [None, None]
-    if 0 < (totals.first().share or 0) < 1:
-        areas = in_parallel(scored.sparkSession, partial(area, "risk"), partial(area, "baseline"))
-    auc, baseline_auc = (F.lit(value).cast("double") for value in areas)
-    return totals.withColumns({"auc": auc, "baseline_auc": baseline_auc})
+    scores = scored.selectExpr(outcome, f"stack(2, true, risk, false, double({baseline})) AS (learned, score)")
+    ties = summarize(scores, ["learned", "score"], hits=f"count_if({outcome})", misses=f"count_if(NOT {outcome})")
+    ranked = Timeline.of(ties, ["learned"], ["score"]).scan(misses_so_far=running_sum("misses")).rows
+    # The area is the share of pairs of a hit and a miss in which the hit scores higher, with ties counting half.
+    area = "try_divide(sum(hits * (misses_so_far - misses / 2)), double(sum(hits)) * sum(misses))"
+    totals = summarize(
+        ranked, ["learned"], area=area, n="sum(hits + misses)", n_hits="sum(hits)", mass="sum(score * (hits + misses))"
+    )
+    return summarize(
+        totals,
+        [],
+        n_scored="zeroifnull(max(n))",
+        share="max(n_hits / n)",
+        mean_risk="max(IF(learned, mass / n, NULL))",
+        auc="max(IF(learned, area, NULL))",
+        baseline_auc="max(IF(learned, NULL, area))",
+    )

@@ -1,7 +1,7 @@
 """The graph inside each job config.
 
 A graph never extends beyond its own config. Spark parses it into an array of nodes, and every task walks the graphs
-that it has read, so nothing is shuffled.
+that it has, with no joins.
 """
 
 from collections import deque
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.documents import json_array, json_string
 from fleetledger.operators.configs import parts, with_config
 from fleetledger.scale.folds import ship
+from fleetledger.scale.sizing import spread
 
 Links = dict[str, list[str]]
 
@@ -22,7 +23,7 @@ def depths(jobs: DataFrame) -> DataFrame:
     """Each component's distance from a source, null if no data reaches it, and whether it lies on a loop."""
     ship(_walk_all)
     walk = F.arrow_udf(_walk_all, "array<struct<component:string, kind:string, depth:int, on_cycle:boolean>>")
-    graphs = with_config(jobs).withColumn("walked", walk(F.transform(parts("doc"), _node)))
+    graphs = with_config(spread(jobs)).withColumn("walked", walk(F.transform(parts("doc"), _node)))
     # A plain inline would make Spark test the array for emptiness first, and walk every graph twice.
     walked = graphs.selectExpr("id AS job_id", "cluster_id", "inline_outer(walked)").where("component IS NOT NULL")
     return walked.selectExpr("job_id", "component", "cluster_id", "kind", "depth", "on_cycle")

@@ -14,6 +14,7 @@ from fleetledger.functions.documents import (
 from fleetledger.functions.fields import affinity_text, effective_weight
 from fleetledger.model import JOB
 from fleetledger.scale.keyed import lookup, stack, summarize
+from fleetledger.scale.sizing import spread
 from fleetledger.scale.timeline import Timeline, previous
 
 IMPLEMENTATION = ("kind", "comp_type", "cmd")
@@ -59,8 +60,9 @@ def parts(doc: str) -> Column:
 
 def component_usage(jobs: DataFrame) -> DataFrame:
     """How many components, jobs, running jobs and clusters use each implementation of a source or stage."""
-    found = with_config(jobs).select("id", "cluster_id", "status", F.inline(parts("doc"))).where(is_object("part"))
-    components = found.withColumns({"comp_type": _text("part", "type"), "cmd": _text("part", "cmd")})
+    found = with_config(spread(jobs)).select("id", "cluster_id", "status", F.inline(parts("doc")))
+    fields = {"comp_type": _text("part", "type"), "cmd": _text("part", "cmd")}
+    components = found.where(is_object("part")).withColumns(fields)
     by_job = summarize(components, [*IMPLEMENTATION, "cluster_id", "id", "status"], n="count(*)")
     return summarize(
         by_job,

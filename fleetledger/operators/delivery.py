@@ -5,12 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.times import MICROSECOND, interval, moment, seconds_between
-from fleetledger.model import HOST
+from fleetledger.functions.times import MICROSECOND, floor_to, interval, moment, seconds_between
+from fleetledger.model import HOST, SHUTDOWN_VALIDITY
 from fleetledger.operators import periods
 from fleetledger.operators.feeds import polls
 from fleetledger.operators.results import Change
-from fleetledger.scale.keyed import first_signal, flag_members, stack, summarize
+from fleetledger.scale.keyed import first_signal, flag_members, lookup, stack, summarize
 from fleetledger.scale.numbering import continue_ids
 from fleetledger.scale.timeline import Timeline, running_count
 from fleetledger.sources.folders import materialize
@@ -21,6 +21,18 @@ def with_delivery(messages: DataFrame, heartbeats: DataFrame) -> DataFrame:
     return first_signal(messages, polls(heartbeats), HOST, "created", "valid_until", "delivered_at")
 
 
+def with_prompt_delivery(messages: DataFrame, heartbeats: DataFrame, validity: timedelta) -> DataFrame:
+    """:func:`with_delivery` for a few messages that are valid for at most ``validity``.
+
+    Each lies in at most two time slots of that length, so only the polls in those slots need to be sorted.
+    """
+    edges = messages.selectExpr(*HOST, "explode(array(created, valid_until)) AS ts")
+    slot = floor_to("ts", validity).alias("slot")
+    occupied = edges.select(*HOST, slot).distinct()
+    nearby = lookup(polls(heartbeats).select("*", slot), occupied, [*HOST, "slot"], "left_semi")
+    return with_delivery(messages, materialize(nearby.selectExpr(*HOST, "ts", "kind")))
+
+
 def in_flight(queue: DataFrame, outgoing: DataFrame) -> DataFrame:
     """Stored and newly sent messages together, each known by its ``origin`` and ``ref_id``."""
     return stack(
@@ -54,7 +66,7 @@ def deliver(queue: DataFrame, outgoing: DataFrame, heartbeats: DataFrame, as_of:
 def follow_shutdowns(commands: DataFrame, workers: DataFrame, requests: DataFrame, heartbeats: DataFrame) -> DataFrame:
     """Trace shutdown commands to their delivery and on to the worker's report that it has unloaded."""
     reports = requests.where("op = 'set_status' AND arg = 'unloaded'").withColumnRenamed("name", "worker")
-    delivered = materialize(with_delivery(commands, heartbeats))
+    delivered = materialize(with_prompt_delivery(commands, heartbeats, SHUTDOWN_VALIDITY))
     traced = first_signal(delivered, reports, HOST, "delivered_at", None, "unloaded_at")
     outcome = """
         CASE WHEN delivered_at IS NULL THEN 'undelivered'

@@ -10,6 +10,7 @@ from fleetledger.functions.fields import affinity_names, affinity_text, effectiv
 from fleetledger.functions.times import epoch_millis, from_epoch_millis, interval, moment, seconds_between
 from fleetledger.model import HOST, JOB, LEADER_LEASE, SNAPSHOT_AT, WORKER, WORKER_TIMEOUT
 from fleetledger.operators import configs
+from fleetledger.scale.sizing import spread
 from fleetledger.sources.store import Source, Store
 
 
@@ -59,7 +60,7 @@ def json_decode(spark: SparkSession, source: Source) -> DataFrame:
 
 def json_decode_commented(spark: SparkSession, source: Source) -> DataFrame:
     """Give the main facts of every registered config, which may hold comments."""
-    parsed = configs.with_config(Store(spark, source).read("jobs"))
+    parsed = configs.with_config(spread(Store(spark, source).read("jobs")))
     facts = configs.main_facts("doc")
     return parsed.withColumns(facts).selectExpr("id", *JOB, "doc IS NOT NULL AS readable", *facts)
 

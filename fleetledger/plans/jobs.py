@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.fields import affinity_text, is_set
 from fleetledger.functions.times import epoch_millis
-from fleetledger.model import HOST, JOB, START_VALIDITY
+from fleetledger.model import HOST, JOB, START_VALIDITY, STOP_VALIDITY
 from fleetledger.operators import config_graphs, configs, delivery, jobs, journals
 from fleetledger.sources.store import Source, Store
 
@@ -107,10 +107,10 @@ def stop_jobs(spark: SparkSession, source: Source, target: str | None = None) ->
     """Disable jobs, tell their workers to stop or kill them, and see whether each command arrived in time."""
     store = Store(spark, source)
     change = jobs.stop(store.read("jobs"), store.read("job_requests"))
-    sent = delivery.with_delivery(change.messages, store.read("heartbeats")).drop("cluster_id", "created")
+    sent = delivery.with_prompt_delivery(change.messages, store.read("heartbeats"), STOP_VALIDITY)
     results = store.output(target, "stop_jobs")
     results.write(jobs=change.table, job_log=change.history, outbox=change.messages, rejected=change.rejected)
-    return change.outcomes.selectExpr("seq", *JOB, "outcome").join(sent, "seq", "left")
+    return change.outcomes.selectExpr("seq", *JOB, "outcome").join(sent.drop("cluster_id", "created"), "seq", "left")
 
 
 def replay_job_requests(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.scale.sizing import stored_bytes
 from fleetledger.sources.folders import materialize
 
 GROUP_ROWS_SETTING = "spark.fleetledger.maxGroupRows"
@@ -59,7 +60,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    if _stored_bytes(rows) <= limit * SMALL_INPUT_BYTES_PER_ROW:
+    if stored_bytes(rows) <= limit * SMALL_INPUT_BYTES_PER_ROW:
         return None
     rate = min(1.0, PROBE_HITS / limit)
     keys = rows.selectExpr(*key)
@@ -71,9 +72,3 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     # Slices are hashed to tasks and may meet there, so they are cut to half the allowed size.
     slices = math.ceil(2 * sum(row["count"] for row in found) / (rate * limit))
     return HotKeys(values, min(slices, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-
-
-def _stored_bytes(rows: DataFrame) -> int:
-    """The size that Spark reports for all the tables behind ``rows``, which is huge if it knows none. Runs no job."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(tables.apply(place).computeStats().sizeInBytes() for place in range(tables.size()))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions import Expression
-from fleetledger.scale.timeline import Timeline, upcoming
+from fleetledger.functions.times import epoch_micros, from_epoch_micros
+from fleetledger.scale.timeline import Timeline, latest
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -63,12 +64,13 @@ def first_signal(
     """Add the column ``name``: the earliest ``ts`` among the key's signals from ``start`` to ``end``, both included.
 
     This forward as-of join lays rows and signals on one timeline, so its work is their sum and not their product.
-    ``rows`` must not hold copies. A null ``start`` matches nothing, and without ``end`` there is no upper bound.
+    Copies among ``rows`` count once. A null ``start`` matches nothing, and without ``end`` there is no upper bound.
     """
-    # The hash lets a hot key be sliced even where all its rows start at the same instant.
-    asking = rows.selectExpr(*key, f"{start} AS _at", "false AS _signal", "hash(*) AS _spread", "struct(*) AS _row")
-    events = stack(asking, signals.selectExpr(*key, "ts AS _at", "true AS _signal"))
-    line = Timeline.of(events, key, ["_at", "_signal", "_spread"], distinct=True)
-    answered = line.scan(_next=upcoming("IF(_signal, _at, NULL)")).rows.where("NOT _signal")
-    in_time = f"_next BETWEEN _at AND _row.{end}" if end else "_next >= _at"
-    return answered.selectExpr("_row.*", f"IF({in_time}, _next, NULL) AS {name}")
+    # Time runs backwards on this timeline, so a row's next signal is the latest one seen. Rows that start at the same
+    # instant are ordered by their content, which lets a hot key be sliced even there. Signals have none and go first.
+    events = stack(rows.selectExpr(*key, f"{start} AS ts", "struct(*) AS row"), signals.selectExpr(*key, "ts"))
+    reversed_time = events.withColumn("ts", -epoch_micros("ts"))
+    line = Timeline.of(reversed_time, key, ["ts", "row"], distinct=True).scan(signal=latest("nvl2(row, NULL, ts)"))
+    answered = line.where("row IS NOT NULL").derive(signal=from_epoch_micros("-signal")).rows
+    in_time = f"signal <= row.{end}" if end else "true"
+    return answered.selectExpr("row.*", f"IF({in_time}, signal, NULL) AS {name}")

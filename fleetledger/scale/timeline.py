@@ -97,18 +97,16 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], distinct: bool = False) -> "Timeline":
-        """Arrange ``rows``; with ``distinct``, copies of a row count once.
+        """Arrange ``rows``. With ``distinct``, rows that tie in key and order must be copies, and count once.
 
         This looks for hot keys straight away, so rows that are costly to compute should be materialized first.
         """
-        hot = find_hot_keys(rows, key)
-        if hot:
+        if hot := find_hot_keys(rows, key):
             whole, sliced = hot.cut(rows, order, distinct)
             rows = whole.unionByName(sliced)
-        if distinct:
-            # Copies share a partition, so removing them needs no shuffle besides the one that the scans need.
-            rows = rows.repartition(*key, *([SLICE] if hot else [])).distinct()
-        return cls(rows, key, order, sliced=hot is not None)
+        line = cls(rows, key, order, sliced=hot is not None)
+        # The sort that the scans need puts copies next to each other, and never in different slices.
+        return line._without_copies() if distinct else line
 
     @property
     def rows(self) -> DataFrame:
@@ -141,6 +139,12 @@ class Timeline:
         starts = self.scan(_before=previous(state)).where(f"NOT (_before <=> {state})")
         return replace(starts, frame=starts.frame.drop("_before"))
 
+    def _without_copies(self) -> "Timeline":
+        part = [*self.key, SLICE] if self.sliced else self.key
+        same = " AND ".join(f"{previous(value).over(part, self.order)} <=> {value}" for value in ("true", *self.order))
+        marked = self.frame.selectExpr("*", f"{same} AS _is_copy")
+        return replace(self, frame=marked.where("NOT _is_copy").drop("_is_copy"))
+
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
         """One row per slice of a hot key: at most ``MAX_HOT_KEYS`` plus the number of shuffle partitions."""
         position = f"struct({', '.join(self.order)})"

@@ -45,7 +45,7 @@ class Waits:
 
         stored = self.table.read(batch_id)
         known = stored.where(F.col("opens").between(first_opens, last_opens)).selectExpr("seq")
-        fresh = batch.where("opens IS NOT NULL").selectExpr(*self.columns).distinct().join(known, "seq", "left_anti")
+        fresh = batch.where("opens IS NOT NULL").selectExpr(*self.columns).join(known, "seq", "left_anti")
         old = stored.where(F.expr("state = 'open'") | (F.least("matched_at", "closes") >= first_signal_at))
         earlier_signals = self.signals.read(batch_id).where(F.col("ts").between(first_opens, last_closes))
 

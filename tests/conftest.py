@@ -26,8 +26,8 @@ TEST_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    return open_session("local[*]", {**TEST_SETTINGS, "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
+def spark() -> SparkSession:
+    return open_session("local[*]", TEST_SETTINGS)
 
 
 @pytest.fixture(scope="session")
