@@ -1,7 +1,8 @@
 """Strict reading and compact writing of JSON text.
 
 Documents are parsed into variants, which remember the JSON type of every value. The getters return null for a value of
-another type instead of converting it, so ``"7"`` is never taken for a number nor ``7`` for a string.
+another type instead of converting it, so ``"7"`` is never taken for a number nor ``7`` for a string. Each takes a
+variant and a path into it such as ``general.weight``; without a path it looks at the variant itself.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -29,62 +30,60 @@ def with_document(rows: DataFrame, text: str, name: str = "doc", comments: bool
     return parsed.withColumn(name, document).drop("_enclosed")
 
 
-def _get(doc: Expression, path: str, kind: str) -> Column:
-    return F.try_variant_get(doc, f"$.{path}" if path else "$", kind)
-
-
-def _get_if(doc: Expression, path: str, kind: str, json_types: str) -> Column:
-    json_type = F.schema_of_variant(_get(doc, path, "variant"))
-    return F.when(F.rlike(json_type, F.lit(f"^({json_types})")), _get(doc, path, kind))
+def to_document(value: Expression, keep_nulls: bool = False) -> Column:
+    """A struct, map or array as JSON without white space. A null value gives the text ``null``."""
+    text = F.to_json(as_column(value), {"ignoreNullFields": str(not keep_nulls)})
+    return F.coalesce(text, F.lit("null"))
 
 
 def has_field(doc: Expression, path: str) -> Column:
     """Whether the field is given at all, even as an explicit null."""
-    return F.isnotnull(_get(doc, path, "variant"))
-
+    return F.isnotnull(_variant(doc, path))
 
-def is_json_null(doc: Expression, path: str) -> Column:
-    """Whether the field is given as an explicit null."""
-    return F.is_variant_null(_get(doc, path, "variant"))
 
-
-def has_value(doc: Expression, path: str) -> Column:
-    """Whether the field is given and is not null."""
-    return F.isnotnull(_get(doc, path, "string"))
+def has_value(doc: Expression, path: str = "") -> Column:
+    """Whether the value is given and is not null."""
+    value = _variant(doc, path)
+    return F.isnotnull(value) & ~F.is_variant_null(value)
 
 
 def is_object(doc: Expression, path: str = "") -> Column:
-    """Whether the value at ``path``, by default the document itself, is an object."""
+    """Whether the value is an object."""
     return F.isnotnull(_get(doc, path, "struct<>"))
 
 
 def json_string(doc: Expression, path: str = "") -> Column:
-    """The string at ``path``, with escapes decoded."""
+    """A string, with escapes decoded."""
     return _get_if(doc, path, "string", "STRING")
 
 
-def json_integer(doc: Expression, path: str, kind: str = "bigint") -> Column:
-    """The integer at ``path``, if it fits the Spark type ``kind``."""
+def json_integer(doc: Expression, path: str = "", kind: str = "bigint") -> Column:
+    """An integer, if it fits the Spark type ``kind``."""
     return _get_if(doc, path, kind, "BIGINT")
 
 
-def json_number(doc: Expression, path: str) -> Column:
-    """The number at ``path``, as a double."""
+def json_number(doc: Expression, path: str = "") -> Column:
+    """A number, as a double."""
     return _get_if(doc, path, "double", "BIGINT|DECIMAL|DOUBLE")
 
 
-def json_flag(doc: Expression, path: str) -> Column:
-    """The boolean at ``path``, or whether the number there is non-zero."""
+def json_flag(doc: Expression, path: str = "") -> Column:
+    """A boolean, or whether a number is non-zero."""
     return _get_if(doc, path, "boolean", "BOOLEAN|BIGINT|DECIMAL|DOUBLE")
 
 
-def json_array(doc: Expression, path: str) -> Column:
-    """The array at ``path``, with variants as its items."""
+def json_array(doc: Expression, path: str = "") -> Column:
+    """An array, with variants as its items."""
     return _get(doc, path, "array<variant>")
 
 
-def json_field(doc: Expression, path: str, kind: str) -> Column:
-    """The value at ``path`` for a column of the Spark type ``kind``. Times are given in epoch milliseconds."""
+def json_members(doc: Expression, path: str = "") -> Column:
+    """An object, as a map of variants. Where many of the fields wanted are absent, this is much faster than paths."""
+    return _get(doc, path, "map<string,variant>")
+
+
+def json_typed(kind: str, doc: Expression, path: str = "") -> Column:
+    """The value for a column of the Spark type ``kind``. Times are given in epoch milliseconds."""
     if kind == "string":
         return json_string(doc, path)
     if kind == "double":
@@ -94,7 +93,13 @@ def json_field(doc: Expression, path: str, kind: str) -> Column:
     return json_integer(doc, path, "bigint" if kind == "bigint" else "int")
 
 
-def to_document(value: Expression, keep_nulls: bool = False) -> Column:
-    """A struct, map or array as JSON without white space. A null value gives the text ``null``."""
-    text = F.to_json(as_column(value), {"ignoreNullFields": str(not keep_nulls)})
-    return F.coalesce(text, F.lit("null"))
+def _get(doc: Expression, path: str, kind: str) -> Column:
+    return F.try_variant_get(as_column(doc), f"$.{path}" if path else "$", kind)
+
+
+def _variant(doc: Expression, path: str) -> Column:
+    return _get(doc, path, "variant") if path else as_column(doc)
+
+
+def _get_if(doc: Expression, path: str, kind: str, json_types: str) -> Column:
+    return F.when(F.rlike(F.schema_of_variant(_variant(doc, path)), F.lit(f"^({json_types})")), _get(doc, path, kind))

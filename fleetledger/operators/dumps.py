@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.documents import has_value, json_field, json_flag, to_document, with_document
+from fleetledger.functions.documents import has_value, json_flag, json_members, json_typed, to_document, with_document
 from fleetledger.functions.predicates import one_of
 from fleetledger.functions.times import from_epoch_millis
 from fleetledger.operators.validation import too_long
@@ -30,11 +30,11 @@ DUMP_FIELDS = {
 
 
 def decode(dump_lines: DataFrame) -> DataFrame:
-    """Each distinct line with its parsed ``doc`` and a column per field, null if absent or mistyped."""
-    fields = {name: json_field("doc", name, kind) for name, kind in DUMP_FIELDS.items()}
+    """Each distinct line with its fields as the map ``doc``, and a column per field, null if absent or mistyped."""
+    fields = {name: json_typed(kind, f"doc.{name}") for name, kind in DUMP_FIELDS.items()}
     # Early layouts wrote enabled as a boolean.
-    fields["enabled"] = F.coalesce(fields["enabled"], json_flag("doc", "enabled").cast("int"))
-    return with_document(dump_lines.distinct(), "body").withColumns(fields)
+    fields["enabled"] = F.coalesce(fields["enabled"], json_flag("doc.enabled").cast("int"))
+    return with_document(dump_lines.distinct(), "body").withColumn("doc", json_members("doc")).withColumns(fields)
 
 
 def encode(lines: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def why_unreadable() -> Column:
 def check_lines(dump_lines: DataFrame) -> DataFrame:
     """Decode the lines and give each an ``outcome``: ``loaded``, or the first constraint that it breaks."""
     required = sorted({name for names in REQUIRED_FIELDS.values() for name in names})
-    lines = decode(dump_lines).withColumns({f"has_{name}": has_value("doc", name) for name in required})
+    lines = decode(dump_lines).withColumns({f"has_{name}": has_value(f"doc.{name}") for name in required})
     fault = (
         why_unreadable()
         .when(_any_required_field("NOT has_{}"), "missing")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.documents import has_field, is_json_null, json_field, with_document
+from fleetledger.functions.documents import has_field, has_value, json_typed, with_document
 from fleetledger.operators.results import Checked
 from fleetledger.scale.keyed import flag_members
 from fleetledger.sources.folders import materialize
@@ -34,8 +34,8 @@ def read_patches(
     """
     reason = F.when(F.isnull("doc"), "bad_json")
     for name in fields:
-        unusable = has_field("doc", name) & F.isnull(name)
-        reason = reason.when(unusable & ~is_json_null("doc", name) if name in nullable else unusable, f"bad_{name}")
+        needs_value = has_value("doc", name) if name in nullable else has_field("doc", name)
+        reason = reason.when(needs_value & F.isnull(name), f"bad_{name}")
     given = {name: F.when(has_field("doc", name), F.array(name)) for name in fields}
     parsed = _typed(edits, table, "update", fields).withColumns({**given, "reason": reason, "id": F.col("row_id")})
     located = flag_members(parsed.drop("doc"), rows, ROW, "found")
@@ -45,7 +45,7 @@ def read_patches(
 
 def _typed(edits: DataFrame, table: str, op: str, fields: Sequence[str]) -> DataFrame:
     chosen = edits.where((F.col("table_name") == table) & (F.col("op") == op)).distinct()
-    values = {name: json_field("doc", name, SCHEMAS[table][name]) for name in fields}
+    values = {name: json_typed(SCHEMAS[table][name], "doc", name) for name in fields}
     return with_document(chosen, "body").withColumns(values)
 
 

@@ -43,13 +43,9 @@ def assign(jobs: DataFrame, requests: DataFrame, validity: timedelta = START_VAL
     Neither the worker nor the job's affinity or enabled flag is checked.
     """
     assignments = calls(requests, ["assign"], "uuid", "worker", "'waiting' AS status", "ts AS last_ping")
-    change = _store(jobs, assignments)
-    starts = summarize(assignments.where("worker <> ''"), JOB, n_starts="count(*)")
-    return Change(
-        lookup(change.table.drop("n_starts"), starts, JOB).fillna({"n_starts": 0}),
-        history=change.history,
-        messages=messages.starts(change.history, validity),
-    )
+    change = _store(jobs, assignments, n_starts="worker <> ''")
+    log = materialize(change.history)
+    return Change(change.table, history=log, messages=messages.starts(log, validity))
 
 
 def set_pid(jobs: DataFrame, requests: DataFrame) -> Change:
@@ -62,11 +58,12 @@ def set_enabled(jobs: DataFrame, requests: DataFrame) -> Change:
     return _store(jobs, calls(requests, ["enable", "disable"], "uuid", "IF(op = 'enable', 1Y, 0Y) AS enabled"))
 
 
-def _store(jobs: DataFrame, changes: DataFrame) -> Change:
+def _store(jobs: DataFrame, changes: DataFrame, **tallies: str) -> Change:
     """Apply unconditional changes that all set the same columns, so the state after each needs no earlier one."""
     untouched = jobs.drop("config", *(name for name in changes.columns if name not in JOB))
     states = lookup(changes, first_per_key(untouched, JOB), JOB, "inner")
-    return Change(mutations.patch(jobs, changes.drop("ts"), JOB), history=history.entries(states, "job_history"))
+    table = mutations.patch(jobs, changes.drop("ts"), JOB, **tallies)
+    return Change(table, history=history.entries(states, "job_history"))
 
 
 def status_reports(requests: DataFrame) -> DataFrame:

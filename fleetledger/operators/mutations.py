@@ -38,16 +38,17 @@ def delete_where(table: DataFrame, condition: Expression) -> DataFrame:
     return table.where(~F.coalesce(as_column(condition), F.lit(False)))
 
 
-def patch(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def patch(table: DataFrame, changes: DataFrame, key: Sequence[str], **tallies: str) -> DataFrame:
     """Give every row the values of its key's last change, and count the changes as ``n_requests``.
 
-    ``changes`` has ``seq``, the key and the columns to set. Nulls are written, and unknown keys change nothing.
+    ``changes`` has ``seq``, the key and the columns to set. Nulls are written, and unknown keys change nothing. Each of
+    ``tallies`` adds a column that counts the changes which meet its condition.
     """
     fields = _payload(changes, key)
-    last = summarize(changes, key, _new=f"max_by(struct({', '.join(fields)}), seq)", n_requests="count(*)")
+    counts = {name: f"count_if({condition})" for name, condition in {"n_requests": "true", **tallies}.items()}
+    last = summarize(changes, key, _new=f"max_by(struct({', '.join(fields)}), seq)", **counts)
     values = {name: F.expr(f"nvl2(_new, _new.{name}, {name})") for name in fields}
-    patched = lookup(table.drop("n_requests"), last, key)
-    return patched.withColumns({**values, "n_requests": F.expr("zeroifnull(n_requests)")}).drop("_new")
+    return lookup(table.drop(*counts), last, key).withColumns(values).drop("_new").fillna(0, list(counts))
 
 
 def patch_fields(table: DataFrame, edits: DataFrame, key: Sequence[str]) -> DataFrame:

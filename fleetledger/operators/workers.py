@@ -4,10 +4,12 @@ A name can be stored more than once in a cluster. Changes then go to all of its
 or be logged it is the one with the lowest id.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.times import epoch_millis
+from fleetledger.functions.times import epoch_millis, moment
 from fleetledger.model import WORKER
 from fleetledger.operators import history, mutations
 from fleetledger.operators.feeds import calls
@@ -64,9 +66,13 @@ def revive(workers: DataFrame, heartbeats: DataFrame) -> DataFrame:
     return apply_heartbeats(workers, heartbeats).withColumns(updates)
 
 
-def describe(workers: DataFrame) -> DataFrame:
-    """The status listing: ``last_ping`` in epoch milliseconds and ``last_ping_d`` as a timestamp."""
-    listed = workers.withColumns({"last_ping": epoch_millis("last_ping"), "last_ping_d": F.col("last_ping")})
+def describe(workers: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The status listing: ``last_ping`` in epoch milliseconds and ``last_ping_d`` as a timestamp.
+
+    A worker that has never pinged is listed as having done so at ``as_of``.
+    """
+    last_ping = F.coalesce("last_ping", moment(as_of))
+    listed = workers.withColumns({"last_ping": epoch_millis(last_ping), "last_ping_d": last_ping})
     return listed.selectExpr("id", *WORKER, "status", "lstatus", "last_ping", "last_ping_d")
 
 

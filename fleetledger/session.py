@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     # A JSON object that repeats a key keeps the last value instead of counting as unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job compiles more classes than the default of 100, and would keep compiling the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -38,14 +38,17 @@ class Waits:
         extent = stack(batch, self.clock.read(batch_id, newest_only=True)).selectExpr(
             "max(ts)", "min(IF(is_signal, ts, NULL))", "min(opens)", "max(opens)", "max(closes)"
         )
-        times, signals = in_parallel(
-            spark, extent.first, lambda: self.signals.append(batch_id, batch.where("is_signal"))
+        times, arrivals, signals = in_parallel(
+            spark,
+            extent.first,
+            lambda: materialize(batch.where("opens IS NOT NULL").selectExpr(*self.columns)),
+            lambda: self.signals.append(batch_id, batch.where("is_signal")),
         )
         now, first_signal_at, first_opens, last_opens, last_closes = map(moment, times)
 
         stored = self.table.read(batch_id)
         known = stored.where(F.col("opens").between(first_opens, last_opens)).selectExpr("seq")
-        fresh = batch.where("opens IS NOT NULL").selectExpr(*self.columns).join(known, "seq", "left_anti")
+        fresh = arrivals.join(known, "seq", "left_anti")
         old = stored.where(F.expr("state = 'open'") | (F.least("matched_at", "closes") >= first_signal_at))
         earlier_signals = self.signals.read(batch_id).where(F.col("ts").between(first_opens, last_closes))
 

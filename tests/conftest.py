@@ -18,7 +18,8 @@ TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Lets the sessions and the streams share their compiled classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.log.level": "ERROR",
     # A zone with daylight saving, which no result may depend on.
     "spark.sql.session.timeZone": "America/New_York",

@@ -1,5 +1,6 @@
 """The sweep, failover and the replay of all feeds together."""
 
+import shutil
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -7,7 +8,7 @@ from fleetledger.model import FEED_END, SNAPSHOT_AT
 from fleetledger.plans import coordination, rebuild
 from tests.one_by_one import OneByOne, in_order
 from tests.runs import Run, ran
-from tests.support import assert_same_rows, at, pick, rows_of, without
+from tests.support import assert_same_rows, at, pick, read_rows, rows_of, without
 
 
 @ran("refresh_statuses")
@@ -109,7 +110,9 @@ def test_replaying_all_feeds_equals_taking_the_calls_one_by_one(run: Run):
 
 
 @ran("replay_coordinator", on="sf0.001")
-def test_a_finished_replay_is_not_done_again(run: Run, spark):
-    before = {path: path.stat().st_mtime_ns for path in run.target.rglob("*.parquet")}
-    assert_same_rows(rows_of(rebuild.replay_coordinator(spark, run.source, str(run.target))), run.report)
-    assert {path: path.stat().st_mtime_ns for path in run.target.rglob("*.parquet")} == before
+def test_a_stopped_replay_resumes_with_what_is_missing(run: Run, spark, tmp_path):
+    stopped = shutil.copytree(run.target, tmp_path / "target", ignore=shutil.ignore_patterns("deliveries.parquet"))
+    finished = {path: path.stat().st_mtime_ns for path in stopped.rglob("*.parquet")}
+    assert_same_rows(rows_of(rebuild.replay_coordinator(spark, run.source, str(stopped))), run.report)
+    assert_same_rows(read_rows(stopped, "deliveries"), run.output("deliveries"))
+    assert all(path.stat().st_mtime_ns == written_at for path, written_at in finished.items())

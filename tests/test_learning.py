@@ -9,7 +9,7 @@ from statistics import mean
 
 import pytest
 
-from fleetledger.learning import anomalies
+from fleetledger.learning import anomalies, risk
 from fleetledger.plans import forecasts
 from tests.runs import Run, ran
 from tests.support import assert_same_rows, at, frame, pick, rows_of, without, write_store
@@ -60,6 +60,19 @@ def test_worker_outcomes(run: Run):
     assert pick(run.report, "cluster_id", "worker", "past_timeouts", "timed_out") == sorted(expected)
 
 
+def test_a_silence_of_exactly_the_timeout_is_none(spark):
+    times = {
+        "steady": [-60, -30, -30, 0, 30],
+        "gone before the cut": [-30.001, 0, 30],
+        "late across the cut": [-90, -30, 0.001, 30],
+        "silent until after the end": [-30, 0, 29.999, 60],
+    }
+    beats = [{"worker": name, "ts": at(second)} for name, seconds in times.items() for second in seconds]
+    examples = risk.worker_examples(frame(spark, "heartbeats", *beats), at(0), timedelta(minutes=1))
+    expected = [("late across the cut", 1, True), ("silent until after the end", 0, True), ("steady", 0, False)]
+    assert pick(rows_of(examples.where("NOT training")), "worker", "past_timeouts", "timed_out") == expected
+
+
 @ran(*FORECASTS, on="sf0.01")
 def test_forecasts_beat_a_plain_count_and_report_how_they_did(run: Run):
     *_, outcome, baseline = FORECASTS[run.job]

@@ -1,20 +1,24 @@
-"""Property tests of the few rules that run as Python inside tasks."""
+"""The few rules that run as Python inside tasks, against brute force on many random inputs."""
 
+import random
+import subprocess
+import sys
 from collections import namedtuple
+from collections.abc import Iterator
 
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from fleetledger.operators.config_graphs import _walk
 from fleetledger.operators.election_replay import _find_winners
 from fleetledger.operators.single_delivery import _take_one_each
+from fleetledger.scale.folds import ship
 
 Move = namedtuple("Move", "seq name move until")
 Step = namedtuple("Step", "at is_poll seq until")
 
-thorough = settings(
-    max_examples=300, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
-)
+
+def draws() -> Iterator[random.Random]:
+    return map(random.Random, range(1000))
 
 
 def answers(rule, events: list, cut: int) -> list[tuple]:
@@ -27,57 +31,65 @@ def answers(rule, events: list, cut: int) -> list[tuple]:
     return found
 
 
-@thorough
-@given(
-    st.lists(
-        st.tuples(st.sampled_from("abcd"), st.sampled_from(["announce", "check", "check", "nominate"])), min_size=8
-    ),
-    st.integers(0, 20),
-)
-def test_winners_equal_those_of_a_full_table_of_standings(calls, cut):
-    standings, expected, moves = {}, [], []
-    for seq, (name, move) in enumerate(calls):
-        until = next((n for n, call in enumerate(calls) if n > seq and call[0] == name and call[1] != "announce"), None)
-        moves.append(Move(seq, name, move, until))
-        led = "leader" in standings.values()
-        greatest = max((other for other in standings if standings[other] == "candidate"), default=None)
-        if move == "check" and not led and greatest == name:
-            standings = {name: "leader"}
-            expected.append((seq, 1))
-        elif move != "announce" or not led:
-            standings[name] = "" if move == "check" else "candidate"
-    assert answers(_find_winners, moves, cut) == expected
-
-
-@thorough
-@given(st.lists(st.tuples(st.integers(0, 9), st.booleans(), st.integers(0, 5))), st.integers(0, 20))
-def test_each_poll_takes_the_lowest_available_message(drawn, cut):
-    steps = sorted(Step(at, is_poll, seq, at + life) for seq, (at, is_poll, life) in enumerate(drawn))
-    untaken, expected = {step.seq: step for step in steps if not step.is_poll}, []
-    for poll in (step for step in steps if step.is_poll):
-        if available := [seq for seq, message in untaken.items() if message.at <= poll.at <= message.until]:
-            expected.append((poll.seq, untaken.pop(min(available)).seq))
-    assert answers(_take_one_each, steps, cut) == expected
-
-
-@thorough
-@given(st.dictionaries(st.sampled_from("abcdef"), st.lists(st.sampled_from("sabcdefz"), max_size=3)))
-def test_graph_walks_equal_repeated_expansion(inputs):
-    def fed_by(names: set[str]) -> set[str]:
-        return {name for name, sources in inputs.items() if names & set(sources)}
-
-    def steps_to(name: str, start: set[str]) -> int | None:
-        for steps in range(len(inputs) + 1):
-            if name in start:
-                return steps
-            start = fed_by(start)
-        return None
-
-    bolts = [{"kind": "bolt", "name": name, "sources": sources} for name, sources in inputs.items()]
-    expected = [(name, "bolt", steps_to(name, {"s"}), steps_to(name, fed_by({name})) is not None) for name in inputs]
-    assert _walk([{"kind": "spout", "name": "s", "sources": ["a"]}, *bolts]) == [("s", "spout", 0, False), *expected]
+def test_winners_equal_those_of_a_full_table_of_standings():
+    for draw in draws():
+        calls = [(draw.choice("abcde"), draw.choice(["announce", "check"] * 3 + ["nominate"])) for _ in range(30)]
+        standings, expected, moves = {}, [], []
+        for seq, (name, move) in enumerate(calls):
+            later = (n for n in range(seq + 1, len(calls)) if calls[n] in ((name, "check"), (name, "nominate")))
+            moves.append(Move(seq, name, move, next(later, None)))
+            led = "leader" in standings.values()
+            greatest = max((other for other in standings if standings[other] == "candidate"), default=None)
+            if move == "check" and not led and greatest == name:
+                standings = {name: "leader"}
+                expected.append((seq, 1))
+            elif move != "announce" or not led:
+                standings[name] = "" if move == "check" else "candidate"
+        assert answers(_find_winners, moves, draw.randrange(30)) == expected, calls
+
+
+def test_each_poll_takes_the_lowest_available_message():
+    for draw in draws():
+        times = [draw.randrange(10) for _ in range(20)]
+        steps = sorted(Step(at, draw.random() < 0.4, seq, at + draw.randrange(6)) for seq, at in enumerate(times))
+        untaken, expected = {step.seq: step for step in steps if not step.is_poll}, []
+        for poll in (step for step in steps if step.is_poll):
+            if available := [seq for seq, message in untaken.items() if message.at <= poll.at <= message.until]:
+                expected.append((poll.seq, untaken.pop(min(available)).seq))
+        assert answers(_take_one_each, steps, draw.randrange(20)) == expected, steps
+
+
+def fed_by(names: set[str], inputs: dict[str, list[str]]) -> set[str]:
+    return {name for name, sources in inputs.items() if names & set(sources)}
+
+
+def steps_to(name: str, start: set[str], inputs: dict[str, list[str]]) -> int | None:
+    for steps in range(len(inputs) + 1):
+        if name in start:
+            return steps
+        start = fed_by(start, inputs)
+    return None
+
+
+def test_graph_walks_equal_repeated_expansion():
+    for draw in draws():
+        inputs = {name: draw.choices("sabcdefz", k=draw.randrange(3)) for name in draw.sample("abcdef", 6)}
+        nodes, expected = [{"kind": "spout", "name": "s", "sources": ["a"]}], [("s", "spout", 0, False)]
+        for name, sources in inputs.items():
+            nodes.append({"kind": "bolt", "name": name, "sources": sources})
+            on_cycle = steps_to(name, fed_by({name}, inputs), inputs) is not None
+            expected.append((name, "bolt", steps_to(name, {"s"}, inputs), on_cycle))
+        assert _walk(nodes) == expected, inputs
 
 
 def test_a_very_long_loop_is_walked_to_its_end():
     ring = [{"kind": "bolt", "name": str(n), "sources": [str((n - 1) % 5000)]} for n in range(5000)]
     assert _walk([{"kind": "spout", "name": "0", "sources": None}, *ring])[-1] == ("4999", "bolt", 4999, True)
+
+
+def test_shipped_rules_load_where_the_library_is_absent():
+    rules = [_walk, _find_winners, _take_one_each]
+    for rule in rules:
+        ship(rule)
+    load = "import pickle, sys; sys.modules['fleetledger'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(rules), check=True)
