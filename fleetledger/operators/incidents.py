@@ -17,6 +17,7 @@ from fleetledger.operators.worker_activity import deaths, worker_timeline
 from fleetledger.scale.graphs import find_roots
 from fleetledger.scale.keyed import lookup, stack, summarize
 from fleetledger.scale.numbering import expand_range
+from fleetledger.scale.sizing import spread
 from fleetledger.scale.timeline import Timeline, following, latest, previous, running_count, running_max, upcoming
 from fleetledger.session import in_parallel
 from fleetledger.sources.folders import materialize
@@ -54,7 +55,7 @@ def failover_times(worker_history: DataFrame, job_history: DataFrame) -> DataFra
         counted.where("NOT is_death"), [*HOST, "id", "uuid", "resumed"], first="min(death_no) + 1", last="max(death_no)"
     )
     numbered = counted.where("is_death").selectExpr(*HOST, "death_no", "id AS death_id", "ts AS died_at")
-    hits = lookup(expand_range(covered, "first", "last", "death_no"), numbered, [*HOST, "death_no"], "inner")
+    hits = lookup(expand_range(spread(covered), "first", "last", "death_no"), numbered, [*HOST, "death_no"], "inner")
     resumption = ("resumed.ts AS resumed_at", "resumed.worker AS resumed_on")
     listed = hits.selectExpr("death_id", "uuid", *HOST, "died_at", *resumption)
     return listed.withColumn("failover_s", seconds_between("died_at", "resumed_at"))

@@ -15,9 +15,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetledger.scale.hot_keys import SLICE, find_hot_keys
+from fleetledger.scale.keyed import lookup
 from fleetledger.sources.folders import materialize
 
 ROWS_PER_BATCH = 10_000
+FEWEST_SLICES = 8
 
 Rule = Callable[[Iterator[Any]], Iterable[tuple[Any, int | None]]]
 
@@ -59,9 +61,10 @@ def replay(events: DataFrame, key: Sequence[str], order: Sequence[str], rule: Ru
     The rule yields ``(event, answer)`` as it goes. At the end it yields ``(event, None)`` for every event that is
     still in force, such that reading those first would put it back in the same state.
 
-    The slices of a hot key are replayed side by side, at first each from an empty state. A slice is replayed again
-    whenever what its predecessor hands over has changed, until nothing does. The result is exact. It takes few passes
-    where the state soon forgets its past, and at worst one per slice.
+    The slices of a hot key are replayed side by side, at first each from an empty state and then from what its
+    predecessor handed over in the pass before, until that no longer changes. The result is exact. Where the state soon
+    forgets its past, two passes do. Where it does not, each pass settles only one more slice, so slices are merged in
+    pairs down to ``FEWEST_SLICES``, which bounds the passes and takes about as long as reading the key in order once.
     """
     ship(rule)
     hot = find_hot_keys(events, key)
@@ -69,19 +72,17 @@ def replay(events: DataFrame, key: Sequence[str], order: Sequence[str], rule: Ru
         return _apply(events, key, order, rule).where("answer IS NOT NULL")
 
     whole, sliced = hot.cut(events, order)
-    part = [*key, SLICE]
-    # The lists of slices that are broadcast here have at most MAX_HOT_KEYS rows plus one per shuffle partition.
-    slices = materialize(sliced.select(part).distinct())
-    inherited, outdated = sliced.limit(0), slices
-    while not outdated.isEmpty():
-        rerun = _apply(sliced.unionByName(inherited).join(F.broadcast(outdated), part, "left_semi"), part, order, rule)
-        left_over = _to_next_slice(rerun.where("answer IS NULL")).join(F.broadcast(slices), part, "left_semi")
-        unaffected = inherited.join(F.broadcast(_to_next_slice(outdated)), part, "left_anti")
-        revised = materialize(unaffected.unionByName(left_over.drop("answer")).select(sliced.columns))
-        changes = revised.exceptAll(inherited).union(inherited.exceptAll(revised))
-        inherited, outdated = revised, materialize(changes.select(part).distinct())
-    everything = whole.unionByName(sliced).unionByName(inherited)
-    return _apply(everything, part, order, rule).where("answer IS NOT NULL").drop(SLICE)
+    part, slices, inherited = [*key, SLICE], hot.slices, sliced.limit(0)
+    while True:
+        results = materialize(_apply(sliced.unionByName(inherited), part, order, rule))
+        passed_on = results.where("answer IS NULL").withColumn(SLICE, F.col(SLICE) + 1)
+        left_over = lookup(passed_on, sliced.select(part).distinct(), part, "left_semi").select(sliced.columns)
+        if _same_rows(left_over, inherited):
+            return _apply(whole, part, order, rule).unionByName(results).where("answer IS NOT NULL").drop(SLICE)
+        inherited = left_over
+        if slices >= 2 * FEWEST_SLICES:
+            slices, sliced = slices // 2, _merge_pairs(sliced)
+            inherited = _merge_pairs(left_over.where(f"{SLICE} & 1 = 0"))
 
 
 def _apply(events: DataFrame, key: Sequence[str], order: Sequence[str], rule: Rule) -> DataFrame:
@@ -89,5 +90,10 @@ def _apply(events: DataFrame, key: Sequence[str], order: Sequence[str], rule: Ru
     return fold_groups(events, key, order, lambda group: ((*event, answer) for event, answer in rule(group)), schema)
 
 
-def _to_next_slice(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(SLICE, F.col(SLICE) + 1)
+def _same_rows(these: DataFrame, those: DataFrame) -> bool:
+    """Whether two frames, neither of which holds copies, have the same rows."""
+    return these.unionByName(those).groupBy(these.columns).count().where("count = 1").isEmpty()
+
+
+def _merge_pairs(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SLICE, F.shiftright(SLICE, 1))

@@ -43,7 +43,7 @@ class HotKeys:
     def cut(self, rows: DataFrame, order: Sequence[str], distinct: bool = False) -> tuple[DataFrame, DataFrame]:
         """Like :meth:`separate`, with the column ``SLICE``, which is ``WHOLE`` for ordinary keys.
 
-        Hot keys are range-partitioned along ``order`` into consecutive slices, and pinned so that every later read and
+        Hot keys are range-partitioned along ``order`` into consecutive slices, and saved so that every later read and
         every retried task sees the same cuts. No range can part the copies of one row; ``distinct`` combines those of
         hot keys before they are shuffled.
         """

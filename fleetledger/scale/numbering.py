@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions import Expression, as_column
 from fleetledger.scale.keyed import summarize
 from fleetledger.session import in_parallel
-from fleetledger.sources.folders import materialize
+from fleetledger.sources.folders import pin
 
 RANGE_BLOCK = 65_536
 
@@ -22,7 +22,7 @@ def number_rows(rows: DataFrame, order: Sequence[Expression], name: str = "id",
     ticked = rows.orderBy(*order).selectExpr(
         "*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _tick"
     )
-    pinned = materialize(ticked)
+    pinned = pin(ticked)
     shifts: dict[int, int] = {}
     for part, size, first_tick in sorted(summarize(pinned, ["_part"], size="count(*)", tick="min(_tick)").collect()):
         shifts[part] = after + 1 - first_tick

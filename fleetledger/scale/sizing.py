@@ -15,7 +15,7 @@ def stored_bytes(rows: DataFrame) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores before costly work on each, if their files are too small to give every core a split.
 
-    JSON compresses so well that one split can hold minutes of parsing. Larger inputs are left as they are.
+    One small split can hold minutes of parsing, or unfold into millions of rows. Larger inputs are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if stored_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows

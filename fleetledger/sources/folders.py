@@ -68,16 +68,11 @@ def runs_locally(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that every executor can reach, named by ``spark.checkpoint.dir``."""
-    checkpoints = spark.sparkContext.getCheckpointDir()
-    path = spark.conf.get("spark.checkpoint.dir", None) or checkpoints
-    if path is None:
-        if not runs_locally(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="fleetledger-")
-    if checkpoints is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return Folder(spark, path)
+    """The folder that every executor can reach, named by ``spark.checkpoint.dir``. Local mode can do without."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path is None and not runs_locally(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return Folder(spark, path or tempfile.mkdtemp(prefix="fleetledger-"))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
@@ -86,8 +81,26 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that they can be read repeatedly and outlive any executor."""
-    shared_folder(rows.sparkSession)
+    """Compute ``rows`` once into the shared folder, so that they can be read repeatedly and outlive any executor.
+
+    This writes a table and not a checkpoint, so that Spark knows its real size. A checkpoint keeps the estimate from
+    before, and in a loop of self-joins those estimates square at every step until planning stalls.
+    """
+    path = (_checkpoint_folder(rows.sparkSession) / f"table-{uuid4().hex}").path
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def pin(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but the rows keep their partitions and their order."""
+    _checkpoint_folder(rows.sparkSession)
     # A checkpoint remembers what the optimizer knew about its columns, and Spark 4.1 trips over that when the bare
     # checkpoint appears twice under a union. Dropping a spare column keeps a projection in between.
     return rows.selectExpr("*", "NULL AS _spare").checkpoint().drop("_spare")
+
+
+def _checkpoint_folder(spark: SparkSession) -> Folder:
+    """This application's own part of the shared folder."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark).path)
+    return Folder(spark, spark.sparkContext.getCheckpointDir())

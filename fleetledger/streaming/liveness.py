@@ -11,7 +11,7 @@ from fleetledger.model import HOST, JOB, WORKER_TIMEOUT
 from fleetledger.operators.heartbeats import merge_spans, short_spans
 from fleetledger.scale.keyed import lookup, stack, summarize
 from fleetledger.session import in_parallel, temporary_setting
-from fleetledger.sources.folders import materialize
+from fleetledger.sources.folders import materialize, pin
 from fleetledger.sources.store import Source, Store
 from fleetledger.streaming.tables import KeyedTable, catch_up, progress_path
 
@@ -41,7 +41,7 @@ def stream_last_ping(
     # The state is one row per worker, so it stays bounded without a watermark.
     newest = summarize(heartbeats, HOST, last_ping="max(ts)", last_poll="max(IF(kind = 'poll', ts, NULL))")
     # A replayed batch must be computed even if its folder exists, or Spark would not save the batch's state.
-    catch_up(newest, results, lambda batch, batch_id: table.merge(batch_id, materialize(batch)), mode="update")
+    catch_up(newest, results, lambda batch, batch_id: table.merge(batch_id, pin(batch)), mode="update")
     return table.read()
 
 

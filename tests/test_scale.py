@@ -5,15 +5,18 @@ from collections import Counter
 from itertools import groupby
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from fleetledger.scale import timeline
-from fleetledger.scale.folds import replay
+from fleetledger.scale.folds import FEWEST_SLICES, replay
 from fleetledger.scale.graphs import connected_components, find_roots
 from fleetledger.scale.hot_keys import GROUP_ROWS_SETTING, SLICE, WHOLE, find_hot_keys
 from fleetledger.scale.keyed import lookup, summarize
 from fleetledger.scale.numbering import RANGE_BLOCK, expand_range, number_rows
+from fleetledger.scale.sizing import stored_bytes
 from fleetledger.scale.timeline import Timeline
+from fleetledger.sources.folders import materialize
 from tests.support import assert_same_rows, physical_plan, pick, rows_of
 
 
@@ -100,25 +103,32 @@ def test_ranges_unfold_across_blocks_and_empty_ones_vanish(spark):
     assert rows_of(totals) == [{"low": 1, "size": 2 * RANGE_BLOCK + 1, "last": 2 * RANGE_BLOCK + 1}]
 
 
-def test_replay_hands_state_through_every_slice(either_spark):
+@pytest.mark.parametrize("slices", [2, 2 * FEWEST_SLICES])
+def test_replay_hands_state_through_every_slice(spark, slices):
     def beats_record(events):
         """Answer each new record with the one that it beats. The first record stands for most of the key."""
         record = None
         for event in events:
-            if event.value is not None and (record is None or event.value > record.value):
+            if record is None or event.value > record.value:
                 if record:
                     yield event, record.n
                 record = event
-        if record:
-            yield record, None
-
-    rows = [
-        {"key": key, "n": n, "value": {0: 50, 70: 51}.get(n, n % 50)}
-        for key, size in (("hot", 80), ("cold", 3))
-        for n in range(size)
-    ]
-    answers = replay(either_spark.createDataFrame(pa.Table.from_pylist(rows)), ["key"], ["n"], beats_record)
-    assert pick(rows_of(answers), "key", "n", "answer") == [("hot", 70, 0)]
+        yield record, None
+
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, "5")
+    session.conf.set("spark.sql.shuffle.partitions", slices)
+    values = [50, *range(49), 51, *range(29), 52]
+    rows = [{"key": key, "n": n, "value": values[n]} for key, size in (("hot", 81), ("cold", 3)) for n in range(size)]
+    answers = replay(session.createDataFrame(pa.Table.from_pylist(rows)), ["key"], ["n"], beats_record)
+    assert pick(rows_of(answers), "key", "n", "answer") == [("hot", 50, 0), ("hot", 80, 50)]
+
+
+def test_size_estimates_do_not_pile_up_in_a_loop_of_self_joins(spark):
+    rows = spark.range(100)
+    for _ in range(4):
+        rows = materialize(rows.join(rows, "id"))
+    assert stored_bytes(rows) < 100_000
 
 
 def test_roots_of_a_long_chain(spark):
