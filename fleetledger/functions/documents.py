@@ -12,8 +12,8 @@ from fleetledger.functions import Expression, as_column
 from fleetledger.functions.times import from_epoch_millis
 
 
-def with_document(rows: DataFrame, text: str, name: str = "doc", comments: bool = False) -> DataFrame:
-    """Add the variant column ``name``: the JSON object in the column ``text``, or null if that holds anything else.
+def with_document(rows: DataFrame, text: str, comments: bool = False) -> DataFrame:
+    """Add the variant column ``doc``: the JSON object in the column ``text``, or null if that holds anything else.
 
     With ``comments``, ``//`` and ``/* */`` comments are allowed outside strings.
     """
@@ -27,7 +27,7 @@ def with_document(rows: DataFrame, text: str, name: str = "doc", comments: bool
         CASE WHEN try_variant_get(_enclosed, '$[1]', 'bigint') = xxhash64({text})
               AND try_variant_get(_enclosed, '$[0]', 'struct<>') IS NOT NULL
              THEN variant_get(_enclosed, '$[0]') END""")
-    return parsed.withColumn(name, document).drop("_enclosed")
+    return parsed.withColumn("doc", document).drop("_enclosed")
 
 
 def to_document(value: Expression, keep_nulls: bool = False) -> Column:

@@ -9,7 +9,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.documents import with_document
 from fleetledger.functions.fields import affinity_names, is_set
 from fleetledger.model import HOST, JOB, START_VALIDITY
 from fleetledger.operators import configs, history, messages, mutations
@@ -172,12 +171,13 @@ def for_workers(jobs: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def info(jobs: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answer each lookup with the job's row and its whole parsed ``config`` as a variant.
+    """Answer each lookup with the job's row, its whole parsed ``config`` as a variant, and that config's main facts.
 
     ``outcome`` is ``ok``, ``bad_config`` or ``not_found``. Only the configs asked for are parsed, each once.
     """
     asks = calls(requests, ["info"], "uuid")
     wanted = first_per_key(lookup(jobs, asks.selectExpr(*JOB).distinct(), JOB, "left_semi"), JOB)
-    answers = lookup(asks, with_document(wanted, "config", name="config", comments=True), JOB)
+    parsed = configs.with_config(wanted).withColumns({"config": F.col("doc"), **configs.main_facts("doc")})
+    answers = lookup(asks, parsed.drop("doc"), JOB)
     outcome = "CASE WHEN id IS NULL THEN 'not_found' WHEN config IS NULL THEN 'bad_config' ELSE 'ok' END"
     return answers.withColumns({"outcome": F.expr(outcome), "enabled": F.expr("enabled <> 0")})

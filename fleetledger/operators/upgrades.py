@@ -1,6 +1,6 @@
 """Schema versions: comparing them, and bringing dumps in old layouts up to the current one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,9 @@ from fleetledger.operators import dumps, mutations
 from fleetledger.scale.keyed import lookup, stack, summarize
 from fleetledger.sources.folders import materialize
 
+# A step takes decoded lines and the SQL condition that picks those which still need it.
+Step = Callable[[DataFrame, str], DataFrame]
+
 OF_A_JOB = "table_name IN ('jobs', 'job_history')"
 
 
@@ -57,7 +60,7 @@ def _add_pid(lines: DataFrame, due: str) -> DataFrame:
 
 # The versions that changed rows. 11 and 14 each gave messages a required time that old ones cannot have. 14 also
 # dropped the workers' lstatus_ts, which is simply never read.
-UPGRADE_STEPS: dict[int, Callable[[DataFrame, str], DataFrame]] = {
+UPGRADE_STEPS: Mapping[int, Step] = {
     4: _default_enabled,
     11: _discard_messages,
     14: _discard_messages,
@@ -65,22 +68,24 @@ UPGRADE_STEPS: dict[int, Callable[[DataFrame, str], DataFrame]] = {
 }
 
 
-def upgrade(dump_lines: DataFrame, settings: DataFrame) -> Upgrade:
-    """Apply to each cluster's lines the steps above its stored version, which is 0 if it has none.
+def upgrade(
+    dump_lines: DataFrame, settings: DataFrame, steps: Mapping[int, Step] = UPGRADE_STEPS, to: int = SCHEMA_VERSION
+) -> Upgrade:
+    """Apply to each cluster's lines the steps from above its stored version, 0 if it has none, up to ``to``.
 
     Clusters whose version is unreadable or ahead are skipped. All steps are row by row and run in one pass.
     """
     clusters = dump_lines.selectExpr(*CLUSTER).distinct()
-    audit = materialize(audit_versions(lookup(settings, clusters, CLUSTER, "left_semi"), clusters))
+    audit = materialize(audit_versions(lookup(settings, clusters, CLUSTER, "left_semi"), clusters, expected=to))
     out_of_reach = "verdict IN ('unreadable', 'ahead')"
     versions = audit.where(f"NOT {out_of_reach}").selectExpr(*CLUSTER, "greatest(db_version, 0) AS from_version")
     decoded = dumps.decode(lookup(dump_lines, versions, CLUSTER, "inner"))
     decoded = materialize(decoded.withColumn("reason", dumps.why_unreadable()).drop("doc"))
 
     lines = decoded.where("reason IS NULL").drop("reason", "body")
-    for version, step in sorted(UPGRADE_STEPS.items()):
-        lines = step(lines, f"from_version < {version}")
-    recorded = versions.selectExpr(*CLUSTER, f"'{VERSION_SETTING}' AS name", f"'{SCHEMA_VERSION}' AS value", "0 AS seq")
+    for version in sorted(version for version in steps if version <= to):
+        lines = steps[version](lines, f"from_version < {version:d}")
+    recorded = versions.selectExpr(*CLUSTER, f"'{VERSION_SETTING}' AS name", f"'{to:d}' AS value", "0 AS seq")
     return Upgrade(
         lines,
         unreadable=decoded.where("reason IS NOT NULL").selectExpr(*dump_lines.columns, "reason"),

@@ -32,9 +32,9 @@ def job_info(spark: SparkSession, source: Source) -> DataFrame:
     """Answer lookups by uuid with the job's state and the main facts of its config."""
     store = Store(spark, source)
     answers = jobs.info(store.read("jobs"), store.read("job_requests"))
-    state = ("outcome", "status", "worker", "weight", "error", "pid", "enabled")
-    derived = {"last_ping": epoch_millis("last_ping"), **configs.main_facts("config")}
-    return answers.withColumns(derived).selectExpr("seq", *JOB, *state, *derived)
+    state = ("status", "worker", "weight", "error", "pid", "enabled", "last_ping")
+    listed = answers.selectExpr("seq", *JOB, "outcome", *state, "heartbeat", "n_spouts", "n_bolts", "source_url")
+    return listed.withColumn("last_ping", epoch_millis("last_ping"))
 
 
 def register_jobs(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

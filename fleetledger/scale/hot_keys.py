@@ -12,13 +12,13 @@ from fleetledger.scale.sizing import stored_bytes
 from fleetledger.sources.folders import materialize
 
 GROUP_ROWS_SETTING = "spark.fleetledger.maxGroupRows"
-DEFAULT_GROUP_ROWS = 200_000
+DEFAULT_GROUP_ROWS = 100_000
 
 # A key of the largest allowed size shows up this often in the probe, which measures it to within about a tenth.
 PROBE_HITS = 100
 
 # An input that is stored in fewer bytes than this per allowed row is not worth a probe: one task could take it all.
-SMALL_INPUT_BYTES_PER_ROW = 32
+SMALL_INPUT_BYTES_PER_ROW = 40
 
 # The bound on what is collected and broadcast. A key beyond it holds less than 1 / MAX_HOT_KEYS of all rows, and is
 # processed like any ordinary key.

@@ -36,11 +36,10 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 
-    def names(self) -> list[str]:
-        """Names of the entries directly inside, sorted; none if the folder is absent."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names of the entries directly inside that start with ``prefix``; none if the folder is absent."""
+        entries = self._file_system.listStatus(self._location) if self.exists() else ()
+        return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
     def stamp(self) -> tuple[int, int]:
         """Size and modification time, which tell whether the content was replaced or added to."""
@@ -55,12 +54,22 @@ class Folder:
         """
         entry = self / name
         if not entry.exists():
-            staged = self / f"_staging-{uuid4().hex}"
+            staged = self.staging_place()
             write(staged.path)
-            if not self._file_system.rename(staged._location, entry._location):
-                raise OSError(f"could not move {staged.path} to {entry.path}")
+            staged.move_unless_present(entry)
         return entry
 
+    def staging_place(self) -> "Folder":
+        """An unused path inside this folder that readers of the folder skip."""
+        return self / "_staging" / uuid4().hex
+
+    def move_unless_present(self, place: "Folder") -> None:
+        """Give this staged folder its final name, unless an earlier attempt has already filled that."""
+        if not place.exists():
+            self._file_system.mkdirs(place._location.getParent())
+            if not self._file_system.rename(self._location, place._location):
+                raise OSError(f"could not move {self.path} to {place.path}")
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside this machine's one JVM."""

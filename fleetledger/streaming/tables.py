@@ -1,11 +1,11 @@
 """Parquet tables that a stream writes one micro-batch at a time, and the loop that feeds them.
 
-Every batch gets a folder of its own, which is written once. A batch works from the tables as they were ``before`` it,
-so replaying it after a stop computes the same rows and writes only the folders that are still missing.
+Every batch gets folders of its own, which are written once. A batch works from the tables as they were ``before`` it,
+so replaying it after a stop computes the same rows and adds only the folders that are still missing.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -28,50 +28,58 @@ def catch_up(stream: DataFrame, results: Store, handle: Callable[[DataFrame, int
     writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
 
 
-class _Batches:
+class _StreamTable:
     def __init__(self, results: Store, name: str, schema: str):
         self.folder = results.folder / name
         self.schema = schema
         self.empty = results.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
 
-    def _batches(self, before: int | None) -> list[int]:
-        found = sorted(int(name.removeprefix("batch=")) for name in self.folder.names() if name.startswith("batch="))
-        return [batch for batch in found if before is None or batch < before]
-
-    def _scan(self, batches: Sequence[int], *more_columns: str) -> DataFrame:
-        reader = self.folder.spark.read.schema(", ".join([self.schema, *more_columns, "batch bigint"]))
-        paths = [(self.folder / f"batch={batch}").path for batch in batches]
-        return reader.option("basePath", self.folder.path).parquet(*paths)
+    def _scan(self, folders: Sequence[str], more_columns: str) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{self.schema}, {more_columns}").option("basePath", self.folder.path)
+        return reader.parquet(*((self.folder / name).path for name in folders))
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.empty.dtypes))
 
 
-class BatchLog(_Batches):
-    """A table that only grows. Its rows have a ``ts``, and a ``seq`` if copies are to be recognised."""
+class BatchLog(_StreamTable):
+    """A table that only grows, in one folder per day of ``ts``, so a batch reads back only the days that it touches."""
 
-    def read(self, before: int | None = None, newest_only: bool = False) -> DataFrame:
-        batches = self._batches(before)
-        return self._scan(batches[-1:] if newest_only else batches).drop("batch") if batches else self.empty
+    def read(self) -> DataFrame:
+        return self._rows_in(self.folder.names("day="))
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Write a batch's rows and return them as read from the table."""
-        self.folder.publish(f"batch={batch_id}", self._shaped(rows).write.parquet)
-        return self._scan([batch_id]).drop("batch")
-
-    def near(self, batch_id: int, rows: DataFrame, reach: timedelta = timedelta(0)) -> DataFrame:
-        """Earlier batches' rows within ``reach`` of the time span of ``rows``. Parquet statistics skip the rest."""
-        if not self._batches(batch_id):
+        staged = self.folder.staging_place()
+        self._shaped(rows).selectExpr("*", "CAST(ts AS date) AS day").write.partitionBy("day").parquet(staged.path)
+        places = {day: f"{day}/batch={batch_id}" for day in staged.names("day=")}
+        for day, place in places.items():
+            (staged / day).move_unless_present(self.folder / place)
+        return self._rows_in(list(places.values()))
+
+    def between(self, before: int, first: datetime | None, last: datetime | None) -> DataFrame:
+        """The rows of earlier batches with a ``ts`` from ``first`` to ``last``; none if a bound is missing."""
+        if before == 0 or first is None or last is None:
             return self.empty
-        first, last = rows.selectExpr("min(ts)", "max(ts)").first()
-        return self.read(batch_id).where(within("ts", first - reach, last + reach)) if first else self.empty
+        days = [day for day in self.folder.names("day=") if f"day={first.date()}" <= day <= f"day={last.date()}"]
+        return self._rows_in(days, f"batch < {before}").where(within("ts", first, last))
+
+    def near(self, before: int, rows: DataFrame, reach: timedelta = timedelta(0)) -> DataFrame:
+        """The rows of earlier batches within ``reach`` of the time span of ``rows``."""
+        first, last = rows.selectExpr("min(ts)", "max(ts)").first() if before else (None, None)
+        return self.between(before, first - reach, last + reach) if first else self.empty
 
-    def unseen(self, batch_id: int, rows: DataFrame) -> DataFrame:
+    def unseen(self, before: int, rows: DataFrame) -> DataFrame:
         """The rows whose ``seq`` no earlier batch logged. A copy has its original's ``ts``, however late it comes."""
-        return rows.join(self.near(batch_id, rows).selectExpr("seq"), "seq", "left_anti")
+        return rows.join(self.near(before, rows).selectExpr("seq"), "seq", "left_anti")
+
+    def _rows_in(self, folders: Sequence[str], batches: str = "true") -> DataFrame:
+        if not folders:
+            return self.empty
+        return self._scan(folders, "day date, batch bigint").where(batches).drop("day", "batch")
 
 
-class KeyedTable(_Batches):
+class KeyedTable(_StreamTable):
     """A table with one current row per key. Between snapshots a batch writes only what it changes or removes."""
 
     def __init__(self, results: Store, name: str, schema: str, key: Sequence[str], initial: DataFrame | None = None):
@@ -80,14 +88,17 @@ class KeyedTable(_Batches):
         self.initial = self.empty if initial is None else self._shaped(stack(self.empty, initial))
 
     def read(self, before: int | None = None) -> DataFrame:
-        batches = self._batches(before)
+        written = (int(name.removeprefix("batch=")) for name in self.folder.names("batch="))
+        batches = [batch for batch in written if before is None or batch < before]
         if not batches:
             return self.initial
         newest = max(filter(self._is_snapshot, batches))
-        snapshot, later = self._scan([newest]).drop("batch"), [batch for batch in batches if batch > newest]
+        snapshot = self._scan([f"batch={newest}"], "batch bigint").drop("batch")
+        later = [f"batch={batch}" for batch in batches if batch > newest]
         if not later:
             return snapshot
-        return self._overlay(snapshot, last_per_key(self._scan(later, "removed boolean"), self.key, "batch"))
+        changes = self._scan(later, "removed boolean, batch bigint")
+        return self._overlay(snapshot, last_per_key(changes, self.key, "batch"))
 
     def merge(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and take out the keys of ``removed``."""

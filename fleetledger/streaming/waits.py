@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.functions.predicates import within
 from fleetledger.functions.times import moment
 from fleetledger.scale.keyed import first_signal, stack
 from fleetledger.session import in_parallel
@@ -30,34 +31,32 @@ class Waits:
         given = ", ".join(f"{name} {types[name]}" for name in self.columns)
         self.table = KeyedTable(results, "waits", f"{given}, matched_at timestamp_ntz, state string", ["seq"])
         self.signals = BatchLog(results, "signals", ", ".join(f"{name} {types[name]}" for name in (*key, "ts")))
-        self.clock = BatchLog(results, "clock", "ts timestamp_ntz")
+        self.clock = KeyedTable(results, "clock", "id bigint, ts timestamp_ntz", ["id"])
 
     def advance(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Take in a batch. Returns the waits that it could affect, as they were and as they are now."""
         spark = batch.sparkSession
-        extent = stack(batch, self.clock.read(batch_id, newest_only=True)).selectExpr(
-            "max(ts)", "min(IF(is_signal, ts, NULL))", "min(opens)", "max(opens)", "max(closes)"
-        )
-        times, arrivals, signals = in_parallel(
+        timed = stack(batch, self.clock.read(batch_id))
+        extent = timed.selectExpr("max(ts)", "min(IF(is_signal, ts, NULL))", "min(opens)", "max(opens)")
+        (now, first_signal_at, first_opens, last_opens), arrivals, new_signals = in_parallel(
             spark,
             extent.first,
             lambda: materialize(batch.where("opens IS NOT NULL").selectExpr(*self.columns)),
             lambda: self.signals.append(batch_id, batch.where("is_signal")),
         )
-        now, first_signal_at, first_opens, last_opens, last_closes = map(moment, times)
-
         stored = self.table.read(batch_id)
-        known = stored.where(F.col("opens").between(first_opens, last_opens)).selectExpr("seq")
-        fresh = arrivals.join(known, "seq", "left_anti")
-        old = stored.where(F.expr("state = 'open'") | (F.least("matched_at", "closes") >= first_signal_at))
-        earlier_signals = self.signals.read(batch_id).where(F.col("ts").between(first_opens, last_closes))
-
-        found = first_signal(stack(fresh, old), stack(signals, earlier_signals), self.key, "opens", "closes", "found")
-        state = F.when(F.isnotnull("matched_at"), "matched").when(F.col("closes") < now, "missed").otherwise("open")
+        known = stored.where(within("opens", first_opens, last_opens)).selectExpr("seq")
+        old = stored.where(F.expr("state = 'open'") | (F.least("matched_at", "closes") >= moment(first_signal_at)))
+        waits = stack(arrivals.join(known, "seq", "left_anti"), old)
+        signals = stack(new_signals, self.signals.between(batch_id, first_opens, now))
+
+        found = first_signal(waits, signals, self.key, "opens", "closes", "found")
+        overdue = F.col("closes") < moment(now)
+        state = F.when(F.isnotnull("matched_at"), "matched").when(overdue, "missed").otherwise("open")
         new = materialize(found.withColumn("matched_at", F.least("matched_at", "found")).withColumn("state", state))
         in_parallel(
             spark,
             lambda: self.table.revise(batch_id, old, new),
-            lambda: self.clock.append(batch_id, spark.range(1, numPartitions=1).withColumn("ts", now)),
+            lambda: self.clock.merge(batch_id, spark.range(1, numPartitions=1).withColumn("ts", moment(now))),
         )
         return old, new

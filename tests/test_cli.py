@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +18,11 @@ def test_every_job_has_a_command_with_help(capsys):
     assert "--worker-timeout SECONDS" in capsys.readouterr().out
 
 
+def test_every_job_is_in_the_list_of_jobs():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}`" not in listed] == []
+
+
 def test_options_are_read_by_their_type():
     parse = cli.build_parser().parse_args
     sweep = parse(["refresh_statuses", "in", "--as-of", "2025-03-02T10:00:00", "--lease", "2.5"])

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleetledger.operators import dumps, upgrades
 from fleetledger.plans import datasets
@@ -53,6 +54,20 @@ def test_upgrading_upgraded_data_changes_nothing(run: Run, spark, tmp_path):
         assert_same_rows(read_rows(tmp_path, table), run.output(table))
 
 
+def test_only_the_steps_above_the_stored_version_apply_and_in_numeric_order(spark):
+    def leave_mark(version: int):
+        return lambda lines, due: lines.withColumn("name", F.expr(f"IF({due}, name || ' {version}', name)"))
+
+    lines = [{"line_id": n, "cluster_id": n, "table_name": "workers", "body": '{"name": "w"}'} for n in (0, 2, 10, 11)]
+    stored = [{"cluster_id": n, "name": "db_version", "value": str(n)} for n in (2, 10, 11)]
+    steps = {version: leave_mark(version) for version in (10, 1, 11, 2)}
+    upgraded = upgrades.upgrade(
+        frame(spark, "dump_lines", *lines), frame(spark, "cluster_settings", *stored), steps, 10
+    )
+    assert pick(rows_of(upgraded.lines), "cluster_id", "name") == [(0, "w 1 2 10"), (2, "w 10"), (10, "w")]
+    assert pick(rows_of(upgraded.settings), "cluster_id", "value") == [(0, "10"), (2, "10"), (10, "10"), (11, "11")]
+
+
 def test_versions_are_judged_against_the_expected_one(spark):
     stored = [{"cluster_id": n, "name": "db_version", "value": str(n)} for n in (1, 2, 3)]
     audit = upgrades.audit_versions(

@@ -4,10 +4,11 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
+from fleetledger.sources.schemas import ddl
 from fleetledger.sources.store import Store
 from fleetledger.streaming import liveness, tables
 from tests.runs import Run, ran
-from tests.support import arrow_table, at, pick, rows_of
+from tests.support import arrow_table, at, frame, pick, rows_of
 
 
 def test_a_keyed_table_merges_changes_snapshots_and_ignores_a_replay(spark, tmp_path):
@@ -30,6 +31,18 @@ def test_a_keyed_table_merges_changes_snapshots_and_ignores_a_replay(spark, tmp_
     assert content() == pick(snapshot, "id", "value") == [(1, "back"), (2, "B"), (3, "c")]
 
 
+def test_a_log_recognises_copies_by_reading_only_their_days(spark, tmp_path):
+    def beats(*days: int):
+        return frame(spark, "heartbeats", *({"seq": day, "ts": at(day * 86_400)} for day in days))
+
+    log = tables.BatchLog(Store(spark, str(tmp_path)), "log", ddl("heartbeats"))
+    for _ in range(2):
+        log.append(0, beats(0, 1, 2))
+    assert pick(rows_of(log.append(1, log.unseen(1, beats(2, 3)))), "seq") == [(3,)]
+    assert pick(rows_of(log.read()), "seq") == [(0,), (1,), (2,), (3,)]
+    assert {file.split("/")[-3] for file in log.near(2, beats(1)).inputFiles()} == {"day=2025-03-02"}
+
+
 def test_a_late_heartbeat_withdraws_an_alert(spark, tmp_path):
     feed = tmp_path / "source" / "heartbeats.parquet"
     feed.mkdir(parents=True)
