@@ -27,6 +27,7 @@ FORMATS: dict[Any, tuple[str, Callable[[str], Any]]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose subcommands, options and help all come from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="fleetledger", description="Run a job on a folder of fleet tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
@@ -56,6 +57,7 @@ def _format_of(annotation: Any) -> tuple[str, Callable[[str], Any]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job, then write its report or show the first rows of it."""
     arguments = vars(build_parser().parse_args(argv))
     job, report_path = JOBS[arguments.pop("job")], arguments.pop("report")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

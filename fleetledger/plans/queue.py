@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetledger.functions.times import MINUTE, moment
 from fleetledger.model import FEED_END, HOST, SNAPSHOT_AT, START_VALIDITY
 from fleetledger.operators import delivery, feeds, jobs, messages, mutations, single_delivery, workers
+from fleetledger.scale.sizing import spread
 from fleetledger.sources.folders import materialize
 from fleetledger.sources.store import Source, Store
 
 
 def list_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Show the whole queue with decoded content, expired messages included, and consume nothing."""
-    queue = messages.decode(Store(spark, source).read("messages"))
+    queue = messages.decode(spread(Store(spark, source).read("messages")))
     return queue.withColumnsRenamed({"worker": "name", "content": "data"})
 
 

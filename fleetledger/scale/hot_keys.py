@@ -18,7 +18,7 @@ DEFAULT_GROUP_ROWS = 100_000
 PROBE_HITS = 100
 
 # An input that is stored in fewer bytes than this per allowed row is not worth a probe: one task could take it all.
-SMALL_INPUT_BYTES_PER_ROW = 40
+SMALL_INPUT_BYTES_PER_ROW = 10
 
 # The bound on what is collected and broadcast. A key beyond it holds less than 1 / MAX_HOT_KEYS of all rows, and is
 # processed like any ordinary key.

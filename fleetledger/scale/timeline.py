@@ -3,6 +3,11 @@
 Ordinary keys use a plain window. A hot key is cut into consecutive slices, each with a window of its own. Every slice
 is also summed up in one row, and these few rows tell each slice what the ones before it hand over: the last value, the
 running total and so on. Both ways give the same result.
+
+For example, each job's previous status and its number of failures so far::
+
+    line = Timeline.of(job_history, key=["cluster_id", "uuid"], order=["ts", "id"])
+    line.scan(before=previous("status"), failures=running_count("status = 'error'")).rows
 """
 
 from collections.abc import Callable, Sequence
@@ -110,6 +115,7 @@ class Timeline:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows as a plain DataFrame, in no particular order."""
         return self.frame.drop(SLICE) if self.sliced else self.frame
 
     def where(self, condition: Expression) -> "Timeline":

@@ -53,10 +53,12 @@ class Store:
         return self.folders[0]
 
     def locate(self, table: str) -> Folder:
+        """Where a table is read from."""
         *preferred, fallback = (folder / f"{table}.parquet" for folder in self.folders)
         return next((place for place in preferred if place.exists()), fallback)
 
     def has(self, *tables: str) -> bool:
+        """Whether all of these tables exist."""
         return all(self.locate(table).exists() for table in tables)
 
     def read(self, table: str) -> DataFrame:

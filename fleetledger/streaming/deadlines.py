@@ -29,7 +29,7 @@ def stream_message_delivery(
         sends.selectExpr("seq", *HOST, "cmd", "opens", "closes"),
         store.stream("heartbeats", files_per_batch).selectExpr(*HOST, "ts", "kind = 'poll' AS is_signal"),
     )
-    waits = Waits(results, events, HOST)
+    waits = Waits(results, "outcomes", events, HOST)
     catch_up(events, results, waits.advance)
     outcome = "CASE state WHEN 'matched' THEN 'delivered' WHEN 'missed' THEN 'expired' ELSE 'queued' END AS outcome"
     messages = waits.table.read()
@@ -50,7 +50,7 @@ def stream_stale_assignments(
     confirms = "op = 'set_status' AND status = 'running' AS is_signal"
     events = store.stream("job_requests", files_per_batch).selectExpr("seq", *JOB, "worker", "ts", opens, confirms)
     events = events.withColumn("closes", F.col("opens") + interval(timeout))
-    waits = Waits(results, events, [*JOB, "worker"])
+    waits = Waits(results, "assignments", events, [*JOB, "worker"])
     alerts = KeyedTable(results, "stale_assignments", STALE_COLUMNS, ["seq"])
 
     def as_alerts(rows: DataFrame) -> DataFrame:

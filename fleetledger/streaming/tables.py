@@ -46,6 +46,7 @@ class BatchLog(_StreamTable):
     """A table that only grows, in one folder per day of ``ts``, so a batch reads back only the days that it touches."""
 
     def read(self) -> DataFrame:
+        """All rows logged so far."""
         return self._rows_in(self.folder.names("day="))
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
@@ -88,6 +89,7 @@ class KeyedTable(_StreamTable):
         self.initial = self.empty if initial is None else self._shaped(stack(self.empty, initial))
 
     def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a given batch."""
         written = (int(name.removeprefix("batch=")) for name in self.folder.names("batch="))
         batches = [batch for batch in written if before is None or batch < before]
         if not batches:

@@ -20,16 +20,17 @@ class Waits:
     An event with the times ``opens`` and ``closes`` is a wait, known by its ``seq``. One with ``is_signal`` is a signal
     at its ``ts``. Every ``ts`` moves the clock.
 
-    ``table`` has one row per wait, with ``matched_at`` and a ``state``: ``matched``, ``open``, or ``missed`` once the
-    clock has passed its end. A late signal can still match a missed wait.
+    The table ``name`` has one row per wait, with ``matched_at`` and a ``state``: ``matched``, ``open``, or ``missed``
+    once the clock has passed its end. A row is written again only if it changes, as when a late signal matches a
+    missed wait.
     """
 
-    def __init__(self, results: Store, events: DataFrame, key: Sequence[str]):
+    def __init__(self, results: Store, name: str, events: DataFrame, key: Sequence[str]):
         types = dict(events.dtypes)
         self.key = key
         self.columns = [name for name in types if name not in ("ts", "is_signal")]
         given = ", ".join(f"{name} {types[name]}" for name in self.columns)
-        self.table = KeyedTable(results, "waits", f"{given}, matched_at timestamp_ntz, state string", ["seq"])
+        self.table = KeyedTable(results, name, f"{given}, matched_at timestamp_ntz, state string", ["seq"])
         self.signals = BatchLog(results, "signals", ", ".join(f"{name} {types[name]}" for name in (*key, "ts")))
         self.clock = KeyedTable(results, "clock", "id bigint, ts timestamp_ntz", ["id"])
 
