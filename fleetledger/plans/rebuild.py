@@ -24,6 +24,8 @@ def replay_coordinator(
     The target gets the next version of all five data tables, so it can be the snapshot for the next stretch of feeds.
     Messages that no poll took are purged if they have expired at ``as_of``. The work runs in stages that each end in
     written tables, and a stopped run resumes with the stages that are incomplete.
+
+    Rejections and deliveries name a call by its turn in time order. The table ``calls`` gives the call for each turn.
     """
     store = Store(spark, source)
     inputs = {table: store.read(table) for table in (*DATA_TABLES, *CALL_FEEDS, "heartbeats")}

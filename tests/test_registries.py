@@ -150,6 +150,11 @@ def test_operators_chain_from_empty_tables_to_a_running_job(spark):
     assert_same_rows(listed, [expected])
 
 
+def test_a_worker_that_never_pinged_is_listed_as_of_now(spark):
+    listed = workers.describe(frame(spark, "workers", {"id": 1}, {"id": 2, "last_ping": at(-0.0005)}), as_of=at(1))
+    assert pick(rows_of(listed), "id", "last_ping") == [(1, 1_740_787_201_000), (2, 1_740_787_199_999)]
+
+
 def test_a_lookup_offers_the_whole_parsed_config(spark):
     stored = frame(spark, "jobs", {"id": 1, "uuid": "j", "config": '{"variables": {"a": [1, "//"]}} // note'})
     answer = jobs.info(stored, frame(spark, "job_requests", {"seq": 1, "uuid": "j", "op": "info"})).first()

@@ -1,6 +1,7 @@
 """The tables behind the streaming jobs. Their results are checked against SQL in ``test_sql_definitions``."""
 
 from collections import Counter
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 
@@ -43,19 +44,32 @@ def test_a_log_recognises_copies_by_reading_only_their_days(spark, tmp_path):
     assert {file.split("/")[-3] for file in log.near(2, beats(1)).inputFiles()} == {"day=2025-03-02"}
 
 
-def test_a_late_heartbeat_withdraws_an_alert(spark, tmp_path):
-    feed = tmp_path / "source" / "heartbeats.parquet"
+def feeding(spark, folder, job, **arguments):
+    """A function that delivers one more file of a worker's heartbeats, runs the job and gives the times of death."""
+    feed = folder / "source" / "heartbeats.parquet"
     feed.mkdir(parents=True)
 
-    def alerts_after(*seconds: int) -> list[tuple]:
+    def alerts_after(*seconds: int) -> list:
         beats = [{"seq": second, "worker": "w", "ts": at(second), "kind": "ping"} for second in seconds]
         pq.write_table(arrow_table("heartbeats", beats), feed / f"{seconds[0]}.parquet")
-        return pick(
-            rows_of(liveness.stream_worker_timeouts(spark, str(feed.parent), str(tmp_path / "target"))), "dead_at"
+        return sorted(
+            row.dead_at for row in job(spark, str(feed.parent), str(folder / "target"), **arguments).collect()
         )
 
-    assert alerts_after(0, 60, 500) == [(at(30),), (at(90),)]
-    assert alerts_after(30) == [(at(90),)]
+    return alerts_after
+
+
+def test_a_late_heartbeat_withdraws_an_alert(spark, tmp_path):
+    alerts_after = feeding(spark, tmp_path, liveness.stream_worker_timeouts)
+    assert alerts_after(0, 60, 500) == [at(30), at(90)]
+    assert alerts_after(30) == [at(90)]
+
+
+def test_a_final_alert_waits_for_the_allowed_lateness_and_then_stands(spark, tmp_path):
+    alerts_after = feeding(spark, tmp_path, liveness.stream_final_timeouts, max_lateness=timedelta(seconds=100))
+    assert alerts_after(0, 60) == []
+    assert alerts_after(30, 500) == [at(90)]
+    assert alerts_after(70) == [at(90)]
 
 
 @ran("stream_registry_changes", on="trickled")
