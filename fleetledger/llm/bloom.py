@@ -64,6 +64,12 @@ def filter_of_repeats(rows: DataFrame, key: str, max_bytes: int = MAX_FILTER_BYT
     return _fold(repeats, _words_for(count * REPEAT_BITS_PER_KEY), max_bytes)
 
 
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` of each ``row_key`` to a stored table, without shuffling the texts that it does not ask for."""
+    texts = docs.select(row_key(), "text").where(filter_of_keys(wanted, "row_key").might_hold("row_key"))
+    return texts.dropDuplicates(["row_key"]).join(wanted, "row_key")
+
+
 def keep_winners(docs: DataFrame, contested: DataFrame) -> DataFrame:
     """The documents that ``contested`` does not list, and one row for each ``row_key`` that it marks as ``kept``.
 

@@ -3,18 +3,28 @@
 Each job returns a report with ids, figures and digests. For the texts, spans or token ids, call its operator.
 """
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.llm import exact_copies, language, mixing, nearest, packing, personal_data, tokens
+from fleetledger.llm import (
+    exact_copies,
+    language,
+    mixing,
+    near_copies,
+    nearest,
+    packing,
+    personal_data,
+    quality,
+    tokens,
+    toxicity,
+)
+from fleetledger.llm.shingles import Similarity
 from fleetledger.scale.sizing import spread
+from fleetledger.sources.folders import materialize
 from fleetledger.sources.store import Source, Store
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
-
 # The standard mix: weights dealt to the sources in turn, its size relative to the corpus, and the most repeats.
 MIX_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
@@ -53,7 +63,7 @@ def mix_sources(
 
 def count_tokens(spark: SparkSession, source: Source, tokenizer: str | None = None, limit: int = 1024) -> DataFrame:
     """Count every document's bytes and tokens, and flag those with more tokens than the limit."""
-    counted = tokens.count_tokens(_documents(spark, source), load_encoder(tokenizer))
+    counted = tokens.count_tokens(_documents(spark, source), tokens.load_encoder(tokenizer))
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
     return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
@@ -67,7 +77,21 @@ def pack_sequences(
     spark: SparkSession, source: Source, tokenizer: str | None = None, capacity: int = 2048, end_id: int = 0
 ) -> DataFrame:
     """Lay out all documents in training sequences of a fixed number of tokens."""
-    return packing.lay_out(_documents(spark, source), load_encoder(tokenizer), capacity, end_id)
+    return packing.lay_out(_documents(spark, source), tokens.load_encoder(tokenizer), capacity, end_id)
+
+
+def find_near_copies(spark: SparkSession, source: Source, words: int = 3, threshold: float = 0.85) -> DataFrame:
+    """Group the documents that chains of similar word shingles connect, and keep the least id of each group."""
+    return near_copies.find_near_copies(_documents(spark, source), Similarity(words, threshold)).drop("row_key")
+
+
+def score_toxicity(
+    spark: SparkSession, source: Source, folds: int = 3, test_fold: int = 1, threshold: float = 0.7
+) -> DataFrame:
+    """Score every document for toxicity with a model that has not seen the labels of the test fold."""
+    docs, held_out = _documents(spark, source), _in_fold(folds, test_fold)
+    model = toxicity.train_toxicity_model(docs, Store(spark, source).read("labels").where(~held_out))
+    return _verdicts(toxicity.score_toxicity(docs, model), held_out, threshold)
 
 
 def find_personal_data(spark: SparkSession, source: Source, min_score: float = personal_data.MIN_SCORE) -> DataFrame:
@@ -84,9 +108,15 @@ def find_personal_data(spark: SparkSession, source: Source, min_score: float = p
     return with_base.selectExpr("doc_id", *counts, f"sha2({listed('base')}, 256) AS base_sha256", f"{listed('spans')} AS spans")
 
 
-def load_encoder(path: str | None = None) -> tokens.WholeTokenEncoder:
-    """The tokenizer at ``path``, or the standard one in the folder that ``TOKENIZER_DIR`` names."""
-    return tokens.WholeTokenEncoder.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+def score_quality(
+    spark: SparkSession, source: Source, folds: int = 5, test_fold: int = 0, threshold: float = 0.3
+) -> DataFrame:
+    """Score every document for quality, learning from the good labels outside the test fold and from unlabelled text."""
+    held_out = _in_fold(folds, test_fold)
+    described = materialize(quality.with_features(_documents(spark, source)).select("doc_id", "features"))
+    good = Store(spark, source).read("labels").where(~held_out).where("quality = 1")
+    model = quality.train_quality_model(described.join(good, "doc_id", "left_semi"), described.where(~held_out))
+    return _verdicts(quality.score_quality(described, model), held_out, threshold)
 
 
 def _documents(spark: SparkSession, source: Source) -> DataFrame:
@@ -100,3 +130,7 @@ def _in_fold(folds: int, fold: int) -> Column:
 
 def _flag(held_out: Column) -> Column:
     return F.coalesce(held_out, F.lit(False)).alias("held_out")
+
+
+def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    return scored.select("doc_id", _flag(held_out), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -6,6 +6,7 @@ and only the others are merged.
 """
 
 import json
+import os
 from array import array
 from functools import lru_cache
 from pathlib import Path
@@ -19,6 +20,7 @@ from tokenizers import Tokenizer
 from fleetledger.llm.batches import map_texts, offsets_of
 from fleetledger.llm.pretokens import PreTokenizer
 
+STANDARD_FILE = "byte_bpe_50k.json"
 ID_BYTES = 4
 
 # A task remembers the ids of this many merged pre-tokens, if they are no longer than a long word.
@@ -49,19 +51,6 @@ class WholeTokenEncoder:
     def __reduce__(self):
         return WholeTokenEncoder, (self._definition, self._specials, self.whole_tokens)
 
-    @classmethod
-    def from_file(cls, path: str | Path) -> "WholeTokenEncoder":
-        """Load a JSON file of the tokenizers library. It travels with the tasks, so executors need no copy of it."""
-        definition = Path(path).read_text(encoding="utf-8")
-        parts = json.loads(definition)
-        cutter, model, added = parts["pre_tokenizer"] or {}, parts["model"], parts["added_tokens"]
-        plain_cuts = cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True)
-        alters_text = parts["normalizer"] or cutter.get("add_prefix_space")
-        alters_specials = any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
-        if "merges" not in model or model.get("dropout") or not plain_cuts or alters_text or alters_specials:
-            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        return cls(definition, {token["content"]: token["id"] for token in added})
-
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text."""
         encodings, choices, offsets = self._resolve(texts)
@@ -89,6 +78,23 @@ class WholeTokenEncoder:
         return encodings, entries[encoded.indices.to_numpy()], offsets
 
 
+def load_encoder(path: str | Path | None = None) -> WholeTokenEncoder:
+    """Load a JSON file of the tokenizers library, by default ``STANDARD_FILE`` in the folder ``$TOKENIZER_DIR``.
+
+    The tokenizer travels with the tasks, so executors need no copy of the file.
+    """
+    path = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], STANDARD_FILE)
+    definition = path.read_text(encoding="utf-8")
+    parts = json.loads(definition)
+    cutter, model, added = parts["pre_tokenizer"] or {}, parts["model"], parts["added_tokens"]
+    plain_cuts = cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True)
+    alters_text = parts["normalizer"] or cutter.get("add_prefix_space")
+    alters_specials = any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
+    if "merges" not in model or model.get("dropout") or not plain_cuts or alters_text or alters_specials:
+        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+    return WholeTokenEncoder(definition, {token["content"]: token["id"] for token in added})
+
+
 def count_tokens(docs: DataFrame, encoder: WholeTokenEncoder) -> DataFrame:
     """Add ``n_tokens``, replacing a column of that name. Nothing is shuffled, and repeated rows each get their count.
 
