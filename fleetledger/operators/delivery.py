@@ -1,5 +1,6 @@
 """The command queue over time, for workers that take all their messages at every poll."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,12 @@ from fleetledger.scale.numbering import continue_ids
 from fleetledger.scale.timeline import Timeline, running_count
 from fleetledger.sources.folders import materialize
 
+MESSAGE = ("origin", "ref_id")
 
-def with_delivery(messages: DataFrame, heartbeats: DataFrame) -> DataFrame:
+
+def with_delivery(messages: DataFrame, heartbeats: DataFrame, identity: Sequence[str] = MESSAGE) -> DataFrame:
     """Add ``delivered_at``: the recipient's first poll from ``created`` to ``valid_until``, if there is one."""
-    return first_signal(messages, polls(heartbeats), HOST, "created", "valid_until", "delivered_at")
+    return first_signal(messages, polls(heartbeats), HOST, "created", "valid_until", "delivered_at", identity)
 
 
 def with_prompt_delivery(messages: DataFrame, heartbeats: DataFrame, validity: timedelta) -> DataFrame:
@@ -30,7 +33,7 @@ def with_prompt_delivery(messages: DataFrame, heartbeats: DataFrame, validity: t
     slot = floor_to("ts", validity).alias("slot")
     occupied = edges.select(*HOST, slot).distinct()
     nearby = lookup(polls(heartbeats).select("*", slot), occupied, [*HOST, "slot"], "left_semi")
-    return with_delivery(messages, materialize(nearby.selectExpr(*HOST, "ts", "kind")))
+    return with_delivery(messages, materialize(nearby.selectExpr(*HOST, "ts", "kind")), ["seq"])
 
 
 def in_flight(queue: DataFrame, outgoing: DataFrame) -> DataFrame:
@@ -41,7 +44,9 @@ def in_flight(queue: DataFrame, outgoing: DataFrame) -> DataFrame:
     )
 
 
-def deliver(queue: DataFrame, outgoing: DataFrame, heartbeats: DataFrame, as_of: datetime) -> Change:
+def deliver(
+    queue: DataFrame, outgoing: DataFrame, heartbeats: DataFrame, as_of: datetime, last_id: int | None = None
+) -> Change:
     """Hand every message to its worker's first poll in time. The next table holds those still waiting at ``as_of``.
 
     ``outcome`` is ``delivered``, ``expired`` or ``queued``. ``queue_pos`` orders the messages that one poll gets:
@@ -58,7 +63,7 @@ def deliver(queue: DataFrame, outgoing: DataFrame, heartbeats: DataFrame, as_of:
     waiting = timed.where("outcome = 'queued'")
     remaining = stack(
         waiting.where("origin = 'stored'").selectExpr("*", "ref_id AS id"),
-        continue_ids(waiting.where("origin = 'sent'"), "ref_id", queue),
+        continue_ids(waiting.where("origin = 'sent'"), "ref_id", queue, last_id),
     )
     return Change(remaining.selectExpr(*queue.columns), outcomes=outcomes)
 

@@ -34,8 +34,10 @@ def replay(workers: DataFrame, requests: DataFrame, ops: Collection[str] = ELECT
     """
     stored = summarize(workers, WORKER, arg="min_by(lstatus, id)").selectExpr("*", "'stored' AS op")
     calls = Timeline.of(materialize(_standings(stack(stored, requests.where(one_of("op", ops))))), CLUSTER, CALL_ORDER)
-    wins = materialize(folds.replay(_open_moves(calls), CLUSTER, CALL_ORDER, _find_winners).select("seq", "answer"))
-    line = calls.transform(lambda rows: lookup(rows, wins, ["seq"])).derive(won="answer IS NOT NULL")
+    # Stored rows all have a null seq, so joining on that alone would send them to one task.
+    call = [*WORKER, "seq"]
+    wins = materialize(folds.replay(_open_moves(calls), CLUSTER, CALL_ORDER, _find_winners).select(*call, "answer"))
+    line = calls.transform(lambda rows: lookup(rows, wins, call)).derive(won="answer IS NOT NULL")
     line = line.scan(appointed=running_sum("appointments"), term=latest("IF(won, struct(until), NULL)"))
     in_office = "term IS NOT NULL AND (term.until IS NULL OR seq < term.until)"
     return line.derive(n_leaders=f"appointed + IF({in_office}, 1, 0)")

@@ -3,7 +3,7 @@
 import sys
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import count, groupby, islice
 from operator import attrgetter
 from typing import Any
 
@@ -15,10 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetledger.scale.hot_keys import SLICE, find_hot_keys
-from fleetledger.scale.keyed import lookup
+from fleetledger.scale.keyed import lookup, stack, summarize
 from fleetledger.sources.folders import materialize
 
 ROWS_PER_BATCH = 10_000
+
+# A key that is still unsettled after so many passes has its slices merged in pairs, but never to fewer than this.
+PASSES_PER_MERGE = 3
 FEWEST_SLICES = 8
 
 Rule = Callable[[Iterator[Any]], Iterable[tuple[Any, int | None]]]
@@ -61,28 +64,38 @@ def replay(events: DataFrame, key: Sequence[str], order: Sequence[str], rule: Ru
     The rule yields ``(event, answer)`` as it goes. At the end it yields ``(event, None)`` for every event that is
     still in force, such that reading those first would put it back in the same state.
 
-    The slices of a hot key are replayed side by side, at first each from an empty state and then from what its
-    predecessor handed over in the pass before, until that no longer changes. The result is exact. Where the state soon
-    forgets its past, two passes do. Where it does not, each pass settles only one more slice, so slices are merged in
-    pairs down to ``FEWEST_SLICES``, which bounds the passes and takes about as long as reading the key in order once.
+    The slices of a hot key are replayed side by side, at first each from an empty state. Each later pass replays only
+    the slices whose predecessor has handed over something new, so the result is exact once there are none. Where the
+    state soon forgets its past, two passes do. Where it does not, each pass settles only one more slice. That key's
+    unsettled slices are then merged, which bounds the passes and takes about as long as reading it in order once.
     """
     ship(rule)
-    hot = find_hot_keys(events, key)
+    hot = find_hot_keys(events, key, order)
     if hot is None:
         return _apply(events, key, order, rule).where("answer IS NOT NULL")
 
-    whole, sliced = hot.cut(events, order)
-    part, slices, inherited = [*key, SLICE], hot.slices, sliced.limit(0)
-    while True:
-        results = materialize(_apply(sliced.unionByName(inherited), part, order, rule))
-        passed_on = results.where("answer IS NULL").withColumn(SLICE, F.col(SLICE) + 1)
-        left_over = lookup(passed_on, sliced.select(part).distinct(), part, "left_semi").select(sliced.columns)
-        if _same_rows(left_over, inherited):
-            return _apply(whole, part, order, rule).unionByName(results).where("answer IS NOT NULL").drop(SLICE)
-        inherited = left_over
-        if slices >= 2 * FEWEST_SLICES:
-            slices, sliced = slices // 2, _merge_pairs(sliced)
-            inherited = _merge_pairs(left_over.where(f"{SLICE} & 1 = 0"))
+    whole, sliced = hot.cut(events)
+    part, stretch = [*key, SLICE], [*key, "first_slice", "stop_slice"]
+    # Each slice belongs to the stretch from first_slice up to stop_slice, which is replayed as one in the pass due_in.
+    slices = sliced.select(part).distinct()
+    plan = materialize(slices.selectExpr("*", f"{SLICE} AS first_slice", f"{SLICE} + 1 AS stop_slice", "1 AS due_in"))
+    inherited, answers = sliced.limit(0), []
+    for turn in count(1):
+        due = plan.where(F.col("due_in") == turn)
+        heads = due.where(f"{SLICE} = first_slice")
+        arriving = stack(lookup(sliced, due, part, "inner"), lookup(inherited, heads, part, "inner"))
+        results = materialize(_apply(arriving, stretch, order, rule))
+        answers.append(results.where("answer IS NOT NULL").withColumn(SLICE, F.col("first_slice")))
+
+        standing = lookup(inherited, heads.selectExpr(*key, f"stop_slice AS {SLICE}"), part, "left_anti")
+        passed_on = results.where("answer IS NULL").withColumn(SLICE, F.col("stop_slice"))
+        handed = materialize(lookup(stack(standing, passed_on), plan, part, "left_semi").select(sliced.columns))
+        changed = stack(handed, inherited).groupBy(sliced.columns).count().where("count = 1").select(part).distinct()
+        plan, inherited = materialize(_next_plan(plan, changed, key, turn)), handed
+        if plan.where(F.col("due_in") > turn).isEmpty():
+            final = lookup(stack(*answers), plan, [*part, "due_in"], "left_semi")
+            cold = _apply(whole, key, order, rule).where("answer IS NOT NULL")
+            return stack(cold, final).select(*events.columns, "answer")
 
 
 def _apply(events: DataFrame, key: Sequence[str], order: Sequence[str], rule: Rule) -> DataFrame:
@@ -90,10 +103,19 @@ def _apply(events: DataFrame, key: Sequence[str], order: Sequence[str], rule: Ru
     return fold_groups(events, key, order, lambda group: ((*event, answer) for event, answer in rule(group)), schema)
 
 
-def _same_rows(these: DataFrame, those: DataFrame) -> bool:
-    """Whether two frames, neither of which holds copies, have the same rows."""
-    return these.unionByName(those).groupBy(these.columns).count().where("count = 1").isEmpty()
-
-
-def _merge_pairs(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(SLICE, F.shiftright(SLICE, 1))
+def _next_plan(plan: DataFrame, changed: DataFrame, key: Sequence[str], turn: int) -> DataFrame:
+    """Make the stretches due whose inherited state has ``changed``, now and then merging a key's unsettled ones."""
+    flagged = lookup(
+        plan, changed.selectExpr(*key, f"{SLICE} AS first_slice", "true AS _changed"), [*key, "first_slice"]
+    )
+    flagged = flagged.withColumn("due_in", F.expr(f"IF(_changed, {turn + 1}, due_in)"))
+    if turn % PASSES_PER_MERGE == 0:
+        frontier = "min(IF(_changed, struct(first_slice AS first, 2 * (stop_slice - first_slice) AS width), NULL))"
+        tails = summarize(flagged, key, _tail=frontier, _end=f"max({SLICE}) + 1")
+        merges = f"{SLICE} >= _tail.first AND _end - _tail.first >= {FEWEST_SLICES} * _tail.width"
+        first = f"{SLICE} - ({SLICE} - _tail.first) % _tail.width"
+        merged = {"first_slice": first, "stop_slice": f"{first} + _tail.width", "due_in": turn + 1}
+        flagged = lookup(flagged, tails, key).withColumns(
+            {name: F.expr(f"IF({merges}, {value}, {name})") for name, value in merged.items()}
+        )
+    return flagged.select(plan.columns)

@@ -1,5 +1,6 @@
 """Finding the keys that are too large for one task, and cutting them into ordered slices."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from fleetledger.scale.sizing import stored_bytes
 from fleetledger.sources.folders import materialize
 
+log = logging.getLogger(__name__)
+
 GROUP_ROWS_SETTING = "spark.fleetledger.maxGroupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
@@ -30,45 +33,68 @@ WHOLE = -1
 
 @dataclass(frozen=True)
 class HotKeys:
-    """At most ``MAX_HOT_KEYS`` key values, and the number of slices that their rows call for."""
+    """At most ``MAX_HOT_KEYS`` key values, and for each the ``_bounds`` at which its second and later slices begin."""
 
     values: DataFrame
+    order: Sequence[str]
     slices: int
+    bounds: DataFrame | None
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys."""
         hot, key, columns = F.broadcast(self.values), self.values.columns, rows.columns
         return rows.join(hot, key, "left_anti").select(columns), rows.join(hot, key, "left_semi").select(columns)
 
-    def cut(self, rows: DataFrame, order: Sequence[str], distinct: bool = False) -> tuple[DataFrame, DataFrame]:
-        """Like :meth:`separate`, with the column ``SLICE``, which is ``WHOLE`` for ordinary keys.
+    def cut(self, rows: DataFrame, distinct: bool = False) -> tuple[DataFrame, DataFrame]:
+        """Like :meth:`separate`, with the column ``SLICE``: ``WHOLE`` for ordinary keys, and from 0 for each hot one.
 
-        Hot keys are range-partitioned along ``order`` into consecutive slices, and saved so that every later read and
-        every retried task sees the same cuts. No range can part the copies of one row; ``distinct`` combines those of
-        hot keys before they are shuffled.
+        A hot row finds its slice by a binary search in its key's bounds, without a shuffle. The hot rows are saved, so
+        that summing up their slices does not read the whole input again. No bound can part the copies of one row, so
+        ``distinct`` combines them.
         """
         ordinary, hot = self.separate(rows)
-        ranged = (hot.distinct() if distinct else hot).repartitionByRange(self.slices, *self.values.columns, *order)
-        return ordinary.withColumn(SLICE, F.lit(WHOLE)), materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+        tagged = (
+            hot.distinct() if distinct else hot
+        ).join(self.bounds, self.values.columns).withColumn(SLICE, F.lit(0))
+        for power in reversed(range((self.slices - 1).bit_length())):
+            passed = f"get(_bounds, {SLICE} + {2**power - 1}) <= struct({', '.join(self.order)})"
+            tagged = tagged.withColumn(SLICE, F.expr(f"{SLICE} + IF({passed}, {2**power}, 0)"))
+        return ordinary.withColumn(SLICE, F.lit(WHOLE)), materialize(tagged.select(*rows.columns, SLICE))
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
+def find_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
     """The keys with more rows than ``spark.fleetledger.maxGroupRows``, or ``None`` if there are none.
 
-    Sizes are estimated from a thin sample of the key columns. The answer only decides how rows are spread over tasks,
-    never what is computed from them.
+    One thin sample gives both the sizes and, if there is an ``order`` to cut along, the bounds of the slices. The
+    answer only decides how rows are spread over tasks, never what is computed from them.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
     if stored_bytes(rows) <= limit * SMALL_INPUT_BYTES_PER_ROW:
         return None
     rate = min(1.0, PROBE_HITS / limit)
-    keys = rows.selectExpr(*key)
-    sizes = keys.sample(rate, seed=0).groupBy(*key).count().where(f"count > {limit * rate}")
-    found = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    if not found:
-        return None
-    values = spark.createDataFrame(pa.table({name: [row[name] for row in found] for name in key}), keys.schema)
-    # Slices are hashed to tasks and may meet there, so they are cut to half the allowed size.
-    slices = math.ceil(2 * sum(row["count"] for row in found) / (rate * limit))
-    return HotKeys(values, min(slices, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    probe = rows.selectExpr(*key, *order).sample(rate, seed=0).persist()
+    try:
+        sizes = probe.groupBy(*key).count().where(f"count > {limit * rate}")
+        found = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+        if not found:
+            return None
+        if len(found) == MAX_HOT_KEYS:
+            log.warning("keys of up to %d rows stay whole, as only the largest are sliced", found[-1]["count"] / rate)
+        layout = probe.select(*key).schema
+        values = spark.createDataFrame(pa.table({name: [row[name] for row in found] for name in key}), layout)
+        # Slices are hashed to tasks and may meet there, so they are cut to half the allowed size.
+        wanted = math.ceil(2 * sum(row["count"] for row in found) / (rate * limit))
+        slices = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        sampled = probe.join(F.broadcast(values), list(key), "left_semi")
+        return HotKeys(values, order, slices, _slice_bounds(sampled, key, order, slices) if order else None)
+    finally:
+        probe.unpersist()
+
+
+def _slice_bounds(sampled: DataFrame, key: Sequence[str], order: Sequence[str], slices: int) -> DataFrame:
+    """Cut the sample into ranges, and save where they begin so that every read and retried task sees the same cuts."""
+    ranged = sampled.repartitionByRange(slices, *key, *order).withColumn("_range", F.spark_partition_id())
+    starts = ranged.groupBy(*key, "_range").agg(F.min(F.struct(*order)).alias("_start"))
+    later_starts = F.slice(F.sort_array(F.collect_list("_start")), 2, slices)
+    return materialize(starts.groupBy(*key).agg(later_starts.alias("_bounds")))

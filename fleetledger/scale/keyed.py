@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions import Expression
 from fleetledger.functions.times import epoch_micros, from_epoch_micros
+from fleetledger.scale.sizing import BROADCAST_BYTES, stored_bytes
 from fleetledger.scale.timeline import Timeline, latest
 
 
@@ -47,11 +48,19 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     so when ``table`` was just aggregated by the same key. Joining on the key's hash as well gives the join its own
     shuffles, and a cheap sort key too. Spark still broadcasts a side that it finds small enough.
     """
-    key_hash = f"xxhash64({', '.join(key)}) AS _key_hash"
+    key_hash = f"xxhash64({', '.join(_in_common_types(rows, table, key))}) AS _key_hash"
     joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["_key_hash", *key], how)
     return joined.drop("_key_hash")
 
 
+def _in_common_types(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> Sequence[str]:
+    """The key in the types in which the two sides compare, since equal values of different types hash differently."""
+    mine, theirs = dict(rows.dtypes), dict(table.dtypes)
+    if all(name in mine and mine[name] == theirs.get(name) for name in key):
+        return key
+    return [f"CAST({name} AS {kind})" for name, kind in rows.select(*key).union(table.select(*key)).dtypes]
+
+
 def flag_members(rows: DataFrame, members: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """Add the boolean column ``name``: whether the row's key occurs in ``members``."""
     present = members.selectExpr(*key, f"true AS {name}").distinct()
@@ -59,18 +68,28 @@ def flag_members(rows: DataFrame, members: DataFrame, key: Sequence[str], name:
 
 
 def first_signal(
-    rows: DataFrame, signals: DataFrame, key: Sequence[str], start: str, end: str | None, name: str
+    rows: DataFrame,
+    signals: DataFrame,
+    key: Sequence[str],
+    start: str,
+    end: str | None,
+    name: str,
+    identity: Sequence[str] = ("seq",),
 ) -> DataFrame:
     """Add the column ``name``: the earliest ``ts`` among the key's signals from ``start`` to ``end``, both included.
 
-    This forward as-of join lays rows and signals on one timeline, so its work is their sum and not their product.
-    Copies among ``rows`` count once. A null ``start`` matches nothing, and without ``end`` there is no upper bound.
+    This forward as-of join lays rows and signals on one timeline, so its work is their sum and not their product. Rows
+    of equal ``identity`` are copies and count once. A null ``start`` matches nothing, and without ``end`` there is no
+    upper bound. If the rows are few enough to broadcast their keys, the signals of other keys are not even shuffled.
     """
+    signals = signals.selectExpr(*key, "ts")
+    if stored_bytes(rows) <= min(BROADCAST_BYTES, stored_bytes(signals) // 10):
+        signals = signals.join(F.broadcast(rows.selectExpr(*key)), list(key), "left_semi")
     # Time runs backwards on this timeline, so a row's next signal is the latest one seen. Rows that start at the same
-    # instant are ordered by their content, which lets a hot key be sliced even there. Signals have none and go first.
-    events = stack(rows.selectExpr(*key, f"{start} AS ts", "struct(*) AS row"), signals.selectExpr(*key, "ts"))
-    reversed_time = events.withColumn("ts", -epoch_micros("ts"))
-    line = Timeline.of(reversed_time, key, ["ts", "row"], distinct=True).scan(signal=latest("nvl2(row, NULL, ts)"))
-    answered = line.where("row IS NOT NULL").derive(signal=from_epoch_micros("-signal")).rows
+    # instant are ordered by their identity, which lets a hot key be sliced even there. Signals have none and go first.
+    placed = rows.selectExpr(*key, f"{start} AS ts", f"struct({', '.join(identity)}) AS tie", "struct(*) AS row")
+    reversed_time = stack(placed, signals).withColumn("ts", -epoch_micros("ts"))
+    line = Timeline.of(reversed_time, key, ["ts", "tie"], distinct=True).scan(signal=latest("nvl2(tie, NULL, ts)"))
+    answered = line.where("tie IS NOT NULL").derive(signal=from_epoch_micros("-signal")).rows
     in_time = f"signal <= row.{end}" if end else "true"
     return answered.selectExpr("row.*", f"IF({in_time}, signal, NULL) AS {name}")

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame
 # Spark does not cut files into splits smaller than this.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
+# Spark's own default for the largest table to broadcast.
+BROADCAST_BYTES = 10 * 2**20
+
 
 def stored_bytes(rows: DataFrame) -> int:
     """The size that Spark reports for all the tables behind ``rows``, which is huge if it knows none."""

@@ -106,8 +106,8 @@ class Timeline:
 
         This looks for hot keys straight away, so rows that are costly to compute should be materialized first.
         """
-        if hot := find_hot_keys(rows, key):
-            whole, sliced = hot.cut(rows, order, distinct)
+        if hot := find_hot_keys(rows, key, order):
+            whole, sliced = hot.cut(rows, distinct)
             rows = whole.unionByName(sliced)
         line = cls(rows, key, order, sliced=hot is not None)
         # The sort that the scans need puts copies next to each other, and never in different slices.
@@ -136,7 +136,7 @@ class Timeline:
             return self.derive(**{name: scan.over(self.key, self.order) for name, scan in scans.items()})
         part = [*self.key, SLICE]
         columns = {name: F.expr(scan.over(part, self.order, f"_carry.{name}")) for name, scan in scans.items()}
-        carried = self.frame.join(F.broadcast(self._carries(scans)), part, "left").select(*self.frame.columns, "_carry")
+        carried = self.frame.join(self._carries(scans), part, "left").select(*self.frame.columns, "_carry")
         return replace(self, frame=carried.withColumns(columns).drop("_carry"))
 
     def run_starts(self, *values: str) -> "Timeline":
@@ -152,7 +152,7 @@ class Timeline:
         return replace(self, frame=marked.where("NOT _is_copy").drop("_is_copy"))
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
-        """One row per slice of a hot key: at most ``MAX_HOT_KEYS`` plus the number of shuffle partitions."""
+        """One row per slice of a hot key. It is a written table, so Spark broadcasts it only if it really is small."""
         position = f"struct({', '.join(self.order)})"
         summaries = [
             F.expr(f"{scan.summary.format(value=scan.value, position=position)} AS {name}")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetledger.scale import timeline
-from fleetledger.scale.folds import FEWEST_SLICES, replay
+from fleetledger.scale.folds import FEWEST_SLICES, PASSES_PER_MERGE, replay
 from fleetledger.scale.graphs import connected_components, find_roots
 from fleetledger.scale.hot_keys import GROUP_ROWS_SETTING, SLICE, WHOLE, find_hot_keys
 from fleetledger.scale.keyed import lookup, summarize
@@ -103,7 +103,7 @@ def test_ranges_unfold_across_blocks_and_empty_ones_vanish(spark):
     assert rows_of(totals) == [{"low": 1, "size": 2 * RANGE_BLOCK + 1, "last": 2 * RANGE_BLOCK + 1}]
 
 
-@pytest.mark.parametrize("slices", [2, 2 * FEWEST_SLICES])
+@pytest.mark.parametrize("slices", [2, 2 * FEWEST_SLICES + PASSES_PER_MERGE + 1])
 def test_replay_hands_state_through_every_slice(spark, slices):
     def beats_record(events):
         """Answer each new record with the one that it beats. The first record stands for most of the key."""
@@ -124,6 +124,22 @@ def test_replay_hands_state_through_every_slice(spark, slices):
     assert pick(rows_of(answers), "key", "n", "answer") == [("hot", 50, 0), ("hot", 80, 50)]
 
 
+def test_replay_leaves_a_slice_alone_unless_it_inherits_something_new(slicing_spark):
+    seen = slicing_spark.sparkContext.accumulator(0)
+
+    def remember_the_start(events):
+        """Only the slice with the second event hands anything on, namely the first event."""
+        events = list(events)
+        seen.add(len(events))
+        yield from ((event, events[0].n) for event in events if event.n)
+        yield from ((events[0], None) for event in events if event.n == 1)
+
+    events = slicing_spark.range(400).selectExpr("id DIV 400 AS key", "id AS n")
+    answers = rows_of(replay(events, ["key"], ["n"], remember_the_start))
+    assert pick(answers, "n") == [(n,) for n in range(1, 400)]
+    assert 150 < sum(row["answer"] == 0 for row in answers) < 250 and seen.value < 550
+
+
 def test_size_estimates_do_not_pile_up_in_a_loop_of_self_joins(spark):
     rows = spark.range(100)
     for _ in range(4):
