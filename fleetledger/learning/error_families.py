@@ -1,27 +1,28 @@
 """Clustering error texts by their words, with no hand-written patterns.
 
-The method follows scalable k-means++ (Bahmani et al., 2012), with Jaccard similarity between word sets. Spark draws a
-fixed number of candidate centres, favouring frequent word sets, and lets every word set vote for its nearest one. The
-weighted candidates are then thinned to the final centres, and Spark assigns every text to the nearest of those.
+The method is greedy k-means++ seeding in rounds (Bahmani et al., 2012), with Jaccard similarity between word sets. Each
+round draws from all word sets that no centre serves yet, favouring those that are far from every centre and stand for
+many texts. It measures over all word sets what each draw would gain, and keeps the best as centres.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.texts import error_words
-from fleetledger.scale.folds import ship
 from fleetledger.scale.keyed import summarize
 from fleetledger.sources.folders import materialize
 
-CANDIDATES_PER_FAMILY = 16
-# A candidate this similar to a chosen centre is taken for the same message form and founds no family of its own.
+DRAWS_PER_ROUND = 48
+
+# A word set this similar to a centre is taken for the same message form and founds no family of its own.
 SAME_FORM = 0.5
 
+# A draw with less than this part of its round's best gain must wait, in case a later round finds something better.
+LEAST_GAIN = 1 / 8
+
 Words = Sequence[str]
 
 
@@ -29,8 +30,9 @@ def group_errors(job_history: DataFrame, max_families: int) -> DataFrame:
     """Each distinct error text that has words, with its ``family``, an ``exemplar`` of it and their ``similarity``."""
     counted = summarize(job_history.where("error IS NOT NULL"), ["error"], n_rows="count(*)")
     texts = materialize(counted.withColumn("words", error_words("error"))).where("size(words) > 0")
-    centres = _learn_centres(summarize(texts, ["words"], weight="sum(n_rows)"), max_families)
-    members = materialize(texts.withColumn("family", _nearest(centres)))
+    centres = _learn_centres(materialize(summarize(texts, ["words"], n_texts="count(*)")), max_families)
+    nearest = "int(array_position(similarities, array_max(similarities))) - 1 AS family"
+    members = materialize(texts.withColumn("similarities", _similarities(centres)).selectExpr(*texts.columns, nearest))
     exemplars = summarize(members, ["family"], top="min_by(struct(error, words), struct(-n_rows, error))")
     similarity = "size(array_intersect(words, top.words)) / size(array_union(words, top.words)) AS similarity"
     # There are at most max_families exemplars.
@@ -39,49 +41,40 @@ def group_errors(job_history: DataFrame, max_families: int) -> DataFrame:
 
 
 def _learn_centres(word_sets: DataFrame, max_families: int) -> list[Words]:
-    # A weighted sample without replacement. Its random numbers are hashes, so every run draws the same one.
-    lot = "-ln((shiftrightunsigned(xxhash64(words), 11) + 1) / pow(2, 53)) / weight"
-    drawn = word_sets.orderBy(F.expr(lot), "words").limit(CANDIDATES_PER_FAMILY * max_families)
-    candidates = [row.words for row in drawn.collect()]
-    if not candidates:
-        return []
-    votes = np.zeros(len(candidates))
-    for place, weight in word_sets.groupBy(_nearest(candidates)).sum("weight").collect():
-        votes[place] = weight
-
-    similarities = np.array(list(map(_similarity_to(candidates), candidates)))
-    centres, served = [], np.zeros(len(candidates))
-    while len(centres) < max_families and served.min() < SAME_FORM:
-        gains = np.maximum(similarities - served, 0) @ votes
-        best = int(np.argmax(np.where(served < SAME_FORM, gains, -1)))
-        centres.append(candidates[best])
-        served = np.maximum(served, similarities[best])
-    return centres
-
-
-def _similarity_to(centres: Sequence[Words]) -> Callable[[Words], np.ndarray]:
-    sizes = np.array([len(centre) for centre in centres])
-    holders = defaultdict(list)
-    for place, centre in enumerate(centres):
-        for word in centre:
-            holders[word].append(place)
-
-    def similarity(words: Words) -> np.ndarray:
-        shared = np.zeros(len(sizes))
-        for word in words:
-            shared[holders.get(word, [])] += 1
-        return shared / (sizes + len(words) - shared)
-
-    return similarity
-
-
-def _nearest(centres: Sequence[Words]) -> Column:
-    """The place of the centre most similar to the column ``words``."""
-    ship(_similarity_to)
-
-    @F.arrow_udf("int")
-    def nearest_centre(word_sets: pa.Array) -> pa.Array:
-        similarity = _similarity_to(centres)
-        return pa.array([int(np.argmax(similarity(words))) for words in word_sets.to_pylist()], pa.int32())
-
-    return nearest_centre("words")
+    """Add centres, at least one a round, until every word set is served or there are ``max_families``."""
+    centres: list[Words] = []
+    while len(centres) < max_families:
+        scored = word_sets.withColumn("served", F.zeroifnull(F.array_max(_similarities(centres))))
+        # A weighted sample without replacement. Its random numbers are hashes, so every run draws the same one.
+        chance = f"(shiftrightunsigned(xxhash64(words, {len(centres)}), 11) + 1) / pow(2, 53)"
+        lot = F.expr(f"-ln({chance}) / (n_texts * pow(1 - served, 2))")
+        unserved = scored.where(F.col("served") < SAME_FORM)
+        drawn = [row.words for row in unserved.orderBy(lot, "words").limit(DRAWS_PER_ROUND).collect()]
+        if not drawn:
+            break
+        offers = scored.select("n_texts", "served", F.posexplode(_similarities(drawn)).alias("draw", "offer"))
+        # Whole millionths add up to the same sum in any order.
+        gains = summarize(offers, ["draw"], gain="sum(n_texts * ceil(1e6 * greatest(offer - served, 0)))")
+        centres += _best_apart(drawn, dict(gains.collect()))
+    return centres[:max_families]
+
+
+def _best_apart(drawn: Sequence[Words], gains: dict[int, int]) -> list[Words]:
+    """The draws with the greatest gains, but for those so like a better one that they would gain the same texts."""
+    chosen, least = [], LEAST_GAIN * max(gains.values())
+    for place in sorted(gains, key=lambda place: (-gains[place], place)):
+        words = set(drawn[place])
+        apart = all(len(words.intersection(other)) < SAME_FORM / 2 * len(words.union(other)) for other in chosen)
+        if apart and gains[place] >= least:
+            chosen.append(drawn[place])
+    return chosen
+
+
+def _similarities(centres: Sequence[Words]) -> Column:
+    """How similar the column ``words`` is to each of the centres."""
+
+    def jaccard(centre: Column) -> Column:
+        return (F.size("words") + F.size(centre)) / F.size(F.array_union("words", centre)) - 1
+
+    listed = F.from_json(F.lit(json.dumps(centres)), "array<array<string>>")
+    return F.transform(listed, jaccard)

@@ -1,15 +1,17 @@
 """Learned results: their exact parts against brute force, and their quality on what they were not trained on."""
 
+import random
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import pairwise
 from statistics import mean
+from string import ascii_lowercase
 
 import pytest
 
-from fleetledger.learning import anomalies, risk
+from fleetledger.learning import anomalies, error_families, risk
 from fleetledger.plans import forecasts
 from tests.runs import Run, ran
 from tests.support import assert_same_rows, at, frame, pick, rows_of, without, write_store
@@ -140,3 +142,17 @@ def test_planted_oddities_are_found_and_explained(spark):
         ("flapping", "deaths"),
         ("frantic", "ping_interval"),
     ]
+
+
+def test_rare_error_forms_get_families_beside_one_with_many_frequent_variants(spark):
+    rng = random.Random(0)
+
+    def words(count: int) -> str:
+        return " ".join("".join(rng.choices(ascii_lowercase, k=8)) for _ in range(count))
+
+    common, *rare = (words(6) for _ in range(21))
+    texts = [(f"{common} {words(1)}", 1000) for _ in range(600)] + [(f"{form} {words(1)}", 1) for form in rare * 50]
+    log = spark.createDataFrame(texts, "error string, n int").selectExpr("error", "explode(sequence(1, n))")
+    grouped = rows_of(error_families.group_errors(log, 30))
+    assert len({row["family"] for row in grouped}) == 21
+    assert min(row["similarity"] for row in grouped) == 6 / 8
