@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.llm import exact_copies, language, mixing, near_copies, packing, tokens
 from fleetledger.llm.jobs import MIX_REPEATS, MIX_VOLUME, MIX_WEIGHTS
+from fleetledger.scale.sizing import spread
 from fleetledger.sources.folders import materialize
 from fleetledger.sources.store import Store
 
@@ -54,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir``, keeping their results in the shared folder."""
     docs = Store(spark, sf_dir).read("documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize(stage(spark, spread(docs), sf_dir))
     return docs
