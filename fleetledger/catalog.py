@@ -3,10 +3,12 @@
 import inspect
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from fleetledger.plans import (
+    cleaning,
     conversions,
     coordination,
     databases,
@@ -27,16 +29,22 @@ from fleetledger.streaming import counters, deadlines, liveness, registries
 Job = Callable[..., DataFrame]
 
 STORE_JOBS = (workers, jobs, queue, coordination, history, rebuild)
-TABLE_JOBS = (search, edits, conversions, datasets, databases)
+TABLE_JOBS = (search, edits, cleaning, conversions, datasets, databases)
 REPORTS = (fleet, reliability, forecasts)
 STREAMS = (liveness, deadlines, counters, registries)
 
-JOBS: dict[str, Job] = {
-    name: member
-    for module in (*STORE_JOBS, *TABLE_JOBS, *REPORTS, *STREAMS)
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(*STORE_JOBS, *TABLE_JOBS, *REPORTS, *STREAMS)
 
 
 def defining_sql(job: Job) -> str | None:

@@ -9,8 +9,9 @@ from datetime import date, datetime, timedelta
 from types import UnionType
 from typing import Any, get_args, get_origin
 
-from fleetledger.catalog import JOBS
+from fleetledger.catalog import JOBS, Job
 from fleetledger.session import open_session
+from fleetledger.sources.folders import short_lived_tables
 
 # How an argument of each type is written on the command line, and how it is read.
 FORMATS: dict[Any, tuple[str, Callable[[str], Any]]] = {
@@ -26,11 +27,11 @@ FORMATS: dict[Any, tuple[str, Callable[[str], Any]]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser whose subcommands, options and help all come from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="fleetledger", description="Run a job on a folder of fleet tables.")
+    parser = argparse.ArgumentParser(prog="fleetledger", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _, *arguments = inspect.signature(job).parameters.values()
@@ -56,14 +57,16 @@ def _format_of(annotation: Any) -> tuple[str, Callable[[str], Any]]:
     return next(FORMATS[kind] for choice in choices if (kind := get_origin(choice) or choice) in FORMATS)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, then write its report or show the first rows of it."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, report_path = JOBS[arguments.pop("job")], arguments.pop("report")
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, report_path = jobs[arguments.pop("job")], arguments.pop("report")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("fleetledger").setLevel(logging.INFO)
-    report = job(open_session(), **arguments)
-    if report_path:
-        report.write.parquet(report_path)
-    else:
-        report.show(truncate=40)
+    spark = open_session()
+    with short_lived_tables(spark):
+        report = job(spark, **arguments)
+        if report_path:
+            report.write.parquet(report_path)
+        else:
+            report.show(truncate=40)

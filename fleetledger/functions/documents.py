@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 from fleetledger.functions import Expression, as_column
 from fleetledger.functions.times import from_epoch_millis
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 
 def with_document(rows: DataFrame, text: str, comments: bool = False) -> DataFrame:
     """Add the variant column ``doc``: the JSON object in the column ``text``, or null if that holds anything else.
 
     With ``comments``, ``//`` and ``/* */`` comments are allowed outside strings.
+
+    Where an object repeats a key, the last value counts. Spark offers this only as a setting that tasks read when they
+    run, so it is switched on for the rows' session and stays on.
     """
+    rows.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
     # Spark stops reading after the first complete value and would accept '{} junk'. The text is therefore parsed as
     # the head of an array whose second item, a checksum of the text, is only reached if nothing else follows it.
     enclosed = f"concat('[', {text}, '\\n,', xxhash64({text}), ']')"
@@ -83,14 +89,14 @@ def json_members(doc: Expression, path: str = "") -> Column:
 
 
 def json_typed(kind: str, doc: Expression, path: str = "") -> Column:
-    """The value for a column of the Spark type ``kind``. Times are given in epoch milliseconds."""
+    """The value for a column of the Spark type ``kind``, if it fits. Times are given in epoch milliseconds."""
     if kind == "string":
         return json_string(doc, path)
     if kind == "double":
         return json_number(doc, path)
     if kind == "timestamp_ntz":
         return from_epoch_millis(json_integer(doc, path))
-    return json_integer(doc, path, "bigint" if kind == "bigint" else "int")
+    return json_integer(doc, path, kind)
 
 
 def _get(doc: Expression, path: str, kind: str) -> Column:

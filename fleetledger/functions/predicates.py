@@ -53,8 +53,8 @@ def within(value: Expression, low: object, high: object) -> Column:
 
 
 def matches(text: Expression, pattern: str) -> Column:
-    """The whole text fits a pattern with the wildcards ``%`` and ``_``, ignoring the case of ASCII letters."""
-    return F.like(ascii_lower(text), ascii_lower(F.lit(pattern)))
+    """The whole text fits a pattern, ignoring the case of ASCII letters. Only ``%`` and ``_`` are special in it."""
+    return F.like(ascii_lower(text), ascii_lower(F.lit(pattern.replace("\\", "\\\\"))))
 
 
 def differing_fields(old: str, new: str, fields: Sequence[str]) -> Column:

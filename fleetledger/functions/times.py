@@ -82,7 +82,5 @@ def from_epoch_millis(millis: Expression) -> Column:
 
 
 def plus_millis(ts: Expression, millis: Expression) -> Column:
-    """A deadline. An absurdly long offset saturates, so that one such row cannot fail a whole job."""
-    millis = as_column(millis)
-    bounded = F.when(millis > MAX_MILLIS, MAX_MILLIS).when(millis < -MAX_MILLIS, -MAX_MILLIS).otherwise(millis)
-    return as_column(ts) + interval(MILLISECOND) * bounded
+    """A deadline. Rows with an offset beyond ``MAX_MILLIS`` must be set aside first, or they fail the job."""
+    return as_column(ts) + interval(MILLISECOND) * as_column(millis)

@@ -13,6 +13,9 @@ HOST = ("cluster_id", "worker")
 # Time order of an audit log; ids break ties.
 LOG_ORDER = ("ts", "id")
 
+# The feeds of calls that change something. Calls with equal times take effect in this order.
+CALL_FEEDS = ("worker_requests", "job_requests", "message_sends")
+
 # The values that cluster software writes. The store itself accepts any text.
 WORKER_STATUSES = ("alive", "closing", "dead", "unloaded")
 LEADERSHIP_STATUSES = ("", "candidate", "leader")
@@ -50,6 +53,7 @@ WAITING_TIMEOUT = timedelta(seconds=30)
 START_VALIDITY = timedelta(seconds=30)
 STOP_VALIDITY = timedelta(seconds=30)
 SHUTDOWN_VALIDITY = timedelta(seconds=60)
+RETRY_DELAY = timedelta(seconds=10)
 
 RECENT_HISTORY_ROWS = 100
 SCHEMA_VERSION = 17

@@ -32,7 +32,7 @@ def calls_of(calls: DataFrame, feed: str) -> DataFrame:
     return own.drop("seq").withColumnRenamed("turn", "seq")
 
 
-def run_workers(workers: DataFrame, requests: DataFrame, heartbeats: DataFrame) -> Change:
+def run_workers(workers: DataFrame, requests: DataFrame, heartbeats: DataFrame, last_id: int | None = None) -> Change:
     """Replay the worker registry together with its elections.
 
     Elections need to know who exists, but existence does not depend on them. So deletions are settled first, then the
@@ -44,6 +44,6 @@ def run_workers(workers: DataFrame, requests: DataFrame, heartbeats: DataFrame)
     replayed = election_replay.replay(workers, calls, [*election_replay.ELECTION_OPS, "delete"])
     direct = requests.where(one_of("op", journals.WORKER_OPS))
     everything = stack(direct, election_replay.as_registry_requests(replayed))
-    change = journals.replay_workers(workers, everything, [*journals.WORKER_OPS, journals.OUTVOTED])
+    change = journals.replay_workers(workers, everything, [*journals.WORKER_OPS, journals.OUTVOTED], last_id)
     table = apply_heartbeats(change.table, heartbeats).drop("pinged", "moved")
     return Change(table, history=change.history, rejected=change.rejected)

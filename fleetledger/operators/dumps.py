@@ -30,11 +30,20 @@ DUMP_FIELDS = {
 
 
 def decode(dump_lines: DataFrame) -> DataFrame:
-    """Each distinct line with its fields as the map ``doc``, and a column per field, null if absent or mistyped."""
+    """Each distinct line with its fields as the map ``doc``, and a column per field, null if absent or mistyped.
+
+    ``unfit`` lists the fields of the line's table whose value its column cannot hold as given.
+    """
     fields = {name: json_typed(kind, f"doc.{name}") for name, kind in DUMP_FIELDS.items()}
+    lines = with_document(dump_lines.distinct(), "body").withColumn("doc", json_members("doc")).withColumns(fields)
     # Early layouts wrote enabled as a boolean.
-    fields["enabled"] = F.coalesce(fields["enabled"], json_flag("doc.enabled").cast("int"))
-    return with_document(dump_lines.distinct(), "body").withColumn("doc", json_members("doc")).withColumns(fields)
+    enabled = F.coalesce("enabled", json_flag("doc.enabled").cast("tinyint"))
+    return lines.withColumns({"enabled": enabled, "unfit": F.concat_ws(",", *map(_name_if_unfit, DUMP_FIELDS))})
+
+
+def altered(lines: DataFrame) -> DataFrame:
+    """The raw lines whose typed row has a null, or for ``enabled`` a 1, in place of a value, with the reason."""
+    return lines.where("unfit <> ''").selectExpr(*SCHEMAS["dump_lines"], "'unfit:' || unfit AS reason")
 
 
 def encode(lines: DataFrame) -> DataFrame:
@@ -68,13 +77,20 @@ def check_lines(dump_lines: DataFrame) -> DataFrame:
         .when(_any_required_field("{} IS NULL"), "bad_type")
         .when(too_long(DUMP_FIELDS), "too_long")
     )
-    checked = materialize(lines.withColumn("fault", fault).selectExpr(*dump_lines.columns, *DUMP_FIELDS, "fault"))
+    checked = materialize(lines.select(*dump_lines.columns, *DUMP_FIELDS, "unfit", fault.alias("fault")))
     row = ["cluster_id", "table_name", "id"]
     firsts = summarize(checked.where("fault IS NULL"), row, first_line="min(line_id)", n="count(*)").where("n > 1")
     outcome = "coalesce(fault, IF(line_id > first_line, 'duplicate_id', 'loaded')) AS outcome"
     return materialize(lookup(checked, firsts, row).selectExpr("* EXCEPT (fault, first_line, n)", outcome))
 
 
+def _name_if_unfit(name: str) -> Column:
+    tables = [table for table in DATA_TABLES if name in SCHEMAS[table]]
+    stored = from_epoch_millis(name) if SCHEMAS[tables[0]][name] == "timestamp_ntz" else F.col(name)
+    lost = F.isnull(stored) & one_of("table_name", tables) & has_value(f"doc.{name}")
+    return F.when(lost & F.expr("schema_of_variant(doc.enabled) <> 'BOOLEAN'") if name == "enabled" else lost, name)
+
+
 def _any_required_field(test: str) -> Column:
     cases = (f"WHEN '{table}' THEN {' OR '.join(map(test.format, names))}" for table, names in REQUIRED_FIELDS.items())
     return F.expr(f"CASE table_name {' '.join(cases)} END")

@@ -22,7 +22,7 @@ from fleetledger.sources.folders import materialize
 REPORTED = ("status_seq", "status", "error", "last_ping")
 
 
-def register(jobs: DataFrame, requests: DataFrame) -> Change:
+def register(jobs: DataFrame, requests: DataFrame, last_id: int | None = None) -> Change:
     """Store each readable config with the weight and affinity that it sets. New jobs start unassigned and disabled."""
     parsed = materialize(configs.with_placement(calls(requests, ["register"], "uuid", "config")))
     accepted = parsed.where("placement IS NOT NULL").selectExpr("* EXCEPT (placement)", "placement.*")
@@ -30,7 +30,7 @@ def register(jobs: DataFrame, requests: DataFrame) -> Change:
     stored = first_per_key(jobs.drop("config", "weight", "worker_affinity"), JOB)
     states = lookup(accepted, stored, JOB).fillna({"status": "unassigned", "enabled": 0})
     return Change(
-        mutations.upsert(jobs, wanted, JOB, insert_only=["last_ping", "status", "enabled"]),
+        mutations.upsert(jobs, wanted, JOB, insert_only=["last_ping", "status", "enabled"], last_id=last_id),
         history=history.entries(states, "job_history"),
         rejected=parsed.where("placement IS NULL").selectExpr("* EXCEPT (placement)", "'bad_config' AS reason"),
     )
@@ -80,10 +80,12 @@ def states_after_reports(jobs: DataFrame, reports: DataFrame) -> DataFrame:
     """One row per report and row of its job, with that row's state just after it. A refused report changes nothing.
 
     ``jobs`` has a ``status_seq``: the ``seq`` that its status came from, if known. An older report does not undo it.
+    ``before`` holds the reported fields as they were just before.
     """
     line = Timeline.of(materialize(lookup(reports, jobs.drop("config"), JOB, "inner")), ["id"], ["seq"])
-    line = line.scan(report=latest("IF(claimed IN ('', worker), report, NULL)"))
-    states = line.derive(report=f"greatest(report, struct({', '.join(REPORTED)}))").rows
+    accepted, stored = "IF(claimed IN ('', worker), report, NULL)", f"struct({', '.join(REPORTED)})"
+    line = line.scan(report=latest(accepted), before=latest(accepted, include_current=False))
+    states = line.derive(report=f"greatest(report, {stored})", before=f"greatest(before, {stored})").rows
     return states.drop(*REPORTED).selectExpr("* EXCEPT (report)", "report.*")
 
 

@@ -18,7 +18,7 @@ A journal has one row per stored row and per request, with the subject's state j
 Stored rows have the op ``stored`` and no ``seq``. They come first, the lowest id last, so that is the one that counts.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -26,8 +26,9 @@ from fleetledger.functions.predicates import one_of
 from fleetledger.model import JOB, JOB_OPS, WORKER
 from fleetledger.operators import configs, history, messages
 from fleetledger.operators.results import Change
-from fleetledger.scale.keyed import stack
+from fleetledger.scale.keyed import lookup, stack, summarize
 from fleetledger.scale.numbering import continue_ids
+from fleetledger.scale.sizing import spread
 from fleetledger.scale.timeline import Timeline, following, latest
 from fleetledger.sources.folders import materialize
 from fleetledger.sources.schemas import SCHEMAS
@@ -40,11 +41,12 @@ WORKER_OPS = (*LOGGED_WORKER_OPS, "delete")
 OUTVOTED = "outvoted"
 
 JOURNAL_ORDER = ("seq", "falling_id")
+JOB_STATE = tuple(column for column in SCHEMAS["jobs"] if column != "config")
 
 
 def worker_journal(workers: DataFrame, requests: DataFrame, ops: Collection[str] = WORKER_OPS) -> DataFrame:
     """The journal of the worker registry under the requests with the given ops."""
-    line = Timeline.of(_events(workers, "workers", requests, ops), WORKER, JOURNAL_ORDER, distinct=True)
+    line = Timeline.of(_events(workers, SCHEMAS["workers"], requests, ops), WORKER, JOURNAL_ORDER, distinct=True)
     # What is set on an absent worker never shows, because registering it again overwrites all three values.
     line = line.scan(
         status=latest("CASE op WHEN 'register' THEN 'alive' WHEN 'set_status' THEN arg ELSE status END"),
@@ -76,11 +78,13 @@ def worker_entries(journal: DataFrame) -> DataFrame:
     return history.entries(journal.where("reason IS NULL").where(one_of("op", LOGGED_WORKER_OPS)), "worker_history")
 
 
-def replay_workers(workers: DataFrame, requests: DataFrame, ops: Collection[str] = WORKER_OPS) -> Change:
+def replay_workers(
+    workers: DataFrame, requests: DataFrame, ops: Collection[str] = WORKER_OPS, last_id: int | None = None
+) -> Change:
     """Apply registrations, status calls and deletions in order. The next table has one row per worker."""
     journal = materialize(worker_journal(workers, requests, ops))
     return Change(
-        _final_table(journal, workers, "workers"),
+        _final_table(journal, workers, SCHEMAS["workers"], last_id),
         history=worker_entries(journal),
         rejected=journal.where("reason IS NOT NULL").selectExpr(*SCHEMAS["worker_requests"], "reason"),
     )
@@ -89,15 +93,14 @@ def replay_workers(workers: DataFrame, requests: DataFrame, ops: Collection[str]
 def job_journal(jobs: DataFrame, requests: DataFrame, ops: Collection[str] = JOB_OPS) -> DataFrame:
     """The journal of the job registry under the requests with the given ops.
 
-    Configs are by far the widest column, so only last rows have theirs, and only if registrations are among the ops.
+    Configs are by far the widest column, so they stay out of it. ``config_from`` says where each job's config is:
+    whether it was ``sent``, and as ``ref`` the ``seq`` of that request or else the id of the stored row.
     """
-    events = _events(jobs, "jobs", requests, ops)
+    asked = requests.where("op <> 'register'").selectExpr("* EXCEPT (config)", "NULL AS placement")
     if "register" in ops:
-        line = Timeline.of(events, JOB, JOURNAL_ORDER, distinct=True).derive(sent="IF(op = 'register', config, NULL)")
-        line = line.transform(lambda rows: configs.with_placement(rows, "sent").drop("sent"))
-    else:
-        line = Timeline.of(events.drop("config"), JOB, JOURNAL_ORDER, distinct=True)
-        line = line.derive(config="CAST(NULL AS string)", placement="NULL")
+        registrations = configs.with_placement(spread(requests.where("op = 'register'")))
+        asked = stack(materialize(registrations.drop("config")), asked)
+    line = Timeline.of(_events(jobs, JOB_STATE, asked, ops), JOB, JOURNAL_ORDER, distinct=True)
     # A value that may be set to null travels in a one-item array, which tells it apart from "not set".
     line = _judge_job_requests(line).scan(
         status=latest("""
@@ -118,15 +121,19 @@ def job_journal(jobs: DataFrame, requests: DataFrame, ops: Collection[str] = JOB
             CASE WHEN done = 'stored' THEN struct(weight, worker_affinity)
                  ELSE placement END"""),
         last_ping=latest("IF(done IN ('create', 'assign', 'set_status', 'set_pid', 'clear_error'), ts, last_ping)"),
-        config=latest("IF(done IN ('stored', 'create', 'register'), config, NULL)"),
+        config_from=latest("""
+            CASE WHEN done = 'stored' THEN struct(false AS sent, id AS ref)
+                 WHEN done IN ('create', 'register') THEN struct(true AS sent, seq AS ref) END"""),
         id=latest("id"),
         created_by=latest("IF(done = 'create', seq, NULL)"),
         continues=following("true"),
     )
     unboxed = {"worker": "owner[0]", "error": "error[0]", "pid": "pid[0]"}
     placed = {"weight": "placement.weight", "worker_affinity": "placement.worker_affinity"}
-    line = line.derive(**unboxed, **placed, config="IF(continues, NULL, config)", is_last="continues IS NULL")
-    return line.rows.selectExpr("seq", "ts", "op", "reason", "present", "created_by", "is_last", *SCHEMAS["jobs"])
+    line = line.derive(**unboxed, **placed, is_last="continues IS NULL")
+    return line.rows.selectExpr(
+        "seq", "ts", "op", "reason", "present", "created_by", "is_last", "config_from", *JOB_STATE
+    )
 
 
 def _judge_job_requests(line: Timeline) -> Timeline:
@@ -157,27 +164,35 @@ def job_entries(journal: DataFrame) -> DataFrame:
     return history.entries(journal.where(logged), "job_history")
 
 
-def replay_jobs(jobs: DataFrame, requests: DataFrame) -> Change:
+def replay_jobs(jobs: DataFrame, requests: DataFrame, last_id: int | None = None) -> Change:
     """Apply every kind of job request in order. The next table has one row per job."""
     journal = materialize(job_journal(jobs, requests))
     request = ("seq", "cluster_id", "ts", "uuid", "op")
     unknown = requests.where(~one_of("op", JOB_OPS)).selectExpr(*request, "'unknown_op' AS reason").distinct()
+    sent = requests.where("op = 'register'").selectExpr("struct(true AS sent, seq AS ref) AS config_from", "config")
+    texts = stack(jobs.selectExpr("struct(false AS sent, id AS ref) AS config_from", "config"), sent.distinct())
+    final = _final_table(journal, jobs, (*JOB_STATE, "config_from"), last_id).join(texts, "config_from")
     return Change(
-        _final_table(journal, jobs, "jobs"),
+        final.select(*SCHEMAS["jobs"], "is_new"),
         history=job_entries(journal),
         messages=messages.stops(journal.where("op IN ('stop', 'kill') AND reason IS NULL")),
         rejected=journal.where("reason IS NOT NULL").selectExpr(*request, "reason").unionByName(unknown),
     )
 
 
-def _events(stored: DataFrame, table: str, requests: DataFrame, ops: Collection[str]) -> DataFrame:
-    starts = stored.selectExpr(*SCHEMAS[table], "~id AS falling_id", "'stored' AS op")
+def shadowed_rows(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that a replay leaves out, because a row with a lower id has the same name."""
+    repeated = summarize(stored, key, _first="min(id)", _rows="count(*)").where("_rows > 1")
+    return lookup(stored, repeated, key, "inner").where("id > _first").select(stored.columns)
+
+
+def _events(stored: DataFrame, columns: Collection[str], requests: DataFrame, ops: Collection[str]) -> DataFrame:
+    starts = stored.selectExpr(*columns, "~id AS falling_id", "'stored' AS op")
     return stack(starts, requests.where(one_of("op", ops)))
 
 
-def _final_table(journal: DataFrame, stored: DataFrame, table: str) -> DataFrame:
+def _final_table(journal: DataFrame, stored: DataFrame, columns: Collection[str], last_id: int | None) -> DataFrame:
     """Subjects that exist at the end. Those that a request created (``is_new``) get ids above every stored one."""
-    columns = (*SCHEMAS[table], "created_by IS NOT NULL AS is_new", "created_by")
-    final = journal.where("is_last AND present").selectExpr(*columns)
-    created = continue_ids(final.where("is_new"), "created_by", stored)
+    final = journal.where("is_last AND present").selectExpr(*columns, "created_by IS NOT NULL AS is_new", "created_by")
+    created = continue_ids(final.where("is_new"), "created_by", stored, last_id)
     return final.where("NOT is_new").unionByName(created).drop("created_by")

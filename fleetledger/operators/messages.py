@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.documents import json_array, json_integer, json_string, to_document, with_document
-from fleetledger.functions.times import interval, moment, plus_millis
+from fleetledger.functions.times import MAX_MILLIS, interval, moment, plus_millis
 from fleetledger.model import HOST, SHUTDOWN_VALIDITY, START_VALIDITY, STOP_VALIDITY
 from fleetledger.operators.feeds import calls
 from fleetledger.operators.results import Change, Checked
@@ -19,17 +19,18 @@ from fleetledger.scale.timeline import Timeline, running_count
 from fleetledger.sources.folders import materialize
 
 OUTGOING = ("seq", *HOST, "cmd", "content", "created", "valid_until")
-COMPLETE_SEND = "cmd IS NOT NULL AND valid_msec IS NOT NULL"
+USABLE_SEND = f"cmd IS NOT NULL AND valid_msec IS NOT NULL AND valid_msec BETWEEN {-MAX_MILLIS} AND {MAX_MILLIS}"
+WHY_UNUSABLE = "nvl2(cmd, nvl2(valid_msec, 'validity_out_of_range', 'no_validity'), 'no_cmd')"
 ABOUT_JOB = "to_json(struct(uuid))"
 
 
 def compose(sends: DataFrame) -> Checked:
     """Turn sends into outgoing messages with JSON content and a deadline. The recipient is not checked."""
-    complete, incomplete = sends.where(COMPLETE_SEND), sends.where(f"NOT ({COMPLETE_SEND})").distinct()
+    usable, unusable = sends.where(USABLE_SEND), sends.where(f"NOT ({USABLE_SEND})").distinct()
     fields = {"content": to_document("payload"), "created": F.col("ts"), "valid_until": plus_millis("ts", "valid_msec")}
     return Checked(
-        complete.withColumns(fields).selectExpr(*OUTGOING).dropDuplicates(["seq"]),
-        incomplete.selectExpr("*", "nvl2(cmd, 'no_validity', 'no_cmd') AS reason"),
+        usable.withColumns(fields).selectExpr(*OUTGOING).dropDuplicates(["seq"]),
+        unusable.selectExpr("*", f"{WHY_UNUSABLE} AS reason"),
     )
 
 

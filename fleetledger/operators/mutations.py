@@ -63,11 +63,17 @@ def patch_fields(table: DataFrame, edits: DataFrame, key: Sequence[str]) -> Data
     return patched.withColumns({**values, "n_applied": F.expr("zeroifnull(n_applied)")}).drop(*given)
 
 
-def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str], insert_only: Collection[str] = ()) -> DataFrame:
+def upsert(
+    table: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    insert_only: Collection[str] = (),
+    last_id: int | None = None,
+) -> DataFrame:
     """Update known keys from their last change and insert the others. ``effect`` is inserted, updated or kept.
 
     The ``insert_only`` columns are set on new rows only, from their key's first change. If the table has an ``id``
-    that the changes lack, new rows continue it in order of arrival.
+    that the changes lack, new rows continue it in order of arrival, above ``last_id`` too.
     """
     fields = [name for name in _payload(changes, key) if name not in insert_only]
     wanted = summarize(
@@ -81,7 +87,7 @@ def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str], insert_only
     absent = wanted.join(table.selectExpr(*key).distinct(), list(key), "left_anti")
     inserted = absent.selectExpr(*key, "_new.*", "_first.*", "'inserted' AS effect")
     if "id" in table.columns and "id" not in changes.columns:
-        inserted = continue_ids(inserted, "seq", table)
+        inserted = continue_ids(inserted, "seq", table, last_id)
     return stack(stored.drop("_new", "_first"), inserted.drop("seq"))
 
 

@@ -1,5 +1,6 @@
 """Reading chosen fields of chosen rows in a chosen order."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,9 @@ from fleetledger.scale.numbering import number_rows
 
 def sort_key(key: Expression) -> Column:
     """A sort key from a column, or from text such as ``weight desc``. Nulls count as the least value."""
-    if isinstance(key, str):
-        value, _, direction = key.rpartition(" ")
-        if value and direction.lower() in ("asc", "desc"):
-            return getattr(as_column(value), direction.lower())()
+    if isinstance(key, str) and (parts := re.fullmatch(r"(.*\S)\s+(asc|desc)\s*", key, re.IGNORECASE | re.DOTALL)):
+        value, direction = parts.groups()
+        return getattr(as_column(value), direction.lower())()
     return as_column(key)
 
 

@@ -80,15 +80,23 @@ def upgrade(
     out_of_reach = "verdict IN ('unreadable', 'ahead')"
     versions = audit.where(f"NOT {out_of_reach}").selectExpr(*CLUSTER, "greatest(db_version, 0) AS from_version")
     decoded = dumps.decode(lookup(dump_lines, versions, CLUSTER, "inner"))
-    decoded = materialize(decoded.withColumn("reason", dumps.why_unreadable()).drop("doc"))
-
-    lines = decoded.where("reason IS NULL").drop("reason", "body")
+    judged = decoded.withColumn("reason", dumps.why_unreadable()).drop("doc")
+    # One folder per table, so that each is read once. Raw text is kept only for the lines that are reported.
+    filed = {
+        "given_table": F.col("table_name"),
+        "table_name": F.expr("nvl2(reason, 'unreadable', table_name)"),
+        "body": F.expr("IF(reason IS NULL AND unfit = '', NULL, body)"),
+    }
+    decoded = materialize(judged.withColumns(filed), partition_by=["table_name"])
+    unreadable = decoded.where("table_name = 'unreadable'").withColumn("table_name", F.col("given_table"))
+
+    lines = decoded.where("table_name <> 'unreadable'").drop("reason", "given_table")
     for version in sorted(version for version in steps if version <= to):
         lines = steps[version](lines, f"from_version < {version:d}")
     recorded = versions.selectExpr(*CLUSTER, f"'{VERSION_SETTING}' AS name", f"'{to:d}' AS value", "0 AS seq")
     return Upgrade(
         lines,
-        unreadable=decoded.where("reason IS NOT NULL").selectExpr(*dump_lines.columns, "reason"),
+        unreadable=unreadable.selectExpr(*dump_lines.columns, "reason"),
         skipped=audit.where(out_of_reach).selectExpr(*CLUSTER, "stored_value", "verdict"),
         settings=mutations.upsert(settings, recorded, SETTING).drop("effect"),
     )

@@ -18,10 +18,10 @@ from fleetledger.scale.keyed import first_per_key, lookup, summarize
 from fleetledger.sources.folders import materialize
 
 
-def register(workers: DataFrame, requests: DataFrame) -> Change:
+def register(workers: DataFrame, requests: DataFrame, last_id: int | None = None) -> Change:
     """Create or reset each registering worker: it is alive and holds no leadership."""
     states = calls(requests, ["register"], "name", "'alive' AS status", "'' AS lstatus")
-    table = mutations.upsert(workers, states.withColumnRenamed("ts", "last_ping"), WORKER)
+    table = mutations.upsert(workers, states.withColumnRenamed("ts", "last_ping"), WORKER, last_id=last_id)
     return Change(table, history=history.entries(states, "worker_history"))
 
 

@@ -8,6 +8,8 @@ nothing twice. By-products have the same names everywhere:
     audit entries to append to the histories.
 ``outbox``
     messages to append to the queue.
+``<table>_added``
+    rows appended to a table. Listing the target before the source reads the two as one.
 ``rejected``
     input that was turned down, with a ``reason``.
 

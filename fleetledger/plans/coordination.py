@@ -11,17 +11,26 @@ from fleetledger.sources.store import Source, Store
 STATUS_BEFORE_AND_AFTER = ("status AS old_status", "status")
 
 
-def mark_candidates(spark: SparkSession, source: Source, as_of: datetime = FEED_END) -> DataFrame:
-    """Give the registry after the announcements alone: who stands for leader where there is none."""
+def mark_candidates(
+    spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = FEED_END
+) -> DataFrame:
+    """Hold the first half of an election: store and log who stands for leader where there is none."""
     store = Store(spark, source)
-    marked = elections.mark_candidates(store.read("workers"), store.read("worker_requests"), as_of).table
-    return marked.selectExpr("id", *WORKER, "lstatus", "last_ping", "announced")
+    change = elections.mark_candidates(store.read("workers"), store.read("worker_requests"), as_of)
+    results = store.output(target, "mark_candidates", as_of=as_of)
+    results.write(workers=change.table, worker_log=change.history)
+    return results.read("workers").selectExpr("id", *WORKER, "lstatus", "last_ping", "announced")
 
 
-def resolve_leaders(spark: SparkSession, source: Source, as_of: datetime = FEED_END) -> DataFrame:
-    """Give the registry after the stored candidates have checked, without hearing new announcements."""
-    resolved = elections.resolve_leaders(Store(spark, source).read("workers"), as_of).table
-    return resolved.selectExpr("id", *WORKER, "lstatus", "last_ping", "outcome")
+def resolve_leaders(
+    spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = FEED_END
+) -> DataFrame:
+    """Hold the second half of an election: let the stored candidates check, and store and log how each fares."""
+    store = Store(spark, source)
+    change = elections.resolve_leaders(store.read("workers"), as_of)
+    results = store.output(target, "resolve_leaders", as_of=as_of)
+    results.write(workers=change.table, worker_log=change.history)
+    return results.read("workers").selectExpr("id", *WORKER, "lstatus", "last_ping", "outcome")
 
 
 def elect_leaders(

@@ -26,14 +26,17 @@ class VersionMismatch(RuntimeError):
 
 
 def load_dumps(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Load the dump lines of archived clusters into typed tables, quarantining those that break a constraint."""
+    """Load the dump lines of archived clusters into typed tables, quarantining those that break a constraint.
+
+    A loaded line with a value that its column cannot hold, such as a time in nanoseconds, is also kept in ``altered``.
+    """
     store = Store(spark, source)
     dump_lines = store.read("dump_lines")
     lines = dumps.check_lines(dump_lines)
     loaded = lines.where("outcome = 'loaded'")
     tables = {table: dumps.typed_table(loaded, table) for table in DATA_TABLES}
     rejected = lines.where("outcome <> 'loaded'").selectExpr(*dump_lines.columns, "outcome AS reason")
-    store.output(target, "load_dumps").write(**tables, rejected=rejected)
+    store.output(target, "load_dumps").write(**tables, rejected=rejected, altered=dumps.altered(loaded))
     row_id = "IF(outcome IN ('loaded', 'duplicate_id'), id, NULL) AS row_id"
     return lines.selectExpr("line_id", "cluster_id", "table_name", "outcome", row_id)
 
@@ -66,6 +69,7 @@ def upgrade_dataset(spark: SparkSession, source: Source, target: str | None = No
 
     Besides the five typed tables the target gets the rows as dump lines, so it is itself an archive that can be
     upgraded again. Clusters that are ahead or unreadable are listed in ``skipped_clusters`` and stay in the source.
+    Lines with a value that its column cannot hold are also kept, as they came, in ``altered``.
     """
     store = Store(spark, source)
     upgraded = upgrades.upgrade(store.read("dump_lines"), store.read("cluster_settings"))
@@ -74,6 +78,7 @@ def upgrade_dataset(spark: SparkSession, source: Source, target: str | None = No
         **{table: dumps.typed_table(upgraded.lines, table) for table in DATA_TABLES},
         dump_lines=dumps.encode(upgraded.lines),
         rejected=upgraded.unreadable,
+        altered=dumps.altered(upgraded.lines),
         skipped_clusters=upgraded.skipped,
     )
     # The versions go last: no cluster may be marked current before its rows are in place.
@@ -116,9 +121,13 @@ def clear_clusters(spark: SparkSession, source: Source, target: str | None = Non
 
 
 def table_sink(spark: SparkSession, source: Source, target: str | None = None, table: str = "messages") -> DataFrame:
-    """Copy a table to another store in its declared layout, and read it back from there."""
-    store = Store(spark, source)
+    """Append a table's rows to the table of that name in another store, and read back all that it then holds.
+
+    The target may take any number of sources, and its files stay as they are. The same source adds nothing twice.
+    """
+    store, sink = Store(spark, source), Store(spark, target or scratch_folder(spark, "table_sink").path)
+    if sink.locate(table).path == store.locate(table).path:
+        raise ValueError("a table cannot be appended to itself")
     rows = store.read(table)
-    results = store.output(target, "table_sink")
-    results.write(**{table: rows})
-    return results.read(table)
+    sink.append(table, rows, load=store.run_mark("table_sink"))
+    return sink.read(table)

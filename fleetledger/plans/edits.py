@@ -1,16 +1,20 @@
 """Jobs that apply an administrator's direct edits to the tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.functions import Expression
 from fleetledger.model import JOB, SETTING, SNAPSHOT_AT, VERSION_SETTING, WORKER
-from fleetledger.operators import edits, mutations
-from fleetledger.scale.numbering import number_rows
-from fleetledger.sources.store import Source, Store
+from fleetledger.operators import edit_replay, edits, mutations
+from fleetledger.scale.keyed import stack
+from fleetledger.scale.numbering import continue_ids, number_rows
+from fleetledger.session import in_parallel
+from fleetledger.sources.schemas import DATA_TABLES, editable_columns, nullable_columns
+from fleetledger.sources.store import ADDED, Source, Store
 
 A_DAY_AGO = f"TIMESTAMP_NTZ '{SNAPSHOT_AT - timedelta(days=1)}'"
 TWO_WEEKS_AGO = f"TIMESTAMP_NTZ '{SNAPSHOT_AT - timedelta(days=14)}'"
@@ -19,15 +23,39 @@ OLD_ROUTINE = f"ts < {TWO_WEEKS_AGO} AND status <> 'error' AND worker <> 'node-d
 PARKED = MappingProxyType({"status": "unassigned", "enabled": 0, "worker": None, "pid": None})
 SETTING_FIELDS = ("name", "value")
 
-
-def insert_rows(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Backfill the job log with records given by field name, under new ids in order of arrival."""
-    store = Store(spark, source)
-    required, optional = ("ts", "uuid", "status", "weight", "enabled"), ("worker", "worker_affinity", "error", "pid")
-    records, rejected = edits.read_records(store.read("row_edits"), "job_history", "insert", required, optional)
-    extended = mutations.insert_rows(store.read("job_history"), records)
-    store.output(target, "insert_rows").write(job_history=extended, rejected=rejected)
-    return extended
+# What the reports show of the two widest tables. Other tables are shown whole.
+ENABLED = "CAST(enabled AS int) AS enabled"
+UPDATE_REPORTS = {"jobs": ("id", *JOB, "status", "worker", ENABLED, "pid", "error", "last_ping", "matched")}
+DELETE_REPORTS = {"job_history": ("id", "cluster_id", "ts", "uuid", "status", "worker", "error")}
+ANY_ROW = (
+    *("table_name", "cluster_id", "row_key", "id", "name", "value", "uuid", "status", "lstatus", "worker", "weight"),
+    *(
+        "worker_affinity",
+        "error",
+        ENABLED,
+        "pid",
+        "config",
+        "last_ping",
+        "ts",
+        "cmd",
+        "content",
+        "created",
+        "valid_until",
+    ),
+)
+
+
+def insert_rows(
+    spark: SparkSession, source: Source, target: str | None = None, table: str = "job_history"
+) -> DataFrame:
+    """Append records given by field name to a table, under new ids in order of arrival. Only they are written."""
+    store, optional = Store(spark, source), nullable_columns(table)
+    required = [name for name in editable_columns(table) if name not in optional]
+    records, rejected = edits.read_records(store.read("row_edits"), table, "insert", required, optional)
+    added = continue_ids(records, "seq", store.read(table), store.last_id(table)).drop("seq")
+    results = store.output(target, "insert_rows", table=table)
+    results.write(**{table + ADDED: added}, rejected=rejected)
+    return _with_wide_flag(store.after(results).read(table))
 
 
 def update_where(
@@ -36,35 +64,77 @@ def update_where(
     target: str | None = None,
     where: Expression = LONG_FAILING,
     values: Mapping[str, object] = PARKED,
+    table: str = "jobs",
 ) -> DataFrame:
-    """Set fields on all jobs that meet a condition: by default, park those that have been failing for over a day."""
+    """Set fields on all rows that meet a condition: by default, park the jobs that have been failing for over a day."""
     store = Store(spark, source)
-    updated = mutations.update_where(store.read("jobs"), where, values)
+    updated = mutations.update_where(store.read(table), where, values)
     results = store.output(target, "update_where", where=where, values=dict(values))
-    results.write(jobs=updated)
-    state = ("status", "worker", "CAST(enabled AS int) AS enabled", "pid", "error", "last_ping")
-    return results.read("jobs").selectExpr("id", *JOB, *state, "matched")
+    results.write(**{table: updated})
+    return results.read(table).selectExpr(*UPDATE_REPORTS.get(table, "*"))
 
 
-def update_by_id(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Patch job rows by id from partial records, telling a field set to null from a field left out."""
+def update_by_id(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    table: str = "jobs",
+    fields: Sequence[str] = ("weight", "enabled", "error", "pid"),
+) -> DataFrame:
+    """Patch the given fields of rows by id from partial records, telling a field set to null from a field left out."""
     store = Store(spark, source)
-    jobs, fields = store.read("jobs"), ("weight", "enabled", "error", "pid")
-    patches, rejected = edits.read_patches(store.read("row_edits"), "jobs", jobs, fields, nullable=("error", "pid"))
-    patched = mutations.patch_fields(jobs, patches, edits.ROW)
-    store.output(target, "update_by_id").write(jobs=patched, rejected=rejected)
-    return patched.selectExpr("id", *JOB, *fields, "n_applied")
+    rows = store.read(table)
+    patches, rejected = edits.read_patches(store.read("row_edits"), table, rows, fields, nullable_columns(table))
+    results = store.output(target, "update_by_id", fields=tuple(fields))
+    results.write(**{table: mutations.patch_fields(rows, patches, edits.ROW)}, rejected=rejected)
+    naming = [name for name in ("id", "cluster_id", "uuid", "name") if name in rows.columns and name not in fields]
+    return _with_wide_flag(results.read(table).select(*naming, *fields, "n_applied"))
 
 
 def delete_where(
-    spark: SparkSession, source: Source, target: str | None = None, where: Expression = OLD_ROUTINE
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    where: Expression = OLD_ROUTINE,
+    table: str = "job_history",
 ) -> DataFrame:
-    """Delete the job log rows that meet a condition: by default, routine rows older than two weeks."""
+    """Delete the rows that meet a condition: by default, the job log's routine rows older than two weeks."""
     store = Store(spark, source)
-    surviving = mutations.delete_where(store.read("job_history"), where)
+    surviving = mutations.delete_where(store.read(table), where)
     results = store.output(target, "delete_where", where=where)
-    results.write(job_history=surviving)
-    return results.read("job_history").selectExpr("id", "cluster_id", "ts", "uuid", "status", "worker", "error")
+    results.write(**{table: surviving})
+    return results.read(table).selectExpr(*DELETE_REPORTS.get(table, "*"))
+
+
+def apply_row_edits(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Apply a mixed feed of inserts, updates, deletes and upserts to all tables in order, and list every final row.
+
+    A table without edits is not written, and of one that only gains rows just those are.
+    """
+    store = Store(spark, source)
+    tables = {table: store.read(table) for table in (*DATA_TABLES, edit_replay.SETTINGS)}
+    checked = edit_replay.check_edits(store.read("row_edits"))
+    results = store.output(target, "apply_row_edits")
+
+    def apply(table: str) -> DataFrame:
+        own = checked.accepted.where(f"table_name = '{table}'")
+        if table == edit_replay.SETTINGS:
+            results.write(**{table: edit_replay.replay_settings(tables[table], own)})
+            return checked.rejected.limit(0)
+        replayed = edit_replay.replay_rows(tables[table], table, own, store.last_id(table))
+        results.write(**({table + ADDED: replayed.inserted} if replayed.only_grows else {table: replayed.table}))
+        results.note_last_id(table, replayed.last_id)
+        return replayed.rejected
+
+    edited = [table for (table,) in checked.accepted.select("table_name").distinct().collect()]
+    results.write(rejected=stack(checked.rejected, *in_parallel(spark, *(partial(apply, table) for table in edited))))
+    final = store.after(results)
+    rows = stack(*(final.read(table).selectExpr(f"'{table}' AS table_name", "*") for table in tables))
+    return rows.selectExpr("*", "coalesce(string(id), name) AS row_key").selectExpr(*ANY_ROW)
+
+
+def _with_wide_flag(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*(ENABLED if name == "enabled" else name for name in rows.columns))
 
 
 def upsert_settings(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

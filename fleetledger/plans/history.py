@@ -2,19 +2,24 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.functions.fields import is_set
+from fleetledger.functions.predicates import equals
 from fleetledger.functions.times import DAY
 from fleetledger.model import HISTORY_START, JOB, RECENT_HISTORY_ROWS, SNAPSHOT_AT, WORKER
-from fleetledger.operators import history, job_activity, journals, mutations
-from fleetledger.scale.keyed import stack
+from fleetledger.operators import history, job_activity, journals
+from fleetledger.scale.keyed import stack, summarize
 from fleetledger.scale.numbering import continue_ids
-from fleetledger.sources.folders import materialize
-from fleetledger.sources.store import Source, Store
+from fleetledger.session import in_parallel
+from fleetledger.sources.archive import SubjectIndex
+from fleetledger.sources.folders import Folder, materialize, scratch_folder
+from fleetledger.sources.store import ADDED, Source, Store
 
 BY_PRODUCTS = {"worker_log": "worker_history", "job_log": "job_history", "outbox": "messages"}
+SUBJECTS = {"worker": WORKER, "job": JOB}
 ROUTINE_JOB_OPS = ("assign", "set_status", "set_pid", "enable", "disable")
 
 
@@ -33,39 +38,92 @@ def log_job_history(spark: SparkSession, source: Source, target: str | None = No
 
 
 def _append(store: Store, target: str | None, table: str, entries: DataFrame) -> DataFrame:
-    stored = store.read(table)
-    added = continue_ids(materialize(entries), "seq", stored).selectExpr("seq", *stored.columns)
-    store.output(target, f"log_{table}").write(**{table: stored.unionByName(added.drop("seq"))})
+    added = _numbered(store, table, materialize(entries))
+    store.output(target, f"log_{table}").write(**{table + ADDED: added.drop("seq")})
     return added
 
 
+def _numbered(store: Store, table: str, entries: DataFrame) -> DataFrame:
+    stored = store.read(table)
+    return continue_ids(entries, "seq", stored, store.last_id(table)).selectExpr("seq", *stored.columns)
+
+
 def append_by_products(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Append another job's audit entries to the histories and its outbox to the queue, and count the rows added.
 
-    ``source`` lists that job's target first, then the store that it ran on.
+    ``source`` lists that job's target first, then the store that it ran on. Only the new rows are written.
     """
     store = Store(spark, source)
     added = {table: store.read(by_product) for by_product, table in BY_PRODUCTS.items() if store.has(by_product)}
     if not added:
         raise ValueError(f"the source has none of {', '.join(BY_PRODUCTS)}")
-    extended = {table: mutations.insert_rows(store.read(table), rows) for table, rows in added.items()}
-    store.output(target, "append_by_products").write(**extended)
+    numbered = {table + ADDED: _numbered(store, table, rows).drop("seq") for table, rows in added.items()}
+    store.output(target, "append_by_products").write(**numbered)
     return stack(*(rows.selectExpr(f"'{table}' AS table_name", "count(*) AS n_added") for table, rows in added.items()))
 
 
-def recent_worker_history(spark: SparkSession, source: Source, rows: int = RECENT_HISTORY_ROWS) -> DataFrame:
-    """Give the newest ``rows`` log rows of every worker."""
-    newest = history.recent(Store(spark, source).read("worker_history"), WORKER, rows)
+def recent_worker_history(
+    spark: SparkSession,
+    source: Source,
+    rows: int = RECENT_HISTORY_ROWS,
+    cluster_id: int | None = None,
+    name: str | None = None,
+) -> DataFrame:
+    """Give the newest ``rows`` log rows of every worker, or of those with the given cluster or name."""
+    log = _narrowed(Store(spark, source).read("worker_history"), cluster_id=cluster_id, name=name)
+    newest = history.recent(log, WORKER, rows)
     return newest.selectExpr("id", *WORKER, "ts", "status", "lstatus", "recency")
 
 
-def recent_job_history(spark: SparkSession, source: Source, rows: int = RECENT_HISTORY_ROWS) -> DataFrame:
-    """Give the newest ``rows`` log rows of every job."""
-    newest = history.recent(Store(spark, source).read("job_history"), JOB, rows)
+def recent_job_history(
+    spark: SparkSession,
+    source: Source,
+    rows: int = RECENT_HISTORY_ROWS,
+    cluster_id: int | None = None,
+    uuid: str | None = None,
+) -> DataFrame:
+    """Give the newest ``rows`` log rows of every job, or of those with the given cluster or uuid."""
+    log = _narrowed(Store(spark, source).read("job_history"), cluster_id=cluster_id, uuid=uuid)
+    newest = history.recent(log, JOB, rows)
     state = ("status", "worker", "weight", "worker_affinity", "error", "CAST(enabled AS int) AS enabled", "pid")
     return newest.selectExpr("id", *JOB, "ts", *state, "recency")
 
 
+def _narrowed(log: DataFrame, **wanted: object) -> DataFrame:
+    return log.where(equals(**{name: value for name, value in wanted.items() if value is not None}))
+
+
+def index_histories(spark: SparkSession, source: Source, index: str | None = None, buckets: int = 16) -> DataFrame:
+    """Add both logs to an index that is arranged by worker or job, and list every subject that it then holds.
+
+    ``buckets`` counts only when the index is new. Aim at some tens of gigabytes in each.
+    """
+    store, folder = Store(spark, source), Folder(spark, index) if index else scratch_folder(spark, "history_index")
+    indexes = {kind: _subject_index(folder, kind) for kind in SUBJECTS}
+    in_parallel(spark, *(partial(part.load, store.read(part.table), buckets) for part in indexes.values()))
+    rows = (
+        part.read().selectExpr(f"'{kind}' AS kind", "cluster_id", f"{part.key[-1]} AS subject", "ts", "id", "status")
+        for kind, part in indexes.items()
+    )
+    subject, newest = ("kind", "cluster_id", "subject"), "max(struct(ts, id, status))"
+    directory = summarize(stack(*rows), subject, n_rows="count(*)", first_ts="min(ts)", last=newest)
+    return directory.selectExpr("* EXCEPT (last)", *(f"last.{name} AS last_{name}" for name in ("id", "ts", "status")))
+
+
+def look_up_history(
+    spark: SparkSession, index: str, kind: str, cluster_id: int, subject: str, rows: int = RECENT_HISTORY_ROWS
+) -> DataFrame:
+    """Give the newest ``rows`` log rows of one ``worker`` or ``job`` from an index, newest first."""
+    own = _subject_index(Folder(spark, index), kind).rows_of(cluster_id, subject)
+    return own.orderBy("ts", "id", ascending=False).limit(rows)
+
+
+def _subject_index(folder: Folder, kind: str) -> SubjectIndex:
+    if kind not in SUBJECTS:
+        raise ValueError(f"kind must be one of {', '.join(SUBJECTS)}")
+    return SubjectIndex(folder / f"{kind}_history", f"{kind}_history", SUBJECTS[kind])
+
+
 def worker_history_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce the worker log to real changes, with the values before and after."""
     kept = history.changes(Store(spark, source).read("worker_history"), WORKER, history.TRACKED_WORKER_COLUMNS)

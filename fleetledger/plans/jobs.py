@@ -40,7 +40,7 @@ def job_info(spark: SparkSession, source: Source) -> DataFrame:
 def register_jobs(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Register a batch of job configs, quarantining the unreadable ones."""
     store = Store(spark, source)
-    change = jobs.register(store.read("jobs"), store.read("job_requests"))
+    change = jobs.register(store.read("jobs"), store.read("job_requests"), store.last_id("jobs"))
     results = store.output(target, "register_jobs")
     results.write(jobs=change.table, job_log=change.history, rejected=change.rejected)
     return results.read("jobs").drop("error", "pid").withColumn("enabled", is_set("enabled"))
@@ -116,7 +116,7 @@ def stop_jobs(spark: SparkSession, source: Source, target: str | None = None) ->
 def replay_job_requests(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Apply every kind of job request in order, giving the next registry."""
     store = Store(spark, source)
-    change = journals.replay_jobs(store.read("jobs"), store.read("job_requests"))
+    change = journals.replay_jobs(store.read("jobs"), store.read("job_requests"), store.last_id("jobs"))
     results = store.output(target, "replay_job_requests")
     results.write(jobs=change.table, job_log=change.history, outbox=change.messages, rejected=change.rejected)
     return results.read("jobs").drop("id", "config", "is_new").withColumn("enabled", is_set("enabled"))

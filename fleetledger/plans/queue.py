@@ -21,10 +21,13 @@ def list_messages(spark: SparkSession, source: Source) -> DataFrame:
 def enqueue_messages(
     spark: SparkSession, source: Source, target: str | None = None, last_id: int | None = None
 ) -> DataFrame:
-    """Append sent commands to the queue in order of arrival. ``last_id`` keeps drained ids from being used again."""
+    """Append sent commands to the queue in order of arrival.
+
+    Ids that earlier jobs have drained are not used again. Give ``last_id`` for those drained by anything else.
+    """
     store = Store(spark, source)
     outgoing, rejected = messages.compose(store.read("message_sends"))
-    queue = mutations.insert_rows(store.read("messages"), outgoing, last_id)
+    queue = _enqueued(store, outgoing, last_id)
     results = store.output(target, "enqueue_messages", last_id=last_id)
     results.write(messages=queue, rejected=rejected)
     return results.read("messages")
@@ -35,7 +38,7 @@ def enqueue_shutdowns(
 ) -> DataFrame:
     """Append a shutdown command to the queue for every such worker request."""
     store = Store(spark, source)
-    queue = mutations.insert_rows(store.read("messages"), messages.shutdowns(store.read("worker_requests")), last_id)
+    queue = _enqueued(store, messages.shutdowns(store.read("worker_requests")), last_id)
     results = store.output(target, "enqueue_shutdowns", last_id=last_id)
     results.write(messages=queue)
     return results.read("messages")
@@ -51,12 +54,17 @@ def enqueue_starts(
     """Append a start command to the queue for every assignment of a known job."""
     store = Store(spark, source)
     starts = jobs.assign(store.read("jobs"), store.read("job_requests"), validity).messages
-    queue = mutations.insert_rows(store.read("messages"), starts, last_id)
+    queue = _enqueued(store, starts, last_id)
     results = store.output(target, "enqueue_starts", last_id=last_id, validity=validity)
     results.write(messages=queue)
     return results.read("messages")
 
 
+def _enqueued(store: Store, outgoing: DataFrame, last_id: int | None) -> DataFrame:
+    used = max((known for known in (last_id, store.last_id("messages")) if known is not None), default=None)
+    return mutations.insert_rows(store.read("messages"), outgoing, used)
+
+
 def expire_messages(
     spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = SNAPSHOT_AT
 ) -> DataFrame:
@@ -96,7 +104,8 @@ def deliver_messages(
     """Run the queue up to ``as_of``: each stored or sent message goes to the first poll in time, or expires."""
     store = Store(spark, source)
     outgoing, rejected = messages.compose(store.read("message_sends"))
-    change = delivery.deliver(store.read("messages"), outgoing, store.read("heartbeats"), as_of)
+    last_id = store.last_id("messages")
+    change = delivery.deliver(store.read("messages"), outgoing, store.read("heartbeats"), as_of, last_id)
     results = store.output(target, "deliver_messages", as_of=as_of)
     results.write(messages=change.table, deliveries=change.outcomes.where("outcome = 'delivered'"), rejected=rejected)
     outcomes = results.read("deliveries").unionByName(change.outcomes.where("outcome <> 'delivered'"))

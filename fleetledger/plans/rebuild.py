@@ -5,39 +5,41 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetledger.model import CLUSTER, FEED_END
-from fleetledger.operators import audits, coordinator, delivery, journals, messages, mutations
+from fleetledger.model import CALL_FEEDS, CLUSTER, FEED_END, JOB, WORKER
+from fleetledger.operators import audits, coordinator, delivery, journals, messages
 from fleetledger.scale.keyed import stack, summarize
+from fleetledger.scale.numbering import continue_ids
 from fleetledger.session import in_parallel
 from fleetledger.sources.schemas import DATA_TABLES
 from fleetledger.sources.store import Source, Store
 
-# Calls with equal times take effect in this order of feeds.
-CALL_FEEDS = ("worker_requests", "job_requests", "message_sends")
-
 
 def replay_coordinator(
     spark: SparkSession, source: Source, target: str | None = None, as_of: datetime = FEED_END
 ) -> DataFrame:
     """Rebuild the whole store from its snapshot and all four feeds in time order, and sum up each cluster.
 
-    The target gets the next version of all five data tables, so it can be the snapshot for the next stretch of feeds.
-    Messages that no poll took are purged if they have expired at ``as_of``. The work runs in stages that each end in
-    written tables, and a stopped run resumes with the stages that are incomplete.
+    The target gets the next registries and queue, and the rows that the histories gain. Listed before the source, it is
+    the snapshot for the next stretch of feeds. A registry keeps one row per name, and the other rows of a name that was
+    stored twice go to ``dropped_workers`` and ``dropped_jobs``. Messages that no poll took are purged if they have
+    expired at ``as_of``. The work runs in stages that each end in written tables, and a stopped run resumes with the
+    stages that are incomplete.
 
     Rejections and deliveries name a call by its turn in time order. The table ``calls`` gives the call for each turn.
     """
     store = Store(spark, source)
     inputs = {table: store.read(table) for table in (*DATA_TABLES, *CALL_FEEDS, "heartbeats")}
-    rebuild = _Rebuild(inputs, store.output(target, "replay_coordinator", as_of=as_of), as_of)
+    last_ids = {table: store.last_id(table) for table in DATA_TABLES}
+    rebuild = _Rebuild(inputs, last_ids, store.output(target, "replay_coordinator", as_of=as_of), as_of)
     rebuild.order_calls()
     in_parallel(spark, rebuild.run_workers, rebuild.run_jobs_and_queue)
-    return rebuild.summary()
+    return rebuild.summary(store.after(rebuild.results))
 
 
 @dataclass(frozen=True)
 class _Rebuild:
     inputs: dict[str, DataFrame]
+    last_ids: dict[str, int | None]
     results: Store
     as_of: datetime
 
@@ -46,31 +48,36 @@ class _Rebuild:
             self.results.write(calls=coordinator.in_time_order({feed: self.inputs[feed] for feed in CALL_FEEDS}))
 
     def run_workers(self) -> None:
-        if self.results.has("workers", "worker_history", "rejected_worker_requests"):
+        if self.results.has("workers", "dropped_workers", "worker_history_added", "rejected_worker_requests"):
             return
-        requests = self._calls("worker_requests")
-        change = coordinator.run_workers(self.inputs["workers"], requests, self.inputs["heartbeats"])
-        history = mutations.insert_rows(self.inputs["worker_history"], change.history)
-        self.results.write(workers=change.table, worker_history=history, rejected_worker_requests=change.rejected)
+        stored, requests = self.inputs["workers"], self._calls("worker_requests")
+        change = coordinator.run_workers(stored, requests, self.inputs["heartbeats"], self.last_ids["workers"])
+        self.results.write(
+            workers=change.table,
+            dropped_workers=journals.shadowed_rows(stored, WORKER),
+            worker_history_added=self._numbered("worker_history", change.history),
+            rejected_worker_requests=change.rejected,
+        )
 
     def run_jobs_and_queue(self) -> None:
         self._run_jobs()
         self._run_queue()
 
-    def summary(self) -> DataFrame:
-        state = audits.overview(*map(self.results.read, ("workers", "jobs", "messages")), self.as_of)
+    def summary(self, rebuilt: Store) -> DataFrame:
+        state = audits.overview(*map(rebuilt.read, ("workers", "jobs", "messages")), self.as_of)
         counted = {"n_worker_entries": "worker_history", "n_job_entries": "job_history", "n_delivered": "deliveries"}
-        rows = (self.results.read(table).selectExpr(*CLUSTER, f"1 AS {name}") for name, table in counted.items())
+        rows = (rebuilt.read(table).selectExpr(*CLUSTER, f"1 AS {name}") for name, table in counted.items())
         activity = summarize(stack(*rows), CLUSTER, **{name: f"count({name})" for name in counted})
         return state.drop("n_expired").join(activity, "cluster_id", "full").fillna(0)
 
     def _run_jobs(self) -> None:
-        if self.results.has("jobs", "job_history", "rejected_job_requests", "stop_commands"):
+        if self.results.has("jobs", "dropped_jobs", "job_history_added", "rejected_job_requests", "stop_commands"):
             return
-        change = journals.replay_jobs(self.inputs["jobs"], self._calls("job_requests"))
+        change = journals.replay_jobs(self.inputs["jobs"], self._calls("job_requests"), self.last_ids["jobs"])
         self.results.write(
             jobs=change.table,
-            job_history=mutations.insert_rows(self.inputs["job_history"], change.history),
+            dropped_jobs=journals.shadowed_rows(self.inputs["jobs"], JOB),
+            job_history_added=self._numbered("job_history", change.history),
             rejected_job_requests=change.rejected,
             stop_commands=change.messages,
         )
@@ -86,3 +93,6 @@ class _Rebuild:
 
     def _calls(self, feed: str) -> DataFrame:
         return coordinator.calls_of(self.results.read("calls"), feed)
+
+    def _numbered(self, table: str, entries: DataFrame) -> DataFrame:
+        return continue_ids(entries, "seq", self.inputs[table], self.last_ids[table]).drop("seq")

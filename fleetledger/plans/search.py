@@ -1,5 +1,6 @@
 """Ad-hoc reads. Each takes its fields, conditions or order from the caller; the defaults are everyday searches."""
 
+import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from types import MappingProxyType
@@ -14,6 +15,7 @@ from fleetledger.operators.selection import rank_rows, select_rows
 from fleetledger.sources.store import Source, Store
 
 JOB_SUMMARY = ("id", *JOB, "status", "worker", "weight")
+IN_TRANSITION = (("status = 'closing'",), ("lstatus = 'candidate'",), ("status = 'dead'", "lstatus = 'leader'"))
 
 # How long a message is good for, and how much of that was left when the snapshot was taken, in seconds.
 MESSAGE_AGES = MappingProxyType(
@@ -87,16 +89,26 @@ def filter_between(
     return select_rows(Store(spark, source).read("worker_history"), where=within("ts", first, last))
 
 
-def filter_and_or(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the workers in transition: closing, standing for leader, or dead while still leading."""
-    unsettled = any_of(equals(status="closing"), equals(lstatus="candidate"), equals(status="dead", lstatus="leader"))
-    return select_rows(Store(spark, source).read("workers"), where=unsettled)
+def filter_and_or(
+    spark: SparkSession,
+    source: Source,
+    table: str = "workers",
+    alternatives: Sequence[Sequence[Expression]] = IN_TRANSITION,
+) -> DataFrame:
+    """Read the rows that meet all conditions of any one alternative: by default, the workers in transition."""
+    wanted = any_of(*(all_of(*conditions) for conditions in alternatives))
+    return select_rows(Store(spark, source).read(table), where=wanted)
 
 
-def filter_not(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the jobs that are not both enabled and running."""
-    idle = not_all("enabled <> 0", equals(status="running"))
-    return select_rows(Store(spark, source).read("jobs"), JOB_SUMMARY, idle)
+def filter_not(
+    spark: SparkSession,
+    source: Source,
+    table: str = "jobs",
+    conditions: Sequence[Expression] = ("enabled <> 0", "status = 'running'"),
+    fields: Sequence[Expression] = JOB_SUMMARY,
+) -> DataFrame:
+    """Read the rows that fail at least one condition: by default, the jobs that are not both enabled and running."""
+    return select_rows(Store(spark, source).read(table), fields, not_all(*conditions))
 
 
 def filter_expr(
@@ -140,6 +152,7 @@ def filter_history_ranges(
         within("ts", first, last),
         ~within("weight", *usual_weights),
         one_of("status", statuses),
+        "worker IS NOT NULL",
         ~one_of("worker", excluded_workers),
         within("pid", *pids),
         "enabled <> 0",
@@ -213,4 +226,12 @@ def export_sorted_history(
     ranked = rank_rows(store.read("job_history"), keys, "sort_pos")
     results = store.output(target, "export_sorted_history", keys=tuple(keys))
     results.write(job_history=ranked)
+    _check_name_order(results.locate("job_history").names("part-"))
     return results.read("job_history").selectExpr("id", "sort_pos", *HOST, "ts", "uuid", "status")
+
+
+def _check_name_order(names: Sequence[str]) -> None:
+    """Spark pads task and file numbers to a fixed width, and beyond that the names no longer sort like the numbers."""
+    numbers = [tuple(map(int, re.match(r"part-(\d+)-.*[-.]c(\d+)\.", name).groups())) for name in sorted(names)]
+    if numbers != sorted(numbers):
+        raise RuntimeError("too many files to sort by name; lower spark.sql.shuffle.partitions or allow larger files")

@@ -10,7 +10,7 @@ WITH records AS (
                 THEN doc ->> '$.worker_affinity' END AS worker_affinity,
            CASE WHEN json_type(doc, '$.error') = 'VARCHAR' THEN doc ->> '$.error' END AS error,
            CASE WHEN json_type(doc, '$.enabled') LIKE '%BIGINT'
-                THEN try_cast(doc ->> '$.enabled' AS INTEGER) END AS enabled,
+                THEN try_cast(doc ->> '$.enabled' AS TINYINT)::INTEGER END AS enabled,
            CASE WHEN json_type(doc, '$.pid') LIKE '%BIGINT' THEN try_cast(doc ->> '$.pid' AS INTEGER) END AS pid
     FROM (SELECT DISTINCT *, CASE WHEN json_type(try_cast(body AS JSON)) = 'OBJECT' THEN body END AS doc FROM row_edits)
     WHERE table_name = 'job_history' AND op = 'insert'

@@ -23,7 +23,7 @@ def count_by_lstatus(spark: SparkSession, source: Source) -> DataFrame:
 def register_workers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Merge a batch of registrations into the registry, numbering new workers in order of arrival."""
     store = Store(spark, source)
-    change = workers.register(store.read("workers"), store.read("worker_requests"))
+    change = workers.register(store.read("workers"), store.read("worker_requests"), store.last_id("workers"))
     results = store.output(target, "register_workers")
     results.write(workers=change.table, worker_log=change.history)
     return results.read("workers").selectExpr(*WORKER_ROW, "effect")
@@ -47,17 +47,22 @@ def set_worker_lstatus(spark: SparkSession, source: Source, target: str | None =
     return results.read("workers").selectExpr(*WORKER_ROW, "n_requests")
 
 
-def apply_heartbeats(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the registry with the heartbeat log folded into each worker's last ping. A dead worker stays dead."""
+def apply_heartbeats(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Fold the heartbeat log into each worker's last ping. A dead worker stays dead."""
     store = Store(spark, source)
-    return workers.apply_heartbeats(store.read("workers"), store.read("heartbeats")).selectExpr(*WORKER_ROW, "moved")
+    pinged = workers.apply_heartbeats(store.read("workers"), store.read("heartbeats"))
+    results = store.output(target, "apply_heartbeats")
+    results.write(workers=pinged)
+    return results.read("workers").selectExpr(*WORKER_ROW, "moved")
 
 
-def revive_on_ping(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the registry as it is if any heartbeat makes its worker alive again and renews a leader's lease."""
+def revive_on_ping(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Apply heartbeats so that any of them makes its worker alive again and renews a leader's lease."""
     store = Store(spark, source)
     revived = workers.revive(store.read("workers"), store.read("heartbeats"))
-    return revived.selectExpr(*WORKER_ROW, "lease_ts", "revived")
+    results = store.output(target, "revive_on_ping")
+    results.write(workers=revived)
+    return results.read("workers").selectExpr(*WORKER_ROW, "lease_ts", "revived")
 
 
 def delete_workers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -71,7 +76,8 @@ def delete_workers(spark: SparkSession, source: Source, target: str | None = Non
 def replay_worker_requests(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Apply registrations, status calls and deletions in order, then the heartbeats, giving the next registry."""
     store = Store(spark, source)
-    change = journals.replay_workers(store.read("workers"), store.read("worker_requests"))
+    last_id = store.last_id("workers")
+    change = journals.replay_workers(store.read("workers"), store.read("worker_requests"), last_id=last_id)
     table = workers.apply_heartbeats(change.table, store.read("heartbeats"))
     results = store.output(target, "replay_worker_requests")
     results.write(workers=table, worker_log=change.history, rejected=change.rejected)

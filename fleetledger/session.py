@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,8 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A JSON object that repeats a key keeps the last value instead of counting as unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One job compiles more classes than the default of 100, and would keep compiling the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -49,5 +48,5 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

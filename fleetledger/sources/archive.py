@@ -1,10 +1,12 @@
-"""Long-term storage of a history table, one folder per day."""
+"""Long-term storage of a history table: by day for reports over time, or by subject for lookups."""
 
 import secrets
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.functions.predicates import equals, within
 from fleetledger.sources.folders import Folder
 from fleetledger.sources.schemas import ddl
 from fleetledger.sources.store import conform
@@ -29,10 +31,55 @@ class HistoryArchive:
             first_day, last_day = rows.selectExpr("min(log_day)", "max(log_day)").first()
             archived = self.read().where(F.col("log_day").between(first_day, last_day))
             rows = rows.join(archived.select("id"), "id", "left_anti")
-        (
-            rows.hint("rebalance", "log_day")
-            .write.partitionBy("log_day")
-            # Under the default attempt id the commit would also take in the task files that a stopped load left.
-            .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-            .parquet(self.folder.path, mode="append")
-        )
+        _append(rows.hint("rebalance", "log_day"), self.folder, "log_day")
+
+
+class SubjectIndex:
+    """A history in which each worker or job lies in one bucket, in files that are sorted by subject and time.
+
+    A lookup opens only that bucket, and the files' statistics lead it to the subject's own rows. Like the archive, the
+    index takes overlapping loads, one at a time, and never rewrites a file.
+    """
+
+    BUCKETS_MARK = "_buckets-"
+
+    def __init__(self, folder: Folder, table: str, key: Sequence[str]):
+        self.folder = folder
+        self.table = table
+        self.key = key
+
+    def read(self) -> DataFrame:
+        """All rows with their ``bucket``."""
+        return self.folder.spark.read.schema(f"{ddl(self.table)}, bucket int").parquet(self.folder.path)
+
+    def load(self, history: DataFrame, buckets: int) -> None:
+        """Add the rows whose id is not stored yet. An index keeps the number of ``buckets`` of its first load."""
+        rows = conform(history, self.table)
+        if self.folder.names(self.BUCKETS_MARK):
+            stored = self.read().where(within("id", *rows.selectExpr("min(id)", "max(id)").first()))
+            rows = rows.join(stored.select("id"), "id", "left_anti")
+        else:
+            (self.folder / f"{self.BUCKETS_MARK}{buckets}").create()
+        # A range sort spreads even the busiest subject over several tasks.
+        arranged = rows.withColumn("bucket", self._bucket(*self.key)).orderBy("bucket", *self.key, "ts", "id")
+        _append(arranged, self.folder, "bucket")
+
+    def rows_of(self, cluster_id: int, subject: str) -> DataFrame:
+        """The rows of one subject; none if it is unknown."""
+        spark = self.folder.spark
+        (bucket,) = spark.range(1).select(self._bucket(F.lit(cluster_id).cast("bigint"), F.lit(subject))).first()
+        place = self.folder / f"bucket={bucket}"
+        rows = spark.read.schema(ddl(self.table)).parquet(*[place.path] * place.exists())
+        return rows.where(equals(**dict(zip(self.key, (cluster_id, subject)))))
+
+    def _bucket(self, *subject: Column | str) -> Column:
+        marks = self.folder.names(self.BUCKETS_MARK)
+        if not marks:
+            raise ValueError(f"{self.folder.path} holds no index")
+        return F.pmod(F.xxhash64(*subject), F.lit(int(marks[0].removeprefix(self.BUCKETS_MARK))))
+
+
+def _append(rows: DataFrame, folder: Folder, partition: str) -> None:
+    # Under the default attempt id the commit would also take in the task files that a stopped load left.
+    writer = rows.write.partitionBy(partition).option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+    writer.parquet(folder.path, mode="append")

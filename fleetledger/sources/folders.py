@@ -1,17 +1,21 @@
 """Folders on any file system that Spark can reach, and the shared place for intermediate results."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_short_lived: ContextVar["Folder | None"] = ContextVar("short_lived", default=None)
+
 
 @dataclass(frozen=True)
 class Folder:
-    """A path that is only ever added to: nothing here deletes or overwrites."""
+    """A path on Spark's file system. None of these methods deletes or overwrites."""
 
     spark: SparkSession
     path: str
@@ -38,8 +42,14 @@ class Folder:
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries directly inside that start with ``prefix``; none if the folder is absent."""
-        entries = self._file_system.listStatus(self._location) if self.exists() else ()
-        return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
+        if not self.exists():
+            return []
+        # One call for the whole listing, since each call into the JVM takes longer than listing an entry does.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._location))
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("/\n")
+        names = (path.rpartition("/")[2] for path in listing.split("/\n") if path)
+        return sorted(name for name in names if name.startswith(prefix))
 
     def stamp(self) -> tuple[int, int]:
         """Size and modification time, which tell whether the content was replaced or added to."""
@@ -89,14 +99,28 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return shared_folder(spark) / f"{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Let :func:`materialize` write to a new folder for the length of a block, and remove that folder afterwards."""
+    folder = _checkpoint_folder(spark) / f"tables-{uuid4().hex}"
+    folder.create()
+    token = _short_lived.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        folder._file_system.delete(folder._location, True)
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that they can be read repeatedly and outlive any executor.
 
     This writes a table and not a checkpoint, so that Spark knows its real size. A checkpoint keeps the estimate from
     before, and in a loop of self-joins those estimates square at every step until planning stalls.
     """
-    path = (_checkpoint_folder(rows.sparkSession) / f"table-{uuid4().hex}").path
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    path = ((_short_lived.get() or _checkpoint_folder(rows.sparkSession)) / f"table-{uuid4().hex}").path
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

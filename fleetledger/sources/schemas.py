@@ -104,6 +104,19 @@ SCHEMAS: dict[str, dict[str, str]] = {
 # The tables that hold a cluster's coordination data, as opposed to its settings and its feeds.
 DATA_TABLES = ("workers", "jobs", "messages", "worker_history", "job_history")
 
+# The only columns of those tables that may be null.
+NULLABLE = ("worker", "worker_affinity", "error", "pid")
+
+
+def nullable_columns(table: str) -> tuple[str, ...]:
+    """The columns of a stored table that may be null. Unlike a job, a message always names its worker."""
+    return NULLABLE if table in ("jobs", "job_history") else ()
+
+
+def editable_columns(table: str) -> tuple[str, ...]:
+    """The columns of a stored table that an edit may give: all but the row's id and cluster."""
+    return tuple(column for column in SCHEMAS[table] if column not in ("id", "cluster_id"))
+
 
 def ddl(table: str) -> str:
     """The schema of a declared table, as Spark's readers take it."""

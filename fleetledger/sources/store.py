@@ -4,9 +4,11 @@ import hashlib
 import logging
 from collections.abc import Sequence
 from functools import partial
+from itertools import takewhile
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetledger.session import in_parallel
@@ -19,6 +21,10 @@ log = logging.getLogger(__name__)
 # gives the next job the changed tables without copying the unchanged ones.
 Source = str | Sequence[str]
 
+# A job that only adds rows to a table writes just those, under the table's name with this ending. They are read
+# together with the table, which stays untouched in a folder further down the list.
+ADDED = "_added"
+
 
 class TargetInUse(RuntimeError):
     """The target folder holds something other than an earlier attempt at the same run."""
@@ -28,11 +34,9 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     """Put the declared columns of ``table`` first, in their declared order and types.
 
     Any others follow. They are a job's notes on each row, such as ``effect``, and the next job does not read them.
+    A value that does not fit its column fails the write.
     """
     declared = {column: f"CAST({column} AS {kind})" for column, kind in SCHEMAS[table].items()}
-    if "enabled" in declared:
-        # Only zero or non-zero matters, so a number too large for the column is stored as 1.
-        declared["enabled"] = "coalesce(try_cast(enabled AS tinyint), nvl2(enabled, 1Y, NULL))"
     notes = [column for column in rows.columns if column not in declared]
     return rows.selectExpr(*(f"{value} AS {column}" for column, value in declared.items()), *notes)
 
@@ -46,6 +50,7 @@ class Store:
         self.folders = [Folder(spark, str(path)) for path in paths]
         self._inputs: set[str] = set()
         self._written: dict[str, StructType] = {}
+        self._origin: Store | None = None
 
     @property
     def folder(self) -> Folder:
@@ -66,7 +71,19 @@ class Store:
         self._inputs.add(table)
         schema = self._written.get(table) or (ddl(table) if table in SCHEMAS else None)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.locate(table).path)
+        rows = reader.parquet(self.locate(table).path)
+        for added in self._additions(table):
+            rows = rows.union(reader.parquet(added.path).select(rows.columns))
+        return rows
+
+    def last_id(self, table: str) -> int | None:
+        """The greatest id that earlier jobs have noted for a table, whether or not its row is still there."""
+        prefix = _last_id_mark(table)
+        return max((int(mark[len(prefix) :]) for folder in self.folders for mark in folder.names(prefix)), default=None)
+
+    def after(self, results: "Store") -> "Store":
+        """This store as it is once a job has written its ``results``."""
+        return Store(self.spark, [folder.path for folder in (results.folder, *self.folders)])
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as its files arrive."""
@@ -85,10 +102,9 @@ class Store:
         back to finish it. Any other run is refused, since it would take the tables found there for its own.
         """
         results = Store(self.spark, target or scratch_folder(self.spark, job).path)
+        results._origin = self
         if target:
-            inputs = [(table, self.locate(table).stamp()) for table in sorted(self._inputs)]
-            run = repr(([folder.path.rstrip("/") for folder in self.folders], inputs, sorted(settings.items())))
-            mark = f"_{job}-{hashlib.sha256(run.encode()).hexdigest()[:16]}"
+            mark = self.run_mark(job, **settings)
             present = results.folder.names()
             if present and mark not in present:
                 raise TargetInUse(f"{target} is not empty and was not started by this run of {job}")
@@ -96,12 +112,56 @@ class Store:
         log.info("%s writes to %s", job, results.folder.path)
         return results
 
+    def run_mark(self, job: str, **settings: object) -> str:
+        """A name that two runs share only if job, settings and the tables read from this store so far are the same."""
+        places = (place for table in sorted(self._inputs) for place in (self.locate(table), *self._additions(table)))
+        run = repr(([(place.path, place.stamp()) for place in places], sorted(settings.items())))
+        return f"_{job}-{hashlib.sha256(run.encode()).hexdigest()[:16]}"
+
     def write(self, **tables: DataFrame) -> None:
-        """Write the tables that are not there yet, side by side. Declared tables get their declared layout."""
-        in_parallel(self.spark, *(partial(self._write, table, rows) for table, rows in tables.items()))
+        """Write the tables that are not there yet, side by side. Declared tables get their declared layout.
 
-    def _write(self, table: str, rows: DataFrame) -> None:
+        The next state of a table may lack its newest rows, so the last id of the state before is noted beside it.
+        """
+        read = self._origin._inputs if self._origin else ()
+        replaced = (table for table in tables if table in read and "id" in SCHEMAS.get(table, ()))
+        writes = (partial(self._write, table, rows) for table, rows in tables.items())
+        in_parallel(self.spark, *writes, *(partial(self._inherit_last_id, table) for table in replaced))
+
+    def note_last_id(self, table: str, last_id: int) -> None:
+        """Keep later jobs from handing out the ids up to ``last_id``."""
+        (self.folder / f"{_last_id_mark(table)}{last_id}").create()
+
+    def append(self, table: str, rows: DataFrame, load: str) -> None:
+        """Add rows to a table as new files beside its others. Repeating a ``load`` only completes it."""
+        place = self.folder / f"{table}.parquet"
+        if place.is_file():
+            raise ValueError(f"{place.path} is a single file, to which nothing can be added")
+        staged = (self.folder / "_loads" / table).publish(load, conform(rows, table).write.parquet)
+        for name in staged.names("part-"):
+            (staged / name).move_unless_present(place / name)
+
+    def _additions(self, table: str) -> list[Folder]:
+        newer = takewhile(lambda folder: not (folder / f"{table}.parquet").exists(), self.folders[:-1])
+        return [added for folder in newer if (added := folder / f"{table}{ADDED}.parquet").exists()]
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        table = name.removesuffix(ADDED)
         if table in SCHEMAS:
             rows = conform(rows, table)
-        self._written[table] = rows.schema
-        self.folder.publish(f"{table}.parquet", rows.write.parquet)
+        self._written[name] = rows.schema
+        if name != table and "ts" in rows.columns:
+            writer = rows.selectExpr("*", "CAST(ts AS date) AS log_day").write.partitionBy("log_day")
+        else:
+            writer = rows.write
+        self.folder.publish(f"{name}.parquet", writer.parquet)
+
+    def _inherit_last_id(self, table: str) -> None:
+        noted = F.lit(self._origin.last_id(table))
+        (last_id,) = self._origin.read(table).select(F.greatest(F.max("id"), noted)).first()
+        if last_id is not None:
+            self.note_last_id(table, last_id)
+
+
+def _last_id_mark(table: str) -> str:
+    return f"_last_id-{table}-"

@@ -1,0 +1,38 @@
+"""A log of calls that take effect in ``seq`` order, even where they arrive out of turn."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetledger.scale.keyed import lookup, stack, summarize
+from fleetledger.sources.folders import materialize
+from fleetledger.sources.store import Store
+from fleetledger.streaming.tables import TimedTable, WorkingTable, periods_of
+
+
+class CallLog(TimedTable):
+    """Calls with their outcomes. Each batch also notes its span of time and the highest ``seq`` so far."""
+
+    def __init__(self, results: Store, name: str, schema: str, key: Sequence[str]):
+        super().__init__(results, name, schema)
+        self.key = key
+        self._extents = WorkingTable(
+            results, "extents", "top_seq bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
+        )
+
+    def overtaken(self, batch_id: int, fresh: DataFrame) -> DataFrame:
+        """The logged calls that a fresh call of the same key belongs before, so that they must be applied again.
+
+        Every batch must ask this once. Only the minutes of the batches since the fresh call's turn are searched.
+        """
+        seqs = stack(fresh.select("seq", "ts"), self._extents.read(batch_id).select("top_seq"))
+        extent = ("max(coalesce(seq, top_seq)) AS top_seq", "min(ts) AS first_ts", "max(ts) AS last_ts")
+        self._extents.write(batch_id, seqs.selectExpr(*extent))
+        late_seq = seqs.selectExpr("IF(min(seq) < max(top_seq), min(seq), NULL)").first()[0] if batch_id else None
+        if late_seq is None:
+            return self.empty
+        since = self._extents.read_all(batch_id).where(F.col("top_seq") > late_seq)
+        logged = self.during(batch_id, periods_of(since, "first_ts", "last_ts")).where(F.col("seq") > late_seq)
+        turns = summarize(fresh, self.key, _turn="min(seq)")
+        return materialize(lookup(logged, turns, self.key, "inner").where("seq > _turn").select(logged.columns))

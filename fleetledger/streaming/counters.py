@@ -1,18 +1,17 @@
-"""Exact counts per cluster and time window. A batch recounts the windows that its rows fall into, however old."""
-
-from collections.abc import Callable
+"""Exact counts per cluster and time window. A batch adds its rows to the windows that they fall into, however old."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.times import MINUTE, floor_to, interval
-from fleetledger.scale.keyed import lookup, summarize
+from fleetledger.scale.keyed import lookup, stack, summarize
+from fleetledger.session import in_parallel
+from fleetledger.sources.folders import materialize
 from fleetledger.sources.store import Source, Store
-from fleetledger.streaming.tables import BatchLog, KeyedTable, catch_up
+from fleetledger.streaming.tables import TimedTable, catch_up
 
 WINDOW = ("cluster_id", "window_start")
-RATE_COLUMNS = "cluster_id bigint, window_start timestamp_ntz, n_beats bigint, n_polls bigint, n_workers bigint"
-BURST_COLUMNS = "cluster_id bigint, window_start timestamp_ntz, n_jobs bigint, n_reports bigint"
+WINDOW_COLUMNS = "cluster_id bigint, window_start timestamp_ntz"
 
 
 def stream_heartbeat_rates(
@@ -21,15 +20,9 @@ def stream_heartbeat_rates(
     """Keep each cluster's heartbeats, polls and active workers per minute."""
     store = Store(spark, source)
     results = store.output(target, "stream_heartbeat_rates")
-    rates = KeyedTable(results, "rates", RATE_COLUMNS, WINDOW)
-
-    def count(beats: DataFrame) -> DataFrame:
-        by_worker = summarize(beats, [*WINDOW, "worker"], beats="count(*)", polls="count_if(is_poll)")
-        return summarize(by_worker, WINDOW, n_beats="sum(beats)", n_polls="sum(polls)", n_workers="count(*)")
-
-    heartbeats = store.stream("heartbeats", files_per_batch)
-    _keep_counts(heartbeats.selectExpr("* EXCEPT (kind)", "kind = 'poll' AS is_poll"), results, rates, count, minutes=1)
-    return rates.read()
+    rates = _Counts(results, "rates", "worker", "n_workers", minutes=1, n_beats="true", n_polls="kind = 'poll'")
+    catch_up(store.stream("heartbeats", files_per_batch), results, rates.add)
+    return rates.totals.read()
 
 
 def stream_error_bursts(
@@ -43,32 +36,52 @@ def stream_error_bursts(
     """Keep a table of the sliding windows in which at least ``min_jobs`` jobs of one cluster reported errors."""
     store = Store(spark, source)
     results = store.output(target, "stream_error_bursts", minutes=minutes, min_jobs=min_jobs)
-    bursts = KeyedTable(results, "bursts", BURST_COLUMNS, WINDOW)
+    errors = _Counts(results, "error_counts", "uuid", "n_jobs", minutes, n_reports="true")
+    bursts = TimedTable(results, "bursts", f"{WINDOW_COLUMNS}, n_jobs bigint, n_reports bigint", "window_start")
 
-    def count(reports: DataFrame) -> DataFrame:
-        totals = summarize(reports, WINDOW, n_jobs="count(DISTINCT uuid)", n_reports="count(*)")
-        return totals.where(F.col("n_jobs") >= min_jobs)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        bursts.revise(batch_id, *(totals.where(F.col("n_jobs") >= min_jobs) for totals in errors.add(batch, batch_id)))
 
     failures = store.stream("job_requests", files_per_batch).where("op = 'set_status' AND status = 'error'")
-    _keep_counts(failures.selectExpr("seq", "cluster_id", "ts", "uuid"), results, bursts, count, minutes)
+    catch_up(failures.selectExpr("seq", "cluster_id", "ts", "uuid"), results, update)
     return bursts.read()
 
 
-def _keep_counts(
-    stream: DataFrame, results: Store, table: KeyedTable, count: Callable[[DataFrame], DataFrame], minutes: int
-) -> None:
-    """Keep ``table`` equal to ``count`` over windows that last ``minutes`` and start at every whole minute."""
-    counted = BatchLog(results, "counted_rows", ", ".join(f"{name} {kind}" for name, kind in stream.dtypes))
-
-    def in_windows(rows: DataFrame) -> DataFrame:
-        copies = rows.selectExpr("*", f"explode(sequence(0, {minutes - 1:d})) AS minutes_back")
-        return copies.withColumn("window_start", floor_to("ts", MINUTE) - interval(MINUTE) * F.col("minutes_back"))
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        nearby = counted.near(batch_id, batch, minutes * MINUTE)
-        unseen = batch.distinct().join(nearby.selectExpr("seq"), "seq", "left_anti")
-        fresh = in_windows(counted.append(batch_id, unseen))
-        earlier = lookup(in_windows(nearby), fresh.selectExpr(*WINDOW).distinct(), WINDOW, "left_semi")
-        table.merge(batch_id, count(fresh.unionByName(earlier)))
-
-    catch_up(stream, results, update)
+class _Counts:
+    """Totals over windows that last ``minutes`` and start at every whole minute.
+
+    Each of ``tallies`` counts the rows that meet its condition, and ``n_members`` the distinct values of ``member``.
+    Rows are never counted again. All that is kept of them is which seqs were seen and which members each window has.
+    """
+
+    def __init__(self, results: Store, name: str, member: str, n_members: str, minutes: int, **tallies: str):
+        self.member, self.n_members, self.minutes, self.tallies = member, n_members, minutes, tallies
+        counts = ", ".join(f"{count} bigint" for count in (*tallies, n_members))
+        self.totals = TimedTable(results, name, f"{WINDOW_COLUMNS}, {counts}", "window_start")
+        self.members = TimedTable(results, "counted_members", f"{WINDOW_COLUMNS}, {member} string", "window_start")
+        self.seen = TimedTable(results, "counted_rows", "seq bigint, ts timestamp_ntz")
+
+    def add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Take in a batch. Returns the totals of the windows that it touches, as they were and as they are now."""
+        fresh = materialize(self.seen.unseen(batch_id, batch).distinct())
+        copies = fresh.selectExpr("*", f"explode(sequence(0, {self.minutes - 1:d})) AS minutes_back")
+        placed = copies.withColumn("window_start", floor_to("ts", MINUTE) - interval(MINUTE) * F.col("minutes_back"))
+        key, tallies = [*WINDOW, self.member], {name: f"count_if({test})" for name, test in self.tallies.items()}
+        by_member = materialize(summarize(placed, key, **tallies))
+
+        def touched(table: TimedTable) -> DataFrame:
+            filed = lookup(table.beside(batch_id, by_member), by_member.select(*WINDOW).distinct(), WINDOW, "left_semi")
+            return materialize(filed) if batch_id else table.empty
+
+        spark = batch.sparkSession
+        old, known = in_parallel(spark, lambda: touched(self.totals), lambda: touched(self.members))
+        newcomers = by_member.select(key).join(known, key, "left_anti").withColumn(self.n_members, F.lit(1))
+        sums = {name: f"sum({name})" for name in (*self.tallies, self.n_members)}
+        new = materialize(summarize(stack(old, by_member, newcomers), WINDOW, **sums))
+        in_parallel(
+            spark,
+            lambda: self.seen.append(batch_id, fresh),
+            lambda: self.members.append(batch_id, newcomers),
+            lambda: self.totals.revise(batch_id, old, new),
+        )
+        return old, new

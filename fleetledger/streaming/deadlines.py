@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.times import interval, plus_millis
 from fleetledger.model import HOST, JOB, WAITING_TIMEOUT
-from fleetledger.operators.messages import COMPLETE_SEND
+from fleetledger.operators.messages import USABLE_SEND, WHY_UNUSABLE
 from fleetledger.scale.keyed import stack
+from fleetledger.session import in_parallel
+from fleetledger.sources.schemas import ddl
 from fleetledger.sources.store import Source, Store
-from fleetledger.streaming.tables import KeyedTable, catch_up
+from fleetledger.streaming.tables import TimedTable, catch_up
 from fleetledger.streaming.waits import Waits
 
 STALE_COLUMNS = """
@@ -20,19 +22,37 @@ STALE_COLUMNS = """
 def stream_message_delivery(
     spark: SparkSession, source: Source, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Match the stream of sent commands with the stream of polls, keeping one row per message with its outcome."""
+    """Match the stream of sent commands with the stream of polls, keeping one row per message with its outcome.
+
+    A message enters the table ``outcomes`` when it is delivered or expires, and its row there is replaced only if a
+    late poll changes it. Until then it is in ``open_outcomes``. Sends that cannot be queued go to ``rejected``.
+    """
     store = Store(spark, source)
     results = store.output(target, "stream_message_delivery")
-    sends = store.stream("message_sends", files_per_batch).where(COMPLETE_SEND)
-    sends = sends.withColumns({"opens": F.col("ts"), "closes": plus_millis("ts", "valid_msec")})
+    usable, sends = F.expr(USABLE_SEND), store.stream("message_sends", files_per_batch)
+    judged = {
+        "opens": F.when(usable, F.col("ts")),
+        "closes": F.when(usable, plus_millis("ts", "valid_msec")),
+        "refused": F.when(~usable, F.expr(f"struct(*, {WHY_UNUSABLE} AS reason)")),
+    }
     events = stack(
-        sends.selectExpr("seq", *HOST, "cmd", "opens", "closes"),
+        sends.select("seq", *HOST, "cmd", *(value.alias(name) for name, value in judged.items())),
         store.stream("heartbeats", files_per_batch).selectExpr(*HOST, "ts", "kind = 'poll' AS is_signal"),
     )
-    waits = Waits(results, "outcomes", events, HOST)
-    catch_up(events, results, waits.advance)
+    waits = Waits(results, "outcomes", events.drop("refused"), HOST)
+    rejected = TimedTable(results, "rejected", f"{ddl('message_sends')}, reason string")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        refused = batch.where("refused IS NOT NULL").select("refused.*").distinct()
+        in_parallel(
+            spark,
+            lambda: waits.advance(batch, batch_id),
+            lambda: rejected.append(batch_id, rejected.unseen(batch_id, refused)),
+        )
+
+    catch_up(events, results, update)
     outcome = "CASE state WHEN 'matched' THEN 'delivered' WHEN 'missed' THEN 'expired' ELSE 'queued' END AS outcome"
-    messages = waits.table.read()
+    messages = waits.spells.read()
     return messages.selectExpr("seq", *HOST, "cmd", "closes AS valid_until", outcome, "matched_at AS delivered_at")
 
 
@@ -51,7 +71,7 @@ def stream_stale_assignments(
     events = store.stream("job_requests", files_per_batch).selectExpr("seq", *JOB, "worker", "ts", opens, confirms)
     events = events.withColumn("closes", F.col("opens") + interval(timeout))
     waits = Waits(results, "assignments", events, [*JOB, "worker"])
-    alerts = KeyedTable(results, "stale_assignments", STALE_COLUMNS, ["seq"])
+    alerts = TimedTable(results, "stale_assignments", STALE_COLUMNS, "deadline")
 
     def as_alerts(rows: DataFrame) -> DataFrame:
         return rows.where("state = 'missed'").withColumnsRenamed({"opens": "assigned_at", "closes": "deadline"})

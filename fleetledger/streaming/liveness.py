@@ -10,24 +10,25 @@ from fleetledger.functions.times import MICROSECOND, epoch_micros, interval, mom
 from fleetledger.model import HOST, JOB, WORKER_TIMEOUT
 from fleetledger.operators.heartbeats import merge_spans, short_spans
 from fleetledger.scale.keyed import lookup, stack, summarize
-from fleetledger.session import in_parallel, temporary_setting
+from fleetledger.session import temporary_setting
 from fleetledger.sources.folders import materialize, pin
 from fleetledger.sources.store import Source, Store
-from fleetledger.streaming.tables import KeyedTable, catch_up, progress_path
+from fleetledger.streaming.spells import Spells
+from fleetledger.streaming.tables import KeyedTable, TimedTable, catch_up, periods_of, progress_path
 
 PING_COLUMNS = "cluster_id bigint, worker string, last_ping timestamp_ntz, last_poll timestamp_ntz"
 SPAN_COLUMNS = "cluster_id bigint, worker string, started_at timestamp_ntz, last_seen timestamp_ntz, timed_out boolean"
 ALERT_COLUMNS = "cluster_id bigint, worker string, last_seen timestamp_ntz, dead_at timestamp_ntz"
 ORPHAN_COLUMNS = "id bigint, cluster_id bigint, uuid string, worker string, orphaned_at timestamp_ntz"
-SPAN = (*HOST, "started_at")
 
 
 class _Revision(NamedTuple):
-    """The spans that a batch could affect, before and after it, and the latest heartbeat time so far."""
+    """The spans that a batch could affect and the latest heartbeat time, before and after it."""
 
     old: DataFrame
     new: DataFrame
-    clock: datetime | None
+    old_clock: datetime | None
+    new_clock: datetime | None
 
 
 def stream_last_ping(
@@ -55,19 +56,15 @@ def stream_worker_timeouts(
     """Keep one alert per silence longer than ``timeout``, and withdraw any that a late heartbeat disproves."""
     store = Store(spark, source)
     results = store.output(target, "stream_worker_timeouts", timeout=timeout)
-    spans = KeyedTable(results, "spans", SPAN_COLUMNS, SPAN)
-    alerts = KeyedTable(results, "timeouts", ALERT_COLUMNS, [*HOST, "last_seen"])
+    spans = _spans(results)
+    alerts = TimedTable(results, "timeouts", ALERT_COLUMNS, "dead_at")
 
     def as_alerts(rows: DataFrame) -> DataFrame:
         return rows.where("timed_out").withColumn("dead_at", F.col("last_seen") + interval(timeout))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        old, new, _ = _revise_spans(spans.read(batch_id), batch, timeout)
-        in_parallel(
-            spark,
-            lambda: spans.revise(batch_id, old, new),
-            lambda: alerts.revise(batch_id, as_alerts(old), as_alerts(new)),
-        )
+        revision = _revise_spans(spans, batch, batch_id, timeout)
+        alerts.revise(batch_id, as_alerts(revision.old), as_alerts(revision.new))
 
     catch_up(store.stream("heartbeats", files_per_batch).selectExpr(*HOST, "ts"), results, update)
     return alerts.read()
@@ -86,33 +83,51 @@ def stream_orphaned_jobs(
     stored_pings = summarize(workers, HOST, last_ping="min_by(last_ping, id)")
     running = store.read("jobs").where("status = 'running'").selectExpr("id", *JOB, "worker")
     results = store.output(target, "stream_orphaned_jobs", timeout=timeout)
-    spans = KeyedTable(results, "spans", SPAN_COLUMNS, SPAN)
+    spans = _spans(results)
     orphans = KeyedTable(results, "orphaned_jobs", ORPHAN_COLUMNS, ["id"])
+    results.write(watched_jobs=lookup(running, stored_pings, HOST, "inner"))
+    watched, allowed = results.read("watched_jobs"), interval(timeout)
+
+    def carried_on(revised: DataFrame) -> DataFrame:
+        """Each worker whose stored ping runs on into one of these spans, with that span's end."""
+        pings = watched.select(*HOST, "last_ping").distinct()
+        joined = lookup(revised, pings, HOST, "inner").where("last_seen >= last_ping")
+        return joined.where(F.expr("started_at - last_ping") <= allowed).select(*HOST, "last_seen")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        old, new, clock = _revise_spans(spans.read(batch_id), batch, timeout)
-        spans.revise(batch_id, old, new)
-        # The stored ping carries on into any span that starts before it would have timed out.
-        known = lookup(spans.read(batch_id + 1), stored_pings, HOST, "inner")
-        in_time = known.where(F.expr("started_at - last_ping") <= interval(timeout))
-        signs = stack(stored_pings, in_time.selectExpr(*HOST, "last_seen AS last_ping"))
-        deadlines = summarize(signs, HOST, orphaned_at=F.max("last_ping") + interval(timeout))
-        lost = lookup(running, deadlines.where(F.col("orphaned_at") < moment(clock)), HOST, "inner")
-        orphans.revise(batch_id, orphans.read(batch_id), lost)
+        old, new, old_clock, new_clock = _revise_spans(spans, batch, batch_id, timeout)
+        ends = stack(carried_on(old).withColumnRenamed("last_seen", "was_seen"), carried_on(new))
+        revised = summarize(ends, HOST, was_seen="max(was_seen)", last_seen="max(last_seen)")
+        # Without a revised span, a job can only be news if its worker's stored ping has run out in this very batch.
+        runs_out = F.col("last_ping") + allowed
+        falls_due = (runs_out < moment(new_clock)) & F.coalesce(runs_out >= moment(old_clock), F.lit(True))
+        affected = materialize(lookup(watched, revised, HOST).where(F.isnotnull("last_seen") | falls_due))
+
+        def lost(seen: str, clock: datetime | None) -> DataFrame:
+            timed = affected.withColumn("orphaned_at", F.coalesce(seen, "last_ping") + allowed)
+            return timed.where(F.col("orphaned_at") < moment(clock))
+
+        orphans.revise(batch_id, lost("was_seen", old_clock), lost("last_seen", new_clock))
 
     catch_up(store.stream("heartbeats", files_per_batch).selectExpr(*HOST, "ts"), results, update)
     return orphans.read()
 
 
-def _revise_spans(stored: DataFrame, heartbeats: DataFrame, timeout: timedelta) -> _Revision:
+def _spans(results: Store) -> Spells:
+    return Spells(results, "spans", SPAN_COLUMNS, "started_at", "last_seen", is_settled="timed_out")
+
+
+def _revise_spans(spans: Spells, heartbeats: DataFrame, batch_id: int, timeout: timedelta) -> _Revision:
     """Merge heartbeats into the spans of unbroken liveness. A late one can bridge a gap and so undo a timeout."""
     fresh = materialize(short_spans(heartbeats, timeout))
-    current = stack(fresh, stored.where("NOT timed_out").selectExpr("last_seen"))
-    earliest, clock = current.selectExpr("min(started_at)", "max(last_seen)").first()
-    deadline = F.col("last_seen") + interval(timeout)
-    old = stored.where(F.expr("NOT timed_out") | (deadline >= moment(earliest)))
+    heard, progress = periods_of(fresh, "started_at", "last_seen"), spans.progress(batch_id)
+    in_reach = [(first - timeout, last + timeout) for first, last in heard]
+    old = spans.recall(batch_id, progress, in_reach, fresh.select(*HOST))
+    now = progress.after(*(last for _, last in heard))
     merged = merge_spans(fresh.unionByName(old.drop("timed_out")), timeout)
-    return _Revision(old, materialize(merged.withColumn("timed_out", deadline < moment(clock))), clock)
+    new = materialize(merged.withColumn("timed_out", F.col("last_seen") + interval(timeout) < moment(now.clock)))
+    spans.store(batch_id, now, old, new)
+    return _Revision(old, new, progress.clock, now.clock)
 
 
 def stream_final_timeouts(

@@ -7,19 +7,25 @@ from fleetledger.model import JOB, WORKER
 from fleetledger.operators import jobs, validation
 from fleetledger.scale.keyed import first_per_key, lookup, stack, summarize
 from fleetledger.scale.numbering import continue_ids
-from fleetledger.scale.timeline import Scan, Timeline, following, latest, running_max, running_min, running_sum
+from fleetledger.scale.timeline import Timeline, following, latest, previous, running_min, running_sum
 from fleetledger.session import in_parallel
 from fleetledger.sources.folders import materialize
 from fleetledger.sources.schemas import ddl, entry_ddl
 from fleetledger.sources.store import Source, Store
-from fleetledger.streaming.tables import BatchLog, KeyedTable, catch_up
+from fleetledger.streaming.calls import CallLog
+from fleetledger.streaming.tables import KeyedTable, TimedTable, catch_up
 
-# A registry row remembers the seq that each value came from, so a call that arrives out of turn cannot undo a newer
-# one. since_seq is the call from which on a worker exists.
-JOB_COLUMNS = f"{ddl('jobs')}, status_seq bigint, n_logged bigint"
-JOB_LOG_COLUMNS = f"{entry_ddl('job_history')}, job_id bigint, last_ping timestamp_ntz, status_seq bigint"
-WORKER_COLUMNS = f"{ddl('workers')}, since_seq bigint, status_seq bigint, lstatus_seq bigint, n_logged bigint"
-BEFORE_ANY_SEQ = -(2**63)
+# Only what a report can change is kept per job. status_seq is the report that the status came from.
+REPORTED_COLUMNS = "status_seq bigint, status string, error string, last_ping timestamp_ntz"
+JOB_COLUMNS = f"id bigint, {REPORTED_COLUMNS}, n_logged bigint"
+JOB_LOG_COLUMNS = f"""
+    {entry_ddl("job_history")}, job_id bigint, last_ping timestamp_ntz, status_seq bigint, claimed string,
+    before struct<{REPORTED_COLUMNS}>"""
+
+WORKER_STATE = "struct(status, lstatus, last_ping)"
+WORKER_CALL_COLUMNS = f"""
+    {ddl("worker_requests")}, applies boolean, status string, lstatus string,
+    before struct<status string, lstatus string, last_ping timestamp_ntz>"""
 
 
 def stream_ingest_requests(
@@ -28,8 +34,8 @@ def stream_ingest_requests(
     """Land each job request once, in ``accepted`` or, with the reason, in ``quarantine``."""
     store = Store(spark, source)
     results = store.output(target, "stream_ingest_requests")
-    accepted = BatchLog(results, "accepted", ddl("job_requests"))
-    quarantine = BatchLog(results, "quarantine", f"{ddl('job_requests')}, reason string")
+    accepted = TimedTable(results, "accepted", ddl("job_requests"))
+    quarantine = TimedTable(results, "quarantine", f"{ddl('job_requests')}, reason string")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         good, bad = validation.check_job_requests(batch)
@@ -47,23 +53,39 @@ def stream_ingest_requests(
 def stream_registry_changes(
     spark: SparkSession, source: Source, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Merge status reports into the job registry, and log every report for every row of its job."""
+    """Merge status reports into the job registry, and log every report for every row of its job.
+
+    Each entry is the job's state just after its report in ``seq`` order, in whatever order the reports arrive.
+    """
     store = Store(spark, source)
-    snapshot = store.read("jobs").withColumn("n_logged", F.lit(0))
+    snapshot = store.read("jobs").drop("config")
+    fixed = snapshot.drop(*jobs.REPORTED)
     results = store.output(target, "stream_registry_changes")
-    registry = KeyedTable(results, "jobs", JOB_COLUMNS, ["id"], snapshot)
-    log = BatchLog(results, "job_history", JOB_LOG_COLUMNS)
+    registry = KeyedTable(results, "jobs", JOB_COLUMNS, ["id"], snapshot.withColumn("n_logged", F.lit(0)))
+    log = CallLog(results, "job_history", JOB_LOG_COLUMNS, JOB)
+    reported = f"struct({', '.join(jobs.REPORTED)})"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = registry.read(batch_id)
-        states = jobs.states_after_reports(current, log.unseen(batch_id, jobs.status_reports(batch)))
-        logged = log.append(batch_id, states.withColumnRenamed("id", "job_id"))
-        final = summarize(logged, ["job_id"], n="count(*)", state=f"max(struct({', '.join(jobs.REPORTED)}))")
-        updates = {name: F.col(f"state.{name}") for name in jobs.REPORTED} | {"n_logged": F.expr("n_logged + n")}
-        registry.merge(batch_id, current.join(final, F.expr("id = job_id")).withColumns(updates))
+        fresh = materialize(jobs.status_reports(log.unseen(batch_id, batch)))
+        undone = log.overtaken(batch_id, fresh)
+        # A report that every row refused needs no values, since it will be refused again.
+        again = summarize(undone, fresh.drop("report").columns, report=f"max(IF(status_seq = seq, {reported}, NULL))")
+        rewinds = summarize(undone.withColumnRenamed("job_id", "id"), ["id"], back="min_by(before, seq)", n="count(*)")
+        touched = lookup(fixed, fresh.select(*JOB).distinct(), JOB, "left_semi").join(registry.read(batch_id), "id")
+        rewound = touched.join(rewinds, "id", "left").selectExpr(
+            *fixed.columns, f"inline(array(coalesce(back, {reported})))", "n_logged - zeroifnull(n) AS n_logged"
+        )
+        states = materialize(jobs.states_after_reports(rewound, stack(fresh, again)))
+        final = summarize(states, ["id"], state=f"max({reported})", n_logged="max(n_logged) + count(*)")
+        in_parallel(
+            spark,
+            lambda: log.revise(batch_id, undone, states.withColumnRenamed("id", "job_id")),
+            lambda: registry.merge(batch_id, final.select("id", "state.*", "n_logged")),
+        )
 
     catch_up(store.stream("job_requests", files_per_batch).where("op = 'set_status'").drop("config"), results, apply)
-    return registry.read().selectExpr("id", *JOB, "status", "worker", "error", "last_ping", "n_logged")
+    current = fixed.join(registry.read(), "id")
+    return current.selectExpr("id", *JOB, "status", "worker", "error", "last_ping", "n_logged")
 
 
 def stream_worker_registry(
@@ -71,28 +93,34 @@ def stream_worker_registry(
 ) -> DataFrame:
     """Merge registrations and status calls into the worker registry, and log every one that applies.
 
-    A call for a worker that does not exist yet is parked, in case a registration with a lower ``seq`` is still to come.
+    Each entry is the worker's state just after its call in ``seq`` order, in whatever order the calls arrive. A call
+    for a worker that does not exist is remembered, in case a registration with a lower ``seq`` is still to come.
     """
     store = Store(spark, source)
-    snapshot = first_per_key(store.read("workers"), WORKER)
-    snapshot = snapshot.withColumns({"since_seq": F.lit(BEFORE_ANY_SEQ), "n_logged": F.lit(0)})
+    stored = store.read("workers")
+    (last_id,) = stored.select(F.greatest(F.max("id"), F.lit(store.last_id("workers")))).first()
+    snapshot = first_per_key(stored, WORKER).withColumn("n_logged", F.lit(0))
     results = store.output(target, "stream_worker_registry")
-    registry = KeyedTable(results, "workers", WORKER_COLUMNS, WORKER, snapshot)
-    parked = KeyedTable(results, "parked_requests", ddl("worker_requests"), ["seq"])
-    log = BatchLog(results, "worker_history", entry_ddl("worker_history"))
+    registry = KeyedTable(results, "workers", f"{ddl('workers')}, n_logged bigint", WORKER, snapshot)
+    calls = CallLog(results, "calls", WORKER_CALL_COLUMNS, WORKER)
+    log = TimedTable(results, "worker_history", entry_ddl("worker_history"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current, fresh = registry.read(batch_id), log.unseen(batch_id, batch)
-        touched = fresh.selectExpr(*WORKER).distinct()
-        recalled = lookup(parked.read(batch_id), touched, WORKER, "left_semi")
-        states = _states_after_calls(stack(lookup(current, touched, WORKER, "left_semi"), fresh, recalled))
-        final = states.where("is_last AND since_seq IS NOT NULL")
+        current, fresh = registry.read(batch_id), materialize(calls.unseen(batch_id, batch).distinct())
+        undone = calls.overtaken(batch_id, fresh)
+        rewinds = summarize(undone, WORKER, back="min_by(before, seq)", n="count_if(applies)")
+        touched = lookup(current, fresh.select(*WORKER).distinct(), WORKER, "left_semi")
+        rewound = lookup(touched, rewinds, WORKER).selectExpr(
+            "id", *WORKER, f"nvl2(n, back, {WORKER_STATE}) AS start", "n_logged - zeroifnull(n) AS n_logged"
+        )
+        states = _states_after_calls(stack(rewound, fresh, undone.select(fresh.columns)))
+        final = states.where("is_last AND present")
         known, created = final.where("id IS NOT NULL"), final.where("id IS NULL")
         in_parallel(
             spark,
-            lambda: registry.merge(batch_id, known.unionByName(continue_ids(created, "since_seq", current))),
-            lambda: log.append(batch_id, states.where("applies")),
-            lambda: parked.revise(batch_id, recalled, states.where("seq IS NOT NULL AND NOT applies")),
+            lambda: registry.merge(batch_id, known.unionByName(continue_ids(created, "since_seq", current, last_id))),
+            lambda: calls.revise(batch_id, undone, states.where("seq IS NOT NULL")),
+            lambda: log.revise(batch_id, undone.where("applies"), states.where("applies")),
         )
 
     usable = "op = 'register' OR op IN ('set_status', 'set_lstatus') AND arg IS NOT NULL"
@@ -101,24 +129,16 @@ def stream_worker_registry(
 
 
 def _states_after_calls(events: DataFrame) -> DataFrame:
-    """Each worker's state after its current row, which has no ``seq``, and after each of its calls."""
-    line = Timeline.of(events, WORKER, ["seq"], distinct=True)
-    line = line.scan(since_seq=running_min("IF(op = 'register', seq, since_seq)"))
-    line = line.derive(applies="(seq >= since_seq) IS TRUE").scan(
-        status=_newest("status", "status_seq", "op <> 'set_lstatus'", "IF(op = 'register', 'alive', arg)"),
-        lstatus=_newest("lstatus", "lstatus_seq", "op <> 'set_status'", "IF(op = 'register', '', arg)"),
-        last_ping=_newest("last_ping", "greatest(status_seq, lstatus_seq)", "true", "ts"),
-        n_logged=running_sum("IF(applies, 1, n_logged)"),
+    """Each worker's state after each of its calls. Its row without ``seq`` has the ``start``, null if it was absent."""
+    line = Timeline.of(events, WORKER, ["seq"]).scan(
+        present=latest("IF(op = 'register' OR start IS NOT NULL, true, NULL)"),
+        status=latest("CASE op WHEN 'register' THEN 'alive' WHEN 'set_status' THEN arg ELSE start.status END"),
+        lstatus=latest("CASE op WHEN 'register' THEN '' WHEN 'set_lstatus' THEN arg ELSE start.lstatus END"),
+        last_ping=latest("coalesce(ts, start.last_ping)"),
+        since_seq=running_min("IF(op = 'register', seq, NULL)"),
         id=latest("id"),
         continues=following("true"),
     )
-    values = {name: f"{name}.value" for name in ("status", "lstatus", "last_ping")}
-    line = line.derive(**values, status_seq="status.seq", lstatus_seq="lstatus.seq", is_last="continues IS NULL")
-    return materialize(line.rows)
-
-
-def _newest(column: str, column_seq: str, call_sets_it: str, value: str) -> Scan:
-    """A column's value with the highest ``seq`` so far, whether that is the stored one or a call's."""
-    return running_max(f"""
-        CASE WHEN seq IS NULL THEN named_struct('seq', {column_seq}, 'value', {column})
-             WHEN applies AND {call_sets_it} THEN named_struct('seq', seq, 'value', {value}) END""")
+    line = line.derive(applies="present IS TRUE AND seq IS NOT NULL", is_last="continues IS NULL")
+    before, n_logged = previous(f"IF(present, {WORKER_STATE}, NULL)"), running_sum("IF(applies, 1, n_logged)")
+    return materialize(line.scan(before=before, n_logged=n_logged).rows)

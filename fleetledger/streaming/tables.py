@@ -5,14 +5,23 @@ so replaying it after a stop computes the same rows and adds only the folders th
 """
 
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fleetledger.functions import Expression, as_column
 from fleetledger.functions.predicates import within
+from fleetledger.functions.times import MINUTE, floor_to
 from fleetledger.scale.keyed import last_per_key, stack
+from fleetledger.session import in_parallel
+from fleetledger.sources.folders import Folder, short_lived_tables
 from fleetledger.sources.store import Store
 
+# A stretch of time with both ends included.
+Period = tuple[datetime, datetime]
+
 # Every so many batches a keyed table is written out whole, which bounds the number of folders that a read merges.
 BATCHES_PER_SNAPSHOT = 16
 
@@ -24,8 +33,39 @@ def progress_path(results: Store) -> str:
 
 def catch_up(stream: DataFrame, results: Store, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Pass every new micro-batch of ``stream`` to ``handle``, keeping the progress made in ``results``."""
+
+    def attempt(batch: DataFrame, batch_id: int) -> None:
+        replaced = _replaced_by(results, batch_id)
+        for name in replaced.names():
+            (replaced / name).move_unless_present(results.folder / unquote(name))
+        with short_lived_tables(results.spark):
+            handle(batch, batch_id)
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress_path(results))
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    writer.foreachBatch(attempt).trigger(availableNow=True).start().awaitTermination()
+
+
+def periods_of(rows: DataFrame, start: Expression, end: Expression | None = None) -> list[Period]:
+    """The time that the rows cover, as one period for each minute in which any of them starts."""
+    ends = rows.select(as_column(start).alias("first"), as_column(start if end is None else end).alias("last")).dropna()
+    by_minute = ends.groupBy(floor_to("first", MINUTE)).agg(F.min("first"), F.max("last"))
+    return [(first, last) for _, first, last in by_minute.collect()]
+
+
+def columns_of(rows: DataFrame, *names: str) -> str:
+    """The schema of the named columns."""
+    types = dict(rows.dtypes)
+    return ", ".join(f"{name} {types[name]}" for name in names)
+
+
+def _replaced_by(results: Store, batch_id: int) -> Folder:
+    """Where a batch sets aside the folders that it replaces. A replay of the batch first puts them back."""
+    return results.folder / "_replaced" / f"batch={batch_id}"
+
+
+def _rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    boxed, boxed_others = (side.selectExpr("struct(*) AS row") for side in (rows, others))
+    return boxed.join(boxed_others, "row", "left_anti").selectExpr("row.*")
 
 
 class _StreamTable:
@@ -42,46 +82,101 @@ class _StreamTable:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.empty.dtypes))
 
 
-class BatchLog(_StreamTable):
-    """A table that only grows, in one folder per day of ``ts``, so a batch reads back only the days that it touches."""
+class WorkingTable(_StreamTable):
+    """What one batch hands to the next. Every batch writes it whole, so it must not grow with the stream's age."""
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows as the last batch left them, or the one before a given batch."""
+        last = (len(self.folder.names("batch=")) if before is None else before) - 1
+        return self._scan([f"batch={last}"], "batch bigint").drop("batch") if last >= 0 else self.empty
+
+    def read_all(self, before: int) -> DataFrame:
+        """The rows of all earlier batches together."""
+        return self._scan([""], "batch bigint").where(F.col("batch") < before).drop("batch")
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        self.folder.publish(f"batch={batch_id}", self._shaped(rows).write.parquet)
+
+
+class TimedTable(_StreamTable):
+    """A plain partitioned table, filed by the day and minute of its column ``time``, that holds each row once."""
+
+    PARTITIONS = "day date, minute string, batch bigint"
+
+    def __init__(self, results: Store, name: str, schema: str, time: str = "ts"):
+        super().__init__(results, name, schema)
+        self.results, self.name, self.time = results, name, time
 
     def read(self) -> DataFrame:
-        """All rows logged so far."""
-        return self._rows_in(self.folder.names("day="))
-
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Write a batch's rows and return them as read from the table."""
-        staged = self.folder.staging_place()
-        self._shaped(rows).selectExpr("*", "CAST(ts AS date) AS day").write.partitionBy("day").parquet(staged.path)
-        places = {day: f"{day}/batch={batch_id}" for day in staged.names("day=")}
-        for day, place in places.items():
-            (staged / day).move_unless_present(self.folder / place)
-        return self._rows_in(list(places.values()))
-
-    def between(self, before: int, first: datetime | None, last: datetime | None) -> DataFrame:
-        """The rows of earlier batches with a ``ts`` from ``first`` to ``last``; none if a bound is missing."""
-        if before == 0 or first is None or last is None:
-            return self.empty
-        days = [day for day in self.folder.names("day=") if f"day={first.date()}" <= day <= f"day={last.date()}"]
-        return self._rows_in(days, f"batch < {before}").where(within("ts", first, last))
-
-    def near(self, before: int, rows: DataFrame, reach: timedelta = timedelta(0)) -> DataFrame:
-        """The rows of earlier batches within ``reach`` of the time span of ``rows``."""
-        first, last = rows.selectExpr("min(ts)", "max(ts)").first() if before else (None, None)
-        return self.between(before, first - reach, last + reach) if first else self.empty
+        """All current rows."""
+        return self._rows_in(self.folder.names("day=")).select(self.empty.columns)
+
+    def during(self, before: int, periods: Sequence[Period]) -> DataFrame:
+        """The rows that earlier batches filed under the minutes of these periods. No other minute is opened."""
+        return self._rows_in(self._minutes(periods)).where(F.col("batch") < before).select(self.empty.columns)
+
+    def beside(self, before: int, rows: DataFrame) -> DataFrame:
+        """The rows that earlier batches filed under the same minutes as ``rows``."""
+        return self.during(before, periods_of(rows, self.time)) if before else self.empty
 
     def unseen(self, before: int, rows: DataFrame) -> DataFrame:
-        """The rows whose ``seq`` no earlier batch logged. A copy has its original's ``ts``, however late it comes."""
-        return rows.join(self.near(before, rows).selectExpr("seq"), "seq", "left_anti")
+        """The rows whose ``seq`` no earlier batch filed. A copy has its original's time, however late it comes."""
+        if not before:
+            return rows
+        extent = rows.selectExpr("min(seq)", "max(seq)")
+        filed, seqs = in_parallel(self.folder.spark, lambda: self.beside(before, rows), extent.first)
+        return rows.join(filed.where(within("seq", *seqs)).select("seq"), "seq", "left_anti")
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """File a batch's rows."""
+        staged, time = self.folder.staging_place(), self.time
+        minute = f"lpad(100 * hour({time}) + minute({time}), 4, '0') AS minute"
+        dated = self._shaped(rows).selectExpr("*", f"CAST({time} AS date) AS day", minute)
+        dated.hint("rebalance", "day", "minute").write.partitionBy("day", "minute").parquet(staged.path)
+        for day in staged.names("day="):
+            for place in (f"{day}/{minute}" for minute in (staged / day).names("minute=")):
+                (staged / place).move_unless_present(self.folder / f"{place}/batch={batch_id}")
 
-    def _rows_in(self, folders: Sequence[str], batches: str = "true") -> DataFrame:
-        if not folders:
-            return self.empty
-        return self._scan(folders, "day date, batch bigint").where(batches).drop("day", "batch")
+    def revise(self, batch_id: int, old: DataFrame, new: DataFrame) -> None:
+        """Replace the stored rows ``old`` by ``new``. Neither may still depend on this table's files.
+
+        Rows that are in both stay where they are. A folder that holds a changed row is set aside, and its other rows
+        are filed again.
+        """
+        old, new = self._shaped(old), self._shaped(new)
+        outdated = _rows_not_in(old, new)
+        holders = self._holders(batch_id, outdated) if batch_id else []
+        neighbours = _rows_not_in(self._rows_in(holders).select(self.empty.columns), outdated)
+        self.append(batch_id, _rows_not_in(new, old).union(neighbours))
+        for place in holders:
+            aside = _replaced_by(self.results, batch_id) / quote(f"{self.name}/{place}", safe="=")
+            (self.folder / place).move_unless_present(aside)
+
+    def _holders(self, before: int, rows: DataFrame) -> list[str]:
+        filed = self._rows_in(self._minutes(periods_of(rows, self.time))).where(F.col("batch") < before)
+        place = "concat('day=', day, '/minute=', minute, '/batch=', batch) AS place"
+        located = filed.selectExpr(f"struct({', '.join(rows.columns)}) AS row", place)
+        holding = located.join(rows.selectExpr("struct(*) AS row"), "row", "left_semi")
+        return [place for (place,) in holding.select("place").distinct().collect()]
+
+    def _minutes(self, periods: Sequence[Period]) -> list[str]:
+        ends = [[(f"day={end.date()}", f"minute={end:%H%M}") for end in period] for period in periods]
+        found = []
+        for day in self.folder.names("day=") if ends else ():
+            reaching = [(first, last) for first, last in ends if first[0] <= day <= last[0]]
+            for minute in (self.folder / day).names("minute=") if reaching else ():
+                if any(first <= (day, minute) <= last for first, last in reaching):
+                    found.append(f"{day}/{minute}")
+        return found
+
+    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
+        if folders:
+            return self._scan(folders, self.PARTITIONS)
+        return self.empty.selectExpr("*", "NULL AS day", "NULL AS minute", "NULL AS batch")
 
 
 class KeyedTable(_StreamTable):
-    """A table with one current row per key. Between snapshots a batch writes only what it changes or removes."""
+    """One current row per worker or job. Between snapshots a batch writes only what it changes or removes."""
 
     def __init__(self, results: Store, name: str, schema: str, key: Sequence[str], initial: DataFrame | None = None):
         super().__init__(results, name, schema)
@@ -112,8 +207,7 @@ class KeyedTable(_StreamTable):
     def revise(self, batch_id: int, old: DataFrame, new: DataFrame) -> None:
         """Replace the part ``old`` of the table by ``new``, writing only the difference."""
         old, new = self._shaped(old), self._shaped(new)
-        changed = new.selectExpr("struct(*) AS row").join(old.selectExpr("struct(*) AS row"), "row", "left_anti")
-        self.merge(batch_id, changed.selectExpr("row.*"), old.join(new, self.key, "left_anti"))
+        self.merge(batch_id, _rows_not_in(new, old), old.join(new, self.key, "left_anti"))
 
     def _overlay(self, table: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = table.join(changes.selectExpr(*self.key), self.key, "left_anti")

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.predicates import within
 from fleetledger.functions.times import moment
 from fleetledger.scale.keyed import first_signal, stack
 from fleetledger.session import in_parallel
 from fleetledger.sources.folders import materialize
 from fleetledger.sources.store import Store
-from fleetledger.streaming.tables import BatchLog, KeyedTable
+from fleetledger.streaming.spells import Spells
+from fleetledger.streaming.tables import TimedTable, columns_of, periods_of
+
+# The last instant at which a signal would still change a wait.
+DECIDED_AT = "greatest(opens, least(matched_at, closes))"
 
 
 class Waits:
@@ -20,44 +23,42 @@ class Waits:
     An event with the times ``opens`` and ``closes`` is a wait, known by its ``seq``. One with ``is_signal`` is a signal
     at its ``ts``. Every ``ts`` moves the clock.
 
-    The table ``name`` has one row per wait, with ``matched_at`` and a ``state``: ``matched``, ``open``, or ``missed``
-    once the clock has passed its end. A row is written again only if it changes, as when a late signal matches a
-    missed wait.
+    Each wait has a ``matched_at`` and a ``state``: ``matched``, ``open``, or ``missed`` once the clock has passed its
+    end. It enters the table ``name`` when it is no longer open, and is replaced there only if a late signal changes it.
     """
 
     def __init__(self, results: Store, name: str, events: DataFrame, key: Sequence[str]):
-        types = dict(events.dtypes)
         self.key = key
-        self.columns = [name for name in types if name not in ("ts", "is_signal")]
-        given = ", ".join(f"{name} {types[name]}" for name in self.columns)
-        self.table = KeyedTable(results, name, f"{given}, matched_at timestamp_ntz, state string", ["seq"])
-        self.signals = BatchLog(results, "signals", ", ".join(f"{name} {types[name]}" for name in (*key, "ts")))
-        self.clock = KeyedTable(results, "clock", "id bigint, ts timestamp_ntz", ["id"])
+        self.columns = [column for column in events.columns if column not in ("ts", "is_signal")]
+        schema = f"{columns_of(events, *self.columns)}, matched_at timestamp_ntz, state string"
+        self.spells = Spells(results, name, schema, "opens", DECIDED_AT, is_settled="state <> 'open'")
+        self.signals = TimedTable(results, "signals", columns_of(events, *key, "ts"))
+        self.arrived = TimedTable(results, "arrivals", columns_of(events, "seq", "opens"), "opens")
 
     def advance(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Take in a batch. Returns the waits that it could affect, as they were and as they are now."""
-        spark = batch.sparkSession
-        timed = stack(batch, self.clock.read(batch_id))
-        extent = timed.selectExpr("max(ts)", "min(IF(is_signal, ts, NULL))", "min(opens)", "max(opens)")
-        (now, first_signal_at, first_opens, last_opens), arrivals, new_signals = in_parallel(
+        spark, new_signals = batch.sparkSession, batch.where("is_signal").select(*self.key, "ts")
+        progress, (latest,), signalled, arrivals = in_parallel(
             spark,
-            extent.first,
-            lambda: materialize(batch.where("opens IS NOT NULL").selectExpr(*self.columns)),
-            lambda: self.signals.append(batch_id, batch.where("is_signal")),
+            lambda: self.spells.progress(batch_id),
+            batch.selectExpr("max(ts)").first,
+            lambda: periods_of(new_signals, "ts"),
+            lambda: materialize(self.arrived.unseen(batch_id, batch.where("opens IS NOT NULL").select(self.columns))),
         )
-        stored = self.table.read(batch_id)
-        known = stored.where(within("opens", first_opens, last_opens)).selectExpr("seq")
-        old = stored.where(F.expr("state = 'open'") | (F.least("matched_at", "closes") >= moment(first_signal_at)))
-        waits = stack(arrivals.join(known, "seq", "left_anti"), old)
-        signals = stack(new_signals, self.signals.between(batch_id, first_opens, now))
-
-        found = first_signal(waits, signals, self.key, "opens", "closes", "found")
-        overdue = F.col("closes") < moment(now)
+        now = progress.after(latest)
+        old = self.spells.recall(batch_id, progress, signalled, new_signals.select(*self.key))
+        # Stored waits have met the earlier signals already, so only new ones look back.
+        behind = arrivals.where(F.col("opens") <= moment(progress.clock)).where("opens <= closes")
+        earlier = self.signals.during(batch_id, periods_of(behind, "opens", F.least("closes", moment(progress.clock))))
+
+        found = first_signal(stack(arrivals, old), stack(new_signals, earlier), self.key, "opens", "closes", "found")
+        overdue = F.col("closes") < moment(now.clock)
         state = F.when(F.isnotnull("matched_at"), "matched").when(overdue, "missed").otherwise("open")
         new = materialize(found.withColumn("matched_at", F.least("matched_at", "found")).withColumn("state", state))
         in_parallel(
             spark,
-            lambda: self.table.revise(batch_id, old, new),
-            lambda: self.clock.merge(batch_id, spark.range(1, numPartitions=1).withColumn("ts", moment(now))),
+            lambda: self.spells.store(batch_id, now, old, new),
+            lambda: self.signals.append(batch_id, new_signals),
+            lambda: self.arrived.append(batch_id, arrivals),
         )
         return old, new

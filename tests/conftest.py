@@ -64,8 +64,10 @@ def started_runs(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str
     scratch = request.getfixturevalue("tmp_path_factory").mktemp("runs")
     runner = Runner(*map(request.getfixturevalue, ("spark", "slicing_spark", "data_folder")), scratch)
     pool = ThreadPoolExecutor(CONCURRENT_RUNS)
-    yield {case: pool.submit(runner.run, *case) for case in wanted}
-    pool.shutdown(cancel_futures=True)
+    with runner.watching():
+        longest_first = sorted(wanted, key=lambda case: case[1] != "steady")
+        yield {case: pool.submit(runner.run, *case) for case in longest_first}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

@@ -8,27 +8,40 @@ The tables go by these names:
     the tables of :mod:`tests.awkward`, with hot keys sliced.
 ``trickled``
     the same rows, but the feeds arrive shuffled in several files, and the stream is stopped in mid-batch and restarted.
+``steady``
+    the fleet of :mod:`tests.steady`, streamed a minute at a time.
+``by_hand``
+    the job's own case in :mod:`tests.by_hand`.
 ``empty``
     no rows at all.
 """
 
 import inspect
 import random
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from fleetledger.catalog import JOBS
+from fleetledger.scale.hot_keys import GROUP_ROWS_SETTING
 from fleetledger.sources.schemas import SCHEMAS
+from fleetledger.streaming import tables as stream_tables
 from tests.awkward import AwkwardTables
+from tests.by_hand import CASES
+from tests.steady import write_steady_fleet
 from tests.support import arrow_table, physical_plan, read_rows, write_store
 
 STREAMED_FEEDS = ("heartbeats", "worker_requests", "job_requests", "message_sends")
 FILES_PER_FEED = 3
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def ran(*jobs: str, on: str | tuple[str, ...] = "awkward") -> pytest.MarkDecorator:
@@ -37,15 +50,24 @@ def ran(*jobs: str, on: str | tuple[str, ...] = "awkward") -> pytest.MarkDecorat
     return pytest.mark.parametrize("run", cases, indirect=True, ids="-".join)
 
 
+def assert_scalable(plan: str) -> None:
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+
+
+def rows_under(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
 @dataclass(frozen=True)
 class Run:
-    """A finished job: where it read and wrote, and its report with the plan behind it."""
+    """A finished job: where it read and wrote, its report with the plan behind it, and what its batches read back."""
 
     job: str
     source: str
     target: Path
     table: pa.Table
     plan: str
+    rows_read_back: Counter[int]
 
     @property
     def report(self) -> list[dict]:
@@ -62,20 +84,51 @@ class Runner:
     def __init__(self, spark: SparkSession, slicing_spark: SparkSession, data_folder: Path, scratch: Path):
         self.spark, self.slicing_spark, self.data_folder, self.scratch = spark, slicing_spark, data_folder, scratch
         self.awkward = AwkwardTables(seed=1).build()
+        self.rows_read_back: dict[Path, Counter[int]] = defaultdict(Counter)
         self.made = {
             "awkward": write_store(scratch / "awkward", self.awkward),
             "empty": write_store(scratch / "empty", {}),
         }
 
+    @contextmanager
+    def watching(self) -> Iterator[None]:
+        """Check the plan of every table written with hot keys sliced, and count the rows that streams read back.
+
+        Keyed tables are not counted, as they have one row per worker or job however long the stream runs.
+        """
+        write, scan = DataFrameWriter.parquet, stream_tables._StreamTable._scan
+
+        def checked_write(writer: DataFrameWriter, *arguments, **options) -> None:
+            if writer._spark.conf.get(GROUP_ROWS_SETTING, None):
+                assert_scalable(writer._df._jdf.queryExecution().sparkPlan().toString())
+            write(writer, *arguments, **options)
+
+        def counted_scan(table, folders: list[str], more_columns: str):
+            place = Path(table.folder.path)
+            if place.parent.name.endswith("steady") and not isinstance(table, stream_tables.KeyedTable):
+                batch_id = len(list((place.parent / "_progress" / "commits").glob("[0-9]*")))
+                self.rows_read_back[place.parent].update({batch_id: sum(rows_under(place / name) for name in folders)})
+            return scan(table, folders, more_columns)
+
+        with (
+            patch.object(DataFrameWriter, "parquet", checked_write),
+            patch.object(stream_tables._StreamTable, "_scan", counted_scan),
+        ):
+            yield
+
     def run(self, job: str, tables: str) -> Run:
         target = self.scratch / f"{job}-{tables}"
         arguments = {"target": str(target)} if "target" in inspect.signature(JOBS[job]).parameters else {}
         if tables == "trickled":
             source = self._interrupted_start(job, target)
+        elif tables == "steady":
+            source, arguments["files_per_batch"] = write_steady_fleet(self.scratch / f"{job}-minutes"), 1
+        elif tables == "by_hand":
+            source = write_store(self.scratch / f"{job}-case", CASES[job].tables)
         else:
             source = self.made.get(tables, str(self.data_folder / tables))
         report = JOBS[job](self.slicing_spark if tables == "awkward" else self.spark, source, **arguments)
-        return Run(job, source, target, report.toArrow(), physical_plan(report))
+        return Run(job, source, target, report.toArrow(), physical_plan(report), self.rows_read_back[target])
 
     def _interrupted_start(self, job: str, target: Path) -> str:
         """Stream all files but one, leave things as a stop just before the last commit would, and add that file."""

@@ -87,9 +87,11 @@ def test_replaying_all_feeds_equals_taking_the_calls_one_by_one(run: Run):
     assert_same_rows(run.output("workers"), without(store.workers.values(), "id"))
     assert_same_rows(run.output("jobs"), without(store.jobs.values(), "id"))
     for table, log in (("worker_history", store.worker_log), ("job_history", store.job_log)):
-        stored, written = (sorted(rows, key=lambda row: row["id"]) for rows in (run.input(table), run.output(table)))
-        assert written[: len(stored)] == stored
-        assert without(written[len(stored) :], "id") == without(log, "seq")
+        added, last_id = run.output(f"{table}_added"), max(row["id"] for row in run.input(table))
+        assert_same_rows(added, [{"id": n, **entry} for n, entry in enumerate(without(log, "seq"), last_id + 1)])
+    for table, name in (("workers", "name"), ("jobs", "uuid")):
+        n_names = len(set(pick(run.input(table), "cluster_id", name)))
+        assert len(run.output(f"dropped_{table}")) == len(run.input(table)) - n_names
 
     delivered, waiting = [], []
     for message in sorted(run.input("messages"), key=lambda row: row["id"]) + store.outbox:
@@ -116,3 +118,15 @@ def test_a_stopped_replay_resumes_with_what_is_missing(run: Run, spark, tmp_path
     assert_same_rows(rows_of(rebuild.replay_coordinator(spark, run.source, str(stopped))), run.report)
     assert_same_rows(read_rows(stopped, "deliveries"), run.output("deliveries"))
     assert all(path.stat().st_mtime_ns == written_at for path, written_at in finished.items())
+
+
+@ran("apply_heartbeats", "revive_on_ping", "mark_candidates", "resolve_leaders")
+def test_pings_and_election_steps_store_the_registry_that_they_report(run: Run):
+    assert_same_rows(run.output("workers"), run.report)
+
+
+@ran("mark_candidates", "resolve_leaders", on="sf0.01")
+def test_election_steps_log_every_worker_that_they_touch(run: Run):
+    touched = [row for row in run.report if row.get("announced") or row.get("outcome") in ("elected", "lost")]
+    logged = pick(run.output("worker_log"), "cluster_id", "name", "lstatus", "ts")
+    assert touched and logged == pick(touched, "cluster_id", "name", "lstatus", "last_ping")

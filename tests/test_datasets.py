@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetledger.operators import dumps, upgrades
-from fleetledger.plans import datasets
+from fleetledger.plans import datasets, search
 from fleetledger.sources.schemas import DATA_TABLES, SCHEMAS
 from tests.one_by_one import in_order
 from tests.runs import Run, ran
-from tests.support import arrow_table, assert_same_rows, frame, pick, read_rows, rows_of, without
+from tests.support import arrow_table, assert_same_rows, frame, pick, read_rows, rows_of, write_store
 
 
 @ran("load_dumps")
@@ -106,15 +106,37 @@ def test_thinned_logs_keep_all_columns_of_the_surviving_rows(run: Run):
 
 @ran("insert_rows")
 def test_inserted_records_are_written_or_quarantined(run: Run):
-    assert_same_rows(run.output("job_history"), without(run.report, "enabled"))
+    assert_same_rows(run.input("job_history") + run.output("job_history_added"), run.report)
     n_inserted = len(run.report) - len(run.input("job_history"))
     assert n_inserted + len(run.output("rejected")) == len(in_order(run.input("row_edits"), "insert"))
 
 
 @ran("update_by_id")
 def test_updates_are_applied_or_quarantined(run: Run):
-    written = [{**row, "enabled": bool(row["enabled"])} for row in run.output("jobs")]
-    assert_same_rows(written, [{**row, "enabled": bool(row["enabled"])} for row in run.report])
+    assert_same_rows(run.output("jobs"), run.report)
     n_applied = sum(row["n_applied"] for row in run.report)
     assert n_applied + len(run.output("rejected")) == len(in_order(run.input("row_edits"), "update"))
-    assert {"bad_json", "unknown_row"} <= {row["reason"] for row in run.output("rejected")}
+    assert {"bad_json", "bad_enabled", "unknown_row"} <= {row["reason"] for row in run.output("rejected")}
+
+
+@pytest.mark.parametrize("job", [datasets.load_dumps, datasets.upgrade_dataset])
+def test_a_dumped_value_that_its_column_cannot_hold_is_kept_with_a_reason(spark, tmp_path, job):
+    row = {"uuid": "j", "config": "{}", "status": "running", "weight": 1, "last_ping": 0}
+    oddities = [{"enabled": True, "pid": None, "name": 7}, {"last_ping": 17 * 10**17}, {"enabled": 300, "pid": "7"}]
+    lines = [
+        {
+            "line_id": n,
+            "table_name": "jobs",
+            "body": json.dumps({"id": n, **row, **odd}),
+        } for n, odd in enumerate(oddities)
+    ]
+    job(spark, write_store(tmp_path / "source", {"dump_lines": lines}), str(target := tmp_path / "target"))
+    assert len(read_rows(target, "jobs")) == 3
+    reasons = [(lines[1]["body"], "unfit:last_ping"), (lines[2]["body"], "unfit:enabled,pid")]
+    assert pick(read_rows(target, "altered"), "body", "reason") == reasons
+
+
+def test_an_export_whose_file_names_would_not_sort_is_refused():
+    search._check_name_order(["part-00009-x-c000.snappy.parquet", "part-99999-x-c000.snappy.parquet"])
+    with pytest.raises(RuntimeError, match="too many files"):
+        search._check_name_order(["part-99999-x-c000.snappy.parquet", "part-100000-x-c000.snappy.parquet"])

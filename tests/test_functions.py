@@ -47,12 +47,17 @@ def test_a_zoned_instant_is_converted_to_utc(spark):
     assert evaluate(spark, times.moment(zoned)) == [datetime(2025, 1, 1, 10)]
 
 
-def test_an_endless_validity_does_not_overflow(spark):
+def test_the_longest_validity_does_not_overflow(spark):
     now = times.moment(SKIPPED_HOUR)
-    never, long_ago = times.plus_millis(now, F.lit(2**63 - 1)), times.plus_millis(now, F.lit(-(2**63)))
+    never, long_ago = (times.plus_millis(now, F.lit(millis)) for millis in (times.MAX_MILLIS, -times.MAX_MILLIS))
     assert evaluate(spark, never > now, long_ago < now) == [True, True]
 
 
+def test_a_backslash_in_a_pattern_is_an_ordinary_character(spark):
+    texts = (r"in C:\temp\x", "in C:temp_", "in C:\temp\\x")
+    assert apply(spark, lambda text: matches(text, r"%C:\temp\_"), *texts) == [True, False, False]
+
+
 def test_affinity_lists_drop_empty_items_and_trim_nothing(spark):
     assert apply(spark, fields.affinity_names, None, "", "a,,b, c") == [[], [], ["a", "b", " c"]]
 

@@ -110,7 +110,9 @@ def test_deleting_removes_only_unloaded_rows(run: Run):
 @ran("log_worker_history", "log_job_history")
 def test_logging_appends_to_the_stored_history(run: Run):
     table = run.job.removeprefix("log_")
-    assert_same_rows(run.output(table), without(run.input(table) + run.report, "seq", "enabled"))
+    added = [{**row, "enabled": bool(row.get("enabled"))} for row in run.output(f"{table}_added")]
+    assert_same_rows(added, without(run.report, "seq"))
+    assert not (run.target / f"{table}.parquet").exists()
 
 
 @ran("elect_leaders", on=("awkward", "sf0.001"))

@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fleetledger.plans import databases, history, jobs, queue, search
+from fleetledger.functions.documents import REPEATED_KEYS_SETTING
+from fleetledger.plans import databases, datasets, history, jobs, queue, search
 from fleetledger.sources.archive import HistoryArchive
 from fleetledger.sources.database import Database
-from fleetledger.sources.folders import Folder, shared_folder
+from fleetledger.sources.folders import Folder, materialize, shared_folder, short_lived_tables
 from fleetledger.sources.store import Store, TargetInUse
 from tests.support import arrow_table, assert_same_rows, at, frame, physical_plan, pick, read_rows, rows_of, write_store
 
@@ -102,3 +103,111 @@ def test_filters_and_column_lists_reach_the_parquet_scan(spark, sample):
         search.project(spark, sample, fields=["id", "uuid"])
     )
     assert "TakeOrderedAndProject" in physical_plan(search.top_k(spark, sample))
+
+
+def test_appends_write_only_new_rows_and_pile_up_along_a_chain(spark, tmp_path):
+    tables = {
+        "workers": [{"id": 1, "name": "w"}],
+        "worker_history": [{"id": 40, "name": "w", "ts": at(-1)}],
+        "worker_requests": [{"seq": 9, "ts": at(1), "name": "w", "op": "register"}],
+    }
+    base, first, second = write_store(tmp_path / "base", tables), str(tmp_path / "one"), str(tmp_path / "two")
+    before = {path: path.read_bytes() for path in (tmp_path / "base").iterdir()}
+    for source, target in (([base], first), ([base], first), ([first, base], second)):
+        history.log_worker_history(spark, source, target)
+    added = [pick(read_rows(target, "worker_history_added"), "id", "log_day") for target in (first, second)]
+    assert added == [[(41, "2025-03-01")], [(42, "2025-03-01")]]
+    assert pick(rows_of(Store(spark, [second, first, base]).read("worker_history")), "id") == [(40,), (41,), (42,)]
+    assert before == {path: path.read_bytes() for path in (tmp_path / "base").iterdir()}
+
+
+def test_a_drained_id_is_never_handed_out_again(spark, tmp_path):
+    tables = {
+        "messages": [{"id": 1, "worker": "w", "valid_until": at(5)}],
+        "jobs": [{"id": 1, "uuid": "j"}],
+        "job_requests": [{"seq": 9, "ts": at(1), "uuid": "j", "op": "assign", "worker": "w"}],
+        "message_sends": [{"seq": n, "ts": at(1), "worker": "w", "cmd": "x", "valid_msec": 2**n} for n in (30, 62)],
+    }
+    base = write_store(tmp_path / "base", tables)
+    drained, assigned, appended, sent, run = (str(tmp_path / step) for step in "abcde")
+    queue.next_message(spark, base, drained)
+    jobs.assign_jobs(spark, [drained, base], assigned)
+    history.append_by_products(spark, [assigned, drained, base], appended)
+    queue.enqueue_messages(spark, [drained, base], sent)
+    queue.deliver_messages(spark, [drained, base], run)
+    for last in (appended, sent, run):
+        assert pick(rows_of(Store(spark, [last, drained, base]).read("messages")), "id") == [(2,)]
+    assert pick(read_rows(sent, "rejected"), "seq", "reason") == [(62, "validity_out_of_range")]
+
+
+def test_the_sink_appends_each_source_once(spark, tmp_path):
+    sources = [write_store(tmp_path / str(n), {"messages": [{"id": n}]}) for n in (1, 2)]
+    held = [pick(rows_of(datasets.table_sink(spark, source, str(tmp_path / "sink"))), "id") for source in sources * 2]
+    assert held == [[(1,)], *[[(1,), (2,)]] * 3]
+
+
+def test_a_subject_is_looked_up_in_its_own_bucket_after_overlapping_loads(spark, tmp_path):
+    log, index = [{"id": n, "uuid": f"job {n % 8}", "ts": at(n // 16)} for n in range(40)], str(tmp_path / "index")
+    for buckets, part in enumerate((log[15:], log[:25]), 4):
+        source = write_store(tmp_path / str(buckets), {"job_history": part})
+        directory = rows_of(history.index_histories(spark, source, index, buckets))
+    assert pick(directory, "subject", "n_rows", "last_id") == [(f"job {n}", 5, 32 + n) for n in range(8)]
+    found = history.look_up_history(spark, index, "job", 1, "job 3", rows=3)
+    assert [row.id for row in found.collect()] == [35, 27, 19]
+    assert len(
+        {file.split("/")[-2] for file in found.inputFiles()}
+    ) == 1 and "EqualTo(cluster_id,1)" in physical_plan(found)
+    assert history.look_up_history(spark, index, "worker", 1, "nobody").isEmpty()
+
+
+def test_recent_history_can_be_narrowed_to_one_subject(spark, sample):
+    for job, table, column in (
+        (history.recent_job_history, "job_history", "uuid"),
+        (history.recent_worker_history, "worker_history", "name"),
+    ):
+        wanted = {name: read_rows(sample, table)[0][name] for name in ("cluster_id", column)}
+        found = job(spark, sample, **wanted)
+        assert set(pick(rows_of(found), *wanted)) == {tuple(wanted.values())} and "EqualTo(" in physical_plan(found)
+
+
+def test_a_stored_registry_can_be_imported_and_holds_each_id_once(spark, tmp_path):
+    job = {"id": 1, "cluster_id": 1, "uuid": "j", "weight": 1.0, "enabled": 1, "last_ping": datetime(2025, 3, 9, 2, 30)}
+    url, target = Database.embedded_url(spark), str(tmp_path / "target")
+    databases.database_round_trip(spark, write_store(tmp_path / "source", {"jobs": [job]}), url)
+    assert_same_rows(rows_of(databases.import_table(spark, url, "jobs", target)), [job])
+    with pytest.raises(Exception, match="duplicate key"):
+        Database(url).append(spark.range(1, 2), "jobs")
+    Database(url).append(frame(spark, "jobs", job), "old_jobs")
+    with pytest.raises(TargetInUse):
+        databases.import_table(spark, url, "jobs", target, database_table="old_jobs")
+
+
+def test_the_last_of_a_repeated_json_key_counts_in_any_session(spark, tmp_path):
+    config = '{"general": {"weight": 2, "weight": 3}}'
+    worker = '{"id": 1, "id": 2, "name": "", "status": "", "lstatus": "", "last_ping": 0}'
+    tables = {
+        "jobs": [{"id": 1, "uuid": "j", "config": config}],
+        "job_requests": [
+            {"seq": n, "uuid": "j", "op": op, "config": config} for n, op in enumerate(("info", "register"))
+        ],
+        "messages": [{"id": 1, "content": '{"uuid": "a", "uuid": "b"}'}],
+        "dump_lines": [{"line_id": 1, "table_name": "workers", "body": worker}],
+    }
+    source = write_store(tmp_path, tables)
+    for job, column, expected in (
+        (jobs.job_info, "outcome", "ok"),
+        (jobs.register_jobs, "weight", 3),
+        (queue.list_messages, "job_uuid", "b"),
+        (datasets.load_dumps, "row_id", 2),
+    ):
+        plain = spark.newSession()
+        assert plain.conf.get(REPEATED_KEYS_SETTING) == "false"
+        assert pick(rows_of(job(plain, source)), column) == [(expected,)]
+
+
+def test_short_lived_tables_are_removed_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_tables(spark):
+        files = materialize(lasting).inputFiles()
+    assert files and not any(Folder(spark, file).exists() for file in files)
+    assert lasting.count() == materialize(lasting).count() == 3

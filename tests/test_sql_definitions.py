@@ -1,7 +1,7 @@
 """Every job that SQL can state returns exactly what its SQL does: the same columns, types and rows."""
 
 from fleetledger.catalog import JOBS, defining_sql
-from tests.runs import Run, ran
+from tests.runs import Run, assert_scalable, ran
 from tests.support import assert_same_table, run_sql
 
 DEFINED = [name for name, job in JOBS.items() if defining_sql(job)]
@@ -16,8 +16,7 @@ def test_streams_do_not_depend_on_batches_arrival_order_or_restarts(run: Run):
 @ran(*DEFINED, on=("awkward", "sf0.001"))
 def test_report_equals_its_sql(run: Run):
     assert_same_table(run.table, run_sql(run.source, defining_sql(JOBS[run.job])))
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in run.plan
+    assert_scalable(run.plan)
 
 
 @ran(
@@ -25,6 +24,10 @@ def test_report_equals_its_sql(run: Run):
     "archive_job_history",
     "database_round_trip",
     "affinity_pools",
+    "index_histories",
+    "insert_rows",
+    "upgrade_dataset",
+    "stream_message_delivery",
     "stream_worker_timeouts",
     on="empty",
 )

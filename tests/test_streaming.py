@@ -5,11 +5,14 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 
+from fleetledger.catalog import JOBS, defining_sql
 from fleetledger.sources.schemas import ddl
 from fleetledger.sources.store import Store
 from fleetledger.streaming import liveness, tables
-from tests.runs import Run, ran
-from tests.support import arrow_table, at, frame, pick, rows_of
+from tests.one_by_one import OneByOne, in_order
+from tests.runs import Run, ran, rows_under
+from tests.steady import MINUTES
+from tests.support import arrow_table, assert_same_rows, assert_same_table, at, frame, pick, rows_of, run_sql
 
 
 def test_a_keyed_table_merges_changes_snapshots_and_ignores_a_replay(spark, tmp_path):
@@ -32,16 +35,16 @@ def test_a_keyed_table_merges_changes_snapshots_and_ignores_a_replay(spark, tmp_
     assert content() == pick(snapshot, "id", "value") == [(1, "back"), (2, "B"), (3, "c")]
 
 
-def test_a_log_recognises_copies_by_reading_only_their_days(spark, tmp_path):
-    def beats(*days: int):
-        return frame(spark, "heartbeats", *({"seq": day, "ts": at(day * 86_400)} for day in days))
+def test_a_log_recognises_copies_by_reading_only_their_minutes(spark, tmp_path):
+    def beats(*minutes: int):
+        return frame(spark, "heartbeats", *({"seq": minute, "ts": at(minute * 60)} for minute in minutes))
 
-    log = tables.BatchLog(Store(spark, str(tmp_path)), "log", ddl("heartbeats"))
+    log = tables.TimedTable(Store(spark, str(tmp_path)), "log", ddl("heartbeats"))
     for _ in range(2):
         log.append(0, beats(0, 1, 2))
-    assert pick(rows_of(log.append(1, log.unseen(1, beats(2, 3)))), "seq") == [(3,)]
+    log.append(1, log.unseen(1, beats(2, 3)))
     assert pick(rows_of(log.read()), "seq") == [(0,), (1,), (2,), (3,)]
-    assert {file.split("/")[-3] for file in log.near(2, beats(1)).inputFiles()} == {"day=2025-03-02"}
+    assert {file.split("/")[-3] for file in log.beside(2, beats(1)).inputFiles()} == {"minute=0001"}
 
 
 def feeding(spark, folder, job, **arguments):
@@ -85,3 +88,67 @@ def test_every_applied_call_is_logged_once(run: Run):
     assert len(set(pick(log, "seq"))) == len(log)
     counted = Counter({(row["cluster_id"], row["name"]): row["n_logged"] for row in run.report})
     assert Counter(pick(log, "cluster_id", "name")) == counted
+
+
+@ran("stream_registry_changes", on=("trickled", "awkward"))
+def test_the_job_log_has_the_state_after_each_report_in_seq_order(run: Run):
+    expected = []
+    for job in run.input("jobs"):
+        for report in in_order(run.input("job_requests"), "set_status"):
+            if (
+                report["cluster_id"],
+                report["uuid"],
+            ) == (job["cluster_id"], job["uuid"]) and report["status"] is not None:
+                if report["worker"] in (None, "", job["worker"]):
+                    job |= {"status": report["status"], "error": report["error"]}
+                expected.append(
+                    {"seq": report["seq"], "job_id": job["id"], "status": job["status"], "error": job["error"]}
+                )
+    assert_same_rows(pq.read_table(run.target / "job_history").to_pylist(), expected)
+
+
+@ran("stream_worker_registry", on=("trickled", "awkward"))
+def test_the_worker_log_has_the_state_after_each_call_in_seq_order(run: Run):
+    store = OneByOne(run.input("workers"), [])
+    for call in in_order(run.input("worker_requests"), "register", "set_status", "set_lstatus"):
+        store.worker_call(call)
+    assert_same_rows(pq.read_table(run.target / "worker_history").to_pylist(), store.worker_log)
+
+
+@ran("stream_message_delivery", on=("trickled", "steady"))
+def test_the_outcome_files_hold_one_row_per_decided_message(run: Run):
+    decided = [row for row in run.report if row["outcome"] != "queued"]
+    stored = pq.read_table(run.target / "outcomes").to_pylist()
+    assert pick(stored, "seq", "matched_at") == pick(decided, "seq", "delivered_at")
+
+
+@ran("stream_message_delivery", on="steady")
+def test_only_the_late_poll_replaces_an_outcome(run: Run):
+    assert [path.parent.name for path in run.target.glob("_replaced/*/outcomes*")] == [f"batch={MINUTES}"]
+
+
+@ran("stream_message_delivery", on="by_hand")
+def test_sends_that_cannot_be_queued_are_quarantined(run: Run):
+    rejected = pq.read_table(run.target / "rejected").to_pylist()
+    assert pick(rejected, "seq", "reason") == [(8, "no_validity"), (9, "validity_out_of_range")]
+
+
+@ran(
+    "stream_heartbeat_rates",
+    "stream_error_bursts",
+    "stream_message_delivery",
+    "stream_stale_assignments",
+    "stream_worker_timeouts",
+    "stream_orphaned_jobs",
+    "stream_registry_changes",
+    on="steady",
+)
+def test_a_batch_costs_the_same_at_any_age_and_a_very_late_row_still_counts(run: Run):
+    def written(batch_id: int) -> int:
+        return sum(map(rows_under, run.target.glob(f"[!_]*/**/batch={batch_id}"))) + sum(
+            map(rows_under, run.target.glob(f"_replaced/*/*batch={batch_id}"))
+        )
+
+    costs = {(run.rows_read_back[batch_id], written(batch_id)) for batch_id in range(6, MINUTES)}
+    assert len(costs) == 1 and written(MINUTES - 1) > 0
+    assert_same_table(run.table, run_sql(run.source, defining_sql(JOBS[run.job])))

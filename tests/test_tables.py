@@ -7,7 +7,7 @@ from fleetledger.functions.predicates import all_of, any_of, equals, matches, no
 from fleetledger.operators import history, mutations
 from fleetledger.operators.selection import rank_rows, select_rows
 from fleetledger.plans import search
-from tests.support import at, frame, pick, read_rows, rows_of
+from tests.support import at, frame, pick, read_rows, rows_of, write_store
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +102,28 @@ def test_long_stretches_of_recent_history(either_spark):
     log = frame(either_spark, "worker_history", *({"id": n, "name": "w", "ts": at(n // 2)} for n in range(1500)))
     newest = rows_of(history.recent(log, ["cluster_id", "name"], rows=1200))
     assert pick(newest, "recency", "id") == [(place, 1500 - place) for place in range(1, 1201)]
+
+
+@pytest.mark.parametrize("key", ["id desc ", "id\tdesc", " id \n DESC"])
+def test_a_direction_may_follow_any_white_space(table, key):
+    assert ids(select_rows(table, order_by=[key])) == [6, 5, 4, 3, 2, 1]
+
+
+@pytest.mark.parametrize(("stored", "given"), [("1L", "1"), ("1", "1L")])
+def test_changes_find_their_rows_whatever_the_width_of_the_key(spark, stored, given):
+    table = spark.sql(f"SELECT {stored} AS id, 'old' AS value")
+    changes = spark.sql(f"SELECT 1 AS seq, {given} AS id, 'new' AS value")
+    partial = changes.withColumn("value", F.array("value"))
+    for changed in (mutations.patch(table, changes, ["id"]), mutations.patch_fields(table, partial, ["id"])):
+        assert pick(rows_of(changed), "id", "value") == [(1, "new")]
+    assert pick(rows_of(mutations.upsert(table, changes, ["id"])), "value", "effect") == [("new", "updated")]
+
+
+def test_searches_take_the_callers_conditions(spark, tmp_path):
+    row = {"ts": at(-14 * 86_400), "uuid": "a", "status": "error", "weight": 5.0, "enabled": 1, "pid": 2000}
+    source = write_store(
+        tmp_path, {"job_history": [{"id": n, "worker": name, **row} for n, name in enumerate((None, "w", "v"))]}
+    )
+    assert ids(search.filter_history_ranges(spark, source, excluded_workers=[])) == [1, 2]
+    assert ids(search.filter_and_or(spark, source, "job_history", [["id > 0", "worker = 'v'"], ["id = 0"]])) == [0, 2]
+    assert ids(search.filter_not(spark, source, "job_history", ["pid > 0", "worker = 'v'"])) == [1]
