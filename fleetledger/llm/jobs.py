@@ -65,7 +65,9 @@ def count_tokens(spark: SparkSession, source: Source, tokenizer: str | None = No
     """Count every document's bytes and tokens, and flag those with more tokens than the limit."""
     counted = tokens.count_tokens(_documents(spark, source), tokens.load_encoder(tokenizer))
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
-    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    return counted.select(
+        "doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
+    )
 
 
 def find_exact_copies(spark: SparkSession, source: Source) -> DataFrame:
@@ -102,16 +104,23 @@ def find_personal_data(spark: SparkSession, source: Source, min_score: float = p
 
     found = personal_data.find_personal_data(_documents(spark, source), min_score)
     counts = (
-        f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in ("email", "ip", "card", "phone")
+        f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in (
+            "email",
+            "ip",
+            "card",
+            "phone",
+        )
     )
     with_base = found.selectExpr("doc_id", "spans", "filter(spans, span -> span.base) AS base")
-    return with_base.selectExpr("doc_id", *counts, f"sha2({listed('base')}, 256) AS base_sha256", f"{listed('spans')} AS spans")
+    return with_base.selectExpr(
+        "doc_id", *counts, f"sha2({listed('base')}, 256) AS base_sha256", f"{listed('spans')} AS spans"
+    )
 
 
 def score_quality(
     spark: SparkSession, source: Source, folds: int = 5, test_fold: int = 0, threshold: float = 0.3
 ) -> DataFrame:
-    """Score every document for quality, learning from the good labels outside the test fold and from unlabelled text."""
+    """Score every document for quality, learning from unlabelled text and the good labels outside the test fold."""
     held_out = _in_fold(folds, test_fold)
     described = materialize(quality.with_features(_documents(spark, source)).select("doc_id", "features"))
     good = Store(spark, source).read("labels").where(~held_out).where("quality = 1")
@@ -133,4 +142,6 @@ def _flag(held_out: Column) -> Column:
 
 
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    return scored.select("doc_id", _flag(held_out), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    return scored.select(
+        "doc_id", _flag(held_out), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )

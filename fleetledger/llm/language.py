@@ -90,7 +90,9 @@ def train_language_model(
     Document frequencies are counted over all of them. The regression and its temperature are fitted on a sample that is
     balanced between languages and holds at most ``max_examples`` whole, distinct texts of ``max_bytes`` in all.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select(clean_text("text").alias("text"), F.col("lang").alias("label"))
+    labelled = docs.where(F.col("lang").isNotNull()).select(
+        clean_text("text").alias("text"), F.col("lang").alias("label")
+    )
     idf = _inverse_document_frequencies(labelled.where(F.col("text").rlike(LETTER)))
     sample = balanced_sample(labelled, "text", max_examples).where(F.col("text").rlike(LETTER))
     texts, labels = collect_examples(sample, max_examples, max_bytes)

@@ -46,8 +46,12 @@ def top_k_search(
     if metric not in METRICS or k < 1:
         raise ValueError(f"metric must be one of {METRICS}, and k at least 1")
     points = materialize(_usable(vectors).withColumn("row_id", F.monotonically_increasing_id()))
-    asked = materialize(_usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.max("vector").alias("vector")))
-    shards, blocks = (max(1, math.ceil(rows.count() / size)) for rows, size in ((points, shard_rows), (asked, block_rows)))
+    asked = materialize(
+        _usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.max("vector").alias("vector"))
+    )
+    shards, blocks = (
+        max(1, math.ceil(rows.count() / size)) for rows, size in ((points, shard_rows), (asked, block_rows))
+    )
     points = points.select("vec_id", "vector", _dealt("row_id", shards).alias("shard"))
     asked = asked.withColumn("block", _dealt("query_id", blocks))
 

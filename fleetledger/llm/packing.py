@@ -76,7 +76,9 @@ def cut_pieces(docs: DataFrame, encoder: WholeTokenEncoder, capacity: int, end_i
     def pieces_of(ids: bytes) -> list[tuple]:
         stops = range((len(ids) - 1) % step + 1, len(ids) + 1, step)
         bounds = enumerate(zip((0, *stops), stops))
-        return [(piece, start // ID_BYTES, (stop - start) // ID_BYTES, ids[start:stop]) for piece, (start, stop) in bounds]
+        return [
+            (piece, start // ID_BYTES, (stop - start) // ID_BYTES, ids[start:stop]) for piece, (start, stop) in bounds
+        ]
 
     def cut(texts: pa.Array) -> pa.Array:
         return pa.array([pieces_of(ids + end) for ids in encoder.encode(texts).to_pylist()], pa.list_(PIECE))
@@ -120,7 +122,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int = 4096) -> Data
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``, with its ``ids`` end to end and the ``doc_ids`` and ``offsets`` of its pieces."""
-    gathered = packed.groupBy("sequence_id").agg(F.expr("array_sort(collect_list(struct(offset, doc_id, ids))) AS parts"))
+    gathered = packed.groupBy("sequence_id").agg(
+        F.expr("array_sort(collect_list(struct(offset, doc_id, ids))) AS parts")
+    )
     joined = "aggregate(parts.ids, X'', (so_far, ids) -> concat(so_far, ids)) AS ids"
     return gathered.selectExpr("sequence_id", joined, "parts.doc_id AS doc_ids", "parts.offset AS offsets")
 

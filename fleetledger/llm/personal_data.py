@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm.batches import map_texts
 
-SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "base": pa.bool_()})
+SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "base": pa.bool_()}
+)
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long, score: double, base: boolean>>"
 
 MIN_SCORE = 0.5

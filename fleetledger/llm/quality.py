@@ -73,7 +73,9 @@ def with_features(docs: DataFrame) -> DataFrame:
     """
 
     def describe(texts: pa.Array) -> pa.Array:
-        return pa.FixedSizeListArray.from_arrays(text_features(texts).ravel(), len(FEATURES)).cast(pa.list_(pa.float32()))
+        return pa.FixedSizeListArray.from_arrays(text_features(texts).ravel(), len(FEATURES)).cast(
+            pa.list_(pa.float32())
+        )
 
     return docs.withColumn("features", map_texts("text", describe, "array<float>"))
 

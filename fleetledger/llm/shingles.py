@@ -64,7 +64,7 @@ class Similarity:
         return _intersections(sets) >= self._least_common(sizes[:, None] + sizes)
 
     def _least_common(self, both_sizes: np.ndarray) -> np.ndarray:
-        """The intersection that two sets need. It is worked out in integers, so a pair right at the threshold passes."""
+        """The intersection that two sets need, in integers, so that a pair right at the threshold passes."""
         above, below = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
         return -(both_sizes * -above // (above + below))
 
