@@ -71,7 +71,9 @@ class Forest:
         together = survives = (np.arange(n + 1) / n) ** TOKENS_PER_STEP
         for _ in range(MAX_STEPS - 1):
             survives = together * (1 - (1 - survives) ** branches)
-        trees = next(trees for trees in count(1) if chances @ (1 - survives) ** trees <= allowed * (1 - SCREENING_SHARE))
+        trees = next(
+            trees for trees in count(1) if chances @ (1 - survives) ** trees <= allowed * (1 - SCREENING_SHARE)
+        )
         return cls(trees, branches, least_agreement, leaf_size)
 
 
@@ -88,8 +90,8 @@ def spanning_links(sets: DataFrame, docs: DataFrame, similarity: Similarity, for
     texts = materialize(with_texts(members.select("id", "row_key"), docs).select("id", "text"))
 
     followers = _follow_leaders(entries.where(F.col("crowd") > forest.leaf_size), texts, similarity)
-    labelled = entries.join(followers, "id", "left").selectExpr("node", "id", "coalesce(leader, id) AS label")
-    leaves, dense = _descend(labelled, members.select("id", "signature"), forest)
+    labels = materialize(members.join(followers, "id", "left").selectExpr("id", "coalesce(leader, id) AS label"))
+    leaves, dense = _descend(entries.drop("crowd").join(labels, "id"), members.select("id", "signature"), forest)
 
     def plausible(signatures: Sequence[bytes]) -> np.ndarray:
         return agreements(signatures) >= forest.least_agreement
@@ -119,7 +121,7 @@ def _follow_leaders(crowded: DataFrame, texts: DataFrame, similarity: Similarity
     company = crowded.withColumn("company", F.sum("crowd").over(Window.partitionBy("id")))
     pivots = summarize(company, ["node"], pivot="max(struct(company, id)).id")
     chosen = summarize(lookup(crowded, pivots, ["node"]), ["id"], leader=F.mode("pivot", deterministic=True))
-    own = chosen.where("id <> leader").join(texts, "id")
+    own = materialize(chosen.where("id <> leader")).join(texts, "id")
     pairs = lookup(own, texts.selectExpr("id AS leader", "text AS leader_text"), ["leader"], "inner")
 
     def similar(these: pa.Array, those: pa.Array) -> pa.Array:
