@@ -1,55 +1,40 @@
 """Token counts and token ids of byte-level BPE, with a shortcut for pre-tokens that are whole tokens.
 
-Being in the vocabulary does not make a string one token, since its merges may be overtaken by others. So each vocabulary
-string is encoded alone once, before any text is read. Pre-tokens that were proven to give one token are then looked up,
-and only the others are merged.
+Being in the vocabulary does not make a string one token, since its merges may be overtaken by others. So each
+vocabulary string is encoded alone once, before any text is read. Pre-tokens that were proven to give one token are then
+looked up, and only the others are merged.
 """
 
 import json
 import os
-from array import array
-from functools import lru_cache
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from fleetledger.llm.batches import map_texts, offsets_of
+from fleetledger.llm.merges import SPELLING, TOKEN_ID, Merges
 from fleetledger.llm.pretokens import PreTokenizer
 
 STANDARD_FILE = "byte_bpe_50k.json"
-ID_BYTES = 4
+ID_BYTES = TOKEN_ID.itemsize
 
-# A task remembers the ids of this many merged pre-tokens, if they are no longer than a long word.
-REMEMBERED = 2**18
-LONGEST_REMEMBERED = 64
-
-# Byte-level vocabularies spell the printable Latin-1 bytes as themselves, and the others as the characters from U+0100.
-UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-SPELLING = {byte: 0x100 + place for place, byte in enumerate(UNPRINTABLE)}
+# The rare pre-tokens with more bytes than this go to the library, whose merge queue copes with any length.
+LONG_PRETOKEN = 48
 
 
+@dataclass(frozen=True)
 class WholeTokenEncoder:
     """Gives the ids that the tokenizers library gives with ``add_special_tokens=False``, uncut and unpadded."""
 
-    def __init__(self, definition: str, specials: dict[str, int], whole_tokens: pa.RecordBatch | None = None):
-        self._definition, self._specials = definition, specials
-        tokenizer = Tokenizer.from_str(definition)
-        model = tokenizer.model
-
-        def merge(pretoken: bytes) -> bytes:
-            tokens = model.tokenize(pretoken.decode("latin-1").translate(SPELLING))
-            return array("I", [token.id for token in tokens]).tobytes()
-
-        self._merge, self._recall = merge, lru_cache(REMEMBERED)(merge)
-        self._pre_tokenizer = PreTokenizer(list(specials))
-        self.whole_tokens = _prove_whole_tokens(tokenizer, specials) if whole_tokens is None else whole_tokens
-
-    def __reduce__(self):
-        return WholeTokenEncoder, (self._definition, self._specials, self.whole_tokens)
+    pre_tokenizer: PreTokenizer
+    whole_tokens: pa.RecordBatch
+    merges: Merges
+    library: Tokenizer
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text."""
@@ -65,18 +50,21 @@ class WholeTokenEncoder:
 
     def _resolve(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """A table of packed ids, each pre-token's entry in it, and where each text's pre-tokens start."""
-        pretokens, offsets = self._pre_tokenizer.cut(texts)
+        pretokens, offsets = self.pre_tokenizer.cut(texts)
         encoded = pretokens.cast(pa.large_binary()).dictionary_encode()
         entries = pc.index_in(encoded.dictionary, self.whole_tokens["pretoken"]).fill_null(-1).to_numpy().copy()
-        rest = np.flatnonzero(entries < 0)
-        merged = [
-            self._recall(pretoken) if len(pretoken) <= LONGEST_REMEMBERED else self._merge(pretoken)
-            for pretoken in encoded.dictionary.take(rest).to_numpy(zero_copy_only=False)
-        ]
-        entries[rest] = len(self.whole_tokens) + np.arange(len(rest))
-        encodings = pa.concat_arrays([self.whole_tokens["ids"], pa.array(merged, pa.binary())])
+        is_long = pc.binary_length(encoded.dictionary).to_numpy() > LONG_PRETOKEN
+        short, long = np.flatnonzero((entries < 0) & ~is_long), np.flatnonzero((entries < 0) & is_long)
+        entries[np.concatenate((short, long))] = len(self.whole_tokens) + np.arange(len(short) + len(long))
+        merged = self.merges.apply(encoded.dictionary.take(short)), self._merge_long(encoded.dictionary.take(long))
+        encodings = pa.concat_arrays([self.whole_tokens["ids"], *merged])
         return encodings, entries[encoded.indices.to_numpy()], offsets
 
+    def _merge_long(self, pretokens: pa.Array) -> pa.Array:
+        spelt = (pretoken.decode("latin-1").translate(SPELLING) for pretoken in pretokens.to_pylist())
+        ids = ([token.id for token in self.library.model.tokenize(pretoken)] for pretoken in spelt)
+        return pa.array([np.array(own, TOKEN_ID).tobytes() for own in ids], pa.binary())
+
 
 def load_encoder(path: str | Path | None = None) -> WholeTokenEncoder:
     """Load a JSON file of the tokenizers library, by default ``STANDARD_FILE`` in the folder ``$TOKENIZER_DIR``.
@@ -90,9 +78,13 @@ def load_encoder(path: str | Path | None = None) -> WholeTokenEncoder:
     plain_cuts = cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True)
     alters_text = parts["normalizer"] or cutter.get("add_prefix_space")
     alters_specials = any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
-    if "merges" not in model or model.get("dropout") or not plain_cuts or alters_text or alters_specials:
+    alters_merges = any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+    if "merges" not in model or not plain_cuts or alters_text or alters_specials or alters_merges:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return WholeTokenEncoder(definition, {token["content"]: token["id"] for token in added})
+    library, specials = Tokenizer.from_str(definition), {token["content"]: token["id"] for token in added}
+    pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+    whole_tokens = _prove_whole_tokens(library, specials)
+    return WholeTokenEncoder(PreTokenizer(list(specials)), whole_tokens, Merges(model["vocab"], pairs), library)
 
 
 def count_tokens(docs: DataFrame, encoder: WholeTokenEncoder) -> DataFrame:
@@ -103,11 +95,6 @@ def count_tokens(docs: DataFrame, encoder: WholeTokenEncoder) -> DataFrame:
     return docs.withColumn("n_tokens", map_texts("text", encoder.count, "long"))
 
 
-def token_ids(text: Column | str, encoder: WholeTokenEncoder) -> Column:
-    """The ids of a text as little-endian unsigned 32-bit integers; none for a null text."""
-    return map_texts(text, encoder.encode, "binary")
-
-
 def _prove_whole_tokens(tokenizer: Tokenizer, specials: dict[str, int]) -> pa.RecordBatch:
     """The bytes and the packed id of every vocabulary string that the merges turn into exactly itself."""
     model, unspell = tokenizer.model, {letter: byte for byte, letter in SPELLING.items()}
