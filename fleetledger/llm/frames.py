@@ -22,6 +22,17 @@ def unpack_row(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in names), *added)
 
 
+def set_aside(docs: DataFrame) -> list[Column]:
+    """All columns under numbered names. Unlike the fields of a struct, Spark prunes these through any plan."""
+    return [F.col(_quoted(name)).alias(f"given_{place}") for place, name in enumerate(docs.columns)]
+
+
+def bring_back(docs: DataFrame, *added: str) -> list[Column | str]:
+    """Undo :func:`set_aside`, with the working columns ``added`` in place of any of the same name."""
+    kept = ((place, name) for place, name in enumerate(docs.columns) if name.lower() not in added)
+    return [*(F.col(f"given_{place}").alias(name) for place, name in kept), *added]
+
+
 def row_key() -> Column:
     """What finds a document again even where ids are null or repeated: its id and a hash of its text."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")

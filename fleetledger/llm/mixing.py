@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.llm.frames import uniform, unpack_row, whole_row
+from fleetledger.llm.frames import bring_back, set_aside, uniform, unpack_row, whole_row
 from fleetledger.llm.words import WORD
 from fleetledger.scale.keyed import summarize
 from fleetledger.scale.numbering import number_rows
@@ -42,7 +42,7 @@ def plan_mix(
     """
     tag = F.xxhash64("doc_id", "text", F.lit(seed))
     rows = docs.select(
-        whole_row(),
+        *set_aside(docs),
         F.struct("source").alias("origin"),
         F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size"),
         F.pmod(tag, F.lit(LANES)).alias("lane"),
@@ -56,7 +56,7 @@ def plan_mix(
     reached = F.col("position") * expected + uniform("origin", F.lit(seed)).cast(EXACT)
     copies = (F.floor(reached) - F.floor(reached - expected)).cast("int")
     planned = placed.withColumn("position", position.cast("decimal(16, 0)")).withColumn("copies", copies)
-    return unpack_row(planned, "size", "source_size", "target", "copies")
+    return planned.select(*bring_back(docs, "size", "source_size", "target", "copies"))
 
 
 def mix_sources(
