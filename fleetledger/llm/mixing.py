@@ -62,9 +62,10 @@ def plan_mix(
 def mix_sources(
     docs: DataFrame, weights: DataFrame, volume: float = 1.0, max_repeats: int = 1, seed: int = 0
 ) -> DataFrame:
-    """Every row of ``docs``, unchanged, as many times as :func:`plan_mix` takes it."""
+    """Every row of ``docs``, unchanged, as many times as :func:`plan_mix` takes it, in a pseudo-random order."""
     planned = plan_mix(docs.select("doc_id", "text", "source", whole_row()), weights, volume, max_repeats, seed)
-    return unpack_row(planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
+    taken = planned.select("row", F.posexplode(F.array_repeat(F.lit(seed), "copies")).alias("copy", "seed"))
+    return unpack_row(taken.sortWithinPartitions(uniform("row.doc_id", "row.text", "copy", "seed")))
 
 
 def _count_cells(rows: DataFrame) -> DataFrame:

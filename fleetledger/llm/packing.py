@@ -1,25 +1,36 @@
-"""Packing tokenized documents into training sequences by bounded-space online best fit."""
+"""Packing tokenized documents into training sequences by bounded-space online best fit.
+
+Pieces stream through one packer per lane. They reach it in short runs, each sorted longest first, so that short pieces
+find the gaps that long ones have left.
+"""
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from fleetledger.llm.batches import map_texts
+from fleetledger.llm.batches import chunks, clean_text
 from fleetledger.llm.frames import unpack_row, whole_row
 from fleetledger.llm.tokens import ID_BYTES, WholeTokenEncoder
 from fleetledger.sources.folders import materialize
 
-PIECE = pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()})
-PIECES_TYPE = "array<struct<piece: int, start: long, length: long, ids: binary>>"
+Batches = Iterator[pa.RecordBatch]
+
+PIECE = pa.schema({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()})
+PIECE_COLUMNS = "piece int, start long, length long, ids binary"
+PLACE_COLUMNS = "sequence_id long, offset long"
 
-# One packer serves a lane of this many runs, and a run holds this many pieces for every open bin.
-RUNS_PER_LANE = 4
+OPEN_BINS = 4096
+
+# How many pieces a run and a dealt lane hold for every open bin.
 RUN_PIECES_PER_BIN = 2
+LANE_PIECES_PER_BIN = 8
 
 # The low bits of a sequence id count within its lane.
 LANE_SHIFT = 32
@@ -71,53 +82,35 @@ def cut_pieces(docs: DataFrame, encoder: WholeTokenEncoder, capacity: int, end_i
     Every document ends in ``end_id``, so a null or empty text is one piece of one token. Only documents above
     ``capacity`` are cut, and the odd tokens make their first piece. Repeated rows each give their pieces.
     """
-    end, step = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
+    texts = docs.select("doc_id", clean_text("text").alias("text"))
+    return texts.mapInArrow(partial(_cut, encoder, capacity, end_id), _widened(texts.drop("text"), PIECE_COLUMNS))
 
-    def pieces_of(ids: bytes) -> list[tuple]:
-        stops = range((len(ids) - 1) % step + 1, len(ids) + 1, step)
-        bounds = enumerate(zip((0, *stops), stops))
-        return [
-            (piece, start // ID_BYTES, (stop - start) // ID_BYTES, ids[start:stop]) for piece, (start, stop) in bounds
-        ]
 
-    def cut(texts: pa.Array) -> pa.Array:
-        return pa.array([pieces_of(ids + end) for ids in encoder.encode(texts).to_pylist()], pa.list_(PIECE))
+def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int = OPEN_BINS) -> DataFrame:
+    """Add to each piece its ``sequence_id`` and its ``offset`` there, replacing columns of those names.
 
-    return docs.select("doc_id", F.inline_outer(map_texts("text", cut, PIECES_TYPE)))
+    Pieces are dealt evenly into lanes, whatever their order, ids and contents. Ties go by a hash of ``doc_id`` and
+    ``piece``, and a null ``length`` counts as 0. The deal is stored first, so a retried task packs the very same lanes.
+    """
+    stored = materialize(pieces.select(whole_row(), F.xxhash64(F.monotonically_increasing_id()).alias("lot")))
+    lanes = max(1, math.ceil(stored.count() / (LANE_PIECES_PER_BIN * open_bins)))
+    dealt = stored.withColumns({"lane": F.pmod("lot", F.lit(lanes)), "length": F.zeroifnull("row.length")})
+    queued = dealt.repartition("lane").sortWithinPartitions("lane", F.xxhash64("row.doc_id", "row.piece"), "lot")
+    placed = queued.mapInArrow(partial(_place, capacity, open_bins), _widened(queued, PLACE_COLUMNS))
+    return unpack_row(placed, "sequence_id", "offset")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int = 4096) -> DataFrame:
-    """Add to each piece its ``sequence_id`` and its ``offset`` there, replacing columns of those names.
+def pack_shuffled(docs: DataFrame, encoder: WholeTokenEncoder, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+    """:func:`cut_pieces` and :func:`pack_pieces` in one pass, with each partition as a lane and nothing shuffled.
 
-    Pieces are dealt evenly into lanes, whatever their ids and contents, and each lane streams through one packer. They
-    arrive in short runs, each sorted longest first, so that short pieces find the gaps that long ones have left. Ties
-    go by ``doc_id`` and ``piece``, and a null ``length`` counts as 0. The deal is stored first, so a retried task packs
-    the very same lanes.
+    This packs as tightly if the documents are in random order, as a mix leaves them, and less so if they are sorted.
     """
-    stored = materialize(pieces.select(whole_row(), F.monotonically_increasing_id().alias("row_id")))
-    runs = max(1, math.ceil(stored.count() / (RUN_PIECES_PER_BIN * open_bins)))
-    run = F.pmod(F.xxhash64("row_id"), F.lit(runs))
-    dealt = stored.withColumns(
-        {"run": run, "lane": run % math.ceil(runs / RUNS_PER_LANE), "length": F.zeroifnull("row.length")}
-    )
-    order = ("lane", "run", F.desc("length"), "row.doc_id", "row.piece", "row_id")
-    queued = dealt.repartition("lane").sortWithinPartitions(*order).select("row", "lane", "length")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = packer = None
-        for batch in batches:
-            sequences, offsets = [], []
-            for lane, length in zip(batch["lane"].to_pylist(), batch["length"].to_pylist()):
-                if lane != current:
-                    current, packer = lane, BestFit(capacity, open_bins)
-                number, offset = packer.place(length)
-                sequences.append(lane << LANE_SHIFT | number)
-                offsets.append(offset)
-            places = {"sequence_id": pa.array(sequences, pa.int64()), "offset": pa.array(offsets, pa.int64())}
-            yield pa.record_batch({"row": batch["row"], **places})
-
-    added = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
-    return unpack_row(queued.mapInArrow(pack, StructType([queued.schema["row"], *added])), "sequence_id", "offset")
+
+    def cut_and_place(batches: Batches) -> Batches:
+        return _place(capacity, OPEN_BINS, _cut(encoder, capacity, end_id, batches))
+
+    texts = docs.select("doc_id", F.spark_partition_id().alias("lane"), clean_text("text").alias("text"))
+    return texts.mapInArrow(cut_and_place, _widened(texts.drop("text"), PIECE_COLUMNS, PLACE_COLUMNS)).drop("lane")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -133,3 +126,50 @@ def lay_out(docs: DataFrame, encoder: WholeTokenEncoder, capacity: int = 2048, e
     """Cut and pack documents, with the checksum ``ids_crc32`` in place of the ids, which are thus never shuffled."""
     pieces = cut_pieces(docs, encoder, capacity, end_id)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def _widened(rows: DataFrame, *columns: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(", ".join(columns))])
+
+
+def _cut(encoder: WholeTokenEncoder, capacity: int, end_id: int, batches: Batches) -> Batches:
+    """Replace each row by one per piece of its ``text``."""
+    end, step = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
+    for batch in batches:
+        others, done = batch.drop_columns("text"), 0
+        for texts in chunks(batch["text"]):
+            pieces = []
+            for row, ids in enumerate((ids + end for ids in encoder.encode(texts).to_pylist()), done):
+                stops = range((len(ids) - 1) % step + 1, len(ids) + 1, step)
+                for piece, (start, stop) in enumerate(zip((0, *stops), stops)):
+                    pieces.append((row, piece, start // ID_BYTES, (stop - start) // ID_BYTES, ids[start:stop]))
+            done += len(texts)
+            rows, *fields = zip(*pieces)
+            columns = [*others.take(list(rows)).columns, *map(pa.array, fields, PIECE.types)]
+            yield pa.record_batch(columns, [*others.schema.names, *PIECE.names])
+
+
+def _place(capacity: int, open_bins: int, batches: Batches) -> Batches:
+    """Add the place of each row by its ``length``. Rows must arrive in order of ``lane``."""
+    lane = packer = None
+    for run in _runs(batches, RUN_PIECES_PER_BIN * open_bins):
+        lanes, lengths = run["lane"].to_pylist(), run["length"].to_pylist()
+        sequences, offsets = np.empty((2, len(run)), np.int64)
+        for row in np.lexsort((np.negative(lengths), lanes)).tolist():
+            if lanes[row] != lane:
+                lane, packer = lanes[row], BestFit(capacity, open_bins)
+            number, offsets[row] = packer.place(lengths[row])
+            sequences[row] = lane << LANE_SHIFT | number
+        yield from run.append_column("sequence_id", [sequences]).append_column("offset", [offsets]).to_batches()
+
+
+def _runs(batches: Batches, size: int) -> Iterator[pa.Table]:
+    """The rows in tables of ``size``, but for the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        full = len(rows) - len(rows) % size
+        yield from (rows.slice(start, size) for start in range(0, full, size))
+        held = rows.slice(full).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from fleetledger.llm.packing import BestFit, assemble_sequences, cut_pieces, lay_out, pack_pieces
+from fleetledger.llm.packing import BestFit, assemble_sequences, cut_pieces, lay_out, pack_pieces, pack_shuffled
 from tests.llm.corpora import ODD_ROWS, numbered, prose
 from tests.support import pick, rows_of
 
@@ -44,9 +44,11 @@ def test_a_piece_longer_than_a_sequence_is_refused():
         BestFit(8, 2).place(9)
 
 
-def test_sequences_give_back_every_document(spark, encoder, library_ids):
+@pytest.mark.parametrize("in_one_pass", [False, True])
+def test_sequences_give_back_every_document(spark, encoder, library_ids, in_one_pass):
     texts = [None, " the" * 31, " the" * 32, " the" * 63, *(prose(count, count) for count in range(40))]
-    packed = pack_pieces(cut_pieces(numbered(spark, texts), encoder, 32, end_id=7), 32)
+    docs = numbered(spark, texts).repartition(3)
+    packed = pack_shuffled(docs, encoder, 32, 7) if in_one_pass else pack_pieces(cut_pieces(docs, encoder, 32, 7), 32)
     pieces = rows_of(packed)
     sequences = {
         row["sequence_id"]: np.frombuffer(row["ids"], "<u4").tolist() for row in rows_of(assemble_sequences(packed))
