@@ -6,6 +6,7 @@ at most part of one stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetledger.llm import exact_copies, language, mixing, near_copies, packing, tokens
 from fleetledger.llm.jobs import MIX_REPEATS, MIX_VOLUME, MIX_WEIGHTS
@@ -38,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a sequence. An empty text is its end token."""
-    return packing.lay_out(docs, tokens.load_encoder())
+    """Give every piece of every row its token ``ids`` and its place in a sequence. An empty text is its end token."""
+    return packing.pack_shuffled(docs, tokens.load_encoder()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
