@@ -36,12 +36,14 @@ def resolve_spellings(references: DataFrame, registered: DataFrame) -> DataFrame
     """Match each ``spelling`` that is not registered for its ``kind`` and cluster with the registered ones like it.
 
     Spellings are alike if they differ only in case, accents and trailing spaces. ``outcome`` is ``resolved`` for
-    exactly one match, and otherwise ``unknown`` or ``ambiguous``.
+    exactly one match, and otherwise ``unknown`` or ``ambiguous``. Equal rows of ``references`` count once. The
+    missing spellings are found first, so that only their rows are compared.
     """
     ship(_fold_names)
     folded = F.arrow_udf(_fold_names, "string")("spelling")
     alike, names = ["kind", "cluster_id", "folded"], registered.select(*SPELLING).distinct()
-    misses = summarize(references, SPELLING, n_references="count(*)").join(names, list(SPELLING), "left_anti")
+    missing = materialize(references.select(*SPELLING).distinct().join(names, list(SPELLING), "left_anti"))
+    misses = summarize(lookup(references, missing, SPELLING, "left_semi").distinct(), SPELLING, n_references="count(*)")
     matches = summarize(names.withColumn("folded", folded), alike, n="count(*)", name="min(spelling)")
     return lookup(misses.withColumn("folded", folded), matches, alike).selectExpr(
         *SPELLING,

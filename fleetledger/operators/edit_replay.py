@@ -4,6 +4,7 @@ Ids are never reused, so a row has one life: from its insert, or the start, to i
 updates reach it without stepping through the edits one by one.
 """
 
+import sys
 from datetime import datetime
 from typing import NamedTuple
 
@@ -25,6 +26,9 @@ SETTINGS = "cluster_settings"
 OPS = {**dict.fromkeys(DATA_TABLES, ("insert", "update", "delete")), SETTINGS: ("upsert", "insert_ignore")}
 FIELDS = {name: SCHEMAS[table][name] for table in OPS for name in editable_columns(table)}
 
+# The types whose stored range is narrower than Spark's.
+RANGES = {"timestamp_ntz": (datetime.min, datetime.max), "double": (-sys.float_info.max, sys.float_info.max)}
+
 
 class Replayed(NamedTuple):
     """A table's next state and its new rows, whether those are the only change, and the edits that found no row."""
@@ -89,7 +93,7 @@ def replay_settings(settings: DataFrame, edits: DataFrame) -> DataFrame:
 
 def _value(name: str, kind: str) -> Column:
     value = json_typed(kind, f"doc.{name}")
-    return F.when(within(value, datetime.min, datetime.max), value) if kind == "timestamp_ntz" else value
+    return F.when(within(value, *RANGES[kind]), value) if kind in RANGES else value
 
 
 def _fault(table: str) -> Column:

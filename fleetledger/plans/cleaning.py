@@ -47,10 +47,10 @@ def resolve_name_variants(spark: SparkSession, source: Source) -> DataFrame:
     store = Store(spark, source)
 
     def spellings(kind: str, table: str, column: str) -> DataFrame:
-        rows = store.read(table)
-        named = rows.selectExpr(f"'{kind}' AS kind", "cluster_id", f"{column} AS spelling", f"{rows.columns[0]} AS row")
-        return named.where("spelling IS NOT NULL")
+        rows = store.read(table).withColumnRenamed(column, "spelling").where("spelling IS NOT NULL")
+        place = f"struct('{table}' AS name, {'seq' if 'seq' in rows.columns else 'id'} AS number) AS place"
+        return rows.selectExpr(f"'{kind}' AS kind", "cluster_id", "spelling", place)
 
     registered = stack(*(spellings(*place) for place in REGISTRIES))
-    references = stack(*(spellings(*place).where("spelling <> ''").distinct() for place in REFERENCES))
+    references = stack(*(spellings(*place).where("spelling <> ''") for place in REFERENCES))
     return cleaning.resolve_spellings(references, registered)

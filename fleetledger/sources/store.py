@@ -104,7 +104,7 @@ class Store:
         results = Store(self.spark, target or scratch_folder(self.spark, job).path)
         results._origin = self
         if target:
-            mark = self.run_mark(job, **settings)
+            mark = self.run_mark(job, source=[folder.path.rstrip("/") for folder in self.folders], **settings)
             present = results.folder.names()
             if present and mark not in present:
                 raise TargetInUse(f"{target} is not empty and was not started by this run of {job}")

@@ -78,6 +78,9 @@ class _StreamTable:
         reader = self.folder.spark.read.schema(f"{self.schema}, {more_columns}").option("basePath", self.folder.path)
         return reader.parquet(*((self.folder / name).path for name in folders))
 
+    def _batches(self) -> list[int]:
+        return [int(name.removeprefix("batch=")) for name in self.folder.names("batch=")]
+
     def _shaped(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.empty.dtypes))
 
@@ -87,7 +90,7 @@ class WorkingTable(_StreamTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as the last batch left them, or the one before a given batch."""
-        last = (len(self.folder.names("batch=")) if before is None else before) - 1
+        last = max(self._batches(), default=-1) if before is None else before - 1
         return self._scan([f"batch={last}"], "batch bigint").drop("batch") if last >= 0 else self.empty
 
     def read_all(self, before: int) -> DataFrame:
@@ -185,8 +188,7 @@ class KeyedTable(_StreamTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a given batch."""
-        written = (int(name.removeprefix("batch=")) for name in self.folder.names("batch="))
-        batches = [batch for batch in written if before is None or batch < before]
+        batches = [batch for batch in self._batches() if before is None or batch < before]
         if not batches:
             return self.initial
         newest = max(filter(self._is_snapshot, batches))
