@@ -64,10 +64,8 @@ def mix_sources(
 def count_tokens(spark: SparkSession, source: Source, tokenizer: str | None = None, limit: int = 1024) -> DataFrame:
     """Count every document's bytes and tokens, and flag those with more tokens than the limit."""
     counted = tokens.count_tokens(_documents(spark, source), tokens.load_encoder(tokenizer))
-    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
-    return counted.select(
-        "doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
-    )
+    n_bytes = "bigint(zeroifnull(octet_length(text))) AS n_bytes"
+    return counted.selectExpr("doc_id", n_bytes, "n_tokens", f"n_tokens > {limit:d} AS over_limit")
 
 
 def find_exact_copies(spark: SparkSession, source: Source) -> DataFrame:
@@ -103,18 +101,9 @@ def find_personal_data(spark: SparkSession, source: Source, min_score: float = p
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
     found = personal_data.find_personal_data(_documents(spark, source), min_score)
-    counts = (
-        f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in (
-            "email",
-            "ip",
-            "card",
-            "phone",
-        )
-    )
-    with_base = found.selectExpr("doc_id", "spans", "filter(spans, span -> span.base) AS base")
-    return with_base.selectExpr(
-        "doc_id", *counts, f"sha2({listed('base')}, 256) AS base_sha256", f"{listed('spans')} AS spans"
-    )
+    counts = (f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in personal_data.BASE_KINDS)
+    digest, spans = f"sha2({listed('base')}, 256) AS base_sha256", f"{listed('spans')} AS spans"
+    return found.withColumn("base", F.expr("filter(spans, s -> s.base)")).selectExpr("doc_id", *counts, digest, spans)
 
 
 def score_quality(
@@ -142,6 +131,5 @@ def _flag(held_out: Column) -> Column:
 
 
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    return scored.select(
-        "doc_id", _flag(held_out), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
-    )
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", _flag(held_out), "score", predicted.alias("predicted"))

@@ -147,6 +147,7 @@ RECOGNIZERS = (
     Recognizer("phone", _matches(r"0(?<![\w.-]0)\d(?:[ ./-]?\d){8,11}\b"), _is_phone, 0.3),
     Recognizer("ssn", _matches(r"\d(?<![\w-].)\d\d-\d\d-\d{4}(?![\w-])"), _is_ssn, 0.3),
 )
+BASE_KINDS = tuple(recognizer.kind for recognizer in RECOGNIZERS if recognizer.base)
 
 
 def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
