@@ -27,22 +27,9 @@ SETTING_FIELDS = ("name", "value")
 ENABLED = "CAST(enabled AS int) AS enabled"
 UPDATE_REPORTS = {"jobs": ("id", *JOB, "status", "worker", ENABLED, "pid", "error", "last_ping", "matched")}
 DELETE_REPORTS = {"job_history": ("id", "cluster_id", "ts", "uuid", "status", "worker", "error")}
-ANY_ROW = (
-    *("table_name", "cluster_id", "row_key", "id", "name", "value", "uuid", "status", "lstatus", "worker", "weight"),
-    *(
-        "worker_affinity",
-        "error",
-        ENABLED,
-        "pid",
-        "config",
-        "last_ping",
-        "ts",
-        "cmd",
-        "content",
-        "created",
-        "valid_until",
-    ),
-)
+ANY_ROW = """
+    table_name cluster_id row_key id name value uuid status lstatus worker weight worker_affinity error enabled pid
+    config last_ping ts cmd content created valid_until""".split()
 
 
 def insert_rows(
@@ -130,7 +117,7 @@ def apply_row_edits(spark: SparkSession, source: Source, target: str | None = No
     results.write(rejected=stack(checked.rejected, *in_parallel(spark, *(partial(apply, table) for table in edited))))
     final = store.after(results)
     rows = stack(*(final.read(table).selectExpr(f"'{table}' AS table_name", "*") for table in tables))
-    return rows.selectExpr("*", "coalesce(string(id), name) AS row_key").selectExpr(*ANY_ROW)
+    return _with_wide_flag(rows.selectExpr("*", "coalesce(string(id), name) AS row_key").select(ANY_ROW))
 
 
 def _with_wide_flag(rows: DataFrame) -> DataFrame:
