@@ -1,18 +1,37 @@
 """Running NumPy code over the rows of a task, a bounded amount at a time."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2**21
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a row counts for on top of its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 64
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python one chunk at a time from now on, unless its user has chosen a batch size.
+
+    Spark's default is 64 MB. Each task holds several copies of that outside the heap, and allocators keep the space.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Python workers outlive their tasks, and would stay at their peak size."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def clean_text(text: Column | str) -> Column:
     """The text as tasks expect it: never null, and with broken UTF-8 replaced."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -26,6 +45,7 @@ def map_texts(
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, chunks(batch, chunk_bytes))
+        release_memory()
 
     return F.arrow_udf(over_texts, result_type)(clean_text(text))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetledger.llm.batches import chunks, clean_text
+from fleetledger.llm.batches import chunks, clean_text, release_memory
 from fleetledger.llm.frames import unpack_row, whole_row
 from fleetledger.llm.tokens import ID_BYTES, WholeTokenEncoder
 from fleetledger.sources.folders import materialize
@@ -28,6 +28,9 @@ PLACE_COLUMNS = "sequence_id long, offset long"
 
 OPEN_BINS = 4096
 
+# A task that cuts may also hold a run of pieces with their ids, so it tokenizes less at a time.
+CUT_CHUNK_BYTES = 3 * 2**18
+
 # How many pieces a run and a dealt lane hold for every open bin.
 RUN_PIECES_PER_BIN = 2
 LANE_PIECES_PER_BIN = 8
@@ -107,7 +110,8 @@ def pack_shuffled(docs: DataFrame, encoder: WholeTokenEncoder, capacity: int = 2
     """
 
     def cut_and_place(batches: Batches) -> Batches:
-        return _place(capacity, OPEN_BINS, _cut(encoder, capacity, end_id, batches))
+        yield from _place(capacity, OPEN_BINS, _cut(encoder, capacity, end_id, batches))
+        release_memory()
 
     texts = docs.select("doc_id", F.spark_partition_id().alias("lane"), clean_text("text").alias("text"))
     return texts.mapInArrow(cut_and_place, _widened(texts.drop("text"), PIECE_COLUMNS, PLACE_COLUMNS)).drop("lane")
@@ -137,7 +141,7 @@ def _cut(encoder: WholeTokenEncoder, capacity: int, end_id: int, batches: Batche
     end, step = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
     for batch in batches:
         others, done = batch.drop_columns("text"), 0
-        for texts in chunks(batch["text"]):
+        for texts in chunks(batch["text"], CUT_CHUNK_BYTES):
             pieces = []
             for row, ids in enumerate((ids + end for ids in encoder.encode(texts).to_pylist()), done):
                 stops = range((len(ids) - 1) % step + 1, len(ids) + 1, step)
@@ -161,6 +165,9 @@ def _place(capacity: int, open_bins: int, batches: Batches) -> Batches:
             number, offsets[row] = packer.place(lengths[row])
             sequences[row] = lane << LANE_SHIFT | number
         yield from run.append_column("sequence_id", [sequences]).append_column("offset", [offsets]).to_batches()
+        # Otherwise this run would stay in memory until the next is complete.
+        del run
+        release_memory()
 
 
 def _runs(batches: Batches, size: int) -> Iterator[pa.Table]:

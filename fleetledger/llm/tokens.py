@@ -27,14 +27,15 @@ ID_BYTES = TOKEN_ID.itemsize
 LONG_PRETOKEN = 48
 
 
-@dataclass(frozen=True)
+@dataclass
 class WholeTokenEncoder:
     """Gives the ids that the tokenizers library gives with ``add_special_tokens=False``, uncut and unpadded."""
 
     pre_tokenizer: PreTokenizer
     whole_tokens: pa.RecordBatch
     merges: Merges
-    library: Tokenizer
+    definition: str
+    _library: Tokenizer | None = None
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text."""
@@ -61,8 +62,10 @@ class WholeTokenEncoder:
         return encodings, entries[encoded.indices.to_numpy()], offsets
 
     def _merge_long(self, pretokens: pa.Array) -> pa.Array:
+        if len(pretokens) and self._library is None:
+            self._library = Tokenizer.from_str(self.definition)
         spelt = (pretoken.decode("latin-1").translate(SPELLING) for pretoken in pretokens.to_pylist())
-        ids = ([token.id for token in self.library.model.tokenize(pretoken)] for pretoken in spelt)
+        ids = ([token.id for token in self._library.model.tokenize(pretoken)] for pretoken in spelt)
         return pa.array([np.array(own, TOKEN_ID).tobytes() for own in ids], pa.binary())
 
 
@@ -84,7 +87,7 @@ def load_encoder(path: str | Path | None = None) -> WholeTokenEncoder:
     library, specials = Tokenizer.from_str(definition), {token["content"]: token["id"] for token in added}
     pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
     whole_tokens = _prove_whole_tokens(library, specials)
-    return WholeTokenEncoder(PreTokenizer(list(specials)), whole_tokens, Merges(model["vocab"], pairs), library)
+    return WholeTokenEncoder(PreTokenizer(list(specials)), whole_tokens, Merges(model["vocab"], pairs), definition)
 
 
 def count_tokens(docs: DataFrame, encoder: WholeTokenEncoder) -> DataFrame:
