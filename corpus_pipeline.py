@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.llm import exact_copies, language, mixing, near_copies, packing, tokens
+from fleetledger.llm.batches import send_small_batches
 from fleetledger.llm.jobs import MIX_REPEATS, MIX_VOLUME, MIX_WEIGHTS
 from fleetledger.scale.sizing import spread
 from fleetledger.sources.folders import materialize
@@ -20,6 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts go. So does everything if no row has a ``lang``, since no language is known then.
     """
+    send_small_batches(spark)
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
@@ -30,6 +32,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts connected by five-word shingle sets at least 0.8 alike, keep the least id. Wordless texts all stay."""
+    send_small_batches(spark)
     return near_copies.drop_near_copies(docs)
 
 
@@ -40,6 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row its token ``ids`` and its place in a sequence. An empty text is its end token."""
+    send_small_batches(spark)
     return packing.pack_shuffled(docs, tokens.load_encoder()).withColumn("ids_crc32", F.crc32("ids"))
 
 
