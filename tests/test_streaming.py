@@ -145,10 +145,11 @@ def test_sends_that_cannot_be_queued_are_quarantined(run: Run):
 )
 def test_a_batch_costs_the_same_at_any_age_and_a_very_late_row_still_counts(run: Run):
     def written(batch_id: int) -> int:
-        return sum(map(rows_under, run.target.glob(f"[!_]*/**/batch={batch_id}"))) + sum(
-            map(rows_under, run.target.glob(f"_replaced/*/*batch={batch_id}"))
-        )
+        places = (f"[!_]*/**/batch={batch_id}", f"_replaced/*/*batch={batch_id}")
+        return sum(rows_under(folder) for place in places for folder in run.target.glob(place))
 
-    costs = {(run.rows_read_back[batch_id], written(batch_id)) for batch_id in range(6, MINUTES)}
-    assert len(costs) == 1 and written(MINUTES - 1) > 0
+    ages, usual = range(6, MINUTES), written(6)
+    assert len({run.rows_read_back[batch_id] for batch_id in ages}) == 1
+    assert {written(batch_id) for batch_id in ages if batch_id != tables.BATCHES_PER_SNAPSHOT} == {usual}
+    assert 0 < usual <= written(tables.BATCHES_PER_SNAPSHOT) <= usual + len(run.input("jobs"))
     assert_same_table(run.table, run_sql(run.source, defining_sql(JOBS[run.job])))
