@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.frames import row_key, unpack_row, whole_row
-from fleetledger.scale.keyed import lookup
+from fleetledger.scale.keyed import lookup, summarize
 from fleetledger.sources.folders import materialize
 
 MAX_FILTER_BYTES = 32 * 2**20
@@ -70,16 +70,19 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return texts.dropDuplicates(["row_key"]).join(wanted, "row_key")
 
 
-def keep_winners(docs: DataFrame, contested: DataFrame) -> DataFrame:
+def keep_winners(docs: DataFrame, contested: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """The documents that ``contested`` does not list, and one row for each ``row_key`` that it marks as ``kept``.
 
-    Only the rows that a filter takes for contested are shuffled. The texts of all others stay where they are.
+    The filter holds only the keys that lose a row, so the texts of most winners stay where they are, like those of the
+    uncontested. Rows that it lets through by mistake all stay, repeated ones too.
     """
-    verdicts = materialize(contested.groupBy("row_key").agg(F.bool_or("kept").alias("kept")))
-    listed = filter_of_keys(verdicts, "row_key").might_hold("row_key")
+    tallies = summarize(contested, ["row_key"], kept="bool_or(kept)", n_rows="count(*)")
+    verdicts = materialize(tallies.where("n_rows > int(kept)").drop("n_rows"))
+    listed = filter_of_keys(verdicts, "row_key", max_bytes).might_hold("row_key")
     rows = docs.select(whole_row(), row_key())
-    winners = lookup(rows.where(listed), verdicts, ["row_key"]).where("kept IS NOT FALSE").dropDuplicates(["row_key"])
-    return unpack_row(rows.where(~listed)).union(unpack_row(winners))
+    spared = materialize(lookup(rows.where(listed), verdicts, ["row_key"]).where("kept IS NOT FALSE"))
+    winners, mistaken = spared.where("kept").dropDuplicates(["row_key"]), spared.where("kept IS NULL")
+    return unpack_row(rows.where(~listed)).union(unpack_row(winners)).union(unpack_row(mistaken))
 
 
 def _words_for(bits: int) -> int:

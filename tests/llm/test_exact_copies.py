@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm import bloom
 from fleetledger.llm.exact_copies import drop_exact_copies, find_exact_copies
+from fleetledger.llm.frames import row_key
 from tests.llm.corpora import ODD_ROWS, assert_columns_pass_through, corpus, doc, numbered
 from tests.support import assert_same_rows, pick, rows_of, without
 
@@ -44,6 +45,13 @@ def test_the_size_of_the_filter_does_not_change_the_result(spark, max_filter_byt
     assert_same_rows(rows_of(found), without(judged(rows), "text", "lang", "source"))
 
 
+def test_rows_that_a_full_filter_lets_through_by_mistake_all_stay(spark):
+    docs = corpus(spark, [*(doc(n, "copy") for n in (0, *range(300))), *[doc(500, None)] * 3])
+    contested = docs.where("text = 'copy'").select(row_key(), F.expr("doc_id = 0 AS kept"))
+    kept = bloom.keep_winners(docs, contested, max_bytes=8)
+    assert pick(rows_of(kept), "doc_id") == [(0,), (500,), (500,), (500,)]
+
+
 def test_a_caller_may_choose_the_normal_form(spark):
     kept = drop_exact_copies(numbered(spark, ["Same", "sAME", "sa me"]), F.lower("text"))
     assert pick(rows_of(kept), "doc_id") == [(0,), (2,)]
