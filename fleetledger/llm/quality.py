@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetledger.llm.batches import map_texts
 from fleetledger.llm.frames import uniform
 from fleetledger.llm.text_features import FEATURES, text_features
-from fleetledger.llm.training import Adam, sigmoid
+from fleetledger.llm.training import Adam, collect_sample, sigmoid
 from fleetledger.sources.folders import materialize
 
 HIDDEN_UNITS = 16
@@ -91,7 +91,7 @@ def train_quality_model(
     """
     sides = [materialize(rows.select("features").distinct()) for rows in (trusted, unlabelled)]
     halved = [rows.withColumn("half", uniform("features", F.lit("half")) < 0.5) for rows in sides]
-    samples = [rows.orderBy(uniform("features")).limit(max_examples).toArrow() for rows in halved]
+    samples = [collect_sample(rows, "features", max_examples) for rows in halved]
     if prior is None:
         prior = _estimate_prior(halved, samples)
     good, mixed = (_matrix(sample["features"]) for sample in samples)

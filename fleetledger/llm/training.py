@@ -16,6 +16,9 @@ MAX_CLASSES = 1000
 # No single training text may take more than this part of the byte budget.
 LARGEST_TEXT_SHARE = 1 / 16
 
+# A threshold lets this many more rows pass, so that even a tiny sample does not come out short.
+SPARE_ROWS = 100
+
 
 def balanced_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     """About ``max_rows`` distinct rows, the same number for each ``label`` or all that it has.
@@ -33,6 +36,15 @@ def balanced_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     return ranked.where(F.col("priority") < max_rows / len(classes)).distinct()
 
 
+def collect_sample(rows: DataFrame, key: str, max_rows: int) -> pa.Table:
+    """The ``max_rows`` rows of a stored table that have the least hash of ``key``, which should be unique.
+
+    About twice as many pass a threshold first. Without it every partition would send its own ``max_rows`` to one task.
+    """
+    lot = uniform(key)
+    return rows.where(lot * rows.count() < 2 * max_rows + SPARE_ROWS).orderBy(lot).limit(max_rows).toArrow()
+
+
 def collect_examples(sample: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, list]:
     """The whole texts and the labels of a sample, by ``priority``, up to ``max_rows`` rows and ``max_bytes`` bytes."""
     texts = sample.select("priority", "label", clean_text("text").alias("text"))

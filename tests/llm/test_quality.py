@@ -5,7 +5,9 @@ import pyarrow as pa
 import pytest
 
 from fleetledger.llm import jobs, quality
+from fleetledger.llm.frames import uniform
 from fleetledger.llm.text_features import FEATURES, text_features
+from fleetledger.llm.training import collect_sample
 from tests.llm.corpora import ODD_ROWS, assert_columns_pass_through, numbered, prose
 from tests.support import read_rows, rows_of
 
@@ -39,6 +41,12 @@ def test_prior_and_classes_are_learned_without_a_bad_example(spark, good_in_ten)
     assert np.mean([(row["score"] >= 0.5) == (row["doc_id"] % 10 < good_in_ten) for row in scored]) > 0.98
 
 
+@pytest.mark.parametrize("max_rows", [1, 50, 9000])
+def test_the_thinned_sample_is_the_one_that_a_full_sort_gives(spark, max_rows):
+    rows = spark.range(5000, numPartitions=7)
+    assert collect_sample(rows, "id", max_rows) == rows.orderBy(uniform("id")).limit(max_rows).toArrow()
+
+
 def test_a_negative_risk_turns_the_step_around():
     slopes = quality.non_negative_risk_slopes(0.5)
     assert np.sign(slopes(np.zeros(1), np.zeros(1))).ravel().tolist() == [-1, 1]
