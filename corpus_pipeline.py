@@ -3,6 +3,9 @@
 A stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the last
 return rows of their input, unchanged. Each result is written as Parquet and read again, so that a lost executor costs
 at most part of one stage.
+
+Every stage reads texts whole, however long, and turns an empty table into an empty one. Ids may be null or repeated.
+Extra columns may have any name: they pass through the first four stages, and the last ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +15,15 @@ from fleetledger.llm import exact_copies, language, mixing, near_copies, packing
 from fleetledger.llm.batches import send_small_batches
 from fleetledger.llm.jobs import MIX_REPEATS, MIX_VOLUME, MIX_WEIGHTS
 from fleetledger.scale.sizing import spread
-from fleetledger.sources.folders import materialize
+from fleetledger.sources.folders import short_lived_tables
 from fleetledger.sources.store import Store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, then drop the texts that have no letter or are less than even odds for any.
 
-    Null and empty texts go. So does everything if no row has a ``lang``, since no language is known then.
+    Null and empty texts go. So does everything if no row has a ``lang``, since no language is known then. A row with a
+    null ``lang`` is judged by its text like any other, and repeated rows stay or go together.
     """
     send_small_batches(spark)
     return language.keep_identified(docs, language.train_language_model(docs))
@@ -37,12 +41,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat rows until each source has its share of the words. A repeat keeps its id, and null is a source."""
+    """Drop or repeat rows until each source has its share of the words. A repeat keeps its id, and null is a source.
+
+    Null and empty texts add no words but are drawn like the others. Repeated rows each count, and ties go by a hash.
+    """
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs, MIX_WEIGHTS), MIX_VOLUME, MIX_REPEATS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its token ``ids`` and its place in a sequence. An empty text is its end token."""
+    """Give every piece of every row its token ``ids`` and its place in a sequence.
+
+    A null or empty text is its end token alone, a long one is cut into pieces, and repeated rows are each packed.
+    """
     send_small_batches(spark)
     return packing.pack_shuffled(docs, tokens.load_encoder()).withColumn("ids_crc32", F.crc32("ids"))
 
@@ -56,9 +66,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``, keeping their results in the shared folder."""
-    docs = Store(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, spread(docs), sf_dir))
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` in ``sf_dir``, and return the last one's result.
+
+    Each result is a table named after its stage, in ``target`` or else a fresh place in the shared folder. A stage's
+    working tables are removed once its result is complete. A run that comes back to its target does only the stages
+    that are missing, and a run on other documents is refused.
+    """
+    store = Store(spark, sf_dir)
+    docs = store.read("documents")
+    results = store.output(target, "corpus_pipeline")
+    for name, stage in STAGES:
+        if not results.has(name):
+            with short_lived_tables(spark):
+                results.write(**{name: stage(spark, spread(docs), sf_dir)})
+        docs = results.read(name)
     return docs

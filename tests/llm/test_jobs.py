@@ -13,7 +13,16 @@ import corpus_pipeline
 from fleetledger.catalog import defining_sql
 from fleetledger.llm import jobs
 from fleetledger.sources.folders import materialize
-from tests.llm.corpora import DOCUMENTS, ODD_ROWS, corpus, doc, prose, with_clashing_columns
+from fleetledger.sources.store import TargetInUse
+from tests.llm.corpora import (
+    DOCUMENTS,
+    ODD_ROWS,
+    assert_columns_pass_through,
+    corpus,
+    doc,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, assert_same_table, pick, read_rows, rows_of
 
 
@@ -71,6 +80,42 @@ def test_every_stage_takes_effect_even_among_odd_rows(spark, library_ids):
     )
 
 
+@pytest.mark.parametrize(
+    ("name", "n_kept", "n_without_text"), [("language_id", 11, 0), ("exact_dedup", 9, 0), ("near_dedup", 11, 3)]
+)
+def test_a_filtering_stage_on_odd_rows_of_its_own(spark, odd_docs, name, n_kept, n_without_text):
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, "unused")
+    kept = rows_of(result)
+    assert Counter(pick(kept, *DOCUMENTS.names)) <= Counter(pick(ODD_ROWS, *DOCUMENTS.names))
+    assert (len(kept), sum(not row["text"] for row in kept)) == (n_kept, n_without_text)
+    assert_columns_pass_through(result, kept)
+
+
+def test_mixing_and_packing_on_odd_rows_of_their_own(spark, odd_docs, library_ids):
+    result = corpus_pipeline.mix_sources(spark, odd_docs, "unused")
+    mixed = rows_of(result)
+    assert Counter() < Counter(pick(mixed, *DOCUMENTS.names)) <= Counter(pick(ODD_ROWS * 2, *DOCUMENTS.names))
+    assert_columns_pass_through(result, mixed)
+    packed = rows_of(corpus_pipeline.pack_sequences(spark, odd_docs, "unused"))
+    assert sum(row["piece"] == 0 for row in packed) == len(ODD_ROWS)
+    assert sum(row["length"] for row in packed) == sum(len(library_ids(row["text"])) + 1 for row in ODD_ROWS)
+
+
+def test_a_stopped_pipeline_goes_on_from_its_last_finished_stage(spark, sample, data_folder, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    (first, identify), (second, deduplicate), *_ = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, identify), (second, stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, sample, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, stop), (second, deduplicate)])
+    resumed = rows_of(corpus_pipeline.run(spark, sample, str(tmp_path)))
+    assert len(resumed) == len({"".join(row["text"].split()) for row in read_rows(tmp_path, first)})
+    with pytest.raises(TargetInUse):
+        corpus_pipeline.run(spark, str(data_folder / "sf0.01"), str(tmp_path))
+
+
 def test_the_pipeline_on_an_empty_table(spark, tmp_path: Path):
     pq.write_table(DOCUMENTS.empty_table(), tmp_path / "documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
