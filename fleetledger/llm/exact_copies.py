@@ -18,6 +18,7 @@ def find_exact_copies(
     Documents are copies if their ``normal_form`` is equal, by default the text without its ASCII white space. Null,
     empty and blank texts are thus one group. Exactly one row of a group is kept, even among repeated rows: that with
     the most characters in its text, then the least id, a null id counting as the greatest. Other columns are ignored.
+    Texts of any length are hashed whole, and no rows give no rows.
 
     ``max_filter_bytes`` bounds the broadcast filter. It decides how many rows shuffle and never the result.
     """

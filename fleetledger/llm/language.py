@@ -112,7 +112,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its calibrated probability ``score``, from the whole text alone.
 
     A null text, a text without letters, and every text under a model that had no examples get ``und`` and 0. Ties go
-    to the language that sorts first. Columns of the same names are replaced, and nothing is shuffled.
+    to the language that sorts first. A long text is counted window by window to its end, repeated rows each get the
+    same answer, and no rows give no rows. Columns of the same names are replaced, and nothing is shuffled.
     """
     return with_fields(docs, map_texts("text", model.predict, "lang_pred string, score double", WINDOW))
 

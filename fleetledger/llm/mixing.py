@@ -39,6 +39,9 @@ def plan_mix(
     from one random offset, and a document is taken once for every integer that its stretch of the sum crosses. The
     sum runs in order of size, which keeps the words taken within one longest document of the target. Ties go by a hash
     of id and text, so the result depends on the rows and the ``seed`` only. Repeated rows each count.
+
+    A null or empty text has size 0, and a long one is counted and taken whole. No rows give no rows, and columns with
+    the names of the added ones are replaced.
     """
     tag = F.xxhash64("doc_id", "text", F.lit(seed))
     rows = docs.select(

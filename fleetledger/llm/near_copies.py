@@ -20,7 +20,8 @@ def find_near_copies(
 
     Texts are compared with A-Z in lower case. A class is named after its least ``doc_id``, a null id counting as the
     greatest, and exactly one row with that id is kept, even among repeated rows. A null text or one without words has
-    no shingles and is a class of its own. Other columns are ignored.
+    no shingles and is a class of its own, while a long one has all its shingles. Other columns are ignored, and no rows
+    give no rows.
 
     Equal sets are merged first, and the rest goes through a chosen-path join. Every link is confirmed on full sets. A
     link right at the threshold is found with a probability of at least ``recall``, and far more surely if its texts

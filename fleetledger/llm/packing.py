@@ -127,7 +127,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def lay_out(docs: DataFrame, encoder: WholeTokenEncoder, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """Cut and pack documents, with the checksum ``ids_crc32`` in place of the ids, which are thus never shuffled."""
+    """Cut and pack documents, with the checksum ``ids_crc32`` in place of the ids, which are thus never shuffled.
+
+    Null, empty, long and repeated texts are cut as in :func:`cut_pieces`, and ties are placed as in
+    :func:`pack_pieces`. Columns other than ``doc_id`` and ``text`` are ignored, and no rows give no pieces.
+    """
     pieces = cut_pieces(docs, encoder, capacity, end_id)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 

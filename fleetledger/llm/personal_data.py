@@ -158,7 +158,8 @@ def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
     IBANs, IPv6 addresses, social security numbers, national phone numbers and cards inside longer numbers are added
     where they reach ``min_score`` and overlap no other span. Spans are sorted by start, then in the order just given.
 
-    Null and empty texts have no spans. The time is linear in a text's length, and nothing is shuffled.
+    Null and empty texts have no spans, repeated rows each get theirs, and no rows give no rows. A long text is searched
+    whole, in linear time, and nothing is shuffled.
     """
 
     def find(texts: pa.Array) -> pa.Array:

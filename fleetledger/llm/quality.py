@@ -101,7 +101,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability of good quality, to rows with ``features``, replacing a column of that name.
 
-    Null and empty texts are scored by their statistics like any other, and equal texts score the same.
+    Null, empty and very long texts are scored by their statistics like any other. Equal texts score the same, and no
+    rows give no rows.
     """
     return docs.withColumn("score", model.network.score("features"))
 

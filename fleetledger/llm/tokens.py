@@ -93,7 +93,8 @@ def load_encoder(path: str | Path | None = None) -> WholeTokenEncoder:
 def count_tokens(docs: DataFrame, encoder: WholeTokenEncoder) -> DataFrame:
     """Add ``n_tokens``, replacing a column of that name. Nothing is shuffled, and repeated rows each get their count.
 
-    A null or empty text has 0 tokens, no text is cut short, and a special token's string in a text counts as one.
+    A null or empty text has 0 tokens, no text is cut short, and a special token's string in a text counts as one. No
+    rows give no rows.
     """
     return docs.withColumn("n_tokens", map_texts("text", encoder.count, "long"))
 

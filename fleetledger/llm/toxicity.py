@@ -112,6 +112,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, for the whole text, replacing a column of that name. Nothing is shuffled.
 
     A null text or one without words gets the score of the bias alone. A model that had no examples gives 0.5 to all.
+    All words of a long text count, equal texts score the same, and no rows give no rows.
     """
     return docs.withColumn("score", map_texts("text", model.score, "double"))
 
