@@ -68,7 +68,49 @@ SILENCES = beats(
     ("w", 0), ("w", 30, "poll"), ("w", 30), ("w", 60 + TICK), ("edge", 70), ("over", 70 - TICK), ("clock", 100)
 )
 
+DEADLINES = table("messages", "valid_until", (-TICK,), (0,), worker="w", cmd="start", content="{}", created=-60)
+
 CASES = {
+    "mark_dead_workers": Case(
+        table("workers", "status last_ping", ("alive", -30), ("closing", -30 - TICK), ("unloaded", -99)),
+        "id status",
+        [(1, "alive"), (2, "dead"), (3, "unloaded")],
+    ),
+    "demote_stale_leaders": Case(
+        table("workers", "status last_ping", ("alive", -10), ("alive", -10 - TICK), ("closing", 0), lstatus="leader"),
+        "id lstatus",
+        [(1, "leader"), (2, ""), (3, "")],
+    ),
+    "unassign_stale_jobs": Case(
+        table("jobs", "status last_ping", ("waiting", -30), ("waiting", -30 - TICK), ("running", -99)),
+        "id status",
+        [(1, "waiting"), (2, "unassigned"), (3, "running")],
+    ),
+    "apply_heartbeats": Case(
+        table("workers", "name", ("same",), ("newer",), last_ping=10) | beats(("same", 10), ("newer", 10 + TICK)),
+        "name last_ping moved",
+        [("same", at(10), False), ("newer", at(10 + TICK), True)],
+    ),
+    "expire_messages": Case(DEADLINES, "id", [(2,)]),
+    "drain_messages": Case(
+        DEADLINES | beats(("w", 5, "poll")), "id outcome queue_pos", [(1, "expired", None), (2, "delivered", 1)]
+    ),
+    "deliver_messages": Case(
+        table("messages", "worker valid_until", ("w", 5), ("w", 5 - TICK), ("v", 1800), ("v", 1800 - TICK), created=0)
+        | beats(("w", 5, "poll")),
+        "ref_id outcome delivered_at",
+        [(1, "delivered", at(5)), (2, "expired", None), (3, "queued", None), (4, "expired", None)],
+    ),
+    "update_where": Case(
+        table("jobs", "last_ping pid", (-DAY - TICK, 1), (-DAY, 1), (-2 * DAY, 0), (-2 * DAY, None), status="error"),
+        "id status",
+        [(1, "unassigned"), (2, "error"), (3, "error"), (4, "error")],
+    ),
+    "delete_where": Case(
+        job_log(("j", -14 * DAY - TICK, "running", "w"), ("j", -14 * DAY, "running", "w"), ("j", -20 * DAY, "running")),
+        "id",
+        [(2,), (3,)],
+    ),
     "shut_down_workers": Case(
         table(
             "worker_requests",
@@ -170,9 +212,10 @@ CASES = {
             ("j", -DAY, "error", None),
             ("j", -DAY + TICK, "waiting", "v"),
             ("k", TICK, "error"),
+            ("edge", 0, "running", "w"),
         ),
         "as_of uuid history_id status worker",
-        [(at(-DAY), "j", 2, "error", None), (at(0), "j", 3, "waiting", "v")],
+        [(at(-DAY), "j", 2, "error", None), (at(0), "j", 3, "waiting", "v"), (at(0), "edge", 5, "running", "w")],
     ),
     "job_start_latency": Case(
         job_log(
@@ -183,9 +226,10 @@ CASES = {
             ("elsewhere", 1, "running", "v"),
             ("nobody", 0, "waiting", None),
             ("nobody", 0, "running", None),
+            *((f"in {n}", ts, status, "w") for n in range(2, 19) for ts, status in ((0, "waiting"), (n, "running"))),
         ),
-        "n_assigned n_started n_slow p50_s p95_s",
-        [(4, 3, 1, 30.0, 30 + TICK)],
+        "n_assigned n_started n_slow p50_s p95_s max_s",
+        [(21, 20, 1, 10.0, 30.0, 30 + TICK)],
     ),
     "job_recovery_times": Case(
         job_log(
@@ -222,6 +266,8 @@ CASES = {
             ("c", -5, "running", "w"),
             ("d", 0, "running", "w"),
             ("e", -9, "running", ""),
+            ("no time at all", -7, "running", "w"),
+            ("no time at all", -7, "error", "w"),
         ),
         "worker peak_jobs peak_at n_jobs job_seconds weight_seconds",
         [("w", 2, at(-5), 3, 35.0, 70.0)],
