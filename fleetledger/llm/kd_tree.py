@@ -26,7 +26,8 @@ class Neighbours(NamedTuple):
 class KdTree:
     """Halves its points at the median of their widest axis. The children of node ``n`` are ``2n + 1`` and ``2n + 2``.
 
-    Every node keeps the tight box around its points, and their least id, which settles ties without a visit.
+    Every node keeps the tight box around its points, and their least id, which settles ties without a visit. Points
+    that tie on the axis are split by id, so that the least ids among equal vectors share a leaf.
     """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, metric: str, leaf_size: int):
@@ -41,7 +42,7 @@ class KdTree:
             boxes.append((low, high, ids[order[span]].min()))
             if node < self.first_leaf:
                 half = len(members) // 2
-                order[span] = order[span][np.argpartition(members[:, np.argmax(high - low)], half)]
+                order[span] = order[span][np.lexsort((ids[order[span]], members[:, np.argmax(high - low)]))]
                 self.spans += slice(span.start, span.start + half), slice(span.start + half, span.stop)
         self.low, self.high, self.least_id = map(np.array, zip(*boxes))
         self.ids, self.points = ids[order], points[order]
