@@ -24,14 +24,14 @@ from fleetledger.plans import (
     search,
     workers,
 )
-from fleetledger.streaming import counters, deadlines, liveness, registries
+from fleetledger.streaming import counters, deadlines, live, liveness, registries
 
 Job = Callable[..., DataFrame]
 
 STORE_JOBS = (workers, jobs, queue, coordination, history, rebuild)
 TABLE_JOBS = (search, edits, cleaning, conversions, datasets, databases)
 REPORTS = (fleet, reliability, forecasts)
-STREAMS = (liveness, deadlines, counters, registries)
+STREAMS = (liveness, deadlines, counters, registries, live)
 
 
 def jobs_in(*modules: ModuleType) -> dict[str, Job]:

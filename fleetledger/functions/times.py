@@ -20,6 +20,9 @@ DAY = timedelta(days=1)
 # About 285,000 years: the longest offset that still fits a timestamp.
 MAX_MILLIS = 9 * 10**15
 
+# The years 1 to 9999, which is all that databases and most other readers of a timestamp take.
+CALENDAR_MILLIS = tuple((end - EPOCH) // MILLISECOND for end in (datetime.min, datetime.max))
+
 
 def moment(value: datetime | None) -> Column:
     """A timestamp literal. A value without a zone is taken as UTC."""
@@ -81,6 +84,11 @@ def from_epoch_millis(millis: Expression) -> Column:
     return F.when(as_column(millis).between(-MAX_MILLIS, MAX_MILLIS), step_start(EPOCH, millis, MILLISECOND))
 
 
+def ends_in_calendar(ts: Expression, millis: Expression) -> Column:
+    """Whether a deadline falls within the years 1 to 9999. No offset is too large to ask about."""
+    return as_column(millis).between(*(F.lit(end) - epoch_millis(ts) for end in CALENDAR_MILLIS))
+
+
 def plus_millis(ts: Expression, millis: Expression) -> Column:
     """A deadline. Rows with an offset beyond ``MAX_MILLIS`` must be set aside first, or they fail the job."""
     return as_column(ts) + interval(MILLISECOND) * as_column(millis)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from fleetledger.functions.times import MICROSECOND, floor_to, interval, moment,
 from fleetledger.model import HOST, SHUTDOWN_VALIDITY
 from fleetledger.operators import periods
 from fleetledger.operators.feeds import polls
-from fleetledger.operators.results import Change
 from fleetledger.scale.keyed import first_signal, flag_members, lookup, stack, summarize
 from fleetledger.scale.numbering import continue_ids
 from fleetledger.scale.timeline import Timeline, running_count
@@ -19,6 +19,14 @@ from fleetledger.sources.folders import materialize
 MESSAGE = ("origin", "ref_id")
 
 
+class QueueRun(NamedTuple):
+    """What became of every message, the delivered ones with their content, and the queue that is left."""
+
+    outcomes: DataFrame
+    deliveries: DataFrame
+    remaining: DataFrame
+
+
 def with_delivery(messages: DataFrame, heartbeats: DataFrame, identity: Sequence[str] = MESSAGE) -> DataFrame:
     """Add ``delivered_at``: the recipient's first poll from ``created`` to ``valid_until``, if there is one."""
     return first_signal(messages, polls(heartbeats), HOST, "created", "valid_until", "delivered_at", identity)
@@ -46,26 +54,28 @@ def in_flight(queue: DataFrame, outgoing: DataFrame) -> DataFrame:
 
 def deliver(
     queue: DataFrame, outgoing: DataFrame, heartbeats: DataFrame, as_of: datetime, last_id: int | None = None
-) -> Change:
-    """Hand every message to its worker's first poll in time. The next table holds those still waiting at ``as_of``.
+) -> QueueRun:
+    """Hand every message to its worker's first poll in time. Those still waiting at ``as_of`` remain.
 
     ``outcome`` is ``delivered``, ``expired`` or ``queued``. ``queue_pos`` orders the messages that one poll gets:
-    stored ones first, then by ``ref_id``.
+    stored ones first, then by ``ref_id``. Contents stay out of both sorts and are joined back at the end.
     """
-    overdue = F.col("valid_until") < moment(as_of)
+    messages, overdue = in_flight(queue, outgoing), F.col("valid_until") < moment(as_of)
     outcome = F.when(F.isnotnull("delivered_at"), "delivered").when(overdue, "expired").otherwise("queued")
-    timed = materialize(with_delivery(in_flight(queue, outgoing), heartbeats).withColumn("outcome", outcome))
+    timed = materialize(with_delivery(messages.drop("content"), heartbeats).withColumn("outcome", outcome))
 
     delivered = timed.where("outcome = 'delivered'").selectExpr("*", "origin = 'sent' AS sent")
     handed = Timeline.of(delivered, [*HOST, "delivered_at"], ["sent", "ref_id"]).scan(queue_pos=running_count())
-    outcomes = stack(handed.rows.drop("sent"), timed.where("outcome <> 'delivered'"))
+    unexpired = stack(handed.rows.drop("sent"), timed.where("outcome = 'queued'"))
+    whole = materialize(unexpired.join(messages.select(*MESSAGE, "content"), list(MESSAGE)))
 
-    waiting = timed.where("outcome = 'queued'")
+    waiting = whole.where("outcome = 'queued'")
     remaining = stack(
         waiting.where("origin = 'stored'").selectExpr("*", "ref_id AS id"),
         continue_ids(waiting.where("origin = 'sent'"), "ref_id", queue, last_id),
     )
-    return Change(remaining.selectExpr(*queue.columns), outcomes=outcomes)
+    outcomes = stack(whole.drop("content"), timed.where("outcome = 'expired'"))
+    return QueueRun(outcomes, whole.where("outcome = 'delivered'"), remaining.selectExpr(*queue.columns))
 
 
 def follow_shutdowns(commands: DataFrame, workers: DataFrame, requests: DataFrame, heartbeats: DataFrame) -> DataFrame:

@@ -86,6 +86,7 @@ def replay_workers(
     return Change(
         _final_table(journal, workers, SCHEMAS["workers"], last_id),
         history=worker_entries(journal),
+        outcomes=journal.where("seq IS NOT NULL"),
         rejected=journal.where("reason IS NOT NULL").selectExpr(*SCHEMAS["worker_requests"], "reason"),
     )
 
@@ -176,6 +177,7 @@ def replay_jobs(jobs: DataFrame, requests: DataFrame, last_id: int | None = None
         final.select(*SCHEMAS["jobs"], "is_new"),
         history=job_entries(journal),
         messages=messages.stops(journal.where("op IN ('stop', 'kill') AND reason IS NULL")),
+        outcomes=journal.where("seq IS NOT NULL"),
         rejected=journal.where("reason IS NOT NULL").selectExpr(*request, "reason").unionByName(unknown),
     )
 
@@ -192,7 +194,11 @@ def _events(stored: DataFrame, columns: Collection[str], requests: DataFrame, op
 
 
 def _final_table(journal: DataFrame, stored: DataFrame, columns: Collection[str], last_id: int | None) -> DataFrame:
-    """Subjects that exist at the end. Those that a request created (``is_new``) get ids above every stored one."""
-    final = journal.where("is_last AND present").selectExpr(*columns, "created_by IS NOT NULL AS is_new", "created_by")
-    created = continue_ids(final.where("is_new"), "created_by", stored, last_id)
-    return final.where("NOT is_new").unionByName(created).drop("created_by")
+    """Subjects that exist at the end. Those that a request created (``is_new``) get ids above every stored one.
+
+    A subject that was deleted again has used up an id too, so the ids do not depend on where a feed is cut.
+    """
+    lives = journal.where("is_last AND present OR op = 'delete' AND reason IS NULL")
+    ends = lives.selectExpr(*columns, "created_by IS NOT NULL AS is_new", "created_by", "present")
+    created = continue_ids(ends.where("is_new"), "created_by", stored, last_id)
+    return ends.where("NOT is_new").unionByName(created).where("present").drop("created_by", "present")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.documents import json_array, json_integer, json_string, to_document, with_document
-from fleetledger.functions.times import MAX_MILLIS, interval, moment, plus_millis
+from fleetledger.functions.times import MAX_MILLIS, ends_in_calendar, interval, moment, plus_millis
 from fleetledger.model import HOST, SHUTDOWN_VALIDITY, START_VALIDITY, STOP_VALIDITY
 from fleetledger.operators.feeds import calls
 from fleetledger.operators.results import Change, Checked
@@ -24,9 +24,13 @@ WHY_UNUSABLE = "nvl2(cmd, nvl2(valid_msec, 'validity_out_of_range', 'no_validity
 ABOUT_JOB = "to_json(struct(uuid))"
 
 
-def compose(sends: DataFrame) -> Checked:
-    """Turn sends into outgoing messages with JSON content and a deadline. The recipient is not checked."""
-    usable, unusable = sends.where(USABLE_SEND), sends.where(f"NOT ({USABLE_SEND})").distinct()
+def compose(sends: DataFrame, calendar_years: bool = False) -> Checked:
+    """Turn sends into outgoing messages with JSON content and a deadline. The recipient is not checked.
+
+    A deadline must fit a timestamp, and with ``calendar_years`` also fall within the years 1 to 9999.
+    """
+    is_usable = F.expr(USABLE_SEND) & (ends_in_calendar("ts", "valid_msec") if calendar_years else F.lit(True))
+    usable, unusable = sends.where(is_usable), sends.where(~is_usable).distinct()
     fields = {"content": to_document("payload"), "created": F.col("ts"), "valid_until": plus_millis("ts", "valid_msec")}
     return Checked(
         usable.withColumns(fields).selectExpr(*OUTGOING).dropDuplicates(["seq"]),

@@ -11,6 +11,7 @@ from fleetledger.scale.keyed import lookup, stack, summarize
 from fleetledger.sources.archive import HistoryArchive
 from fleetledger.sources.folders import Folder, scratch_folder
 from fleetledger.sources.schemas import DATA_TABLES
+from fleetledger.sources.sink import TableSink
 from fleetledger.sources.store import Source, Store
 
 # Two loads that overlap by a day and a half, as consecutive incremental exports do.
@@ -28,7 +29,7 @@ class VersionMismatch(RuntimeError):
 def load_dumps(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the dump lines of archived clusters into typed tables, quarantining those that break a constraint.
 
-    A loaded line with a value that its column cannot hold, such as a time in nanoseconds, is also kept in ``altered``.
+    A loaded line with an optional value that its column cannot hold, such as a pid in quotes, is also in ``altered``.
     """
     store = Store(spark, source)
     dump_lines = store.read("dump_lines")
@@ -112,7 +113,7 @@ def clear_clusters(spark: SparkSession, source: Source, target: str | None = Non
     retired = settings.where("name = 'retired' AND value = '1'").selectExpr(*CLUSTER)
     cleared = {table: lookup(rows, retired, CLUSTER, "left_anti") for table, rows in before.items()}
     results = store.output(target, "clear_clusters")
-    results.write(**cleared, cluster_settings=settings)
+    results.write_thinned(**cleared, cluster_settings=settings)
     rows = stack(
         *(before[table].selectExpr(f"'{table}' AS table_name", *CLUSTER, "1 AS before") for table in DATA_TABLES),
         *(results.read(table).selectExpr(f"'{table}' AS table_name", *CLUSTER, "1 AS after") for table in DATA_TABLES),
@@ -120,14 +121,15 @@ def clear_clusters(spark: SparkSession, source: Source, target: str | None = Non
     return summarize(rows, ["table_name", *CLUSTER], rows_before="count(before)", rows_after="count(after)")
 
 
-def table_sink(spark: SparkSession, source: Source, target: str | None = None, table: str = "messages") -> DataFrame:
-    """Append a table's rows to the table of that name in another store, and read back all that it then holds.
+def table_sink(
+    spark: SparkSession, source: Source, target: str | None = None, table: str = "messages", key: Sequence[str] = ()
+) -> DataFrame:
+    """Append a table's new rows to the table of that name in another store, and read back all that it then holds.
 
-    The target may take any number of sources, and its files stay as they are. The same source adds nothing twice.
+    The target may take any number of sources, and its files stay as they are. Of a source that has grown only the new
+    files are read. No ``key``, by default the table's primary key, is stored twice: a row that contradicts the stored
+    one goes to ``rejected_<table>``.
     """
-    store, sink = Store(spark, source), Store(spark, target or scratch_folder(spark, "table_sink").path)
-    if sink.locate(table).path == store.locate(table).path:
-        raise ValueError("a table cannot be appended to itself")
-    rows = store.read(table)
-    sink.append(table, rows, load=store.run_mark("table_sink"))
-    return sink.read(table)
+    sink = TableSink(Folder(spark, target) if target else scratch_folder(spark, "table_sink"), table, key)
+    sink.load(Store(spark, source))
+    return sink.read()

@@ -57,7 +57,7 @@ def update_where(
     store = Store(spark, source)
     updated = mutations.update_where(store.read(table), where, values)
     results = store.output(target, "update_where", where=where, values=dict(values))
-    results.write(**{table: updated})
+    (results.write_thinned if "id" in values else results.write)(**{table: updated})
     return results.read(table).selectExpr(*UPDATE_REPORTS.get(table, "*"))
 
 
@@ -89,7 +89,7 @@ def delete_where(
     store = Store(spark, source)
     surviving = mutations.delete_where(store.read(table), where)
     results = store.output(target, "delete_where", where=where)
-    results.write(**{table: surviving})
+    results.write_thinned(**{table: surviving})
     return results.read(table).selectExpr(*DELETE_REPORTS.get(table, "*"))
 
 

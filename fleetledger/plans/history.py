@@ -44,8 +44,10 @@ def _append(store: Store, target: str | None, table: str, entries: DataFrame) ->
 
 
 def _numbered(store: Store, table: str, entries: DataFrame) -> DataFrame:
+    """An election logs all its entries under one ``seq``, so the other columns, the cluster first, decide too."""
     stored = store.read(table)
-    return continue_ids(entries, "seq", stored, store.last_id(table)).selectExpr("seq", *stored.columns)
+    order = ["seq", *stored.drop("id", "content", "error").columns]
+    return continue_ids(entries, order, stored, store.last_id(table)).selectExpr("seq", *stored.columns)
 
 
 def append_by_products(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -136,7 +138,7 @@ def job_history_changes(spark: SparkSession, source: Source, target: str | None
     store = Store(spark, source)
     kept = history.changes(store.read("job_history"), JOB, history.TRACKED_JOB_COLUMNS)
     results = store.output(target, "job_history_changes")
-    results.write(job_history=kept.drop("old"))
+    results.write_thinned(job_history=kept.drop("old"))
     return results.read("job_history").selectExpr("id", *JOB, "ts", "status", "changed")
 
 

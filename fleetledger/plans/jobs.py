@@ -91,7 +91,7 @@ def delete_jobs(spark: SparkSession, source: Source, target: str | None = None)
     store = Store(spark, source)
     remaining = jobs.delete(store.read("jobs"), store.read("job_requests"))
     results = store.output(target, "delete_jobs")
-    results.write(jobs=remaining)
+    results.write_thinned(jobs=remaining)
     return results.read("jobs").drop("config")
 
 
@@ -118,7 +118,7 @@ def replay_job_requests(spark: SparkSession, source: Source, target: str | None
     store = Store(spark, source)
     change = journals.replay_jobs(store.read("jobs"), store.read("job_requests"), store.last_id("jobs"))
     results = store.output(target, "replay_job_requests")
-    results.write(jobs=change.table, job_log=change.history, outbox=change.messages, rejected=change.rejected)
+    results.write_thinned(jobs=change.table, job_log=change.history, outbox=change.messages, rejected=change.rejected)
     return results.read("jobs").drop("id", "config", "is_new").withColumn("enabled", is_set("enabled"))
 
 

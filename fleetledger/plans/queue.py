@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.functions.times import MINUTE, moment
 from fleetledger.model import FEED_END, HOST, SNAPSHOT_AT, START_VALIDITY
-from fleetledger.operators import delivery, feeds, jobs, messages, mutations, single_delivery, workers
+from fleetledger.operators import delivery, feeds, jobs, messages, single_delivery, workers
+from fleetledger.scale.numbering import continue_ids
 from fleetledger.scale.sizing import spread
 from fleetledger.sources.folders import materialize
 from fleetledger.sources.store import Source, Store
@@ -21,16 +22,16 @@ def list_messages(spark: SparkSession, source: Source) -> DataFrame:
 def enqueue_messages(
     spark: SparkSession, source: Source, target: str | None = None, last_id: int | None = None
 ) -> DataFrame:
-    """Append sent commands to the queue in order of arrival.
+    """Append sent commands to the queue in order of arrival, and return the whole queue. Only they are written.
 
     Ids that earlier jobs have drained are not used again. Give ``last_id`` for those drained by anything else.
     """
     store = Store(spark, source)
-    outgoing, rejected = messages.compose(store.read("message_sends"))
-    queue = _enqueued(store, outgoing, last_id)
+    outgoing, rejected = messages.compose(store.read("message_sends"), calendar_years=True)
+    added = _numbered(store, outgoing, last_id)
     results = store.output(target, "enqueue_messages", last_id=last_id)
-    results.write(messages=queue, rejected=rejected)
-    return results.read("messages")
+    results.write(messages_added=added, rejected=rejected)
+    return store.after(results).read("messages")
 
 
 def enqueue_shutdowns(
@@ -38,10 +39,10 @@ def enqueue_shutdowns(
 ) -> DataFrame:
     """Append a shutdown command to the queue for every such worker request."""
     store = Store(spark, source)
-    queue = _enqueued(store, messages.shutdowns(store.read("worker_requests")), last_id)
+    added = _numbered(store, messages.shutdowns(store.read("worker_requests")), last_id)
     results = store.output(target, "enqueue_shutdowns", last_id=last_id)
-    results.write(messages=queue)
-    return results.read("messages")
+    results.write(messages_added=added)
+    return store.after(results).read("messages")
 
 
 def enqueue_starts(
@@ -54,15 +55,15 @@ def enqueue_starts(
     """Append a start command to the queue for every assignment of a known job."""
     store = Store(spark, source)
     starts = jobs.assign(store.read("jobs"), store.read("job_requests"), validity).messages
-    queue = _enqueued(store, starts, last_id)
+    added = _numbered(store, starts, last_id)
     results = store.output(target, "enqueue_starts", last_id=last_id, validity=validity)
-    results.write(messages=queue)
-    return results.read("messages")
+    results.write(messages_added=added)
+    return store.after(results).read("messages")
 
 
-def _enqueued(store: Store, outgoing: DataFrame, last_id: int | None) -> DataFrame:
+def _numbered(store: Store, outgoing: DataFrame, last_id: int | None) -> DataFrame:
     used = max((known for known in (last_id, store.last_id("messages")) if known is not None), default=None)
-    return mutations.insert_rows(store.read("messages"), outgoing, used)
+    return continue_ids(outgoing, "seq", store.read("messages"), used).drop("seq")
 
 
 def expire_messages(
@@ -72,7 +73,7 @@ def expire_messages(
     store = Store(spark, source)
     queue = messages.expire(store.read("messages"), as_of)
     results = store.output(target, "expire_messages", as_of=as_of)
-    results.write(messages=queue)
+    results.write_thinned(messages=queue)
     return results.read("messages")
 
 
@@ -82,7 +83,7 @@ def next_message(
     """Take every worker's next unexpired command out of the queue."""
     store = Store(spark, source)
     change = messages.take_next(store.read("messages"), as_of)
-    store.output(target, "next_message", as_of=as_of).write(messages=change.table)
+    store.output(target, "next_message", as_of=as_of).write_thinned(messages=change.table)
     return messages.decode(change.outcomes).selectExpr(*HOST, "id", "cmd", "content", "created", "job_uuid", "n_behind")
 
 
@@ -94,7 +95,7 @@ def drain_messages(
     pollers = materialize(feeds.polls(store.read("heartbeats")).selectExpr(*HOST).distinct())
     change = messages.drain(store.read("messages"), pollers, as_of)
     pinged = workers.apply_heartbeats(store.read("workers"), pollers.withColumn("ts", moment(as_of)))
-    store.output(target, "drain_messages", as_of=as_of).write(messages=change.table, workers=pinged)
+    store.output(target, "drain_messages", as_of=as_of).write_thinned(messages=change.table, workers=pinged)
     return change.outcomes.drop("valid_until")
 
 
@@ -105,11 +106,10 @@ def deliver_messages(
     store = Store(spark, source)
     outgoing, rejected = messages.compose(store.read("message_sends"))
     last_id = store.last_id("messages")
-    change = delivery.deliver(store.read("messages"), outgoing, store.read("heartbeats"), as_of, last_id)
+    run = delivery.deliver(store.read("messages"), outgoing, store.read("heartbeats"), as_of, last_id)
     results = store.output(target, "deliver_messages", as_of=as_of)
-    results.write(messages=change.table, deliveries=change.outcomes.where("outcome = 'delivered'"), rejected=rejected)
-    outcomes = results.read("deliveries").unionByName(change.outcomes.where("outcome <> 'delivered'"))
-    return outcomes.selectExpr("origin", "ref_id", *HOST, "cmd", "valid_until", "outcome", "delivered_at", "queue_pos")
+    results.write_thinned(messages=run.remaining, deliveries=run.deliveries, rejected=rejected)
+    return run.outcomes.select("origin", "ref_id", *HOST, "cmd", "valid_until", "outcome", "delivered_at", "queue_pos")
 
 
 def deliver_one_per_poll(spark: SparkSession, source: Source) -> DataFrame:

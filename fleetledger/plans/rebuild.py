@@ -52,7 +52,7 @@ class _Rebuild:
             return
         stored, requests = self.inputs["workers"], self._calls("worker_requests")
         change = coordinator.run_workers(stored, requests, self.inputs["heartbeats"], self.last_ids["workers"])
-        self.results.write(
+        self.results.write_thinned(
             workers=change.table,
             dropped_workers=journals.shadowed_rows(stored, WORKER),
             worker_history_added=self._numbered("worker_history", change.history),
@@ -74,7 +74,7 @@ class _Rebuild:
         if self.results.has("jobs", "dropped_jobs", "job_history_added", "rejected_job_requests", "stop_commands"):
             return
         change = journals.replay_jobs(self.inputs["jobs"], self._calls("job_requests"), self.last_ids["jobs"])
-        self.results.write(
+        self.results.write_thinned(
             jobs=change.table,
             dropped_jobs=journals.shadowed_rows(self.inputs["jobs"], JOB),
             job_history_added=self._numbered("job_history", change.history),
@@ -87,9 +87,9 @@ class _Rebuild:
             return
         sent, rejected = messages.compose(self._calls("message_sends"))
         outgoing = stack(sent, self.results.read("stop_commands"), messages.shutdowns(self._calls("worker_requests")))
-        change = delivery.deliver(self.inputs["messages"], outgoing, self.inputs["heartbeats"], self.as_of)
-        deliveries = change.outcomes.where("outcome = 'delivered'")
-        self.results.write(messages=change.table, deliveries=deliveries, rejected_sends=rejected)
+        last_id = self.last_ids["messages"]
+        run = delivery.deliver(self.inputs["messages"], outgoing, self.inputs["heartbeats"], self.as_of, last_id)
+        self.results.write_thinned(messages=run.remaining, deliveries=run.deliveries, rejected_sends=rejected)
 
     def _calls(self, feed: str) -> DataFrame:
         return coordinator.calls_of(self.results.read("calls"), feed)

@@ -69,7 +69,7 @@ def delete_workers(spark: SparkSession, source: Source, target: str | None = Non
     """Delete unloaded workers, and tell for each request whether it succeeded or why not."""
     store = Store(spark, source)
     change = workers.delete(store.read("workers"), store.read("worker_requests"))
-    store.output(target, "delete_workers").write(workers=change.table, rejected=change.rejected)
+    store.output(target, "delete_workers").write_thinned(workers=change.table, rejected=change.rejected)
     return change.outcomes
 
 
@@ -80,5 +80,5 @@ def replay_worker_requests(spark: SparkSession, source: Source, target: str | No
     change = journals.replay_workers(store.read("workers"), store.read("worker_requests"), last_id=last_id)
     table = workers.apply_heartbeats(change.table, store.read("heartbeats"))
     results = store.output(target, "replay_worker_requests")
-    results.write(workers=table, worker_log=change.history, rejected=change.rejected)
+    results.write_thinned(workers=table, worker_log=change.history, rejected=change.rejected)
     return results.read("workers").selectExpr(*WORKER, "status", "lstatus", "last_ping", "is_new")

@@ -28,17 +28,8 @@ def summarize(rows: DataFrame, key: Sequence[str], /, **aggregates: Expression)
 
 def first_per_key(rows: DataFrame, key: Sequence[str], by: str = "id") -> DataFrame:
     """Each key's row with the least ``by``. Every task reduces its own rows before the shuffle."""
-    return _pick(rows, key, "min_by", by)
-
-
-def last_per_key(rows: DataFrame, key: Sequence[str], by: str = "id") -> DataFrame:
-    """Each key's row with the greatest ``by``."""
-    return _pick(rows, key, "max_by", by)
-
-
-def _pick(rows: DataFrame, key: Sequence[str], aggregate: str, by: str) -> DataFrame:
     others = ", ".join(column for column in rows.columns if column not in key)
-    return summarize(rows, key, _row=f"{aggregate}(struct({others}), {by})").selectExpr(*key, "_row.*")
+    return summarize(rows, key, _row=f"min_by(struct({others}), {by})").selectExpr(*key, "_row.*")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -61,6 +52,12 @@ def _in_common_types(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> S
     return [f"CAST({name} AS {kind})" for name, kind in rows.select(*key).union(table.select(*key)).dtypes]
 
 
+def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that equal none of the ``others`` in the columns that those have. Null equals null."""
+    boxed = f"struct({', '.join(others.columns)}) AS _row"
+    return rows.selectExpr("*", boxed).join(others.selectExpr(boxed), "_row", "left_anti").drop("_row")
+
+
 def flag_members(rows: DataFrame, members: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """Add the boolean column ``name``: whether the row's key occurs in ``members``."""
     present = members.selectExpr(*key, f"true AS {name}").distinct()

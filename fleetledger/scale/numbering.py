@@ -19,25 +19,35 @@ def number_rows(rows: DataFrame, order: Sequence[Expression], name: str = "id",
     The rows are sorted into range partitions and pinned. Each partition then counts on from the sizes of those before
     it, so only one number per partition is collected. The result keeps the sorted layout.
     """
+    return number_and_count(rows, order, name, after)[0]
+
+
+def number_and_count(
+    rows: DataFrame, order: Sequence[Expression], name: str = "id", after: int = 0
+) -> tuple[DataFrame, int]:
+    """The result of :func:`number_rows`, and how many rows it has."""
     ticked = rows.orderBy(*order).selectExpr(
         "*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _tick"
     )
     pinned = pin(ticked)
-    shifts: dict[int, int] = {}
+    shifts, count = {}, 0
     for part, size, first_tick in sorted(summarize(pinned, ["_part"], size="count(*)", tick="min(_tick)").collect()):
-        shifts[part] = after + 1 - first_tick
-        after += size
+        shifts[part] = after + count + 1 - first_tick
+        count += size
     by_part = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
-    return pinned.withColumn(name, F.expr(f"_tick + array({by_part})[_part]")).drop("_part", "_tick")
+    return pinned.withColumn(name, F.expr(f"_tick + array({by_part})[_part]")).drop("_part", "_tick"), count
 
 
-def continue_ids(rows: DataFrame, order: str, table: DataFrame, last_id: int | None = None) -> DataFrame:
+def continue_ids(
+    rows: DataFrame, order: str | Sequence[str], table: DataFrame, last_id: int | None = None
+) -> DataFrame:
     """Give new rows for ``table`` the ids that follow its greatest, in ``order``. An empty table starts at 1.
 
     Pass ``last_id`` if rows have been removed from the table, so that their ids are not handed out again.
     """
+    columns = [order] if isinstance(order, str) else order
     greatest = table.select(F.zeroifnull(F.greatest(F.max("id"), F.lit(last_id))))
-    numbered, (after,) = in_parallel(rows.sparkSession, lambda: number_rows(rows, [order]), greatest.first)
+    numbered, (after,) = in_parallel(rows.sparkSession, lambda: number_rows(rows, columns), greatest.first)
     return numbered.withColumn("id", F.expr(f"id + {after}L"))
 
 

@@ -1,6 +1,5 @@
 """Long-term storage of a history table: by day for reports over time, or by subject for lookups."""
 
-import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +30,7 @@ class HistoryArchive:
             first_day, last_day = rows.selectExpr("min(log_day)", "max(log_day)").first()
             archived = self.read().where(F.col("log_day").between(first_day, last_day))
             rows = rows.join(archived.select("id"), "id", "left_anti")
-        _append(rows.hint("rebalance", "log_day"), self.folder, "log_day")
+        self.folder.append(rows.hint("rebalance", "log_day").write.partitionBy("log_day"))
 
 
 class SubjectIndex:
@@ -62,7 +61,7 @@ class SubjectIndex:
             (self.folder / f"{self.BUCKETS_MARK}{buckets}").create()
         # A range sort spreads even the busiest subject over several tasks.
         arranged = rows.withColumn("bucket", self._bucket(*self.key)).orderBy("bucket", *self.key, "ts", "id")
-        _append(arranged, self.folder, "bucket")
+        self.folder.append(arranged.write.partitionBy("bucket"))
 
     def rows_of(self, cluster_id: int, subject: str) -> DataFrame:
         """The rows of one subject; none if it is unknown."""
@@ -77,9 +76,3 @@ class SubjectIndex:
         if not marks:
             raise ValueError(f"{self.folder.path} holds no index")
         return F.pmod(F.xxhash64(*subject), F.lit(int(marks[0].removeprefix(self.BUCKETS_MARK))))
-
-
-def _append(rows: DataFrame, folder: Folder, partition: str) -> None:
-    # Under the default attempt id the commit would also take in the task files that a stopped load left.
-    writer = rows.write.partitionBy(partition).option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-    writer.parquet(folder.path, mode="append")

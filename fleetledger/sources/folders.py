@@ -1,14 +1,15 @@
 """Folders on any file system that Spark can reach, and the shared place for intermediate results."""
 
+import secrets
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _short_lived: ContextVar["Folder | None"] = ContextVar("short_lived", default=None)
 
@@ -56,6 +57,31 @@ class Folder:
         size = self._file_system.getContentSummary(self._location).getLength()
         return size, self._file_system.getFileStatus(self._location).getModificationTime()
 
+    def scan(self, schema: str, names: Sequence[str] | None = None) -> DataFrame:
+        """The rows of all Parquet files inside, if the folder exists, or those of the named files and partitions."""
+        if names is None:
+            names = [""] if self.exists() else []
+        if not names:
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*((self / name).path for name in names))
+
+    def append(self, writer: DataFrameWriter) -> None:
+        """Add Parquet files beside those inside."""
+        # Under the default attempt id the commit would also take in the task files that a stopped write left.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31)).parquet(self.path, "append")
+
+    def read_text(self) -> str:
+        with closing(self._file_system.open(self._location)) as file:
+            return file.readAllBytes().decode()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Like :meth:`publish`, for a small file."""
+        staged = self.staging_place()
+        with closing(self._file_system.create(staged._location)) as file:
+            file.write(text.encode())
+        staged.move_unless_present(self / name)
+
     def publish(self, name: str, write: Callable[[str], None]) -> "Folder":
         """Create the entry ``name`` by calling ``write`` with a path, unless an earlier attempt already did.
 

@@ -123,6 +123,6 @@ def ddl(table: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[table].items())
 
 
-def entry_ddl(history: str) -> str:
-    """The schema of audit entries for a history table: they have their request's ``seq`` in place of an id."""
-    return ", ".join(f"{'seq' if column == 'id' else column} {kind}" for column, kind in SCHEMAS[history].items())
+def primary_key(table: str) -> tuple[str, ...]:
+    """The columns that tell a table's rows apart. In a feed, rows that agree in them are copies."""
+    return ("cluster_id", "name") if table == "cluster_settings" else tuple(SCHEMAS[table])[:1]

@@ -2,7 +2,7 @@
 
 import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import takewhile
 from os import PathLike
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetledger.session import in_parallel
+from fleetledger.sources.changes import apply_changes, read_changes
 from fleetledger.sources.folders import Folder, scratch_folder
 from fleetledger.sources.schemas import SCHEMAS, ddl
 
@@ -25,6 +26,9 @@ Source = str | Sequence[str]
 # together with the table, which stays untouched in a folder further down the list.
 ADDED = "_added"
 
+# A stream writes the registry rows that it changes or removes under this ending, and they are read in the same way.
+CHANGED = "_changed"
+
 
 class TargetInUse(RuntimeError):
     """The target folder holds something other than an earlier attempt at the same run."""
@@ -49,6 +53,7 @@ class Store:
         self.spark = spark
         self.folders = [Folder(spark, str(path)) for path in paths]
         self._inputs: set[str] = set()
+        self._file_feeds: list[tuple[str, tuple[int, int]]] = []
         self._written: dict[str, StructType] = {}
         self._origin: Store | None = None
 
@@ -72,15 +77,33 @@ class Store:
         schema = self._written.get(table) or (ddl(table) if table in SCHEMAS else None)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         rows = reader.parquet(self.locate(table).path)
-        for added in self._additions(table):
-            rows = rows.union(reader.parquet(added.path).select(rows.columns))
+        for layer in self.layers(table):
+            if layer.path.endswith(f"{CHANGED}.parquet"):
+                rows = apply_changes(rows, read_changes(layer, ddl(table)))
+            else:
+                rows = rows.union(reader.parquet(layer.path).select(rows.columns))
         return rows
 
+    def layers(self, table: str) -> list[Folder]:
+        """What the folders listed before the table's own add to it or change in it, oldest first."""
+        newer = takewhile(lambda folder: not (folder / f"{table}.parquet").exists(), self.folders[:-1])
+        places = [folder / f"{table}{ending}.parquet" for folder in newer for ending in (CHANGED, ADDED)]
+        return [place for place in reversed(places) if place.exists()]
+
+    def rely_on(self, *tables: str) -> None:
+        """Count those of these tables that exist as inputs, although they are read later or not in every run."""
+        self._inputs.update(filter(self.has, tables))
+
     def last_id(self, table: str) -> int | None:
         """The greatest id that earlier jobs have noted for a table, whether or not its row is still there."""
         prefix = _last_id_mark(table)
         return max((int(mark[len(prefix) :]) for folder in self.folders for mark in folder.names(prefix)), default=None)
 
+    def greatest_id(self, table: str) -> int:
+        """The greatest id that a table holds or is noted to have held, or else 0. This scans the table's ids."""
+        rows = self.read(table) if self.has(table) else self.spark.range(0)
+        return rows.select(F.zeroifnull(F.greatest(F.max("id"), F.lit(self.last_id(table))))).first()[0]
+
     def after(self, results: "Store") -> "Store":
         """This store as it is once a job has written its ``results``."""
         return Store(self.spark, [folder.path for folder in (results.folder, *self.folders)])
@@ -91,9 +114,16 @@ class Store:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         place = self.locate(table)
+        if not place.is_file():
+            return reader.parquet(place.path)
+        self._file_feeds.append((table, place.stamp()))
         parent, _, name = place.path.rpartition("/")
         # The file source takes a folder or a pattern, but not the plain name of a file.
-        return reader.parquet(f"{parent}/{{{name}}}" if place.is_file() else place.path)
+        return reader.parquet(f"{parent}/{{{name}}}")
+
+    def file_feeds_mark(self) -> str:
+        """An ending for names that changes whenever a followed feed that is a single file is rewritten."""
+        return f"-{_digest(sorted(self._file_feeds))}" if self._file_feeds else ""
 
     def output(self, target: str | None, job: str, **settings: object) -> "Store":
         """The store for the results of ``job``: ``target``, or else a fresh place in the shared folder.
@@ -114,36 +144,35 @@ class Store:
 
     def run_mark(self, job: str, **settings: object) -> str:
         """A name that two runs share only if job, settings and the tables read from this store so far are the same."""
-        places = (place for table in sorted(self._inputs) for place in (self.locate(table), *self._additions(table)))
-        run = repr(([(place.path, place.stamp()) for place in places], sorted(settings.items())))
-        return f"_{job}-{hashlib.sha256(run.encode()).hexdigest()[:16]}"
+        places = (place for table in sorted(self._inputs) for place in (self.locate(table), *self.layers(table)))
+        return f"_{job}-{_digest(([(place.path, place.stamp()) for place in places], sorted(settings.items())))}"
 
     def write(self, **tables: DataFrame) -> None:
-        """Write the tables that are not there yet, side by side. Declared tables get their declared layout.
+        """Write the tables that are not there yet, side by side. Declared tables get their declared layout."""
+        self._write_all(tables, Store.last_id)
+
+    def write_thinned(self, **tables: DataFrame) -> None:
+        """Like :meth:`write`, for a job that may remove rows: the greatest id of each table before it is noted."""
+        self._write_all(tables, Store.greatest_id)
+
+    def note_last_id(self, table: str, last_id: int) -> None:
+        """Keep later jobs from handing out the ids up to ``last_id``. A folder has one such note per table."""
+        prefix = _last_id_mark(table)
+        noted = Store(self.spark, self.folder.path).last_id(table)
+        if noted is None:
+            (self.folder / f"{prefix}{last_id}").create()
+        elif noted < last_id:
+            (self.folder / f"{prefix}{noted}").move_unless_present(self.folder / f"{prefix}{last_id}")
+
+    def _write_all(self, tables: Mapping[str, DataFrame], last_id_in: Callable[["Store", str], int | None]) -> None:
+        def hand_on(table: str) -> None:
+            if (last_id := last_id_in(self._origin, table)) is not None:
+                self.note_last_id(table, last_id)
 
-        The next state of a table may lack its newest rows, so the last id of the state before is noted beside it.
-        """
         read = self._origin._inputs if self._origin else ()
         replaced = (table for table in tables if table in read and "id" in SCHEMAS.get(table, ()))
         writes = (partial(self._write, table, rows) for table, rows in tables.items())
-        in_parallel(self.spark, *writes, *(partial(self._inherit_last_id, table) for table in replaced))
-
-    def note_last_id(self, table: str, last_id: int) -> None:
-        """Keep later jobs from handing out the ids up to ``last_id``."""
-        (self.folder / f"{_last_id_mark(table)}{last_id}").create()
-
-    def append(self, table: str, rows: DataFrame, load: str) -> None:
-        """Add rows to a table as new files beside its others. Repeating a ``load`` only completes it."""
-        place = self.folder / f"{table}.parquet"
-        if place.is_file():
-            raise ValueError(f"{place.path} is a single file, to which nothing can be added")
-        staged = (self.folder / "_loads" / table).publish(load, conform(rows, table).write.parquet)
-        for name in staged.names("part-"):
-            (staged / name).move_unless_present(place / name)
-
-    def _additions(self, table: str) -> list[Folder]:
-        newer = takewhile(lambda folder: not (folder / f"{table}.parquet").exists(), self.folders[:-1])
-        return [added for folder in newer if (added := folder / f"{table}{ADDED}.parquet").exists()]
+        in_parallel(self.spark, *writes, *(partial(hand_on, table) for table in replaced))
 
     def _write(self, name: str, rows: DataFrame) -> None:
         table = name.removesuffix(ADDED)
@@ -156,11 +185,9 @@ class Store:
             writer = rows.write
         self.folder.publish(f"{name}.parquet", writer.parquet)
 
-    def _inherit_last_id(self, table: str) -> None:
-        noted = F.lit(self._origin.last_id(table))
-        (last_id,) = self._origin.read(table).select(F.greatest(F.max("id"), noted)).first()
-        if last_id is not None:
-            self.note_last_id(table, last_id)
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
 
 
 def _last_id_mark(table: str) -> str:

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.times import MINUTE, floor_to, interval
-from fleetledger.scale.keyed import lookup, stack, summarize
+from fleetledger.model import CLUSTER
+from fleetledger.scale.keyed import stack, summarize
 from fleetledger.session import in_parallel
 from fleetledger.sources.folders import materialize
 from fleetledger.sources.store import Source, Store
-from fleetledger.streaming.tables import TimedTable, catch_up
+from fleetledger.streaming.batches import Batches
+from fleetledger.streaming.tables import SortedTable
 
 WINDOW = ("cluster_id", "window_start")
 WINDOW_COLUMNS = "cluster_id bigint, window_start timestamp_ntz"
@@ -19,9 +21,9 @@ def stream_heartbeat_rates(
 ) -> DataFrame:
     """Keep each cluster's heartbeats, polls and active workers per minute."""
     store = Store(spark, source)
-    results = store.output(target, "stream_heartbeat_rates")
-    rates = _Counts(results, "rates", "worker", "n_workers", minutes=1, n_beats="true", n_polls="kind = 'poll'")
-    catch_up(store.stream("heartbeats", files_per_batch), results, rates.add)
+    batches = Batches(store, target, "stream_heartbeat_rates")
+    rates = _Counts(batches, "rates", "worker", "n_workers", minutes=1, n_beats="true", n_polls="kind = 'poll'")
+    batches.catch_up(store.stream("heartbeats", files_per_batch), rates.add)
     return rates.totals.read()
 
 
@@ -35,15 +37,16 @@ def stream_error_bursts(
 ) -> DataFrame:
     """Keep a table of the sliding windows in which at least ``min_jobs`` jobs of one cluster reported errors."""
     store = Store(spark, source)
-    results = store.output(target, "stream_error_bursts", minutes=minutes, min_jobs=min_jobs)
-    errors = _Counts(results, "error_counts", "uuid", "n_jobs", minutes, n_reports="true")
-    bursts = TimedTable(results, "bursts", f"{WINDOW_COLUMNS}, n_jobs bigint, n_reports bigint", "window_start")
+    batches = Batches(store, target, "stream_error_bursts", minutes=minutes, min_jobs=min_jobs)
+    errors = _Counts(batches, "error_counts", "uuid", "n_jobs", minutes, n_reports="true")
+    schema = f"{WINDOW_COLUMNS}, n_jobs bigint, n_reports bigint"
+    bursts = SortedTable(batches, "bursts", schema, "window_start", CLUSTER)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        bursts.revise(batch_id, *(totals.where(F.col("n_jobs") >= min_jobs) for totals in errors.add(batch, batch_id)))
+    def update(batch: DataFrame) -> None:
+        bursts.revise(*(totals.where(F.col("n_jobs") >= min_jobs) for totals in errors.add(batch)))
 
     failures = store.stream("job_requests", files_per_batch).where("op = 'set_status' AND status = 'error'")
-    catch_up(failures.selectExpr("seq", "cluster_id", "ts", "uuid"), results, update)
+    batches.catch_up(failures.selectExpr("seq", "cluster_id", "ts", "uuid"), update)
     return bursts.read()
 
 
@@ -54,34 +57,28 @@ class _Counts:
     Rows are never counted again. All that is kept of them is which seqs were seen and which members each window has.
     """
 
-    def __init__(self, results: Store, name: str, member: str, n_members: str, minutes: int, **tallies: str):
+    def __init__(self, batches: Batches, name: str, member: str, n_members: str, minutes: int, **tallies: str):
         self.member, self.n_members, self.minutes, self.tallies = member, n_members, minutes, tallies
         counts = ", ".join(f"{count} bigint" for count in (*tallies, n_members))
-        self.totals = TimedTable(results, name, f"{WINDOW_COLUMNS}, {counts}", "window_start")
-        self.members = TimedTable(results, "counted_members", f"{WINDOW_COLUMNS}, {member} string", "window_start")
-        self.seen = TimedTable(results, "counted_rows", "seq bigint, ts timestamp_ntz")
-
-    def add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Take in a batch. Returns the totals of the windows that it touches, as they were and as they are now."""
-        fresh = materialize(self.seen.unseen(batch_id, batch).distinct())
+        self.totals = SortedTable(batches, name, f"{WINDOW_COLUMNS}, {counts}", "window_start", CLUSTER)
+        schema = f"{WINDOW_COLUMNS}, {member} string"
+        self.members = SortedTable(batches, "counted_members", schema, "window_start", (*CLUSTER, member))
+        self.seen = SortedTable(batches, "counted_rows", "seq bigint")
+
+    def add(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Take in a batch. Returns the totals of the windows that it may touch, as they were and as they are now."""
+        fresh = materialize(self.seen.unseen(batch).distinct())
         copies = fresh.selectExpr("*", f"explode(sequence(0, {self.minutes - 1:d})) AS minutes_back")
         placed = copies.withColumn("window_start", floor_to("ts", MINUTE) - interval(MINUTE) * F.col("minutes_back"))
         key, tallies = [*WINDOW, self.member], {name: f"count_if({test})" for name, test in self.tallies.items()}
         by_member = materialize(summarize(placed, key, **tallies))
-
-        def touched(table: TimedTable) -> DataFrame:
-            filed = lookup(table.beside(batch_id, by_member), by_member.select(*WINDOW).distinct(), WINDOW, "left_semi")
-            return materialize(filed) if batch_id else table.empty
-
-        spark = batch.sparkSession
-        old, known = in_parallel(spark, lambda: touched(self.totals), lambda: touched(self.members))
-        newcomers = by_member.select(key).join(known, key, "left_anti").withColumn(self.n_members, F.lit(1))
+        old, newcomers, _ = in_parallel(
+            batch.sparkSession,
+            lambda: materialize(self.totals.near(by_member, "window_start", "window_start")),
+            lambda: materialize(self.members.unseen(by_member.select(key)).withColumn(self.n_members, F.lit(1))),
+            lambda: self.seen.append(fresh),
+        )
         sums = {name: f"sum({name})" for name in (*self.tallies, self.n_members)}
         new = materialize(summarize(stack(old, by_member, newcomers), WINDOW, **sums))
-        in_parallel(
-            spark,
-            lambda: self.seen.append(batch_id, fresh),
-            lambda: self.members.append(batch_id, newcomers),
-            lambda: self.totals.revise(batch_id, old, new),
-        )
+        in_parallel(batch.sparkSession, lambda: self.members.append(newcomers), lambda: self.totals.revise(old, new))
         return old, new

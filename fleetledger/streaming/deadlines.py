@@ -10,9 +10,11 @@ from fleetledger.model import HOST, JOB, WAITING_TIMEOUT
 from fleetledger.operators.messages import USABLE_SEND, WHY_UNUSABLE
 from fleetledger.scale.keyed import stack
 from fleetledger.session import in_parallel
+from fleetledger.sources.folders import materialize
 from fleetledger.sources.schemas import ddl
 from fleetledger.sources.store import Source, Store
-from fleetledger.streaming.tables import TimedTable, catch_up
+from fleetledger.streaming.batches import Batches
+from fleetledger.streaming.tables import SortedTable
 from fleetledger.streaming.waits import Waits
 
 STALE_COLUMNS = """
@@ -28,7 +30,7 @@ def stream_message_delivery(
     late poll changes it. Until then it is in ``open_outcomes``. Sends that cannot be queued go to ``rejected``.
     """
     store = Store(spark, source)
-    results = store.output(target, "stream_message_delivery")
+    batches = Batches(store, target, "stream_message_delivery")
     usable, sends = F.expr(USABLE_SEND), store.stream("message_sends", files_per_batch)
     judged = {
         "opens": F.when(usable, F.col("ts")),
@@ -39,18 +41,14 @@ def stream_message_delivery(
         sends.select("seq", *HOST, "cmd", *(value.alias(name) for name, value in judged.items())),
         store.stream("heartbeats", files_per_batch).selectExpr(*HOST, "ts", "kind = 'poll' AS is_signal"),
     )
-    waits = Waits(results, "outcomes", events.drop("refused"), HOST)
-    rejected = TimedTable(results, "rejected", f"{ddl('message_sends')}, reason string")
+    waits = Waits(batches, "outcomes", events.drop("refused"), HOST)
+    rejected = SortedTable(batches, "rejected", f"{ddl('message_sends')}, reason string")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame) -> None:
         refused = batch.where("refused IS NOT NULL").select("refused.*").distinct()
-        in_parallel(
-            spark,
-            lambda: waits.advance(batch, batch_id),
-            lambda: rejected.append(batch_id, rejected.unseen(batch_id, refused)),
-        )
+        in_parallel(spark, lambda: waits.advance(batch), lambda: rejected.append(rejected.unseen(materialize(refused))))
 
-    catch_up(events, results, update)
+    batches.catch_up(events, update)
     outcome = "CASE state WHEN 'matched' THEN 'delivered' WHEN 'missed' THEN 'expired' ELSE 'queued' END AS outcome"
     messages = waits.spells.read()
     return messages.selectExpr("seq", *HOST, "cmd", "closes AS valid_until", outcome, "matched_at AS delivered_at")
@@ -65,20 +63,19 @@ def stream_stale_assignments(
 ) -> DataFrame:
     """Keep a table of the assignments whose worker did not report the job running within ``timeout``."""
     store = Store(spark, source)
-    results = store.output(target, "stream_stale_assignments", timeout=timeout)
+    batches = Batches(store, target, "stream_stale_assignments", timeout=timeout)
     opens = "IF(op = 'assign' AND worker <> '', ts, NULL) AS opens"
     confirms = "op = 'set_status' AND status = 'running' AS is_signal"
     events = store.stream("job_requests", files_per_batch).selectExpr("seq", *JOB, "worker", "ts", opens, confirms)
     events = events.withColumn("closes", F.col("opens") + interval(timeout))
-    waits = Waits(results, "assignments", events, [*JOB, "worker"])
-    alerts = TimedTable(results, "stale_assignments", STALE_COLUMNS, "deadline")
+    waits = Waits(batches, "assignments", events, [*JOB, "worker"])
+    alerts = SortedTable(batches, "stale_assignments", STALE_COLUMNS, "deadline", JOB)
 
     def as_alerts(rows: DataFrame) -> DataFrame:
         return rows.where("state = 'missed'").withColumnsRenamed({"opens": "assigned_at", "closes": "deadline"})
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        old, new = waits.advance(batch, batch_id)
-        alerts.revise(batch_id, as_alerts(old), as_alerts(new))
+    def update(batch: DataFrame) -> None:
+        alerts.revise(*map(as_alerts, waits.advance(batch)))
 
-    catch_up(events, results, update)
+    batches.catch_up(events, update)
     return alerts.read()

@@ -1,23 +1,23 @@
 """Who is alive, kept current from the heartbeat stream."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.functions.times import MICROSECOND, epoch_micros, interval, moment
+from fleetledger.functions.times import MICROSECOND, epoch_micros, interval
 from fleetledger.model import HOST, JOB, WORKER_TIMEOUT
 from fleetledger.operators.heartbeats import merge_spans, short_spans
 from fleetledger.scale.keyed import lookup, stack, summarize
-from fleetledger.session import temporary_setting
-from fleetledger.sources.folders import materialize, pin
+from fleetledger.session import in_parallel, temporary_setting
+from fleetledger.sources.folders import materialize
 from fleetledger.sources.store import Source, Store
+from fleetledger.streaming.batches import Batches
 from fleetledger.streaming.spells import Spells
-from fleetledger.streaming.tables import KeyedTable, TimedTable, catch_up, periods_of, progress_path
+from fleetledger.streaming.tables import KeyedTable, SortedTable
 
 PING_COLUMNS = "cluster_id bigint, worker string, last_ping timestamp_ntz, last_poll timestamp_ntz"
-SPAN_COLUMNS = "cluster_id bigint, worker string, started_at timestamp_ntz, last_seen timestamp_ntz, timed_out boolean"
 ALERT_COLUMNS = "cluster_id bigint, worker string, last_seen timestamp_ntz, dead_at timestamp_ntz"
 ORPHAN_COLUMNS = "id bigint, cluster_id bigint, uuid string, worker string, orphaned_at timestamp_ntz"
 
@@ -27,8 +27,8 @@ class _Revision(NamedTuple):
 
     old: DataFrame
     new: DataFrame
-    old_clock: datetime | None
-    new_clock: datetime | None
+    old_clock: Column
+    new_clock: Column
 
 
 def stream_last_ping(
@@ -36,13 +36,12 @@ def stream_last_ping(
 ) -> DataFrame:
     """Keep each worker's latest heartbeat and latest poll; a late row never moves either back."""
     store = Store(spark, source)
-    results = store.output(target, "stream_last_ping")
-    table = KeyedTable(results, "last_pings", PING_COLUMNS, HOST)
+    batches = Batches(store, target, "stream_last_ping")
+    table = KeyedTable(batches, "last_pings", PING_COLUMNS, HOST)
     heartbeats = store.stream("heartbeats", files_per_batch)
     # The state is one row per worker, so it stays bounded without a watermark.
     newest = summarize(heartbeats, HOST, last_ping="max(ts)", last_poll="max(IF(kind = 'poll', ts, NULL))")
-    # A replayed batch must be computed even if its folder exists, or Spark would not save the batch's state.
-    catch_up(newest, results, lambda batch, batch_id: table.merge(batch_id, pin(batch)), mode="update")
+    batches.catch_up(newest, table.merge, mode="update")
     return table.read()
 
 
@@ -53,21 +52,16 @@ def stream_worker_timeouts(
     files_per_batch: int | None = None,
     timeout: timedelta = WORKER_TIMEOUT,
 ) -> DataFrame:
-    """Keep one alert per silence longer than ``timeout``, and withdraw any that a late heartbeat disproves."""
-    store = Store(spark, source)
-    results = store.output(target, "stream_worker_timeouts", timeout=timeout)
-    spans = _spans(results)
-    alerts = TimedTable(results, "timeouts", ALERT_COLUMNS, "dead_at")
-
-    def as_alerts(rows: DataFrame) -> DataFrame:
-        return rows.where("timed_out").withColumn("dead_at", F.col("last_seen") + interval(timeout))
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        revision = _revise_spans(spans, batch, batch_id, timeout)
-        alerts.revise(batch_id, as_alerts(revision.old), as_alerts(revision.new))
+    """Keep one alert per silence longer than ``timeout``, and withdraw any that a late heartbeat disproves.
 
-    catch_up(store.stream("heartbeats", files_per_batch).selectExpr(*HOST, "ts"), results, update)
-    return alerts.read()
+    The table ``timeouts`` also tells since when each worker had been heard without a break, as ``started_at``.
+    """
+    store = Store(spark, source)
+    batches = Batches(store, target, "stream_worker_timeouts", timeout=timeout)
+    spans = _spans(batches)
+    heartbeats = store.stream("heartbeats", files_per_batch).selectExpr(*HOST, "ts")
+    batches.catch_up(heartbeats, lambda batch: _revise_spans(spans, batch, timeout))
+    return spans.settled.read().drop("started_at")
 
 
 def stream_orphaned_jobs(
@@ -82,11 +76,11 @@ def stream_orphaned_jobs(
     workers = store.read("workers").withColumnRenamed("name", "worker")
     stored_pings = summarize(workers, HOST, last_ping="min_by(last_ping, id)")
     running = store.read("jobs").where("status = 'running'").selectExpr("id", *JOB, "worker")
-    results = store.output(target, "stream_orphaned_jobs", timeout=timeout)
-    spans = _spans(results)
-    orphans = KeyedTable(results, "orphaned_jobs", ORPHAN_COLUMNS, ["id"])
-    results.write(watched_jobs=lookup(running, stored_pings, HOST, "inner"))
-    watched, allowed = results.read("watched_jobs"), interval(timeout)
+    batches = Batches(store, target, "stream_orphaned_jobs", timeout=timeout)
+    spans = _spans(batches)
+    orphans = SortedTable(batches, "orphaned_jobs", ORPHAN_COLUMNS, "orphaned_at", HOST)
+    batches.results.write(watched_jobs=lookup(running, stored_pings, HOST, "inner"))
+    watched, allowed = batches.results.read("watched_jobs"), interval(timeout)
 
     def carried_on(revised: DataFrame) -> DataFrame:
         """Each worker whose stored ping runs on into one of these spans, with that span's end."""
@@ -94,40 +88,43 @@ def stream_orphaned_jobs(
         joined = lookup(revised, pings, HOST, "inner").where("last_seen >= last_ping")
         return joined.where(F.expr("started_at - last_ping") <= allowed).select(*HOST, "last_seen")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        old, new, old_clock, new_clock = _revise_spans(spans, batch, batch_id, timeout)
+    def update(batch: DataFrame) -> None:
+        old, new, old_clock, new_clock = _revise_spans(spans, batch, timeout)
         ends = stack(carried_on(old).withColumnRenamed("last_seen", "was_seen"), carried_on(new))
         revised = summarize(ends, HOST, was_seen="max(was_seen)", last_seen="max(last_seen)")
         # Without a revised span, a job can only be news if its worker's stored ping has run out in this very batch.
         runs_out = F.col("last_ping") + allowed
-        falls_due = (runs_out < moment(new_clock)) & F.coalesce(runs_out >= moment(old_clock), F.lit(True))
+        falls_due = (runs_out < new_clock) & F.coalesce(runs_out >= old_clock, F.lit(True))
         affected = materialize(lookup(watched, revised, HOST).where(F.isnotnull("last_seen") | falls_due))
 
-        def lost(seen: str, clock: datetime | None) -> DataFrame:
+        def lost(seen: str, clock: Column) -> DataFrame:
             timed = affected.withColumn("orphaned_at", F.coalesce(seen, "last_ping") + allowed)
-            return timed.where(F.col("orphaned_at") < moment(clock))
+            return timed.where(F.col("orphaned_at") < clock)
 
-        orphans.revise(batch_id, lost("was_seen", old_clock), lost("last_seen", new_clock))
+        orphans.revise(lost("was_seen", old_clock), lost("last_seen", new_clock))
 
-    catch_up(store.stream("heartbeats", files_per_batch).selectExpr(*HOST, "ts"), results, update)
+    batches.catch_up(store.stream("heartbeats", files_per_batch).selectExpr(*HOST, "ts"), update)
     return orphans.read()
 
 
-def _spans(results: Store) -> Spells:
-    return Spells(results, "spans", SPAN_COLUMNS, "started_at", "last_seen", is_settled="timed_out")
+def _spans(batches: Batches) -> Spells:
+    """Spans of unbroken liveness. One that has timed out is its own alert."""
+    schema = f"{ALERT_COLUMNS}, started_at timestamp_ntz"
+    return Spells(batches, "timeouts", schema, HOST, "started_at", "last_seen", is_settled="dead_at IS NOT NULL")
 
 
-def _revise_spans(spans: Spells, heartbeats: DataFrame, batch_id: int, timeout: timedelta) -> _Revision:
-    """Merge heartbeats into the spans of unbroken liveness. A late one can bridge a gap and so undo a timeout."""
-    fresh = materialize(short_spans(heartbeats, timeout))
-    heard, progress = periods_of(fresh, "started_at", "last_seen"), spans.progress(batch_id)
-    in_reach = [(first - timeout, last + timeout) for first, last in heard]
-    old = spans.recall(batch_id, progress, in_reach, fresh.select(*HOST))
-    now = progress.after(*(last for _, last in heard))
-    merged = merge_spans(fresh.unionByName(old.drop("timed_out")), timeout)
-    new = materialize(merged.withColumn("timed_out", F.col("last_seen") + interval(timeout) < moment(now.clock)))
-    spans.store(batch_id, now, old, new)
-    return _Revision(old, new, progress.clock, now.clock)
+def _revise_spans(spans: Spells, heartbeats: DataFrame, timeout: timedelta) -> _Revision:
+    """Merge heartbeats into the spans. A late one can bridge a gap and so undo a timeout."""
+    fresh, allowed, old_clock = materialize(short_spans(heartbeats, timeout)), interval(timeout), spans.clock
+    old, _ = in_parallel(
+        fresh.sparkSession,
+        lambda: spans.recall(fresh, F.col("started_at") - allowed, F.col("last_seen") + allowed),
+        lambda: spans.advance_clock(fresh, "last_seen"),
+    )
+    merged, runs_out = merge_spans(fresh.unionByName(old.drop("dead_at")), timeout), F.col("last_seen") + allowed
+    new = materialize(merged.withColumn("dead_at", F.when(runs_out < spans.clock, runs_out)))
+    spans.store(old, new)
+    return _Revision(old, new, old_clock, spans.clock)
 
 
 def stream_final_timeouts(
@@ -148,7 +145,7 @@ def stream_final_timeouts(
     watermarked = timed.withWatermark("event_time", f"{max_lateness // MICROSECOND} microseconds")
     sessions = watermarked.groupBy(*HOST, F.session_window("event_time", f"{timeout // MICROSECOND} microseconds"))
     alerts = sessions.agg(F.max("ts").alias("last_seen"), (F.max("ts") + interval(timeout)).alias("dead_at"))
-    writer = alerts.drop("session_window").writeStream.option("checkpointLocation", progress_path(results))
+    writer = alerts.drop("session_window").writeStream.option("checkpointLocation", (results.folder / "_progress").path)
     # Each task merges its own heartbeats into sessions first, so the busiest worker does not reach one task whole.
     with temporary_setting(spark, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"):
         query = writer.trigger(availableNow=True).start(results.locate("timeouts").path, "parquet")

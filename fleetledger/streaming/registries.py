@@ -1,26 +1,28 @@
 """Landing the request streams and keeping the registries and their audit logs current."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.model import JOB, WORKER
 from fleetledger.operators import jobs, validation
-from fleetledger.scale.keyed import first_per_key, lookup, stack, summarize
-from fleetledger.scale.numbering import continue_ids
+from fleetledger.scale.keyed import lookup, stack, summarize
 from fleetledger.scale.timeline import Timeline, following, latest, previous, running_min, running_sum
 from fleetledger.session import in_parallel
 from fleetledger.sources.folders import materialize
-from fleetledger.sources.schemas import ddl, entry_ddl
+from fleetledger.sources.schemas import ddl
 from fleetledger.sources.store import Source, Store
-from fleetledger.streaming.calls import CallLog
-from fleetledger.streaming.tables import KeyedTable, TimedTable, catch_up
+from fleetledger.streaming.batches import Batches
+from fleetledger.streaming.layers import Additions, Registry
+from fleetledger.streaming.tables import SortedTable
+
+LAST_SEQ = 2**63 - 1
 
-# Only what a report can change is kept per job. status_seq is the report that the status came from.
-REPORTED_COLUMNS = "status_seq bigint, status string, error string, last_ping timestamp_ntz"
-JOB_COLUMNS = f"id bigint, {REPORTED_COLUMNS}, n_logged bigint"
-JOB_LOG_COLUMNS = f"""
-    {entry_ddl("job_history")}, job_id bigint, last_ping timestamp_ntz, status_seq bigint, claimed string,
-    before struct<{REPORTED_COLUMNS}>"""
+# What a log entry needs for its report to be applied again. status_seq is the report that the status came from.
+JOB_LOG_NOTES = """
+    job_id bigint, last_ping timestamp_ntz, status_seq bigint, claimed string,
+    before struct<status_seq bigint, status string, error string, last_ping timestamp_ntz>"""
 
 WORKER_STATE = "struct(status, lstatus, last_ping)"
 WORKER_CALL_COLUMNS = f"""
@@ -33,19 +35,19 @@ def stream_ingest_requests(
 ) -> DataFrame:
     """Land each job request once, in ``accepted`` or, with the reason, in ``quarantine``."""
     store = Store(spark, source)
-    results = store.output(target, "stream_ingest_requests")
-    accepted = TimedTable(results, "accepted", ddl("job_requests"))
-    quarantine = TimedTable(results, "quarantine", f"{ddl('job_requests')}, reason string")
+    batches = Batches(store, target, "stream_ingest_requests")
+    accepted = SortedTable(batches, "accepted", ddl("job_requests"))
+    quarantine = SortedTable(batches, "quarantine", f"{ddl('job_requests')}, reason string")
 
-    def land(batch: DataFrame, batch_id: int) -> None:
+    def land(batch: DataFrame) -> None:
         good, bad = validation.check_job_requests(batch)
         in_parallel(
             spark,
-            lambda: accepted.append(batch_id, accepted.unseen(batch_id, good)),
-            lambda: quarantine.append(batch_id, quarantine.unseen(batch_id, bad)),
+            lambda: accepted.append(accepted.unseen(good)),
+            lambda: quarantine.append(quarantine.unseen(bad)),
         )
 
-    catch_up(store.stream("job_requests", files_per_batch), results, land)
+    batches.catch_up(store.stream("job_requests", files_per_batch), land)
     landed = stack(accepted.read(), quarantine.read())
     return landed.selectExpr("seq", "cluster_id", "ts", "uuid", "op", "coalesce(reason, 'accepted') AS outcome")
 
@@ -55,37 +57,41 @@ def stream_registry_changes(
 ) -> DataFrame:
     """Merge status reports into the job registry, and log every report for every row of its job.
 
-    Each entry is the job's state just after its report in ``seq`` order, in whatever order the reports arrive.
+    Each entry is the job's state just after its report in ``seq`` order, in whatever order the reports arrive, and its
+    id follows the order of arrival. Batch jobs that list ``target`` before ``source`` see both tables as they are now.
     """
     store = Store(spark, source)
-    snapshot = store.read("jobs").drop("config")
-    fixed = snapshot.drop(*jobs.REPORTED)
-    results = store.output(target, "stream_registry_changes")
-    registry = KeyedTable(results, "jobs", JOB_COLUMNS, ["id"], snapshot.withColumn("n_logged", F.lit(0)))
-    log = CallLog(results, "job_history", JOB_LOG_COLUMNS, JOB)
-    reported = f"struct({', '.join(jobs.REPORTED)})"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = materialize(jobs.status_reports(log.unseen(batch_id, batch)))
-        undone = log.overtaken(batch_id, fresh)
+    store.rely_on("jobs", "job_history")
+    batches = Batches(store, target, "stream_registry_changes")
+    registry = Registry(batches, "jobs", "status_seq bigint", "n_logged bigint")
+    log = Additions(batches, "job_history", JOB_LOG_NOTES)
+    reported = ", ".join(jobs.REPORTED)
+
+    def apply(batch: DataFrame) -> None:
+        fresh = materialize(jobs.status_reports(log.unseen(batch)))
+        undone = _overtaken(log, fresh, JOB)
         # A report that every row refused needs no values, since it will be refused again.
-        again = summarize(undone, fresh.drop("report").columns, report=f"max(IF(status_seq = seq, {reported}, NULL))")
-        rewinds = summarize(undone.withColumnRenamed("job_id", "id"), ["id"], back="min_by(before, seq)", n="count(*)")
-        touched = lookup(fixed, fresh.select(*JOB).distinct(), JOB, "left_semi").join(registry.read(batch_id), "id")
-        rewound = touched.join(rewinds, "id", "left").selectExpr(
-            *fixed.columns, f"inline(array(coalesce(back, {reported})))", "n_logged - zeroifnull(n) AS n_logged"
+        values = f"max(IF(status_seq = seq, struct({reported}), NULL))"
+        again = summarize(undone, fresh.drop("report").columns, report=values)
+        rewinds = summarize(undone, ["job_id"], back="min_by(before, seq)", n="count(*)").toDF("id", "back", "n")
+        touched = registry.read(named_in=fresh).join(rewinds, "id", "left")
+        rewound = touched.selectExpr(
+            f"* EXCEPT ({reported}, n_logged, back, n)",
+            f"inline(array(coalesce(back, struct({reported}))))",
+            "zeroifnull(n_logged) - zeroifnull(n) AS n_logged",
         )
         states = materialize(jobs.states_after_reports(rewound, stack(fresh, again)))
-        final = summarize(states, ["id"], state=f"max({reported})", n_logged="max(n_logged) + count(*)")
+        row = f"max_by(struct({', '.join(rewound.drop('id', 'n_logged').columns)}), seq)"
+        final = summarize(states, ["id"], row=row, n_logged="max(n_logged) + count(*)")
         in_parallel(
             spark,
-            lambda: log.revise(batch_id, undone, states.withColumnRenamed("id", "job_id")),
-            lambda: registry.merge(batch_id, final.select("id", "state.*", "n_logged")),
+            lambda: log.correct(undone, states.withColumnRenamed("id", "job_id"), ["seq", "job_id"]),
+            lambda: registry.merge(final.select("id", "row.*", "n_logged")),
         )
 
-    catch_up(store.stream("job_requests", files_per_batch).where("op = 'set_status'").drop("config"), results, apply)
-    current = fixed.join(registry.read(), "id")
-    return current.selectExpr("id", *JOB, "status", "worker", "error", "last_ping", "n_logged")
+    batches.catch_up(store.stream("job_requests", files_per_batch).where("op = 'set_status'").drop("config"), apply)
+    state = ("status", "worker", "error", "last_ping")
+    return registry.read().selectExpr("id", *JOB, *state, "zeroifnull(n_logged) AS n_logged")
 
 
 def stream_worker_registry(
@@ -93,39 +99,46 @@ def stream_worker_registry(
 ) -> DataFrame:
     """Merge registrations and status calls into the worker registry, and log every one that applies.
 
-    Each entry is the worker's state just after its call in ``seq`` order, in whatever order the calls arrive. A call
-    for a worker that does not exist is remembered, in case a registration with a lower ``seq`` is still to come.
+    Each entry is the worker's state just after its call in ``seq`` order, in whatever order the calls arrive, and gets
+    the next id when it first applies. A call for a worker that does not exist is remembered, in case a registration
+    with a lower ``seq`` is still to come. Batch jobs that list ``target`` before ``source`` see both tables as they are
+    now.
     """
     store = Store(spark, source)
-    stored = store.read("workers")
-    (last_id,) = stored.select(F.greatest(F.max("id"), F.lit(store.last_id("workers")))).first()
-    snapshot = first_per_key(stored, WORKER).withColumn("n_logged", F.lit(0))
-    results = store.output(target, "stream_worker_registry")
-    registry = KeyedTable(results, "workers", f"{ddl('workers')}, n_logged bigint", WORKER, snapshot)
-    calls = CallLog(results, "calls", WORKER_CALL_COLUMNS, WORKER)
-    log = TimedTable(results, "worker_history", entry_ddl("worker_history"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        current, fresh = registry.read(batch_id), materialize(calls.unseen(batch_id, batch).distinct())
-        undone = calls.overtaken(batch_id, fresh)
+    store.rely_on("workers", "worker_history")
+    batches = Batches(store, target, "stream_worker_registry")
+    registry = Registry(batches, "workers", "n_logged bigint", one_per_name=True)
+    calls = SortedTable(batches, "calls", WORKER_CALL_COLUMNS)
+    log = Additions(batches, "worker_history")
+
+    def apply(batch: DataFrame) -> None:
+        fresh = materialize(calls.unseen(batch).distinct())
+        undone = _overtaken(calls, fresh, WORKER)
         rewinds = summarize(undone, WORKER, back="min_by(before, seq)", n="count_if(applies)")
-        touched = lookup(current, fresh.select(*WORKER).distinct(), WORKER, "left_semi")
-        rewound = lookup(touched, rewinds, WORKER).selectExpr(
+        rewound = lookup(registry.read(named_in=fresh), rewinds, WORKER).selectExpr(
             "id", *WORKER, f"nvl2(n, back, {WORKER_STATE}) AS start", "n_logged - zeroifnull(n) AS n_logged"
         )
-        states = _states_after_calls(stack(rewound, fresh, undone.select(fresh.columns)))
+        states = _states_after_calls(stack(materialize(rewound), fresh, undone.select(fresh.columns)))
         final = states.where("is_last AND present")
         known, created = final.where("id IS NOT NULL"), final.where("id IS NULL")
         in_parallel(
             spark,
-            lambda: registry.merge(batch_id, known.unionByName(continue_ids(created, "since_seq", current, last_id))),
-            lambda: calls.revise(batch_id, undone, states.where("seq IS NOT NULL")),
-            lambda: log.revise(batch_id, undone.where("applies"), states.where("applies")),
+            lambda: registry.merge(known.unionByName(registry.ids.give(created, ["since_seq"]))),
+            lambda: calls.revise(undone, states.where("seq IS NOT NULL")),
+            lambda: log.correct(_overtaken(log, fresh, WORKER), states.where("applies").drop("id")),
         )
 
     usable = "op = 'register' OR op IN ('set_status', 'set_lstatus') AND arg IS NOT NULL"
-    catch_up(store.stream("worker_requests", files_per_batch).where(usable), results, apply)
-    return registry.read().selectExpr(*WORKER, "status", "lstatus", "last_ping", "n_logged")
+    batches.catch_up(store.stream("worker_requests", files_per_batch).where(usable), apply)
+    return registry.read().selectExpr(*WORKER, "status", "lstatus", "last_ping", "zeroifnull(n_logged) AS n_logged")
+
+
+def _overtaken(log: SortedTable, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The logged calls that a fresh call of the same key belongs before, so that they must be applied again."""
+    if not log.batches.number:
+        return log.empty
+    later, turns = log.near(fresh, "seq", F.lit(LAST_SEQ)), summarize(fresh, key, _turn="min(seq)")
+    return materialize(lookup(later, turns, key, "inner").where("seq > _turn").select(later.columns))
 
 
 def _states_after_calls(events: DataFrame) -> DataFrame:

@@ -1,62 +1,51 @@
 """Stretches of time that stay open for a while and then settle, though a late row may reopen them."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.times import interval, moment
-from fleetledger.scale.keyed import lookup, stack
+from fleetledger.functions import Expression
+from fleetledger.functions.times import epoch_micros, from_epoch_micros
+from fleetledger.scale.keyed import stack
 from fleetledger.session import in_parallel
 from fleetledger.sources.folders import materialize
-from fleetledger.sources.store import Store
-from fleetledger.streaming.tables import Period, TimedTable, WorkingTable
+from fleetledger.streaming.batches import Batches
+from fleetledger.streaming.tables import SortedTable, WorkingTable
 
 
-class Progress(NamedTuple):
-    """The latest time seen so far, and the length of the longest spell that has settled."""
-
-    clock: datetime | None = None
-    longest: timedelta = timedelta(0)
+class Spells:
+    """Rows that last from ``start`` to ``end``. Open ones pass from batch to batch; settled ones enter ``name``."""
 
-    def after(self, *times: datetime | None) -> "Progress":
-        return self._replace(clock=max(filter(None, (self.clock, *times)), default=None))
+    def __init__(
+        self, batches: Batches, name: str, schema: str, key: Sequence[str], start: str, end: str, is_settled: str
+    ):
+        self.batches, self.is_settled = batches, F.expr(is_settled)
+        self.open = WorkingTable(batches, f"open_{name}", schema)
+        self.settled = SortedTable(batches, name, schema, end, key, start)
 
+    @property
+    def clock(self) -> Column:
+        """The latest time seen so far."""
+        return from_epoch_micros(F.lit(self.batches.notes.get("clock")).cast("bigint"))
 
-class Spells:
-    """Rows that last from ``start`` to ``end``. Open ones pass from batch to batch; settled ones are filed by end."""
-
-    def __init__(self, results: Store, name: str, schema: str, start: str, end: str, is_settled: str):
-        self.length, self.is_settled = F.expr(f"{end} - {start}"), F.expr(is_settled)
-        self.open = WorkingTable(results, f"open_{name}", schema)
-        self.settled = TimedTable(results, name, schema, end)
-        self._progress = WorkingTable(results, "clock", "clock timestamp_ntz, longest interval day to second")
+    def advance_clock(self, rows: DataFrame, ts: str) -> None:
+        self.batches.notes["clock"] = rows.select(epoch_micros(F.greatest(F.max(ts), self.clock))).first()[0]
 
     def read(self) -> DataFrame:
         """All current rows."""
         return stack(self.open.read(), self.settled.read())
 
-    def progress(self, before: int) -> Progress:
-        return Progress(*self._progress.read(before).first()) if before else Progress()
-
-    def recall(self, before: int, progress: Progress, periods: Sequence[Period], keys: DataFrame) -> DataFrame:
-        """All open rows, and the settled rows with one of the ``keys`` that may overlap one of the ``periods``."""
-        if not before:
+    def recall(self, events: DataFrame, first: Expression, last: Expression) -> DataFrame:
+        """All open rows, and the settled ones that may overlap an event of their key."""
+        if not self.batches.number:
             return self.open.empty
-        reach = [(first, last + min(progress.longest, datetime.max - last)) for first, last in periods]
-        filed = lookup(self.settled.during(before, reach), keys.distinct(), keys.columns, "left_semi")
-        return materialize(stack(self.open.read(before), filed))
+        return materialize(stack(self.open.read(), self.settled.near(events, first, last)))
 
-    def store(self, batch_id: int, progress: Progress, old: DataFrame, new: DataFrame) -> None:
+    def store(self, old: DataFrame, new: DataFrame) -> None:
         """Replace the recalled rows ``old`` by ``new``."""
-        settled = new.where(self.is_settled)
-        longest = F.greatest(F.max(self.length), interval(progress.longest))
-        marks = settled.select(moment(progress.clock).alias("clock"), longest.alias("longest"))
         in_parallel(
             new.sparkSession,
-            lambda: self.open.write(batch_id, new.where(~self.is_settled)),
-            lambda: self.settled.revise(batch_id, old.where(self.is_settled), settled),
-            lambda: self._progress.write(batch_id, marks),
+            lambda: self.open.write(new.where(~self.is_settled)),
+            lambda: self.settled.revise(old.where(self.is_settled), new.where(self.is_settled)),
         )

@@ -1,220 +1,135 @@
-"""Parquet tables that a stream writes one micro-batch at a time, and the loop that feeds them.
+"""Parquet tables that a stream writes, with one new folder per micro-batch however much time the batch covers."""
 
-Every batch gets folders of its own, which are written once. A batch works from the tables as they were ``before`` it,
-so replaying it after a stop computes the same rows and adds only the folders that are still missing.
-"""
-
-from collections.abc import Callable, Sequence
-from datetime import datetime
-from urllib.parse import quote, unquote
+from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions import Expression, as_column
-from fleetledger.functions.predicates import within
-from fleetledger.functions.times import MINUTE, floor_to
-from fleetledger.scale.keyed import last_per_key, stack
-from fleetledger.session import in_parallel
-from fleetledger.sources.folders import Folder, short_lived_tables
-from fleetledger.sources.store import Store
-
-# A stretch of time with both ends included.
-Period = tuple[datetime, datetime]
-
-# Every so many batches a keyed table is written out whole, which bounds the number of folders that a read merges.
-BATCHES_PER_SNAPSHOT = 16
-
-
-def progress_path(results: Store) -> str:
-    """Where Spark keeps a stream's offsets and state."""
-    return (results.folder / "_progress").path
-
-
-def catch_up(stream: DataFrame, results: Store, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    """Pass every new micro-batch of ``stream`` to ``handle``, keeping the progress made in ``results``."""
-
-    def attempt(batch: DataFrame, batch_id: int) -> None:
-        replaced = _replaced_by(results, batch_id)
-        for name in replaced.names():
-            (replaced / name).move_unless_present(results.folder / unquote(name))
-        with short_lived_tables(results.spark):
-            handle(batch, batch_id)
-
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress_path(results))
-    writer.foreachBatch(attempt).trigger(availableNow=True).start().awaitTermination()
-
-
-def periods_of(rows: DataFrame, start: Expression, end: Expression | None = None) -> list[Period]:
-    """The time that the rows cover, as one period for each minute in which any of them starts."""
-    ends = rows.select(as_column(start).alias("first"), as_column(start if end is None else end).alias("last")).dropna()
-    by_minute = ends.groupBy(floor_to("first", MINUTE)).agg(F.min("first"), F.max("last"))
-    return [(first, last) for _, first, last in by_minute.collect()]
-
+from fleetledger.functions.times import epoch_micros
+from fleetledger.scale.keyed import lookup, rows_not_in, stack, summarize
+from fleetledger.sources.changes import BATCHES_PER_SUMMARY, last_changes, read_changes
+from fleetledger.streaming.batches import Batches
 
-def columns_of(rows: DataFrame, *names: str) -> str:
-    """The schema of the named columns."""
-    types = dict(rows.dtypes)
-    return ", ".join(f"{name} {types[name]}" for name in names)
+# Files are sorted by slots of 2**26 microseconds, which is about a minute, and within each slot by key.
+SLOT_BITS = 26
 
+# A lookup asks Parquet for at most so many ranges. If its rows lie in more slots, neighbouring slots share a range.
+MAX_RANGES = 32
 
-def _replaced_by(results: Store, batch_id: int) -> Folder:
-    """Where a batch sets aside the folders that it replaces. A replay of the batch first puts them back."""
-    return results.folder / "_replaced" / f"batch={batch_id}"
 
-
-def _rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
-    boxed, boxed_others = (side.selectExpr("struct(*) AS row") for side in (rows, others))
-    return boxed.join(boxed_others, "row", "left_anti").selectExpr("row.*")
-
-
-class _StreamTable:
-    def __init__(self, results: Store, name: str, schema: str):
-        self.folder = results.folder / name
-        self.schema = schema
-        self.empty = results.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
-
-    def _scan(self, folders: Sequence[str], more_columns: str) -> DataFrame:
-        reader = self.folder.spark.read.schema(f"{self.schema}, {more_columns}").option("basePath", self.folder.path)
-        return reader.parquet(*((self.folder / name).path for name in folders))
-
-    def _batches(self) -> list[int]:
-        return [int(name.removeprefix("batch=")) for name in self.folder.names("batch=")]
+class StreamTable:
+    def __init__(self, batches: Batches, name: str, schema: str):
+        self.batches, self.name, self.schema = batches, name, schema
+        self.folder = batches.folder / name
+        self.empty = self.folder.scan(schema, [])
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.empty.dtypes))
 
+    def _add_folder(self, rows: DataFrame) -> None:
+        self.batches.move(self.batches.stage(rows.write), self.folder / f"batch={self.batches.number}")
 
-class WorkingTable(_StreamTable):
-    """What one batch hands to the next. Every batch writes it whole, so it must not grow with the stream's age."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows as the last batch left them, or the one before a given batch."""
-        last = max(self._batches(), default=-1) if before is None else before - 1
-        return self._scan([f"batch={last}"], "batch bigint").drop("batch") if last >= 0 else self.empty
+class WorkingTable(StreamTable):
+    """What one batch hands to the next. Every batch writes it whole, so it must not grow with the stream's age."""
 
-    def read_all(self, before: int) -> DataFrame:
-        """The rows of all earlier batches together."""
-        return self._scan([""], "batch bigint").where(F.col("batch") < before).drop("batch")
+    def read(self) -> DataFrame:
+        last = [f"batch={self.batches.number - 1}"] if self.batches.number else []
+        return self.folder.scan(self.schema, last).drop("batch")
 
-    def write(self, batch_id: int, rows: DataFrame) -> None:
-        self.folder.publish(f"batch={batch_id}", self._shaped(rows).write.parquet)
+    def write(self, rows: DataFrame) -> None:
+        self._add_folder(self._shaped(rows))
 
 
-class TimedTable(_StreamTable):
-    """A plain partitioned table, filed by the day and minute of its column ``time``, that holds each row once."""
+class KeyedTable(StreamTable):
+    """One current row per ``key``. Between summaries a batch writes only what it changes or removes."""
 
-    PARTITIONS = "day date, minute string, batch bigint"
+    def __init__(self, batches: Batches, name: str, schema: str, key: Sequence[str]):
+        super().__init__(batches, name, schema)
+        self.key = key
 
-    def __init__(self, results: Store, name: str, schema: str, time: str = "ts"):
-        super().__init__(results, name, schema)
-        self.results, self.name, self.time = results, name, time
+    def read(self) -> DataFrame:
+        return last_changes(read_changes(self.folder, self.schema), self.key).where("removed IS NULL").drop("removed")
+
+    def merge(self, rows: DataFrame, *removed: DataFrame) -> None:
+        """Insert or replace ``rows``, and take out the ``removed`` ones. Every batch must call this once."""
+        changes = stack(self._shaped(rows), *(self._shaped(gone).selectExpr("*", "true AS removed") for gone in removed))
+        if (number := self.batches.number) and number % BATCHES_PER_SUMMARY == 0:
+            earlier = read_changes(self.folder, self.schema)
+            changes = last_changes(stack(earlier, changes.withColumn("batch", F.lit(number))), self.key)
+        self._add_folder(changes)
+
+
+class SortedTable(StreamTable):
+    """A plain table that holds each row once, in files sorted by ``end``, which is ``seq`` or a time.
+
+    A row may cover a stretch from ``start`` on, and a ``key`` begins with the cluster. Lookups are filters that
+    Parquet's statistics answer. Spark pushes none on zone-less timestamps down, so a time is also stored in epoch
+    microseconds. A batch's folder lies under its greatest ``end``, so that lookups need not open the older ones at all.
+    """
+
+    def __init__(
+        self, batches: Batches, name: str, schema: str, end: str = "seq", key: Sequence[str] = (), start: str = ""
+    ):
+        super().__init__(batches, f"{name}.parquet", schema)
+        self.end, self.key = end, key
+        self._number, suffix = (as_column, "") if end == "seq" else (epoch_micros, "_us")
+        self._from, self._to = (start or end) + suffix, end + suffix
+        self._numbers = {column + suffix: self._number(column) for column in (start or end, end) if suffix}
 
     def read(self) -> DataFrame:
-        """All current rows."""
-        return self._rows_in(self.folder.names("day=")).select(self.empty.columns)
-
-    def during(self, before: int, periods: Sequence[Period]) -> DataFrame:
-        """The rows that earlier batches filed under the minutes of these periods. No other minute is opened."""
-        return self._rows_in(self._minutes(periods)).where(F.col("batch") < before).select(self.empty.columns)
-
-    def beside(self, before: int, rows: DataFrame) -> DataFrame:
-        """The rows that earlier batches filed under the same minutes as ``rows``."""
-        return self.during(before, periods_of(rows, self.time)) if before else self.empty
-
-    def unseen(self, before: int, rows: DataFrame) -> DataFrame:
-        """The rows whose ``seq`` no earlier batch filed. A copy has its original's time, however late it comes."""
-        if not before:
-            return rows
-        extent = rows.selectExpr("min(seq)", "max(seq)")
-        filed, seqs = in_parallel(self.folder.spark, lambda: self.beside(before, rows), extent.first)
-        return rows.join(filed.where(within("seq", *seqs)).select("seq"), "seq", "left_anti")
-
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """File a batch's rows."""
-        staged, time = self.folder.staging_place(), self.time
-        minute = f"lpad(100 * hour({time}) + minute({time}), 4, '0') AS minute"
-        dated = self._shaped(rows).selectExpr("*", f"CAST({time} AS date) AS day", minute)
-        dated.hint("rebalance", "day", "minute").write.partitionBy("day", "minute").parquet(staged.path)
-        for day in staged.names("day="):
-            for place in (f"{day}/{minute}" for minute in (staged / day).names("minute=")):
-                (staged / place).move_unless_present(self.folder / f"{place}/batch={batch_id}")
-
-    def revise(self, batch_id: int, old: DataFrame, new: DataFrame) -> None:
-        """Replace the stored rows ``old`` by ``new``. Neither may still depend on this table's files.
-
-        Rows that are in both stay where they are. A folder that holds a changed row is set aside, and its other rows
-        are filed again.
-        """
+        return self.folder.scan(self.schema).select(self.empty.columns)
+
+    def near(self, events: DataFrame, first: Expression, last: Expression) -> DataFrame:
+        """The rows that overlap an event of their key, which lasts from ``first`` to ``last``, and some in between."""
+        rows, reaching = self._around(events, first, last)
+        if self.key:
+            reach = summarize(reaching, self.key, _first="min(_first)", _last="max(_last)")
+            rows = lookup(rows, reach, self.key, "inner").where(f"{self._to} >= _first AND {self._from} <= _last")
+        return rows.select(self.empty.columns)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key and ``end`` no earlier batch has stored."""
+        identity = [*self.key, self.end]
+        return rows.join(self._around(rows, self.end, self.end)[0].select(identity), identity, "left_anti")
+
+    def append(self, rows: DataFrame, *kept: DataFrame) -> None:
+        numbered = self._shaped(rows).withColumns(self._numbers)
+        filed = stack(numbered.withColumn("until", numbered.selectExpr(f"zeroifnull(max({self._to}))").scalar()), *kept)
+        arranged = filed.orderBy("until", F.shiftright(self._to, SLOT_BITS), *self.key, self._to)
+        staged = self.batches.stage(arranged.write.partitionBy("until"))
+        for name in staged.names("until="):
+            self.batches.move(staged / name, self.folder / f"{name}/batch={self.batches.number}")
+
+    def revise(self, old: DataFrame, new: DataFrame) -> None:
+        """Replace the stored rows ``old`` by ``new``. A file that loses a row goes to ``_replaced``, and is refiled."""
         old, new = self._shaped(old), self._shaped(new)
-        outdated = _rows_not_in(old, new)
-        holders = self._holders(batch_id, outdated) if batch_id else []
-        neighbours = _rows_not_in(self._rows_in(holders).select(self.empty.columns), outdated)
-        self.append(batch_id, _rows_not_in(new, old).union(neighbours))
-        for place in holders:
-            aside = _replaced_by(self.results, batch_id) / quote(f"{self.name}/{place}", safe="=")
-            (self.folder / place).move_unless_present(aside)
-
-    def _holders(self, before: int, rows: DataFrame) -> list[str]:
-        filed = self._rows_in(self._minutes(periods_of(rows, self.time))).where(F.col("batch") < before)
-        place = "concat('day=', day, '/minute=', minute, '/batch=', batch) AS place"
-        located = filed.selectExpr(f"struct({', '.join(rows.columns)}) AS row", place)
-        holding = located.join(rows.selectExpr("struct(*) AS row"), "row", "left_semi")
-        return [place for (place,) in holding.select("place").distinct().collect()]
-
-    def _minutes(self, periods: Sequence[Period]) -> list[str]:
-        ends = [[(f"day={end.date()}", f"minute={end:%H%M}") for end in period] for period in periods]
-        found = []
-        for day in self.folder.names("day=") if ends else ():
-            reaching = [(first, last) for first, last in ends if first[0] <= day <= last[0]]
-            for minute in (self.folder / day).names("minute=") if reaching else ():
-                if any(first <= (day, minute) <= last for first, last in reaching):
-                    found.append(f"{day}/{minute}")
-        return found
-
-    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
-        if folders:
-            return self._scan(folders, self.PARTITIONS)
-        return self.empty.selectExpr("*", "NULL AS day", "NULL AS minute", "NULL AS batch")
-
-
-class KeyedTable(_StreamTable):
-    """One current row per worker or job. Between snapshots a batch writes only what it changes or removes."""
-
-    def __init__(self, results: Store, name: str, schema: str, key: Sequence[str], initial: DataFrame | None = None):
-        super().__init__(results, name, schema)
-        self.key = list(key)
-        self.initial = self.empty if initial is None else self._shaped(stack(self.empty, initial))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a given batch."""
-        batches = [batch for batch in self._batches() if before is None or batch < before]
-        if not batches:
-            return self.initial
-        newest = max(filter(self._is_snapshot, batches))
-        snapshot = self._scan([f"batch={newest}"], "batch bigint").drop("batch")
-        later = [f"batch={batch}" for batch in batches if batch > newest]
-        if not later:
-            return snapshot
-        changes = self._scan(later, "removed boolean, batch bigint")
-        return self._overlay(snapshot, last_per_key(changes, self.key, "batch"))
-
-    def merge(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` and take out the keys of ``removed``."""
-        removals = (self.empty if removed is None else removed).selectExpr(*self.key, "true AS removed")
-        changes = stack(self._shaped(rows), removals)
-        content = self._overlay(self.read(batch_id), changes) if self._is_snapshot(batch_id) else changes
-        self.folder.publish(f"batch={batch_id}", content.write.parquet)
-
-    def revise(self, batch_id: int, old: DataFrame, new: DataFrame) -> None:
-        """Replace the part ``old`` of the table by ``new``, writing only the difference."""
-        old, new = self._shaped(old), self._shaped(new)
-        self.merge(batch_id, _rows_not_in(new, old), old.join(new, self.key, "left_anti"))
-
-    def _overlay(self, table: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = table.join(changes.selectExpr(*self.key), self.key, "left_anti")
-        return changes.where("removed IS NULL").selectExpr(*self.empty.columns).unionByName(untouched)
-
-    @staticmethod
-    def _is_snapshot(batch_id: int) -> bool:
-        return batch_id % BATCHES_PER_SNAPSHOT == 0
+        outdated = rows_not_in(old, new)
+        boxed = f"struct({', '.join(old.columns)}) AS row"
+        nearby = self._around(outdated, self.end, self.end)[0].selectExpr(boxed, "file")
+        holding = nearby.join(outdated.selectExpr(boxed), "row", "left_semi").select("file").distinct()
+        files = [file for (file,) in holding.collect()]
+        self.append(rows_not_in(new, old), rows_not_in(self._rows_in(files).drop("batch", "file"), outdated))
+        for file in files:
+            self.batches.move(self.folder / file, self.batches.folder / f"_replaced/{self.name}/{file}")
+
+    def _around(self, events: DataFrame, first: Expression, last: Expression) -> tuple[DataFrame, DataFrame]:
+        """The stored rows in a few ranges that cover the events, and the events that reach back to any stored row."""
+        ends = [int(name.removeprefix("until=")) for name in self.folder.names("until=")]
+        placed = events.select(*self.key, self._number(first).alias("_first"), self._number(last).alias("_last"))
+        if not ends:
+            return self._rows_in([]), placed
+        reaching, cluster = placed.where(F.col("_first") <= max(ends)), "cluster_id" if self.key else "0"
+        extent = [*map(F.expr, ("min(_first)", "max(_last)", f"min({cluster})", f"max({cluster})"))]
+        grids = (reaching.groupBy(F.shiftright("_first", bits)).agg(*extent) for bits in count(SLOT_BITS, 6))
+        ranges = next(found for grid in grids if len(found := grid.take(MAX_RANGES + 1)) <= MAX_RANGES)
+        test = f"{self._to} >= {{1}} AND {self._from} <= {{2}} AND {cluster} BETWEEN {{3}} AND {{4}}"
+        rows = self._rows_in([f"until={end}" for end in ends if any(end >= bounds[1] for bounds in ranges)])
+        return rows.where(" OR ".join(test.format(*bounds) for bounds in ranges) or "false"), reaching
+
+    def _rows_in(self, names: Sequence[str]) -> DataFrame:
+        schema = ", ".join((self.schema, *(f"{name} bigint" for name in (*self._numbers, "until", "batch"))))
+        file = "concat('until=', until, '/batch=', batch, '/', _metadata.file_name)" if names else "''"
+        return self.folder.scan(schema, names).selectExpr("*", f"{file} AS file")

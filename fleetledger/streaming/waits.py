@@ -5,16 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.times import moment
 from fleetledger.scale.keyed import first_signal, stack
 from fleetledger.session import in_parallel
 from fleetledger.sources.folders import materialize
-from fleetledger.sources.store import Store
+from fleetledger.streaming.batches import Batches
 from fleetledger.streaming.spells import Spells
-from fleetledger.streaming.tables import TimedTable, columns_of, periods_of
+from fleetledger.streaming.tables import SortedTable
 
-# The last instant at which a signal would still change a wait.
-DECIDED_AT = "greatest(opens, least(matched_at, closes))"
+# decided_at is the last instant at which a signal would still change a wait.
+RESULT_COLUMNS = "matched_at timestamp_ntz, decided_at timestamp_ntz, state string"
 
 
 class Waits:
@@ -27,38 +26,38 @@ class Waits:
     end. It enters the table ``name`` when it is no longer open, and is replaced there only if a late signal changes it.
     """
 
-    def __init__(self, results: Store, name: str, events: DataFrame, key: Sequence[str]):
+    def __init__(self, batches: Batches, name: str, events: DataFrame, key: Sequence[str]):
         self.key = key
-        self.columns = [column for column in events.columns if column not in ("ts", "is_signal")]
-        schema = f"{columns_of(events, *self.columns)}, matched_at timestamp_ntz, state string"
-        self.spells = Spells(results, name, schema, "opens", DECIDED_AT, is_settled="state <> 'open'")
-        self.signals = TimedTable(results, "signals", columns_of(events, *key, "ts"))
-        self.arrived = TimedTable(results, "arrivals", columns_of(events, "seq", "opens"), "opens")
+        self.columns = events.drop("ts", "is_signal").columns
+        schema = f"{_columns_of(events, *self.columns)}, {RESULT_COLUMNS}"
+        self.spells = Spells(batches, name, schema, key, "opens", "decided_at", is_settled="state <> 'open'")
+        self.signals = SortedTable(batches, "signals", _columns_of(events, *key, "ts"), "ts", key)
 
-    def advance(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    def advance(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Take in a batch. Returns the waits that it could affect, as they were and as they are now."""
-        spark, new_signals = batch.sparkSession, batch.where("is_signal").select(*self.key, "ts")
-        progress, (latest,), signalled, arrivals = in_parallel(
-            spark,
-            lambda: self.spells.progress(batch_id),
-            batch.selectExpr("max(ts)").first,
-            lambda: periods_of(new_signals, "ts"),
-            lambda: materialize(self.arrived.unseen(batch_id, batch.where("opens IS NOT NULL").select(self.columns))),
-        )
-        now = progress.after(latest)
-        old = self.spells.recall(batch_id, progress, signalled, new_signals.select(*self.key))
-        # Stored waits have met the earlier signals already, so only new ones look back.
-        behind = arrivals.where(F.col("opens") <= moment(progress.clock)).where("opens <= closes")
-        earlier = self.signals.during(batch_id, periods_of(behind, "opens", F.least("closes", moment(progress.clock))))
-
-        found = first_signal(stack(arrivals, old), stack(new_signals, earlier), self.key, "opens", "closes", "found")
-        overdue = F.col("closes") < moment(now.clock)
-        state = F.when(F.isnotnull("matched_at"), "matched").when(overdue, "missed").otherwise("open")
-        new = materialize(found.withColumn("matched_at", F.least("matched_at", "found")).withColumn("state", state))
-        in_parallel(
-            spark,
-            lambda: self.spells.store(batch_id, now, old, new),
-            lambda: self.signals.append(batch_id, new_signals),
-            lambda: self.arrived.append(batch_id, arrivals),
+        signals = batch.where("is_signal").select(*self.key, "ts")
+        return in_parallel(batch.sparkSession, lambda: self._match(batch, signals), lambda: self.signals.append(signals))[0]
+
+    def _match(self, batch: DataFrame, signals: DataFrame) -> tuple[DataFrame, DataFrame]:
+        arrivals, at = batch.where("opens IS NOT NULL").select(self.columns), "coalesce(opens, ts)"
+        # Stored waits have met the earlier signals already, so only arrivals look back. A redelivered wait recalls its
+        # stored row and comes to the same result, and the two then count once.
+        old, earlier, _ = in_parallel(
+            batch.sparkSession,
+            lambda: self.spells.recall(batch.where("is_signal OR opens IS NOT NULL"), at, at),
+            lambda: self.signals.near(arrivals, "opens", "closes"),
+            lambda: self.spells.advance_clock(batch, "ts"),
         )
+        found = first_signal(stack(arrivals, old), stack(signals, earlier), self.key, "opens", "closes", "found")
+        overdue = F.col("closes") < self.spells.clock
+        verdict = {
+            "state": F.when(F.isnotnull("matched_at"), "matched").when(overdue, "missed").otherwise("open"),
+            "decided_at": F.expr("greatest(opens, least(matched_at, closes))"),
+        }
+        new = materialize(found.withColumn("matched_at", F.least("matched_at", "found")).withColumns(verdict))
+        self.spells.store(old, new)
         return old, new
+
+
+def _columns_of(rows: DataFrame, *names: str) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.select(*names).dtypes)

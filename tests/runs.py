@@ -8,6 +8,8 @@ The tables go by these names:
     the tables of :mod:`tests.awkward`, with hot keys sliced.
 ``trickled``
     the same rows, but the feeds arrive shuffled in several files, and the stream is stopped in mid-batch and restarted.
+``in_turn``
+    like ``trickled``, but the files keep the order of ``seq``, and each repeats some rows of those before it.
 ``steady``
     the fleet of :mod:`tests.steady`, streamed a minute at a time.
 ``by_hand``
@@ -18,7 +20,7 @@ The tables go by these names:
 
 import inspect
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -32,12 +34,12 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from fleetledger.catalog import JOBS
 from fleetledger.scale.hot_keys import GROUP_ROWS_SETTING
+from fleetledger.sources.folders import Folder
 from fleetledger.sources.schemas import SCHEMAS
-from fleetledger.streaming import tables as stream_tables
 from tests.awkward import AwkwardTables
 from tests.by_hand import CASES
 from tests.steady import write_steady_fleet
-from tests.support import arrow_table, physical_plan, read_rows, write_store
+from tests.support import arrow_table, deliver_file, physical_plan, read_rows, write_store
 
 STREAMED_FEEDS = ("heartbeats", "worker_requests", "job_requests", "message_sends")
 FILES_PER_FEED = 3
@@ -54,8 +56,9 @@ def assert_scalable(plan: str) -> None:
     assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
 
 
-def rows_under(folder: Path) -> int:
-    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+def rows_under(place: Path) -> int:
+    files = [place] if place.is_file() else place.rglob("part-*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
 
 
 @dataclass(frozen=True)
@@ -67,12 +70,17 @@ class Run:
     target: Path
     table: pa.Table
     plan: str
-    rows_read_back: Counter[int]
+    rows_read_back: list[tuple[int, int]]
 
     @property
     def report(self) -> list[dict]:
         return self.table.to_pylist()
 
+    @property
+    def chain(self) -> list[str]:
+        """The source for a job that follows this one."""
+        return [str(self.target), self.source]
+
     def input(self, table: str) -> list[dict]:
         return read_rows(self.source, table)
 
@@ -84,7 +92,7 @@ class Runner:
     def __init__(self, spark: SparkSession, slicing_spark: SparkSession, data_folder: Path, scratch: Path):
         self.spark, self.slicing_spark, self.data_folder, self.scratch = spark, slicing_spark, data_folder, scratch
         self.awkward = AwkwardTables(seed=1).build()
-        self.rows_read_back: dict[Path, Counter[int]] = defaultdict(Counter)
+        self.rows_read_back: dict[Path, list[tuple[int, int]]] = defaultdict(list)
         self.made = {
             "awkward": write_store(scratch / "awkward", self.awkward),
             "empty": write_store(scratch / "empty", {}),
@@ -96,31 +104,28 @@ class Runner:
 
         Keyed tables are not counted, as they have one row per worker or job however long the stream runs.
         """
-        write, scan = DataFrameWriter.parquet, stream_tables._StreamTable._scan
+        write, scan = DataFrameWriter.parquet, Folder.scan
 
         def checked_write(writer: DataFrameWriter, *arguments, **options) -> None:
             if writer._spark.conf.get(GROUP_ROWS_SETTING, None):
                 assert_scalable(writer._df._jdf.queryExecution().sparkPlan().toString())
             write(writer, *arguments, **options)
 
-        def counted_scan(table, folders: list[str], more_columns: str):
-            place = Path(table.folder.path)
-            if place.parent.name.endswith("steady") and not isinstance(table, stream_tables.KeyedTable):
-                batch_id = len(list((place.parent / "_progress" / "commits").glob("[0-9]*")))
-                self.rows_read_back[place.parent].update({batch_id: sum(rows_under(place / name) for name in folders)})
-            return scan(table, folders, more_columns)
-
-        with (
-            patch.object(DataFrameWriter, "parquet", checked_write),
-            patch.object(stream_tables._StreamTable, "_scan", counted_scan),
-        ):
+        def counted_scan(folder: Folder, schema: str, names: list[str] | None = None):
+            place = Path(folder.path)
+            if names and place.parent.name.endswith("steady") and "removed boolean" not in schema:
+                batch_id = len(list((place.parent / "_commits").glob("[0-9]*")))
+                self.rows_read_back[place.parent].append((batch_id, sum(rows_under(place / name) for name in names)))
+            return scan(folder, schema, names)
+
+        with patch.object(DataFrameWriter, "parquet", checked_write), patch.object(Folder, "scan", counted_scan):
             yield
 
     def run(self, job: str, tables: str) -> Run:
         target = self.scratch / f"{job}-{tables}"
         arguments = {"target": str(target)} if "target" in inspect.signature(JOBS[job]).parameters else {}
-        if tables == "trickled":
-            source = self._interrupted_start(job, target)
+        if tables in ("trickled", "in_turn"):
+            source = self._interrupted_start(job, target, shuffled=tables == "trickled")
         elif tables == "steady":
             source, arguments["files_per_batch"] = write_steady_fleet(self.scratch / f"{job}-minutes"), 1
         elif tables == "by_hand":
@@ -130,24 +135,26 @@ class Runner:
         report = JOBS[job](self.slicing_spark if tables == "awkward" else self.spark, source, **arguments)
         return Run(job, source, target, report.toArrow(), physical_plan(report), self.rows_read_back[target])
 
-    def _interrupted_start(self, job: str, target: Path) -> str:
+    def _interrupted_start(self, job: str, target: Path, shuffled: bool) -> str:
         """Stream all files but one, leave things as a stop just before the last commit would, and add that file."""
-        source = self.scratch / f"{job}-arrivals"
+        source = self.scratch / f"{target.name}-arrivals"
         source.mkdir()
         for table in SCHEMAS.keys() - STREAMED_FEEDS:
             pq.write_table(arrow_table(table, self.awkward[table]), source / f"{table}.parquet")
         for part in range(FILES_PER_FEED - 1):
-            self._deliver_file(source, part)
+            self._deliver_files(source, part, shuffled)
         JOBS[job](self.spark, str(source), str(target), files_per_batch=1)
         for mark in (target / "_progress" / "commits").glob(f"*{FILES_PER_FEED - 2}*"):
             mark.unlink()
-        self._deliver_file(source, FILES_PER_FEED - 1)
+        self._deliver_files(source, FILES_PER_FEED - 1, shuffled)
         return str(source)
 
-    def _deliver_file(self, source: Path, part: int) -> None:
+    def _deliver_files(self, source: Path, part: int, shuffled: bool) -> None:
         for feed in STREAMED_FEEDS:
             rows = random.Random(0).sample(self.awkward[feed], len(self.awkward[feed]))
-            (source / f"{feed}.parquet").mkdir(exist_ok=True)
-            pq.write_table(
-                arrow_table(feed, rows[part::FILES_PER_FEED]), source / f"{feed}.parquet" / f"{part}.parquet"
-            )
+            if shuffled:
+                deliver_file(source, feed, rows[part::FILES_PER_FEED])
+            else:
+                rows.sort(key=lambda row: row["seq"])
+                start, stop = (len(rows) * cut // FILES_PER_FEED for cut in (part, part + 1))
+                deliver_file(source, feed, rows[start:stop] + rows[:start:9])

@@ -8,21 +8,35 @@ import pyarrow.parquet as pq
 from tests.support import arrow_table, at
 
 MINUTES = 17
+LATENESS = 2
 
 # What happens in each minute, with ts as the second within it.
 EVERY_MINUTE = {
     "heartbeats": [
         *({"worker": "w", "ts": second, "kind": "poll"} for second in (0, 20, 40)),
-        {"worker": "flaky", "ts": 5, "kind": "ping"},
+        *({"worker": worker, "ts": 5, "kind": "ping"} for worker in ("flaky", "tardy")),
+    ],
+    "message_sends": [
+        {"worker": worker, "ts": 30, "cmd": "start", "valid_msec": 15_000} for worker in ("w", "flaky", "tardy")
     ],
-    "message_sends": [{"worker": worker, "ts": 30, "cmd": "start", "valid_msec": 15_000} for worker in ("w", "flaky")],
     "job_requests": [
-        {"uuid": "a", "ts": 1, "op": "assign", "worker": "flaky"},
+        *({"uuid": uuid, "ts": 1, "op": "assign", "worker": worker} for uuid, worker in zip("ab", ("flaky", "tardy"))),
         *({"uuid": uuid, "ts": 10, "op": "set_status", "status": "error"} for uuid in "abc"),
     ],
     "worker_requests": [{"name": name, "ts": 2, "op": "set_status", "arg": "alive"} for name in ("w", "stranger")],
 }
 
+# What also happens in each minute, but arrives LATENESS minutes later and overturns what was stored by then.
+ALWAYS_LATE = {
+    "heartbeats": [{"worker": "tardy", "ts": 33, "kind": "poll"}],
+    "message_sends": [{"worker": "w", "ts": 2, "cmd": "stop", "valid_msec": 30_000}],
+    "job_requests": [
+        {"uuid": "b", "ts": 2, "op": "set_status", "status": "running", "worker": "tardy"},
+        {"uuid": "e", "ts": 3, "op": "set_status", "status": "error"},
+    ],
+    "worker_requests": [{"name": "flaky", "ts": 3, "op": "set_status", "arg": "closing"}],
+}
+
 # What arrives last of all, though it happened in the first minute.
 VERY_LATE = {
     "heartbeats": [{"worker": "flaky", "ts": 35, "kind": "poll"}],
@@ -39,13 +53,20 @@ def write_steady_fleet(folder: Path) -> str:
     folder.mkdir()
     workers = [{"id": n, "name": name, "status": "alive", "last_ping": at(0)} for n, name in enumerate(("w", "flaky"))]
     jobs = [{"id": n, "uuid": uuid, "status": "running", "worker": "flaky"} for n, uuid in enumerate("abc")]
-    for table, rows in (("workers", workers), ("jobs", jobs)):
+    stored = {"workers": workers, "jobs": jobs, "messages": [], "worker_history": [], "job_history": []}
+    for table, rows in stored.items():
         pq.write_table(arrow_table(table, rows), folder / f"{table}.parquet")
     for feed in EVERY_MINUTE:
         (folder / f"{feed}.parquet").mkdir()
-        for turn, events in enumerate([*[EVERY_MINUTE[feed]] * MINUTES, VERY_LATE[feed]]):
-            start = 60 * (turn % MINUTES)
-            rows = [{**event, "seq": 10 * turn + n, "ts": at(start + event["ts"])} for n, event in enumerate(events)]
-            pq.write_table(arrow_table(feed, rows), path := folder / f"{feed}.parquet" / f"{turn}.parquet")
+        for turn in range(MINUTES + 1):
+            redelivered = _arrivals(feed, turn - 1)[-1:] if turn else []
+            path = folder / f"{feed}.parquet" / f"{turn}.parquet"
+            pq.write_table(arrow_table(feed, _arrivals(feed, turn) + redelivered), path)
             os.utime(path, (turn + 1, turn + 1))
     return str(folder)
+
+
+def _arrivals(feed: str, turn: int) -> list[dict]:
+    by_minute = {turn - LATENESS: ALWAYS_LATE, turn: EVERY_MINUTE} if turn < MINUTES else {0: VERY_LATE}
+    events = [(minute, event) for minute, script in by_minute.items() if minute >= 0 for event in script[feed]]
+    return [{**row, "seq": 10 * turn + n, "ts": at(60 * minute + row["ts"])} for n, (minute, row) in enumerate(events)]

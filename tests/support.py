@@ -52,6 +52,13 @@ def write_store(folder: Path, tables: Tables) -> str:
     return str(folder)
 
 
+def deliver_file(folder: Path, table: str, rows: Iterable[dict]) -> Path:
+    """Add one more file to a table that is a folder."""
+    (place := folder / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), file := place / f"{len(list(place.iterdir()))}.parquet")
+    return file
+
+
 def read_rows(folder: str | Path, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 

@@ -140,12 +140,6 @@ def test_a_drained_id_is_never_handed_out_again(spark, tmp_path):
     assert pick(read_rows(sent, "rejected"), "seq", "reason") == [(62, "validity_out_of_range")]
 
 
-def test_the_sink_appends_each_source_once(spark, tmp_path):
-    sources = [write_store(tmp_path / str(n), {"messages": [{"id": n}]}) for n in (1, 2)]
-    held = [pick(rows_of(datasets.table_sink(spark, source, str(tmp_path / "sink"))), "id") for source in sources * 2]
-    assert held == [[(1,)], *[[(1,), (2,)]] * 3]
-
-
 def test_a_subject_is_looked_up_in_its_own_bucket_after_overlapping_loads(spark, tmp_path):
     log, index = [{"id": n, "uuid": f"job {n % 8}", "ts": at(n // 16)} for n in range(40)], str(tmp_path / "index")
     for buckets, part in enumerate((log[15:], log[:25]), 4):

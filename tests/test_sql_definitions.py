@@ -5,7 +5,10 @@ from tests.runs import Run, assert_scalable, ran
 from tests.support import assert_same_table, run_sql
 
 DEFINED = [name for name, job in JOBS.items() if defining_sql(job)]
-EXACT_STREAMS = [name for name in DEFINED if name.startswith("stream_") and name != "stream_final_timeouts"]
+
+# One of these drops rows behind its watermark, and the other applies calls as they arrive.
+ORDER_BOUND = ("stream_final_timeouts", "stream_live_store")
+EXACT_STREAMS = [name for name in DEFINED if name.startswith("stream_") and name not in ORDER_BOUND]
 
 
 @ran(*EXACT_STREAMS, on="trickled")

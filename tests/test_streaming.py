@@ -1,63 +1,27 @@
-"""The tables behind the streaming jobs. Their results are checked against SQL in ``test_sql_definitions``."""
+"""What the streaming jobs store. Their results are checked against SQL in ``test_sql_definitions``."""
 
 from collections import Counter
 from datetime import timedelta
 
-import pyarrow.parquet as pq
-
 from fleetledger.catalog import JOBS, defining_sql
-from fleetledger.sources.schemas import ddl
+from fleetledger.plans import history, jobs, workers
+from fleetledger.sources.changes import BATCHES_PER_SUMMARY
 from fleetledger.sources.store import Store
-from fleetledger.streaming import liveness, tables
+from fleetledger.streaming import liveness
 from tests.one_by_one import OneByOne, in_order
 from tests.runs import Run, ran, rows_under
-from tests.steady import MINUTES
-from tests.support import arrow_table, assert_same_rows, assert_same_table, at, frame, pick, rows_of, run_sql
-
-
-def test_a_keyed_table_merges_changes_snapshots_and_ignores_a_replay(spark, tmp_path):
-    def rows(*pairs: tuple[int, str]):
-        return spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, pairs))} AS given(id, value)")
-
-    def content(before: int | None = None) -> list[tuple]:
-        return pick(rows_of(table.read(before)), "id", "value")
-
-    table = tables.KeyedTable(
-        Store(spark, str(tmp_path)), "table", "id int, value string", ["id"], rows((1, "a"), (2, "b"))
-    )
-    table.merge(0, rows((3, "c")))
-    table.revise(1, old=rows((1, "a"), (2, "b")), new=rows((2, "B")))
-    table.merge(1, rows((2, "replayed")))
-    assert content(before=1) == [(1, "a"), (2, "b"), (3, "c")]
-    assert content() == [(2, "B"), (3, "c")]
-    table.merge(tables.BATCHES_PER_SNAPSHOT, rows((1, "back")))
-    snapshot = pq.read_table(tmp_path / "table" / f"batch={tables.BATCHES_PER_SNAPSHOT}").to_pylist()
-    assert content() == pick(snapshot, "id", "value") == [(1, "back"), (2, "B"), (3, "c")]
-
-
-def test_a_log_recognises_copies_by_reading_only_their_minutes(spark, tmp_path):
-    def beats(*minutes: int):
-        return frame(spark, "heartbeats", *({"seq": minute, "ts": at(minute * 60)} for minute in minutes))
-
-    log = tables.TimedTable(Store(spark, str(tmp_path)), "log", ddl("heartbeats"))
-    for _ in range(2):
-        log.append(0, beats(0, 1, 2))
-    log.append(1, log.unseen(1, beats(2, 3)))
-    assert pick(rows_of(log.read()), "seq") == [(0,), (1,), (2,), (3,)]
-    assert {file.split("/")[-3] for file in log.beside(2, beats(1)).inputFiles()} == {"minute=0001"}
+from tests.steady import LATENESS, MINUTES
+from tests.support import assert_same_rows, assert_same_table, at, deliver_file, pick, rows_of, run_sql, without
 
 
 def feeding(spark, folder, job, **arguments):
     """A function that delivers one more file of a worker's heartbeats, runs the job and gives the times of death."""
-    feed = folder / "source" / "heartbeats.parquet"
-    feed.mkdir(parents=True)
 
     def alerts_after(*seconds: int) -> list:
         beats = [{"seq": second, "worker": "w", "ts": at(second), "kind": "ping"} for second in seconds]
-        pq.write_table(arrow_table("heartbeats", beats), feed / f"{seconds[0]}.parquet")
-        return sorted(
-            row.dead_at for row in job(spark, str(feed.parent), str(folder / "target"), **arguments).collect()
-        )
+        deliver_file(folder / "source", "heartbeats", beats)
+        alerts = job(spark, str(folder / "source"), str(folder / "target"), **arguments)
+        return sorted(row.dead_at for row in alerts.collect())
 
     return alerts_after
 
@@ -77,14 +41,14 @@ def test_a_final_alert_waits_for_the_allowed_lateness_and_then_stands(spark, tmp
 
 @ran("stream_registry_changes", on="trickled")
 def test_every_report_is_logged_once_per_job_row(run: Run):
-    log = pq.read_table(run.target / "job_history").to_pylist()
+    log = run.output("job_history_added")
     assert len(set(pick(log, "seq", "job_id"))) == len(log)
     assert Counter(entry["job_id"] for entry in log) == Counter({row["id"]: row["n_logged"] for row in run.report})
 
 
 @ran("stream_worker_registry", on="trickled")
 def test_every_applied_call_is_logged_once(run: Run):
-    log = pq.read_table(run.target / "worker_history").to_pylist()
+    log = run.output("worker_history_added")
     assert len(set(pick(log, "seq"))) == len(log)
     counted = Counter({(row["cluster_id"], row["name"]): row["n_logged"] for row in run.report})
     assert Counter(pick(log, "cluster_id", "name")) == counted
@@ -104,7 +68,7 @@ def test_the_job_log_has_the_state_after_each_report_in_seq_order(run: Run):
                 expected.append(
                     {"seq": report["seq"], "job_id": job["id"], "status": job["status"], "error": job["error"]}
                 )
-    assert_same_rows(pq.read_table(run.target / "job_history").to_pylist(), expected)
+    assert_same_rows(run.output("job_history_added"), expected)
 
 
 @ran("stream_worker_registry", on=("trickled", "awkward"))
@@ -112,24 +76,50 @@ def test_the_worker_log_has_the_state_after_each_call_in_seq_order(run: Run):
     store = OneByOne(run.input("workers"), [])
     for call in in_order(run.input("worker_requests"), "register", "set_status", "set_lstatus"):
         store.worker_call(call)
-    assert_same_rows(pq.read_table(run.target / "worker_history").to_pylist(), store.worker_log)
+    assert_same_rows(run.output("worker_history_added"), store.worker_log)
+
+
+@ran("stream_registry_changes", on=("trickled", "steady", "sf0.001"))
+def test_batch_jobs_see_the_reported_statuses_beside_the_stored_configs(run: Run, spark):
+    assert_same_rows(rows_of(jobs.list_jobs(spark, run.chain)), without(run.report, "error", "n_logged"))
+    reported = {row["id"]: row for row in without(run.report, "n_logged")}
+    expected = [row | reported[row["id"]] for row in run.input("jobs")]
+    assert_same_rows(rows_of(Store(spark, run.chain).read("jobs")), expected)
+
+
+@ran("stream_worker_registry", on=("trickled", "sf0.001"))
+def test_batch_jobs_see_the_streamed_workers(run: Run, spark):
+    listed = workers.list_workers(spark, run.chain).drop("last_ping").withColumnRenamed("last_ping_d", "last_ping")
+    assert_same_rows(rows := rows_of(listed), without(run.report, "n_logged"))
+    assert len(set(pick(rows, "id"))) == len(rows)
+
+
+@ran("stream_registry_changes", "stream_worker_registry", on=("trickled", "sf0.001"))
+def test_streamed_entries_continue_the_ids_of_their_history_and_show_in_it(run: Run, spark):
+    table = "job_history" if run.job == "stream_registry_changes" else "worker_history"
+    stored, added = run.input(table), run.output(f"{table}_added")
+    last_id = max(row["id"] for row in stored)
+    assert added and pick(added, "id") == [(last_id + n,) for n in range(1, len(added) + 1)]
+    recent = rows_of(getattr(history, f"recent_{table}")(spark, run.chain, rows=1000))
+    assert pick(recent, "id", "ts", "status") == pick(stored + added, "id", "ts", "status")
 
 
 @ran("stream_message_delivery", on=("trickled", "steady"))
 def test_the_outcome_files_hold_one_row_per_decided_message(run: Run):
     decided = [row for row in run.report if row["outcome"] != "queued"]
-    stored = pq.read_table(run.target / "outcomes").to_pylist()
+    stored = run.output("outcomes")
     assert pick(stored, "seq", "matched_at") == pick(decided, "seq", "delivered_at")
 
 
 @ran("stream_message_delivery", on="steady")
-def test_only_the_late_poll_replaces_an_outcome(run: Run):
-    assert [path.parent.name for path in run.target.glob("_replaced/*/outcomes*")] == [f"batch={MINUTES}"]
+def test_only_a_late_poll_replaces_a_file_of_outcomes(run: Run):
+    n_late_polls = MINUTES - LATENESS + 1
+    assert len(list(run.target.glob("_replaced/outcomes.parquet/*/*/part-*"))) == n_late_polls
 
 
 @ran("stream_message_delivery", on="by_hand")
 def test_sends_that_cannot_be_queued_are_quarantined(run: Run):
-    rejected = pq.read_table(run.target / "rejected").to_pylist()
+    rejected = run.output("rejected")
     assert pick(rejected, "seq", "reason") == [(8, "no_validity"), (9, "validity_out_of_range")]
 
 
@@ -141,15 +131,18 @@ def test_sends_that_cannot_be_queued_are_quarantined(run: Run):
     "stream_worker_timeouts",
     "stream_orphaned_jobs",
     "stream_registry_changes",
+    "stream_live_store",
     on="steady",
 )
-def test_a_batch_costs_the_same_at_any_age_and_a_very_late_row_still_counts(run: Run):
+def test_a_batch_with_late_rows_costs_the_same_at_any_age_and_a_very_late_row_still_counts(run: Run):
     def written(batch_id: int) -> int:
-        places = (f"[!_]*/**/batch={batch_id}", f"_replaced/*/*batch={batch_id}")
-        return sum(rows_under(folder) for place in places for folder in run.target.glob(place))
+        return sum(map(rows_under, run.target.rglob(f"batch={batch_id}")))
+
+    def read_back(batch_id: int) -> int:
+        return sum(n_rows for reader, n_rows in run.rows_read_back if reader == batch_id)
 
-    ages, usual = range(6, MINUTES), written(6)
-    assert len({run.rows_read_back[batch_id] for batch_id in ages}) == 1
-    assert {written(batch_id) for batch_id in ages if batch_id != tables.BATCHES_PER_SNAPSHOT} == {usual}
-    assert 0 < usual <= written(tables.BATCHES_PER_SNAPSHOT) <= usual + len(run.input("jobs"))
+    ages, usual = range(10, MINUTES), written(10)
+    assert len(set(map(read_back, ages))) == 1
+    assert {written(batch_id) for batch_id in ages if batch_id != BATCHES_PER_SUMMARY} == {usual}
+    assert 0 < usual <= written(BATCHES_PER_SUMMARY) <= usual + len(run.input("jobs"))
     assert_same_table(run.table, run_sql(run.source, defining_sql(JOBS[run.job])))
