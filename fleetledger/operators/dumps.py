@@ -1,11 +1,13 @@
 """Text dumps of archived clusters: one JSON object per row, with times in epoch milliseconds."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.documents import has_value, json_flag, json_members, json_typed, to_document, with_document
 from fleetledger.functions.predicates import one_of
-from fleetledger.functions.times import from_epoch_millis
+from fleetledger.functions.times import CALENDAR_MILLIS, from_epoch_millis
 from fleetledger.operators.validation import too_long
 from fleetledger.scale.keyed import lookup, summarize
 from fleetledger.sources.folders import materialize
@@ -68,13 +70,16 @@ def why_unreadable() -> Column:
 
 
 def check_lines(dump_lines: DataFrame) -> DataFrame:
-    """Decode the lines and give each an ``outcome``: ``loaded``, or the first constraint that it breaks."""
+    """Decode the lines and give each an ``outcome``: ``loaded``, or the first constraint that it breaks.
+
+    A required time outside the years 1 to 9999 counts as a ``bad_type``.
+    """
     required = sorted({name for names in REQUIRED_FIELDS.values() for name in names})
     lines = decode(dump_lines).withColumns({f"has_{name}": has_value(f"doc.{name}") for name in required})
     fault = (
         why_unreadable()
-        .when(_any_required_field("NOT has_{}"), "missing")
-        .when(_any_required_field("{} IS NULL"), "bad_type")
+        .when(_any_required_field("NOT has_{}".format), "missing")
+        .when(_any_required_field(_breaks_type), "bad_type")
         .when(too_long(DUMP_FIELDS), "too_long")
     )
     checked = materialize(lines.select(*dump_lines.columns, *DUMP_FIELDS, "unfit", fault.alias("fault")))
@@ -91,6 +96,11 @@ def _name_if_unfit(name: str) -> Column:
     return F.when(lost & F.expr("schema_of_variant(doc.enabled) <> 'BOOLEAN'") if name == "enabled" else lost, name)
 
 
-def _any_required_field(test: str) -> Column:
-    cases = (f"WHEN '{table}' THEN {' OR '.join(map(test.format, names))}" for table, names in REQUIRED_FIELDS.items())
+def _breaks_type(name: str) -> str:
+    first, last = CALENDAR_MILLIS
+    return f"({name} BETWEEN {first} AND {last}) IS NOT TRUE" if name in ("ts", "last_ping") else f"{name} IS NULL"
+
+
+def _any_required_field(test: Callable[[str], str]) -> Column:
+    cases = (f"WHEN '{table}' THEN {' OR '.join(map(test, names))}" for table, names in REQUIRED_FIELDS.items())
     return F.expr(f"CASE table_name {' '.join(cases)} END")

@@ -13,7 +13,9 @@ WITH lines AS (
 ), faults AS (
     SELECT line_id, count(*) FILTER (is_required AND kind <> 'NULL') AS n_given,
            bool_or(is_required AND CASE
-               WHEN field IN ('id', 'ts', 'last_ping') THEN kind NOT LIKE '%BIGINT' OR try_cast(text AS BIGINT) IS NULL
+               WHEN field = 'id' THEN kind NOT LIKE '%BIGINT' OR try_cast(text AS BIGINT) IS NULL
+               WHEN field IN ('ts', 'last_ping') THEN kind NOT LIKE '%BIGINT'
+                    OR (try_cast(text AS BIGINT) BETWEEN -62135596800000 AND 253402300799999) IS NOT TRUE
                WHEN field = 'weight' THEN kind NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                ELSE kind <> 'VARCHAR' END) AS bad_type,
            bool_or(kind = 'VARCHAR' AND length(text) > CASE

@@ -131,9 +131,20 @@ def test_a_dumped_value_that_its_column_cannot_hold_is_kept_with_a_reason(spark,
         } for n, odd in enumerate(oddities)
     ]
     job(spark, write_store(tmp_path / "source", {"dump_lines": lines}), str(target := tmp_path / "target"))
-    assert len(read_rows(target, "jobs")) == 3
     reasons = [(lines[1]["body"], "unfit:last_ping"), (lines[2]["body"], "unfit:enabled,pid")]
-    assert pick(read_rows(target, "altered"), "body", "reason") == reasons
+    # Loading checks the required fields, and an upgrade does not.
+    rejected = [(lines[1]["body"], "bad_type")] if job is datasets.load_dumps else []
+    assert len(read_rows(target, "jobs")) == 3 - len(rejected)
+    assert pick(read_rows(target, "rejected"), "body", "reason") == rejected
+    assert pick(read_rows(target, "altered"), "body", "reason") == reasons[len(rejected) :]
+
+
+def test_a_dumped_time_must_fall_within_the_calendar(spark):
+    times = (-62_135_596_800_001, -62_135_596_800_000, 253_402_300_799_999, 253_402_300_800_000)
+    bodies = (json.dumps({"id": ts, "name": "", "status": "", "lstatus": "", "ts": ts}) for ts in times)
+    lines = ({"line_id": n, "table_name": "worker_history", "body": body} for n, body in enumerate(bodies))
+    checked = dumps.check_lines(frame(spark, "dump_lines", *lines)).orderBy("line_id")
+    assert [row["outcome"] for row in rows_of(checked)] == ["bad_type", "loaded", "loaded", "bad_type"]
 
 
 def test_an_export_whose_file_names_would_not_sort_is_refused():
