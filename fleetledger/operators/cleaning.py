@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.functions.texts import ascii_lower
 from fleetledger.functions.times import interval
 from fleetledger.scale.folds import ship
 from fleetledger.scale.keyed import lookup, summarize
@@ -39,13 +40,11 @@ def resolve_spellings(references: DataFrame, registered: DataFrame) -> DataFrame
     exactly one match, and otherwise ``unknown`` or ``ambiguous``. Equal rows of ``references`` count once. The
     missing spellings are found first, so that only their rows are compared.
     """
-    ship(_fold_names)
-    folded = F.arrow_udf(_fold_names, "string")("spelling")
     alike, names = ["kind", "cluster_id", "folded"], registered.select(*SPELLING).distinct()
     missing = materialize(references.select(*SPELLING).distinct().join(names, list(SPELLING), "left_anti"))
     misses = summarize(lookup(references, missing, SPELLING, "left_semi").distinct(), SPELLING, n_references="count(*)")
-    matches = summarize(names.withColumn("folded", folded), alike, n="count(*)", name="min(spelling)")
-    return lookup(misses.withColumn("folded", folded), matches, alike).selectExpr(
+    matches = summarize(_with_folded(names), alike, n="count(*)", name="min(spelling)")
+    return lookup(_with_folded(materialize(misses)), matches, alike).selectExpr(
         *SPELLING,
         "n_references",
         "zeroifnull(n) AS n_matches",
@@ -54,6 +53,14 @@ def resolve_spellings(references: DataFrame, registered: DataFrame) -> DataFrame
     )
 
 
+def _with_folded(names: DataFrame) -> DataFrame:
+    """Add the form in which alike spellings are equal. Only those with a letter beyond ASCII leave the JVM."""
+    ship(_fold_names)
+    is_ascii = F.expr("octet_length(spelling) = length(spelling)")
+    plain = names.where(is_ascii).withColumn("folded", ascii_lower(F.rtrim("spelling")))
+    return plain.union(names.where(~is_ascii).withColumn("folded", F.arrow_udf(_fold_names, "string")("spelling")))
+
+
 def _fold_names(names: pa.Array) -> pa.Array:
     """Spark has no Unicode decomposition, so this one step runs in Python, and only on distinct names."""
     decomposed = (unicodedata.normalize("NFD", name.rstrip(" ").lower()) for name in names.to_pylist())
