@@ -1,14 +1,16 @@
-"""The corpus operators as jobs over a folder with the tables ``documents``, ``labels`` and ``embeddings``.
+"""The corpus operators as jobs over a folder with ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
 
 Each job returns a report with ids, figures and digests. For the texts, spans or token ids, call its operator.
 """
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.llm import (
+    contamination,
     exact_copies,
     language,
     mixing,
@@ -19,8 +21,12 @@ from fleetledger.llm import (
     quality,
     tokens,
     toxicity,
+    vector_codes,
+    whitening,
 )
 from fleetledger.llm.shingles import Similarity
+from fleetledger.llm.vectors import quantize
+from fleetledger.scale.keyed import lookup, summarize
 from fleetledger.scale.sizing import spread
 from fleetledger.sources.folders import materialize
 from fleetledger.sources.store import Source, Store
@@ -117,6 +123,58 @@ def score_quality(
     return _verdicts(quality.score_quality(described, model), held_out, threshold)
 
 
+def whiten_embeddings(spark: SparkSession, source: Source, components: int = 4, scale: float = 256.0) -> DataFrame:
+    """Each vector's whitened coordinate on the leading principal components of all distinct integer vectors.
+
+    A ``deviation`` that no long can hold is null; the operator gives it to 38 digits.
+    """
+    vectors = _embeddings(spark, source, scale).select("vec_id", "vector")
+    distinct = whitening.distinct_vectors(vectors)
+    model = whitening.fit_whitening(distinct, components)
+    coordinates = whitening.whiten(vectors, model).selectExpr("vec_id", "deviation", "posexplode(whitened)")
+    return coordinates.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long"),
+        F.col("col").alias("whitened"),
+        F.lit(model.explained).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(distinct, model)).alias("identity_error"),
+    )
+
+
+def find_contamination(spark: SparkSession, source: Source, window: int = 10) -> DataFrame:
+    """Count each document's words that repeat a window of a benchmark item, and the items that it repeats."""
+    found = contamination.find_contamination(_documents(spark, source), Store(spark, source).read("benchmark"), window)
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "aggregate(spans, 0L, (so_far, span) -> so_far + span.end_word - span.first_word) AS n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "size(spans) > 0 AS contaminated",
+    )
+
+
+def compress_embeddings(
+    spark: SparkSession, source: Source, parts: int = 4, entries: int = 256, rounds: int = 4, scale: float = 1024.0
+) -> DataFrame:
+    """Each vector's product-quantisation code, its squared error, and the error of all vectors with its label.
+
+    An error that no long can hold is null, and so is any total that includes it or overflows itself.
+    """
+    coded, quantizer = vector_codes.compress_vectors(_embeddings(spark, source, scale), parts, entries, rounds)
+    codes = materialize(coded.selectExpr("vec_id", "lower(hex(code)) AS code", "error", "struct(label) AS class"))
+    totals = materialize(summarize(codes, ["class"], label_error="IF(every(error IS NOT NULL), try_sum(error), NULL)"))
+    digest = hashlib.sha256(",".join(map(str, quantizer.codebooks.ravel().tolist())).encode()).hexdigest()
+    return lookup(codes, totals, ["class"]).drop("class").withColumn("codebooks_sha256", F.lit(digest))
+
+
+def _embeddings(spark: SparkSession, source: Source, scale: float) -> DataFrame:
+    embeddings = spread(Store(spark, source).read("embeddings"))
+    return embeddings.select("vec_id", "label", quantize("embedding", scale).alias("vector"))
+
+
 def _documents(spark: SparkSession, source: Source) -> DataFrame:
     return spread(Store(spark, source).read("documents"))
 

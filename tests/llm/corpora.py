@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
+EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
 
 # Names that operators use for working columns or results, and one that needs quoting.
 CLASHING = "row row_key row_id id size Score kept label lane copies digest n_tokens spans features a.b".split()
@@ -57,6 +58,11 @@ def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return corpus(spark, (doc(doc_id, text) for doc_id, text in enumerate(texts)))
 
 
+def vector_table(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    layout = pa.schema({"vec_id": pa.int64(), "vector": pa.list_(pa.int64())})
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout))
+
+
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     return docs.select("*", *(F.lit(CLASH).alias(name) for name in CLASHING))
 

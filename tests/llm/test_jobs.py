@@ -26,11 +26,11 @@ from tests.llm.corpora import (
 from tests.support import assert_same_rows, assert_same_table, pick, read_rows, rows_of
 
 
-@pytest.mark.parametrize("job", [jobs.search_embeddings, jobs.find_exact_copies])
+@pytest.mark.parametrize("job", [jobs.search_embeddings, jobs.find_exact_copies, jobs.find_contamination])
 def test_report_equals_its_sql(spark, data_folder, job):
     folder = data_folder / "sf0.01"
     with duckdb.connect() as database:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "benchmark"):
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         assert_same_table(job(spark, str(folder)).toArrow(), pa.table(database.sql(defining_sql(job))))
 
