@@ -55,7 +55,8 @@ class KeyedTable(StreamTable):
 
     def merge(self, rows: DataFrame, *removed: DataFrame) -> None:
         """Insert or replace ``rows``, and take out the ``removed`` ones. Every batch must call this once."""
-        changes = stack(self._shaped(rows), *(self._shaped(gone).selectExpr("*", "true AS removed") for gone in removed))
+        removals = (self._shaped(gone).selectExpr("*", "true AS removed") for gone in removed)
+        changes = stack(self._shaped(rows), *removals)
         if (number := self.batches.number) and number % BATCHES_PER_SUMMARY == 0:
             earlier = read_changes(self.folder, self.schema)
             changes = last_changes(stack(earlier, changes.withColumn("batch", F.lit(number))), self.key)

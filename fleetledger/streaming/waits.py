@@ -36,7 +36,8 @@ class Waits:
     def advance(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Take in a batch. Returns the waits that it could affect, as they were and as they are now."""
         signals = batch.where("is_signal").select(*self.key, "ts")
-        return in_parallel(batch.sparkSession, lambda: self._match(batch, signals), lambda: self.signals.append(signals))[0]
+        steps = (lambda: self._match(batch, signals), lambda: self.signals.append(signals))
+        return in_parallel(batch.sparkSession, *steps)[0]
 
     def _match(self, batch: DataFrame, signals: DataFrame) -> tuple[DataFrame, DataFrame]:
         arrivals, at = batch.where("opens IS NOT NULL").select(self.columns), "coalesce(opens, ts)"

@@ -515,4 +515,82 @@ CASES = {
             ("job", "job ", 1, 1, "resolved", "Job"),
         ],
     ),
+    "delete_jobs": Case(
+        table("jobs", "cluster_id uuid status", (1, "a", "running"), (1, "a", "error"), (2, "a"), (1, "A"), (1, "b"))
+        | table("job_requests", "uuid op", ("a", "delete"), ("a", "delete"), ("b", "stop"), ("nobody", "delete")),
+        "id",
+        [(3,), (4,), (5,)],
+    ),
+    "jobs_for_workers": Case(
+        table(
+            "jobs",
+            "cluster_id worker status enabled worker_affinity",
+            (1, "w", "error", 0, "w,, v"),
+            (1, "w", "running", -1, None),
+            (2, "w"),
+            (1, "W"),
+            (1, "quiet"),
+            (1, None),
+        )
+        | table("worker_requests", "name op", ("w", "list_jobs"), ("w", "list_jobs"), ("quiet", "register")),
+        "id status enabled affinity",
+        [(1, "error", False, "w, v"), (2, "running", True, "")],
+    ),
+    "enqueue_shutdowns": Case(
+        table("messages", "id worker", (8, "w"), cmd="start", content="null", created=-9, valid_until=-1)
+        | table("worker_requests", "seq name op ts", (5, "w", "shutdown", 1), *[(3, "new", "shutdown", 2)] * 2, (4,)),
+        "id worker cmd content created valid_until",
+        [
+            (8, "w", "start", "null", at(-9), at(-1)),
+            (9, "new", "shutdown", "{}", at(2), at(62)),
+            (10, "w", "shutdown", "{}", at(1), at(61)),
+        ],
+    ),
+    "history_changes": Case(
+        worker_log(("w", 9, "alive"), ("w", 2, "alive"), ("w", 3, "dead", "leader"))
+        | job_log(("w", 1, "error", "w", None), *[("w", 2, "error", "w", "")] * 2, ("w", 4, "error")),
+        "table_name id changed",
+        [
+            ("worker_history", 1, "insert"),
+            ("worker_history", 3, "status,lstatus"),
+            ("job_history", 1, "insert"),
+            ("job_history", 2, "error"),
+            ("job_history", 4, "worker,error"),
+        ],
+    ),
+    "count_by_lstatus": Case(
+        table("workers", "cluster_id lstatus", (1, ""), (1, ""), (1, "leader"), (1, "Leader"), (2, "leader"), name="w"),
+        "cluster_id lstatus cnt",
+        [(1, "", 2), (1, "leader", 1), (1, "Leader", 1), (2, "leader", 1)],
+    ),
+    "time_offsets": Case(
+        table("workers", "last_ping", (0,), (-30,), (-30 - TICK,)),
+        "id dead_after lease_until left_s",
+        [(1, at(30), at(10), 30.0), (2, at(0), at(-20), 0.0), (3, at(-TICK), at(-20 - TICK), -TICK)],
+    ),
+    "json_encode": Case(
+        table("message_sends", "payload", (None,), ({},), ({"reason": 'é "x"\n', "grace_sec": 0, "targets": [None]},)),
+        "seq content with_nulls",
+        [
+            (1, "null", "null"),
+            (2, "{}", '{"uuid":null,"reason":null,"grace_sec":null,"targets":null}'),
+            (
+                3,
+                r'{"reason":"é \"x\"\n","grace_sec":0,"targets":[null]}',
+                r'{"uuid":null,"reason":"é \"x\"\n","grace_sec":0,"targets":[null]}',
+            ),
+        ],
+    ),
+    "json_decode": Case(
+        table(
+            "messages",
+            "content",
+            ('{"uuid": "a", "targets": ["b", "a", 7, null]}',),
+            (r'{"uuid": 7, "targets": ["\u00e9"]}',),
+            ('{"uuid": "cut off"',),
+            ('["a"]',),
+        ),
+        "id uuid",
+        [(1, "a"), (1, "b"), (2, "é")],
+    ),
 }

@@ -108,8 +108,8 @@ def test_a_deadline_must_fall_within_the_calendar(spark, tmp_path):
 
 def test_the_entries_of_an_election_get_their_ids_by_step_cluster_and_name(spark, tmp_path):
     members = [(cluster, f"w{n}") for cluster in (1, 2, 3) for n in range(5)]
-    rows = [{"id": -n, "seq": n, "cluster_id": cluster, "name": name} for n, (cluster, name) in enumerate(members)][::-1]
-    tables = {"workers": rows, "worker_requests": [{**row, "op": "announce"} for row in rows]}
+    rows = [{"id": -n, "seq": n, "cluster_id": cluster, "name": name} for n, (cluster, name) in enumerate(members)]
+    tables = {"workers": rows[::-1], "worker_requests": [{**row, "op": "announce"} for row in rows]}
     base, elected, logged = write_store(tmp_path / "base", tables), str(tmp_path / "one"), str(tmp_path / "two")
     coordination.elect_leaders(spark, base, elected)
     history.append_by_products(spark, [elected, base], logged)

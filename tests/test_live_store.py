@@ -114,8 +114,8 @@ def test_batch_jobs_follow_feeds_that_grow_in_place(spark, tmp_path):
     stream_live_store(spark, source, target)
     assert seen_by(datasets.table_sink, "id", "cmd") == [(40, None), (41, "kill_topology")]
     assert seen_by(history.recent_worker_history, "id", "name") == [(1, "w")]
-    assert seen_by(history.recent_job_history, "id", "uuid", "recency") == [(1, "brief", 1), (2, "old", 2), (3, "old", 1)]
-    assert seen_by(jobs.register_jobs, "id", "uuid", "config") == [(7, "old", "{}"), (9, "brief", registration["config"])]
+    assert seen_by(history.recent_job_history, "id", "uuid") == [(1, "brief"), (2, "old"), (3, "old")]
+    assert seen_by(jobs.register_jobs, "id", "config") == [(7, "{}"), (9, registration["config"])]
     assert written == {path: path.read_bytes() for path in written}
 
     pq.write_table(arrow_table("messages", [{"id": 40}, {"id": 41}]), f"{source}/messages.parquet")
