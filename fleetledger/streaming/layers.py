@@ -6,7 +6,6 @@ A batch job that lists the stream's target before that source reads the tables a
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetledger.model import JOB, WORKER
 from fleetledger.operators.journals import shadowed_rows

@@ -5,7 +5,6 @@ from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
