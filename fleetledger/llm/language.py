@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm.batches import chunks, clean_text, map_texts, struct_of
 from fleetledger.llm.frames import with_fields
-from fleetledger.llm.training import balanced_sample, collect_examples, softmax
+from fleetledger.llm.training import draw_examples, fingerprint, softmax
 from fleetledger.llm.words import WINDOW, count_ngrams, framed
 
 UNDETERMINED = "und"
@@ -40,11 +40,15 @@ class Ftrl:
 
     def fit(self, vectors: Sequence[Vector], classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's slot, and a row of class weights per slot. N-grams without weight share slot 0."""
-        pulls, squares = np.zeros((2, 2**HASH_BITS, n_classes), np.float32)
+        occurs = np.zeros(2**HASH_BITS, bool)
+        for ngrams, _ in vectors:
+            occurs[ngrams] = True
+        rows = np.cumsum(occurs) - 1
+        pulls, squares = np.zeros((2, occurs.sum(), n_classes), np.float32)
         shuffler = np.random.default_rng(0)
         for _ in range(self.epochs):
             for example in shuffler.permutation(len(vectors)):
-                ngrams, values = vectors[example]
+                ngrams, values = rows[vectors[example][0]], vectors[example][1]
                 pull, square = pulls[ngrams], squares[ngrams]
                 weights = self._leader(pull, square)
                 error = softmax(values @ weights)
@@ -55,7 +59,7 @@ class Ftrl:
                 squares[ngrams] = grown
         used = np.flatnonzero((np.abs(pulls) > self.l1).any(axis=1))
         slots = np.zeros(2**HASH_BITS, np.int32)
-        slots[used] = np.arange(1, len(used) + 1)
+        slots[np.flatnonzero(occurs)[used]] = np.arange(1, len(used) + 1)
         return slots, np.vstack((np.zeros(n_classes), self._leader(pulls[used], squares[used])))
 
     def _leader(self, pull: np.ndarray, square: np.ndarray) -> np.ndarray:
@@ -83,19 +87,23 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, max_examples: int = 4000, max_bytes: int = 16 * 2**20, learner: Ftrl = Ftrl()
+    docs: DataFrame,
+    max_examples: int = 4000,
+    max_bytes: int = 16 * 2**20,
+    max_languages: int = 1000,
+    learner: Ftrl = Ftrl(),
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
     Document frequencies are counted over all of them. The regression and its temperature are fitted on a sample that is
-    balanced between languages and holds at most ``max_examples`` whole, distinct texts of ``max_bytes`` in all.
+    balanced between languages and holds at most ``max_examples`` whole, distinct texts of ``max_bytes`` in all. Every
+    language gets at least one text, however long. If ``lang`` has more than ``max_languages`` values, those with the
+    most distinct texts are learned, with a warning.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select(
-        clean_text("text").alias("text"), F.col("lang").alias("label")
-    )
-    idf = _inverse_document_frequencies(labelled.where(F.col("text").rlike(LETTER)))
-    sample = balanced_sample(labelled, "text", max_examples).where(F.col("text").rlike(LETTER))
-    texts, labels = collect_examples(sample, max_examples, max_bytes)
+    readable = clean_text("text").rlike(LETTER) & F.col("lang").isNotNull()
+    labelled = docs.where(readable).select("text", F.col("lang").alias("label"), *fingerprint())
+    idf = _inverse_document_frequencies(labelled.select(clean_text("text").alias("text")))
+    texts, labels = draw_examples(labelled, docs, max_examples, max_bytes, max_languages)
     languages = sorted(set(labels))
     classes = np.array([languages.index(label) for label in labels], int)
     vectors = [vector for chunk in chunks(texts, WINDOW) for vector in _tf_idf(chunk, idf)]

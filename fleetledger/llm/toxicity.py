@@ -4,88 +4,88 @@ A text is the bag of its words' character n-grams, so a misspelt insult that tra
 vectors with the real one.
 """
 
+import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fleetledger.llm.batches import chunks, map_texts, ranges
-from fleetledger.llm.training import Adam, balanced_sample, collect_examples, softmax
+from fleetledger.llm.batches import map_texts, ranges
+from fleetledger.llm.training import Adam, draw_examples, fingerprint, sigmoid
 from fleetledger.llm.words import Words, char_ngrams, count_ngrams, framed, split_words
 
 SUBWORD_SIZES = range(3, 7)
 HASH_BITS = 22
 
-# Training unfolds every word into its subwords, so it takes fewer texts at a time than scoring does.
-TRAINING_CHUNK_BYTES = 2**17
+# A softmax over two classes depends only on the toxic logit less the clean one.
+CONTRAST = np.array([-1, 1], np.float32)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Row ``n + 1`` of ``embeddings`` belongs to ``subwords[n]``. All other subwords share row 0."""
+    """A row of ``embeddings`` for every subword hash, and the ``output`` weights and ``bias`` of the two classes."""
 
-    subwords: np.ndarray
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
-    def score(self, texts: pa.Array) -> pa.Array:
-        """The softmax layer is linear, so it is applied to the embeddings first and the results are averaged."""
-        words, slots = _words(texts), _slots(self.subwords)
-        per_slot = np.vstack(((self.embeddings @ self.output).T, np.ones(len(self.embeddings))))
-        per_word = np.zeros((len(per_slot), len(words.distinct)))
-        for owners, hashes in char_ngrams(words.distinct, SUBWORD_SIZES, HASH_BITS):
-            owners, found = owners.astype(np.intp), slots[hashes].astype(np.intp)
-            per_word += [np.bincount(owners, values[found], len(words.distinct)) for values in per_slot]
-        *sums, n_subwords = (np.bincount(words.rows, values[words.codes], len(texts)) for values in per_word)
-        return pa.array(softmax((sums / np.maximum(n_subwords, 1)).T + self.bias)[:, 1])
+    @property
+    def score(self) -> Callable[[pa.Array], pa.Array]:
+        """The function that scores texts. The softmax layer is linear, so it is applied to the embeddings first."""
+        return partial(_score, self.embeddings @ (self.output @ CONTRAST), self.bias @ CONTRAST)
 
 
 @dataclass(frozen=True)
 class Trainer:
-    """Fits embeddings and softmax by Adam on the cross-entropy, with both classes weighing the same.
+    """Fits embeddings and softmax together on the cross-entropy, with both classes weighing the same.
 
-    Insults are a few words in a hundred, and in a plain average the noise of all others would drown them. So only the
-    ``vocabulary`` subwords whose presence depends most on the label get vectors of their own, and each vector moves at
-    a rate in proportion to that evidence.
+    Each step takes ``batch_size`` texts and touches only the vectors of their subwords, by Adagrad. Insults are a few
+    words in a hundred, and in a plain average the noise of all others would drown them. So each vector moves at a pace
+    of its own, which is never zero: the chance that its subword has to do with the label at all, given the
+    ``prior_odds``, times the evidence for that up to ``full_evidence``.
     """
 
-    dimensions: int = 8
-    vocabulary: int = 1024
-    steps: int = 300
-    rate: float = 0.05
+    dimensions: int = 4
+    batch_size: int = 128
+    steps: int = 200
+    embedding_rate: float = 400.0
+    output_rate: float = 0.05
+    prior_odds: float = 0.01
+    full_evidence: float = 100.0
     weight_decay: float = 1e-4
 
     def fit(self, texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-        subwords, evidence = _telling_subwords(texts, toxic, self.vocabulary)
-        shares = _subword_shares(texts, subwords)
-        typical_share = shares[:, 1:].sum() / max(1, np.count_nonzero(shares[:, 1:])) or 1
-        pace = np.concatenate(([1], evidence / evidence.max(initial=1) / typical_share)).astype(np.float32)
-        shares *= pace
-
         rng = np.random.default_rng(0)
-        embeddings = np.zeros((len(pace), self.dimensions), np.float32)
+        order = rng.permutation(len(texts))
+        parts = (order[start : start + self.batch_size] for start in range(0, len(order), self.batch_size))
+        batches = [Batch(texts.take(part), toxic[part]) for part in parts]
+        class_sizes = np.bincount(toxic, minlength=2)
+        weights = len(toxic) / (2 * self.batch_size * np.maximum(class_sizes, 1))
+        paces = self._paces(_evidence(batches, class_sizes))
+
+        embeddings, squares = np.zeros((2**HASH_BITS, self.dimensions), np.float32), np.zeros(2**HASH_BITS, np.float32)
         output = rng.normal(0, self.dimensions**-0.5, (self.dimensions, 2)).astype(np.float32)
         bias = np.zeros(2, np.float32)
-        targets = np.eye(2, dtype=np.float32)[toxic.astype(int)]
-        example_weights = targets @ (0.5 / np.maximum(targets.sum(axis=0), 1))
-        optimiser = Adam((embeddings, output, bias), self.rate)
-        for _ in range(self.steps):
-            hidden = shares @ embeddings
-            error = (softmax(hidden @ output + bias) - targets) * example_weights[:, None]
-            optimiser.step(
-                (
-                    (shares.T @ error) @ output.T + self.weight_decay * embeddings,
-                    hidden.T @ error + self.weight_decay * output,
-                    error.sum(axis=0),
-                )
-            )
-        return ToxicityModel(subwords, embeddings * pace[:, None], output, bias)
+        optimiser = Adam((output, bias), self.output_rate)
+        for batch in islice(cycle(batches), max(self.steps, 4 * len(batches))):
+            rows, direction = batch.subwords.astype(np.intp), output @ CONTRAST
+            vectors = embeddings.take(rows, axis=0)
+            pulls, of_output, of_bias = batch.gradients(vectors, output, bias, weights)
+            optimiser.step((of_output + self.weight_decay * output, of_bias))
+            squares[rows] = grown = squares.take(rows) + pulls**2
+            strides = paces.take(rows) * pulls / (np.sqrt(grown) + 1e-12)
+            embeddings[rows] = vectors - np.outer(strides, direction / np.linalg.norm(direction))
+        return ToxicityModel(embeddings, output, bias)
+
+    def _paces(self, evidence: np.ndarray) -> np.ndarray:
+        paces = sigmoid(evidence + math.log(self.prior_odds)) * np.minimum(0.1 + evidence, self.full_evidence)
+        return self.embedding_rate * paces / paces.max()
 
 
 def train_toxicity_model(
@@ -97,14 +97,13 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a non-null ``toxic`` in ``labels``.
 
-    The model is fitted on a sample that is balanced between the classes and holds at most ``max_examples`` whole texts
-    of ``max_bytes`` in all. Labels are sampled first, so no text is shuffled to meet its label. Repeated rows count
-    once, and a document with both labels counts for both.
+    The model is fitted on a sample that is balanced between the classes and holds at most ``max_examples`` whole,
+    distinct texts of ``max_bytes`` in all, but at least one of each class. Labels meet hashes of the texts, so no text
+    is shuffled for that. A text with both labels counts for both.
     """
-    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").selectExpr("doc_id", "boolean(toxic) AS label")
-    drawn = balanced_sample(known, "doc_id", max_examples).orderBy("priority", "label").limit(max_examples)
-    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").distinct()
-    texts, toxic = collect_examples(sample, max_examples, max_bytes)
+    known = labels.where("toxic IS NOT NULL").selectExpr("doc_id", "boolean(toxic) AS label")
+    labelled = docs.select("doc_id", *fingerprint()).join(known.distinct(), "doc_id")
+    texts, toxic = draw_examples(labelled, docs, max_examples, max_bytes)
     return trainer.fit(texts, np.array(toxic, bool))
 
 
@@ -122,43 +121,65 @@ def _words(texts: pa.Array) -> Words:
     return words._replace(distinct=framed(pc.utf8_trim(pc.utf8_lower(words.distinct), string.punctuation)))
 
 
-def _slots(subwords: np.ndarray) -> np.ndarray:
-    slots = np.zeros(2**HASH_BITS, np.min_scalar_type(len(subwords)))
-    slots[subwords] = np.arange(1, len(subwords) + 1)
-    return slots
-
-
-def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's subword hashes and how often they occur. A hash is listed once for every word that has it."""
-    for chunk in chunks(texts, TRAINING_CHUNK_BYTES):
-        words = _words(chunk)
-        owners, hashes, counts = count_ngrams(words.distinct, SUBWORD_SIZES, HASH_BITS)
-        starts = np.searchsorted(owners, np.arange(len(words.distinct) + 1))
-        for codes in np.split(words.codes, np.searchsorted(words.rows, np.arange(1, len(chunk)))):
-            used, uses = np.unique(codes, return_counts=True)
-            lengths = starts[used + 1] - starts[used]
-            entries = ranges(starts[used], lengths)
-            yield hashes[entries], counts[entries] * np.repeat(uses, lengths)
-
-
-def _telling_subwords(texts: pa.Array, toxic: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords whose presence in a text says most about its label, and their log-likelihood ratios."""
-    texts_with = np.zeros((2, 2**HASH_BITS), np.min_scalar_type(len(texts)))
-    for (hashes, _), label in zip(_bags(texts), toxic.astype(int)):
-        texts_with[label, hashes] += 1
-    candidates = np.flatnonzero(texts_with[0] + texts_with[1] > 1)
-    class_sizes = np.bincount(toxic, minlength=2)[:, None]
-    evidence = np.zeros(len(candidates))
-    for observed in (texts_with[:, candidates], class_sizes - texts_with[:, candidates]):
-        expected = observed.sum(axis=0) * class_sizes / max(1, len(toxic))
-        evidence += (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:limit]
-    return candidates[best], evidence[best]
-
-
-def _subword_shares(texts: pa.Array, subwords: np.ndarray) -> np.ndarray:
-    """The part of each text's bag that falls to each row of the embeddings."""
-    slots, shares = _slots(subwords), np.zeros((len(texts), len(subwords) + 1), np.float32)
-    for row, (hashes, counts) in enumerate(_bags(texts)):
-        shares[row] = np.bincount(slots[hashes], counts, shares.shape[1]) / max(1, counts.sum())
-    return shares
+def _score(leanings: np.ndarray, bias: float, texts: pa.Array) -> pa.Array:
+    words = _words(texts)
+    per_word = np.zeros((2, len(words.distinct)))
+    for owners, hashes in char_ngrams(words.distinct, SUBWORD_SIZES, HASH_BITS):
+        per_word += [np.bincount(owners, values, len(words.distinct)) for values in (leanings.take(hashes), None)]
+    total, n_subwords = (np.bincount(words.rows, values[words.codes], len(texts)) for values in per_word)
+    return pa.array(sigmoid(total / np.maximum(n_subwords, 1) + bias))
+
+
+class Batch:
+    """Some examples as two sparse matrices: texts by words, and words by the ``subwords`` that occur."""
+
+    def __init__(self, texts: pa.Array, toxic: np.ndarray):
+        distinct, self.codes, rows = _words(texts)
+        owners, hashes, counts = count_ngrams(distinct, SUBWORD_SIZES, HASH_BITS)
+        subwords, slots = np.unique(np.repeat(hashes, counts).astype(np.int32), return_inverse=True)
+        self.toxic, self.subwords, self.rows, self.slots = toxic.astype(int), subwords, rows, slots.astype(np.int32)
+        self.lengths = np.bincount(owners, counts, len(distinct)).astype(np.int32)
+        self.sizes = np.maximum(np.bincount(rows, self.lengths[self.codes], len(texts)), 1)
+
+    def gradients(
+        self, vectors: np.ndarray, output: np.ndarray, bias: np.ndarray, class_weights: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The slopes of the cross-entropy. That of a subword's vector is its pull times ``output @ CONTRAST``."""
+        chances = sigmoid(self._averages(vectors @ (output @ CONTRAST)) + bias @ CONTRAST)
+        errors = (chances - self.toxic) * class_weights[self.toxic]
+        pulls = self._shares(errors).astype(vectors.dtype)
+        return pulls, np.outer(pulls @ vectors, CONTRAST), errors.sum() * CONTRAST
+
+    def _averages(self, values: np.ndarray) -> np.ndarray:
+        """Each text's mean of one value per subword."""
+        per_word, filled = np.zeros(len(self.lengths)), self.lengths > 0
+        per_word[filled] = np.add.reduceat(values.take(self.slots), self._starts()[filled])
+        return np.bincount(self.rows, per_word.take(self.codes), len(self.sizes)) / self.sizes
+
+    def _shares(self, values: np.ndarray) -> np.ndarray:
+        """The transpose of :meth:`_averages`: what falls to each subword of one value per text."""
+        per_word = np.bincount(self.codes, (values / self.sizes).take(self.rows), len(self.lengths))
+        return np.bincount(self.slots, np.repeat(per_word, self.lengths), len(self.subwords))
+
+    def bags(self) -> Iterator[np.ndarray]:
+        """Each text's subword hashes, some of them repeated."""
+        starts = self._starts()
+        for codes in map(np.unique, np.split(self.codes, np.searchsorted(self.rows, np.arange(1, len(self.sizes))))):
+            yield self.subwords.take(self.slots.take(ranges(starts[codes], self.lengths[codes])))
+
+    def _starts(self) -> np.ndarray:
+        return np.cumsum(self.lengths) - self.lengths
+
+
+def _evidence(batches: list[Batch], class_sizes: np.ndarray) -> np.ndarray:
+    """For each subword hash, the log-likelihood ratio for its presence in a text depending on the label."""
+    texts_with = np.zeros((2, 2**HASH_BITS), np.min_scalar_type(class_sizes.sum()))
+    for batch in batches:
+        for hashes, label in zip(batch.bags(), batch.toxic):
+            texts_with[label][hashes] += 1
+    seen, sizes = np.flatnonzero(texts_with.any(axis=0)), class_sizes[:, None]
+    evidence = np.zeros(2**HASH_BITS, np.float32)
+    for observed in (texts_with[:, seen], sizes - texts_with[:, seen]):
+        expected = observed.sum(axis=0) * sizes / max(1, sizes.sum())
+        evidence[seen] += (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
+    return evidence

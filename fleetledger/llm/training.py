@@ -1,39 +1,76 @@
 """What the classifiers share: bounded samples of examples, and the arithmetic of fitting."""
 
+import logging
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.batches import clean_text
 from fleetledger.llm.frames import uniform
 from fleetledger.sources.folders import materialize
 
-MAX_CLASSES = 1000
-
-# No single training text may take more than this part of the byte budget.
-LARGEST_TEXT_SHARE = 1 / 16
+log = logging.getLogger(__name__)
 
 # A threshold lets this many more rows pass, so that even a tiny sample does not come out short.
 SPARE_ROWS = 100
 
 
-def balanced_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """About ``max_rows`` distinct rows, the same number for each ``label`` or all that it has.
+def fingerprint() -> list[Column]:
+    """The ``text_hash`` and ``n_bytes`` that stand for a text while examples are drawn."""
+    text = F.coalesce("text", F.lit(""))
+    return [F.xxhash64(text).alias("text_hash"), F.octet_length(text).alias("n_bytes")]
+
+
+def draw_examples(
+    labelled: DataFrame, docs: DataFrame, max_examples: int, max_bytes: int, max_classes: int = 2
+) -> tuple[pa.Array, list]:
+    """Whole texts of ``docs`` and their labels, drawn from rows that have a ``label`` and a :func:`fingerprint`.
 
-    Rows are drawn by a hash of ``key``, so the sample does not depend on partitioning, and a flood of copies counts
-    once. They get a ``priority``, and the rows below any priority are again a balanced sample.
+    Copies are merged before anything is counted, so no flood of them can crowd a class out. The classes then share
+    ``max_examples`` and ``max_bytes`` equally, and what a small one leaves goes to the others. Each class takes its
+    texts in the order of a hash, which does not depend on partitioning, and passes over any that no longer fits its
+    bytes. If none fits, it takes the shortest all the same. Of more than ``max_classes`` the largest are drawn from.
     """
-    classes = rows.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"the examples have more than {MAX_CLASSES} different labels")
-    if not classes:
-        return rows.limit(0).withColumn("priority", F.lit(0.0))
-    class_size = F.create_map(*(F.lit(value) for entry in classes for value in entry))[F.col("label")]
-    ranked = rows.withColumn("priority", uniform(key) * class_size)
-    return ranked.where(F.col("priority") < max_rows / len(classes)).distinct()
+    distinct = materialize(labelled.select("label", "text_hash", "n_bytes").distinct())
+    by_size = distinct.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_classes + 1).toArrow()
+    if not len(by_size):
+        return pa.array([], pa.string()), []
+    if len(by_size) > max_classes:
+        log.warning("only the %d labels with the most distinct texts are learned", max_classes)
+    classes = by_size[:max_classes][::-1]
+    sizes, quotas = classes["count"].to_numpy(), []
+    for place, size in enumerate(sizes):
+        quotas.append(min(size, max(1, (max_examples - sum(quotas)) // (len(sizes) - place))))
+
+    spark, lot = docs.sparkSession, uniform("text_hash").alias("lot")
+    cuts = spark.createDataFrame(classes.append_column("cut", [(2 * np.array(quotas) + SPARE_ROWS) / sizes]))
+    passing = distinct.join(F.broadcast(cuts), "label").where(lot < F.col("cut")).select(*distinct.columns, lot)
+    chosen = _within_bytes(passing.toArrow(), dict(zip(classes["label"].to_pylist(), quotas)), max_bytes)
+    texts = docs.select("text", *fingerprint()).drop("n_bytes")
+    found = texts.join(F.broadcast(spark.createDataFrame(chosen)), "text_hash")
+    examples = found.select("lot", "label", clean_text("text").alias("text")).distinct().toArrow()
+    examples = examples.sort_by([(name, "ascending") for name in examples.column_names])
+    return examples["text"].combine_chunks(), examples["label"].to_pylist()
+
+
+def _within_bytes(candidates: pa.Table, quotas: dict, max_bytes: int) -> pa.Table:
+    """The candidates that each class takes. The classes choose in turn, the smallest first."""
+    offers, chosen = defaultdict(list), []
+    for row in candidates.sort_by("lot").to_pylist():
+        offers[row["label"]].append(row)
+    for place, (label, quota) in enumerate(quotas.items()):
+        taken, share = [], max_bytes // (len(quotas) - place)
+        for row in offers[label]:
+            if len(taken) < quota and row["n_bytes"] <= share:
+                taken.append(row)
+                share -= row["n_bytes"]
+        max_bytes -= sum(row["n_bytes"] for row in taken)
+        chosen += taken or [min(offers[label], key=lambda row: row["n_bytes"])]
+    return pa.Table.from_pylist(chosen, candidates.schema)
 
 
 def collect_sample(rows: DataFrame, key: str, max_rows: int) -> pa.Table:
@@ -45,19 +82,6 @@ def collect_sample(rows: DataFrame, key: str, max_rows: int) -> pa.Table:
     return rows.where(lot * rows.count() < 2 * max_rows + SPARE_ROWS).orderBy(lot).limit(max_rows).toArrow()
 
 
-def collect_examples(sample: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, list]:
-    """The whole texts and the labels of a sample, by ``priority``, up to ``max_rows`` rows and ``max_bytes`` bytes."""
-    texts = sample.select("priority", "label", clean_text("text").alias("text"))
-    stored = materialize(texts.withColumn("n_bytes", F.octet_length("text")))
-    fitting = stored.where(F.col("n_bytes") <= max_bytes * LARGEST_TEXT_SHARE)
-    sizes = fitting.select("priority", "n_bytes").orderBy("priority").limit(max_rows + 1).toArrow()
-    taken = min(max_rows, np.searchsorted(np.cumsum(sizes["n_bytes"].to_numpy()), max_bytes, "right"))
-    if taken < len(sizes):
-        fitting = fitting.where(F.col("priority") < sizes["priority"][taken].as_py())
-    examples = fitting.toArrow().sort_by([(name, "ascending") for name in ("priority", "label", "text")])
-    return examples["text"].combine_chunks(), examples["label"].to_pylist()
-
-
 def softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return odds / odds.sum(axis=-1, keepdims=True)

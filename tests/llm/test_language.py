@@ -1,5 +1,6 @@
 """Language identification: its features, its learner, its calibration and its accuracy on unseen documents."""
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -7,8 +8,8 @@ import pyarrow as pa
 import pytest
 
 from fleetledger.llm import jobs, language, words
-from fleetledger.llm.training import balanced_sample, collect_examples, softmax
-from tests.llm.corpora import ODD_ROWS, assert_columns_pass_through, corpus, doc, prose
+from fleetledger.llm.training import draw_examples, fingerprint, softmax
+from tests.llm.corpora import ODD_ROWS, assert_columns_pass_through, corpus, doc, numbered, prose
 from tests.support import pick, read_rows, rows_of
 
 ALPHABETS = {"aa": "abcdefghij", "bb": "fghijklmno", "cc": "üößžñ日本語"}
@@ -54,10 +55,51 @@ def test_calibration_recovers_the_true_temperature():
 def test_samples_are_balanced_bounded_and_independent_of_partitions(spark):
     text = "IF(id % 3 = 1, 'a flood of copies', repeat(string(id), 10)) AS text"
     rows = spark.range(9000).selectExpr(text, "IF(id % 30 = 0, 'rare', 'common') AS label")
-    texts, labels = collect_examples(balanced_sample(rows, "text", 200), 200, 10**6)
-    assert len(set(texts)) == len(texts) <= 200 and min(Counter(labels).values()) > 50
-    fewer, _ = collect_examples(balanced_sample(rows.repartition(5), "text", 200), 200, 2000)
-    assert 1900 < sum(map(len, fewer.to_pylist())) <= 2000 and fewer == texts[: len(fewer)]
+    labelled = rows.select("label", *fingerprint())
+    texts, labels = draw_examples(labelled, rows, 200, 10**6)
+    assert len(set(texts)) == len(texts) and Counter(labels) == {"rare": 100, "common": 100}
+    fewer, _ = draw_examples(labelled.repartition(5), rows.repartition(3), 200, 2000)
+    assert 1900 < sum(map(len, fewer.to_pylist())) <= 2000 and fewer[:20] == texts[:20]
+
+
+def test_floods_and_very_long_texts_cost_no_language_its_examples(spark, examples):
+    flood = spark.range(400_000).selectExpr("id", "IF(id % 2 = 0, '', 'ok no')", "'bb'", "'web'")
+    long_text = prose(200_000, 0, "pqrstuvw")
+    docs = examples.union(flood).union(corpus(spark, [doc(0, long_text, "dd")]))
+    model = language.train_language_model(docs, max_bytes=2**20)
+    unseen = [prose(30, seed, letters) for letters in ALPHABETS.values() for seed in range(1000, 1050)]
+    expected = [lang for lang in ALPHABETS for _ in range(50)]
+    assert model.predict(pa.array([*unseen, long_text])).field("lang_pred").to_pylist() == [*expected, "dd"]
+
+
+def test_of_too_many_languages_the_largest_are_learned(spark, examples):
+    stray = spark.range(2000).selectExpr("id", "'word'", "string(id)", "'web'")
+    assert language.train_language_model(examples.union(stray), max_languages=4).languages == ["0", *ALPHABETS]
+
+
+def test_vectors_are_those_of_plain_tf_idf(spark):
+    texts = ["ab ba", "Abab é", "b", "b"]
+    framed = [f" {text.lower()} " for text in texts]
+    bags = [Counter(text[at : at + n] for n in (1, 2, 3) for at in range(len(text) - n + 1)) for text in framed]
+    idf = language._inverse_document_frequencies(numbered(spark, texts))
+    for bag, (_, values) in zip(bags, language._tf_idf(pa.array(texts), idf)):
+        rarities = (1 + math.log(5 / (1 + sum(ngram in other for other in bags))) for ngram in bag)
+        plain = np.array([(1 + math.log(count)) * rarity for count, rarity in zip(bag.values(), rarities)])
+        assert sorted(values) == pytest.approx(sorted(plain / np.linalg.norm(plain)), rel=1e-5)
+
+
+def test_the_sparse_learner_equals_a_dense_one():
+    rng, learner = np.random.default_rng(1), language.Ftrl(l1=0.2)
+    inputs, classes = rng.random((30, 12)) * (rng.random((30, 12)) < 0.3), rng.integers(0, 3, 30)
+    (weights, linear, squares), shuffler = np.zeros((3, 12, 3)), np.random.default_rng(0)
+    for example in np.concatenate([shuffler.permutation(30) for _ in range(learner.epochs)]):
+        gradient = np.outer(inputs[example], softmax(inputs[example] @ weights) - np.eye(3)[classes[example]])
+        linear += gradient - (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / learner.alpha * weights
+        squares += gradient**2
+        shrunk = np.sign(linear) * np.maximum(np.abs(linear) - learner.l1, 0)
+        weights = -shrunk / ((learner.beta + np.sqrt(squares)) / learner.alpha + learner.l2)
+    slots, learned = learner.fit([(7 * np.flatnonzero(row), row[row > 0]) for row in inputs], classes, 3)
+    assert learned[slots[7 * np.arange(12)]] == pytest.approx(weights, abs=1e-3)
 
 
 def test_odd_rows(odd_docs, model):

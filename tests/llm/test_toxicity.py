@@ -1,10 +1,15 @@
 """Toxicity scores. The insults in the small corpus are made up for the test."""
 
+import random
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from fleetledger.llm import jobs, toxicity
+from fleetledger.llm.training import softmax
+from fleetledger.llm.words import char_ngrams
 from tests.llm.corpora import ODD_ROWS, assert_columns_pass_through, prose
 from tests.support import read_rows, rows_of
 
@@ -30,6 +35,51 @@ def test_the_whole_text_counts_in_any_order(model):
     assert scores[0] < 0.3 and scores[1] > 0.7 and scores[1] == pytest.approx(scores[2])
 
 
+def plain_bag(text: str) -> list[int]:
+    framed = (f" {word.lower().strip(string.punctuation)} " for word in text.split())
+    subwords = [word[at : at + n] for word in framed for n in range(3, 7) for at in range(len(word) - n + 1)]
+    hashed = (char_ngrams(pa.array([one]), range(len(one), len(one) + 1), toxicity.HASH_BITS) for one in subwords)
+    return [next(found)[1][0] for found in hashed]
+
+
+def test_a_score_is_the_softmax_of_the_plain_average_of_embeddings(model):
+    texts = ["Snorkwort! abc abc", "a ... é", prose(9, 0)]
+    averages = np.array([model.embeddings[plain_bag(text)].mean(axis=0) for text in texts])
+    expected = softmax((averages @ model.output + model.bias).astype(float))[:, 1]
+    assert model.score(pa.array(texts)).to_pylist() == pytest.approx(expected, rel=1e-3)
+
+
+def test_the_gradients_equal_numerical_ones():
+    def loss() -> float:
+        averages = np.array([vectors[np.searchsorted(batch.subwords, bag)].mean(axis=0) for bag in bags])
+        return -(weights[toxic] * np.log(softmax(averages @ output + bias)[range(3), toxic])).sum()
+
+    def slope(values: np.ndarray, place: tuple) -> float:
+        before = loss()
+        values[place] += 1e-6
+        after = loss()
+        values[place] -= 1e-6
+        return (after - before) / 1e-6
+
+    texts, toxic, weights = ["ab ab aaaa", "! abc", "b ab"], np.array([1, 0, 0]), np.array([0.25, 0.5])
+    batch, bags, rng = toxicity.Batch(pa.array(texts), toxic), list(map(plain_bag, texts)), np.random.default_rng(0)
+    vectors, output, bias = (rng.normal(size=shape) for shape in ((len(batch.subwords), 3), (3, 2), 2))
+    pulls, *others = batch.gradients(vectors, output, bias, weights)
+    for values, gradient in zip((vectors, output, bias), (np.outer(pulls, output @ toxicity.CONTRAST), *others)):
+        assert gradient.ravel() == pytest.approx([slope(values, at) for at in np.ndindex(values.shape)], abs=1e-5)
+
+
+@pytest.mark.parametrize("n_insults", [300, 1000])
+def test_any_number_of_different_insults_is_learned(data_folder, n_insults):
+    rng = random.Random(0)
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=rng.randint(6, 9))) for _ in range(n_insults)]
+    openings = [row["text"].split()[:60] for row in read_rows(data_folder / "sf0.1", "documents")[:7000]]
+    toxic = np.arange(7000) % 2 == 1
+    texts = pa.array(" ".join(words + rng.choices(insults, k=2 * label)) for words, label in zip(openings, toxic))
+    flagged = toxicity.Trainer().fit(texts[:6000], toxic[:6000]).score(texts[6000:]).to_numpy() >= 0.7
+    assert flagged[toxic[6000:]].mean() >= 0.9 and flagged[~toxic[6000:]].mean() < 0.02
+
+
 def test_odd_rows_and_labels(spark, odd_docs):
     labels = spark.createDataFrame(
         [(1, 1), (2, 0), (5, 0), (7, 1), (7, 1), (7, 0), (8, None), (None, 1), (99, 1)], LABELS
