@@ -13,6 +13,7 @@ from fleetledger.llm import (
     contamination,
     exact_copies,
     language,
+    lexicon,
     mixing,
     near_copies,
     nearest,
@@ -42,7 +43,7 @@ def search_embeddings(
 ) -> DataFrame:
     """For each vector whose id is a multiple of the stride, the k others with the highest integer inner product."""
     embeddings = Store(spark, source).read("embeddings")
-    vectors = embeddings.select("vec_id", nearest.quantize("embedding", scale).alias("vector"))
+    vectors = embeddings.select("vec_id", quantize("embedding", scale).alias("vector"))
     return nearest.top_k_search(vectors, vectors.where(F.col("vec_id") % query_stride == 0), k, skip_own_id=True)
 
 
@@ -116,9 +117,10 @@ def score_quality(
     spark: SparkSession, source: Source, folds: int = 5, test_fold: int = 0, threshold: float = 0.3
 ) -> DataFrame:
     """Score every document for quality, learning from unlabelled text and the good labels outside the test fold."""
-    held_out = _in_fold(folds, test_fold)
-    described = materialize(quality.with_features(_documents(spark, source)).select("doc_id", "features"))
+    docs, held_out = _documents(spark, source), _in_fold(folds, test_fold)
     good = Store(spark, source).read("labels").where(~held_out).where("quality = 1")
+    words = lexicon.count_lexicon(docs.join(good, "doc_id", "left_semi"), docs.where(~held_out))
+    described = materialize(quality.with_features(docs, words).select("doc_id", "features"))
     model = quality.train_quality_model(described.join(good, "doc_id", "left_semi"), described.where(~held_out))
     return _verdicts(quality.score_quality(described, model), held_out, threshold)
 

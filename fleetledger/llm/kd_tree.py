@@ -1,6 +1,7 @@
 """A KD-tree over the integer vectors of one shard, searched best first by a block of queries."""
 
 import math
+import pickle
 from typing import NamedTuple
 
 import numpy as np
@@ -8,6 +9,9 @@ import numpy as np
 FAR = np.iinfo(np.int64).max
 METRICS = ("inner_product", "euclidean")
 
+# Distances beyond this, either way, are clipped to it. That keeps their order among all those that a long can hold.
+SATURATED = FAR - 1
+
 
 class Neighbours(NamedTuple):
     """Distances and ids of equal shape. A distance is the squared Euclidean one, or the negated inner product."""
@@ -23,6 +27,24 @@ class Neighbours(NamedTuple):
         return Neighbours(self.distances[index], self.ids[index])
 
 
+def exact_type(queries: np.ndarray, points: np.ndarray, euclidean: bool) -> type:
+    """Doubles, which multiply much faster, where they hold every sum exactly, else longs, else Python's integers."""
+    mine, theirs = (np.abs(values.astype(float)).max(axis=0) for values in (points, queries))
+    largest = ((mine + theirs) ** 2 if euclidean else mine * theirs).sum()
+    return np.float64 if largest < 2**52 else np.int64 if largest < 2**62 else object
+
+
+def box_distances(queries: np.ndarray, low: np.ndarray, high: np.ndarray, euclidean: bool) -> np.ndarray:
+    """The least distance from each query, given in its :func:`exact_type`, to any point of its box."""
+    if euclidean:
+        return _saturated(np.square(queries - np.minimum(np.maximum(queries, low), high)).sum(axis=1))
+    return _saturated(-(queries * np.where(queries > 0, high, low)).sum(axis=1))
+
+
+def _saturated(distances: np.ndarray) -> np.ndarray:
+    return (np.clip(distances, -SATURATED, SATURATED) if distances.dtype == object else distances).astype(np.int64)
+
+
 class KdTree:
     """Halves its points at the median of their widest axis. The children of node ``n`` are ``2n + 1`` and ``2n + 2``.
 
@@ -35,30 +57,49 @@ class KdTree:
         self.first_leaf = 2 ** max(0, math.ceil(math.log2(len(ids) / max(2, leaf_size)))) - 1
         self.points_scored = 0
         order, self.spans, boxes = np.arange(len(ids)), [slice(0, len(ids))], []
+        self.splits = np.zeros((self.first_leaf, 3), np.int64)
         for node in range(2 * self.first_leaf + 1):
             span = self.spans[node]
             members = points[order[span]]
             low, high = members.min(axis=0), members.max(axis=0)
             boxes.append((low, high, ids[order[span]].min()))
             if node < self.first_leaf:
-                half = len(members) // 2
-                order[span] = order[span][np.lexsort((ids[order[span]], members[:, np.argmax(high - low)]))]
+                half, axis = len(members) // 2, np.argmax(high.astype(float) - low)
+                order[span] = order[span][np.lexsort((ids[order[span]], members[:, axis]))]
+                self.splits[node] = axis, points[order[span][half], axis], ids[order[span][half]]
                 self.spans += slice(span.start, span.start + half), slice(span.start + half, span.stop)
         self.low, self.high, self.least_id = map(np.array, zip(*boxes))
         self.ids, self.points = ids[order], points[order]
 
+    def to_bytes(self) -> bytes:
+        return pickle.dumps(vars(self))
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> "KdTree":
+        tree = cls.__new__(cls)
+        vars(tree).update(pickle.loads(packed))
+        return tree
+
+    def leaves_of(self, ids: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The leaf, counted from 0, to which the splits send each of some other points."""
+        nodes = np.zeros(len(ids), int)
+        for _ in range(self.first_leaf.bit_length()):
+            axes, *medians = self.splits[nodes].T
+            nodes = 2 * nodes + 2 - Neighbours(points[np.arange(len(ids)), axes], ids).precede(Neighbours(*medians))
+        return nodes - self.first_leaf
+
     def search(self, queries: np.ndarray, k: int, limits: Neighbours, own_ids: np.ndarray | None = None) -> Neighbours:
         """Each query's ``k`` nearest points among those that precede its limit; spare places repeat the limit.
 
         Every query has its own queue of nodes, ordered by the least distance that their boxes allow. In each step all
         queries take their best node, and a query is done once that lies beyond its k-th distance so far.
         """
-        exact_type = self._exact_type(queries)
-        probes, points = queries.astype(exact_type), self.points.astype(exact_type)
+        kind = exact_type(queries, np.stack((self.low[0], self.high[0])), self.euclidean)
+        probes, points = queries.astype(kind), self.points.astype(kind)
         best = Neighbours(*(np.repeat(limit[:, None], k, axis=1) for limit in limits))
         queues = np.full((len(queries), len(self.spans)), FAR)
         active = np.arange(len(queries))
-        queues[:, 0] = self._bounds(queries, np.zeros_like(active))
+        queues[:, 0] = self._bounds(probes, np.zeros_like(active))
         while len(active):
             nodes = queues[active].argmin(axis=1)
             reachable, kth = Neighbours(queues[active, nodes], self.least_id[nodes]), best.at(active, -1)
@@ -67,25 +108,14 @@ class KdTree:
             visiting, inner = going & reachable.precede(kth), nodes < self.first_leaf
             askers, parents = active[visiting & inner], nodes[visiting & inner]
             for children in (2 * parents + 1, 2 * parents + 2):
-                queues[askers, children] = self._bounds(queries[askers], children)
+                queues[askers, children] = self._bounds(probes[askers], children)
             if (at_leaf := visiting & ~inner).any():
                 self._scan_leaves(active[at_leaf], nodes[at_leaf], probes, points, best, own_ids)
             active = active[going]
         return best
 
-    def _exact_type(self, queries: np.ndarray) -> type:
-        """Doubles, which multiply much faster, where they hold every sum exactly, and integers otherwise."""
-        mine, theirs = (max(int(values.max()), -int(values.min())) for values in (self.points, queries))
-        largest = queries.shape[1] * ((mine + theirs) ** 2 if self.euclidean else mine * theirs)
-        if largest >= FAR:
-            raise OverflowError("the components are too large for distances of 64 bits")
-        return np.float64 if largest < 2**53 else np.int64
-
     def _bounds(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        low, high = self.low[nodes], self.high[nodes]
-        if self.euclidean:
-            return np.square(queries - np.clip(queries, low, high)).sum(axis=1)
-        return -np.einsum("ij,ij->i", queries, np.where(queries > 0, high, low))
+        return box_distances(queries, self.low[nodes], self.high[nodes], self.euclidean)
 
     def _scan_leaves(
         self,
@@ -103,9 +133,10 @@ class KdTree:
             distances = -(probes[rows] @ points[span].T)
             if self.euclidean:
                 distances = 2 * distances + np.square(probes[rows]).sum(1)[:, None] + np.square(points[span]).sum(1)
+            distances = _saturated(distances)
             self.points_scored += distances.size
             row, column = np.nonzero(distances <= best.distances[rows, -1:])
-            hits.append((rows[row], distances[row, column].astype(np.int64), self.ids[span][column]))
+            hits.append((rows[row], distances[row, column], self.ids[span][column]))
         owners, distances, ids = map(np.concatenate, zip(*hits))
         found = Neighbours(distances, ids)
         useful = found.precede(best.at(owners, -1))

@@ -1,25 +1,40 @@
 """Exact top-k search over integer vectors, with one KD-tree per shard."""
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetledger.llm.kd_tree import FAR, METRICS, KdTree, Neighbours
+from fleetledger.llm.batches import offsets_of, ranges
+from fleetledger.llm.kd_tree import FAR, METRICS, SATURATED, KdTree, Neighbours, box_distances, exact_type
+from fleetledger.llm.training import collect_sample
+from fleetledger.llm.vectors import as_matrix, map_vectors, usable
+from fleetledger.scale.keyed import lookup, summarize
 from fleetledger.scale.numbering import expand_range
+from fleetledger.session import in_parallel
 from fleetledger.sources.folders import materialize
 
-# Each wave brings the number of searched shards up by this factor.
+# Each wave brings the number of shards that a query may have searched up by this factor.
 WAVE_GROWTH = 8
 
+# Space is cut into at most this many regions, at the medians of a sample with so many rows for each.
+MAX_REGIONS = 1024
+SAMPLE_ROWS_PER_REGION = 64
 
-def quantize(vector: Column | str, scale: float) -> Column:
-    """Each component times ``scale``, rounded down. Null if the vector or any component is null or not finite."""
-    finite = F.forall(vector, lambda component: F.abs(component) < float("inf"))
-    return F.when(finite, F.transform(vector, lambda component: F.floor(component.cast("double") * scale)))
+# No shard, block of queries or sample holds more components than about this, however long the vectors are.
+MAX_VALUES = 2**23
+
+# A stored tree is cut into rows of this many bytes.
+PIECE_BYTES = 2**13
+
+# The first piece of a tree also tells its region and its outermost box.
+BOX = {"region": pa.int64(), "least_id": pa.int64(), "low": pa.list_(pa.int64()), "high": pa.list_(pa.int64())}
+PIECE = pa.schema({"shard": pa.int64(), "piece": pa.int64(), "bytes": pa.binary(), **BOX})
+HIT_COLUMNS = "query_id long, distance long, vec_id long"
 
 
 def top_k_search(
@@ -36,66 +51,142 @@ def top_k_search(
 
     Both inputs have a ``vec_id`` and an integer ``vector``; other columns are ignored. The score is the inner product,
     highest first, or the squared Euclidean distance, lowest first. Ties go to the smaller id. Rows with a null id,
-    vector or component take no part, and a short vector is padded with zeros. Repeated vectors are candidates each,
-    while of several queries with one id only the greatest vector is asked. If either input is empty, so is the result.
-
-    A task holds one shard of about ``shard_rows`` vectors and one block of about ``block_rows`` queries. Shards are
-    searched in growing waves, and each query takes its k-th distance from one wave into the next. That prunes the later
-    trees, and leaves a query only a few times ``k`` rows per wave to shuffle, however many shards there are.
+    vector or component take no part, and a short vector counts as padded with zeros. Repeated vectors are candidates
+    each, while of several queries with one id only the greatest vector is asked. If either input is empty, so is the
+    result. Components may be of any size, and the search fails only if a long cannot hold a score that it returns.
+
+    Median splits cut the vectors into shards of about ``shard_rows``, and each shard's tree is built once and stored.
+    A query goes to the shards in the order of their boxes, in growing waves, and takes its k-th distance from one wave
+    into the next. It is not sent to a shard whose box cannot beat that. A task holds one tree and about ``block_rows``
+    queries, and fewer of both if the vectors are very long.
     """
     if metric not in METRICS or k < 1:
         raise ValueError(f"metric must be one of {METRICS}, and k at least 1")
-    points = materialize(_usable(vectors).withColumn("row_id", F.monotonically_increasing_id()))
-    asked = materialize(
-        _usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.max("vector").alias("vector"))
+    spark = vectors.sparkSession
+    (points, count, longest), (asked, _, longest_query) = in_parallel(
+        spark,
+        lambda: _measured(_usable(vectors).withColumn("row_id", F.monotonically_increasing_id())),
+        lambda: _measured(summarize(_usable(queries), ["vec_id"], vector="max(vector)").toDF("query_id", "vector")),
     )
-    shards, blocks = (
-        max(1, math.ceil(rows.count() / size)) for rows, size in ((points, shard_rows), (asked, block_rows))
-    )
-    points = points.select("vec_id", "vector", _dealt("row_id", shards).alias("shard"))
-    asked = asked.withColumn("block", _dealt("query_id", blocks))
+    # What only one side has adds nothing to an inner product.
+    width = max(1, (max if metric == "euclidean" else min)(longest, longest_query))
+    points, asked = (rows.withColumn("vector", F.slice("vector", 1, width)) for rows in (points, asked))
+    shard_rows, block_rows = (max(1, min(rows, MAX_VALUES // width)) for rows in (shard_rows, block_rows))
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k, metric, skip_own_id, leaf_size)
+    def search(tree: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_shard(tree, block, k, skip_own_id)
 
-    hits = "query_id long, distance long, vec_id long"
+    best, searched = spark.createDataFrame([], f"{HIT_COLUMNS}, rank int").limit(0), 0
+    trees, regions = _plant(points, count, width, metric, shard_rows, leaf_size) if count else (None, None)
     ranking = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    best, searched = vectors.sparkSession.createDataFrame([], f"{hits}, rank int").limit(0), 0
-    while searched < shards:
-        first, last = searched, min(shards, max(1, searched * WAVE_GROWTH)) - 1
-        limited = asked.join(best.where(F.col("rank") == k).drop("rank"), "query_id", "left")
-        shard_cells = expand_range(points.where(F.col("shard").between(first, last)), "0", str(blocks - 1), "block")
-        block_cells = expand_range(limited, str(first), str(last), "shard")
-        found = shard_cells.groupBy("shard", "block").cogroup(block_cells.groupBy("shard", "block"))
-        pooled = found.applyInArrow(search, hits).union(best.drop("rank"))
-        best, searched = materialize(pooled.withColumn("rank", ranking).where(F.col("rank") <= k)), last + 1
+    while regions and searched < regions.n_shards.sum():
+        wave = range(searched, max(1, searched * WAVE_GROWTH))
+        visits = regions.visits(asked.join(best.where(F.col("rank") == k).drop("rank"), "query_id", "left"), wave)
+        demand = materialize(summarize(visits, ["shard"], blocks=f"ceil(count(*) / {block_rows})"))
+        wanted = expand_range(trees.join(demand, "shard"), "0L", "blocks - 1", "block")
+        dealt = lookup(visits, demand, ["shard"]).withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
+        shards, blocks = (side.drop("blocks").groupBy("shard", "block") for side in (wanted, dealt))
+        pooled = shards.cogroup(blocks).applyInArrow(search, HIT_COLUMNS).union(best.drop("rank"))
+        best, searched = materialize(pooled.withColumn("rank", ranking).where(F.col("rank") <= k)), wave.stop
+    if not best.where(F.abs("distance") >= SATURATED).isEmpty():
+        raise OverflowError("one of the best scores does not fit a long")
     score = F.col("distance") if metric == "euclidean" else -F.col("distance")
     return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
+@dataclass(frozen=True)
+class Regions:
+    """The tight box, least id and number of shards of each region. Shards are numbered region by region."""
+
+    low: np.ndarray
+    high: np.ndarray
+    least_id: np.ndarray
+    n_shards: np.ndarray
+    euclidean: bool
+
+    def visits(self, queries: DataFrame, wave: range) -> DataFrame:
+        """A row per query and ``shard`` that has one of these places in its order and may beat its k-th distance."""
+
+        def choose(chunk: pa.StructArray) -> pa.Array:
+            return self._choose(as_matrix(chunk.field("vector"), self.low.shape[1]), _limits(chunk), wave)
+
+        given, size = F.struct("vector", "distance", "vec_id"), max(len(wave), *self.low.shape)
+        routed = materialize(queries.withColumn("shard", map_vectors(given, choose, "array<long>", size)))
+        return routed.withColumn("shard", F.explode("shard"))
+
+    def _choose(self, queries: np.ndarray, limits: Neighbours, wave: range) -> pa.Array:
+        probes = queries.astype(exact_type(queries, np.vstack((self.low, self.high)), self.euclidean))
+        bounds = np.stack([box_distances(probes, *box, self.euclidean) for box in zip(self.low, self.high)], axis=1)
+        order = np.lexsort((np.broadcast_to(self.least_id, bounds.shape), bounds))
+        reachable = Neighbours(np.take_along_axis(bounds, order, axis=1), self.least_id[order])
+        sizes = self.n_shards[order]
+        earlier = np.cumsum(sizes, axis=1) - sizes
+        first, stop = (np.clip(end - earlier, 0, sizes) for end in (wave.start, wave.stop))
+        counts = (stop - first) * reachable.precede(limits.at(slice(None), None))
+        shards = ranges((offsets_of(self.n_shards)[order] + first).ravel(), counts.ravel())
+        return pa.ListArray.from_arrays(offsets_of(counts.sum(axis=1)), shards)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(vector AS array<long>) AS vector")
-    return typed.where("vec_id IS NOT NULL AND forall(vector, component -> component IS NOT NULL)")
+    return usable(vectors.selectExpr("CAST(vec_id AS long) AS vec_id", "vector")).where("vec_id IS NOT NULL")
+
 
+def _measured(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+    stored = materialize(vectors)
+    return stored, *stored.selectExpr("count(*)", "zeroifnull(max(size(vector)))").first()
 
-def _dealt(key: str, hands: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(hands)).cast("int")
 
+def _plant(
+    points: DataFrame, count: int, width: int, metric: str, shard_rows: int, leaf_size: int
+) -> tuple[DataFrame, Regions]:
+    """Build and store all trees. A region with too many rows for one shard is dealt out to several."""
+    placed = materialize(_with_regions(points, min(MAX_REGIONS, math.ceil(count / shard_rows)), width))
+    numbers, sizes = np.array(sorted(placed.groupBy("region").count().collect())).T
+    n_shards = np.zeros(numbers.max() + 1, int)
+    n_shards[numbers] = np.maximum(1, np.round(sizes / shard_rows))
+    region_of_shard = np.repeat(np.arange(len(numbers)), n_shards[numbers])
+    first, own = (f"array({', '.join(map(str, values))})[region]" for values in (offsets_of(n_shards), n_shards))
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, metric: str, skip_own_id: bool, leaf_size: int) -> pa.Table:
+    def build(shard: pa.Table) -> pa.Table:
+        tree = KdTree(shard["vec_id"].to_numpy(), as_matrix(shard["vector"], width), metric, leaf_size)
+        packed, number = tree.to_bytes(), shard["shard"][0].as_py()
+        box = dict(zip(BOX, (region_of_shard[number], tree.least_id[0], tree.low[0], tree.high[0])))
+        starts = range(0, len(packed), PIECE_BYTES)
+        rows = [{"shard": number, "piece": start, "bytes": packed[start : start + PIECE_BYTES]} for start in starts]
+        return pa.Table.from_pylist([rows[0] | box, *rows[1:]], PIECE)
+
+    dealt = placed.selectExpr("vec_id", "vector", f"{first} + pmod(xxhash64(row_id), {own}) AS shard")
+    trees = materialize(dealt.groupBy("shard").applyInArrow(build, from_arrow_schema(PIECE)))
+    sides = trees.selectExpr("region", "least_id", "posexplode(arrays_zip(low, high))")
+    boxes = summarize(sides, ["region", "pos"], low="min(col.low)", high="max(col.high)", least_id="min(least_id)")
+    known = boxes.toArrow().sort_by([("region", "ascending"), ("pos", "ascending")])
+    low, high, least_id = (known[name].to_numpy().reshape(-1, width) for name in ("low", "high", "least_id"))
+    return trees.drop(*BOX), Regions(low, high, least_id[:, 0], n_shards[numbers], metric == "euclidean")
+
+
+def _with_regions(points: DataFrame, wanted: int, width: int) -> DataFrame:
+    """Add each vector's leaf in a KD-tree over a sample. The sample only decides how even the regions are."""
+    if wanted == 1:
+        return points.withColumn("region", F.lit(0))
+    sample = collect_sample(points, "row_id", max(2, min(wanted * SAMPLE_ROWS_PER_REGION, MAX_VALUES // width)))
+    top = KdTree(sample["vec_id"].to_numpy(), as_matrix(sample["vector"], width), "euclidean", len(sample) // wanted)
+
+    def region(chunk: pa.StructArray) -> pa.Array:
+        return pa.array(top.leaves_of(chunk.field("vec_id").to_numpy(), as_matrix(chunk.field("vector"), width)))
+
+    return points.withColumn("region", map_vectors(F.struct("vec_id", "vector"), region, "long", width))
+
+
+def _limits(queries: pa.StructArray) -> Neighbours:
+    return Neighbours(*(queries.field(name).fill_null(FAR).to_numpy() for name in ("distance", "vec_id")))
+
+
+def _search_shard(pieces: pa.Table, block: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     names = ["query_id", "distance", "vec_id"]
-    if not len(shard) or not len(block):
+    if not len(block):
         return pa.table([pa.array([], pa.int64())] * len(names), names)
-    width = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (shard, block)))
-    tree = KdTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), metric, leaf_size)
-    query_ids = block["query_id"].to_numpy()
-    limits = Neighbours(*(block[name].fill_null(FAR).to_numpy() for name in ("distance", "vec_id")))
-    best = tree.search(_matrix(block["vector"], width), k, limits, query_ids if skip_own_id else None)
+    tree = KdTree.from_bytes(b"".join(pieces.sort_by("piece")["bytes"].to_pylist()))
+    query_ids, limits = block["query_id"].to_numpy(), _limits(block.to_struct_array().combine_chunks())
+    best = tree.search(as_matrix(block["vector"], tree.low.shape[1]), k, limits, query_ids if skip_own_id else None)
     row, place = np.nonzero(best.precede(limits.at(slice(None), None)))
     return pa.table([query_ids[row], *best.at(row, place)], names)
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix

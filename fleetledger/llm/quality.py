@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm.batches import map_texts
 from fleetledger.llm.frames import uniform
+from fleetledger.llm.lexicon import Lexicon
 from fleetledger.llm.text_features import FEATURES, text_features
 from fleetledger.llm.training import Adam, collect_sample, sigmoid
+from fleetledger.llm.vectors import as_lists
 from fleetledger.sources.folders import materialize
 
 HIDDEN_UNITS = 16
@@ -25,6 +27,11 @@ STEPS = 400
 LEARNING_RATE = 0.02
 WEIGHT_DECAY = 1e-3
 
+# The risk says nothing about a flaw that is rarer than the error of the prior. So the first unit starts out looking for
+# letter sequences that trusted texts do not have, from this many spreads on, and its weights decay towards that start.
+GIBBERISH_WEIGHT = 2.0
+GIBBERISH_SPREADS = 4.0
+
 # Features are scaled by their spread, but by no less than this, so that one which hardly varies is not blown up.
 LEAST_SPREAD = 0.05
 
@@ -66,16 +73,14 @@ class QualityModel:
     prior: float
 
 
-def with_features(docs: DataFrame) -> DataFrame:
-    """Add ``features``, the statistics of the whole text on which the classifier works, replacing a column so named.
+def with_features(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add ``features``, replacing any such column: the whole text's form, and its words as the ``lexicon`` sees them.
 
-    This is the only step that reads the texts. Store its result to train and score with one pass over them.
+    Store the result, to train and score with one pass over the texts.
     """
 
     def describe(texts: pa.Array) -> pa.Array:
-        return pa.FixedSizeListArray.from_arrays(text_features(texts).ravel(), len(FEATURES)).cast(
-            pa.list_(pa.float32())
-        )
+        return as_lists(text_features(texts, lexicon))
 
     return docs.withColumn("features", map_texts("text", describe, "array<float>"))
 
@@ -132,15 +137,17 @@ def fit_network(good: np.ndarray, mixed: np.ndarray, slopes: Slopes) -> Network:
     if not len(good) or not len(mixed):
         return Network(np.zeros(shape[0]), np.ones(shape[0]), np.zeros(shape), np.zeros(HIDDEN_UNITS), np.zeros(1))
     centre, spread = np.median(good, axis=0), np.maximum(mixed.std(axis=0), LEAST_SPREAD)
-    weights = np.random.default_rng(0).normal(0, 0.1, shape)
-    network = Network(centre, spread, weights, np.zeros(HIDDEN_UNITS), np.zeros(1))
+    start, thresholds = np.zeros(shape), np.zeros(HIDDEN_UNITS)
+    start[FEATURES.index("trigram_surprise"), 0], thresholds[0] = GIBBERISH_WEIGHT, GIBBERISH_WEIGHT * GIBBERISH_SPREADS
+    weights = np.random.default_rng(0).normal(start, 0.1)
+    network = Network(centre, spread, weights, thresholds, np.zeros(1))
     inputs = (np.vstack((good, mixed)) - centre) / spread
     optimiser = Adam((network.weights, network.thresholds, network.bias), LEARNING_RATE)
     for _ in range(STEPS):
         flaws = network.flaws(inputs)
         slope = np.concatenate(slopes(*np.split(network.bias - flaws.sum(axis=1), [len(good)])))
         per_unit = slope[:, None] * (flaws > 0)
-        optimiser.step((WEIGHT_DECAY * weights - inputs.T @ per_unit, per_unit.sum(axis=0), slope.sum()))
+        optimiser.step((WEIGHT_DECAY * (weights - start) - inputs.T @ per_unit, per_unit.sum(axis=0), slope.sum()))
     return network
 
 

@@ -1,4 +1,4 @@
-"""A fixed set of statistics that tell prose from menus, shouting, symbol soup and repetition, in any language."""
+"""Statistics that tell prose from menus, shouting, symbol soup, repetition, spam and gibberish, in any language."""
 
 import string
 
@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from fleetledger.llm.batches import utf8_bytes
+from fleetledger.llm.lexicon import LEXICAL_FEATURES, Lexicon
 from fleetledger.llm.words import split_words
 
 PROSE_MARKS = ".,;:'\"()-?"
@@ -18,19 +19,19 @@ BYTE_CLASSES = {
     "line_ends": "\n",
 }
 WORD_SHARES = ("short_words", "long_words", "letterless_words", "stutters", "top_word", "repeated_pairs")
-FEATURES = (*BYTE_CLASSES, *WORD_SHARES, "repeated_lines", "word_length", "length", "brevity")
+FEATURES = (*BYTE_CLASSES, *WORD_SHARES, "repeated_lines", "word_length", "length", "brevity", *LEXICAL_FEATURES)
 
 SHORT_WORD, LONG_WORD = 3, 15
 
 
-def text_features(texts: pa.Array) -> np.ndarray:
+def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """One row of ``FEATURES`` per text. Shares enter as their square roots, which spreads out the small ones."""
     data, offsets = utf8_bytes(texts)
     histograms = np.array([np.bincount(part, minlength=256) for part in np.split(data, offsets[1:-1])])
     n_bytes = np.maximum(np.diff(offsets), 1)
     byte_counts = [histograms[:, list(members.encode())].sum(axis=1) for members in BYTE_CLASSES.values()]
 
-    distinct, codes, rows = split_words(texts)
+    distinct, codes, rows = split = split_words(texts)
     lengths = pc.utf8_length(distinct).to_numpy()
     lettered = pc.match_substring_regex(distinct, r"\p{L}").to_numpy(zero_copy_only=False)
     traits = np.stack((lettered & (lengths <= SHORT_WORD), lengths >= LONG_WORD, ~lettered, lengths), axis=1)
@@ -40,7 +41,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     per_word = 1 / np.maximum(n_words, 1)
     shares = np.vstack((byte_counts / n_bytes, word_counts * per_word, _repeated_line_bytes(texts) / n_bytes))
     sizes = np.log1p(n_chars * per_word), np.log1p(n_words), (1 + n_words) ** -0.5
-    return np.vstack((np.sqrt(shares), *sizes)).T.astype(np.float32)
+    return np.vstack((np.sqrt(shares), *sizes, lexicon.describe(texts, split))).T.astype(np.float32)
 
 
 def _word_counts(words: np.ndarray, traits: np.ndarray) -> tuple:

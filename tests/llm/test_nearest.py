@@ -5,9 +5,12 @@ import random
 import numpy as np
 import pytest
 
+from fleetledger.llm import jobs, nearest
 from fleetledger.llm.kd_tree import FAR, METRICS, KdTree, Neighbours
-from fleetledger.llm.nearest import quantize, top_k_search
-from tests.support import pick, rows_of
+from fleetledger.llm.nearest import top_k_search
+from fleetledger.llm.vectors import quantize
+from tests.llm.corpora import vector_table
+from tests.support import pick, read_rows, rows_of
 
 VECTORS = "vec_id long, vector array<long>"
 RESULT = ("query_id", "rank", "vec_id", "score")
@@ -51,10 +54,43 @@ def test_a_flood_of_equal_vectors_is_not_scanned_for_ties():
     assert tree.points_scored <= 3 * 16
 
 
-def test_scores_that_would_overflow_are_refused():
-    huge = np.full((1, 2), 2**40)
+def brute_force(rows: list[tuple], queries: list[tuple], k: int, metric: str = "inner_product") -> list[tuple]:
+    sign, found = 1 if metric == "euclidean" else -1, []
+    for query_id, query in sorted(queries):
+        closest = sorted((distance(query, vector, metric), n) for n, vector in rows if n != query_id)[:k]
+        found += [(query_id, rank, vec_id, sign * gap) for rank, (gap, vec_id) in enumerate(closest, 1)]
+    return found
+
+
+def test_only_a_returned_score_that_overflows_is_refused(spark):
+    rows = [(0, [2**40, 1]), (1, [-(2**40), 3]), (2, [5, 2**61]), (3, [7, -2]), (4, [0, 1] + [9] * 500_000)]
+    vectors = vector_table(spark, rows)
+    found = top_k_search(vectors, vectors.where("vec_id < 2"), 3, skip_own_id=True)
+    assert pick(rows_of(found), *RESULT) == brute_force(rows, rows[:2], 3)
     with pytest.raises(OverflowError):
-        KdTree(np.arange(1), huge, "inner_product", 16).search(huge, 1, no_limits(1))
+        top_k_search(vectors, vectors.where("vec_id < 2"), 4, skip_own_id=True)
+
+
+@pytest.mark.parametrize("metric", METRICS)
+def test_queries_among_clusters_skip_whole_shards(spark, monkeypatch, metric):
+    def dealing(visits, *arguments):
+        sent.append(visits)
+        return lookup(visits, *arguments)
+
+    lookup, sent, rng = nearest.lookup, [], np.random.default_rng(0)
+    monkeypatch.setattr(nearest, "lookup", dealing)
+    corners = 2000 * (np.arange(800)[:, None] >> np.arange(3) & 1) - 1000
+    rows = list(enumerate((corners + rng.integers(-50, 50, (800, 3))).tolist()))
+    found = top_k_search(vector_table(spark, rows), vector_table(spark, rows[:40]), 5, metric, True, shard_rows=100)
+    assert pick(rows_of(found), *RESULT) == brute_force(rows, rows[:40], 5, metric)
+    assert 40 <= sum(wave.count() for wave in sent) < 0.5 * 40 * 8
+
+
+def test_the_report_on_the_sample_vectors(spark, sample):
+    given = read_rows(sample, "embeddings")
+    rows = [(row["vec_id"], np.floor(64 * np.array(row["embedding"]))) for row in given]
+    expected = brute_force(rows, [row for row in rows if row[0] % 20 == 0], 20)
+    assert pick(rows_of(jobs.search_embeddings(spark, sample)), *RESULT) == expected
 
 
 @pytest.mark.parametrize("metric", METRICS)
@@ -63,16 +99,7 @@ def test_many_shards_and_blocks_give_the_exact_result(spark, metric):
     rows = [(n, [1, 2, 2] if n % 3 == 0 else [rng.randint(-3, 3) for _ in range(3)]) for n in range(400)]
     vectors, queries = spark.createDataFrame(rows, VECTORS), spark.createDataFrame(rows[::20], VECTORS)
     found = top_k_search(vectors, queries, 6, metric, skip_own_id=True, shard_rows=40, block_rows=8, leaf_size=4)
-    sign = 1 if metric == "euclidean" else -1
-    expected = [
-        (query_id, rank, vec_id, sign * gap)
-        for query_id, query in rows[::20]
-        for rank, (gap, vec_id) in enumerate(
-            sorted((distance(query, v, metric), n) for n, v in rows if n != query_id), 1
-        )
-        if rank <= 6
-    ]
-    assert pick(rows_of(found), *RESULT) == expected
+    assert pick(rows_of(found), *RESULT) == brute_force(rows, rows[::20], 6, metric)
 
 
 def test_odd_vectors(spark):

@@ -1,11 +1,16 @@
 """The positive-unlabelled quality classifier."""
 
+import random
+import re
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from fleetledger.llm import jobs, quality
 from fleetledger.llm.frames import uniform
+from fleetledger.llm.lexicon import COUNTS_SHAPE, Lexicon, count_lexicon
 from fleetledger.llm.text_features import FEATURES, text_features
 from fleetledger.llm.training import collect_sample
 from tests.llm.corpora import ODD_ROWS, assert_columns_pass_through, numbered, prose
@@ -16,9 +21,11 @@ SPOILERS = (
     str.upper, lambda text: text.replace(" ", " | "), lambda text: f"{text[:12]} " * 40 + text[: len(text) // 4]
 )
 
+NO_WORDS = Lexicon.of_counts(np.zeros(COUNTS_SHAPE), np.zeros(COUNTS_SHAPE))
+
 
 def test_features_of_a_small_text():
-    features = dict(zip(FEATURES, text_features(pa.array(["", "Go go | 42\nGo go | 42\n"]))[1]))
+    features = dict(zip(FEATURES, text_features(pa.array(["", "Go go | 42\nGo go | 42\n"]), NO_WORDS)[1]))
     shares = {"capitals": 2 / 22, "digits": 4 / 22, "symbols": 2 / 22, "repeated_lines": 10 / 22}
     shares |= {
         "short_words": 4 / 8,
@@ -34,7 +41,9 @@ def test_features_of_a_small_text():
 def test_prior_and_classes_are_learned_without_a_bad_example(spark, good_in_ten):
     texts = [prose(30 + n % 90, n) for n in range(4000)]
     mixed = [text if n % 10 < good_in_ten else SPOILERS[n % 3](text) for n, text in enumerate(texts[:2500])]
-    trusted, unlabelled = (quality.with_features(numbered(spark, part)) for part in (texts[2500:], mixed))
+    sides = [numbered(spark, part) for part in (texts[2500:], mixed)]
+    lexicon = count_lexicon(*sides)
+    trusted, unlabelled = (quality.with_features(docs, lexicon) for docs in sides)
     model = quality.train_quality_model(trusted, unlabelled, max_examples=1000)
     assert model.prior == pytest.approx(good_in_ten / 10, abs=0.03)
     scored = rows_of(quality.score_quality(unlabelled, model))
@@ -53,8 +62,40 @@ def test_a_negative_risk_turns_the_step_around():
     assert np.sign(slopes(np.full(1, 5.0), np.full(1, -5.0))).ravel().tolist() == [1, -1]
 
 
+@pytest.mark.parametrize("gap", [0, 6], ids=["positive risk", "negative risk"])
+def test_the_slopes_are_the_numerical_gradient_of_the_risk(gap):
+    def risk(logits: np.ndarray) -> float:
+        good, mixed = logits[:3], logits[3:]
+        on_bad = np.log1p(np.exp(mixed)).mean() - 0.6 * np.log1p(np.exp(good)).mean()
+        assert (on_bad < 0) == (gap > 0)
+        return -on_bad if on_bad < 0 else 0.6 * np.log1p(np.exp(-good)).mean() + on_bad
+
+    logits = np.random.default_rng(0).normal(size=8) + gap * (np.arange(8) < 3)
+    numerical = [(risk(logits + step) - risk(logits - step)) / 2e-6 for step in 1e-6 * np.eye(8)]
+    assert np.concatenate(quality.non_negative_risk_slopes(0.6)(logits[:3], logits[3:])) == pytest.approx(numerical)
+
+
+def test_gibberish_and_spam_in_the_form_of_good_prose_are_rejected(spark, data_folder, tmp_path):
+    # Good texts are spoilt on purpose, and keep their capitals, punctuation and lines.
+    rng = random.Random(0)
+    spoilers = (
+        lambda text: re.sub("[a-z]", lambda _: rng.choice("bcdfghjklmnpqrstvwxz"), text),
+        lambda text: re.sub("[a-z]{4,}", lambda word: rng.choice([word[0], rng.choice(spam)]), text),
+    )
+    spam = "casino bonus winner cheap pills loans click offer prize crypto jackpot discount dating forex".split()
+    docs, labels = (read_rows(data_folder / "sf0.01", table) for table in ("documents", "labels"))
+    good = {row["doc_id"] for row in labels if row["quality"]}
+    originals = [row["text"] for row in docs if row["doc_id"] in good and len(row["text"]) > 200][:100]
+    planted = [{"doc_id": -1 - n, "text": spoilers[n % 2](text)} for n, text in enumerate(originals)]
+    for table, rows in (("documents", docs + planted), ("labels", labels)):
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{table}.parquet")
+    kept = {row["doc_id"] for row in rows_of(jobs.score_quality(spark, str(tmp_path))) if row["predicted"]}
+    assert not kept & {row["doc_id"] for row in planted[::2]}
+    assert len(kept & {row["doc_id"] for row in planted}) <= 5 and len(kept & good) > 0.97 * len(good)
+
+
 def test_odd_rows(odd_docs):
-    described = quality.with_features(odd_docs)
+    described = quality.with_features(odd_docs, count_lexicon(odd_docs.where("doc_id = 7"), odd_docs))
     result = quality.score_quality(described, quality.train_quality_model(described.where("doc_id = 7"), described))
     scored = rows_of(result)
     scores = [row["score"] for row in scored]
@@ -64,7 +105,8 @@ def test_odd_rows(odd_docs):
 
 
 def test_without_trusted_texts_every_score_is_a_half(odd_docs, no_docs):
-    described, nothing = quality.with_features(odd_docs), quality.with_features(no_docs)
+    lexicon = count_lexicon(no_docs, odd_docs.where("text IS NULL"))
+    described, nothing = (quality.with_features(docs, lexicon) for docs in (odd_docs, no_docs))
     blank = quality.train_quality_model(nothing, described)
     assert {row["score"] for row in rows_of(quality.score_quality(described, blank))} == {0.5}
     assert quality.score_quality(nothing, blank).isEmpty()
