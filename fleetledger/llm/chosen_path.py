@@ -4,12 +4,13 @@ A node of a tree picks some minwise positions from its own path, and sends each
 tokens there name. Similar sets tend to travel together. Large nodes branch again, small ones are compared exhaustively,
 and independent trees are repeated until a pair at the threshold meets with the wanted probability.
 
-Pairs are never written out. Three things keep crowds of near copies from making quadratic work:
+Pairs are never written out. Four things keep crowds of near copies from making quadratic work:
 
 - Each member of a crowded node is first checked against one central leader. Those that it confirms share a ``label``
   and are not compared with each other again.
 - Signatures narrow each small node down to clusters of plausible sets, and the clusters of all trees are pooled, so
   a text is shipped about once, not once per tree.
+- A pool that is still large, like the pages of one template, is broken up exactly by its members' rarest shingles.
 - What must still be compared is cut into tiles of bounded size, and a tile reports only a spanning forest.
 """
 
@@ -20,11 +21,12 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.llm.batches import sorted_groups
 from fleetledger.llm.bloom import with_texts
+from fleetledger.llm.rare_shingles import meeting_places
 from fleetledger.llm.shingles import SIGNATURE_TOKENS, TOKEN, Similarity, agreements
 from fleetledger.scale.keyed import lookup, stack, summarize
 from fleetledger.scale.numbering import expand_range
@@ -44,6 +46,9 @@ SCREENING_SHARE = 0.001
 TILE_TEXTS = 768
 SHINGLES_PER_TEXT = 512
 
+# A pool is broken up if its outsiders would fill more than so many half tiles.
+LARGE_POOL = 2
+
 ROWS_PER_BATCH = 10_000
 
 
@@ -89,7 +94,9 @@ def spanning_links(sets: DataFrame, docs: DataFrame, similarity: Similarity, for
     members = materialize(sets.join(entries.select("id").distinct(), "id"))
     texts = materialize(with_texts(members.select("id", "row_key"), docs).select("id", "text"))
 
-    followers = _follow_leaders(entries.where(F.col("crowd") > forest.leaf_size), texts, similarity)
+    # The member with the most company over all trees is central, such as the original behind many edited copies.
+    company = F.sum("crowd").over(Window.partitionBy("id"))
+    followers = _follow_leaders(entries.where(F.col("crowd") > forest.leaf_size), company, texts, similarity)
     labels = materialize(members.join(followers, "id", "left").selectExpr("id", "coalesce(leader, id) AS label"))
     leaves, dense = _descend(entries.drop("crowd").join(labels, "id"), members.select("id", "signature"), forest)
 
@@ -98,9 +105,12 @@ def spanning_links(sets: DataFrame, docs: DataFrame, similarity: Similarity, for
 
     screened = _cluster(_tiles(leaves, forest.leaf_size).join(members, "id"), "signature", plausible)
     weight = f"least(1 + size DIV {SHINGLES_PER_TEXT}, {TILE_TEXTS // 2}) AS weight"
-    pools = materialize(_pool(stack(screened, dense)).join(members.selectExpr("id", weight), "id"))
-    confirmed = _cluster(_tiles(_open_nodes(pools), TILE_TEXTS).join(texts, "id"), "text", similarity.among)
-    return confirmed.selectExpr("head AS a", "id AS b").where("a <> b").union(followers.select("leader", "id"))
+    weights = members.selectExpr("id", "size", weight)
+    pools = materialize(_open_nodes(materialize(_pool(stack(screened, dense)).join(weights, "id"))))
+    nodes, more_followers = _break_up(pools, texts, similarity)
+    confirmed = _cluster(_tiles(nodes, TILE_TEXTS).join(texts, "id"), "text", similarity.among)
+    led = stack(followers, more_followers).select("leader", "id")
+    return confirmed.selectExpr("head AS a", "id AS b").where("a <> b").union(led)
 
 
 def _children(entries: DataFrame, branches: int) -> DataFrame:
@@ -111,15 +121,11 @@ def _children(entries: DataFrame, branches: int) -> DataFrame:
     return branched.withColumn("node", F.expr(f"xxhash64(node, branch, {', '.join(tokens)})"))
 
 
-def _follow_leaders(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that are similar to their ``leader``: the pivot that they meet most often in crowded nodes.
-
-    A node's pivot is the member with the most company over all trees, such as the original behind many edited copies.
-    """
+def _follow_leaders(crowded: DataFrame, merit: Column, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that are similar to their ``leader``: of their nodes' members with the most merit, the most frequent."""
     if crowded.isEmpty():
         return crowded.selectExpr("id", "id AS leader").limit(0)
-    company = crowded.withColumn("company", F.sum("crowd").over(Window.partitionBy("id")))
-    pivots = summarize(company, ["node"], pivot="max(struct(company, id)).id")
+    pivots = summarize(crowded.withColumn("merit", merit), ["node"], pivot="max(struct(merit, id)).id")
     chosen = summarize(lookup(crowded, pivots, ["node"]), ["id"], leader=F.mode("pivot", deterministic=True))
     own = materialize(chosen.where("id <> leader")).join(texts, "id")
     pairs = lookup(own, texts.selectExpr("id AS leader", "text AS leader_text"), ["leader"], "inner")
@@ -133,18 +139,18 @@ def _follow_leaders(crowded: DataFrame, texts: DataFrame, similarity: Similarity
 def _descend(entries: DataFrame, signatures: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
     """Branch until every node is a leaf, with few outsiders, or dense. Returns the entries of both kinds.
 
-    A node is dense if it kept more than its share of its parent's comparisons. Its members are then so alike that
-    branching again would only multiply the work.
+    A node is dense if it kept more than its share of its parent's outsiders. Its members are then so alike that
+    branching again would only multiply the entries.
     """
     leaves, dense = [], []
     entries = entries.withColumn("allowance", F.lit(math.inf))
-    is_leaf, comparisons = F.col("outsiders") <= forest.leaf_size, F.col("outsiders") * F.col("load").cast("double")
+    outsiders = F.col("outsiders")
     for step in range(1, MAX_STEPS + 1):
         nodes = materialize(_open_nodes(entries.withColumn("weight", F.lit(1))))
-        is_dense = (comparisons > F.col("allowance")) | F.lit(step == MAX_STEPS)
+        is_leaf, is_dense = outsiders <= forest.leaf_size, (outsiders > F.col("allowance")) | F.lit(step == MAX_STEPS)
         leaves.append(nodes.where(is_leaf))
         dense.append(nodes.where(~is_leaf & is_dense).select("head", "id", "label"))
-        parents = nodes.where(~is_leaf & ~is_dense).withColumn("allowance", comparisons / forest.branches)
+        parents = nodes.where(~is_leaf & ~is_dense).withColumn("allowance", outsiders / forest.branches)
         if parents.isEmpty():
             break
         entries = _children(parents.join(signatures, "id"), forest.branches).select("node", "id", "label", "allowance")
@@ -185,6 +191,33 @@ def _pool(clusters: DataFrame) -> DataFrame:
     return lookup(clusters, hubs, ["head"]).select("node", "id", "label").distinct()
 
 
+def _break_up(pools: DataFrame, texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Replace the large pools by nodes of sets that share a rare shingle, if that leaves fewer texts to ship.
+
+    Where such a node is large again, its members tend to be similar to its smallest, which therefore leads them.
+    Returns the nodes to compare, and the sets that follow one of these leaders.
+    """
+    is_large, entry = F.col("outsiders") > LARGE_POOL * TILE_TEXTS, ["id", "label", "size", "weight"]
+    if (large := pools.where(is_large)).isEmpty():
+        return pools, large.selectExpr("id", "id AS leader").limit(0)
+    crowd = materialize(large.select(entry).distinct())
+    places = meeting_places(crowd.join(texts, "id"), similarity).join(crowd.select("id", "weight"), "id")
+    nodes = materialize(_open_nodes(materialize(places)))
+    followers = _follow_leaders(nodes.where(is_large), -F.col("size"), texts, similarity)
+
+    led = followers.join(crowd, "id").join(crowd.selectExpr("id AS leader", "label AS new_label"), "leader")
+    relabelled = lookup(nodes, summarize(led, ["label"], new_label="min(new_label)"), ["label"])
+    merged = relabelled.withColumns({"node": F.col("head"), "label": F.coalesce("new_label", "label")})
+    narrowed = materialize(_open_nodes(materialize(merged.select("node", *entry).distinct())))
+    cheaper = min(narrowed, large, key=_texts_to_ship)
+    return stack(pools.where(~is_large), cheaper), followers
+
+
+def _texts_to_ship(entries: DataFrame) -> int:
+    partners = f"ceil(IF(label = main, outsiders, load) / {TILE_TEXTS})"
+    return entries.selectExpr(f"zeroifnull(sum({partners}))").first()[0]
+
+
 def _cluster(tiles: DataFrame, evidence: str, linked: Callable[[Sequence], np.ndarray]) -> DataFrame:
     """Compare all differently labelled members of each tile. Those with a link get the ``head`` of their cluster."""
     columns = ["id", "label", evidence]

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from fleetledger.llm.batches import chunks, struct_of
+from fleetledger.llm.batches import chunks, offsets_of, struct_of
 from fleetledger.llm.words import HASH_FACTOR, split_words
 
 SIGNATURE_TOKENS = 128
@@ -37,10 +37,20 @@ class Similarity:
         if self.words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
     def sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes. Too few words make one shingle, and no words none."""
         return (shingles for chunk in chunks(texts) for shingles in self._sets_of_chunk(chunk))
 
+    def listed(self, texts: pa.Array) -> pa.Array:
+        """Each text's set as a list of longs."""
+        sets = list(self.sets(texts))
+        return pa.ListArray.from_arrays(offsets_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
+
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """Each set's size, a digest that equal sets share, and its minwise tokens."""
         sets = list(self.sets(texts))
@@ -65,7 +75,7 @@ class Similarity:
 
     def _least_common(self, both_sizes: np.ndarray) -> np.ndarray:
         """The intersection that two sets need, in integers, so that a pair right at the threshold passes."""
-        above, below = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        above, below = self.ratio
         return -(both_sizes * -above // (above + below))
 
     def _sets_of_chunk(self, texts: pa.Array) -> list[np.ndarray]:

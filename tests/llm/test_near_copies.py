@@ -113,6 +113,28 @@ def test_crowds_chains_and_shared_passages(either_spark, monkeypatch):
     assert_same_rows(rows_of(found), without(expected, "text"))
 
 
+def templated(count: int, own_words: range) -> list[list[str]]:
+    template, rng = words(100, 0), random.Random(count)
+    return [template + words(rng.choice(own_words), seed) for seed in range(1, count + 1)]
+
+
+@pytest.mark.parametrize("own_words", [range(20, 21), range(2, 30)], ids=["none alike", "the shortest alike"])
+def test_the_pages_of_one_template_are_not_all_compared(spark, monkeypatch, own_words):
+    def counting(tiles, evidence, linked):
+        shipped[evidence] = tiles
+        return cluster(tiles, evidence, linked)
+
+    cluster, shipped = chosen_path._cluster, {}
+    monkeypatch.setattr(chosen_path, "_cluster", counting)
+    monkeypatch.setattr(chosen_path, "TILE_TEXTS", 20)
+    pages = templated(600, own_words)
+    rows = shuffled(pages + [[*page, "again"] for page in pages[:50]])
+    found = find_near_copies(corpus(spark, rows), STRICT, leaf_size=32)
+    assert_same_rows(rows_of(found), without(judged(rows, STRICT), "text"))
+    # Comparing all with all would ship each text more than 30 times.
+    assert shipped["text"].count() < 3 * len(rows)
+
+
 def test_the_sample_corpus(spark, sample):
     assert_same_rows(
         rows_of(find_in_folder(spark, sample)), without(judged(read_rows(sample, "documents"), STRICT), "text")
