@@ -1,8 +1,10 @@
 """Finding personal data: patterns propose spans, validators confirm them, and nearby words adjust their score."""
 
 import ipaddress
+import math
 import re
 import string
+from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -33,6 +35,7 @@ SUPPORTING_WORDS = {
     "phone": {"phone", "tel", "call", "mobile", "fax", "telefon", "handy", "téléphone", "teléfono", "móvil"},
     "iban": {"iban", "account", "bank", "transfer", "konto", "compte", "banque", "cuenta", "banco"},
     "ssn": {"ssn", "social", "security", "taxpayer"},
+    "secret": {"token", "key", "apikey", "secret", "password", "passwd", "bearer", "passwort", "passe", "contraseña"},
 }
 
 # Words that announce numbers which only look personal.
@@ -41,8 +44,14 @@ OPPOSING_WORDS = {"version", "build", "release", "isbn", "serial", "order", "inv
 MAILBOX_CHARS = string.ascii_letters + string.digits + "._%+-"
 MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 
+# How the access keys of widely used services begin, and signed web tokens.
+KEY_PREFIXES = "AKIA|ASIA|AIza|gh[opsu]_|glpat-|sk-|sk_live_|xox[abp]-|eyJ"
+
+# A secret has at least this much entropy per character, in bits.
+SECRET_ENTROPY = 3.0
+
 # No span is without one of these, so most texts need no closer look.
-ANY_LEAD = r"[0-9@]"
+ANY_LEAD = f"[0-9@]|{KEY_PREFIXES}"
 
 Finder = Callable[[str], Iterator[tuple[int, int]]]
 
@@ -75,9 +84,9 @@ def passes_mod_97(account: str) -> bool:
     return int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97 == 1
 
 
-def _matches(pattern: str) -> Finder:
+def _matches(pattern: str, group: int = 0) -> Finder:
     compiled = re.compile(pattern, re.ASCII)
-    return lambda text: map(re.Match.span, compiled.finditer(text))
+    return lambda text: (found.span(group) for found in compiled.finditer(text))
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -133,6 +142,12 @@ def _is_ssn(found: str) -> bool:
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
+def _is_secret(found: str) -> bool:
+    """Whether a string looks drawn at random, and not like words or a number."""
+    entropy = -sum(n * math.log2(n / len(found)) for n in Counter(found).values()) / len(found)
+    return entropy >= SECRET_ENTROPY and not re.fullmatch(r"[a-z_./-]+|[0-9_./+-]+", found)
+
+
 RECOGNIZERS = (
     Recognizer("email", _emails, bool, 0.7, base=True),
     Recognizer("ip", _matches(r"\d(?<!\d\d)\d*+(?:\.\d++){3}"), _is_ipv4, 0.6, base=True),
@@ -146,6 +161,9 @@ RECOGNIZERS = (
     Recognizer("phone", _matches(r"(?<![\w.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}\b"), _is_phone, 0.3),
     Recognizer("phone", _matches(r"0(?<![\w.-]0)\d(?:[ ./-]?\d){8,11}\b"), _is_phone, 0.3),
     Recognizer("ssn", _matches(r"\d(?<![\w-].)\d\d-\d\d-\d{4}(?![\w-])"), _is_ssn, 0.3),
+    Recognizer("secret", _matches(rf"\b(?:{KEY_PREFIXES})[\w-]{{16,}}+(?:\.[\w-]{{16,}}+)*+"), _is_secret, 0.7),
+    # A value with a digit that is assigned to some name. It counts only if that name is telling.
+    Recognizer("secret", _matches(r"""[=:] ?["']?((?=[\w+/-]{0,40}\d)\w[\w+/-]{15,}+)""", 1), _is_secret, 0.3),
 )
 BASE_KINDS = tuple(recognizer.kind for recognizer in RECOGNIZERS if recognizer.base)
 
@@ -155,8 +173,9 @@ def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
 
     Offsets count code points, and ends are exclusive. E-mail addresses, IPv4 addresses, card numbers and international
     phone numbers are ``base`` spans: once valid they are always reported, and those of different kinds may overlap.
-    IBANs, IPv6 addresses, social security numbers, national phone numbers and cards inside longer numbers are added
-    where they reach ``min_score`` and overlap no other span. Spans are sorted by start, then in the order just given.
+    IBANs, IPv6 addresses, social security numbers, national phone numbers, cards inside longer numbers and secrets such
+    as access keys are added where they reach ``min_score`` and overlap no other span. Spans are sorted by start, then
+    in the order just given.
 
     Null and empty texts have no spans, repeated rows each get theirs, and no rows give no rows. A long text is searched
     whole, in linear time, and nothing is shuffled.
@@ -202,5 +221,5 @@ def spans_in(text: str, min_score: float = MIN_SCORE) -> list[Span]:
 def _context_vote(text: str, start: int, end: int, kind: str) -> int:
     """1 if the words around a span speak for it, -1 if against it, and 0 if both or neither."""
     around = f"{text[max(0, start - CONTEXT_CHARS) : start]} {text[end : end + CONTEXT_CHARS]}"
-    words = set(re.findall(r"\w+", around.lower()))
+    words = set(re.findall(r"[^\W_]+", around.lower()))
     return bool(words & SUPPORTING_WORDS[kind]) - bool(words & OPPOSING_WORDS)
