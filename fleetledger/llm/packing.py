@@ -107,13 +107,15 @@ def pack_shuffled(docs: DataFrame, encoder: WholeTokenEncoder, capacity: int = 2
     """:func:`cut_pieces` and :func:`pack_pieces` in one pass, with each partition as a lane and nothing shuffled.
 
     This packs as tightly if the documents are in random order, as a mix leaves them, and less so if they are sorted.
+    A mix also repeats documents, so each piece gets a ``copy_id``: a number that only the pieces of one row share.
     """
 
     def cut_and_place(batches: Batches) -> Batches:
         yield from _place(capacity, OPEN_BINS, _cut(encoder, capacity, end_id, batches))
         release_memory()
 
-    texts = docs.select("doc_id", F.spark_partition_id().alias("lane"), clean_text("text").alias("text"))
+    copy_id, lane = F.monotonically_increasing_id().alias("copy_id"), F.spark_partition_id().alias("lane")
+    texts = docs.select("doc_id", copy_id, lane, clean_text("text").alias("text"))
     return texts.mapInArrow(cut_and_place, _widened(texts.drop("text"), PIECE_COLUMNS, PLACE_COLUMNS)).drop("lane")
 
 

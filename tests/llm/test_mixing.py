@@ -6,10 +6,13 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetledger.llm.mixing import cyclic_weights, mix_sources, plan_mix
+from fleetledger.llm import jobs
+from fleetledger.llm.frames import uniform
+from fleetledger.llm.mixing import LANES, cyclic_weights, mix_sources, plan_mix
 from tests.llm.corpora import ODD_ROWS, assert_columns_pass_through, corpus, doc
-from tests.support import pick, rows_of
+from tests.support import assert_same_rows, pick, rows_of
 
 WEIGHTS = "source string, weight double"
 
@@ -67,6 +70,27 @@ def test_the_sample_is_close_to_its_targets_and_depends_on_the_seed_alone(spark)
     assert pick(first, "doc_id", "copies") == pick(again, "doc_id", "copies") != pick(other, "doc_id", "copies")
 
 
+def test_the_report_equals_one_sequential_prefix_sum_per_source(spark, sample):
+    # Only the random numbers come from Spark: the order among equal sizes, and each source's offset.
+    draws = {"tag": F.xxhash64("doc_id", "text", F.lit(0)), "offset": uniform(F.struct("source"), F.lit(0))}
+    by_source, expected = defaultdict(list), []
+    for row in rows_of(spark.read.parquet(f"{sample}/documents.parquet").withColumns(draws)):
+        by_source[row["source"]].append(row | {"size": len(row["text"].encode().split())})
+    sizes = {source: sum(row["size"] for row in rows) for source, rows in sorted(by_source.items())}
+    weights, targets = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sizes)}, {}
+    while weights:
+        level = (1.5 * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        full = {source: 2.0 * sizes[source] for source in weights if weights[source] * level > 2 * sizes[source]}
+        targets |= full or {source: weight * level for source, weight in weights.items()}
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+    for source, rows in by_source.items():
+        reached, totals = rows[0]["offset"], {"source_size": sizes[source], "target": targets[source]}
+        for row in sorted(rows, key=lambda row: (row["size"], row["tag"] % LANES, row["tag"])):
+            copies = -math.floor(reached) + math.floor(reached := reached + targets[source] / sizes[source])
+            expected.append({"doc_id": row["doc_id"], "size": row["size"], "taken": copies * row["size"], **totals})
+    assert_same_rows(rows_of(jobs.mix_sources(spark, sample)), expected)
+
+
 def test_odd_rows(odd_docs):
     weights = cyclic_weights(odd_docs, (5, 2, 1))
     plan, mix = plan_mix(odd_docs, weights, 1.5, 2), mix_sources(odd_docs, weights, 1.5, 2)

@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from fleetledger.llm import jobs
 from fleetledger.llm.packing import BestFit, assemble_sequences, cut_pieces, lay_out, pack_pieces, pack_shuffled
-from tests.llm.corpora import ODD_ROWS, numbered, prose
-from tests.support import pick, rows_of
+from tests.llm.corpora import ODD_ROWS, corpus, doc, numbered, prose
+from tests.support import pick, read_rows, rows_of
 
 
 def fill_of_sequences(pieces: list[dict], capacity: int) -> list[int]:
@@ -80,6 +81,20 @@ def test_pieces_with_one_id_are_spread_over_lanes_and_still_packed_tightly(spark
     assert max(Counter(row["sequence_id"] >> 32 for row in packed).values()) < 4500
 
 
+def test_the_report_on_the_sample_corpus(spark, sample, library_ids):
+    pieces = rows_of(jobs.pack_sequences(spark, sample))
+    ids = {row["doc_id"]: np.array([*library_ids(row["text"]), 0], "<u4") for row in read_rows(sample, "documents")}
+    assert all(row["ids_crc32"] == zlib.crc32(ids[row["doc_id"]][row["start"] :][: row["length"]]) for row in pieces)
+    filled = fill_of_sequences(pieces, 2048)
+    assert sum(filled) == sum(map(len, ids.values())) > 2048 * (len(filled) - 2)
+
+
+def test_the_copies_of_a_repeated_document_can_be_told_apart(spark, encoder):
+    packed = rows_of(pack_shuffled(corpus(spark, [doc(1, " the" * 40)] * 3).repartition(2), encoder, 32))
+    copies = {row["copy_id"] for row in packed}
+    assert len(copies) == 3 and set(pick(packed, "copy_id", "piece")) == {(copy, n) for copy in copies for n in (0, 1)}
+
+
 def test_odd_rows(odd_docs, no_docs, encoder, library_ids):
     pieces, expected = rows_of(lay_out(odd_docs, encoder)), []
     for row in ODD_ROWS:
