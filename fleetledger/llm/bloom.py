@@ -70,6 +70,13 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return texts.dropDuplicates(["row_key"]).join(wanted, "row_key")
 
 
+def listed_in(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is listed. However long the list is, hardly any other text is shuffled."""
+    ids = materialize(listed.select(F.col("doc_id").cast("long")))
+    likely = docs.where(filter_of_keys(ids, "doc_id").might_hold(F.col("doc_id").cast("long")))
+    return likely.join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
+
+
 def keep_winners(docs: DataFrame, contested: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """The documents that ``contested`` does not list, and one row for each ``row_key`` that it marks as ``kept``.
 

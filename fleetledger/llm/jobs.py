@@ -25,6 +25,7 @@ from fleetledger.llm import (
     vector_codes,
     whitening,
 )
+from fleetledger.llm.bloom import listed_in
 from fleetledger.llm.shingles import Similarity
 from fleetledger.llm.vectors import quantize
 from fleetledger.scale.keyed import lookup, summarize
@@ -119,7 +120,7 @@ def score_quality(
     """Score every document for quality, learning from unlabelled text and the good labels outside the test fold."""
     docs, held_out = _documents(spark, source), _in_fold(folds, test_fold)
     good = Store(spark, source).read("labels").where(~held_out).where("quality = 1")
-    words = lexicon.count_lexicon(docs.join(good, "doc_id", "left_semi"), docs.where(~held_out))
+    words = lexicon.count_lexicon(listed_in(docs, good), docs.where(~held_out))
     described = materialize(quality.with_features(docs, words).select("doc_id", "features"))
     model = quality.train_quality_model(described.join(good, "doc_id", "left_semi"), described.where(~held_out))
     return _verdicts(quality.score_quality(described, model), held_out, threshold)
