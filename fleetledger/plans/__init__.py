@@ -10,6 +10,8 @@ nothing twice. By-products have the same names everywhere:
     messages to append to the queue.
 ``<table>_added``
     rows appended to a table. Listing the target before the source reads the two as one.
+``<table>_changed``
+    the registry rows that a stream has changed or removed. They are read in the same way.
 ``rejected``
     input that was turned down, with a ``reason``.
 

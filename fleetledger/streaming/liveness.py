@@ -41,7 +41,14 @@ def stream_last_ping(
     heartbeats = store.stream("heartbeats", files_per_batch)
     # The state is one row per worker, so it stays bounded without a watermark.
     newest = summarize(heartbeats, HOST, last_ping="max(ts)", last_poll="max(IF(kind = 'poll', ts, NULL))")
-    batches.catch_up(newest, table.merge, mode="update")
+
+    def update(batch: DataFrame) -> None:
+        # A rewritten feed file starts Spark's state afresh, and may lack rows that it had before.
+        if batches.number and store.file_feeds_mark():
+            batch = summarize(stack(batch, table.read()), HOST, last_ping="max(last_ping)", last_poll="max(last_poll)")
+        table.merge(batch)
+
+    batches.catch_up(newest, update, mode="update")
     return table.read()
 
 

@@ -51,7 +51,9 @@ class KeyedTable(StreamTable):
         self.key = key
 
     def read(self) -> DataFrame:
-        return last_changes(read_changes(self.folder, self.schema), self.key).where("removed IS NULL").drop("removed")
+        changes = read_changes(self.folder, self.schema)
+        last = last_changes(changes, self.key) if (self.batches.number - 1) % BATCHES_PER_SUMMARY else changes
+        return last.where("removed IS NULL").select(self.empty.columns)
 
     def merge(self, rows: DataFrame, *removed: DataFrame) -> None:
         """Insert or replace ``rows``, and take out the ``removed`` ones. Every batch must call this once."""
@@ -126,9 +128,12 @@ class SortedTable(StreamTable):
         extent = [*map(F.expr, ("min(_first)", "max(_last)", f"min({cluster})", f"max({cluster})"))]
         grids = (reaching.groupBy(F.shiftright("_first", bits)).agg(*extent) for bits in count(SLOT_BITS, 6))
         ranges = next(found for grid in grids if len(found := grid.take(MAX_RANGES + 1)) <= MAX_RANGES)
-        test = f"{self._to} >= {{1}} AND {self._from} <= {{2}} AND {cluster} BETWEEN {{3}} AND {{4}}"
-        rows = self._rows_in([f"until={end}" for end in ends if any(end >= bounds[1] for bounds in ranges)])
-        return rows.where(" OR ".join(test.format(*bounds) for bounds in ranges) or "false"), reaching
+        tests = (
+            f"{self._to} >= {since} AND {self._from} <= {until} AND {cluster} BETWEEN {low} AND {high}"
+            for _, since, until, low, high in ranges
+        )
+        rows = self._rows_in([f"until={end}" for end in ends if any(end >= since for _, since, *_ in ranges)])
+        return rows.where(" OR ".join(tests) or "false"), reaching
 
     def _rows_in(self, names: Sequence[str]) -> DataFrame:
         schema = ", ".join((self.schema, *(f"{name} bigint" for name in (*self._numbers, "until", "batch"))))

@@ -11,7 +11,17 @@ from fleetledger.streaming import liveness
 from tests.one_by_one import OneByOne, in_order
 from tests.runs import Run, ran, rows_under
 from tests.steady import LATENESS, MINUTES
-from tests.support import assert_same_rows, assert_same_table, at, deliver_file, pick, rows_of, run_sql, without
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    at,
+    deliver_file,
+    pick,
+    rows_of,
+    run_sql,
+    without,
+    write_store,
+)
 
 
 def feeding(spark, folder, job, **arguments):
@@ -32,6 +42,13 @@ def test_a_late_heartbeat_withdraws_an_alert(spark, tmp_path):
     assert alerts_after(30) == [at(90)]
 
 
+def test_a_rewritten_feed_file_never_moves_a_last_ping_back(spark, tmp_path):
+    for seq, (second, kind) in enumerate([(5, "poll"), (9, "ping"), (7, "ping")]):
+        beats = [{"seq": seq, "worker": "w", "ts": at(second), "kind": kind}]
+        pings = liveness.stream_last_ping(spark, write_store(tmp_path / "in", {"heartbeats": beats}), f"{tmp_path}/out")
+    assert pick(rows_of(pings), "last_ping", "last_poll") == [(at(9), at(5))]
+
+
 def test_a_final_alert_waits_for_the_allowed_lateness_and_then_stands(spark, tmp_path):
     alerts_after = feeding(spark, tmp_path, liveness.stream_final_timeouts, max_lateness=timedelta(seconds=100))
     assert alerts_after(0, 60) == []
