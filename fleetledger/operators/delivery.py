@@ -20,10 +20,10 @@ MESSAGE = ("origin", "ref_id")
 
 
 class QueueRun(NamedTuple):
-    """What became of every message, the delivered ones with their content, and the queue that is left."""
+    """The delivered messages with their content, what became of all others, and the queue that is left."""
 
-    outcomes: DataFrame
     deliveries: DataFrame
+    undelivered: DataFrame
     remaining: DataFrame
 
 
@@ -60,22 +60,26 @@ def deliver(
     ``outcome`` is ``delivered``, ``expired`` or ``queued``. ``queue_pos`` orders the messages that one poll gets:
     stored ones first, then by ``ref_id``. Contents stay out of both sorts and are joined back at the end.
     """
-    messages, overdue = in_flight(queue, outgoing), F.col("valid_until") < moment(as_of)
+    messages, overdue = in_flight(queue, outgoing).drop("content"), F.col("valid_until") < moment(as_of)
     outcome = F.when(F.isnotnull("delivered_at"), "delivered").when(overdue, "expired").otherwise("queued")
-    timed = materialize(with_delivery(messages.drop("content"), heartbeats).withColumn("outcome", outcome))
+    timed = materialize(with_delivery(messages, heartbeats).withColumn("outcome", outcome))
+
+    def with_contents(rows: DataFrame) -> DataFrame:
+        """Each origin has its own join, so that the sends need no shuffle but the one that merges their copies."""
+        sides = (("stored", queue.select("id", "content")), ("sent", outgoing.select("seq", "content")))
+        own = ((rows.where(F.col("origin") == origin), texts.toDF("ref_id", "content")) for origin, texts in sides)
+        return stack(*(wanted.join(texts, "ref_id") for wanted, texts in own))
 
     delivered = timed.where("outcome = 'delivered'").selectExpr("*", "origin = 'sent' AS sent")
-    handed = Timeline.of(delivered, [*HOST, "delivered_at"], ["sent", "ref_id"]).scan(queue_pos=running_count())
-    unexpired = stack(handed.rows.drop("sent"), timed.where("outcome = 'queued'"))
-    whole = materialize(unexpired.join(messages.select(*MESSAGE, "content"), list(MESSAGE)))
+    line = Timeline.of(delivered, [*HOST, "delivered_at"], ["sent", "ref_id"]).scan(queue_pos=running_count())
 
-    waiting = whole.where("outcome = 'queued'")
+    waiting = timed.where("outcome = 'queued'")
     remaining = stack(
         waiting.where("origin = 'stored'").selectExpr("*", "ref_id AS id"),
         continue_ids(waiting.where("origin = 'sent'"), "ref_id", queue, last_id),
     )
-    outcomes = stack(whole.drop("content"), timed.where("outcome = 'expired'"))
-    return QueueRun(outcomes, whole.where("outcome = 'delivered'"), remaining.selectExpr(*queue.columns))
+    undelivered = timed.where("outcome <> 'delivered'")
+    return QueueRun(with_contents(line.rows.drop("sent")), undelivered, with_contents(remaining).select(queue.columns))
 
 
 def follow_shutdowns(commands: DataFrame, workers: DataFrame, requests: DataFrame, heartbeats: DataFrame) -> DataFrame:

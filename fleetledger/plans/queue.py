@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetledger.functions.times import MINUTE, moment
 from fleetledger.model import FEED_END, HOST, SNAPSHOT_AT, START_VALIDITY
 from fleetledger.operators import delivery, feeds, jobs, messages, single_delivery, workers
+from fleetledger.scale.keyed import stack
 from fleetledger.scale.numbering import continue_ids
 from fleetledger.scale.sizing import spread
 from fleetledger.sources.folders import materialize
@@ -109,7 +110,8 @@ def deliver_messages(
     run = delivery.deliver(store.read("messages"), outgoing, store.read("heartbeats"), as_of, last_id)
     results = store.output(target, "deliver_messages", as_of=as_of)
     results.write_thinned(messages=run.remaining, deliveries=run.deliveries, rejected=rejected)
-    return run.outcomes.select("origin", "ref_id", *HOST, "cmd", "valid_until", "outcome", "delivered_at", "queue_pos")
+    outcomes = stack(results.read("deliveries"), run.undelivered)
+    return outcomes.select("origin", "ref_id", *HOST, "cmd", "valid_until", "outcome", "delivered_at", "queue_pos")
 
 
 def deliver_one_per_poll(spark: SparkSession, source: Source) -> DataFrame:
