@@ -16,9 +16,10 @@ from fleetledger.sources.folders import Folder
 BATCHES_PER_SUMMARY = 16
 
 
-def read_changes(folder: Folder, schema: str) -> DataFrame:
-    """The changes since the last summary, with their ``batch``."""
-    batches = [int(name.removeprefix("batch=")) for name in folder.names("batch=")]
+def read_changes(folder: Folder, schema: str, before: int | None = None) -> DataFrame:
+    """The changes since the last summary, with their ``batch``. Any batches from ``before`` on are left out."""
+    present = (int(name.removeprefix("batch=")) for name in folder.names("batch="))
+    batches = [n for n in present if before is None or n < before]
     summary = max(batches, default=0) // BATCHES_PER_SUMMARY * BATCHES_PER_SUMMARY
     return folder.scan(f"{schema}, removed boolean, batch bigint", [f"batch={n}" for n in batches if n >= summary])
 

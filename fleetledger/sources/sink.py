@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.predicates import within
 from fleetledger.scale.keyed import rows_not_in, stack, summarize
+from fleetledger.sources.commits import published
 from fleetledger.sources.folders import Folder, materialize
 from fleetledger.sources.schemas import ddl, primary_key
 from fleetledger.sources.store import CHANGED, Store
@@ -74,6 +75,9 @@ class TableSink:
 
 
 def _files_in(place: Folder) -> DataFrame:
-    """The data files of a table. None is opened."""
-    listing = place.spark.read.load(place.path, "binaryFile")
+    """The data files of a table, and of a stream's table those of its whole batches. None is opened."""
+    streamed, listing = published(place.parent), place.spark.read.load(place.path, "binaryFile")
+    if streamed:
+        batch = F.regexp_extract("path", "/batch=([0-9]+)/[^/]+$", 1).cast("bigint")
+        listing = listing.where(streamed.includes(batch, F.col("path")))
     return listing.select("path", "length", "modificationTime", F.lit(place.path).alias("place"))

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from fleetledger.session import in_parallel
 from fleetledger.sources.changes import apply_changes, read_changes
+from fleetledger.sources.commits import published, read_published
 from fleetledger.sources.folders import Folder, scratch_folder
 from fleetledger.sources.schemas import SCHEMAS, ddl
 
@@ -72,16 +73,21 @@ class Store:
         return all(self.locate(table).exists() for table in tables)
 
     def read(self, table: str) -> DataFrame:
-        """Scan a table. Only by-products of other runs, such as rejections, have their schema inferred."""
+        """Scan a table. Only by-products of other runs, such as rejections, have their schema inferred.
+
+        Of what a stream has written, only whole batches count, also if it was stopped while it moved its files.
+        """
         self._inputs.add(table)
         schema = self._written.get(table) or (ddl(table) if table in SCHEMAS else None)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         rows = reader.parquet(self.locate(table).path)
         for layer in self.layers(table):
+            streamed = published(layer.parent)
             if layer.path.endswith(f"{CHANGED}.parquet"):
-                rows = apply_changes(rows, read_changes(layer, ddl(table)))
+                rows = apply_changes(rows, read_changes(layer, ddl(table), streamed.batches if streamed else None))
             else:
-                rows = rows.union(reader.parquet(layer.path).select(rows.columns))
+                added = read_published(layer, ddl(table)) if streamed else reader.parquet(layer.path)
+                rows = rows.union(added.select(rows.columns))
         return rows
 
     def layers(self, table: str) -> list[Folder]:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from fleetledger.sources.commits import COMMITS, last_commit, takes_out
 from fleetledger.sources.folders import Folder, short_lived_tables
 from fleetledger.sources.store import Store
 
@@ -20,13 +21,12 @@ class Batches:
     def __init__(self, source: Store, target: str | None, job: str, **settings: object):
         self.source, self.results = source, source.output(target, job, **settings)
         self.folder = self.results.folder
-        self._records = self.folder / "_commits"
-        self.number = max((int(name) + 1 for name in self._records.names() if name.isdigit()), default=0)
+        self.number, record = last_commit(self.folder)
         self.notes: dict[str, int | None] = {}
         self._moves: list[list[str]] = []
         self._last_input = None
-        if self.number:
-            self._finish(json.loads((self._records / str(self.number - 1)).read_text()))
+        if record:
+            self._finish(record)
 
     def catch_up(self, stream: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append") -> None:
         """Pass every new micro-batch of ``stream`` to ``handle``.
@@ -40,8 +40,8 @@ class Batches:
             if self._last_input != (given := f"{progress}/{batch_id}"):
                 with short_lived_tables(self.folder.spark):
                     handle(batch)
-                record = {"input": given, "notes": self.notes, "moves": self._moves}
-                self._records.publish_text(str(self.number), json.dumps(record))
+                record = {"input": given, "notes": self.notes, "moves": sorted(self._moves, key=takes_out)}
+                (self.folder / COMMITS).publish_text(str(self.number), json.dumps(record))
                 self.number += 1
                 self._finish(record)
             elif mode != "append":

@@ -10,6 +10,7 @@ from fleetledger.functions import Expression, as_column
 from fleetledger.functions.times import epoch_micros
 from fleetledger.scale.keyed import lookup, rows_not_in, stack, summarize
 from fleetledger.sources.changes import BATCHES_PER_SUMMARY, last_changes, read_changes
+from fleetledger.sources.commits import REPLACED
 from fleetledger.streaming.batches import Batches
 
 # Files are sorted by slots of 2**26 microseconds, which is about a minute, and within each slot by key.
@@ -116,7 +117,7 @@ class SortedTable(StreamTable):
         files = [file for (file,) in holding.collect()]
         self.append(rows_not_in(new, old), rows_not_in(self._rows_in(files).drop("batch", "file"), outdated))
         for file in files:
-            self.batches.move(self.folder / file, self.batches.folder / f"_replaced/{self.name}/{file}")
+            self.batches.move(self.folder / file, self.batches.folder / REPLACED / self.name / file)
 
     def _around(self, events: DataFrame, first: Expression, last: Expression) -> tuple[DataFrame, DataFrame]:
         """The stored rows in a few ranges that cover the events, and the events that reach back to any stored row."""

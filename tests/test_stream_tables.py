@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.times import step_start
 from fleetledger.model import HOST, SNAPSHOT_AT
+from fleetledger.plans.datasets import table_sink
 from fleetledger.sources.changes import BATCHES_PER_SUMMARY
+from fleetledger.sources.commits import read_published
 from fleetledger.sources.folders import Folder
 from fleetledger.sources.store import Store
-from fleetledger.streaming import counters, deadlines, liveness, tables
+from fleetledger.streaming import counters, deadlines, liveness, registries, tables
 from fleetledger.streaming.batches import Batches
-from tests.support import at, deliver_file, pick, read_rows, rows_of
+from tests.support import at, deliver_file, pick, read_rows, rows_of, write_store
 
 DAY = 86_400
 
@@ -107,6 +109,62 @@ def test_a_batch_that_is_stopped_before_or_after_its_commit_takes_effect_once(sp
     assert pick(read_rows(target, "timeouts"), "last_seen") == [(at(60),), (at(200),), (at(500),)]
 
 
+def test_readers_see_all_or_nothing_of_a_batch_wherever_its_moves_are_stopped(spark, tmp_path):
+    def deliver(*reports: tuple) -> None:
+        call = {"uuid": "j", "ts": at(0), "op": "set_status"}
+        rows = [{**call, "seq": seq, "status": status, "worker": worker} for seq, status, worker in reports]
+        deliver_file(tmp_path / "feeds", "job_requests", rows)
+
+    def stream(n_moves: int) -> None:
+        def limited_move(folder: Folder, place: Folder) -> None:
+            is_due = place.path.startswith(target) and "/batch=" in place.path and not place.exists()
+            if is_due and next(allowed, None) is None:
+                raise InterruptedError("made-up failure")
+            move(folder, place)
+
+        allowed, move = iter(range(n_moves)), Folder.move_unless_present
+        with patch.object(Folder, "move_unless_present", limited_move):
+            registries.stream_registry_changes(spark, source, target)
+
+    def view() -> list[list[tuple]]:
+        store, sunk = Store(spark, [target, *source]), table_sink(spark, [target, *source], table="job_history")
+        return [pick(rows_of(rows), "id", "status") for rows in (store.read("jobs"), store.read("job_history"), sunk)]
+
+    stored = write_store(tmp_path / "stored", {"jobs": [{"id": 1, "uuid": "j", "status": "waiting", "worker": "w"}]})
+    source, target = [str(tmp_path / "feeds"), stored], str(tmp_path / "target")
+    deliver((1, "running", "w"), (5, "waiting", "stranger"))
+    stream(n_moves=2)
+    # The late report also changes the entry of the refused one after it, so a file of the history is replaced.
+    deliver((3, "error", "w"))
+    before = [[(1, "running")], *[[(1, "running"), (2, "running")]] * 2]
+    after = [[(1, "error")], *[[(1, "running"), (2, "error"), (3, "error")]] * 2]
+    for n_moves, expected in ((0, before), (1, before), (1, after)):
+        with pytest.raises(Exception, match="made-up failure"):
+            stream(n_moves)
+        assert view() == expected
+    stream(n_moves=1)
+    assert view() == after
+
+
+def test_a_reader_loses_no_row_to_a_batch_that_ends_while_it_lists_the_files(spark, batches):
+    def rows(*given: tuple) -> DataFrame:
+        return spark.createDataFrame(given, table.schema)
+
+    def overtaken_scan(folder: Folder, *arguments) -> DataFrame:
+        if folder is table.folder and corrections:
+            old, new = corrections.pop()
+            with next_batch(batches):
+                table.revise(rows(old), rows(new))
+        return scan(folder, *arguments)
+
+    table, scan = tables.SortedTable(batches, "log", "seq bigint, status string"), Folder.scan
+    with next_batch(batches):
+        table.append(rows((1, "a"), (2, "b")))
+    corrections = [((2, "b"), (2, "B"))]
+    with patch.object(Folder, "scan", overtaken_scan):
+        assert pick(rows_of(read_published(table.folder, table.schema)), "seq", "status") == [(1, "a"), (2, "B")]
+
+
 @pytest.mark.parametrize(
     "job", [counters.stream_heartbeat_rates, liveness.stream_worker_timeouts, deadlines.stream_message_delivery]
 )
