@@ -41,8 +41,8 @@ def find_contamination(
     Null and empty texts have no words, on either side. Long texts are searched whole, repeated rows each get their
     result, and no rows give no rows. Columns with the names of the added ones are replaced.
 
-    Tasks are sent at most ``max_bytes`` of the benchmark's words, plus one piece of an item, and then nothing is
-    shuffled. A larger benchmark is searched shard by shard, with one pass over ``docs`` for each.
+    Tasks are sent at most ``max_bytes`` of the benchmark's words and ids, plus one piece of an item, and then nothing
+    is shuffled. A larger benchmark is searched shard by shard, with one pass over ``docs`` for each.
     """
     if window < 1:
         raise ValueError("a window needs a word")
@@ -170,10 +170,11 @@ def _shards(benchmark: DataFrame, window: int, max_bytes: int) -> list[DataFrame
     cuts = items.selectExpr("*", f"explode(sequence(1, {n_windows}, {PIECE_WINDOWS})) AS cut")
     text = f"array_join(slice(words, cut, {PIECE_WINDOWS + window - 1}), ' ') AS text"
     pieces = materialize(cuts.selectExpr("item_id", text).distinct())
-    if pieces.selectExpr("zeroifnull(sum(octet_length(text)))").first()[0] <= max_bytes:
+    size = "octet_length(text) + zeroifnull(octet_length(item_id))"
+    if pieces.selectExpr(f"zeroifnull(sum({size}))").first()[0] <= max_bytes:
         return [pieces]
     line = Timeline.of(pieces.withColumn("whole", F.lit(0)), ["whole"], ["item_id", "text"])
-    filled = line.scan(n_bytes=running_sum("octet_length(text)")).rows
+    filled = line.scan(n_bytes=running_sum(size)).rows
     dealt = materialize(filled.selectExpr("item_id", "text", f"(n_bytes - 1) DIV {max_bytes:d} AS shard"), ["shard"])
     numbers = sorted(number for (number,) in dealt.select("shard").distinct().collect())
     return [dealt.where(F.col("shard") == number).drop("shard") for number in numbers]

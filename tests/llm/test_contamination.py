@@ -84,6 +84,12 @@ def test_odd_rows_and_odd_items(spark, odd_docs, monkeypatch, max_bytes):
     assert ("Exchange" in physical_plan(result)) == (max_bytes == 400)
 
 
+def test_ids_count_towards_the_size_of_a_shard(spark):
+    items = [(f"{n:099d}", "a") for n in range(30)]
+    shards = contamination._shards(spark.createDataFrame(items, "item_id string, text string"), 10, max_bytes=1000)
+    assert [sorted(map(tuple, shard.collect())) for shard in shards] == [items[:10], items[10:20], items[20:]]
+
+
 def test_dropping_and_cutting(spark):
     docs = numbered(spark, [None, "two three", "😀 One, two; THREE! And one two three one two three.", "one two three"])
     items = spark.createDataFrame([(1, "one two three")], ITEMS)
