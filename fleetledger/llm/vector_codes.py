@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.llm.batches import struct_of
@@ -26,6 +26,8 @@ from fleetledger.llm.vectors import (
 )
 from fleetledger.sources.folders import materialize
 
+QUANTIZER_COLUMNS = "part int, length int, pivots array<array<long>>, entries array<array<long>>"
+
 
 @dataclass(frozen=True)
 class Quantizer:
@@ -125,6 +127,19 @@ def decode(codes: DataFrame, quantizer: Quantizer) -> DataFrame:
     return codes.where("code IS NOT NULL").withColumn("vector", restored)
 
 
+def save_quantizer(spark: SparkSession, quantizer: Quantizer, path: str) -> None:
+    """Write a quantizer to a new Parquet table with a row per part. Stored codes cannot be decoded without it."""
+    length, parts = quantizer.codebooks.shape[2], zip(quantizer.pivots.tolist(), quantizer.codebooks.tolist())
+    rows = [(number, length, pivots, entries) for number, (pivots, entries) in enumerate(parts)]
+    spark.createDataFrame(rows, QUANTIZER_COLUMNS).coalesce(1).write.parquet(path)
+
+
+def load_quantizer(spark: SparkSession, path: str) -> Quantizer:
+    """The quantizer that :func:`save_quantizer` wrote."""
+    _, lengths, *sides = zip(*spark.read.schema(QUANTIZER_COLUMNS).parquet(path).orderBy("part").collect())
+    return Quantizer(*(np.array(side, np.int64).reshape(len(lengths), -1, lengths[0]) for side in sides))
+
+
 def _seeded(points: DataFrame, parts: int, entries: int, pivots: int) -> Quantizer:
     """The least ids are found first, so that not every partition has to offer whole vectors."""
     by_id = F.asc_nulls_last("vec_id")

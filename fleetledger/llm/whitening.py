@@ -6,11 +6,12 @@ integers, the differences lose nothing, and the result does not depend on how th
 """
 
 from dataclasses import dataclass
+from decimal import Decimal
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.llm.batches import struct_of
@@ -28,6 +29,7 @@ from fleetledger.llm.vectors import (
 from fleetledger.sources.folders import materialize
 
 WHITENED_TYPE = "whitened array<double>, deviation decimal(38, 0)"
+MODEL_COLUMNS = "component int, variance double, axis array<double>, n long, sums array<decimal(38, 0)>"
 
 
 @dataclass(frozen=True)
@@ -109,6 +111,25 @@ def identity_error(vectors: DataFrame, model: Whitening) -> float:
     return whiten(vectors, model).agg(F.array_max(F.array(F.lit(0.0), *errors))).first()[0]
 
 
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Write a model to a new Parquet table, so that vectors that arrive later can be put on the same axes.
+
+    Each component is a row, numbered from 1. Row 0 has the total variance, and the number and sums of the vectors.
+    """
+    totals = (0, model.total_variance, None, model.count, list(map(Decimal, model.sums.tolist())))
+    components = enumerate(zip(model.variances.tolist(), model.axes.T.tolist()), 1)
+    rows = [totals, *((number, variance, axis, None, None) for number, (variance, axis) in components)]
+    spark.createDataFrame(rows, MODEL_COLUMNS).coalesce(1).write.parquet(path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The model that :func:`save_whitening` wrote, to the last bit."""
+    totals, *components = spark.read.schema(MODEL_COLUMNS).parquet(path).orderBy("component").collect()
+    sums = np.array(list(map(int, totals.sums)), object)
+    axes = np.array([row.axis for row in components]).reshape(len(components), len(sums)).T
+    return Whitening(totals.n, sums, axes.copy(), np.array([row.variance for row in components]), totals.variance)
+
+
 def polarised_covariance(points: DataFrame, count: int, sums: np.ndarray) -> np.ndarray:
     """The covariance, with divisor ``count``, of vectors whose ``sums`` are known. Each entry is correctly rounded."""
     width, (centre, rest) = len(sums), _centre(sums, count)

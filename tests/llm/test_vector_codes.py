@@ -11,7 +11,7 @@ import pytest
 
 from fleetledger.llm import jobs
 from fleetledger.llm.laesa import PivotSearch, choose_pivots, pivot_distances
-from fleetledger.llm.vector_codes import compress_vectors, decode, encode
+from fleetledger.llm.vector_codes import compress_vectors, decode, encode, load_quantizer, save_quantizer
 from tests.llm.corpora import EMBEDDINGS, vector_table
 from tests.support import assert_same_rows, pick, read_rows, rows_of
 
@@ -93,3 +93,13 @@ def test_no_rows(spark, tmp_path):
     pq.write_table(EMBEDDINGS.empty_table(), tmp_path / "embeddings.parquet")
     report = jobs.compress_embeddings(spark, str(tmp_path), rounds=1)
     assert report.isEmpty() and "label_error" in report.columns
+
+
+@pytest.mark.parametrize("points", [[[n, -n, 2**40] for n in range(5)], []], ids=["some", "none"])
+def test_a_saved_quantizer_gives_the_same_codes_and_vectors(spark, tmp_path, points):
+    vectors, path = vector_table(spark, enumerate(points)), str(tmp_path / "quantizer")
+    coded, fitted = compress_vectors(vectors, parts=2, entries=3, rounds=1, pivots=2)
+    save_quantizer(spark, fitted, path)
+    loaded = load_quantizer(spark, path)
+    assert np.array_equal(loaded.pivots, fitted.pivots) and np.array_equal(loaded.codebooks, fitted.codebooks)
+    assert sorted(decode(encode(vectors, loaded), loaded).collect()) == sorted(decode(coded, fitted).collect())

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from fleetledger.llm import jobs
+from fleetledger.llm import jobs, whitening
 from fleetledger.llm.whitening import distinct_vectors, fit_whitening, identity_error, polarised_covariance, whiten
 from tests.llm.corpora import EMBEDDINGS, vector_table
 from tests.support import pick, read_rows, rows_of
@@ -82,3 +82,12 @@ def test_too_few_vectors_give_as_many_components_as_they_span(spark, tmp_path, e
     pq.write_table(pa.Table.from_pylist(rows, EMBEDDINGS), tmp_path / "embeddings.parquet")
     found = rows_of(jobs.whiten_embeddings(spark, str(tmp_path)))
     assert [abs(row["whitened"]) for row in found] == pytest.approx([1.0] * n_rows)
+
+
+@pytest.mark.parametrize("points", [(correlated(9, 3) + 2**62).tolist(), [[1, 2]] * 2, []], ids=["far", "flat", "none"])
+def test_a_saved_model_whitens_like_the_fitted_one(spark, tmp_path, points):
+    vectors, path = vector_table(spark, enumerate(points)), str(tmp_path / "model")
+    whitening.save_whitening(spark, fitted := fit_whitening(vectors, 2), path)
+    loaded = whitening.load_whitening(spark, path)
+    assert all(np.array_equal(value, getattr(loaded, name)) for name, value in vars(fitted).items())
+    assert sorted(whiten(vectors, loaded).collect()) == sorted(whiten(vectors, fitted).collect())
