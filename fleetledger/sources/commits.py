@@ -5,6 +5,7 @@ happen one by one and a stream may be stopped between any two, so the files alon
 """
 
 import json
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -30,18 +31,24 @@ class Published(NamedTuple):
 def last_commit(target: Folder) -> tuple[int, dict]:
     """How many batches a stream has committed to ``target``, and the record of the last, which is empty without one."""
     count = max((int(name) + 1 for name in (target / COMMITS).names() if name.isdigit()), default=0)
-    return count, json.loads((target / COMMITS / str(count - 1)).read_text()) if count else {}
+    return count, _record(target, count - 1) if count else {}
+
+
+def commit(target: Folder, number: int, record: dict) -> bool:
+    """Publish the record of a batch. Returns false, and changes nothing, if another run has taken that number."""
+    (target / COMMITS).publish_text(str(number), json.dumps(record))
+    return _record(target, number) == record
 
 
 def takes_out(move: list[str]) -> bool:
     return move[1].startswith(REPLACED)
 
 
-def published(target: Folder) -> Published | None:
-    """What readers may see of a stream's tables, or None if no stream has committed to ``target``."""
+def published(target: Folder) -> Published:
+    """What readers may see of a stream's tables now."""
     count, record = last_commit(target)
     if not count:
-        return None
+        return Published(0, [])
     arriving, leaving = ([move for move in record["moves"] if takes_out(move) == out] for out in (False, True))
     have_arrived, have_left = (not moves or (target / moves[-1][1]).exists() for moves in (arriving, leaving))
     if not have_arrived:
@@ -49,11 +56,28 @@ def published(target: Folder) -> Published | None:
     return Published(count, [] if have_left else [old for old, _ in leaving])
 
 
-def read_published(table: Folder, schema: str) -> DataFrame:
-    """The rows that a stream has added to a table, as its last whole batch left them."""
-    target, now = table.parent, published(table.parent)
-    while True:
-        seen, rows, now = now, table.scan(f"{schema}, until bigint, batch bigint"), published(target)
-        # A batch that ended while the files were listed may have taken some of the batch before it away.
-        if now.batches == seen.batches or not (target / REPLACED).exists():
-            return rows.where(seen.includes(F.col("batch"), F.col("_metadata.file_path")))
+def read_published(table: Folder, schema: str, seen: Published | None = None) -> DataFrame:
+    """The rows that a stream had added to a table when it was ``seen``, by default now.
+
+    A file that a later batch has replaced is read from where that batch put it.
+    """
+    target, schema = table.parent, f"{schema}, until bigint, batch bigint"
+    seen = seen or published(target)
+    # The table is listed first, so a file that is taken out meanwhile may be found in both places, but never in none.
+    listed, prefix = table.scan(schema), f"{table.name}/"
+    gone = [file for file in _taken_out_since(target, seen.batches) if file.startswith(prefix)]
+    put_aside = (target / REPLACED / table.name).scan(schema, [file.removeprefix(prefix) for file in gone])
+    in_place = seen._replace(replaced=seen.replaced + gone).includes(F.col("batch"), F.col("_metadata.file_path"))
+    return listed.where(in_place).unionByName(put_aside.where(F.col("batch") < seen.batches))
+
+
+def _record(target: Folder, number: int) -> dict:
+    return json.loads((target / COMMITS / str(number)).read_text())
+
+
+def _taken_out_since(target: Folder, number: int) -> Iterator[str]:
+    """The files that the batches from ``number`` on have moved to ``REPLACED`` by now."""
+    while (target / COMMITS / str(number)).exists():
+        leaving = filter(takes_out, _record(target, number)["moves"])
+        yield from (old for old, new in leaving if (target / new).exists())
+        number += 1

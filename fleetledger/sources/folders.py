@@ -28,6 +28,10 @@ class Folder:
     def parent(self) -> "Folder":
         return Folder(self.spark, self.path.rstrip("/").rpartition("/")[0])
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

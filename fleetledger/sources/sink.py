@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.predicates import within
 from fleetledger.scale.keyed import rows_not_in, stack, summarize
-from fleetledger.sources.commits import published
+from fleetledger.sources.commits import Published
 from fleetledger.sources.folders import Folder, materialize
 from fleetledger.sources.schemas import ddl, primary_key
 from fleetledger.sources.store import CHANGED, Store
@@ -38,7 +38,8 @@ class TableSink:
         places = [source.locate(self.table), *source.layers(self.table)]
         if self.place in places:
             raise ValueError("a table cannot be appended to itself")
-        unread = materialize(rows_not_in(stack(*map(_files_in, places)), self._loaded_files.scan(FILE_COLUMNS)))
+        files = stack(*(_files_in(place, source.batches_in(place)) for place in places))
+        unread = materialize(rows_not_in(files, self._loaded_files.scan(FILE_COLUMNS)))
         by_place = summarize(unread, ["place"], paths="collect_list(path)").collect()
         if not by_place:
             return
@@ -74,9 +75,9 @@ class TableSink:
         return (reader if place.is_file() else reader.option("basePath", place.path)).parquet(*paths)
 
 
-def _files_in(place: Folder) -> DataFrame:
+def _files_in(place: Folder, streamed: Published | None) -> DataFrame:
     """The data files of a table, and of a stream's table those of its whole batches. None is opened."""
-    streamed, listing = published(place.parent), place.spark.read.load(place.path, "binaryFile")
+    listing = place.spark.read.load(place.path, "binaryFile")
     if streamed:
         batch = F.regexp_extract("path", "/batch=([0-9]+)/[^/]+$", 1).cast("bigint")
         listing = listing.where(streamed.includes(batch, F.col("path")))

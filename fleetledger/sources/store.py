@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from fleetledger.session import in_parallel
 from fleetledger.sources.changes import apply_changes, read_changes
-from fleetledger.sources.commits import published, read_published
+from fleetledger.sources.commits import COMMITS, Published, published, read_published
 from fleetledger.sources.folders import Folder, scratch_folder
 from fleetledger.sources.schemas import SCHEMAS, ddl
 
@@ -56,6 +56,7 @@ class Store:
         self._inputs: set[str] = set()
         self._file_feeds: list[tuple[str, tuple[int, int]]] = []
         self._written: dict[str, StructType] = {}
+        self._published: dict[str, Published] = {}
         self._origin: Store | None = None
 
     @property
@@ -75,18 +76,20 @@ class Store:
     def read(self, table: str) -> DataFrame:
         """Scan a table. Only by-products of other runs, such as rejections, have their schema inferred.
 
-        Of what a stream has written, only whole batches count, also if it was stopped while it moved its files.
+        Of what a stream has written, only whole batches count, also if it was stopped while it moved its files. The
+        first read fixes which those are, so all tables of one store fit together while the stream goes on.
         """
         self._inputs.add(table)
+        self._fix_batches()
         schema = self._written.get(table) or (ddl(table) if table in SCHEMAS else None)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         rows = reader.parquet(self.locate(table).path)
         for layer in self.layers(table):
-            streamed = published(layer.parent)
+            streamed = self.batches_in(layer)
             if layer.path.endswith(f"{CHANGED}.parquet"):
                 rows = apply_changes(rows, read_changes(layer, ddl(table), streamed.batches if streamed else None))
             else:
-                added = read_published(layer, ddl(table)) if streamed else reader.parquet(layer.path)
+                added = read_published(layer, ddl(table), streamed) if streamed else reader.parquet(layer.path)
                 rows = rows.union(added.select(rows.columns))
         return rows
 
@@ -96,6 +99,11 @@ class Store:
         places = [folder / f"{table}{ending}.parquet" for folder in newer for ending in (CHANGED, ADDED)]
         return [place for place in reversed(places) if place.exists()]
 
+    def batches_in(self, place: Folder) -> Published | None:
+        """The batches that this store sees of a table or layer, or None if no stream writes to its folder."""
+        self._fix_batches()
+        return self._published.get(place.parent.path) if (place.parent / COMMITS).exists() else None
+
     def rely_on(self, *tables: str) -> None:
         """Count those of these tables that exist as inputs, although they are read later or not in every run."""
         self._inputs.update(filter(self.has, tables))
@@ -112,7 +120,9 @@ class Store:
 
     def after(self, results: "Store") -> "Store":
         """This store as it is once a job has written its ``results``."""
-        return Store(self.spark, [folder.path for folder in (results.folder, *self.folders)])
+        later = Store(self.spark, [folder.path for folder in (results.folder, *self.folders)])
+        later._published = dict(self._published)
+        return later
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as its files arrive."""
@@ -170,6 +180,11 @@ class Store:
         elif noted < last_id:
             (self.folder / f"{prefix}{noted}").move_unless_present(self.folder / f"{prefix}{last_id}")
 
+    def _fix_batches(self) -> None:
+        for folder in self.folders[:-1]:
+            if (path := folder.path.rstrip("/")) not in self._published:
+                self._published.setdefault(path, published(folder))
+
     def _write_all(self, tables: Mapping[str, DataFrame], last_id_in: Callable[["Store", str], int | None]) -> None:
         def hand_on(table: str) -> None:
             if (last_id := last_id_in(self._origin, table)) is not None:

@@ -1,13 +1,15 @@
 """The loop over a stream's micro-batches, which makes each of them take effect whole and once."""
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from fleetledger.sources.commits import COMMITS, last_commit, takes_out
+from fleetledger.sources.commits import commit, last_commit, takes_out
 from fleetledger.sources.folders import Folder, short_lived_tables
-from fleetledger.sources.store import Store
+from fleetledger.sources.store import Store, TargetInUse
+
+# With this setting, such as "10 seconds", a stream keeps running and looks for new files so often.
+INTERVAL_SETTING = "spark.fleetledger.streamInterval"
 
 
 class Batches:
@@ -16,32 +18,32 @@ class Batches:
     A batch only stages files, so it sees all tables as the batch before left them. It then commits by publishing one
     small record, which says where the files belong and holds the ``notes`` for the next batch, such as the last id
     used. A batch that is stopped before that is run again, and one that is stopped later only finishes its moves.
+    Of two runs that overlap, the one that is overtaken fails at its commit and leaves its input to the next.
     """
 
     def __init__(self, source: Store, target: str | None, job: str, **settings: object):
         self.source, self.results = source, source.output(target, job, **settings)
         self.folder = self.results.folder
-        self.number, record = last_commit(self.folder)
-        self.notes: dict[str, int | None] = {}
-        self._moves: list[list[str]] = []
-        self._last_input = None
-        if record:
-            self._finish(record)
+        self._resume()
 
     def catch_up(self, stream: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append") -> None:
-        """Pass every new micro-batch of ``stream`` to ``handle``.
+        """Pass every new micro-batch of ``stream`` to ``handle``; with ``INTERVAL_SETTING``, until it is stopped.
 
         Spark never reads a path twice. So when a feed that is one file has been rewritten, the stream reads its feeds
         from the start, and ``handle`` must take the rows that it has seen before for redeliveries.
         """
-        progress = f"_progress{self.source.file_feeds_mark()}"
+        mark, interval = self.source.file_feeds_mark(), self.folder.spark.conf.get(INTERVAL_SETTING, None)
+        if interval and mark:
+            raise ValueError("a stream that keeps running needs feeds that are folders, to which files are added")
+        progress = f"_progress{mark}"
 
         def attempt(batch: DataFrame, batch_id: int) -> None:
             if self._last_input != (given := f"{progress}/{batch_id}"):
                 with short_lived_tables(self.folder.spark):
                     handle(batch)
                 record = {"input": given, "notes": self.notes, "moves": sorted(self._moves, key=takes_out)}
-                (self.folder / COMMITS).publish_text(str(self.number), json.dumps(record))
+                if not commit(self.folder, self.number, record):
+                    raise TargetInUse(f"another run has committed batch {self.number} to {self.folder.path}")
                 self.number += 1
                 self._finish(record)
             elif mode != "append":
@@ -49,7 +51,10 @@ class Batches:
                 batch.write.save(format="noop", mode="append")
 
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", (self.folder / progress).path)
-        writer.foreachBatch(attempt).trigger(availableNow=True).start().awaitTermination()
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer.foreachBatch(attempt).trigger(**trigger).start().awaitTermination()
+        # A query that is stopped on purpose returns normally, even from the middle of a batch.
+        self._resume()
 
     def stage(self, writer: DataFrameWriter) -> Folder:
         """Write Parquet files where no reader sees them yet."""
@@ -60,6 +65,10 @@ class Batches:
         """Have a file or folder inside the results renamed once the batch has committed."""
         self._moves.append([place.path.removeprefix((self.folder / "").path) for place in (old, new)])
 
+    def _resume(self) -> None:
+        self.number, record = last_commit(self.folder)
+        self._finish(record or {"input": None, "notes": {}, "moves": []})
+
     def _finish(self, record: dict) -> None:
         for old, new in record["moves"]:
             (self.folder / old).move_unless_present(self.folder / new)
