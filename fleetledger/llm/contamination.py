@@ -81,6 +81,18 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, m
     return unpack_row(found.select(F.col("row").withField("text", rest).alias("row")))
 
 
+def leaks_by_item(found: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Each ``item_id`` once, as a string, with the ``n_documents`` that repeat it and the least ``doc_id`` of those.
+
+    ``found`` is a result of :func:`find_contamination`. The items with no document are those on which a model that has
+    already read the corpus can still be judged. Null is an id like any other, and repeated rows of ``found`` each
+    count. Tasks count before anything is shuffled, so an item that most documents repeat costs no more than another.
+    """
+    hits = found.selectExpr("explode(item_ids) AS item_id", "doc_id", "true AS is_hit")
+    items = benchmark.select(F.col("item_id").cast("string"))
+    return summarize(stack(hits, items), ["item_id"], n_documents="count(is_hit)", doc_id="min(doc_id)")
+
+
 class Benchmark:
     """The windows of one shard of a benchmark. Its words are numbered from 1, and any other word is the symbol 0."""
 

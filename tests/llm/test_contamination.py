@@ -12,7 +12,7 @@ from fleetledger.llm import contamination, wu_manber
 from fleetledger.llm.contamination import Benchmark, cut_contamination, drop_contaminated, find_contamination
 from fleetledger.llm.wu_manber import Patterns
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_columns_pass_through, numbered, prose
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, pick, rows_of
 
 ITEMS = "item_id long, text string"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -99,6 +99,18 @@ def test_dropping_and_cutting(spark):
     assert cut.columns == docs.columns
 
 
+def test_every_item_is_listed_once_with_the_documents_that_repeat_it(spark, no_docs):
+    def leaks(docs) -> list[tuple]:
+        by_item = contamination.leaks_by_item(find_contamination(docs.selectExpr("*", "0 AS item_id"), items), items)
+        return pick(rows_of(by_item), "item_id", "n_documents", "doc_id")
+
+    items = spark.createDataFrame([(1, "a b"), (1, "c d"), (2, "never"), (3, None), (None, "d e")], ITEMS)
+    rows = [(7, "a b c d a b"), (5, "A, B"), (5, "A, B"), (None, "c d e"), (1, None), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert leaks(docs) == [(None, 1, None), ("1", 4, 5), ("2", 0, None), ("3", 0, None)]
+    assert leaks(no_docs) == [(item_id, 0, None) for item_id in (None, "1", "2", "3")]
+
+
 def test_empty_tables(spark, no_docs):
     items = spark.createDataFrame([(1, "a")], ITEMS)
     assert find_contamination(no_docs, items).isEmpty()
