@@ -1,7 +1,7 @@
 """Integer vectors: making them from embeddings, handing them to NumPy, and adding up over all of them exactly."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -74,6 +74,18 @@ def null_above(values: np.ndarray, largest: int, kind: pa.DataType) -> pa.Array:
     return pa.array([value if value <= largest else None for value in values.tolist()], kind)
 
 
+def sum_exactly(arrays: Iterable[np.ndarray], size: int) -> np.ndarray:
+    """The sum of integer arrays. Python's own integers are much slower, so longs take all that they surely can."""
+    carried, recent, room = 0, np.zeros(size, np.int64), LARGEST_LONG
+    for values in arrays:
+        if (room := room - magnitude(values)) >= 0:
+            recent += values.astype(np.int64, copy=False)
+        else:
+            carried = carried + recent.astype(object) + values.astype(object)
+            recent, room = np.zeros(size, np.int64), LARGEST_LONG
+    return carried + recent
+
+
 def exact_total(
     rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...], width: int
 ) -> np.ndarray:
@@ -83,9 +95,8 @@ def exact_total(
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros(math.prod(shape), object)
-        for chunk in (chunk for batch in batches for chunk in in_chunks(batch, width)):
-            own += measure(chunk).ravel()
+        measures = (measure(chunk).ravel() for batch in batches for chunk in in_chunks(batch, width))
+        own = sum_exactly(measures, math.prod(shape))
         cells = np.flatnonzero(own)
         signs, rest = np.sign(own[cells]), np.abs(own[cells])
         for shift in count(0, DIGIT_BITS):

@@ -1,13 +1,13 @@
 """Whitening integer vectors along their principal components, from a covariance that is exact until its last division.
 
-No two components are ever multiplied. Tasks add up the squares of centred values, for every dimension and for the sum
+The fit multiplies no two components. Tasks add up the squares of centred values, for every dimension and for the sum
 of every two, and polarisation gives the rest: ``2 cov(a, b) = var(a + b) - var(a) - var(b)``. Since these totals are
 integers, the differences lose nothing, and the result does not depend on how the rows are partitioned.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from fleetledger.llm.vectors import (
     as_lists,
     as_matrix,
     exact_total,
+    in_chunks,
     integer_type,
     magnitude,
     map_vectors,
@@ -105,10 +106,31 @@ def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
 
 
 def identity_error(vectors: DataFrame, model: Whitening) -> float:
-    """The largest absolute entry of the whitened vectors' covariance minus the identity, measured on the rows."""
-    whitened, pairs = F.col("whitened"), combinations_with_replacement(range(len(model.variances)), 2)
-    errors = [F.abs(F.covar_pop(whitened[a], whitened[b]) - int(a == b)) for a, b in pairs]
-    return whiten(vectors, model).agg(F.array_max(F.array(F.lit(0.0), *errors))).first()[0]
+    """The largest absolute entry of the whitened vectors' covariance minus the identity, measured on the rows.
+
+    On the rows of the fit this is its rounding error, and on later ones it shows how far they have drifted. It is 0
+    without usable rows or components. Each task sends one matrix of products, so the plan is the same for any model.
+    """
+    size = len(model.variances)
+    if not size:
+        return 0.0
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros((size + 1, size + 1))
+        for chunk in (chunk for batch in batches for chunk in in_chunks(batch["vector"], len(model.sums))):
+            # The column of ones adds the sums and the number of rows to the products.
+            values = np.column_stack((as_matrix(model.apply(chunk).field("whitened"), size), np.ones(len(chunk))))
+            own += values.T @ values
+        yield pa.record_batch({"cell": np.flatnonzero(own), "product": own[own != 0]})
+
+    of_tasks = usable(vectors).select("vector").mapInArrow(add_up, "cell long, product double")
+    cells, totals = (column.to_numpy() for column in of_tasks.groupBy("cell").sum("product").toArrow().columns)
+    if not len(cells):
+        return 0.0
+    moments = np.bincount(cells, totals).reshape(size + 1, size + 1)
+    moments /= moments[-1, -1]
+    covariance = moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1])
+    return float(np.abs(covariance - np.eye(size)).max())
 
 
 def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:

@@ -7,8 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from fleetledger.llm import jobs, whitening
+from fleetledger.llm.vectors import integer_type, sum_exactly
 from fleetledger.llm.whitening import distinct_vectors, fit_whitening, identity_error, polarised_covariance, whiten
 from tests.llm.corpora import EMBEDDINGS, vector_table
 from tests.support import pick, read_rows, rows_of
@@ -27,6 +30,24 @@ def test_the_covariance_is_exact_however_far_out_or_apart_the_vectors_lie(spark,
     assert found.tolist() == (centred.T @ centred / 41).astype(float).tolist()
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([0, 1, -1, 2**31 - 1, 2**62, -(2**62), 2**63 - 1, -(2**63), 2**63, 2**99])))
+def test_sums_stay_exact_on_both_sides_of_what_a_long_holds(terms):
+    arrays = (np.array([term, -term, 1], integer_type(abs(term))) for term in terms)
+    assert sum_exactly(arrays, 3).tolist() == [sum(terms), -sum(terms), len(terms)]
+
+
+def test_hundreds_of_components_are_checked_on_the_fitted_rows_and_on_drifted_ones(spark):
+    points = np.random.default_rng(0).integers(-99, 100, (900, 384))
+    later = 2 * points[:500] + 7
+    fitted, drifted = (vector_table(spark, enumerate(rows.tolist())) for rows in (points, later))
+    model = fit_whitening(fitted)
+    covariance = np.cov((later @ model.axes / np.sqrt(model.variances)).T, bias=True)
+    assert len(model.variances) == 384 and identity_error(fitted, model) < 1e-10
+    assert identity_error(drifted, model) == pytest.approx(np.abs(covariance - np.eye(384)).max())
+    assert identity_error(drifted.limit(0), model) == 0
+
+
 def test_the_report_counts_copies_once_and_leaves_out_what_is_not_finite(spark, sample, tmp_path):
     good = read_rows(sample, "embeddings")
     good += [{**good[0], "vec_id": -n} for n in range(1, 250)]
