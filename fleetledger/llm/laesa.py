@@ -23,15 +23,15 @@ LARGEST_DISTANCE = 2 ** (31 - ENTRY_BITS) - 1
 TURNS = (1, 4, 16, 48, 96, 144, 192, 224, MAX_ENTRIES)
 
 
-def choose_pivots(candidates: np.ndarray, count: int) -> np.ndarray:
-    """Pivots that lie far apart: each is the candidate with the greatest sum of distances to those before it."""
-    apart = pivot_distances(candidates, candidates).astype(np.int64)
-    chosen = [apart[0].argmax()]
-    while len(chosen) < min(count, len(candidates)):
-        totals = apart[chosen].sum(axis=0)
-        totals[chosen] = -1
-        chosen.append(totals.argmax())
-    return candidates[chosen]
+def choose_pivots(points: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` pivots, one far out on each of the leading principal axes of the ``points``.
+
+    Seen from far away, two distances differ by the whole gap along that axis, and orthogonal axes never measure the
+    same gap twice. So these pivots rule out more than as many picked from among the points.
+    """
+    near = np.clip(points, -LARGEST_COMPONENT // 2, LARGEST_COMPONENT // 2)
+    axes = np.linalg.svd(near - near.mean(axis=0), full_matrices=False)[2][:count]
+    return (near.mean(axis=0) + LARGEST_COMPONENT // 2 * axes).astype(np.int64)
 
 
 def pivot_distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:

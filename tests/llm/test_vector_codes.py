@@ -51,6 +51,18 @@ def test_most_entries_of_clustered_data_are_never_evaluated():
     assert search.evaluations < 0.1 * 2000 * 256
 
 
+def test_pivots_on_the_principal_axes_rule_out_more_than_the_outermost_points_do():
+    def evaluations(pivots: np.ndarray) -> int:
+        search = PivotSearch(codebook, pivots)
+        search.nearest(points, pivot_distances(points, pivots))
+        return search.evaluations
+
+    points = np.random.default_rng(0).normal(0, 128, (2000, 16)).astype(int)
+    seeds, codebook = points[:256], k_means(points, 256, 2)[0]
+    outermost = seeds[np.argsort(-(seeds**2).sum(axis=1))[:16]]
+    assert evaluations(choose_pivots(seeds, 16)) < 0.9 * evaluations(outermost)
+
+
 def test_the_report_with_copies_null_labels_and_vectors_that_are_not_finite(spark, sample, tmp_path):
     given = sorted(read_rows(sample, "embeddings"), key=lambda row: row["vec_id"])
     good = [{**given[0], "vec_id": n, "label": None} for n in range(-20, 0)] + given
