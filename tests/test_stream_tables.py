@@ -162,7 +162,8 @@ def test_a_reader_loses_no_row_to_a_batch_that_ends_while_it_lists_the_files(spa
         table.append(rows((1, "a"), (2, "b")))
     corrections = [((2, "b"), (2, "B"))]
     with patch.object(Folder, "scan", overtaken_scan):
-        assert pick(rows_of(read_published(table.folder, table.schema)), "seq", "status") == [(1, "a"), (2, "B")]
+        assert pick(rows_of(read_published(table.folder, table.schema)), "seq", "status") == [(1, "a"), (2, "b")]
+    assert pick(rows_of(read_published(table.folder, table.schema)), "seq", "status") == [(1, "a"), (2, "B")]
 
 
 @pytest.mark.parametrize(
