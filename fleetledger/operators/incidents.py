@@ -17,11 +17,13 @@ from fleetledger.operators.worker_activity import deaths, worker_timeline
 from fleetledger.scale.graphs import find_roots
 from fleetledger.scale.keyed import lookup, stack, summarize
 from fleetledger.scale.numbering import expand_range
-from fleetledger.scale.sizing import spread
 from fleetledger.scale.timeline import Timeline, following, latest, previous, running_count, running_max, upcoming
 from fleetledger.session import in_parallel
 from fleetledger.sources.folders import materialize
 
+# A worker's deaths meet its jobs in blocks of so many.
+DEATHS_PER_BLOCK = 256
+
 
 def mass_outages(worker_history: DataFrame, gap: timedelta, min_workers: int) -> DataFrame:
     """Chains of deaths at most ``gap`` apart that hit at least ``min_workers`` of a cluster's workers."""
@@ -55,12 +57,28 @@ def failover_times(worker_history: DataFrame, job_history: DataFrame) -> DataFra
         counted.where("NOT is_death"), [*HOST, "id", "uuid", "resumed"], first="min(death_no) + 1", last="max(death_no)"
     )
     numbered = counted.where("is_death").selectExpr(*HOST, "death_no", "id AS death_id", "ts AS died_at")
-    hits = lookup(expand_range(spread(covered), "first", "last", "death_no"), numbered, [*HOST, "death_no"], "inner")
     resumption = ("resumed.ts AS resumed_at", "resumed.worker AS resumed_on")
-    listed = hits.selectExpr("death_id", "uuid", *HOST, "died_at", *resumption)
+    listed = _hits(covered, numbered).selectExpr("death_id", "uuid", *HOST, "died_at", *resumption)
     return listed.withColumn("failover_s", seconds_between("died_at", "resumed_at"))
 
 
+def _hits(spells: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Pair each spell with its worker's deaths whose ``death_no`` lies from ``first`` to ``last``.
+
+    A busy worker that keeps dying gives far more pairs than both logs have rows. So spells are joined to whole blocks
+    of deaths, and the pairs are unfolded only after the last shuffle.
+    """
+    placed = numbered.withColumn("block", F.expr(f"death_no DIV {DEATHS_PER_BLOCK}"))
+    blocks = summarize(placed, [*HOST, "block"], deaths="sort_array(collect_list(struct(death_no, death_id, died_at)))")
+    ends = (f"{end} DIV {DEATHS_PER_BLOCK}" for end in ("first", "last"))
+    reaching = expand_range(spells.where("first <= last"), *ends, "block")
+    # A merge join keeps the pairs of a block together, so that their repeated deaths take little room when written.
+    met = lookup(reaching, blocks.hint("merge"), [*HOST, "block"], "inner")
+    start = "greatest(first, deaths[0].death_no)"
+    within = f"slice(deaths, {start} - deaths[0].death_no + 1, last - {start} + 1)"
+    return met.selectExpr(*spells.columns, f"inline({within})")
+
+
 def _running_spells(job_history: DataFrame) -> DataFrame:
     """Each running row, with the time of the job's next row (``ends``) and its next running row (``resumed``)."""
     next_run = upcoming("IF(status = 'running', struct(ts, worker), NULL)", include_current=False)
