@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from contextvars import copy_context
 from typing import Any
 
@@ -43,6 +43,12 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
             spark.conf.set(name, before)
 
 
+def at_least(spark: SparkSession, name: str, tasks: int) -> AbstractContextManager[None]:
+    """Raise a setting to ``tasks`` for the length of a block. Without a value it stands for the number of cores."""
+    present = int(spark.conf.get(name) or spark.sparkContext.defaultParallelism)
+    return temporary_setting(spark, name, str(tasks)) if tasks > present else nullcontext()
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     if len(actions) < 2:

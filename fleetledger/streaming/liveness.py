@@ -10,7 +10,8 @@ from fleetledger.functions.times import MICROSECOND, epoch_micros, interval
 from fleetledger.model import HOST, JOB, WORKER_TIMEOUT
 from fleetledger.operators.heartbeats import merge_spans, short_spans
 from fleetledger.scale.keyed import lookup, stack, summarize
-from fleetledger.session import in_parallel, temporary_setting
+from fleetledger.scale.sizing import stored_bytes
+from fleetledger.session import at_least, in_parallel, temporary_setting
 from fleetledger.sources.folders import materialize
 from fleetledger.sources.store import Source, Store
 from fleetledger.streaming.batches import Batches
@@ -21,6 +22,11 @@ PING_COLUMNS = "cluster_id bigint, worker string, last_ping timestamp_ntz, last_
 ALERT_COLUMNS = "cluster_id bigint, worker string, last_seen timestamp_ntz, dead_at timestamp_ntz"
 ORPHAN_COLUMNS = "id bigint, cluster_id bigint, uuid string, worker string, orphaned_at timestamp_ntz"
 
+# How much of the stored feed one task sorts into sessions, and of how much one task then merges the sessions with the
+# state. A heartbeat takes some forty times its stored size while it is sorted, so Spark's own splits are far too large.
+FEED_BYTES_PER_SORT = 8 * 2**20
+FEED_BYTES_PER_STATE = 32 * 2**20
+
 
 class _Revision(NamedTuple):
     """The spans that a batch could affect and the latest heartbeat time, before and after it."""
@@ -153,8 +159,16 @@ def stream_final_timeouts(
     sessions = watermarked.groupBy(*HOST, F.session_window("event_time", f"{timeout // MICROSECOND} microseconds"))
     alerts = sessions.agg(F.max("ts").alias("last_seen"), (F.max("ts") + interval(timeout)).alias("dead_at"))
     writer = alerts.drop("session_window").writeStream.option("checkpointLocation", (results.folder / "_progress").path)
-    # Each task merges its own heartbeats into sessions first, so the busiest worker does not reach one task whole.
-    with temporary_setting(spark, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"):
-        query = writer.trigger(availableNow=True).start(results.locate("timeouts").path, "parquet")
-    query.awaitTermination()
+    feed_bytes = stored_bytes(store.read("heartbeats"))
+    # The first run fixes the number of state partitions for good, so it follows the feed only if that is one batch.
+    state_tasks = 0 if files_per_batch else feed_bytes // FEED_BYTES_PER_STATE
+    # A stream copies the settings when it starts, but splits each batch's files by those of the caller's session.
+    with at_least(spark, "spark.sql.files.minPartitionNum", feed_bytes // FEED_BYTES_PER_SORT):
+        # Each task merges its own heartbeats into sessions first, so the busiest worker does not reach one task whole.
+        with (
+            temporary_setting(spark, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"),
+            at_least(spark, "spark.sql.shuffle.partitions", state_tasks),
+        ):
+            query = writer.trigger(availableNow=True).start(results.locate("timeouts").path, "parquet")
+        query.awaitTermination()
     return spark.read.schema(ALERT_COLUMNS).parquet(results.locate("timeouts").path)

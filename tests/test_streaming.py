@@ -3,6 +3,8 @@
 from collections import Counter
 from datetime import timedelta
 
+from pyspark.sql.streaming import StreamingQuery
+
 from fleetledger.catalog import JOBS, defining_sql
 from fleetledger.plans import history, jobs, workers
 from fleetledger.sources.changes import BATCHES_PER_SUMMARY
@@ -56,6 +58,31 @@ def test_a_final_alert_waits_for_the_allowed_lateness_and_then_stands(spark, tmp
     assert alerts_after(70) == [at(90)]
 
 
+def test_final_alerts_take_more_tasks_for_a_larger_feed(spark, tmp_path, monkeypatch):
+    source, session = tmp_path / "source", spark.newSession()
+    settings = {"files.minPartitionNum": "1", "files.openCostInBytes": "1", "shuffle.partitions": "1"}
+    for name, value in settings.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    # Every session runs through all files, so no task sees one whole.
+    for part in range(6):
+        beats = [{"seq": n, "worker": "w", "ts": at(n * 30 + n // 6), "kind": "ping"} for n in range(part, 60, 6)]
+        file_bytes = deliver_file(source, "heartbeats", beats).stat().st_size
+    monkeypatch.setattr(liveness, "FEED_BYTES_PER_SORT", file_bytes, raising=False)
+    monkeypatch.setattr(liveness, "FEED_BYTES_PER_STATE", file_bytes * 7 // 4, raising=False)
+    queries, wait = [], StreamingQuery.awaitTermination
+    monkeypatch.setattr(
+        StreamingQuery, "awaitTermination", lambda *given: queries.extend(session.streams.active) or wait(*given)
+    )
+
+    alerts = liveness.stream_final_timeouts(session, str(source), str(tmp_path / "target"))
+    assert pick(rows_of(alerts), "dead_at") == [(at(180),), (at(361),), (at(542),)]
+    tracker = spark.sparkContext.statusTracker()
+    first_job = tracker.getJobInfo(min(tracker.getJobIdsForGroup(str(queries[0].runId))))
+    sorting, merging = (tracker.getStageInfo(stage).numTasks for stage in sorted(first_job.stageIds))
+    assert sorting >= 5 and merging == 3
+    assert {name: session.conf.get(f"spark.sql.{name}") for name in settings} == settings
+
+
 @ran("stream_registry_changes", on="trickled")
 def test_every_report_is_logged_once_per_job_row(run: Run):
     log = run.output("job_history_added")
