@@ -68,7 +68,8 @@ def deliver(
         """Each origin has its own join, so that the sends need no shuffle but the one that merges their copies."""
         sides = (("stored", queue.select("id", "content")), ("sent", outgoing.select("seq", "content")))
         own = ((rows.where(F.col("origin") == origin), texts.toDF("ref_id", "content")) for origin, texts in sides)
-        return stack(*(wanted.join(texts, "ref_id") for wanted, texts in own))
+        # Contents pack so well in Parquet that Spark would take millions of them for a table small enough to broadcast.
+        return stack(*(wanted.join(texts.hint("merge"), "ref_id") for wanted, texts in own))
 
     delivered = timed.where("outcome = 'delivered'").selectExpr("*", "origin = 'sent' AS sent")
     line = Timeline.of(delivered, [*HOST, "delivered_at"], ["sent", "ref_id"]).scan(queue_pos=running_count())

@@ -1,10 +1,11 @@
 """The tables that the queue jobs write."""
 
-from fleetledger.model import SNAPSHOT_AT
-from fleetledger.operators import messages, mutations
+from fleetledger.model import FEED_END, SNAPSHOT_AT
+from fleetledger.operators import delivery, messages, mutations
+from fleetledger.sources.store import Store
 from tests.one_by_one import in_order
 from tests.runs import Run, ran
-from tests.support import assert_same_rows, at, frame, pick, rows_of
+from tests.support import assert_same_rows, at, frame, physical_plan, pick, rows_of, write_store
 
 
 @ran("enqueue_messages", "deliver_messages")
@@ -45,6 +46,22 @@ def test_delivery_writes_each_message_to_at_most_one_place(run: Run):
     assert len(set(pick(run.output("messages"), "id"))) == len(queued)
 
 
+def test_contents_are_joined_back_without_a_broadcast(spark, tmp_path):
+    stored = {"cmd": "stop", "created": at(0), "valid_until": at(9000)}
+    sent = {"cmd": "start", "ts": at(0), "valid_msec": 9_000_000}
+    tables = {
+        "messages": [{**stored, "id": n, "worker": name, "content": f'"{name}"'} for n, name in enumerate("ab", 1)],
+        "message_sends": [{**sent, "seq": n, "worker": name} for n, name in enumerate("ab", 1)],
+        "heartbeats": [{"seq": 1, "worker": "a", "ts": at(1), "kind": "poll"}],
+    }
+    store = Store(spark, write_store(tmp_path, tables))
+    outgoing = messages.compose(store.read("message_sends")).accepted
+    deliveries, _, remaining = delivery.deliver(store.read("messages"), outgoing, store.read("heartbeats"), FEED_END)
+    assert pick(rows_of(deliveries), "queue_pos", "content") == [(1, '"a"'), (2, "null")]
+    assert pick(rows_of(remaining), "id", "content") == [(2, '"b"'), (3, "null")]
+    assert "Broadcast" not in physical_plan(deliveries) + physical_plan(remaining)
+
+
 def test_drained_ids_are_not_used_again(spark):
     sends = frame(
         spark,
