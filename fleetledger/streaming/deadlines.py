stream_message_delivery: read each micro-batch once

Symptom: Every batch read all its sends and heartbeats over and over, pings included.
Evidence: Spark pushes no filter into a micro-batch, and the rejects, the clock, the poll table and the match scanned it 11 times: 62.5 million rows read for 5.5 million rows of input.
Fix: One pass saves the sends and polls and observes the latest times; later steps read only their own files of that table, and the poll table no longer scans for its last time. stream_stale_assignments shares the change and was not measured.
Effect: at 1 GB of input CPU 713 -> 618 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 1.77 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2661 -> 2194 s, shuffle 8.08 -> 8.06 GB, spill 0.00 -> 0.00 GB, read 23.86 -> 10.73 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 800 -> 720 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 1.76 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -15,7 +15,7 @@ from fleetledger.sources.schemas import ddl
 from fleetledger.sources.store import Source, Store
 from fleetledger.streaming.batches import Batches
 from fleetledger.streaming.tables import SortedTable
-from fleetledger.streaming.waits import Waits
+from fleetledger.streaming.waits import Waits, take_in
 
 STALE_COLUMNS = """
     seq bigint, cluster_id bigint, uuid string, worker string, assigned_at timestamp_ntz, deadline timestamp_ntz"""
@@ -45,8 +45,11 @@ def stream_message_delivery(
     rejected = SortedTable(batches, "rejected", f"{ddl('message_sends')}, reason string")
 
     def update(batch: DataFrame) -> None:
-        refused = batch.where("refused IS NOT NULL").select("refused.*").distinct()
-        in_parallel(spark, lambda: waits.advance(batch), lambda: rejected.append(rejected.unseen(materialize(refused))))
+        # Parquet's statistics can skip files by a field, but not by a whole struct.
+        is_refused = "refused.reason IS NOT NULL"
+        taken = take_in(batch, also=is_refused)
+        refused = taken.rows.where(is_refused).select("refused.*").distinct()
+        in_parallel(spark, lambda: waits.advance(taken), lambda: rejected.append(rejected.unseen(materialize(refused))))
 
     batches.catch_up(events, update)
     outcome = "CASE state WHEN 'matched' THEN 'delivered' WHEN 'missed' THEN 'expired' ELSE 'queued' END AS outcome"
@@ -75,7 +78,7 @@ def stream_stale_assignments(
         return rows.where("state = 'missed'").withColumnsRenamed({"opens": "assigned_at", "closes": "deadline"})
 
     def update(batch: DataFrame) -> None:
-        alerts.revise(*map(as_alerts, waits.advance(batch)))
+        alerts.revise(*map(as_alerts, waits.advance(take_in(batch))))
 
     batches.catch_up(events, update)
     return alerts.read()

@@ -99,9 +99,11 @@ class SortedTable(StreamTable):
         identity = [*self.key, self.end]
         return rows.join(self._around(rows, self.end, self.end)[0].select(identity), identity, "left_anti")
 
-    def append(self, rows: DataFrame, *kept: DataFrame) -> None:
+    def append(self, rows: DataFrame, *kept: DataFrame, until: int | None = None) -> None:
+        """Add ``rows``. A caller that knows their greatest ``end``, as a number, saves a scan by giving ``until``."""
         numbered = self._shaped(rows).withColumns(self._numbers)
-        filed = stack(numbered.withColumn("until", numbered.selectExpr(f"zeroifnull(max({self._to}))").scalar()), *kept)
+        greatest = numbered.selectExpr(f"zeroifnull(max({self._to}))").scalar() if until is None else F.lit(until)
+        filed = stack(numbered.withColumn("until", greatest), *kept)
         arranged = filed.orderBy("until", F.shiftright(self._to, SLOT_BITS), *self.key, self._to)
         staged = self.batches.stage(arranged.write.partitionBy("until"))
         for name in staged.names("until="):

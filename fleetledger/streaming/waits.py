@@ -1,10 +1,12 @@
 """Matching waits with the first signal that falls into their time, whichever of the two arrives first."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from fleetledger.functions.times import epoch_micros, from_epoch_micros
 from fleetledger.scale.keyed import first_signal, stack
 from fleetledger.session import in_parallel
 from fleetledger.sources.folders import materialize
@@ -16,6 +18,26 @@ from fleetledger.streaming.tables import SortedTable
 RESULT_COLUMNS = "matched_at timestamp_ntz, decided_at timestamp_ntz, state string"
 
 
+class Intake(NamedTuple):
+    """The saved rows of a batch, and the times of its latest event and its latest signal in epoch microseconds."""
+
+    rows: DataFrame
+    last_event: int | None
+    last_signal: int | None
+
+
+def take_in(batch: DataFrame, also: str = "false") -> Intake:
+    """Read a batch once, and save its waits, its signals and the rows that meet the condition ``also``.
+
+    Spark pushes no filter into a micro-batch, so every use of the batch itself would read all its feeds again.
+    """
+    times, seen = {"last_event": "max(ts)", "last_signal": "max(IF(is_signal, ts, NULL))"}, Observation()
+    timed = batch.observe(seen, *(epoch_micros(F.expr(time)).alias(name) for name, time in times.items()))
+    # Parquet's statistics can skip files by a flag, but not by a zone-less timestamp.
+    rows = materialize(timed.withColumn("is_wait", F.isnotnull("opens")).where(f"is_wait OR is_signal OR ({also})"))
+    return Intake(rows, **seen.get)
+
+
 class Waits:
     """The state of a stream of ``events``.
 
@@ -33,21 +55,23 @@ class Waits:
         self.spells = Spells(batches, name, schema, key, "opens", "decided_at", is_settled="state <> 'open'")
         self.signals = SortedTable(batches, "signals", _columns_of(events, *key, "ts"), "ts", key)
 
-    def advance(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Take in a batch. Returns the waits that it could affect, as they were and as they are now."""
-        signals = batch.where("is_signal").select(*self.key, "ts")
-        steps = (lambda: self._match(batch, signals), lambda: self.signals.append(signals))
-        return in_parallel(batch.sparkSession, *steps)[0]
+    def advance(self, batch: Intake) -> tuple[DataFrame, DataFrame]:
+        """Apply a batch. Returns the waits that it could affect, as they were and as they are now."""
+        signals = batch.rows.where("is_signal").select(*self.key, "ts")
+        steps = (lambda: self._match(batch, signals), lambda: self.signals.append(signals, until=batch.last_signal))
+        return in_parallel(signals.sparkSession, *steps)[0]
 
-    def _match(self, batch: DataFrame, signals: DataFrame) -> tuple[DataFrame, DataFrame]:
-        arrivals, at = batch.where("opens IS NOT NULL").select(self.columns), "coalesce(opens, ts)"
+    def _match(self, batch: Intake, signals: DataFrame) -> tuple[DataFrame, DataFrame]:
+        spark, at = signals.sparkSession, "coalesce(opens, ts)"
+        arrivals = batch.rows.where("is_wait").select(self.columns)
+        latest = spark.range(0, 1, 1, 1).withColumn("ts", from_epoch_micros(F.lit(batch.last_event).cast("bigint")))
         # Stored waits have met the earlier signals already, so only arrivals look back. A redelivered wait recalls its
         # stored row and comes to the same result, and the two then count once.
         old, earlier, _ = in_parallel(
-            batch.sparkSession,
-            lambda: self.spells.recall(batch.where("is_signal OR opens IS NOT NULL"), at, at),
+            spark,
+            lambda: self.spells.recall(batch.rows.where("is_signal OR is_wait"), at, at),
             lambda: self.signals.near(arrivals, "opens", "closes"),
-            lambda: self.spells.advance_clock(batch, "ts"),
+            lambda: self.spells.advance_clock(latest, "ts"),
         )
         found = first_signal(stack(arrivals, old), stack(signals, earlier), self.key, "opens", "closes", "found")
         overdue = F.col("closes") < self.spells.clock
