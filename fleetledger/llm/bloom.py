@@ -64,9 +64,16 @@ def filter_of_repeats(rows: DataFrame, key: str, max_bytes: int = MAX_FILTER_BYT
     return _fold(repeats, _words_for(count * REPEAT_BITS_PER_KEY), max_bytes)
 
 
+def likely_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of each ``row_key`` in a stored table, and of a few others. No text is shuffled."""
+    return docs.select("doc_id", "text").where(filter_of_keys(wanted, "row_key").might_hold(row_key()))
+
+
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the ``text`` of each ``row_key`` to a stored table, without shuffling the texts that it does not ask for."""
-    texts = docs.select(row_key(), "text").where(filter_of_keys(wanted, "row_key").might_hold("row_key"))
+    # A stored key has nullable fields. Left to the join, this cast would cost a second shuffle of the texts.
+    key = row_key().cast(wanted.schema["row_key"].dataType).alias("row_key")
+    texts = likely_texts(wanted, docs).select(key, "text")
     return texts.dropDuplicates(["row_key"]).join(wanted, "row_key")
 
 

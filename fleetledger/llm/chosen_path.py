@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.llm.batches import sorted_groups
-from fleetledger.llm.bloom import with_texts
+from fleetledger.llm.bloom import likely_texts, with_texts
 from fleetledger.llm.rare_shingles import meeting_places
 from fleetledger.llm.shingles import SIGNATURE_TOKENS, TOKEN, Similarity, agreements
 from fleetledger.scale.keyed import lookup, stack, summarize
@@ -82,6 +82,18 @@ class Forest:
         return cls(trees, branches, least_agreement, leaf_size)
 
 
+@dataclass(frozen=True)
+class _Texts:
+    """Stored tables of the ``row_key`` of each ``id``, and of ``docs`` among which are the texts of all those keys."""
+
+    keys: DataFrame
+    docs: DataFrame
+
+    def added_to(self, entries: DataFrame) -> DataFrame:
+        """Give each entry the ``text`` of its ``id``. A plain join would shuffle all texts, however few the entries."""
+        return with_texts(materialize(entries.join(self.keys, "id")), self.docs).drop("row_key")
+
+
 def spanning_links(sets: DataFrame, docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
     """Links ``a`` to ``b`` between similar sets, each confirmed in full, that connect whatever all links would.
 
@@ -92,7 +104,7 @@ def spanning_links(sets: DataFrame, docs: DataFrame, similarity: Similarity, for
     shared = summarize(paths, ["node"], crowd="count(*)").where("crowd > 1")
     entries = materialize(lookup(paths, shared, ["node"], "inner"))
     members = materialize(sets.join(entries.select("id").distinct(), "id"))
-    texts = materialize(with_texts(members.select("id", "row_key"), docs).select("id", "text"))
+    texts = _Texts(members.select("id", "row_key"), materialize(likely_texts(members, docs)))
 
     # The member with the most company over all trees is central, such as the original behind many edited copies.
     company = F.sum("crowd").over(Window.partitionBy("id"))
@@ -108,7 +120,7 @@ def spanning_links(sets: DataFrame, docs: DataFrame, similarity: Similarity, for
     weights = members.selectExpr("id", "size", weight)
     pools = materialize(_open_nodes(materialize(_pool(stack(screened, dense)).join(weights, "id"))))
     nodes, more_followers = _break_up(pools, texts, similarity)
-    confirmed = _cluster(_tiles(nodes, TILE_TEXTS).join(texts, "id"), "text", similarity.among)
+    confirmed = _cluster(texts.added_to(_tiles(nodes, TILE_TEXTS)), "text", similarity.among)
     led = stack(followers, more_followers).select("leader", "id")
     return confirmed.selectExpr("head AS a", "id AS b").where("a <> b").union(led)
 
@@ -121,14 +133,15 @@ def _children(entries: DataFrame, branches: int) -> DataFrame:
     return branched.withColumn("node", F.expr(f"xxhash64(node, branch, {', '.join(tokens)})"))
 
 
-def _follow_leaders(crowded: DataFrame, merit: Column, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _follow_leaders(crowded: DataFrame, merit: Column, texts: _Texts, similarity: Similarity) -> DataFrame:
     """The sets that are similar to their ``leader``: of their nodes' members with the most merit, the most frequent."""
     if crowded.isEmpty():
         return crowded.selectExpr("id", "id AS leader").limit(0)
     pivots = summarize(crowded.withColumn("merit", merit), ["node"], pivot="max(struct(merit, id)).id")
     chosen = summarize(lookup(crowded, pivots, ["node"]), ["id"], leader=F.mode("pivot", deterministic=True))
-    own = materialize(chosen.where("id <> leader")).join(texts, "id")
-    pairs = lookup(own, texts.selectExpr("id AS leader", "text AS leader_text"), ["leader"], "inner")
+    led = materialize(chosen.where("id <> leader"))
+    leaders = texts.added_to(led.selectExpr("leader AS id").distinct())
+    pairs = lookup(texts.added_to(led), leaders.selectExpr("id AS leader", "text AS leader_text"), ["leader"], "inner")
 
     def similar(these: pa.Array, those: pa.Array) -> pa.Array:
         return similarity.holds(these, those)
@@ -191,7 +204,7 @@ def _pool(clusters: DataFrame) -> DataFrame:
     return lookup(clusters, hubs, ["head"]).select("node", "id", "label").distinct()
 
 
-def _break_up(pools: DataFrame, texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _break_up(pools: DataFrame, texts: _Texts, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Replace the large pools by nodes of sets that share a rare shingle, if that leaves fewer texts to ship.
 
     Where such a node is large again, its members tend to be similar to its smallest, which therefore leads them.
@@ -201,7 +214,7 @@ def _break_up(pools: DataFrame, texts: DataFrame, similarity: Similarity) -> tup
     if (large := pools.where(is_large)).isEmpty():
         return pools, large.selectExpr("id", "id AS leader").limit(0)
     crowd = materialize(large.select(entry).distinct())
-    places = meeting_places(crowd.join(texts, "id"), similarity).join(crowd.select("id", "weight"), "id")
+    places = meeting_places(texts.added_to(crowd), similarity).join(crowd.select("id", "weight"), "id")
     nodes = materialize(_open_nodes(materialize(places)))
     followers = _follow_leaders(nodes.where(is_large), -F.col("size"), texts, similarity)
 

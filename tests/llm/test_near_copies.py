@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -135,6 +136,34 @@ def test_the_pages_of_one_template_are_not_all_compared(spark, monkeypatch, own_
     assert shipped["text"].count() < 3 * len(rows)
 
 
+def shuffled_bytes(spark, action) -> int:
+    """How much the Spark jobs that ``action`` starts write to shuffles."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
+def test_only_the_compared_texts_are_shuffled_and_only_twice(spark):
+    session, rng = spark.newSession(), random.Random(0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Long made-up words make the texts outweigh everything else that is shuffled, and leave nothing to compress.
+    pairs = [[rng.randbytes(500).hex() for _ in range(50)] for _ in range(40)]
+    crowd = [[*words(100, 0), f"own{n}"] for n in range(30)]
+    rows = shuffled([*pairs, *([*pair, "again"] for pair in pairs), *crowd])
+    docs, found = corpus(session, rows), []
+    moved = shuffled_bytes(session, lambda: found.extend(rows_of(find_near_copies(docs, STRICT, leaf_size=8))))
+    assert_same_rows(found, without(judged(rows, STRICT), "text"))
+    assert moved < 2.5 * sum(len(row["text"]) for row in rows)
+
+
 def test_the_sample_corpus(spark, sample):
     assert_same_rows(
         rows_of(find_in_folder(spark, sample)), without(judged(read_rows(sample, "documents"), STRICT), "text")
@@ -150,5 +179,13 @@ def test_odd_rows(odd_docs):
     assert_columns_pass_through(result, kept)
 
 
+def test_a_crowd_and_pairs_with_null_and_repeated_ids(spark):
+    crowd = [doc([None, 1, 2, n][n % 4], " ".join([*words(100, 0), f"own{n}"])) for n in range(40)]
+    pairs = [doc([None, 1, n][n % 3], " ".join([*words(60, n), end])) for n in range(50, 56) for end in "ab"]
+    rows = [*crowd, *pairs, doc(None, None), doc(1, None), doc(2, "")] * 2
+    found = find_near_copies(corpus(spark, rows), STRICT, leaf_size=8)
+    assert_same_rows(rows_of(found), without(judged(rows, STRICT), "text"))
+
+
 def test_no_rows(no_docs):
     assert find_near_copies(no_docs).isEmpty()
