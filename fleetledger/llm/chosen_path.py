@@ -115,7 +115,7 @@ def spanning_links(sets: DataFrame, docs: DataFrame, similarity: Similarity, for
     def plausible(signatures: Sequence[bytes]) -> np.ndarray:
         return agreements(signatures) >= forest.least_agreement
 
-    screened = _cluster(_tiles(leaves, forest.leaf_size).join(members, "id"), "signature", plausible)
+    screened = _cluster(_distinct_tiles(_tiles(leaves, forest.leaf_size)).join(members, "id"), "signature", plausible)
     weight = f"least(1 + size DIV {SHINGLES_PER_TEXT}, {TILE_TEXTS // 2}) AS weight"
     weights = members.selectExpr("id", "size", weight)
     pools = materialize(_open_nodes(materialize(_pool(stack(screened, dense)).join(weights, "id"))))
@@ -197,6 +197,15 @@ def _tiles(entries: DataFrame, capacity: int) -> DataFrame:
     return paired.where("chunk <> other").selectExpr(tile, "id", "label")
 
 
+def _distinct_tiles(tiles: DataFrame) -> DataFrame:
+    """Keep one of the tiles that have the same members. Close sets meet in most trees, always with the same outcome.
+
+    Tiles are of bounded size however large their node is, so their members can be listed.
+    """
+    listed = summarize(tiles, ["tile"], members="sort_array(collect_list(struct(id, label)))")
+    return summarize(listed, ["members"], tile="min(tile)").selectExpr("tile", "inline(members)")
+
+
 def _pool(clusters: DataFrame) -> DataFrame:
     """Merge each cluster, whole, into the ``node`` of the least head that its own head is under."""
     clusters = materialize(clusters.distinct())

@@ -136,6 +136,27 @@ def test_the_pages_of_one_template_are_not_all_compared(spark, monkeypatch, own_
     assert shipped["text"].count() < 3 * len(rows)
 
 
+def test_sets_that_meet_in_many_trees_are_screened_once(spark, monkeypatch):
+    def counting(tiles, evidence, linked):
+        shipped[evidence] = tiles
+        return cluster(tiles, evidence, linked)
+
+    cluster, shipped = chosen_path._cluster, {}
+    monkeypatch.setattr(chosen_path, "_cluster", counting)
+    pairs = [doc([None, 1, n][n % 3], " ".join([*words(100, n), end])) for n in range(30) for end in "ab"]
+    rows = [*pairs, *pairs[:10], doc(None, None), doc(1, "")]
+    found = find_near_copies(corpus(spark, rows), STRICT)
+    assert_same_rows(rows_of(found), without(judged(rows, STRICT), "text"))
+    assert shipped["signature"].count() == len(pairs)
+
+
+def test_tiles_that_only_overlap_all_stay(spark):
+    tiles = {1: [7, 8], 2: [8, 7], 3: [7, 8, 9], 4: [7, 9]}
+    rows = [(tile, member, -member) for tile, members in tiles.items() for member in members]
+    distinct = chosen_path._distinct_tiles(spark.createDataFrame(rows, "tile long, id long, label long"))
+    assert sorted(map(tuple, distinct.collect())) == [row for row in rows if row[0] != 2]
+
+
 def shuffled_bytes(spark, action) -> int:
     """How much the Spark jobs that ``action`` starts write to shuffles."""
     context, tag = spark.sparkContext, uuid4().hex
