@@ -103,14 +103,17 @@ def spanning_links(sets: DataFrame, docs: DataFrame, similarity: Similarity, for
     paths = _children(sets.withColumn("node", F.lit(0)), forest.trees).select("node", "id")
     shared = summarize(paths, ["node"], crowd="count(*)").where("crowd > 1")
     entries = materialize(lookup(paths, shared, ["node"], "inner"))
-    members = materialize(sets.join(entries.select("id").distinct(), "id"))
+    members = materialize(sets.join(summarize(entries, ["id"], crowd="max(crowd)"), "id"))
     texts = _Texts(members.select("id", "row_key"), materialize(likely_texts(members, docs)))
 
+    # Only the sets of a crowded node can follow a leader or branch again.
+    is_crowded = F.col("crowd") > forest.leaf_size
     # The member with the most company over all trees is central, such as the original behind many edited copies.
     company = F.sum("crowd").over(Window.partitionBy("id"))
-    followers = _follow_leaders(entries.where(F.col("crowd") > forest.leaf_size), company, texts, similarity)
+    followers = _follow_leaders(entries.where(is_crowded), company, texts, similarity)
     labels = materialize(members.join(followers, "id", "left").selectExpr("id", "coalesce(leader, id) AS label"))
-    leaves, dense = _descend(entries.drop("crowd").join(labels, "id"), members.select("id", "signature"), forest)
+    may_branch = members.where(is_crowded).select("id", "signature")
+    leaves, dense = _descend(entries.drop("crowd").join(labels, "id"), may_branch, forest)
 
     def plausible(signatures: Sequence[bytes]) -> np.ndarray:
         return agreements(signatures) >= forest.least_agreement

@@ -157,6 +157,22 @@ def test_tiles_that_only_overlap_all_stay(spark):
     assert sorted(map(tuple, distinct.collect())) == [row for row in rows if row[0] != 2]
 
 
+def test_only_the_signatures_of_a_crowd_go_down_the_trees(spark, monkeypatch):
+    def counting(entries, signatures, forest):
+        counts.append(signatures.count())
+        return descend(entries, signatures, forest)
+
+    descend, counts = chosen_path._descend, []
+    monkeypatch.setattr(chosen_path, "_descend", counting)
+    crowd = templated(60, range(5, 15))
+    pairs = [[*words(100, seed), end] for seed in range(100, 130) for end in "ab"]
+    rows = [doc([None, 1, n][n % 3], " ".join(text)) for n, text in enumerate(crowd + pairs)]
+    rows += [*rows[::7], doc(None, None), doc(1, "")]
+    found = find_near_copies(corpus(spark, rows), STRICT, leaf_size=8)
+    assert_same_rows(rows_of(found), without(judged(rows, STRICT), "text"))
+    assert counts == [len(crowd)]
+
+
 def shuffled_bytes(spark, action) -> int:
     """How much the Spark jobs that ``action`` starts write to shuffles."""
     context, tag = spark.sparkContext, uuid4().hex
