@@ -28,6 +28,7 @@ from fleetledger.llm.batches import sorted_groups
 from fleetledger.llm.bloom import likely_texts, with_texts
 from fleetledger.llm.rare_shingles import meeting_places
 from fleetledger.llm.shingles import SIGNATURE_TOKENS, TOKEN, Similarity, agreements
+from fleetledger.scale.hot_keys import find_hot_keys
 from fleetledger.scale.keyed import lookup, stack, summarize
 from fleetledger.scale.numbering import expand_range
 from fleetledger.sources.folders import materialize
@@ -101,8 +102,7 @@ def spanning_links(sets: DataFrame, docs: DataFrame, similarity: Similarity, for
     a text in ``docs``.
     """
     paths = _children(sets.withColumn("node", F.lit(0)), forest.trees).select("node", "id")
-    shared = summarize(paths, ["node"], crowd="count(*)").where("crowd > 1")
-    entries = materialize(lookup(paths, shared, ["node"], "inner"))
+    entries = materialize(_with_crowds(paths).where("crowd > 1"))
     members = materialize(sets.join(summarize(entries, ["id"], crowd="max(crowd)"), "id"))
     texts = _Texts(members.select("id", "row_key"), materialize(likely_texts(members, docs)))
 
@@ -136,6 +136,21 @@ def _children(entries: DataFrame, branches: int) -> DataFrame:
     return branched.withColumn("node", F.expr(f"xxhash64(node, branch, {', '.join(tokens)})"))
 
 
+def _with_crowds(paths: DataFrame) -> DataFrame:
+    """Give each entry the number of entries in its ``node``, as ``crowd``.
+
+    Most nodes hold one set, so counting them and joining the counts back would shuffle nearly every entry twice. Only
+    the nodes that are too large for one task go that way.
+    """
+    crowd = F.count("*").over(Window.partitionBy("node"))
+    if (hot := find_hot_keys(paths, ["node"])) is None:
+        return paths.withColumn("crowd", crowd)
+    ordinary, huge = hot.separate(paths)
+    huge = materialize(huge)
+    counts = summarize(huge, ["node"], crowd="count(*)")
+    return stack(ordinary.withColumn("crowd", crowd), lookup(huge, counts, ["node"], "inner"))
+
+
 def _follow_leaders(crowded: DataFrame, merit: Column, texts: _Texts, similarity: Similarity) -> DataFrame:
     """The sets that are similar to their ``leader``: of their nodes' members with the most merit, the most frequent."""
     if crowded.isEmpty():

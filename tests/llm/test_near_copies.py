@@ -173,6 +173,19 @@ def test_only_the_signatures_of_a_crowd_go_down_the_trees(spark, monkeypatch):
     assert counts == [len(crowd)]
 
 
+def test_ordinary_nodes_are_counted_in_one_shuffle(spark):
+    counted = chosen_path._with_crowds(spark.range(100).selectExpr("id % 70 AS node", "id"))
+    assert counted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_a_huge_node_is_counted_whole_by_several_tasks(slicing_spark):
+    nodes = [0 if n % 2 else n // 3 for n in range(200)]
+    paths = slicing_spark.createDataFrame(list(zip(nodes, range(200))), "node long, id long").repartition(4)
+    counted = rows_of(chosen_path._with_crowds(paths).selectExpr("*", "spark_partition_id() AS task"))
+    assert pick(counted, "id", "crowd") == [(n, nodes.count(node)) for n, node in enumerate(nodes)]
+    assert len({row["task"] for row in counted if row["node"] == 0}) > 1
+
+
 def shuffled_bytes(spark, action) -> int:
     """How much the Spark jobs that ``action`` starts write to shuffles."""
     context, tag = spark.sparkContext, uuid4().hex
