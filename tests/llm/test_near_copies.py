@@ -198,7 +198,8 @@ def shuffled_bytes(spark, action) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    # A long session forgets its skipped stages first, and those wrote nothing.
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))
 
 
 def test_only_the_compared_texts_are_shuffled_and_only_twice(spark):
@@ -211,7 +212,7 @@ def test_only_the_compared_texts_are_shuffled_and_only_twice(spark):
     docs, found = corpus(session, rows), []
     moved = shuffled_bytes(session, lambda: found.extend(rows_of(find_near_copies(docs, STRICT, leaf_size=8))))
     assert_same_rows(found, without(judged(rows, STRICT), "text"))
-    assert moved < 2.5 * sum(len(row["text"]) for row in rows)
+    assert 1.5 < moved / sum(len(row["text"]) for row in rows) < 2.5
 
 
 def test_the_sample_corpus(spark, sample):
